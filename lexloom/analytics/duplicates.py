@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.analytics.corpus import current_laws
-from lexloom.functions.text import all_filled, fold
+from lexloom.functions.text import all_filled, fold, is_filled, is_missing
 from lexloom.operators.components import connected_components
 from lexloom.operators.joins import skew_join
 from lexloom.operators.similarity import similar_pairs, without_accents
@@ -17,9 +17,10 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     A name is a code with a title. The graph has a node per id and per name and an edge where a row has both,
     so it doesn't grow with the number of rows that share one. A cluster goes by its lowest `row_seq`.
     """
-    region = fold("region_id")
-    by_id = F.when(all_filled("region_id", "item_id"), _digest(region, "item_id"))
-    by_name = F.when(all_filled("region_id", "doc_code", "title"), _digest(region, fold("doc_code"), fold("title")))
+    # A row without a region is in a region of its own.
+    region = (fold("region_id"), F.when(is_missing("region_id"), F.expr("string(row_seq)")))
+    by_id = F.when(is_filled("item_id"), _digest(*region, "item_id"))
+    by_name = F.when(all_filled("doc_code", "title"), _digest(*region, fold("doc_code"), fold("title")))
     keyed = checkpoint(records.select("row_seq", by_id.alias("source"), by_name.alias("target")))
     components = connected_components(keyed.select("source", "target").dropna().distinct())
 
