@@ -1,6 +1,6 @@
 """When laws were issued, took effect and ended."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexloom.analytics.corpus import current_laws, replacements
@@ -52,6 +52,7 @@ def validity_periods(records: DataFrame, relations: DataFrame) -> DataFrame:
     """
     laws = current_laws(records).select(
         "item_id",
+        F.coalesce(fold_filled("region_id"), F.lit(UNKNOWN)).alias("region"),
         iso_date("effective_date").alias("valid_from"),
         F.equal_null(fold("validity_status"), F.lit(IN_FORCE)).alias("called_in_force"),
     )
@@ -61,8 +62,19 @@ def validity_periods(records: DataFrame, relations: DataFrame) -> DataFrame:
     endings = both.groupBy(F.expr("source AS item_id")).agg(F.expr("min(struct(day, target)) AS ending"))
     return dated.join(endings, "item_id", "left").selectExpr(
         "item_id",
+        "region",
         "valid_from",
         "ending.day AS valid_to",
         "ending.target AS ended_by",
         "ending IS NOT NULL AND called_in_force AS status_conflict",
     )
+
+
+def valid_by_year(periods: DataFrame) -> DataFrame:
+    """For each region and year in which anything changed: laws that took effect, that ended, and left valid."""
+    events = periods.selectExpr("region", "stack(2, year(valid_from), 1, 0, year(valid_to), 0, 1) AS (year, up, down)")
+    years = events.where("year IS NOT NULL").groupBy("region", "year")
+    changes = years.agg(F.sum("up").alias("took_effect"), F.sum("down").alias("ended"))
+    # The window sees one row per year.
+    balance = F.sum(F.expr("took_effect - ended")).over(Window.partitionBy("region").orderBy("year"))
+    return changes.withColumn("valid_at_year_end", balance)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexloom.extraction.laws import FULLTEXT, ID_PARAMETER, PROPERTIES, RELATED, read_tabs
+from lexloom.extraction.laws import FULLTEXT, ID_PARAMETER, PROPERTIES, RELATED, read_tabs, tab_links
 from lexloom.functions.urls import query_id, url_region
 from lexloom.model import ABSENT, LAW_INFO
+from lexloom.operators.dedup import keep_last
 from lexloom.operators.unnest import unnest
 
 ASSEMBLED_SCHEMA = (
@@ -71,8 +72,18 @@ def relation_rows(laws: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def file_rows(laws: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of the file table for the assembled laws that gave a record, with each file's `pos`."""
     columns = ["region_id", "item_id", "doc_code"]
-    files = laws.where("problem IS NULL").select(*keep, *columns, F.inline("files"))
-    return files.select(*keep, "pos", *columns, "download_url")
+    files = laws.where("problem IS NULL").select(*keep, *columns, F.inline_outer("files"))
+    return files.where("pos IS NOT NULL").select(*keep, "pos", *columns, "download_url")
+
+
+def unfetched_tabs(pages: DataFrame) -> DataFrame:
+    """`scope`, `doc_url`, `page_kind` and `url` of each tab that the latest full text links to and no fetch has."""
+    latest = keep_last(tab_links(pages, also=["scope"]), ["doc_url", "scope"], ["fetch_id"])
+    linked = latest.selectExpr(
+        "scope", "doc_url", f"stack(2, '{PROPERTIES}', properties_url, '{RELATED}', related_url) AS (page_kind, url)"
+    )
+    tab = ["scope", "doc_url", "page_kind"]
+    return linked.where("url IS NOT NULL").join(pages.select(*tab).distinct(), tab, "anti")
 
 
 def _latest(page_kind: str, column: str, name: str) -> Column:

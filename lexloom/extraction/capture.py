@@ -26,13 +26,14 @@ class Capture(NamedTuple):
     read: Callable[[dom.Element], Any]
 
 
-TEXT = Capture(StringType(), lambda element: element.text())
-MARKUP = Capture(StringType(), lambda element: element.markup())
+TEXT = Capture(StringType(), dom.Element.text)
+MARKUP = Capture(StringType(), dom.Element.markup)
 PRESENT = Capture(BooleanType(), lambda element: True)
 
 
 def attribute(name: str) -> Capture:
-    return Capture(StringType(), lambda element: element.attribute(name))
+    """The trimmed value of an attribute, or null."""
+    return Capture(StringType(), lambda element: (value := element.attribute(name)) and value.strip())
 
 
 def first(css: str, capture: Capture, opening_with: str = "") -> Capture:
@@ -43,7 +44,10 @@ def first(css: str, capture: Capture, opening_with: str = "") -> Capture:
     find = dom.selector(css)
 
     def read(scope: dom.Element) -> Any:
-        return next((capture.read(e) for e in find(scope) if opening_with in (e.first_text or "")), None)
+        for element in find(scope):
+            if opening_with in (element.first_text or ""):
+                return capture.read(element)
+        return None
 
     return Capture(capture.data_type, read)
 

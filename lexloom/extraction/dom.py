@@ -6,7 +6,7 @@ unclosed formatting tags. Nothing recurses over the page, so depth is no limit.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Container, Iterator
 from html import entities, unescape
 
 _TOKEN = re.compile(
@@ -29,40 +29,50 @@ _BLOCKS = _TABLE_PARTS | frozenset(
     "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table ul".split()
 )
-_GRID = _SECTIONS | {"tr", "table"}
 _TABLE_SCOPE = _CELLS | {"table"}
 _ITEM_SCOPE = _BLOCKS - {"address", "div", "p"}
 
-# Marks among the pieces of text. Source text can't hold the first, as NUL characters are dropped.
+# For each part of a table: its proper parent, and the open elements that can stay open around it.
+_PARENTS = dict.fromkeys(_TABLE_PARTS, "table") | {"tr": "tbody", "td": "tr", "th": "tr"}
+_HOLDERS = {tag: {"table"} if parent == "table" else {"table", parent, *_SECTIONS} for tag, parent in _PARENTS.items()}
+# For a start tag: the unclosed elements that it ends, and those that shield them from it.
+_SIBLINGS = {
+    "li": ({"li"}, _ITEM_SCOPE),
+    "dd": ({"dd", "dt"}, _ITEM_SCOPE),
+    "dt": ({"dd", "dt"}, _ITEM_SCOPE),
+    "table": ({"table"}, _CELLS),
+}
+
+# Marks among the pieces of text. A page can't contain them, as its NUL characters are dropped.
 _EDGE, _BREAK = "\0e", "\0b"
 _LINE_END = re.compile(r" ?(?:\0[eb] ?)+")
 
 
 class Element:
-    """An element. Its descendants, text and markup are ranges of lists that the whole page shares."""
+    """An element. Its descendants, text and markup are the ranges from `starts` to `ends` in its page."""
 
-    def __init__(self, page: "Page", tag: str, source: str, parent: "Element | None", markup_start: int):
-        self.page, self.tag, self.source, self.parent = page, tag, source, parent
-        self.starts = self.ends = (len(page.elements) + 1, len(page.pieces), markup_start)
+    last_child = first_text = attributes = None
+
+    def __init__(self, page: "Page", tag: str, source: str, parent: "Element | None"):
+        self.page = page
+        self.tag = tag
+        self.source = source
+        self.parent = parent
         self.previous = parent and parent.last_child
-        self.last_child = self.first_text = self.attributes = None
+        page.elements.append(self)
+        self.starts = self.ends = (len(page.elements), len(page.pieces), page.token_end)
 
     def attribute(self, name: str) -> str | None:
         if self.attributes is None:
-            pairs = reversed(_ATTRIBUTE.findall(self.source))
+            pairs = _ATTRIBUTE.findall(self.source)[::-1]
             self.attributes = {key.lower(): double or single or bare for key, double, single, bare in pairs}
         value = self.attributes.get(name)
         return _ENTITY.sub(_attribute_entity, value) if value and "&" in value else value
 
-    def descendants(self) -> list["Element"]:
-        return self.page.elements[self.starts[0] : self.ends[0]]
-
     def text(self) -> str:
         """The trimmed text: a line feed for each `br` and between blocks, other white space as one space."""
         text = " ".join("".join(self.page.pieces[self.starts[1] : self.ends[1]]).split())
-        if "\0" not in text:
-            return text
-        return _LINE_END.sub(lambda run: "\n" * (run[0].count(_BREAK) + run[0].lstrip().startswith(_EDGE)), text).strip()
+        return _LINE_END.sub(_line_feeds, text).strip() if "\0" in text else text
 
     def markup(self) -> str:
         return unescape(self.page.html[self.starts[2] : self.ends[2]])
@@ -75,97 +85,95 @@ class Page:
         self.html = html = (html or "").replace("\0", "")
         self.elements: list[Element] = []
         self.pieces: list[str] = []
-        self.root = self._current = Element(self, "", "", None, 0)
-        self.elements.append(self.root)
-        self._token_end = 0
+        self.token_end = 0
+        self.root = self._current = Element(self, "", "", None)
         for token in _TOKEN.finditer(html):
-            self._add_text(token.start())
-            self._token_end = token.end()
+            text_start = self.token_end
+            self._token_start, self.token_end = token.span()
+            if text_start < self._token_start:
+                self._add_text(html[text_start : self._token_start])
             _, slash, tag, source, finished = token.groups()
             if finished and slash:
                 self._end_tag(tag.lower())
             elif finished:
                 self._start_tag(tag.lower(), source)
-        self._add_text(len(html))
+        self._token_start = len(html)
+        self._add_text(html[self.token_end :])
         self._close_inside(None)
 
-    def _add_text(self, end: int) -> None:
-        self._text_end = end
-        if end > self._token_end:
-            self.pieces.append(text := unescape(self.html[self._token_end : end]))
-            self._current.first_text = self._current.first_text or text
+    def _add_text(self, source: str) -> None:
+        self.pieces.append(text := unescape(source) if "&" in source else source)
+        self._current.first_text = self._current.first_text or text
 
     def _start_tag(self, tag: str, source: str = "") -> None:
-        if tag in _TABLE_PARTS:
-            holders = _GRID if tag in ("td", "th") else _GRID - {"tr"} if tag == "tr" else ("table",)
-            if not (holder := self._find_open(holders, ())):
+        if tag in _HOLDERS:
+            if self._current.tag != _PARENTS[tag] and not self._make_room_in_table(tag):
                 return
-            self._close_inside(holder)
-            if holder.tag == "table" and tag in ("tr", "td", "th"):
-                self._open("tbody")
-            if holder.tag != "tr" and tag in ("td", "th"):
-                self._open("tr")
         elif tag in _BLOCKS:
-            if tag in ("li", "dd", "dt"):
-                self._close(("li",) if tag == "li" else ("dd", "dt"), _ITEM_SCOPE)
-            elif tag == "table":
-                self._close(("table",), _CELLS)
-            self._close(("p",), _BLOCKS)
-        elif tag == "a":
+            if tag in _SIBLINGS:
+                self._close(*_SIBLINGS[tag])
+            if self._current.tag == "p" or self._current.tag not in _BLOCKS:
+                self._close(("p",), _BLOCKS)
+        elif tag == "a" and self._current.tag not in _BLOCKS:
             self._close(("a",), _BLOCKS)
-        elif tag == "br":
-            self.pieces.append(_BREAK)
-        self._open(tag, source)
-        if tag in _VOID:
-            self._close_inside(self._current.parent)
+        if tag in _BLOCKS or tag == "br":
+            self.pieces.append(_BREAK if tag == "br" else _EDGE)
+        parent = self._current
+        parent.last_child = element = Element(self, tag, source, parent)
+        if tag not in _VOID:
+            self._current = element
 
     def _end_tag(self, tag: str) -> None:
         if tag == self._current.tag:
             self._close_inside(self._current.parent)
-        elif tag in _TABLE_PARTS or tag == "table":
+        elif tag in _HOLDERS or tag == "table":
             self._close((tag,), ("table",))
-        elif tag == "br":
-            self._start_tag(tag)
         elif tag == "li":
             self._close((tag,), _TABLE_SCOPE | {"ul", "ol"})
-        elif not self._close((tag,), _TABLE_SCOPE if tag in _BLOCKS else _BLOCKS) and tag == "p":
-            self._open("p")
-            self._end_tag("p")
+        elif not self._close((tag,), _TABLE_SCOPE if tag in _BLOCKS else _BLOCKS) and tag in ("p", "br"):
+            self._start_tag(tag)
+            self._close((tag,), _BLOCKS)
 
-    def _open(self, tag: str, source: str = "") -> None:
-        if tag in _BLOCKS:
-            self.pieces.append(_EDGE)
-        parent = self._current
-        parent.last_child = self._current = Element(self, tag, source, parent, self._token_end)
-        self.elements.append(self._current)
+    def _make_room_in_table(self, tag: str) -> bool:
+        """Close what a part of a table can't be inside, and open what it must be inside. False outside tables."""
+        if holder := self._find_open(_HOLDERS[tag], ()):
+            self._close_inside(holder)
+            if holder.tag != _PARENTS[tag] and not (tag == "tr" and holder.tag in _SECTIONS):
+                self._start_tag(_PARENTS[tag])
+        return holder is not None
 
-    def _find_open(self, tags, barriers) -> Element | None:
+    def _find_open(self, tags: Container[str], barriers: Container[str]) -> Element | None:
         element = self._current
         while element and element.tag not in tags:
             element = None if element.tag in barriers else element.parent
         return element
 
-    def _close(self, tags, barriers) -> bool:
+    def _close(self, tags: Container[str], barriers: Container[str]) -> bool:
         if element := self._find_open(tags, barriers):
             self._close_inside(element.parent)
         return element is not None
 
     def _close_inside(self, ancestor: Element | None) -> None:
         while (element := self._current) is not ancestor:
-            element.ends = (len(self.elements), len(self.pieces), max(self._text_end, element.starts[2]))
+            element.ends = (len(self.elements), len(self.pieces), self._token_start)
             if element.tag in _BLOCKS:
                 self.pieces.append(_EDGE)
             self._current = element.parent
 
 
-def selector(css: str) -> Callable[[Element], list[Element]]:
-    """A function that lists an element's descendants matching `css`, in page order.
+def selector(css: str) -> Callable[[Element], Iterator[Element]]:
+    """A function that gives an element's descendants matching `css`, in page order.
 
     Understood are tags, `#id`, `.class`, `:nth-child(n)`, `:nth-of-type(n)`, and the combinators ' ' and '>'.
     """
-    words = css.replace(">", " > ").split()
-    tag, matches = _matcher(words)
-    return lambda scope: [e for e in scope.descendants() if (e.tag == tag or not tag) and matches(e)]
+    tag, matches = _matcher(css.replace(">", " > ").split())
+
+    def select(scope: Element) -> Iterator[Element]:
+        descendants = scope.page.elements[scope.starts[0] : scope.ends[0]]
+        tagged = [element for element in descendants if element.tag == tag] if tag else descendants
+        return iter(tagged) if css == tag else filter(matches, tagged)
+
+    return select
 
 
 def _matcher(words: list[str]) -> tuple[str | None, Callable[[Element], bool]]:
@@ -186,7 +194,8 @@ def _matcher(words: list[str]) -> tuple[str | None, Callable[[Element], bool]]:
     def matches(element: Element) -> bool:
         if (
             (tag and element.tag != tag)
-            or (wanted_id and element.attribute("id") != wanted_id)
+            or ((wanted_id or classes) and not element.source)
+            or (wanted_id and (wanted_id not in element.source or element.attribute("id") != wanted_id))
             or (classes and not classes.issubset((element.attribute("class") or "").split()))
             or (counting and place(element) != int(wanted_place))
         ):
@@ -199,6 +208,10 @@ def _matcher(words: list[str]) -> tuple[str | None, Callable[[Element], bool]]:
     return tag, matches
 
 
+def _line_feeds(marks: re.Match) -> str:
+    return "\n" * (marks[0].count(_BREAK) + marks[0].lstrip().startswith(_EDGE))
+
+
 def _attribute_entity(entity: re.Match) -> str:
     """In an attribute only a whole name is an entity, so that '&region=1' doesn't turn into '®ion=1'."""
     return entities.html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])

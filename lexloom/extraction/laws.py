@@ -1,5 +1,7 @@
 """The three tabs of a law: its full text, its properties and its relations to other laws."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,22 +65,27 @@ LABELS = {
 }
 _PROPERTIES_TAB, _PROPERTIES_ICON, _RELATED_TAB = "Thuộc tính", "properties", "VB liên quan"
 _CODE_LABEL = "Số: "
+_IS_LABEL = "contains(cell.classes, 'label')"
 
 # The script call behind a download link, and the file formats worth keeping; the lowest number is preferred.
 _DOWNLOAD_CALL = r"(?dU)downloadfile\('.*?',\s*'(.*?)'\)"
 FORMAT_PRIORITY = {"doc": 1, "docx": 1, "pdf": 2, "zip": 3, "rar": 4}
 
 
-def tab_links(pages: DataFrame) -> DataFrame:
-    """For each fetched full text: whether it has a properties and a relations tab, and where they lead."""
-    tabs = _parse(pages, {FULLTEXT: ["tabs"]}).withColumns({"properties": _properties_tab(), "related": _related_tab()})
-    return tabs.select(
+def tab_links(pages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """For each fetched full text: whether it has a properties and a relations tab, and where they lead.
+
+    The columns of `pages` named in `also` are passed on.
+    """
+    tabs = _parse(pages, {FULLTEXT: ["tabs"]}, also)
+    return tabs.withColumns({"properties": _properties_tab(), "related": _related_tab()}).select(
         "fetch_id",
         "doc_url",
+        *also,
         F.isnotnull("properties").alias("has_properties"),
-        resolve_url("url", "properties.href").alias("properties_url"),
+        resolve_url("url", F.col("properties.href")).alias("properties_url"),
         F.isnotnull("related").alias("has_related"),
-        resolve_url("url", "related.href").alias("related_url"),
+        resolve_url("url", F.col("related.href")).alias("related_url"),
     )
 
 
@@ -92,8 +99,8 @@ def properties(pages: DataFrame) -> DataFrame:
 def property_labels(pages: DataFrame) -> DataFrame:
     """For each fetched properties page that has its table: the distinct `labels` that the table shows."""
     sheets = _parse(pages, {PROPERTIES: ["sheet"]}, also=["region_code", "fetched_at"]).where("sheet IS NOT NULL")
-    labels = F.filter(F.flatten("sheet.rows"), _is_label)["text"]
-    return sheets.select("fetch_id", "region_code", "fetched_at", F.array_distinct(labels).alias("labels"))
+    labels = f"array_distinct(filter(flatten(sheet.rows), cell -> {_IS_LABEL}).text) AS labels"
+    return sheets.selectExpr("fetch_id", "region_code", "fetched_at", labels)
 
 
 def fallback_details(pages: DataFrame) -> DataFrame:
@@ -144,66 +151,58 @@ def read_tabs(pages: DataFrame) -> DataFrame:
     )
 
 
-def _parse(pages: DataFrame, parts: dict[str, list[str]], also: list[str] | None = None) -> DataFrame:
-    needed = pages.select("fetch_id", "doc_url", "page_kind", "url", *(also or []), "html")
+def _parse(pages: DataFrame, parts: dict[str, list[str]], also: Sequence[str] = ()) -> DataFrame:
+    needed = pages.select("fetch_id", "doc_url", "page_kind", "url", *also, "html")
     return parse_pages_by_kind(needed, {kind: {name: _PARTS[name] for name in names} for kind, names in parts.items()})
 
 
 def _properties_tab() -> Column:
-    def fits(tab: Column) -> Column:
-        return tab["text"].contains(_PROPERTIES_TAB) | tab["markup"].contains(_PROPERTIES_ICON)
-
-    return F.get(F.filter("tabs", fits), 0)
+    fits = f"contains(tab.text, '{_PROPERTIES_TAB}') OR contains(tab.markup, '{_PROPERTIES_ICON}')"
+    return F.expr(f"get(filter(tabs, tab -> {fits}), 0)")
 
 
 def _related_tab() -> Column:
-    return F.get(F.filter("tabs", lambda tab: tab["text"].contains(_RELATED_TAB)), 0)
-
-
-def _is_label(cell: Column) -> Column:
-    return cell["classes"].contains("label")
+    return F.expr(f"get(filter(tabs, tab -> contains(tab.text, '{_RELATED_TAB}')), 0)")
 
 
 def _stated_values() -> Column:
-    """Each (field, cell) that a label of the properties table states, in page order."""
-
-    def stated_in(row: Column) -> Column:
-        def stated_by(cell: Column, index: Column) -> Column:
-            text = cell["text"]
-            fields = F.coalesce(*(F.when(text.contains(label), F.lit(list(names))) for label, names in LABELS.items()))
-            following = F.slice(row, index + 2, F.array_size(fields))
-            pairs = F.transform(following, lambda value, n: F.struct(fields[n].alias("field"), value.alias("cell")))
-            return F.when(_is_label(cell), pairs)
-
-        return F.flatten(F.array_compact(F.transform(row, stated_by)))
-
-    return F.flatten(F.transform("sheet.rows", stated_in))
+    """Each (field, value) that a label of the properties table states, last first."""
+    fields = " ".join(
+        f"WHEN contains(cell.text, '{label}') THEN array({', '.join(map(repr, names))})"
+        for label, names in LABELS.items()
+    )
+    stated_by_cell = f"""IF({_IS_LABEL},
+        transform(CASE {fields} ELSE array() END, (field, n) -> struct(field AS field, get(row, i + 1 + n) AS value)),
+        array())"""
+    stated = f"flatten(transform(sheet.rows, row -> flatten(transform(row, (cell, i) -> {stated_by_cell}))))"
+    return F.expr(f"reverse(filter({stated}, pair -> pair.value IS NOT NULL))")
 
 
 def _sheet_details() -> Column:
-    def last_cell(field: str) -> Column:
-        return F.try_element_at(F.filter("stated", lambda pair: pair["field"] == field), F.lit(-1))["cell"]
+    def stated(field: str, part: str = "text") -> Column:
+        return F.expr(f"get(filter(stated, pair -> pair.field = '{field}'), 0).value.{part}")
 
-    values = {field: last_cell(field)["text"] for fields in LABELS.values() for field in fields}
+    values = {field: stated(field) for fields in LABELS.values() for field in fields}
     for field in ("issue_date", "effective_date"):
         values[field] = day_first_as_iso(values[field], otherwise=values[field])
-    values["coverage"] = F.coalesce(last_cell("coverage")["item"], values["coverage"])
-    return _details(title=F.col("sheet.title"), validity_status=after_label("status_line"), **values)
+    values["coverage"] = F.coalesce(stated("coverage", "item"), values["coverage"])
+    return _details(title="sheet.title", validity_status=after_label("status_line"), **values)
 
 
 def _fulltext_details() -> Column:
-    found = _details(
+    # Without a code the page isn't a law's text, and nothing else on it is trusted.
+    status, effect = (F.expr(f"nvl2(code_line, {line}, NULL)") for line in ("status_line", "effect_line"))
+    return _details(
         doc_code=F.array_join(F.split("code_line", _CODE_LABEL, 2), ""),
-        validity_status=after_label("status_line"),
-        effective_date=day_first_as_iso(after_label("effect_line"), otherwise="effect_line"),
+        validity_status=after_label(status),
+        effective_date=day_first_as_iso(after_label(effect), otherwise=effect),
     )
-    # Without a code the page isn't a law's text, and nothing else on it is trusted.
-    return F.when(F.isnotnull("code_line"), found).otherwise(_details())
 
 
-def _details(**values: Column) -> Column:
+def _details(**values: Column | str) -> Column:
     absent = F.lit(ABSENT)
-    return F.struct(*(F.coalesce(values.get(field, absent), absent).alias(field) for field in LAW_DETAILS))
+    fields = {field: F.coalesce(values[field], absent) if field in values else absent for field in LAW_DETAILS}
+    return F.named_struct(*(part for field, value in fields.items() for part in (F.lit(field), value)))
 
 
 def _files() -> Column:
@@ -227,6 +226,6 @@ def _relations() -> Column:
                 link_id(target, ID_PARAMETER).alias("relation_item_id"), row["heading"].alias("relation_type")
             )
 
-        return F.transform(F.transform(row["cells"][1], lambda href: resolve_url("url", href)), describe)
+        return F.transform(F.transform(F.get(row["cells"], 1), lambda href: resolve_url("url", href)), describe)
 
-    return F.flatten(F.transform(F.filter("relation_rows", lambda row: F.array_size(row["cells"]) == 2), links_in))
+    return F.flatten(F.transform(F.expr("filter(relation_rows, row -> size(row.cells) = 2)"), links_in))

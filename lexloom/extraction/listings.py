@@ -62,6 +62,7 @@ LISTINGS_SCHEMA = (
     "fetch_id bigint, scope string, region_code string, page_kind string, page_no int,"
     " links array<string>, total_docs bigint, total_pages bigint"
 )
+_TOTALS = ["scope", "region_code", "fetch_id", "total_docs", "total_pages"]
 
 
 def read_listings(
@@ -123,8 +124,13 @@ def law_totals(listings: DataFrame) -> DataFrame:
     readable = listings.where(F.col("page_kind") == LAW_LISTING.page_kind).where(
         "page_no = 1 AND region_code IS NOT NULL AND total_docs IS NOT NULL"
     )
-    sizes = readable.select("scope", "region_code", "fetch_id", "total_docs", "total_pages")
-    return keep_last(sizes, ["region_code", "scope"], ["fetch_id"])
+    return keep_last(readable.select(*_TOTALS), ["region_code", "scope"], ["fetch_id"])
+
+
+def portal_total(fetches: DataFrame) -> DataFrame:
+    """The size of a portal's only listing, from the latest fetch of its first page that announces any document."""
+    readable = fetches.where("page_no = 1 AND total_docs > 0")
+    return readable.orderBy(F.desc("fetch_id")).limit(1).select(*_TOTALS)
 
 
 def province_sizes(listings: DataFrame) -> DataFrame:

@@ -51,17 +51,16 @@ def link_id(url: Column | str, parameter: str) -> Column:
     return F.coalesce(unless_empty, anywhere, F.lit(ABSENT))
 
 
-def resolve_url(base: Column | str, href: Column | str) -> Column:
-    """`href`, trimmed and made absolute against `base` as RFC 3986 section 5.2 describes; null for null."""
-    href = trim(href)
+def resolve_url(base: Column | str, href: Column) -> Column:
+    """`href` made absolute against `base`, as RFC 3986 section 5.2 describes; null for null."""
 
     def base_up_to(pattern: str) -> Column:
         return F.regexp_extract(base, pattern, 0)
 
     inherited = (
-        F.when(href.rlike(f"^{_SCHEME}"), "")
-        .when(href.startswith("//"), base_up_to(f"^{_SCHEME}"))
+        F.when(href.startswith("//"), base_up_to(f"^{_SCHEME}"))
         .when(href.startswith("/"), base_up_to(_ORIGIN))
+        .when(href.rlike(f"^{_SCHEME}"), "")
         .otherwise(F.concat(base_up_to(_ORIGIN + "(?:[^?#]*(?=/))?"), F.lit("/")))
     )
     # Passing the merged URL through a one-element array names it, so that it is computed once.
@@ -86,5 +85,5 @@ def _without_dot_segments(url: Column) -> Column:
 
     # A path that ends in a dot segment names a directory, so it keeps a final slash.
     segments = F.split(F.regexp_replace(part(2), r"((?:^|/)\.\.?)\z", "$1/"), "/")
-    has_dots = url.rlike(_ORIGIN + r"(?=/)[^?#]*?/\.\.?(?:[/?#]|\z)")
+    has_dots = url.contains("/.") & url.rlike(_ORIGIN + r"(?=/)[^?#]*?/\.\.?(?:[/?#]|\z)")
     return F.when(has_dots, F.concat(part(1), F.aggregate(segments, F.lit(""), walk), part(3))).otherwise(url)

@@ -74,6 +74,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field} string" for field in self.headers)
 
+    @property
+    def number_column(self) -> str | None:
+        """The column that counts the rows of a snapshot from 1 to N, if there is one."""
+        return "id" if self.numbered else "position" if self.duplicates else None
+
     @property
     def export_headers(self) -> dict[str, str]:
         return {"id": "id", **self.headers} if self.numbered else dict(self.headers)

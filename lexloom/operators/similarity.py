@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexloom.operators.dedup import top_rows
 from lexloom.operators.joins import skew_join
 from lexloom.session import checkpoint, send_with_tasks
 
@@ -41,24 +40,26 @@ def similar_pairs(texts: DataFrame, threshold: float = 0.8, crowded: int = _CROW
 
     `texts` has a `block`, an `id` that is unique overall, and a `text`. Every pair returned is a true one.
     """
-    texts = checkpoint(texts.select("block", "id", "text")).where("length(text) >= 3")
-    entries = texts.select("block", "id", F.explode(_band_keys("text", threshold)).alias("band"))
-    # A bucket's first members are enough to list a small one and to recognise a crowded one.
-    buckets = top_rows(entries, ["band", "block"], ["id"], crowded + 1).groupBy("band", "block")
-    buckets = checkpoint(buckets.agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1"))
-
-    members = buckets.where(f"size(ids) <= {crowded}").selectExpr("ids", "posexplode(ids) AS (place, id_b)")
+    signed = checkpoint(texts.select("block", "id", "text", _band_keys("text", threshold).alias("bands")))
+    entries = signed.where("length(text) >= 3").selectExpr("block", "id", "explode(bands) AS band")
+    entries = entries.selectExpr("id", "xxhash64(block, band) AS bucket")
+    # Nearly all buckets hold one text, and counting is the cheapest way to be rid of them.
+    shared = checkpoint(skew_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"]))
+
+    small = shared.where(f"count <= {crowded}").groupBy("bucket").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    members = small.selectExpr("ids", "posexplode(ids) AS (place, id_b)")
     candidates = members.selectExpr("explode(slice(ids, 1, place)) AS id_a", "id_b")
-    crowds = buckets.where(f"size(ids) > {crowded}").select("band", "block")
-    if not crowds.isEmpty():
-        in_crowds = skew_join(entries, crowds, ["band", "block"], "semi").select("id")
-        candidates = candidates.unionByName(_prefix_candidates(texts.join(in_crowds, "id", "semi"), threshold))
-
-    left = texts.select("block", F.expr("id AS id_a"), trigrams("text").alias("grams_a"))
-    right = texts.select(F.expr("id AS id_b"), trigrams("text").alias("grams_b"))
-    compared = skew_join(skew_join(candidates.distinct(), left, ["id_a"]), right, ["id_b"])
+    in_crowds = shared.where(f"count > {crowded}").select("id")
+    if not in_crowds.isEmpty():
+        candidates = candidates.unionByName(_prefix_candidates(signed.join(in_crowds, "id", "semi"), threshold))
+
+    pairs = candidates.distinct()
+    for side in "ab":
+        described = signed.selectExpr(f"id AS id_{side}", f"block AS block_{side}", f"text AS text_{side}")
+        pairs = skew_join(pairs, described, [f"id_{side}"]).withColumn(f"grams_{side}", trigrams(f"text_{side}"))
     jaccard = "size(array_intersect(grams_a, grams_b)) / size(array_union(grams_a, grams_b)) AS similarity"
-    return compared.selectExpr("block", "id_a", "id_b", jaccard).where(F.col("similarity") >= threshold)
+    compared = pairs.where("block_a = block_b AND id_a < id_b").selectExpr("block_a AS block", "id_a", "id_b", jaccard)
+    return compared.where(F.col("similarity") >= threshold)
 
 
 def _prefix_candidates(texts: DataFrame, threshold: float) -> DataFrame:
@@ -101,7 +102,9 @@ def _band_keys(text: str, threshold: float) -> Column:
                 keys[:, band] = (keys[:, band] + lowest) * (random.integers(2**64, dtype=np.uint64) | 1)
         return pa.ListArray.from_arrays(np.arange(len(starts) + 1) * bands, keys.view(np.int64).ravel())
 
-    return F.arrow_udf(band_keys, "array<bigint>")(F.transform(trigrams(text), lambda gram: F.hash(gram)))
+    # Padding gives even the shortest text a trigram to take the minimum of.
+    padded = F.expr(f"rpad({text}, greatest(length({text}), 3))")
+    return F.arrow_udf(band_keys, "array<bigint>")(F.transform(trigrams(padded), lambda gram: F.hash(gram)))
 
 
 def _decompose(texts: pa.Array) -> pa.Array:

@@ -10,7 +10,9 @@ _BLOCK = 100_000
 
 def unnest(rows: DataFrame, items: Column, name: str, keep: Sequence[str]) -> DataFrame:
     """One row per element of `items`, as column `name`, with the `keep` columns and its `pos` from 1."""
-    return rows.select(*keep, F.posexplode(items).alias("pos", name)).withColumn("pos", F.expr("pos + 1"))
+    # Before a plain explode the optimizer tests for empty arrays, and computes `items` twice more to do so.
+    exploded = rows.select(*keep, F.posexplode_outer(items).alias("pos", name))
+    return exploded.where("pos IS NOT NULL").selectExpr(*keep, "pos + 1 AS pos", name)
 
 
 def count_up_to(rows: DataFrame, last: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lexloom.model import SCOPES, TABLES, Table
 from lexloom.operators.compaction import compact
 from lexloom.operators.dedup import keep_last
 from lexloom.operators.joins import union_all
-from lexloom.plans.snapshots import merge_into_snapshot
+from lexloom.plans.snapshots import merge_into_snapshot, record_failures
 from lexloom.session import checkpoint, concurrently
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.csv_archive import (
@@ -18,6 +18,8 @@ from lexloom.sources.csv_archive import (
     SCOPE_FOLDERS,
     SNAPSHOT_FILE,
     holds,
+    read_archive,
+    read_ledger,
     rows_by_header,
     split_files,
     table_rows,
@@ -141,6 +143,14 @@ def migrate(archive: DataFrame, catalogue: Catalogue, ignore: Sequence[str] = (S
         run.mark_merged()
 
 
+def migrate_folders(root: str, catalogue: Catalogue, by_name: bool = False) -> None:
+    """`migrate` the archive in the real folders under `root`, and take over its ledgers of failed URLs too."""
+    migrate(read_archive(catalogue.spark, root, by_name), catalogue)
+    for scope in SCOPES:
+        if not catalogue.ledger(scope).exists():
+            record_failures(catalogue, scope, read_ledger(catalogue.spark, root, scope), "replace")
+
+
 def _places(split: DataFrame) -> list[tuple[str, str]]:
     """Which of the known folders have a file in `split`."""
     tests = (f"any(scope = '{scope}' AND folder = '{folder}')" for scope, folder in FOLDER_TABLES)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lexloom.functions.dates import minute_stamp
 from lexloom.model import LOCAL
 from lexloom.operators.joins import skew_join
+from lexloom.session import checkpoint
 from lexloom.sources.sinks import replace_partitions
 
 PAGES_PER_CHUNK = 10
@@ -35,7 +36,9 @@ def write_page_chunks(records: DataFrame, path: str, pages_per_chunk: int = PAGE
 
     listing = ["run_id", "scope", "region_id"]
     stored = records.sparkSession.read.schema(chunked.schema).parquet(path)
-    chunks = stored.groupBy(*listing, "chunk_no").agg(F.max("page_no").alias("top"), F.count("*").alias("row_count"))
+    chunks = checkpoint(
+        stored.groupBy(*listing, "chunk_no").agg(F.max("page_no").alias("top"), F.count("*").alias("row_count"))
+    )
     last_pages = chunks.groupBy(*listing).agg(F.max("top").alias("last_page"))
     bounded = skew_join(chunks, last_pages, listing).selectExpr(
         "*",

@@ -22,7 +22,7 @@ from lexloom.model import Table
 from lexloom.operators.joins import union_all
 from lexloom.plans.chunks import PAGES_PER_CHUNK, chunk_number, delta_name
 from lexloom.plans.collectors import Collector
-from lexloom.plans.frontier import RECENT_PAGES, is_read_by_update, new_link_counts, update_frontier
+from lexloom.plans.frontier import RECENT_PAGES, is_front_page, new_link_counts, update_frontier
 from lexloom.plans.snapshots import known_urls, merge_into_snapshot, record_failures
 from lexloom.session import concurrently
 from lexloom.sources.catalogue import Catalogue, Run
@@ -81,13 +81,12 @@ def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pag
     """
 
     def new_and_failed_urls(run: Run, listings: DataFrame) -> DataFrame:
-        scope = F.lit(collector.scope)
-        known = known_urls(catalogue, collector.scope, collector.tables[0]).withColumn("scope", scope)
-        ledger = catalogue.failed_urls(collector.scope).withColumn("scope", scope)
+        known = known_urls(catalogue, collector.scope, collector.tables[0])
+        ledger = catalogue.failed_urls(collector.scope).withColumn("scope", F.lit(collector.scope))
         write_report(new_link_counts(listings, known, recent_pages), run.report_path("new_urls"))
         return update_frontier(listings, known, ledger, recent_pages).selectExpr("url", "bigint(NULL) AS chunk_no")
 
-    return _run(catalogue, crawl, collector, UPDATE, is_read_by_update(recent_pages), new_and_failed_urls)
+    return _run(catalogue, crawl, collector, UPDATE, is_front_page(recent_pages), new_and_failed_urls)
 
 
 def outcomes(run: Run, collector: Collector) -> VersionedTable:
@@ -103,20 +102,21 @@ def _run(
     is_read: Column,
     choose_urls: Callable[[Run, DataFrame], DataFrame],
 ) -> RunReport:
-    listing_pages = crawl.read_for_parsing("listing_pages").where(collector.owns_listing() & is_read)
-    pages = collector.pages(crawl)
-    run = catalogue.open_run(collector.scope, kind, *_identify(listing_pages, pages))
+    own = {"listing_pages": collector.owns_listing() & is_read, collector.pages_table: collector.owns_page()}
+    run = catalogue.open_run(collector.scope, kind, *_identify([crawl.read(name).where(own[name]) for name in own]))
+
+    # A run that was stopped after extraction needs no pages to be finished, be it this one or an earlier one.
+    for stopped in catalogue.runs(collector.scope):
+        if not stopped.is_merged() and outcomes(stopped, collector).exists():
+            _merge(catalogue, stopped, collector)
 
     if not outcomes(run, collector).exists():
+        listing_pages, pages = (crawl.read_for_parsing(name).where(own[name]) for name in own)
         own_pages = listing_pages.withColumn("scope", F.lit(collector.scope))
         listings = _once(run, "listings", LISTINGS_SCHEMA, lambda: read_listings(own_pages, collector.layouts))
         work_list = _once(run, "work_list", "url string, chunk_no bigint", lambda: choose_urls(run, listings))
         outcomes(run, collector).write(_attempt(work_list, pages, collector))
-
-    # An earlier run that was stopped halfway through its merge is finished first.
-    for pending in catalogue.runs(collector.scope):
-        if not pending.is_merged() and outcomes(pending, collector).exists():
-            _merge(catalogue, pending, collector)
+        _merge(catalogue, run, collector)
 
     tally = outcomes(run, collector).read().selectExpr("count(*)", "count_if(problem IS NULL)").first()
     report = RunReport(collector.scope, run, *tally)
@@ -124,7 +124,7 @@ def _run(
     return report
 
 
-def _identify(*page_tables: DataFrame) -> tuple[str, str]:
+def _identify(page_tables: list[DataFrame]) -> tuple[str, str]:
     """The minute of the latest fetch, and a fingerprint that changes whenever the set of fetches does."""
     fetches = union_all(pages.select("fetch_id", "fetched_at", "url") for pages in page_tables)
     digest = F.expr("hex(bit_xor(xxhash64(fetch_id, fetched_at, url)))")

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.extraction import assembly
-from lexloom.extraction.listings import HOME_PAGE, LAW_LISTING, ListingLayout, law_totals, province_sizes
+from lexloom.extraction.listings import HOME_PAGE, LAW_LISTING, ListingLayout, law_totals, portal_total, province_sizes
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, Portal, read_documents
 from lexloom.model import CENTRAL, LAW_FILE, LAW_RELATION, LAW_SCOPES, LAW_TABLES, LOCAL, Table
 from lexloom.operators.dedup import keep_last
 from lexloom.operators.joins import skew_join
 from lexloom.plans.frontier import LedgerMode, of_named_provinces
-from lexloom.sources.tables import SCHEMAS, Inputs
 
 
 class Collector(ABC):
@@ -22,7 +21,8 @@ class Collector(ABC):
         scope: where in the catalogue they go.
         tables: the tables that they fill; the first holds one record per document.
         layouts: the kinds of listing page that lead to them.
-        url_column: the column of `pages` that holds the URL as it was listed.
+        pages_table: the input table of their pages.
+        url_column: the column of that table that holds the URL as it was listed.
         schema: the columns of `documents`.
         full_run_ledger: how a full run changes the ledger. An update always replaces it.
     """
@@ -30,6 +30,7 @@ class Collector(ABC):
     scope: str
     tables: tuple[Table, ...]
     layouts: tuple[ListingLayout, ...]
+    pages_table: str
     url_column: str
     schema: str
     full_run_ledger: LedgerMode
@@ -42,14 +43,14 @@ class Collector(ABC):
     def due_fetches(self, listings: DataFrame) -> DataFrame:
         """The fetches that a full run takes its links from."""
 
-    @abstractmethod
-    def pages(self, crawl: Inputs) -> DataFrame:
-        """The fetched pages of the documents."""
-
     @abstractmethod
     def documents(self, pages: DataFrame) -> DataFrame:
         """One row per `url`, with its `fetch_id` and a `problem` that is null if it can be catalogued."""
 
+    def owns_page(self) -> Column:
+        """Which rows of `pages_table` concern this collector."""
+        return F.lit(True)
+
     def rows(self, documents: DataFrame, table: Table, keep: list[str]) -> DataFrame:
         """The rows that `documents` add to `table`, with the `keep` columns and their `pos` in the document."""
         return documents.selectExpr(*keep, "0 AS pos", *table.fields)
@@ -64,6 +65,7 @@ class LawCollector(Collector):
 
     tables = LAW_TABLES
     layouts = (HOME_PAGE, LAW_LISTING)
+    pages_table = "law_pages"
     url_column = "doc_url"
     schema = assembly.ASSEMBLED_SCHEMA
     full_run_ledger = "accumulate"
@@ -82,8 +84,8 @@ class LawCollector(Collector):
         walked = of_named_provinces(sizes, listings) if self.scope == LOCAL else sizes
         return skew_join(listings, walked, ["scope", "region_code"]).where("page_no BETWEEN 1 AND last_page")
 
-    def pages(self, crawl: Inputs) -> DataFrame:
-        return crawl.read_for_parsing("law_pages").where(F.col("scope") == self.scope)
+    def owns_page(self) -> Column:
+        return F.col("scope") == self.scope
 
     def documents(self, pages: DataFrame) -> DataFrame:
         # Records without an id would all share one key and replace each other.
@@ -114,17 +116,15 @@ class PortalCollector(Collector):
         (self.scope,) = portal.table.scopes
         self.tables = (portal.table,)
         self.layouts = (portal.listing,)
+        self.pages_table = portal.detail_pages
         self.schema = f"fetch_id bigint, problem string, {portal.table.schema}"
 
     def owns_listing(self) -> Column:
         return F.col("page_kind") == self.portal.listing.page_kind
 
     def due_fetches(self, listings: DataFrame) -> DataFrame:
-        last_page = listings.where("page_no = 1 AND total_docs > 0").agg(F.max_by("total_pages", "fetch_id"))
-        return listings.where(F.col("page_no").between(1, last_page.scalar()))
-
-    def pages(self, crawl: Inputs) -> DataFrame:
-        return crawl.read_for_parsing(self.portal.detail_pages, SCHEMAS["directive_pages"])
+        last_page = portal_total(listings).agg(F.max("total_pages")).scalar()
+        return listings.where(F.col("page_no").between(1, last_page))
 
     def documents(self, pages: DataFrame) -> DataFrame:
         return keep_last(read_documents(pages, self.portal), ["url"], ["fetch_id"])

@@ -26,7 +26,7 @@ def catalogued_urls(laws: DataFrame, directives: DataFrame) -> DataFrame:
     return union_all(records.select("scope", "url") for records in kept).where("url IS NOT NULL").distinct()
 
 
-def is_read_by_update(pages: int = RECENT_PAGES) -> Column:
+def is_front_page(pages: int = RECENT_PAGES) -> Column:
     """Whether a fetch is a home page or one of a listing's first `pages` pages."""
     return F.col("page_no").between(1, pages) | (F.col("page_kind") == HOME_PAGE.page_kind)
 

@@ -12,7 +12,7 @@ from lexloom.model import TABLES, Table
 from lexloom.operators.joins import union_all
 from lexloom.operators.publication import combine_scopes
 from lexloom.session import concurrently
-from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.catalogue import ARRIVAL, Catalogue
 from lexloom.sources.tables import empty_table
 from lexloom.sources.versioned import CsvTable
 
@@ -40,13 +40,18 @@ def published_table(catalogue: Catalogue, output: str, table: Table, single_file
 
 
 def publish_table(catalogue: Catalogue, output: str, table: Table, single_file: bool = False) -> Publication:
-    """Combine a table's snapshots and replace its export. A table without rows isn't written."""
+    """Combine a table's snapshots and replace its export. A table without rows isn't written.
+
+    Part files come in no particular order. A `single_file` lists the scopes in turn, each in its snapshot's order.
+    """
     export = published_table(catalogue, output, table, single_file)
     snapshots = {scope: catalogue.snapshot(scope, table).read() for scope in table.scopes}
     filled = {scope: rows for scope, rows in snapshots.items() if _has_readable_rows(rows, f"{scope} {table.name}")}
     rows = combine_scopes(filled or {table.scopes[0]: snapshots[table.scopes[0]].limit(0)}, table)
     if filled:
-        export.write(rows)
+        place = [table.number_column] if table.number_column else ARRIVAL
+        scope_place = F.array_position(F.lit(list(table.scopes)), F.col("scope"))
+        export.write(rows.orderBy(scope_place, *place) if single_file else rows)
         log.info("Published %s in %s", table.name, export.path)
     else:
         log.warning("%s has no rows and isn't published", table.name)

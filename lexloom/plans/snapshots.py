@@ -4,11 +4,12 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lexloom.model import TABLES, Table
 from lexloom.operators.compaction import compact, survivors
 from lexloom.plans.frontier import LedgerMode, next_ledger
-from lexloom.session import concurrently
+from lexloom.session import checkpoint, concurrently
 from lexloom.sources.catalogue import ARRIVAL, Catalogue
 
 log = logging.getLogger(__name__)
@@ -39,10 +40,11 @@ def merge_into_snapshot(catalogue: Catalogue, scope: str, table: Table, new_rows
 
 
 def known_urls(catalogue: Catalogue, scope: str, table: Table) -> DataFrame:
-    """The `url` of every record that compaction keeps, whether or not a snapshot has been written yet."""
-    snapshot = catalogue.snapshot(scope, table)
-    kept = snapshot.read() if snapshot.exists() else survivors(catalogue.saved_rows(scope, table), table, ARRIVAL)
-    return kept.select("url")
+    """`scope` and `url` of every record that compaction keeps, whether or not a snapshot has been written yet."""
+    snapshot, columns = catalogue.snapshot(scope, table), [F.lit(scope).alias("scope"), "url"]
+    if snapshot.exists():
+        return snapshot.read().select(*columns)
+    return checkpoint(survivors(catalogue.saved_rows(scope, table), table, ARRIVAL).select(*columns))
 
 
 def record_failures(catalogue: Catalogue, scope: str, failures: DataFrame, mode: LedgerMode) -> None:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexloom.model import LAW_INFO
 from lexloom.plans import archive
+from lexloom.plans.publishing import manifest, publish
 from lexloom.session import scratch_folder
+from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.tables import Inputs
 
 
@@ -28,5 +30,12 @@ def read_saved_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return archive.snapshot_states(_files(spark, folder))
 
 
+def migrate_chunk_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a catalogue from all the archive's chunks and deltas, publish it, and report the size of each table."""
+    catalogue = Catalogue(spark, scratch_folder(spark, "catalogue"))
+    archive.migrate(_files(spark, folder), catalogue)
+    return manifest(publish(catalogue, f"{catalogue.root}/published"))
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).read_for_parsing("chunk_files")

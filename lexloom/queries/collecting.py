@@ -96,7 +96,7 @@ def build_update_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """The URLs that the next update must collect: recently listed but unknown, or failed before."""
     inputs = Inputs(spark, folder)
     pages = inputs.read_for_parsing("listing_pages")
-    listings = checkpoint(read_listings(pages.where(frontier.is_read_by_update())))
+    listings = checkpoint(read_listings(pages.where(frontier.is_front_page())))
     return frontier.update_frontier(listings, known_urls(spark, folder), inputs.read_optional("failed_urls"))
 
 

@@ -7,10 +7,10 @@ from lexloom.analytics import coverage, quality
 from lexloom.extraction import assembly, laws, listings, portals
 from lexloom.extraction.listings import DIRECTIVE_LISTING, HOME_PAGE, LAW_LISTING, ListingLayout
 from lexloom.model import LAW_INFO
+from lexloom.plans import sizing
 from lexloom.session import checkpoint, scratch_folder
 from lexloom.sources.sinks import screen
 from lexloom.sources.tables import Inputs
-from lexloom.sources.versioned import write_report
 
 
 def extract_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,15 +52,19 @@ def count_local_laws(spark: SparkSession, folder: str) -> DataFrame:
 
     Provinces without a readable count have nulls, and are also written to a report.
     """
-    front_pages = _listings(spark, folder, HOME_PAGE, LAW_LISTING, only="page_kind = 'home' OR page_no = 1")
-    sizes = checkpoint(listings.province_sizes(checkpoint(front_pages)))
-    write_report(sizes.where("total_docs IS NULL").select("region_code"), scratch_folder(spark, "uncounted-provinces"))
-    return coverage.with_grand_total(sizes)
+    listing_pages = Inputs(spark, folder).read_for_parsing("listing_pages")
+    return sizing.count_provinces(listing_pages, scratch_folder(spark, "uncounted-provinces"))
 
 
 def plan_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The crawler's work list: every page of every law listing, with its chunk and its expected size."""
-    return coverage.page_plan(law_listing_totals(spark, folder))
+    return sizing.page_plan(law_listing_totals(spark, folder), LAW_LISTING.page_size)
+
+
+def plan_directive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The same work list for the directive listing, whose pages hold fifty documents."""
+    total = listings.portal_total(_listings(spark, folder, DIRECTIVE_LISTING, only="page_no = 1"))
+    return sizing.page_plan(total, DIRECTIVE_LISTING.page_size).drop("scope", "region_code")
 
 
 def listing_page_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +95,11 @@ def resolve_law_tabs(spark: SparkSession, folder: str) -> DataFrame:
     return laws.tab_links(_law_pages(spark, folder))
 
 
+def unfetched_law_tabs(spark: SparkSession, folder: str) -> DataFrame:
+    """The tabs that a law's latest full text links to but that were never fetched, and so leave its record poorer."""
+    return assembly.unfetched_tabs(_law_pages(spark, folder))
+
+
 def extract_law_properties(spark: SparkSession, folder: str) -> DataFrame:
     """One record from the label and value cells of each fetched properties page."""
     return laws.properties(_law_pages(spark, folder))
@@ -142,8 +151,8 @@ def assemble_law_files(spark: SparkSession, folder: str) -> DataFrame:
     return assembly.file_rows(assembled, keep=["scope", "doc_url"])
 
 
-def _listings(spark: SparkSession, folder: str, *layouts: ListingLayout, only: str = "true") -> DataFrame:
-    return listings.read_listings(Inputs(spark, folder).read_for_parsing("listing_pages").where(only), layouts)
+def _listings(spark: SparkSession, folder: str, layout: ListingLayout, only: str = "true") -> DataFrame:
+    return listings.read_listings(Inputs(spark, folder).read_for_parsing("listing_pages").where(only), [layout])
 
 
 def _law_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,12 @@ def directive_law_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def law_validity_periods(spark: SparkSession, folder: str) -> DataFrame:
     """When each law took effect and when a replacement ended it, for lookups as of a date."""
-    return issuance.validity_periods(*_read(spark, folder, "law_records", "law_relations"))
+    return issuance.validity_periods(*_read(spark, folder, "law_records", "law_relations")).drop("region")
+
+
+def valid_laws_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How each region's body of valid laws grew and was replaced, year by year."""
+    return issuance.valid_by_year(issuance.validity_periods(*_read(spark, folder, "law_records", "law_relations")))
 
 
 def law_families(spark: SparkSession, folder: str) -> DataFrame:

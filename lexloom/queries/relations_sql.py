@@ -133,6 +133,18 @@ LEFT JOIN dated b ON b.item_id = replacer AND b.valid_from > a.valid_from
 QUALIFY row_number() OVER (PARTITION BY a.item_id ORDER BY b.valid_from NULLS LAST, b.item_id) = 1
 """
 
+VALID_LAWS_BY_YEAR = f"""
+WITH periods AS (
+    SELECT coalesce({folded_if_filled("region_id")}, 'unknown') AS region,
+           year(valid_from)::INT AS first_year, year(valid_to)::INT AS last_year
+    FROM ({LAW_VALIDITY_PERIODS}) JOIN {LAWS} USING (item_id)),
+years AS (SELECT DISTINCT region, unnest([first_year, last_year]) AS year FROM periods)
+SELECT region, year, count(*) FILTER (first_year = year) AS took_effect, count(*) FILTER (last_year = year) AS ended,
+       count(*) FILTER (first_year <= year AND coalesce(last_year > year, true)) AS valid_at_year_end
+FROM years JOIN periods USING (region) WHERE year IS NOT NULL
+GROUP BY region, year
+"""
+
 LAW_FAMILIES = f"""
 WITH RECURSIVE links AS (
     SELECT * FROM {_LINKS} WHERE relation_type IN ('sửa đổi', 'bị sửa đổi', 'thay thế', 'bị thay thế')),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.model import Table
+from lexloom.model import SCOPES, Table
 from lexloom.operators.joins import union_all
 from lexloom.sources import files
 from lexloom.sources.tables import SAVED_ROWS, Inputs, empty_table
@@ -73,25 +73,27 @@ class Catalogue:
         folder = files.absolute(self.spark, saved.folder)
         if not files.exists(self.spark, folder):
             raise FileNotFoundError(folder)
-        if (adopted := self._adopted()) is None:
-            files.write_text(self.spark, f"{self.root}/_ADOPTED", folder)
-        elif adopted.folder != folder:
-            raise ValueError(f"The catalogue in {self.root} already continues from {adopted.folder}")
+        if self._adopted() == Inputs(self.spark, folder):
+            return self
+        if {"_ADOPTED", *SCOPES}.intersection(files.list_names(self.spark, self.root)):
+            raise ValueError(f"The catalogue in {self.root} has begun already, so it can't adopt {folder}")
+        files.write_text(self.spark, f"{self.root}/_ADOPTED", folder)
         return self
 
     def snapshot(self, scope: str, table: Table) -> VersionedTable:
-        number = "id bigint, " if table.numbered else "position bigint, " if table.duplicates else ""
+        number = f"{table.number_column} bigint, " if table.number_column else ""
         return VersionedTable(self.spark, f"{self.root}/{scope}/snapshots/{table.folder}", number + saved_schema(table))
 
     def ledger(self, scope: str) -> CsvTable:
         return CsvTable(self.spark, f"{self.root}/{scope}/failed_urls", {"url": "url"})
 
     def failed_urls(self, scope: str) -> DataFrame:
-        """The `url`s of the scope's own ledger or, until it has one, of the adopted ledger."""
+        """The distinct `url`s of the scope's own ledger or, until it has one, of the adopted ledger."""
         adopted = self._adopted()
         if adopted is None or self.ledger(scope).exists():
             return self.ledger(scope).read()
-        return adopted.read_optional("failed_urls").where(F.col("scope") == scope).select("url")
+        listed = adopted.read_optional("failed_urls").where(F.col("scope") == scope)
+        return listed.select("url").where("url <> ''").distinct()
 
     def saved_rows(self, scope: str, table: Table) -> DataFrame:
         """Every row that was adopted or saved by a merged run, with its `ARRIVAL` columns."""

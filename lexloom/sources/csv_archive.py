@@ -19,6 +19,7 @@ from lexloom.sources.tables import SCHEMAS, empty_table
 # The names that an archive's folders and special files go by.
 SCOPE_FOLDERS = {CENTRAL: "central_law", LOCAL: "local_law", DIRECTIVE: "directive"}
 SNAPSHOT_FILE = "merged_result.csv"
+LEDGER_FILE = "log/failed_urls.csv"
 NOT_CHUNKS = (SNAPSHOT_FILE, "updated_result.csv")
 
 # The table that each (scope, folder) holds.
@@ -41,6 +42,12 @@ def read_snapshot(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return table_rows(split_files(file), table).select(*table.fields)
 
 
+def read_ledger(spark: SparkSession, root: str, scope: str) -> DataFrame:
+    """The `url`s that an archive lists as failed in a scope; none if that file is absent, empty or unreadable."""
+    file = _read_files(spark, {(scope, "log"): f"{root}/{SCOPE_FOLDERS[scope]}/{LEDGER_FILE}"}, by_name=True)
+    return rows_by_header(split_files(file), {"url": "url"}, keep=[]).select("url")
+
+
 def split_files(archive: DataFrame) -> DataFrame:
     """Replace each file's `content` by its `header` and its `rows` of raw fields, and judge the file.
 

@@ -1,5 +1,7 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,13 +32,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file, which must not exist yet."""
-    system, location = _locate(spark, path)
+    """Create a small file that doesn't exist yet. It appears with all of its text or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}" if text else path
+    system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if draft != path:
+        rename(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from lexloom.model import DIRECTIVE_INFO, LAW_FILE, LAW_INFO, LAW_RELATION
 from lexloom.sources import files
 
+DETAIL_PAGES_SCHEMA = "fetch_id bigint, url string, fetched_at timestamp, html string"
+
 SCHEMAS = {
     "crawl_runs": "run_id bigint, scope string, run_kind string, started_at timestamp",
     "listing_pages": (
@@ -18,7 +20,7 @@ SCHEMAS = {
         "fetch_id bigint, scope string, region_code string, page_kind string, doc_url string, url string,"
         " fetched_at timestamp, html string"
     ),
-    "directive_pages": "fetch_id bigint, url string, fetched_at timestamp, html string",
+    "directive_pages": DETAIL_PAGES_SCHEMA,
     "law_records": (
         f"row_seq bigint, run_id bigint, scope string, page_no int, collected_at timestamp, {LAW_INFO.schema}"
     ),
@@ -60,21 +62,21 @@ class Inputs:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """The table, with its declared schema unless another is given."""
-        return self.spark.read.schema(schema or SCHEMAS[name]).parquet(self.path(name))
+    def read(self, name: str) -> DataFrame:
+        """The table with its declared schema. Any other name is taken for the detail pages of another portal."""
+        return self.spark.read.schema(SCHEMAS.get(name, DETAIL_PAGES_SCHEMA)).parquet(self.path(name))
 
     def read_optional(self, name: str) -> DataFrame:
         """The table, or an empty one if it is absent."""
         return self.read(name) if self.has(name) else empty_table(self.spark, SCHEMAS[name])
 
-    def read_for_parsing(self, name: str, schema: str | None = None) -> DataFrame:
+    def read_for_parsing(self, name: str) -> DataFrame:
         """A table of pages or files, in enough partitions to use every core.
 
         Parsing costs far more than reading, so a table of few splits is spread by its first column, a unique
         id. A large table is parsed where it lies and its text is never shuffled.
         """
-        rows = self.read(name, schema)
+        rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
         if files.size_in_bytes(self.spark, self.path(name)) < cores * _BYTES_PER_CORE:
             return rows.repartition(cores, rows.columns[0])

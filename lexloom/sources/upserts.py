@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lexloom.operators.joins import skew_join
 from lexloom.sources import files
 from lexloom.sources.tables import empty_table
-from lexloom.sources.versioned import VersionedTable
+from lexloom.sources.versioned import VersionedFolder, VersionedTable
 
 # The id under which a table gets its starting rows, before a stream's first batch.
 SEED_BATCH = -1
@@ -78,13 +78,10 @@ class UpsertTable:
 
     def _live_parts(self) -> dict[int, str]:
         """By batch id: the folders of the latest base and of the changes after it."""
-        bases = ((number, self._part("base", number).location()) for number in self._batch_ids("base"))
-        folded, base = next(((number, folder) for number, folder in bases if folder), (SEED_BATCH - 1, None))
-        later = {number: self._part("changes", number).location() for number in self._batch_ids("changes") if number > folded}
-        return {number: folder for number, folder in {folded: base, **later}.items() if folder}
-
-    def _batch_ids(self, kind: str) -> list[int]:
-        return sorted(map(int, files.list_names(self.spark, f"{self.path}/{kind}")), reverse=True)
+        folded = _last_folded(self.spark, self.path)
+        later = (number for number in _batch_ids(self.spark, f"{self.path}/changes") if number > folded)
+        parts = {folded: self._part("base", folded)} | {number: self._part("changes", number) for number in later}
+        return {number: folder for number, part in parts.items() if (folder := part.location())}
 
     def _part(self, kind: str, batch_id: int) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/{kind}/{batch_id}", self._stored_schema)
@@ -98,3 +95,20 @@ class UpsertTable:
     def _resolved(self, rows: DataFrame) -> DataFrame:
         newest = F.rank().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, self._order)))
         return rows.withColumn("_rank", newest).where("_rank = 1 AND NOT _is_removal").drop("_rank")
+
+
+def folded_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the upsert table at `path` that its latest base has made redundant."""
+    folded = _last_folded(spark, path)
+    bases = [f"{path}/base/{number}" for number in _batch_ids(spark, f"{path}/base") if number < folded]
+    return bases + [f"{path}/changes/{number}" for number in _batch_ids(spark, f"{path}/changes") if number <= folded]
+
+
+def _last_folded(spark: SparkSession, path: str) -> int:
+    bases = _batch_ids(spark, f"{path}/base")
+    return next((n for n in bases if VersionedFolder(spark, f"{path}/base/{n}").exists()), SEED_BATCH - 1)
+
+
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Newest first."""
+    return sorted((int(name) for name in files.list_names(spark, folder) if name.lstrip("-").isdigit()), reverse=True)

@@ -8,8 +8,11 @@ from lexloom.sources import files
 from lexloom.sources.tables import SCHEMAS, Inputs
 from lexloom.sources.versioned import VersionedTable
 
+# This bounds a batch, and with it the rows that any one key can bring to a task at a time.
+FILES_PER_BATCH = 1000
 
-def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+
+def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that appear in `path`, oldest first, as a stream with the schema of the input `table`."""
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
     cores = spark.sparkContext.defaultParallelism

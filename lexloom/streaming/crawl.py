@@ -5,8 +5,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lexloom.analytics.attempts import hourly_health, retry_queue
 from lexloom.extraction.listings import document_links, read_listings
-from lexloom.operators.joins import skew_join
+from lexloom.operators.joins import skew_join, union_all
+from lexloom.plans.collectors import COLLECTORS
 from lexloom.plans.frontier import RECENT_PAGES, recent_listings
+from lexloom.plans.snapshots import known_urls
+from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.upserts import UpsertTable
 from lexloom.sources.versioned import VersionedTable
 from lexloom.streaming.job import StreamJob
@@ -30,6 +33,10 @@ class NewUrlQueue(StreamJob):
         self.known.write(known.select("scope", "url").distinct())
         return self
 
+    def continue_from(self, catalogue: Catalogue) -> None:
+        tables = {scope: collector.tables[0] for scope, collector in COLLECTORS.items()}
+        self.knowing(union_all(known_urls(catalogue, scope, table) for scope, table in tables.items()))
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         links = document_links(read_listings(recent_listings(stream, self.recent_pages))).select("scope", "url")
         unknown = skew_join(links, self.known.read(), ["scope", "url"], "anti")

@@ -1,12 +1,12 @@
 """What all streaming jobs share: their folder, their checkpoint and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lexloom.sources.catalogue import Catalogue
+
 
 class StreamJob(ABC):
     """A stream and the stored result that it keeps current, both in `folder`.
@@ -19,6 +19,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def continue_from(self, catalogue: Catalogue) -> None:
+        """Take what a catalogue holds as this job's starting point."""
+        raise ValueError(f"{type(self).__name__} builds its result from its stream alone")
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going with a batch `every` interval, such as '5 minutes'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -36,14 +40,3 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result as of the last complete batch. It can be read while the stream runs."""
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Compute a batch once for several writes. A lost block is simply computed again."""
-    batch.persist()
-    try:
-        batch.count()
-        yield
-    finally:
-        batch.unpersist()

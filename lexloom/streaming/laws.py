@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from lexloom.analytics.history import status_sightings, status_steps
 from lexloom.extraction.assembly import assemble_laws, file_rows, relation_rows
 from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION
-from lexloom.session import concurrently
+from lexloom.session import checkpoint, concurrently
 from lexloom.sources.upserts import UpsertTable
-from lexloom.streaming.job import StreamJob, cached
+from lexloom.streaming.job import StreamJob
 
 
 class LawAssembly(StreamJob):
@@ -31,14 +31,14 @@ class LawAssembly(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return assemble_laws(stream).writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def apply(self, laws: DataFrame, batch_id: int) -> None:
-        with cached(laws):
-            rows = {
-                self.records: laws.where("problem IS NULL").select("scope", "source", *LAW_INFO.fields),
-                self.relations: relation_rows(laws, self._LAW),
-                self.files: file_rows(laws, self._LAW),
-            }
-            concurrently(self.spark, lambda table: table.write(batch_id, rows[table], cleared=laws), rows)
+    def apply(self, changed_laws: DataFrame, batch_id: int) -> None:
+        laws = checkpoint(changed_laws)
+        rows = {
+            self.records: laws.where("problem IS NULL").select("scope", "source", *LAW_INFO.fields),
+            self.relations: relation_rows(laws, self._LAW),
+            self.files: file_rows(laws, self._LAW),
+        }
+        concurrently(self.spark, lambda table: table.write(batch_id, rows[table], cleared=laws), rows)
 
     def read(self) -> DataFrame:
         """The records, each with its numbers of relations and files."""

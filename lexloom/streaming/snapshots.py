@@ -6,12 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, Portal, read_documents
 from lexloom.model import LAW_INFO, Table
-from lexloom.operators.compaction import survivors
 from lexloom.operators.dedup import keep_last, with_completeness
 from lexloom.operators.joins import skew_join
 from lexloom.operators.ordering import OrderedGroups
+from lexloom.session import checkpoint, concurrently
+from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.upserts import SEED_BATCH, UpsertTable
-from lexloom.streaming.job import StreamJob, cached
+from lexloom.streaming.job import StreamJob
 
 
 class LawSnapshot(StreamJob):
@@ -86,19 +87,23 @@ class PortalSnapshot(StreamJob):
     def start_from(self, saved_rows: DataFrame) -> "PortalSnapshot":
         """Begin with the last of `saved_rows` per key, unless the snapshot has begun already."""
         if self.records.is_blank():
-            kept = survivors(saved_rows, self.portal.table)
+            kept = keep_last(saved_rows, self.records.key)
             self.records.write(SEED_BATCH, kept.selectExpr(*self.portal.table.fields, "bigint(NULL) AS fetch_id"))
         return self
 
+    def continue_from(self, catalogue: Catalogue) -> None:
+        self.start_from(catalogue.snapshot(self.portal.table.scopes[0], self.portal.table).read())
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return read_documents(stream, self.portal).writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            accepted = batch.where("problem IS NULL").drop("problem")
-            self.records.write(batch_id, keep_last(accepted, self.records.key, ["fetch_id"]))
-            rejected = batch.where("problem IS NOT NULL").select("fetch_id", "url", "problem")
-            self.quarantine.write(batch_id, rejected.distinct())
+        fetches = checkpoint(batch)
+        rows = {
+            self.records: keep_last(fetches.where("problem IS NULL").drop("problem"), self.records.key, ["fetch_id"]),
+            self.quarantine: fetches.where("problem IS NOT NULL").select("fetch_id", "url", "problem").distinct(),
+        }
+        concurrently(self.spark, lambda table: table.write(batch_id, rows[table]), rows)
 
     def read(self) -> DataFrame:
         return self.records.read()

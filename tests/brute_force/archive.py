@@ -2,6 +2,7 @@
 
 import csv
 import io
+from collections import defaultdict
 
 from lexloom.sources.csv_archive import FOLDER_TABLES
 from tests.brute_force.values import FILE_KEY, RELATION_KEY, compact_laws, last_per, pick
@@ -70,6 +71,15 @@ class Archive:
             )
         return merges
 
+    def migrate_chunk_archive(self):
+        files = [file for file in self.files if file["file_name"] != "merged_result.csv"]
+        shared_keys = {"law_info": ["region_id", "item_id"], "law_file": ["region_id", *FILE_KEY]}
+        published = defaultdict(set)
+        for place, table in FOLDER_TABLES.items():
+            rows = self.compacted(place, [file for file in files if file["place"] == place])
+            published[table.name] |= {tuple(pick(row, shared_keys.get(table.name, ["row_seq"])).values()) for row in rows}
+        return [{"table_name": name, "row_count": len(keys), "produced": bool(keys)} for name, keys in published.items()]
+
     def read_saved_snapshots(self):
         snapshots = {file["place"]: file for file in self.files if file["file_name"] == "merged_result.csv"}
         states = []

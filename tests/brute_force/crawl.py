@@ -28,6 +28,14 @@ def _pages(documents, page_size):
     return -(-documents // page_size)
 
 
+def _plan(documents, page_size):
+    return [
+        {"page_no": page, "chunk_no": _pages(page, 10), "closes_chunk": page % 10 == 0 or left <= page_size}
+        | {"expected_docs": min(page_size, left)}
+        for page, left in enumerate(range(documents, 0, -page_size), start=1)
+    ]
+
+
 def _listing(row):
     return row["scope"], row["region_code"]
 
@@ -120,16 +128,19 @@ class Crawl:
         return [*rows, {"region_code": None, "is_total": True} | {s: sum(row[s] or 0 for row in rows) for s in sizes}]
 
     def plan_listing_pages(self):
+        return [pick(total, LISTING) | page for total in self._totals.values() for page in _plan(total["total_docs"], 30)]
+
+    def plan_directive_pages(self):
+        counts = [row["total_docs"] for row in self.directive_listing_totals() if row["page_no"] == 1]
+        return _plan(next(filter(None, reversed(counts)), 0), 50)
+
+    def unfetched_law_tabs(self):
+        texts = {(fetch["scope"], fetch["doc_url"]): fetch["page"].tabs() for fetch in self.fetches["law_fulltext"]}
         return [
-            pick(total, LISTING)
-            | {
-                "page_no": page,
-                "chunk_no": _pages(page, 10),
-                "closes_chunk": page % 10 == 0 or page == total["total_pages"],
-                "expected_docs": min(30, total["total_docs"] - 30 * (page - 1)),
-            }
-            for total in self._totals.values()
-            for page in range(1, total["total_pages"] + 1)
+            {"scope": law[0], "doc_url": law[1], "page_kind": f"law_{tab}", "url": url}
+            for tab in ("properties", "related")
+            for law in set(texts) - {(fetch["scope"], fetch["doc_url"]) for fetch in self.fetches[f"law_{tab}"]}
+            if (url := texts[law][f"{tab}_url"])
         ]
 
     def listing_page_gaps(self):
@@ -290,9 +301,8 @@ class Crawl:
 
     def _listed(self, scope):
         if scope == "directive":
-            counts = [row["total_pages"] for row in self.directive_listing_totals() if row["page_no"] == 1]
-            last_page = next(filter(None, reversed(counts)), 0)
-            return {link["url"] for link in self.extract_directive_links() if link["page_no"] in range(1, last_page + 1)}
+            due = {page["page_no"] for page in self.plan_directive_pages()}
+            return {link["url"] for link in self.extract_directive_links() if link["page_no"] in due}
         return {
             link["url"]
             for link in self._law_links

@@ -16,7 +16,8 @@ from lexloom.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.made_up import tangled_tables
+from tests.support import assert_same_rows, run_sql, write_tables
 
 MODULES = {
     collecting: collecting_sql,
@@ -37,3 +38,15 @@ STATED = [
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_on_the_sample(spark, sample, query, sql):
     assert_same_rows(query(spark, sample), run_sql(sample, sql))
+
+
+@pytest.fixture(scope="module")
+def tangled(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("tangled"), **tangled_tables())
+
+
+@pytest.mark.parametrize(("query", "sql"), STATED)
+def test_on_odd_rows_in_many_partitions(spark, scattered, tangled, query, sql):
+    expected = run_sql(tangled, sql)
+    assert expected
+    assert_same_rows(query(spark, tangled), expected)
