@@ -59,7 +59,7 @@ def status_steps(sightings: DataFrame) -> DataFrame:
     """Each of `status_sightings` with the status that the law had before it, null on its first."""
     ordered = OrderedGroups.sort(sightings, _LAW, _IN_TIME).with_previous("before", ["status"])
     return ordered.rows().selectExpr(
-        "scope", "item_id", "row_seq", "collected_at AS changed_at", "before.status AS old_status", "status AS new_status"
+        *_LAW, "row_seq", "collected_at AS changed_at", "before.status AS old_status", "status AS new_status"
     )
 
 

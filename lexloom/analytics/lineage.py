@@ -42,7 +42,7 @@ def successors(relations: DataFrame) -> DataFrame:
 
 def expired_foundations(records: DataFrame, relations: DataFrame) -> DataFrame:
     """Each law in force that rests on an expired law, with the nearest such law and the number of links to it."""
-    statuses = checkpoint(current_laws(records).select(F.expr("item_id AS node"), fold("validity_status").alias("status")))
+    statuses = checkpoint(current_laws(records).select("item_id", fold("validity_status")).toDF("node", "status"))
     expired = statuses.where(F.col("status") == EXPIRED)
     nearest = distances_to_goals(edges(relations, [BASED_ON]), expired, nearest_only=True)
     in_force = statuses.where(F.col("status") == IN_FORCE).selectExpr("node AS source")

@@ -76,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lexloom").setLevel(logging.INFO)
-    options.command(SparkSession.getActiveSession() or create_session(), options)
+    options.command(SparkSession.getActiveSession() or create_session(settings=dict(options.conf)), options)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,6 +133,7 @@ def _audit_archive(spark: SparkSession, options: argparse.Namespace) -> None:
     files = read_archive(spark, options.archive)
     audit = files.drop("content").join(archive.audit_files(files, f"{options.output}/unreadable"), "file_id")
     _show(store(audit, f"{options.output}/audit").groupBy("status").count())
+    _show(archive.snapshot_states(files).orderBy("scope", "folder"))
 
 
 def _import_archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -196,6 +197,14 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lexloom", description="Build and maintain a catalogue of legal documents.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which may override one of lexloom.session.SETTINGS",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, usage in _COMMANDS.items():
         name, *arguments = usage.split()

@@ -18,6 +18,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#[xX]?[0-9A-Fa-f]+;?|([A-Za-z0-9]++(?:;|(?!=))))")
+# Python refuses to convert thousands of digits, and no character has such a number anyway.
+_OVERLONG_NUMBER = re.compile("&#[0-9]{1000,}")
 _SELECTOR_STEP = re.compile(r"(\w+)?(?:#([\w-]+))?((?:\.[\w-]+)*)(?::nth-(child|of-type)\((\d+)\))?")
 
 # Groups of tags, as the HTML standard defines them.
@@ -81,8 +83,8 @@ class Element:
 class Page:
     """A parsed page. `root` stands for the document."""
 
-    def __init__(self, html: str | None):
-        self.html = html = (html or "").replace("\0", "")
+    def __init__(self, html: str):
+        self.html = html = _OVERLONG_NUMBER.sub("&#0", html.replace("\0", ""))
         self.elements: list[Element] = []
         self.pieces: list[str] = []
         self.token_end = 0

@@ -148,6 +148,6 @@ def pager_links(pages: DataFrame) -> DataFrame:
     lists = pages.where(F.col("page_kind") == DIRECTIVE_LISTING.page_kind).select("fetch_id", "page_no", "html")
     parsed = parse_pages(lists, buttons=every(_PAGER_CELLS, first("a", record(label=TEXT, href=HREF))))
     numbered = F.filter("buttons", lambda button: F.isnotnull(page_number(button)))
-    return unnest(parsed, numbered, "button", keep=["fetch_id", "page_no"]).select(
-        "fetch_id", "pos", "page_no", "button.label", page_number(F.col("button")).try_cast("bigint").alias("target_page")
-    )
+    buttons = unnest(parsed, numbered, "button", keep=["fetch_id", "page_no"])
+    target_page = page_number(F.col("button")).try_cast("bigint")
+    return buttons.select("fetch_id", "pos", "page_no", "button.label", target_page.alias("target_page"))

@@ -60,9 +60,10 @@ def examples(records: DataFrame) -> DataFrame:
                 WHEN right(item_id, 1) IN ('0', '5') THEN 'test'
                 ELSE 'train' END AS split""",
         "doc_type",
-        """concat(title, array(concat_ws(' ', 'opens:', slice(title, 1, 1)), concat_ws(' ', 'opens:', slice(title, 1, 2)),
-                               concat_ws(' ', 'body:', slice(issuer, 1, 1)), concat_ws(' ', 'issuer:', issuer)))
-           AS tokens""",
+        """concat(title, array(concat_ws(' ', 'opens:', slice(title, 1, 1)),
+                               concat_ws(' ', 'opens:', slice(title, 1, 2)),
+                               concat_ws(' ', 'body:', slice(issuer, 1, 1)),
+                               concat_ws(' ', 'issuer:', issuer))) AS tokens""",
     )
 
 

@@ -47,24 +47,30 @@ def held_out_hit_rate(relations: DataFrame, records: DataFrame, places: int = 5,
 
 def _suggest(slots: DataFrame, linked: DataFrame, records: DataFrame, places: int) -> DataFrame:
     described = current_laws(records).select("item_id", fold_filled("region_id").alias("region"), "doc_code", "title")
+    # Ids are handed out in order of publication, so neighbours in this order are close in time.
     laws = number_rows(described, ["region", F.length("item_id"), "item_id"], "serial")
     sources = laws.select("item_id", "region", "serial")
-    targets = laws.selectExpr("item_id AS relation_item_id", "region AS target_region", "serial AS target_serial")
-    known = checkpoint(skew_join(skew_join(linked.distinct(), sources, ["item_id"], "left"), targets, ["relation_item_id"], "left"))
+    targets = sources.toDF("relation_item_id", "target_region", "target_serial")
+    with_source = skew_join(linked.distinct(), sources, ["item_id"], "left")
+    known = checkpoint(skew_join(with_source, targets, ["relation_item_id"], "left"))
+    open_slots = checkpoint(skew_join(_with_depth(slots, known, places), sources, ["item_id"], "left"))
+
+    listed = _listed_candidates(open_slots, _ranked_clues(known), targets)
+    mirrored = skew_join(_mirrored_candidates(known), open_slots.select(*_SLOT), _SLOT, "semi")
+    candidates = listed.unionByName(mirrored).where("item_id <> relation_item_id")
+    unlinked = skew_join(candidates, known.select(*_LINK), _LINK, "anti")
+    best = unlinked.groupBy(*_LINK).agg(F.expr("max(struct(score, clue)) AS best")).select(*_LINK, "best.*")
+    names = laws.selectExpr("item_id AS relation_item_id", "doc_code", "title")
+    collected = skew_join(best, names, ["relation_item_id"])
+    ranked = top_rows(collected, _SLOT, [F.desc("score"), "relation_item_id"], places)
+    return ranked.select(*_SLOT, "place", "relation_item_id", "score", "clue", "doc_code", "title")
 
-    # A list is read far enough to fill every place even if it starts with the law itself and all its links.
+
+def _with_depth(slots: DataFrame, known: DataFrame, places: int) -> DataFrame:
+    """How far each slot reads into a list to fill every place, should it begin with the law and all its links."""
     tallies = union_all([slots.withColumn("is_open", F.lit(True)), known.select(*_LINK)]).groupBy(*_SLOT)
     depths = tallies.agg(F.max("is_open").alias("is_open"), (F.count("relation_item_id") + places + 1).alias("depth"))
-    open_slots = skew_join(depths.where("is_open"), sources, ["item_id"], "left")
-
-    candidates = _listed_candidates(open_slots, _ranked_clues(known), targets).unionByName(
-        skew_join(_mirrored_candidates(known), open_slots.select(*_SLOT), _SLOT, "semi")
-    )
-    unseen = skew_join(candidates.where("item_id <> relation_item_id"), known.select(*_LINK), _LINK, "anti")
-    best = unseen.groupBy(*_LINK).agg(F.expr("max(struct(score, clue)) AS best")).select(*_LINK, "best.*")
-    collected = skew_join(best, laws.selectExpr("item_id AS relation_item_id", "doc_code", "title"), ["relation_item_id"])
-    ranked = top_rows(collected, _SLOT, [F.desc("score"), "relation_item_id"], places)
-    return ranked.select(*_SLOT, "place", "relation_item_id", "score", "clue", "doc_code", "title")
+    return depths.where("is_open").drop("is_open")
 
 
 def _ranked_clues(known: DataFrame) -> DataFrame:
@@ -76,14 +82,16 @@ def _ranked_clues(known: DataFrame) -> DataFrame:
            AS (clue, region, relation_item_id, step)""",
     )
     counts = observations.groupBy(*_CONTEXT, "relation_item_id", "step").count()
-    totals = counts.groupBy(*_CONTEXT).agg(F.sum("count").alias("total"))
+    totals = observations.groupBy(*_CONTEXT).agg(F.count("*").alias("total"))
     useful = skew_join(counts.where("relation_item_id IS NOT NULL OR step IS NOT NULL"), totals, _CONTEXT)
-    ordered = OrderedGroups.sort(useful, _CONTEXT, [F.desc("count"), "relation_item_id", "step"])
-    return ordered.with_running_total("rank", F.lit(1)).rows().withColumn("score", F.expr(f"count / (total + {_PRIOR_LINKS})"))
+    scored = useful.withColumn("score", F.expr(f"count / (total + {_PRIOR_LINKS})"))
+    ordered = OrderedGroups.sort(scored, _CONTEXT, [F.desc("count"), "relation_item_id", "step"])
+    return ordered.with_running_total("rank", F.lit(1)).rows()
 
 
 def _listed_candidates(open_slots: DataFrame, clues: DataFrame, targets: DataFrame) -> DataFrame:
-    lists = open_slots.selectExpr(*_SLOT, "serial", "depth", "stack(2, 'popular', region, 'nearby', NULL) AS (clue, region)", "region AS target_region")
+    contexts = "stack(2, 'popular', region, 'nearby', NULL) AS (clue, region)"
+    lists = open_slots.selectExpr(*_SLOT, "serial", "depth", "region AS target_region", contexts)
     entries = skew_join(count_up_to(lists, "depth", "rank"), clues, [*_CONTEXT, "rank"])
     stepped = skew_join(
         entries.withColumn("target_serial", F.expr("serial + step")),
@@ -96,8 +104,9 @@ def _listed_candidates(open_slots: DataFrame, clues: DataFrame, targets: DataFra
 
 def _mirrored_candidates(known: DataFrame) -> DataFrame:
     statements = with_counterparts(known)
-    rates = statements.groupBy("expected_type").agg(F.expr(f"count_if(mirrored) / (count(*) + {_PRIOR_LINKS}) AS score"))
-    # `rates` has one row for each of the four types that have an inverse.
-    return statements.where("NOT mirrored").join(F.broadcast(rates), "expected_type").selectExpr(
-        "relation_item_id AS item_id", "expected_type AS relation_type", "item_id AS relation_item_id", "score", "'mirrored' AS clue"
-    )
+    share_mirrored = F.expr(f"count_if(mirrored) / (count(*) + {_PRIOR_LINKS}) AS score")
+    # One row for each of the four types that have an inverse.
+    rates = F.broadcast(statements.groupBy("expected_type").agg(share_mirrored))
+    unanswered = statements.where("NOT mirrored").join(rates, "expected_type")
+    answers = unanswered.select("relation_item_id", "expected_type", "item_id", "score").toDF(*_LINK, "score")
+    return answers.withColumn("clue", F.lit("mirrored"))

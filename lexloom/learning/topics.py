@@ -1,7 +1,6 @@
 """Subject areas, learned by spherical k-means on the TF-IDF vectors of titles."""
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -13,7 +12,7 @@ from lexloom.functions.text import fold, is_filled, words
 from lexloom.session import checkpoint
 
 # The names of document types. A title that opens with one says nothing about its subject by it.
-_TYPE_NAMES = ("quyết định", "nghị quyết", "nghị định", "chỉ thị", "thông tư", "thông báo", "công văn", "công điện", "luật")
+_TYPE_NAMES = "quyết định|nghị quyết|nghị định|chỉ thị|thông tư|thông báo|công văn|công điện|luật"
 
 _VOCABULARY = 20_000
 _LABEL_WORDS = 5
@@ -32,26 +31,25 @@ def assign_topics(documents: DataFrame, topics: int = 24, max_share: float = 0.5
     Words count if they are in at least two titles and at most `max_share` of all. A document without any such
     word has no topic.
     """
-    subject = F.regexp_replace(fold("title"), f"^(?:{'|'.join(_TYPE_NAMES)}) ", "")
+    subject = F.regexp_replace(fold("title"), f"^(?:{_TYPE_NAMES}) ", "")
     worded = checkpoint(documents.withColumn("words", F.array_distinct(words(subject))))
     vocabulary, weights = _vocabulary(worded, max_share)
-    # Words are letters only, so they need no escaping.
-    known = ", ".join(f"'{word}'" for word in ["", *vocabulary])
-    has_topic = F.expr(f"exists(words, word -> word IN ({known}))")
-    without_topic = worded.where(~has_topic).selectExpr(*documents.columns, "int(NULL) AS topic_id", "string(NULL) AS topic_label")
+    no_topic = [*documents.columns, "int(NULL) AS topic_id", "string(NULL) AS topic_label"]
     if not vocabulary:
-        return without_topic
+        return worded.selectExpr(*no_topic)
 
     counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     weighting = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
-    vectors = PipelineModel([counting, weighting]).transform(worded.where(has_topic))
+    counted, has_words = counting.transform(worded), F.size(F.unwrap_udt("counts")["values"]) > 0
+    vectors = weighting.transform(counted.where(has_words))
     model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic_id", tol=1e-3, seed=seed).fit(vectors)
     labels = [
         ", ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_LABEL_WORDS] if centre[index] > 0)
         for centre in model.clusterCenters()
     ]
     assigned = model.transform(vectors).withColumn("topic_label", F.get(F.lit(labels), "topic_id"))
-    return assigned.select(*without_topic.columns).unionByName(without_topic)
+    unassigned = counted.where(~has_words).selectExpr(*no_topic)
+    return assigned.select(*unassigned.columns).union(unassigned)
 
 
 def _vocabulary(worded: DataFrame, max_share: float) -> tuple[list[str], np.ndarray]:

@@ -12,30 +12,42 @@ from lexloom.operators.joins import skew_join
 from lexloom.operators.ordering import number_rows
 
 
+def compact(rows: DataFrame, table: Table, order: Sequence[str] = ("row_seq",)) -> DataFrame:
+    """One scope's snapshot. `order` says which of two rows is later, and must have no ties."""
+    return arranged(survivors(rows, table, order), table, order)
+
+
 def survivors(
     rows: DataFrame, table: Table, order: Sequence[str] = ("row_seq",), within: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows that compaction keeps, unchanged: the last per key, then the most complete among duplicates.
+    """The rows that compaction keeps, unchanged and unsorted.
 
-    `order` says which row is later and must have no ties. Rows that differ in a `within` column, such as the
-    scope, never compete. Fields of the table that `rows` lacks are added as nulls.
+    Rows that differ in a `within` column, such as the scope, never compete.
     """
+    return without_duplicates(last_versions(rows, table, order, within), table, order, within)
+
+
+def last_versions(rows: DataFrame, table: Table, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Step one: the last row per key. Fields of the table that `rows` lacks are added as nulls."""
     present = rows.columns
     absent = {field: F.lit(None).cast("string") for field in table.fields if field not in present}
-    last = keep_last(rows.withColumns(absent) if absent else rows, [*table.key, *within], order)
+    return keep_last(rows.withColumns(absent) if absent else rows, [*table.key, *within], order)
+
+
+def without_duplicates(last: DataFrame, table: Table, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Step two: the most complete among the records that the table's duplicate rule, if any, matches."""
     if table.duplicates is None:
         return last
     best = keep_most_complete(with_completeness(last, table.duplicates), order, within)
     return best.drop("match_key", "score", "len_hint")
 
 
-def compact(rows: DataFrame, table: Table, order: Sequence[str] = ("row_seq",)) -> DataFrame:
-    """One scope's snapshot: its survivors, sorted and numbered as the table asks.
+def arranged(kept: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+    """Step three: sort and number the rows as the table asks.
 
     A numbered table gets an `id` in order of arrival. A table with a duplicate rule gets a `position`:
     matchable records by their folded fields, then the others in order of arrival.
     """
-    kept = survivors(rows, table, order)
     if table.numbered:
         return number_rows(kept, order, "id")
     if table.duplicates:

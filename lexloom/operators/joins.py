@@ -18,6 +18,8 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
 
     `how` is 'inner', 'left', 'semi' or 'anti'; the keys of the result are those of `rows`.
     """
+    if mistyped := set(keys).intersection(name for name, _ in set(rows.dtypes) ^ set(other.dtypes)):
+        raise TypeError(f"Keys must be on both sides, with the same type, to hash alike: {sorted(mistyped)}")
     hashed = F.xxhash64(*keys)
     right = other.withColumn("_other_hash", hashed).withColumnsRenamed({key: f"_other_{key}" for key in keys})
     equal = " AND ".join(["_hash = _other_hash", *(f"{key} <=> _other_{key}" for key in keys)])

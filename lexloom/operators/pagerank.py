@@ -20,10 +20,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     `tolerance` in the last step, all later steps add at most that share to any node's total.
     """
     edges = edges.select("source", "target").distinct()
-    ends = edges.selectExpr("stack(2, source, false, target, true) AS (node, is_target)")
-    nodes = checkpoint(
-        ends.groupBy("node").agg(F.expr("count_if(is_target) AS in_links"), F.expr("count_if(NOT is_target) AS out_links"))
-    )
+    ends = edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, enters, leaves)")
+    nodes = checkpoint(ends.groupBy("node").agg(F.sum("enters").alias("in_links"), F.sum("leaves").alias("out_links")))
     fan_outs = nodes.where("out_links > 0").selectExpr("node AS source", f"{damping}D / out_links AS share")
     shares = checkpoint(skew_join(edges, fan_outs, ["source"]))
 

@@ -28,8 +28,8 @@ def distances_to_goals(edges: DataFrame, goals: DataFrame, nearest_only: bool =
         "source", "target", "1L AS hops", "is_goal IS NOT NULL AS arrived", "true AS is_new"
     )
     for exact_up_to in count(1):
-        routes = checkpoint(_shortest(routes, nearest_only))
-        if routes.where("arrived AND is_new").isEmpty():
+        routes = checkpoint(_nearest(routes) if nearest_only else _shortest(routes))
+        if routes.where("arrived AND is_new").isEmpty() or routes.where("NOT arrived").isEmpty():
             break
         routes = _extended(routes, settled_within=exact_up_to if nearest_only else 0)
     return routes.where("arrived").selectExpr("source", "target", "int(hops) AS hops")
@@ -44,16 +44,36 @@ def _extended(routes: DataFrame, settled_within: int) -> DataFrame:
     )
     # A route waits at a fork, so that it keeps receiving the goals that are found beyond it.
     onward = exits.where("ways > 0 AND NOT is_settled").selectExpr(
-        "source AS via", "IF(ways = 1, way.target, source) AS target", "IF(ways = 1, way.hops, 0) AS more", "false AS arrived"
+        "source",
+        "IF(ways = 1, way.target, source) AS target",
+        "IF(ways = 1, way.hops, 0) AS hops",
+        "false AS arrived",
+        "true AS is_new",
+    )
+    # A route that has just reached a node is told all it knows, and one that has been waiting only the news.
+    offers = onward.unionByName(routes.where("arrived")).selectExpr(
+        "source AS via",
+        "explode(IF(is_new, array(true, false), array(true))) AS has_moved",
+        "target",
+        "hops AS more",
+        "arrived",
+    )
+    under_way = routes.where("NOT arrived").selectExpr("source", "target AS via", "is_new AS has_moved", "hops")
+    longer = skew_join(under_way, offers, ["via", "has_moved"]).selectExpr(
+        "source", "target", "hops + more AS hops", "arrived", "more > 0 AS is_new"
+    )
+    known = routes.where("arrived").withColumn("is_new", F.lit(False))
+    return known.unionByName(longer.where(f"source <> target AND hops < {_ENDLESS}"))
+
+
+def _shortest(routes: DataFrame) -> DataFrame:
+    """The shortest route per source and target. It is new only if it beats all that were known."""
+    return routes.groupBy("source", "target", "arrived").agg(
+        F.expr("min(hops) AS hops"), F.expr("NOT min(hops) <=> min(hops) FILTER (WHERE NOT is_new) AS is_new")
     )
-    arrived = routes.where("arrived").withColumn("is_new", F.lit(False))
-    offers = arrived.selectExpr("source AS via", "target", "hops AS more", "arrived").unionByName(onward)
-    continued = skew_join(routes.where("NOT arrived").selectExpr("source", "target AS via", "hops"), offers, ["via"])
-    longer = continued.selectExpr("source", "target", "hops + more AS hops", "arrived", "true AS is_new")
-    return arrived.unionByName(longer.where(f"source <> target AND hops < {_ENDLESS}"))
 
 
-def _shortest(routes: DataFrame, nearest_only: bool) -> DataFrame:
-    rivals = F.expr("IF(arrived, NULL, target)") if nearest_only else F.col("target")
-    best = routes.groupBy("source", "arrived", rivals.alias("rivals"))
-    return best.agg(F.expr("min(struct(hops, target, is_new)) AS best")).select("source", "arrived", "best.*")
+def _nearest(routes: DataFrame) -> DataFrame:
+    """Like `_shortest`, but the routes of one source that have arrived all compete with each other."""
+    rivals = routes.groupBy("source", "arrived", F.expr("IF(arrived, NULL, target)"))
+    return rivals.agg(F.expr("min(struct(hops, target, is_new)) AS best")).select("source", "arrived", "best.*")

@@ -79,7 +79,9 @@ def _prefix_candidates(texts: DataFrame, threshold: float) -> DataFrame:
 
     # The texts under a common trigram are cut into tiles, so that its comparisons spread over many tasks.
     tiles = smaller.groupBy(*gram).agg(F.ceil(F.count("*") / _TEXTS_PER_TILE).alias("tiles"))
-    tiled = skew_join(smaller, tiles, gram).selectExpr(*gram, "pmod(xxhash64(id), tiles) AS tile", "struct(size, id) AS a")
+    tiled = skew_join(smaller, tiles, gram).selectExpr(
+        *gram, "pmod(xxhash64(id), tiles) AS tile", "struct(size, id) AS a"
+    )
     probes = skew_join(larger, tiles, gram).selectExpr(
         *gram, "explode(sequence(0L, tiles - 1)) AS tile", "struct(size, id) AS b"
     )

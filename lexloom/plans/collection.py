@@ -54,7 +54,8 @@ class RunReport:
 
     def __str__(self) -> str:
         share = "" if self.success_pct is None else f" ({self.success_pct:.1f}%)"
-        return f"{self.scope} {self.run.kind} run {self.run.number}: collected {self.collected} of {self.attempted} URLs{share}"
+        name = f"{self.scope} {self.run.kind} run {self.run.number}"
+        return f"{name}: collected {self.collected} of {self.attempted} URLs{share}"
 
 
 def collect(
@@ -158,7 +159,8 @@ def _merge(catalogue: Catalogue, run: Run, collector: Collector) -> None:
     piece, ledger_mode = ("chunk_no", collector.full_run_ledger) if run.kind == FULL else ("delta_name", "replace")
 
     def save_and_merge(table: Table) -> None:
-        replace_partitions(collector.rows(collected, table, ["run_no", "row_seq", piece]), run.rows_path(table), [piece])
+        rows = collector.rows(collected, table, keep=["run_no", "row_seq", piece])
+        replace_partitions(rows, run.rows_path(table), [piece])
         saved = run.rows(table)
         if not (catalogue.snapshot(collector.scope, table).exists() and saved.isEmpty()):
             merge_into_snapshot(catalogue, collector.scope, table, saved)

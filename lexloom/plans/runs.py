@@ -47,7 +47,8 @@ def build_catalogue(
     pages_per_chunk: int = PAGES_PER_CHUNK,
 ) -> CatalogueReport:
     """Collect every scope in full, then publish into `output`. After a stop, run it again."""
-    return _then_publish(catalogue, partial(collect, catalogue, crawl, pages_per_chunk=pages_per_chunk), collectors, output)
+    job = partial(collect, catalogue, crawl, pages_per_chunk=pages_per_chunk)
+    return _run_and_publish(catalogue, job, collectors, output)
 
 
 def update_catalogue(
@@ -58,10 +59,11 @@ def update_catalogue(
     recent_pages: int = RECENT_PAGES,
 ) -> CatalogueReport:
     """Update every scope from the latest crawl, then publish into `output`. After a stop, run it again."""
-    return _then_publish(catalogue, partial(update, catalogue, crawl, recent_pages=recent_pages), collectors, output)
+    job = partial(update, catalogue, crawl, recent_pages=recent_pages)
+    return _run_and_publish(catalogue, job, collectors, output)
 
 
-def _then_publish(
+def _run_and_publish(
     catalogue: Catalogue, job: Callable[[Collector], RunReport], collectors: Iterable[Collector], output: str
 ) -> CatalogueReport:
     collectors = list(collectors)

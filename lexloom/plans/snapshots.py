@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.model import TABLES, Table
-from lexloom.operators.compaction import compact, survivors
+from lexloom.operators.compaction import arranged, compact, last_versions, survivors, without_duplicates
 from lexloom.plans.frontier import LedgerMode, next_ledger
 from lexloom.session import checkpoint, concurrently
 from lexloom.sources.catalogue import ARRIVAL, Catalogue
@@ -28,15 +28,15 @@ def rebuild_snapshots(catalogue: Catalogue, tables: Sequence[Table] = TABLES) ->
 def merge_into_snapshot(catalogue: Catalogue, scope: str, table: Table, new_rows: DataFrame) -> None:
     """Replace a snapshot by one that takes `new_rows` into account. Merging the same rows again changes nothing.
 
-    Where the last row per key wins, the old snapshot stands for all earlier rows. Under a duplicate rule it
-    doesn't: a record that once lost returns when its winner is replaced, so the saved rows are read again.
+    The last version of each key stands for all earlier rows, so the cost doesn't grow with the number of runs.
     """
-    snapshot = catalogue.snapshot(scope, table)
-    if table.duplicates is None and snapshot.exists():
-        earlier = snapshot.read().select(*table.fields, *ARRIVAL)
-    else:
-        earlier = catalogue.saved_rows(scope, table)
-    snapshot.write(compact(earlier.unionByName(new_rows), table, ARRIVAL))
+    stored = catalogue.last_versions(scope, table)
+    earlier = stored.read().select(*new_rows.columns) if stored.exists() else catalogue.saved_rows(scope, table)
+    last = last_versions(earlier.unionByName(new_rows), table, ARRIVAL)
+    if table.duplicates:
+        stored.write(last)
+        last = stored.read()
+    catalogue.snapshot(scope, table).write(arranged(without_duplicates(last, table, ARRIVAL), table, ARRIVAL))
 
 
 def known_urls(catalogue: Catalogue, scope: str, table: Table) -> DataFrame:

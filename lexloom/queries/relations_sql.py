@@ -23,7 +23,8 @@ _REPLACEMENTS = f"""(
 
 ORPHAN_CHILDREN = f"""
 WITH children AS (
-    SELECT scope, item_id, count(*) FILTER (is_relation) AS relation_rows, count(*) FILTER (NOT is_relation) AS file_rows
+    SELECT scope, item_id,
+           count(*) FILTER (is_relation) AS relation_rows, count(*) FILTER (NOT is_relation) AS file_rows
     FROM (SELECT scope, item_id, true AS is_relation FROM {COMPACTED_RELATIONS}
           UNION ALL SELECT scope, item_id, false FROM {COMPACTED_FILES})
     WHERE item_id IS NOT NULL GROUP BY scope, item_id)

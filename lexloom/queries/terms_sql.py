@@ -25,7 +25,8 @@ def folded_if_filled(value: str) -> str:
 
 
 def iso_date(value: str) -> str:
-    return f"CASE WHEN regexp_full_match({value}, '[1-9][0-9]{{3}}(-[0-9][0-9]){{2}}') THEN try_cast({value} AS DATE) END"
+    shape = "[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}"
+    return f"CASE WHEN regexp_full_match({value}, '{shape}') THEN try_cast({value} AS DATE) END"
 
 
 def query_id(url: str, parameter: str) -> str:

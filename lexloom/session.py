@@ -26,6 +26,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has several hundred generated classes, and streams reuse theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -54,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _shared_folder_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.split("[")[0] != "local":
+            if not folder and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lexloom-"))
         return context.getCheckpointDir()

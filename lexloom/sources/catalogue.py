@@ -1,10 +1,11 @@
 """The folder that holds a catalogue.
 
-    <root>/<scope>/runs/<number>-<kind>-<stamp>-<pages>/   what one run listed, extracted and saved
-    <root>/<scope>/snapshots/<table>/                       the compacted table, in Parquet
-    <root>/<scope>/failed_urls/                             the ledger of URLs to try again, in CSV
+    <root>/<scope>/runs/<number>-<kind>-<stamp>-<fingerprint>/   what one run listed, extracted and saved
+    <root>/<scope>/snapshots/<table>/                            the compacted table, in Parquet
+    <root>/<scope>/last_versions/<table>/                        the same with its beaten duplicates
+    <root>/<scope>/failed_urls/                                  the ledger of URLs to try again, in CSV
 
-Snapshots and ledgers are versioned tables; see `lexloom.sources.versioned`.
+The last three are versioned tables; see `lexloom.sources.versioned`.
 """
 
 import re
@@ -84,6 +85,15 @@ class Catalogue:
         number = f"{table.number_column} bigint, " if table.number_column else ""
         return VersionedTable(self.spark, f"{self.root}/{scope}/snapshots/{table.folder}", number + saved_schema(table))
 
+    def last_versions(self, scope: str, table: Table) -> VersionedTable:
+        """The last row per key. That is the snapshot itself, unless a duplicate rule removes further rows.
+
+        Those are kept here, because a record that lost to a duplicate returns when its winner is replaced.
+        """
+        if table.duplicates is None:
+            return self.snapshot(scope, table)
+        return VersionedTable(self.spark, f"{self.root}/{scope}/last_versions/{table.folder}", saved_schema(table))
+
     def ledger(self, scope: str) -> CsvTable:
         return CsvTable(self.spark, f"{self.root}/{scope}/failed_urls", {"url": "url"})
 

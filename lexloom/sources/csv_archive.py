@@ -49,7 +49,7 @@ def read_ledger(spark: SparkSession, root: str, scope: str) -> DataFrame:
 
 
 def split_files(archive: DataFrame) -> DataFrame:
-    """Replace each file's `content` by its `header` and its `rows` of raw fields, and judge the file.
+    """Replace each file's `content` by its `header` and its `rows` of raw fields, and check the file.
 
     `status` is 'ok', 'empty' or 'unreadable', and `reason` says why it isn't 'ok'. A file is used whole or not
     at all, so `header` and `rows` are null unless it is 'ok'.
@@ -60,20 +60,20 @@ def split_files(archive: DataFrame) -> DataFrame:
         F.transform("records", csv_fields).alias("lines"),
         has_open_quote(F.try_element_at("records", F.lit(-1))).alias("is_cut"),
     )
-    split = records.select("file_id", "scope", "folder", "file_name", "is_text", F.inline(F.array(parts)))
+    identity = ["file_id", "scope", "folder", "file_name"]
+    split = records.select(*identity, "is_text", F.inline(F.array(parts)))
     reason = """CASE WHEN NOT is_text THEN 'not UTF-8'
                      WHEN size(lines) = 0 THEN 'no header'
                      WHEN is_cut THEN 'a quote never closes'
                      WHEN exists(lines, line -> size(line) > size(lines[0])) THEN 'a row is longer than the header'
                 END"""
-    judged = split.withColumn("reason", F.expr(reason))
-    return judged.withColumns(
-        {
-            "status": F.expr("CASE WHEN reason IS NULL THEN 'ok' WHEN size(lines) = 0 THEN 'empty' ELSE 'unreadable' END"),
-            "header": F.transform(F.expr("IF(reason IS NULL, lines[0], NULL)"), csv_value),
-            "rows": F.expr("IF(reason IS NULL, slice(lines, 2, size(lines)), NULL)"),
-        }
-    ).drop("lines", "is_cut", "is_text")
+    return split.withColumn("reason", F.expr(reason)).select(
+        *identity,
+        F.expr("CASE WHEN reason IS NULL THEN 'ok' WHEN size(lines) = 0 THEN 'empty' ELSE 'unreadable' END AS status"),
+        "reason",
+        F.transform(F.expr("IF(reason IS NULL, lines[0], NULL)"), csv_value).alias("header"),
+        F.expr("IF(reason IS NULL, slice(lines, 2, size(lines)), NULL) AS rows"),
+    )
 
 
 def holds(table: Table) -> Column:

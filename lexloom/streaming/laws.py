@@ -23,8 +23,8 @@ class LawAssembly(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        child = "url string, scope string, pos int"
-        self.records = UpsertTable(spark, f"{folder}/records", f"scope string, source string, {LAW_INFO.schema}", self._LAW)
+        law, child = "scope string, source string", "url string, scope string, pos int"
+        self.records = UpsertTable(spark, f"{folder}/records", f"{law}, {LAW_INFO.schema}", self._LAW)
         self.relations = UpsertTable(spark, f"{folder}/relations", f"{child}, {LAW_RELATION.schema}", self._LAW)
         self.files = UpsertTable(spark, f"{folder}/files", f"{child}, {LAW_FILE.schema}", self._LAW)
 
@@ -73,7 +73,8 @@ class StatusChanges(StreamJob):
         laws = self.sightings.written_by(batch_id).select("item_id", "scope")
         steps = status_steps(self.sightings.read(laws))
         # A law's first row was never a change, so only a row that repeats a status may need withdrawing.
-        self.changes.write(batch_id, steps.where("old_status <> new_status"), cleared=steps.where("old_status = new_status"))
+        repeats = steps.where("old_status = new_status")
+        self.changes.write(batch_id, steps.where("old_status <> new_status"), cleared=repeats)
 
     def read(self) -> DataFrame:
         return self.changes.read()

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, Portal, read_documents
 from lexloom.model import LAW_INFO, Table
 from lexloom.operators.dedup import keep_last, with_completeness
-from lexloom.operators.joins import skew_join
-from lexloom.operators.ordering import OrderedGroups
+from lexloom.operators.joins import skew_join, union_all
+from lexloom.operators.ordering import number_rows
 from lexloom.session import checkpoint, concurrently
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.upserts import SEED_BATCH, UpsertTable
@@ -54,20 +54,21 @@ class ChildSnapshot(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, table: Table):
         super().__init__(spark, folder)
-        self.columns = ["scope", "row_seq", *table.fields]
+        self.table = table
         schema = f"scope string, row_seq bigint, {table.schema}"
         self.rows = UpsertTable(spark, f"{folder}/snapshot", schema, [*table.key, "scope"], precedence="row_seq")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(*self.columns).writeStream.foreachBatch(self.apply)
+        return stream.select("scope", "row_seq", *self.table.fields).writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.rows.write(batch_id, keep_last(batch, self.rows.key))
 
     def read(self) -> DataFrame:
         """Gapless ids are given here and not stored, because one replaced row shifts all those after it."""
-        ordered = OrderedGroups.sort(self.rows.read(), ["scope"], ["row_seq"])
-        return ordered.with_running_total("id", F.lit(1)).rows().select("id", *self.columns)
+        rows = self.rows.read()
+        scopes = [rows.where(F.col("scope") == scope) for scope in self.table.scopes]
+        return union_all(concurrently(self.spark, lambda scope: number_rows(scope, ["row_seq"]), scopes))
 
 
 class PortalSnapshot(StreamJob):

@@ -41,7 +41,9 @@ class Archive:
         rows = [row | {"row_seq": (file["file_id"], row["row_no"])} for file in files for row in self.records(file)]
         if place[0] == "directive":
             return last_per(rows, ["doc_id"])
-        return compact_laws(rows) if place[1] == "info" else last_per(rows, RELATION_KEY if place[1] == "relation" else FILE_KEY)
+        if place[1] == "info":
+            return compact_laws(rows)
+        return last_per(rows, RELATION_KEY if place[1] == "relation" else FILE_KEY)
 
     def audit_chunk_files(self):
         audits = []
@@ -74,11 +76,12 @@ class Archive:
     def migrate_chunk_archive(self):
         files = [file for file in self.files if file["file_name"] != "merged_result.csv"]
         shared_keys = {"law_info": ["region_id", "item_id"], "law_file": ["region_id", *FILE_KEY]}
-        published = defaultdict(set)
+        tables = defaultdict(set)
         for place, table in FOLDER_TABLES.items():
             rows = self.compacted(place, [file for file in files if file["place"] == place])
-            published[table.name] |= {tuple(pick(row, shared_keys.get(table.name, ["row_seq"])).values()) for row in rows}
-        return [{"table_name": name, "row_count": len(keys), "produced": bool(keys)} for name, keys in published.items()]
+            key = shared_keys.get(table.name, ["row_seq"])
+            tables[table.name] |= {tuple(pick(row, key).values()) for row in rows}
+        return [{"table_name": name, "row_count": len(keys), "produced": bool(keys)} for name, keys in tables.items()]
 
     def read_saved_snapshots(self):
         snapshots = {file["place"]: file for file in self.files if file["file_name"] == "merged_result.csv"}

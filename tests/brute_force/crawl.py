@@ -82,7 +82,8 @@ class Crawl:
         return self._items("law_related", Page.relations, ["doc_url"])
 
     def extract_attachments(self):
-        return [row for kind in ("law_fulltext", "law_properties") for row in self._items(kind, Page.attachments, ["doc_url"])]
+        kinds = ("law_fulltext", "law_properties")
+        return [row for kind in kinds for row in self._items(kind, Page.attachments, ["doc_url"])]
 
     def resolve_law_tabs(self):
         return self._each("law_fulltext", Page.tabs, ["doc_url"])
@@ -128,7 +129,8 @@ class Crawl:
         return [*rows, {"region_code": None, "is_total": True} | {s: sum(row[s] or 0 for row in rows) for s in sizes}]
 
     def plan_listing_pages(self):
-        return [pick(total, LISTING) | page for total in self._totals.values() for page in _plan(total["total_docs"], 30)]
+        totals = self._totals.values()
+        return [pick(total, LISTING) | page for total in totals for page in _plan(total["total_docs"], 30)]
 
     def plan_directive_pages(self):
         counts = [row["total_docs"] for row in self.directive_listing_totals() if row["page_no"] == 1]
@@ -294,7 +296,7 @@ class Crawl:
         ]
 
     def build_update_frontier(self):
-        walked = [(scope, urls) for scope, region, urls in self._recent if scope != "local" or region in self._provinces]
+        walked = [(scope, urls) for scope, code, urls in self._recent if scope != "local" or code in self._provinces]
         new = {(scope, url) for scope, urls in walked for url in urls} - self._known
         failed = {(row["scope"], row["url"]) for row in self.saved["failed_urls"] if row["url"]}
         return [{"scope": k[0], "url": k[1], "is_new": k in new, "was_failed": k in failed} for k in new | failed]

@@ -92,7 +92,8 @@ class Page:
         return [row for table in self.root.findall(path)[:1] for row in table.iter("tr")]
 
     def regions(self):
-        urls = filter(None, map(self.link, self.root.iterfind(".//div[@is-list-diaphuong]//div[@is-container]//tr[2]//li")))
+        items = self.root.iterfind(".//div[@is-list-diaphuong]//div[@is-container]//tr[2]//li")
+        urls = filter(None, map(self.link, items))
         named = ({"region_code": urlsplit(url).path.strip("/"), "region_url": url} for url in urls)
         return [region for region in named if region["region_code"].lower() not in ("", "tw")]
 
@@ -183,7 +184,10 @@ class Page:
     def relations(self):
         rows = (list(tr.iter("td")) for tr in self.rows_of(".//div[@is-vbLienQuan]//div[@is-content]//table//tbody"))
         return [
-            {"relation_item_id": link_id(self.link(item.find(".//div/p[1]")) or "", "itemid"), "relation_type": text(row[0])}
+            {
+                "relation_item_id": link_id(self.link(item.find(".//div/p[1]")) or "", "itemid"),
+                "relation_type": text(row[0]),
+            }
             for row in rows
             if len(row) == 2
             for item in row[1].iterfind(".//ul[@is-listVB]/li")

@@ -4,7 +4,9 @@ import re
 from datetime import date
 from urllib.parse import parse_qs, urlsplit
 
-DETAILS = "doc_code title doc_type issuer validity_status issue_date effective_date signer_title signer coverage".split()
+DETAILS = (
+    "doc_code title doc_type issuer validity_status issue_date effective_date signer_title signer coverage"
+).split()
 LAW_FIELDS = ["region_id", "item_id", *DETAILS, "url"]
 DIRECTIVE_FIELDS = "doc_id doc_code issue_date effective_date doc_type issuer signer subject download_url url".split()
 RELATION_KEY = ["region_id", "item_id", "relation_item_id", "relation_type"]

@@ -41,7 +41,8 @@ def directive_list(total, *urls):
 
 
 def downloads(*paths):
-    links = "".join(f"""<li><a class="show_hide" href="javascript:downloadfile('n', '{path}')">n</a>""" for path in paths)
+    calls = (f"javascript:downloadfile('name', '{path}')" for path in paths)
+    links = "".join(f'<li><a class="show_hide" href="{call}">File</a>' for call in calls)
     return f'<div id="divShowDialogDownload"><ul class="fileAttack">{links}</ul></div>'
 
 
@@ -52,7 +53,8 @@ def full_text(code, *paths):
 
 def properties_page(code, title, *paths, issuer="-"):
     return (
-        f'{TABS}<div class="vbProperties"><table><tr><td class="title">{title}<tr><td class="label">Số ký hiệu<td>{code}'
+        f'{TABS}<div class="vbProperties"><table><tr><td class="title">{title}'
+        f'<tr><td class="label">Số ký hiệu<td>{code}'
         f'<tr><td class="label">Cơ quan ban hành/ Chức danh / Người ký<td>{issuer}</table></div>{downloads(*paths)}'
     )
 
@@ -84,8 +86,9 @@ class Fetches:
         self._add("listing_pages", page_kind=kind, page_no=page_no, html=html, **place)
 
     def law(self, scope, url, **tabs):
+        place = {"scope": scope, "region_code": "any", "doc_url": url, "url": url}
         for tab, html in tabs.items():
-            self._add("law_pages", scope=scope, region_code="any", page_kind=f"law_{tab}", doc_url=url, url=url, html=html)
+            self._add("law_pages", page_kind=f"law_{tab}", html=html, **place)
 
     def directive(self, url, html):
         self._add("directive_pages", url=url, html=html)

@@ -49,7 +49,8 @@ def test_merging_in_place_twice_gives_the_same_snapshots(spark, root):
         assert tuples(summary) == [("central", "info", 2, 4, 4, 3), ("local", "relation", 1, 0, 3, 2)]
     titles = tuples(merged(spark, root, "central_law/info", LAW_INFO), "item_id", "title")
     assert titles == [("03", "Law C"), ("1", "Law A"), ("2", 'Law "B",\nrevised')]
-    assert tuples(merged(spark, root, "local_law/relation", LAW_RELATION), "id", "relation_item_id") == [(1, "3"), (2, "2")]
+    relations = merged(spark, root, "local_law/relation", LAW_RELATION)
+    assert tuples(relations, "id", "relation_item_id") == [(1, "3"), (2, "2")]
 
 
 def test_a_folder_without_a_readable_file_keeps_its_snapshot(spark, root):
@@ -72,7 +73,8 @@ def test_skipped_files_are_reported_by_name(spark, root, tmp_path):
 
 def test_an_audit_copies_unreadable_files_aside(spark, root, tmp_path):
     main(["audit-archive", root, f"{tmp_path}/out"])
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/unreadable/*"), "file_name") == [("cut.csv",), ("latin.csv",), ("wide.csv",)]
+    copies = spark.read.parquet(f"{tmp_path}/out/unreadable/*")
+    assert tuples(copies, "file_name") == [("cut.csv",), ("latin.csv",), ("wide.csv",)]
 
 
 def test_a_snapshot_that_cannot_be_read_is_an_empty_table(spark, root):

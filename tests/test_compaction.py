@@ -26,7 +26,8 @@ def test_winners_come_in_order_of_code_and_title_then_the_unmatchable(spark):
 
 
 def test_every_row_is_told_its_fate(spark):
-    assert tuples(explain_law_compaction(frame(spark, "law_records", CONTEST)), "row_seq", "outcome", "kept_row_seq") == [
+    explained = explain_law_compaction(frame(spark, "law_records", CONTEST))
+    assert tuples(explained, "row_seq", "outcome", "kept_row_seq") == [
         (0, "superseded", 1),
         (1, "winner", 1),
         (2, "lower_score", 1),
@@ -41,8 +42,9 @@ def test_every_row_is_told_its_fate(spark):
 
 
 def test_a_table_with_only_some_of_the_fields_can_be_compacted(spark):
-    rows = frame(spark, "row_seq int, item_id string, title string", [(1, "1", "A"), (2, "2", "B"), (3, "2", "B, revised")])
-    assert tuples(survivors(rows, LAW_INFO), "item_id", "title", "issuer") == [("1", "A", None), ("2", "B, revised", None)]
+    rows = [(1, "1", "A"), (2, "2", "B"), (3, "2", "B, revised")]
+    kept = survivors(frame(spark, "row_seq int, item_id string, title string", rows), LAW_INFO)
+    assert tuples(kept, "item_id", "title", "issuer") == [("1", "A", None), ("2", "B, revised", None)]
 
 
 def test_provinces_share_ids_unless_the_key_says_otherwise(spark):

@@ -30,7 +30,8 @@ def find(css, html):
         ("#x.b", "<p ID=x class='a  b'>a<p id=x class=ab>b<p id=X class=b>c", ["a"]),
         ("p", "<p title='a>b'> 1 < 2 &amp;&nbsp;&#7889; <i>x</i>y\n</p>", ["1 < 2 & ố xy"]),
         ("td", "<table><td><br>a <br> <br> b <p> c </p> <p>d<br></p><p>e<br></table>", ["a\n\nb\nc\nd\ne"]),
-        ("p", None, []),
+        pytest.param("p", f"<p>&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"], id="overlong entity"),
+        ("p", "", []),
     ],
 )
 def test_elements_and_their_text(css, html, texts):
@@ -43,7 +44,8 @@ def test_attributes_decode_only_whole_entities_and_the_first_one_counts():
 
 
 def test_markup_is_what_lies_inside_the_element():
-    assert [a.markup() for a in find("a", '<li><a id="own"><i class="x"></i></a><li><a>cut')] == ['<i class="x"></i>', "cut"]
+    anchors = find("a", '<li><a id="own"><i class="x"></i></a><li><a>cut')
+    assert [anchor.markup() for anchor in anchors] == ['<i class="x"></i>', "cut"]
 
 
 def test_first_text_is_the_first_node_of_the_element_itself():

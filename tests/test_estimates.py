@@ -21,7 +21,8 @@ from tests.support import frame, read_rows, tuples, write_tables
 
 def true_title_pairs(records):
     titles = defaultdict(dict)
-    for row in sorted(last_per([r for r in records if not missing(r["item_id"])], ["item_id"]), key=lambda r: r["item_id"]):
+    laws = last_per([row for row in records if not missing(row["item_id"])], ["item_id"])
+    for row in sorted(laws, key=lambda row: row["item_id"]):
         if not missing(row["region_id"]) and not missing(row["title"]):
             letters = unicodedata.normalize("NFD", fold(row["title"])).replace("đ", "d")
             plain = "".join(letter for letter in letters if not unicodedata.combining(letter))
@@ -50,7 +51,7 @@ def test_similar_titles_among_odd_and_templated_ones(spark, tmp_path):
     chance = random.Random(0)
     template = "Quyết định về việc phê duyệt quy hoạch sử dụng đất của huyện "
     titles = [template + random_letters(chance, 1 + number % 14) for number in range(150)]
-    titles += ["Đất đai", "DAT\xa0 DAI", "Đất đai", "đất đai ", "áb", "ab", "𠮟𠮟á", "𠮟𠮟a", "́", "-", None]
+    titles += ["Đất đai", "DAT\xa0 DAI", "Đất đai", "đất đai ", "áb", "ab", "𠮟𠮟á", "𠮟𠮟a", "\u0301", "-", None]
     records = [law(n, str(n), title=title) for n, title in enumerate(titles)]
     records += [law(900, "900", title="dat dai", region_id="north"), law(901, "901", title="dat đai", region_id=None)]
 
@@ -63,7 +64,8 @@ def test_similar_titles_among_odd_and_templated_ones(spark, tmp_path):
 def test_a_crowd_of_dissimilar_texts_is_not_paired_up(spark):
     chance = random.Random(0)
     template = random_letters(chance, 100)
-    texts = frame(spark, "block int, id int, text string", [(0, n, template + random_letters(chance, 16)) for n in range(600)])
+    rows = [(0, number, template + random_letters(chance, 16)) for number in range(600)]
+    texts = frame(spark, "block int, id int, text string", rows)
     assert similarity._prefix_candidates(texts, 0.8).count() < 0.03 * 600 * 599 / 2
 
 
@@ -81,8 +83,9 @@ def test_lag_percentiles_are_within_their_rank_error(spark, tmp_path):
     for name, size, *estimates in found:
         ordered, slack = sorted(lags[name]), 0.005 * size + 1
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in ordered
-            assert bisect_left(ordered, estimate) + 1 - slack <= quantile * size <= bisect_right(ordered, estimate) + slack
+            first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+            assert first <= last
+            assert first - slack <= quantile * size <= last + slack
 
 
 def test_frequent_targets_are_found_among_many_rare_ones(spark):

@@ -1,7 +1,9 @@
 """Extraction from pages that are made up for the tests, some of them broken on purpose."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lexloom.extraction.capture import TEXT, first, parse_pages
 from lexloom.queries import pages as queries
 from tests import made_up
 from tests.made_up import ERROR_PAGE, SITE, TABS, Fetches, directive_url, law_url
@@ -33,11 +35,13 @@ def test_provinces_and_their_sizes(fetches, run):
 
 def test_gaps_of_a_listing_that_announces_an_absurd_size(fetches, run):
     done = made_up.law_list("9" * 18, law_url(1))
-    for page_no, html in [(1, done), (2, None), (4, ERROR_PAGE), (5, ERROR_PAGE), (5, done), (6, done), (0, done), (9, "")]:
+    failed = [(2, None), (4, ERROR_PAGE), (5, ERROR_PAGE), (9, "")]
+    for page_no, html in [(0, done), (1, done), (5, done), (6, done), *failed]:
         fetches.listing("central", "TW", page_no, html)
     fetches.listing("local", "empty", 1, made_up.law_list(0))
     last = 33_333_333_333_333_334
-    assert tuples(run(queries.listing_page_gaps)) == [("central", "TW", 2, 4, 3, 2), ("central", "TW", 7, last, last - 6, 1)]
+    gaps = tuples(run(queries.listing_page_gaps))
+    assert gaps == [("central", "TW", 2, 4, 3, 2), ("central", "TW", 7, last, last - 6, 1)]
 
 
 def test_a_directive_listing(fetches, run):
@@ -87,6 +91,11 @@ def test_the_fallback_needs_a_code_and_keeps_the_label_of_a_bad_date(fetches, ru
     ]
 
 
+def test_a_page_that_ends_in_half_a_character_is_still_read(spark):
+    pages = spark.range(1).select(F.expr("concat('<p>cut', string(X'E1BB')) AS html"))
+    assert tuples(parse_pages(pages, text=first("p", TEXT))) == [("cut\N{REPLACEMENT CHARACTER}",)]
+
+
 def test_all_files_of_the_best_format_are_marked(fetches, run):
     fetches.law("central", law_url(1), fulltext=made_up.downloads("/a.pdf", " b c.DOC ", "../d.docx", "e.pdf?v=1", ""))
     assert tuples(run(queries.extract_attachments), "pos", "download_url", "priority", "is_best") == [

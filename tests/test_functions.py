@@ -82,7 +82,7 @@ def test_resolution_matches_the_examples_of_rfc_3986(check):
 
 
 def test_ids_in_urls_agree_with_the_standard_library(check):
-    pieces = ["ItemID=", "itemid=", "&ItemID=", "&itemid=", "Sub", "&", "12", "0", "%20", "+", "%zz", "%C3%A9", "%", "#", "?"]
+    pieces = "ItemID= itemid= &ItemID= &itemid= Sub & 12 0 %20 + %zz %C3%A9 % # ?".split()
     samples = [f"https://laws.example/p?{query}" for query in random_texts(pieces, 7, 3000)] + ["", "not a url"]
     check(lambda url: urls.query_id(url, "itemid"), {url: plain.query_id(url, "itemid") for url in samples})
     check(lambda url: urls.link_id(url, "itemid"), {url: plain.link_id(url, "itemid") for url in samples})

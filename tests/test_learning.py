@@ -25,7 +25,8 @@ def test_types_are_predicted_well_and_without_the_test_labels(spark, sample, mod
     accuracy = sum(row["predicted_type"] == row["doc_type"] for row in held_out) / len(held_out)
     baseline = sum(row["doc_type"] == max(trained, key=trained.get) for row in held_out) / len(held_out)
     assert accuracy >= baseline + 0.1
-    assert models.scores() == pytest.approx({"test_laws": len(held_out), "accuracy": accuracy, "baseline_accuracy": baseline})
+    scores = {"test_laws": len(held_out), "accuracy": accuracy, "baseline_accuracy": baseline}
+    assert models.scores() == pytest.approx(scores)
     assert all(row["predicted_type"] in trained and 0 <= row["confidence"] <= 1 for row in rows)
 
     relabelled = [row | {"doc_type": "other"} if str(row["item_id"]).endswith(("0", "5")) else row for row in records]
@@ -38,7 +39,8 @@ def test_types_with_no_or_one_training_law(spark, models):
     rows = [law(1, "10", title="123", doc_type="Luật"), law(2, "11", title="B"), law(3, "12"), law(4, "-", title="C")]
     untrained = doc_types.fill_in_types(frame(spark, "law_records", rows), models)
     assert tuples(untrained) == [("10", "test", "luật", None, None), ("11", "unlabelled", None, None, None)]
-    trained = doc_types.fill_in_types(frame(spark, "law_records", [*rows, law(5, "13", title="D", doc_type="X")]), models)
+    rows.append(law(5, "13", title="D", doc_type="X"))
+    trained = doc_types.fill_in_types(frame(spark, "law_records", rows), models)
     assert set(tuples(trained, "predicted_type", "confidence")) == {("x", 1.0)}
 
 
@@ -60,7 +62,8 @@ def test_recoveries_are_ranked_well_and_without_the_test_outcomes(spark, sample,
 
 def test_recovery_is_a_coin_toss_without_training_rows(spark, models):
     log = [attempt(5, "a", 1, None, 0), attempt(5, "a", 1, None, 0), attempt(6, "a", 5, True, 1)]
-    assert tuples(retries.recovery_chances(frame(spark, "fetch_attempts", log), models)) == [(5, "a", "test", False, 0.5)]
+    chances = retries.recovery_chances(frame(spark, "fetch_attempts", log), models)
+    assert tuples(chances) == [(5, "a", "test", False, 0.5)]
 
 
 def test_planted_topics_are_recovered(spark):
@@ -87,11 +90,13 @@ def test_each_kind_of_clue_suggests_its_target(spark):
     records = [law(n, str(n), title=f"Law {n}") for n in range(1, 41)]
     links = [(n, "Căn cứ", target) for n in range(10, 30) for target in (1, 2)]
     links += [(n, "Dẫn chiếu", n - 3) for n in range(10, 30)]
-    links += [(10, "Thay thế", 20), (20, "Bị thay thế", 10), (12, "Thay thế", 25), (25, "Bị thay thế", 12), (5, "Thay thế", 35)]
-    links += [(35, "Căn cứ", 1), (35, " CĂN CỨ", "-"), (35, "Dẫn chiếu", ""), (35, "Bị thay thế", "-"), (99, "Căn cứ", "-")]
+    links += [(10, "Thay thế", 20), (20, "Bị thay thế", 10), (12, "Thay thế", 25), (25, "Bị thay thế", 12)]
+    links += [(5, "Thay thế", 35), (35, "Căn cứ", 1)]
+    links += [(35, " CĂN CỨ", "-"), (35, "Dẫn chiếu", ""), (35, "Bị thay thế", "-"), (99, "Căn cứ", "-")]
     relations = [relation(n, str(source), kind, str(target)) for n, (source, kind, target) in enumerate(links)]
 
-    found = link_suggestions.suggest_targets(frame(spark, "law_relations", relations), frame(spark, "law_records", records))
+    tables = frame(spark, "law_relations", relations), frame(spark, "law_records", records)
+    found = link_suggestions.suggest_targets(*tables)
     assert tuples(found.where("place = 1"), "item_id", "relation_type", "title", "clue") == [
         ("35", "bị thay thế", "Law 5", "mirrored"),
         ("35", "căn cứ", "Law 2", "popular"),

@@ -34,7 +34,8 @@ def test_numbers_are_gapless_and_replace_an_old_id(spark, scattered, size):
 
 def test_predecessors_and_totals_continue_across_slices(spark, scattered):
     pick = random.Random(0).choice
-    rows = [{"key": pick(["hot"] * 5 + [None, None, "a", str(n)]), "seq": n, "value": pick([None, 1, 5])} for n in range(300)]
+    keys = ["hot"] * 5 + [None, None, "a"]
+    rows = [{"key": pick([*keys, str(n)]), "seq": n, "value": pick([None, 1, 5])} for n in range(300)]
     expected, last = [], {}
     for row in rows:
         before = last.get(row["key"])
@@ -72,6 +73,11 @@ def test_null_keys_join_each_other_and_nothing_else(spark):
     assert tuples(skew_join(rows, other, ["a", "b"], "anti")) == [("", "x"), ("x", None)]
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="key"):
+        skew_join(frame(spark, "key int", []), frame(spark, "key bigint", []), ["key"])
+
+
 def test_ranking_reduces_rows_before_the_shuffle(lopsided, capsys):
     for ranked in (keep_last(lopsided, ["key"], ["seq"]), top_rows(lopsided, ["key"], ["seq"], 10)):
         ranked.explain()

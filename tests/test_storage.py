@@ -65,9 +65,8 @@ def test_upserts_survive_replays_and_folding(spark, tmp_path):
 
 
 def test_a_chunk_written_again_replaces_only_itself(spark, tmp_path):
-    rows = [law(n, "1", scope="local", region_id=region, page_no=page) for n, (region, page) in enumerate(
-        [("a", 1), ("a", 10), ("a", 12), ("A", 3), (None, 1), ("", 1), ("a", None)]
-    )]
+    places = [("a", 1), ("a", 10), ("a", 12), ("A", 3), (None, 1), ("", 1), ("a", None)]
+    rows = [law(n, "1", scope="local", region_id=region, page_no=page) for n, (region, page) in enumerate(places)]
     first = tuples(write_page_chunks(frame(spark, "law_records", rows), str(tmp_path)), "chunk_name", "row_count")
     again = tuples(write_page_chunks(frame(spark, "law_records", rows[2:5]), str(tmp_path)), "chunk_name", "row_count")
     assert again == first
@@ -85,7 +84,8 @@ def test_a_replayed_delta_replaces_only_itself(spark, tmp_path):
     rows = [law(1, "1"), law(2, "2", run_id=2), law(3, "3", run_id=2)]
     write_run_deltas(frame(spark, "law_records", rows), runs, str(tmp_path))
     deltas = write_run_deltas(frame(spark, "law_records", rows[1:]), runs, str(tmp_path))
-    assert tuples(deltas, "delta_name", "row_count") == [("updated_result_202407010001", 1), ("updated_result_202407010002", 2)]
+    sizes = dict(tuples(deltas, "delta_name", "row_count"))
+    assert sizes == {"updated_result_202407010001": 1, "updated_result_202407010002": 2}
 
 
 def test_screening_loses_no_row(spark, tmp_path):
