@@ -26,7 +26,7 @@ def titles(records: DataFrame, directives: DataFrame) -> DataFrame:
 
 
 def assign_topics(documents: DataFrame, topics: int = 24, max_share: float = 0.5, seed: int = 0) -> DataFrame:
-    """Add to each document with a `title` its `topic_id` and, as `topic_label`, the topic's weightiest words.
+    """Add to each document with a `title` its `topic_id` and, as `topic_label`, the topic's most telling words.
 
     Words count if they are in at least two titles and at most `max_share` of all. A document without any such
     word has no topic.
@@ -43,10 +43,7 @@ def assign_topics(documents: DataFrame, topics: int = 24, max_share: float = 0.5
     counted, has_words = counting.transform(worded), F.size(F.unwrap_udt("counts")["values"]) > 0
     vectors = weighting.transform(counted.where(has_words))
     model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic_id", tol=1e-3, seed=seed).fit(vectors)
-    labels = [
-        ", ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_LABEL_WORDS] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
+    labels = _labels(np.array(model.clusterCenters()), vocabulary)
     assigned = model.transform(vectors).withColumn("topic_label", F.get(F.lit(labels), "topic_id"))
     unassigned = counted.where(~has_words).selectExpr(*no_topic)
     return assigned.select(*unassigned.columns).union(unassigned)
@@ -58,4 +55,11 @@ def _vocabulary(worded: DataFrame, max_share: float) -> tuple[list[str], np.ndar
     counts = worded.select(F.explode("words").alias("word")).groupBy("word").count()
     usable = counts.where(F.col("count").between(2, max_share * total))
     commonest = usable.orderBy(F.desc("count"), "word").take(_VOCABULARY)
-    return [word for word, _ in commonest], np.log([1 + total / count for _, count in commonest])
+    return [word for word, _ in commonest], np.log([(total + 1) / count for _, count in commonest])
+
+
+def _labels(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each topic, the words that weigh much in it and little in the others."""
+    telling = centres**2 / np.maximum(centres.sum(axis=0), np.finfo(float).tiny)
+    leading = np.argsort(-telling, kind="stable")[:, :_LABEL_WORDS]
+    return [", ".join(vocabulary[word] for word in top if weights[word] > 0) for top, weights in zip(leading, telling)]

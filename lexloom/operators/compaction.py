@@ -7,55 +7,47 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.text import fold_filled
 from lexloom.model import LAW_INFO, Table
-from lexloom.operators.dedup import keep_last, keep_most_complete, match_key, with_completeness
+from lexloom.operators.dedup import keep_last, keep_most_complete, with_completeness
 from lexloom.operators.joins import skew_join
 from lexloom.operators.ordering import number_rows
 
 
 def compact(rows: DataFrame, table: Table, order: Sequence[str] = ("row_seq",)) -> DataFrame:
     """One scope's snapshot. `order` says which of two rows is later, and must have no ties."""
-    return arranged(survivors(rows, table, order), table, order)
+    return snapshot_of(last_versions(rows, table, order), table, order)
 
 
 def survivors(
     rows: DataFrame, table: Table, order: Sequence[str] = ("row_seq",), within: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows that compaction keeps, unchanged and unsorted.
+    """The rows that compaction keeps, without the cost of sorting and numbering them.
 
     Rows that differ in a `within` column, such as the scope, never compete.
     """
-    return without_duplicates(last_versions(rows, table, order, within), table, order, within)
+    last = last_versions(rows, table, order, within)
+    if table.duplicates is None:
+        return last
+    return keep_most_complete(with_completeness(last, table.duplicates), order, within).select(*last.columns)
 
 
 def last_versions(rows: DataFrame, table: Table, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Step one: the last row per key. Fields of the table that `rows` lacks are added as nulls."""
+    """The first step: the last row per key. Fields of the table that `rows` lacks are added as nulls."""
     present = rows.columns
     absent = {field: F.lit(None).cast("string") for field in table.fields if field not in present}
     return keep_last(rows.withColumns(absent) if absent else rows, [*table.key, *within], order)
 
 
-def without_duplicates(last: DataFrame, table: Table, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Step two: the most complete among the records that the table's duplicate rule, if any, matches."""
-    if table.duplicates is None:
-        return last
-    best = keep_most_complete(with_completeness(last, table.duplicates), order, within)
-    return best.drop("match_key", "score", "len_hint")
+def snapshot_of(last: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+    """The second step: remove duplicates from `last_versions`, then sort and number the rows as the table asks.
 
-
-def arranged(kept: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
-    """Step three: sort and number the rows as the table asks.
-
-    A numbered table gets an `id` in order of arrival. A table with a duplicate rule gets a `position`:
-    matchable records by their folded fields, then the others in order of arrival.
+    Under a duplicate rule the winners come first, by their folded fields. All other rows are in order of arrival.
     """
-    if table.numbered:
-        return number_rows(kept, order, "id")
-    if table.duplicates:
-        sortable = kept.withColumn("match_key", match_key(table.duplicates))
-        # Leading with the key's first text, rather than the array, lets Spark sort on prefixes.
-        by_match = [F.asc_nulls_last(F.get("match_key", 0)), "match_key"]
-        return number_rows(sortable, [*by_match, *order], "position").drop("match_key")
-    return kept
+    if table.duplicates is None:
+        return number_rows(last, order, table.number_column) if table.number_column else last
+    best = keep_most_complete(with_completeness(last, table.duplicates), order).drop("score", "len_hint")
+    # Leading with the key's first text, rather than the array, lets Spark sort on prefixes.
+    by_match = [F.asc_nulls_last(F.get("match_key", 0)), "match_key"]
+    return number_rows(best, [*by_match, *order], table.number_column).drop("match_key")
 
 
 def explain_law_compaction(records: DataFrame) -> DataFrame:

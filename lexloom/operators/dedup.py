@@ -35,18 +35,13 @@ def with_completeness(rows: DataFrame, rule: DuplicateRule) -> DataFrame:
     lengths = (F.zeroifnull(F.length(field)) for field in rule.length_of)
     return rows.withColumns(
         {
-            "match_key": match_key(rule),
+            "match_key": F.when(all_filled(*rule.match_on), F.array(*map(fold, rule.match_on))),
             "score": sum(points, F.lit(0)),
             "len_hint": sum(lengths, F.lit(0)),
         }
     )
 
 
-def match_key(rule: DuplicateRule) -> Column:
-    """The folded fields that duplicates share; null for a record that can't be matched."""
-    return F.when(all_filled(*rule.match_on), F.array(*map(fold, rule.match_on)))
-
-
 def keep_most_complete(
     scored: DataFrame, order: Sequence[str] = ("row_seq",), within: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.model import TABLES, Table
-from lexloom.operators.compaction import arranged, compact, last_versions, survivors, without_duplicates
+from lexloom.operators.compaction import compact, last_versions, snapshot_of, survivors
 from lexloom.plans.frontier import LedgerMode, next_ledger
 from lexloom.session import checkpoint, concurrently
 from lexloom.sources.catalogue import ARRIVAL, Catalogue
@@ -36,7 +36,7 @@ def merge_into_snapshot(catalogue: Catalogue, scope: str, table: Table, new_rows
     if table.duplicates:
         stored.write(last)
         last = stored.read()
-    catalogue.snapshot(scope, table).write(arranged(without_duplicates(last, table, ARRIVAL), table, ARRIVAL))
+    catalogue.snapshot(scope, table).write(snapshot_of(last, table, ARRIVAL))
 
 
 def known_urls(catalogue: Catalogue, scope: str, table: Table) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lexloom.model import SCOPES, Table
 from lexloom.operators.joins import union_all
 from lexloom.sources import files
-from lexloom.sources.tables import SAVED_ROWS, Inputs, empty_table
+from lexloom.sources.tables import SAVED_ROWS, Inputs, empty_table, read_if_present
 from lexloom.sources.versioned import CsvTable, VersionedTable
 
 # Which of two saved rows is later: by run, by document within the run, and by place on the document's page.
@@ -43,10 +43,7 @@ class Run:
 
     def rows(self, table: Table) -> DataFrame:
         """The rows that this run saved."""
-        if not files.exists(self.spark, self.rows_path(table)):
-            return empty_table(self.spark, saved_schema(table))
-        saved = self.spark.read.schema(saved_schema(table)).parquet(self.rows_path(table))
-        return saved.select(*table.fields, *ARRIVAL)
+        return read_if_present(self.spark, self.rows_path(table), saved_schema(table)).select(*table.fields, *ARRIVAL)
 
     def report_path(self, name: str) -> str:
         return f"{self.path}/reports/{name}"

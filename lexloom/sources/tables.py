@@ -59,16 +59,13 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def has(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(name))
-
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema. Any other name is taken for the detail pages of another portal."""
         return self.spark.read.schema(SCHEMAS.get(name, DETAIL_PAGES_SCHEMA)).parquet(self.path(name))
 
     def read_optional(self, name: str) -> DataFrame:
         """The table, or an empty one if it is absent."""
-        return self.read(name) if self.has(name) else empty_table(self.spark, SCHEMAS[name])
+        return read_if_present(self.spark, self.path(name), SCHEMAS[name])
 
     def read_for_parsing(self, name: str) -> DataFrame:
         """A table of pages or files, in enough partitions to use every core.
@@ -94,6 +91,11 @@ class Inputs:
             raise ValueError(f"{self.path(name)} doesn't match its schema: {'; '.join(faults)}")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at `path`, or an empty one if there is none."""
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty_table(spark, schema)
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows. The limit tells the optimizer so, and it drops out of any plan."""
     return spark.createDataFrame([], schema).limit(0)

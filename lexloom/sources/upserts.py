@@ -54,7 +54,8 @@ class UpsertTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that equal some row of `matching` in all its columns.
 
-        Those columns must not change within a key. The other rows are dropped before the table is resolved.
+        Those columns must not change within a key, and `matching` should have few repeats. The other rows are
+        dropped before the table is resolved.
         """
         return self._resolved(self._load(self._live_parts(), matching)).drop("_batch", "_is_removal")
 
@@ -90,7 +91,7 @@ class UpsertTable:
         if not parts:
             return empty_table(self.spark, self._stored_schema)
         rows = self.spark.read.schema(self._stored_schema).parquet(*parts.values())
-        return rows if matching is None else skew_join(rows, matching.distinct(), matching.columns, "semi")
+        return rows if matching is None else skew_join(rows, matching, matching.columns, "semi")
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         newest = F.rank().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, self._order)))

@@ -1,7 +1,7 @@
 """Streams that feed and watch the crawler: new URLs, URLs to retry, and the portals' health."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from lexloom.analytics.attempts import hourly_health, retry_queue
 from lexloom.extraction.listings import document_links, read_listings
@@ -10,6 +10,8 @@ from lexloom.plans.collectors import COLLECTORS
 from lexloom.plans.frontier import RECENT_PAGES, recent_listings
 from lexloom.plans.snapshots import known_urls
 from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.sinks import replace_partitions
+from lexloom.sources.tables import read_if_present
 from lexloom.sources.upserts import UpsertTable
 from lexloom.sources.versioned import VersionedTable
 from lexloom.streaming.job import StreamJob
@@ -18,7 +20,8 @@ from lexloom.streaming.job import StreamJob
 class NewUrlQueue(StreamJob):
     """Each recently listed URL that isn't known, appended exactly once, from a stream of listing pages.
 
-    A URL may be listed again after any time, so the state has no watermark. Known URLs never enter it.
+    A URL may be listed again after any time, so no watermark could bound a state store. The queue itself is the
+    record of what was emitted: each batch adds one folder to it, and is checked against the earlier ones.
     """
 
     _SCHEMA = "scope string, url string"
@@ -27,6 +30,7 @@ class NewUrlQueue(StreamJob):
         super().__init__(spark, folder)
         self.recent_pages = recent_pages
         self.known = VersionedTable(spark, f"{folder}/known", self._SCHEMA)
+        self.queue_path = f"{folder}/queue"
 
     def knowing(self, known: DataFrame) -> "NewUrlQueue":
         """Store the `scope` and `url` of the documents that the catalogue has, for all later starts."""
@@ -37,13 +41,20 @@ class NewUrlQueue(StreamJob):
         tables = {scope: collector.tables[0] for scope, collector in COLLECTORS.items()}
         self.knowing(union_all(known_urls(catalogue, scope, table) for scope, table in tables.items()))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        links = document_links(read_listings(recent_listings(stream, self.recent_pages))).select("scope", "url")
-        unknown = skew_join(links, self.known.read(), ["scope", "url"], "anti")
-        return unknown.dropDuplicates().writeStream.format("parquet").option("path", f"{self.folder}/queue")
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return document_links(read_listings(recent_listings(stream, self.recent_pages))).select("scope", "url")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        seen = self.known.read().unionByName(self.batches().where(F.col("batch_id") < batch_id).drop("batch_id"))
+        new = skew_join(batch.distinct(), seen, ["scope", "url"], "anti")
+        replace_partitions(new.withColumn("batch_id", F.lit(batch_id)), self.queue_path, ["batch_id"])
+
+    def batches(self) -> DataFrame:
+        """The queue with the `batch_id` that added each URL, by which a crawler can keep its place."""
+        return read_if_present(self.spark, self.queue_path, f"{self._SCHEMA}, batch_id bigint")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/queue")
+        return self.batches().drop("batch_id")
 
 
 class FetchHealth(StreamJob):
@@ -57,11 +68,11 @@ class FetchHealth(StreamJob):
         )
         self.hours = UpsertTable(spark, f"{folder}/hours", schema, ["hour_start", "scope"])
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return hourly_health(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return hourly_health(stream)
 
-    def apply(self, changed_hours: DataFrame, batch_id: int) -> None:
-        self.hours.write(batch_id, changed_hours)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.hours.write(batch_id, batch)
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -85,13 +96,12 @@ class RetryQueue(StreamJob):
         self.tries = UpsertTable(spark, f"{folder}/tries", attempt, ["attempt_id"])
         self.queue = UpsertTable(spark, f"{folder}/queue", entry, ["url", "scope"])
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        tries = stream.select("scope", "url", "attempt_id", "attempt_no", "ok", "attempted_at")
-        return tries.writeStream.foreachBatch(self.apply)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("scope", "url", "attempt_id", "attempt_no", "ok", "attempted_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.tries.write(batch_id, batch.distinct())
-        urls = self.tries.written_by(batch_id).select("url", "scope")
+        urls = self.tries.written_by(batch_id).select("url", "scope").distinct()
         # `retry_queue` counts a repeated try once, so the stored ones needn't be resolved.
         history = self.tries.recent_versions(urls)
         ever_failed = history.where("ok IS NOT TRUE").select("url", "scope").distinct()

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lexloom.sources.catalogue import Catalogue
 
@@ -26,7 +26,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going with a batch `every` interval, such as '5 minutes'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived, and return the stored result."""
@@ -34,8 +35,12 @@ class StreamJob(ABC):
         return self.read()
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The transformations and the sink."""
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """What is made of the arriving rows. If it aggregates, a batch holds the groups that changed."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored result up to date. Applying a batch again must change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:

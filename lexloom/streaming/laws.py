@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lexloom.analytics.history import status_sightings, status_steps
 from lexloom.extraction.assembly import assemble_laws, file_rows, relation_rows
@@ -28,11 +27,11 @@ class LawAssembly(StreamJob):
         self.relations = UpsertTable(spark, f"{folder}/relations", f"{child}, {LAW_RELATION.schema}", self._LAW)
         self.files = UpsertTable(spark, f"{folder}/files", f"{child}, {LAW_FILE.schema}", self._LAW)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return assemble_laws(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return assemble_laws(stream)
 
-    def apply(self, changed_laws: DataFrame, batch_id: int) -> None:
-        laws = checkpoint(changed_laws)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        laws = checkpoint(batch)
         rows = {
             self.records: laws.where("problem IS NULL").select("scope", "source", *LAW_INFO.fields),
             self.relations: relation_rows(laws, self._LAW),
@@ -65,12 +64,12 @@ class StatusChanges(StreamJob):
         self.sightings = UpsertTable(spark, f"{folder}/sightings", sighting, ["row_seq"])
         self.changes = UpsertTable(spark, f"{folder}/status_changes", change, ["row_seq"])
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return status_sightings(stream).writeStream.foreachBatch(self.apply)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return status_sightings(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.sightings.write(batch_id, batch.distinct())
-        laws = self.sightings.written_by(batch_id).select("item_id", "scope")
+        laws = self.sightings.written_by(batch_id).select("item_id", "scope").distinct()
         steps = status_steps(self.sightings.read(laws))
         # A law's first row was never a change, so only a row that repeats a status may need withdrawing.
         repeats = steps.where("old_status = new_status")

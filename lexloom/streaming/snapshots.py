@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, Portal, read_documents
 from lexloom.model import LAW_INFO, Table
@@ -31,11 +30,11 @@ class LawSnapshot(StreamJob):
         self.versions = UpsertTable(spark, f"{folder}/versions", schema, self._LAW, precedence="row_seq")
         self.winners = UpsertTable(spark, f"{folder}/snapshot", schema, self._GROUP)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def transform(self, stream: DataFrame) -> DataFrame:
         scored = with_completeness(stream.select("scope", "row_seq", *LAW_INFO.fields), LAW_INFO.duplicates)
         # A law that can't be matched is a group of its own.
         group = F.expr("unhex(sha2(to_json(coalesce(match_key, array(item_id))), 256))")
-        return scored.withColumn("group_key", group).drop("match_key").writeStream.foreachBatch(self.apply)
+        return scored.withColumn("group_key", group).drop("match_key")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.versions.write(batch_id, keep_last(batch, self._LAW))
@@ -58,8 +57,8 @@ class ChildSnapshot(StreamJob):
         schema = f"scope string, row_seq bigint, {table.schema}"
         self.rows = UpsertTable(spark, f"{folder}/snapshot", schema, [*table.key, "scope"], precedence="row_seq")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("scope", "row_seq", *self.table.fields).writeStream.foreachBatch(self.apply)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("scope", "row_seq", *self.table.fields)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.rows.write(batch_id, keep_last(batch, self.rows.key))
@@ -95,8 +94,8 @@ class PortalSnapshot(StreamJob):
     def continue_from(self, catalogue: Catalogue) -> None:
         self.start_from(catalogue.snapshot(self.portal.table.scopes[0], self.portal.table).read())
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return read_documents(stream, self.portal).writeStream.foreachBatch(self.apply)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return read_documents(stream, self.portal)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fetches = checkpoint(batch)
