@@ -24,7 +24,7 @@ from lexloom.sources.csv_archive import (
     split_files,
     table_rows,
 )
-from lexloom.sources.sinks import replace_partitions
+from lexloom.sources.sinks import replace_partition
 from lexloom.sources.versioned import CsvTable, store, write_report
 
 IMPORT = "import"
@@ -133,9 +133,9 @@ def migrate(archive: DataFrame, catalogue: Catalogue, ignore: Sequence[str] = (S
         scope, table = place[0], FOLDER_TABLES[place]
         run = pending[scope]
         rows = table_rows(split.where(F.col("scope") == scope), table).selectExpr(
-            *table.fields, f"{run.number} AS run_no", "file_id AS row_seq", "row_no AS pos", "'archive' AS origin"
+            *table.fields, f"{run.number} AS run_no", "file_id AS row_seq", "row_no AS pos"
         )
-        replace_partitions(rows, run.rows_path(table), ["origin"])
+        replace_partition(rows, run.rows_path(table), "origin", "archive")
         merge_into_snapshot(catalogue, scope, table, run.rows(table))
 
     concurrently(catalogue.spark, load, [place for place in FOLDER_TABLES if place[0] in pending])

@@ -10,6 +10,8 @@ from lexloom.session import checkpoint
 from lexloom.sources.sinks import replace_partitions
 
 PAGES_PER_CHUNK = 10
+# A delta's name is this and the minute of its run.
+DELTA_PREFIX = "updated_result_"
 
 
 def chunk_number(page_no: str, pages_per_chunk: int = PAGES_PER_CHUNK) -> Column:
@@ -17,10 +19,6 @@ def chunk_number(page_no: str, pages_per_chunk: int = PAGES_PER_CHUNK) -> Column
     return F.expr(f"({page_no} - 1) div {pages_per_chunk} + 1")
 
 
-def delta_name(stamp: Column) -> Column:
-    return F.concat(F.lit("updated_result_"), stamp)
-
-
 def write_page_chunks(records: DataFrame, path: str, pages_per_chunk: int = PAGES_PER_CHUNK) -> DataFrame:
     """Save the law records that came from a listing page, one folder per run, scope, region and chunk.
 
@@ -59,7 +57,7 @@ def write_run_deltas(rows: DataFrame, runs: DataFrame, path: str) -> DataFrame:
     Returns a row for each such delta stored under `path`, with its run, its name and the rows read back.
     """
     updates = runs.where("run_kind = 'update'").select(
-        "run_id", "scope", delta_name(minute_stamp("started_at")).alias("delta_name")
+        "run_id", "scope", F.concat(F.lit(DELTA_PREFIX), minute_stamp("started_at")).alias("delta_name")
     )
     stamped = rows.join(updates.drop("scope"), "run_id")
     replace_partitions(stamped, path, ["run_id", "delta_name"])

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,13 @@ from lexloom.extraction.listings import LISTINGS_SCHEMA, document_links, read_li
 from lexloom.functions.dates import minute_stamp
 from lexloom.model import Table
 from lexloom.operators.joins import union_all
-from lexloom.plans.chunks import PAGES_PER_CHUNK, chunk_number, delta_name
+from lexloom.plans.chunks import DELTA_PREFIX, PAGES_PER_CHUNK, chunk_number
 from lexloom.plans.collectors import Collector
 from lexloom.plans.frontier import RECENT_PAGES, is_front_page, new_link_counts, update_frontier
 from lexloom.plans.snapshots import known_urls, merge_into_snapshot, record_failures
-from lexloom.session import concurrently
+from lexloom.session import side_by_side
 from lexloom.sources.catalogue import Catalogue, Run
-from lexloom.sources.sinks import replace_partitions
+from lexloom.sources.sinks import replace_partition, replace_partitions
 from lexloom.sources.tables import Inputs
 from lexloom.sources.versioned import VersionedTable, write_report
 
@@ -58,6 +59,13 @@ class RunReport:
         return f"{name}: collected {self.collected} of {self.attempted} URLs{share}"
 
 
+class _Plan(NamedTuple):
+    """The `url`s that a run attempts, each with its `chunk_no` if it has one, and reports on how they were chosen."""
+
+    work_list: DataFrame
+    reports: dict[str, DataFrame]
+
+
 def collect(
     catalogue: Catalogue, crawl: Inputs, collector: Collector, pages_per_chunk: int = PAGES_PER_CHUNK
 ) -> RunReport:
@@ -66,11 +74,11 @@ def collect(
     Provinces without a readable count are left out and named in the run's report `skipped_listings`.
     """
 
-    def every_listed_url(run: Run, listings: DataFrame) -> DataFrame:
-        if (skipped := collector.skipped_listings(listings)) is not None:
-            write_report(skipped, run.report_path("skipped_listings"))
+    def every_listed_url(listings: DataFrame) -> _Plan:
         links = document_links(collector.due_fetches(listings))
-        return links.groupBy("url").agg(F.min(chunk_number("page_no", pages_per_chunk)).alias("chunk_no"))
+        work_list = links.groupBy("url").agg(F.min(chunk_number("page_no", pages_per_chunk)).alias("chunk_no"))
+        skipped = collector.skipped_listings(listings)
+        return _Plan(work_list, {} if skipped is None else {"skipped_listings": skipped})
 
     return _run(catalogue, crawl, collector, FULL, F.lit(True), every_listed_url)
 
@@ -81,11 +89,11 @@ def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pag
     The run's report `new_urls` counts the new links of each listing.
     """
 
-    def new_and_failed_urls(run: Run, listings: DataFrame) -> DataFrame:
+    def new_and_failed_urls(listings: DataFrame) -> _Plan:
         known = known_urls(catalogue, collector.scope, collector.tables[0])
         ledger = catalogue.failed_urls(collector.scope).withColumn("scope", F.lit(collector.scope))
-        write_report(new_link_counts(listings, known, recent_pages), run.report_path("new_urls"))
-        return update_frontier(listings, known, ledger, recent_pages).selectExpr("url", "bigint(NULL) AS chunk_no")
+        work_list = update_frontier(listings, known, ledger, recent_pages).select("url")
+        return _Plan(work_list, {"new_urls": new_link_counts(listings, known, recent_pages)})
 
     return _run(catalogue, crawl, collector, UPDATE, is_front_page(recent_pages), new_and_failed_urls)
 
@@ -100,10 +108,10 @@ def _run(
     crawl: Inputs,
     collector: Collector,
     kind: str,
-    is_read: Column,
-    choose_urls: Callable[[Run, DataFrame], DataFrame],
+    reads_listing: Column,
+    make_plan: Callable[[DataFrame], _Plan],
 ) -> RunReport:
-    own = {"listing_pages": collector.owns_listing() & is_read, collector.pages_table: collector.owns_page()}
+    own = {"listing_pages": collector.owns_listing() & reads_listing, collector.pages_table: collector.owns_page()}
     run = catalogue.open_run(collector.scope, kind, *_identify([crawl.read(name).where(own[name]) for name in own]))
 
     # A run that was stopped after extraction needs no pages to be finished, be it this one or an earlier one.
@@ -111,12 +119,9 @@ def _run(
         if not stopped.is_merged() and outcomes(stopped, collector).exists():
             _merge(catalogue, stopped, collector)
 
-    if not outcomes(run, collector).exists():
+    if not run.is_merged():
         listing_pages, pages = (crawl.read_for_parsing(name).where(own[name]) for name in own)
-        own_pages = listing_pages.withColumn("scope", F.lit(collector.scope))
-        listings = _once(run, "listings", LISTINGS_SCHEMA, lambda: read_listings(own_pages, collector.layouts))
-        work_list = _once(run, "work_list", "url string, chunk_no bigint", lambda: choose_urls(run, listings))
-        outcomes(run, collector).write(_attempt(work_list, pages, collector))
+        _extract(run, collector, listing_pages, pages, make_plan)
         _merge(catalogue, run, collector)
 
     tally = outcomes(run, collector).read().selectExpr("count(*)", "count_if(problem IS NULL)").first()
@@ -133,6 +138,19 @@ def _identify(page_tables: list[DataFrame]) -> tuple[str, str]:
     return stamp or "0", fingerprint or "0"
 
 
+def _extract(
+    run: Run, collector: Collector, listing_pages: DataFrame, pages: DataFrame, make_plan: Callable[[DataFrame], _Plan]
+) -> None:
+    """Store a run's listings, work list, reports and, last of all, its outcomes."""
+    in_scope = listing_pages.withColumn("scope", F.lit(collector.scope))
+    listings = _once(run, "listings", LISTINGS_SCHEMA, lambda: read_listings(in_scope, collector.layouts))
+    plan = make_plan(listings)
+    work_list = _once(run, "work_list", "url string, chunk_no bigint", lambda: plan.work_list)
+    reports = [partial(write_report, rows, run.report_path(name)) for name, rows in plan.reports.items()]
+    with outcomes(run, collector).new_version() as folder:
+        side_by_side(run.spark, lambda: _attempt(work_list, pages, collector).write.parquet(folder), *reports)
+
+
 def _once(run: Run, step: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
     stored = VersionedTable(run.spark, f"{run.path}/{step}", schema)
     if not stored.exists():
@@ -152,21 +170,25 @@ def _attempt(work_list: DataFrame, pages: DataFrame, collector: Collector) -> Da
 def _merge(catalogue: Catalogue, run: Run, collector: Collector) -> None:
     """Save a run's rows and apply them. Every step follows from the stored outcomes and can be repeated."""
     attempted = outcomes(run, collector).read()
-    collected = attempted.where("problem IS NULL").withColumns(
-        {"run_no": F.lit(run.number), "row_seq": F.col("fetch_id"), "delta_name": delta_name(F.lit(run.stamp))}
-    )
-    # A chunk holds the same ten pages of all the scope's listings; one per province would be a few kilobytes.
-    piece, ledger_mode = ("chunk_no", collector.full_run_ledger) if run.kind == FULL else ("delta_name", "replace")
+    collected = attempted.where("problem IS NULL").selectExpr("*", f"{run.number} AS run_no", "fetch_id AS row_seq")
 
     def save_and_merge(table: Table) -> None:
-        rows = collector.rows(collected, table, keep=["run_no", "row_seq", piece])
-        replace_partitions(rows, run.rows_path(table), [piece])
+        _save(run, table, collector.rows(collected, table, keep=["run_no", "row_seq", "chunk_no"]))
         saved = run.rows(table)
         if not (catalogue.snapshot(collector.scope, table).exists() and saved.isEmpty()):
             merge_into_snapshot(catalogue, collector.scope, table, saved)
 
-    steps = [partial(save_and_merge, table) for table in collector.tables]
-    failures = attempted.where("problem IS NOT NULL")
-    steps.append(partial(record_failures, catalogue, collector.scope, failures, ledger_mode))
-    concurrently(catalogue.spark, lambda step: step(), steps)
+    def update_ledger() -> None:
+        mode = collector.full_run_ledger if run.kind == FULL else "replace"
+        record_failures(catalogue, collector.scope, attempted.where("problem IS NOT NULL"), mode)
+
+    side_by_side(catalogue.spark, update_ledger, *(partial(save_and_merge, table) for table in collector.tables))
     run.mark_merged()
+
+
+def _save(run: Run, table: Table, rows: DataFrame) -> None:
+    if run.kind == FULL:
+        # A chunk holds the same pages of all the scope's listings; one per province would be a few kilobytes.
+        replace_partitions(rows, run.rows_path(table), ["chunk_no"])
+    else:
+        replace_partition(rows.drop("chunk_no"), run.rows_path(table), "delta_name", DELTA_PREFIX + run.stamp)

@@ -83,3 +83,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         # Wrapping per item gives each thread its own copy of the caller's job group and tags.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run different steps at once, as `concurrently` does."""
+    return concurrently(spark, lambda step: step(), steps)

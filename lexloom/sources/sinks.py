@@ -18,8 +18,16 @@ def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> No
     Writing the same rows again changes nothing, and a value without rows gets no folder. Rebalancing gathers
     a small partition into one file and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    _write_partitions(rows.hint("rebalance", *columns), path, columns)
+
+
+def replace_partition(rows: DataFrame, path: str, column: str, value: str | int) -> None:
+    """Like `replace_partitions` for rows that all go to the folder `column=value`, and so need no shuffle."""
+    _write_partitions(rows.withColumn(column, F.lit(value)), path, [column])
+
+
+def _write_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+    rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
 class Screened(NamedTuple):

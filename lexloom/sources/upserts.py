@@ -44,7 +44,14 @@ class UpsertTable:
 
     def write(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Give the keys in `rows` these rows, and remove those keys of `cleared` that `rows` doesn't have."""
-        self._fold_before(batch_id)
+        parts = self._live_parts()
+        if batch_id < max(parts, default=batch_id):
+            raise RuntimeError(f"{self.path} is past batch {batch_id}; has the stream lost its checkpoint?")
+        # Only earlier batches are folded: they are committed, and won't be replayed.
+        earlier = {number: folder for number, folder in parts.items() if number < batch_id}
+        if len(earlier) > self.fold_after:
+            self._part("base", max(earlier)).write(self._resolved(self._load(earlier)))
+
         changes = rows.withColumn("_is_removal", F.lit(False))
         if cleared is not None:
             removals = cleared.selectExpr(*self.key, "true AS _is_removal")
@@ -71,12 +78,6 @@ class UpsertTable:
         """Whether nothing was ever written."""
         return not self._live_parts()
 
-    def _fold_before(self, batch_id: int) -> None:
-        """Only earlier batches are folded: they are committed, and won't be replayed."""
-        earlier = {number: folder for number, folder in self._live_parts().items() if number < batch_id}
-        if len(earlier) > self.fold_after:
-            self._part("base", max(earlier)).write(self._resolved(self._load(earlier)))
-
     def _live_parts(self) -> dict[int, str]:
         """By batch id: the folders of the latest base and of the changes after it."""
         folded = _last_folded(self.spark, self.path)

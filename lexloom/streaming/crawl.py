@@ -10,7 +10,7 @@ from lexloom.plans.collectors import COLLECTORS
 from lexloom.plans.frontier import RECENT_PAGES, recent_listings
 from lexloom.plans.snapshots import known_urls
 from lexloom.sources.catalogue import Catalogue
-from lexloom.sources.sinks import replace_partitions
+from lexloom.sources.sinks import replace_partition
 from lexloom.sources.tables import read_if_present
 from lexloom.sources.upserts import UpsertTable
 from lexloom.sources.versioned import VersionedTable
@@ -47,7 +47,7 @@ class NewUrlQueue(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.known.read().unionByName(self.batches().where(F.col("batch_id") < batch_id).drop("batch_id"))
         new = skew_join(batch.distinct(), seen, ["scope", "url"], "anti")
-        replace_partitions(new.withColumn("batch_id", F.lit(batch_id)), self.queue_path, ["batch_id"])
+        replace_partition(new, self.queue_path, "batch_id", batch_id)
 
     def batches(self) -> DataFrame:
         """The queue with the `batch_id` that added each URL, by which a crawler can keep its place."""

@@ -58,6 +58,8 @@ def test_upserts_survive_replays_and_folding(spark, tmp_path):
     write(2, [("c", 1)], [])
     write(3, [("lost", 1)], ["c"])
     write(3, [(None, 2)], [])
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        write(0, [], [])
     assert tuples(table.read()) == [(None, 2), ("a", 3), ("c", 1)]
     assert tuples(table.read(frame(spark, "key string", ["a", "a", "b"]))) == [("a", 3)]
     redundant = {path.removeprefix(f"{tmp_path}/changes/") for path in superseded(spark, str(tmp_path))}
