@@ -14,7 +14,7 @@ def validate_law_records(spark: SparkSession, folder: str) -> DataFrame:
     """Split the saved law rows into an accepted table and a quarantine, and list each rule that a row breaks."""
     inputs = Inputs(spark, folder)
     inputs.check_schema("law_records")
-    judged = quality.with_broken_rules(inputs.read("law_records"))
+    judged = quality.with_broken_rules(inputs.read_for_parsing("law_records"))
     screened = screen(judged, F.size("broken_rules") > 0, scratch_folder(spark, "validated"))
     return screened.quarantined.select("row_seq", F.explode("broken_rules").alias("rule"), "scope", "item_id")
 
@@ -56,7 +56,7 @@ def approx_effective_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """All saved rows of one real law under one identity, across ids, scopes and corrected titles."""
-    return duplicates.identity_clusters(_records(spark, folder))
+    return duplicates.identity_clusters(Inputs(spark, folder).read_for_parsing("law_records"))
 
 
 def similar_title_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ class Inputs:
         return read_if_present(self.spark, self.path(name), SCHEMAS[name])
 
     def read_for_parsing(self, name: str) -> DataFrame:
-        """A table of pages or files, in enough partitions to use every core.
+        """A table whose every row will be parsed, in enough partitions to use every core.
 
         Parsing costs far more than reading, so a table of few splits is spread by its first column, a unique
         id. A large table is parsed where it lies and its text is never shuffled.

@@ -3,13 +3,13 @@ import os
 import pytest
 
 from lexloom.session import create_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import SCATTERED
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         # The tests run thousands of short stages, on which the optimizing compiler costs more than it saves.
@@ -19,7 +19,7 @@ def spark():
         # A zone that is off by a fraction of an hour exposes any clock arithmetic that depends on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = create_session("local[4]", settings)
+    session = create_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -42,14 +42,7 @@ def settings(spark):
 
 @pytest.fixture
 def scattered(settings):
-    """Keep even tiny inputs in many partitions and off broadcast joins, as large ones would be."""
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(SCATTERED)
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +15,13 @@ from pyspark.sql.types import StructType
 
 from lexloom.sources.tables import SCHEMAS
 
+# Settings that keep even tiny inputs in many partitions and off broadcast joins, as large ones would be.
+SCATTERED = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(minutes: float) -> datetime:
     return datetime(2024, 7, 1, tzinfo=UTC) + timedelta(minutes=minutes)
@@ -51,6 +60,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def run_cases(request, test, spark, folder: str) -> dict[Callable, Future]:
+    """The rows of the `query` of each selected case of `test`. They run together, as one leaves most cores idle."""
+    queries = [item.callspec.params["query"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: dicts(run(spark, folder)), query) for query in queries}
+
+
 def run_sql(folder: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -5,7 +5,7 @@ import pytest
 from lexloom.queries import archives, collecting, pages, streams
 from tests.brute_force.archive import Archive
 from tests.brute_force.crawl import Crawl
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_cases
 
 
 def predicted_by(model, *modules):
@@ -22,9 +22,14 @@ def crawl(sample):
     return Crawl(sample)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample):
+    return run_cases(request, test_page_queries, spark, sample)
+
+
 @pytest.mark.parametrize("query", predicted_by(Crawl, pages, collecting, streams))
-def test_page_queries(spark, sample, crawl, query):
-    assert_same_rows(query(spark, sample), getattr(crawl, query.__name__)())
+def test_page_queries(results, crawl, query):
+    assert_same_rows(results[query].result(), getattr(crawl, query.__name__)())
 
 
 @pytest.mark.parametrize("query", predicted_by(Archive, archives))

@@ -17,7 +17,7 @@ from lexloom.queries import (
     streams_sql,
 )
 from tests.made_up import tangled_tables
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import SCATTERED, assert_same_rows, run_cases, run_sql, write_tables
 
 MODULES = {
     collecting: collecting_sql,
@@ -35,9 +35,14 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def on_the_sample(request, spark, sample):
+    return run_cases(request, test_on_the_sample, spark, sample)
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_the_sample(spark, sample, query, sql):
-    assert_same_rows(query(spark, sample), run_sql(sample, sql))
+def test_on_the_sample(on_the_sample, sample, query, sql):
+    assert_same_rows(on_the_sample[query].result(), run_sql(sample, sql))
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +50,16 @@ def tangled(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tangled"), **tangled_tables())
 
 
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, tangled):
+    session = spark.newSession()
+    for key, value in SCATTERED.items():
+        session.conf.set(key, value)
+    return run_cases(request, test_on_odd_rows_in_many_partitions, session, tangled)
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_odd_rows_in_many_partitions(spark, scattered, tangled, query, sql):
+def test_on_odd_rows_in_many_partitions(on_odd_rows, tangled, query, sql):
     expected = run_sql(tangled, sql)
     assert expected
-    assert_same_rows(query(spark, tangled), expected)
+    assert_same_rows(on_odd_rows[query].result(), expected)
