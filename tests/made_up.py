@@ -155,3 +155,60 @@ def tangled_tables(seed=0, rows=240):
         "failed_urls": [(url, scope) for url in [*urls, *urls, None, " "] for scope in ("local", "directive")],
         "crawl_runs": [(run_id, "central", kind, at(1000 * run_id)) for run_id, kind in kinds.items()],
     }
+
+
+def tangled_pages(seed=0):
+    """The three page tables for the laws of `tangled_tables`. Many pages are absent, repeated or broken on purpose."""
+    chance = random.Random(seed)
+    pick, fetches = chance.choice, Fetches()
+    ids = ["", "%207", "8&v=2#top", *range(7, 16)]
+    laws = [law_url(item_id, region) for item_id in ids for region in ("TW", "North")]
+    directives = list(map(directive_url, ids))
+
+    for codes in (["TW", "north/", "unlisted"], ["north", "south"]):
+        fetches.listing("local", "TW", None, home_page(*codes), kind="home")
+    fetches.listing("central", "TW", 1, law_list(91))
+    fetches.listing("local", "tw", 1, law_list(0))
+    for page_no in (1, 1, 2, 2, 4, 11, 21, 0, None):
+        for scope, region in [("central", "TW"), *(("local", code) for code in ("north", "south", "unnamed", None))]:
+            html = law_list(pick(["3.01", "1,000", "31", "n/a"]), *chance.choices(laws, k=4))
+            fetches.listing(scope, region, page_no, _spoiled(chance, html))
+        html = directive_list(100, *chance.choices(directives, k=4))
+        fetches.listing("directive", None, page_no, _spoiled(chance, html))
+
+    for url in chance.choices(directives, k=25):
+        html = directive_page(("Số ký hiệu", pick("AB")), ("Ngày ban hành", pick(["1-2-2020", ""])))
+        fetches.directive(url, _spoiled(chance, html))
+    for url in chance.choices(laws, k=90):
+        code, paths = pick(["1/2020/QĐ", "2 A", ""]), chance.sample(["/a.doc", "b.PDF", "/c.pdf", "d.txt"], 2)
+        sheet = properties_page(code, pick(["Luật A", "Luật B", "-"]), *paths)
+        tabs = {
+            "fulltext": full_text(code, paths[0]),
+            "properties": sheet.replace("ký hiệu", pick(["ký hiệu", "ký hiệu:", "renamed"])),
+            "related": relations_page(pick(["Căn cứ", "CĂN CỨ"]), *chance.choices([7, 8, None], k=3)),
+        }
+        fetched = {tab: _spoiled(chance, tabs[tab]) for tab in chance.sample(list(tabs), 2)}
+        fetches.law(pick(["central", "local"]), url, **fetched)
+    return fetches.tables
+
+
+def tangled_files(seed=0):
+    """The table of archived CSV files, with mixed headers and many files broken on purpose."""
+    chance = random.Random(seed)
+    pick = chance.choice
+    headers = ["itemID,regionID,문서코드,법령명", "법령명,id,url,itemID,문서코드", "docid,url,다운로드 링크,note"]
+    values = ["7", "8", "", "-", '"a,""b""\n"']
+    names = ["chunk.csv"] * 3 + ["merged_result.csv", "updated_result.csv", "updated_result_202407010000.csv"]
+    places = [(scope, "info") for scope in ("central", "local", "directive")]
+    places += [("local", "relation"), ("local", "download_link")]
+    files = []
+    for file_id in range(60):
+        lines = [",".join(chance.choices(values, k=pick([2, 4, 4, 4, 4, 5]))) for _ in range(4)]
+        content = pick(["\n", "\r\n\r\n"]).join([pick(headers), *lines])
+        files.append((file_id, *pick(places), pick(names), _spoiled(chance, content, substitute='"')))
+    return {"chunk_files": files}
+
+
+def _spoiled(chance, text, substitute=ERROR_PAGE):
+    """Mostly `text`; otherwise null, empty, the substitute or cut off."""
+    return chance.choice([*[text] * 9, None, "", substitute, text[: chance.randrange(len(text))]])

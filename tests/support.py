@@ -62,7 +62,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def run_cases(request, test, spark, folder: str) -> dict[Callable, Future]:
     """The rows of the `query` of each selected case of `test`. They run together, as one leaves most cores idle."""
-    queries = [item.callspec.params["query"] for item in request.session.items if item.function is test]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.function is test)
     with ThreadPoolExecutor(4) as pool:
         return {query: pool.submit(lambda run: dicts(run(spark, folder)), query) for query in queries}
 

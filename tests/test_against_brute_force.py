@@ -5,7 +5,8 @@ import pytest
 from lexloom.queries import archives, collecting, pages, streams
 from tests.brute_force.archive import Archive
 from tests.brute_force.crawl import Crawl
-from tests.support import assert_same_rows, run_cases
+from tests.made_up import tangled_files, tangled_pages, tangled_tables
+from tests.support import assert_same_rows, run_cases, write_tables
 
 
 def predicted_by(model, *modules):
@@ -17,21 +18,27 @@ def predicted_by(model, *modules):
     ]
 
 
-@pytest.fixture(scope="module")
-def crawl(sample):
-    return Crawl(sample)
+@pytest.fixture(scope="module", params=["sample", "odd_rows"])
+def folder(request, spark, tmp_path_factory):
+    if request.param == "sample":
+        return request.getfixturevalue("sample")
+    return write_tables(tmp_path_factory.mktemp("tangled"), **tangled_tables(), **tangled_pages(), **tangled_files())
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample):
-    return run_cases(request, test_page_queries, spark, sample)
+def predictions(folder):
+    """The plain Python version of each query, by name."""
+    models = Crawl(folder), Archive(folder)
+    return {name: getattr(model, name) for model in models for name in dir(model) if not name.startswith("_")}
 
 
-@pytest.mark.parametrize("query", predicted_by(Crawl, pages, collecting, streams))
-def test_page_queries(results, crawl, query):
-    assert_same_rows(results[query].result(), getattr(crawl, query.__name__)())
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    return run_cases(request, test_same_rows, spark, folder)
 
 
-@pytest.mark.parametrize("query", predicted_by(Archive, archives))
-def test_archive_queries(spark, sample, query):
-    assert_same_rows(query(spark, sample), getattr(Archive(sample), query.__name__)())
+@pytest.mark.parametrize("query", predicted_by(Crawl, pages, collecting, streams) + predicted_by(Archive, archives))
+def test_same_rows(results, predictions, query):
+    expected = predictions[query.__name__]()
+    assert expected
+    assert_same_rows(results[query].result(), expected)
