@@ -84,7 +84,7 @@ def parse_pages_by_kind(pages: DataFrame, layouts: Mapping[str, Mapping[str, Cap
             # A page that was cut off may end in half a character.
             texts = ((html.as_py() or b"").decode(errors="replace") for html in batch["html"].cast(pa.large_binary()))
             sources = zip(batch["page_kind"].to_pylist(), texts)
-            values = pa.array([readers[kind](dom.Page(html).root) for kind, html in sources], arrow_type)
+            values = pa.array([dom.read_page(html, readers[kind]) for kind, html in sources], arrow_type)
             kept = batch.drop_columns(["html"])
             yield pa.record_batch([*kept.columns, *values.flatten()], names=[*kept.schema.names, *names])
 

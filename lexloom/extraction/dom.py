@@ -8,7 +8,10 @@ unclosed formatting tags. Nothing recurses over the page, so depth is no limit.
 import re
 from collections.abc import Callable, Container, Iterator
 from html import entities, unescape
+from typing import Any
 
+# A comment, an element of raw text, a tag (slash, name, attributes, closing bracket) or a declaration.
+# Any of them may be cut off by the end of the page.
 _TOKEN = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | (script|style|title|textarea)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)
@@ -81,14 +84,14 @@ class Element:
 
 
 class Page:
-    """A parsed page. `root` stands for the document."""
+    """A parsed page. The first of its `elements` stands for the document."""
 
     def __init__(self, html: str):
         self.html = html = _OVERLONG_NUMBER.sub("&#0", html.replace("\0", ""))
         self.elements: list[Element] = []
         self.pieces: list[str] = []
         self.token_end = 0
-        self.root = self._current = Element(self, "", "", None)
+        self._current = Element(self, "", "", None)
         for token in _TOKEN.finditer(html):
             text_start = self.token_end
             self._token_start, self.token_end = token.span()
@@ -158,11 +161,21 @@ class Page:
     def _close_inside(self, ancestor: Element | None) -> None:
         while (element := self._current) is not ancestor:
             element.ends = (len(self.elements), len(self.pieces), self._token_start)
+            element.last_child = None
             if element.tag in _BLOCKS:
                 self.pieces.append(_EDGE)
             self._current = element.parent
 
 
+def read_page(html: str, read: Callable[[Element], Any]) -> Any:
+    """What `read` takes from the document."""
+    page = Page(html)
+    values = read(page.elements[0])
+    # Without this cycle the page is freed at once, instead of keeping the garbage collector busy.
+    page.elements.clear()
+    return values
+
+
 def selector(css: str) -> Callable[[Element], Iterator[Element]]:
     """A function that gives an element's descendants matching `css`, in page order.
 

@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lexloom.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -52,13 +54,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _shared_folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        if configured:
+            if not (in_use or "").startswith(f"{files.absolute(spark, configured)}/"):
+                context.setCheckpointDir(configured)
+        elif in_use is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lexloom-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="lexloom-"))
         return context.getCheckpointDir()
 
 

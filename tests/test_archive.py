@@ -7,7 +7,7 @@ import pytest
 
 from lexloom.cli import main
 from lexloom.model import LAW_INFO, LAW_RELATION
-from lexloom.plans.archive import import_chunks, merge_folders
+from lexloom.plans.archive import merge_folders
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.csv_archive import read_archive, read_snapshot
 from lexloom.sources.versioned import CsvTable
@@ -62,8 +62,9 @@ def test_a_folder_without_a_readable_file_keeps_its_snapshot(spark, root):
 
 
 def test_skipped_files_are_reported_by_name(spark, root, tmp_path):
-    assert import_chunks(read_archive(spark, root), LAW_INFO, f"{tmp_path}/report", ignore=()).count() == 6
-    assert tuples(spark.read.csv(f"{tmp_path}/report/*", header=True), "file_name", "reason") == [
+    main(["import-archive", root, f"{tmp_path}/out", "--ignore"])
+    assert spark.read.parquet(f"{tmp_path}/out/law_info/*").count() == 6
+    assert tuples(spark.read.csv(f"{tmp_path}/out/skipped_files/*", header=True), "file_name", "reason") == [
         ("cut.csv", "a quote never closes"),
         ("empty.csv", "no header"),
         ("latin.csv", "not UTF-8"),

@@ -4,11 +4,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexloom.extraction.dom import Page, selector
+from lexloom.extraction.dom import Element, Page, read_page, selector
 
 
 def find(css, html):
-    return list(selector(css)(Page(html).root))
+    return list(selector(css)(Page(html).elements[0]))
 
 
 @pytest.mark.parametrize(
@@ -52,7 +52,8 @@ def test_first_text_is_the_first_node_of_the_element_itself():
     assert [div.first_text for div in find("div", "<div><b>a</b>b<!---->c</div><div><p>d</div>")] == ["b", None]
 
 
-def test_depth_is_no_limit():
+def test_depth_and_width_are_no_limit():
+    assert read_page("<div>" * 100_000 + "<p>" * 100_000 + "end", Element.text) == "end"
     assert [element.text() for element in find("div > b", "<div>" * 50_000 + "<b>deep")] == ["deep"]
 
 
@@ -68,4 +69,5 @@ TAGS = [f"<{slash}{tag}>" for tag in "table thead tr td caption ul li p a b br d
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from([*TAGS, "x", "y"]), max_size=30))
 def test_no_order_of_tags_loses_text(pieces):
-    assert "".join(Page("".join(pieces)).root.text().split()) == "".join(piece for piece in pieces if piece not in TAGS)
+    text = read_page("".join(pieces), Element.text)
+    assert "".join(text.split()) == "".join(piece for piece in pieces if piece not in TAGS)

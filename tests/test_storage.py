@@ -136,6 +136,14 @@ def test_a_table_with_a_wrong_schema_is_refused(spark, tmp_path):
         Inputs(spark, str(tmp_path)).check_schema("failed_urls")
 
 
+def test_the_shared_folder_follows_the_session_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", f"{tmp_path}/")
+    assert shared_folder(session) == shared_folder(session)
+    assert shared_folder(session).startswith(f"file:{tmp_path}/")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
