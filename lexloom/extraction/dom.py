@@ -2,11 +2,12 @@
 
 Like a browser, it closes unclosed `p`, `li`, `td` and `tr`, implies `tbody`, decodes entities and sees nothing
 inside comments, scripts and styles. Unlike one, it doesn't move misplaced content out of tables or reopen
-unclosed formatting tags. Nothing recurses over the page, so depth is no limit.
+unclosed formatting tags. Nothing recurses over the page or climbs past an element twice, so depth is no limit.
 """
 
 import re
-from collections.abc import Callable, Container, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from html import entities, unescape
 from typing import Any
 
@@ -30,12 +31,12 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _CELLS = frozenset({"td", "th", "caption"})
 _SECTIONS = frozenset({"thead", "tbody", "tfoot"})
 _TABLE_PARTS = _CELLS | _SECTIONS | {"tr", "colgroup"}
-_BLOCKS = _TABLE_PARTS | frozenset(
+BLOCKS = _TABLE_PARTS | frozenset(
     "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table ul".split()
 )
 _TABLE_SCOPE = _CELLS | {"table"}
-_ITEM_SCOPE = _BLOCKS - {"address", "div", "p"}
+_ITEM_SCOPE = BLOCKS - {"address", "div", "p"}
 
 # For each part of a table: its proper parent, and the open elements that can stay open around it.
 _PARENTS = dict.fromkeys(_TABLE_PARTS, "table") | {"tr": "tbody", "td": "tr", "th": "tr"}
@@ -49,7 +50,7 @@ _SIBLINGS = {
 }
 
 # Marks among the pieces of text. A page can't contain them, as its NUL characters are dropped.
-_EDGE, _BREAK = "\0e", "\0b"
+EDGE, BREAK = "\0e", "\0b"
 _LINE_END = re.compile(r" ?(?:\0[eb] ?)+")
 
 
@@ -91,7 +92,9 @@ class Page:
         self.elements: list[Element] = []
         self.pieces: list[str] = []
         self.token_end = 0
+        self.verdicts: dict[Callable, dict[Element, bool]] = defaultdict(dict)
         self._current = Element(self, "", "", None)
+        self._open_by_tag: dict[str, list[Element]] = defaultdict(list, {"": [self._current]})
         for token in _TOKEN.finditer(html):
             text_start = self.token_end
             self._token_start, self.token_end = token.span()
@@ -114,19 +117,20 @@ class Page:
         if tag in _HOLDERS:
             if self._current.tag != _PARENTS[tag] and not self._make_room_in_table(tag):
                 return
-        elif tag in _BLOCKS:
+        elif tag in BLOCKS:
             if tag in _SIBLINGS:
                 self._close(*_SIBLINGS[tag])
-            if self._current.tag == "p" or self._current.tag not in _BLOCKS:
-                self._close(("p",), _BLOCKS)
-        elif tag == "a" and self._current.tag not in _BLOCKS:
-            self._close(("a",), _BLOCKS)
-        if tag in _BLOCKS or tag == "br":
-            self.pieces.append(_BREAK if tag == "br" else _EDGE)
+            if self._current.tag == "p" or self._current.tag not in BLOCKS:
+                self._close(("p",), BLOCKS)
+        elif tag == "a" and self._current.tag not in BLOCKS:
+            self._close(("a",), BLOCKS)
+        if tag in BLOCKS or tag == "br":
+            self.pieces.append(BREAK if tag == "br" else EDGE)
         parent = self._current
         parent.last_child = element = Element(self, tag, source, parent)
         if tag not in _VOID:
             self._current = element
+            self._open_by_tag[tag].append(element)
 
     def _end_tag(self, tag: str) -> None:
         if tag == self._current.tag:
@@ -135,9 +139,9 @@ class Page:
             self._close((tag,), ("table",))
         elif tag == "li":
             self._close((tag,), _TABLE_SCOPE | {"ul", "ol"})
-        elif not self._close((tag,), _TABLE_SCOPE if tag in _BLOCKS else _BLOCKS) and tag in ("p", "br"):
+        elif not self._close((tag,), _TABLE_SCOPE if tag in BLOCKS else BLOCKS) and tag in ("p", "br"):
             self._start_tag(tag)
-            self._close((tag,), _BLOCKS)
+            self._close((tag,), BLOCKS)
 
     def _make_room_in_table(self, tag: str) -> bool:
         """Close what a part of a table can't be inside, and open what it must be inside. False outside tables."""
@@ -147,13 +151,14 @@ class Page:
                 self._start_tag(_PARENTS[tag])
         return holder is not None
 
-    def _find_open(self, tags: Container[str], barriers: Container[str]) -> Element | None:
+    def _find_open(self, tags: Collection[str], barriers: Collection[str]) -> Element | None:
         element = self._current
-        while element and element.tag not in tags:
-            element = None if element.tag in barriers else element.parent
-        return element
+        if element.tag not in tags and element.tag not in barriers and any(map(self._open_by_tag.get, tags)):
+            stacks = filter(None, map(self._open_by_tag.get, (*tags, *barriers)))
+            element = max((stack[-1] for stack in stacks), key=lambda innermost: innermost.starts)
+        return element if element.tag in tags else None
 
-    def _close(self, tags: Container[str], barriers: Container[str]) -> bool:
+    def _close(self, tags: Collection[str], barriers: Collection[str]) -> bool:
         if element := self._find_open(tags, barriers):
             self._close_inside(element.parent)
         return element is not None
@@ -162,8 +167,9 @@ class Page:
         while (element := self._current) is not ancestor:
             element.ends = (len(self.elements), len(self.pieces), self._token_start)
             element.last_child = None
-            if element.tag in _BLOCKS:
-                self.pieces.append(_EDGE)
+            self._open_by_tag[element.tag].pop()
+            if element.tag in BLOCKS:
+                self.pieces.append(EDGE)
             self._current = element.parent
 
 
@@ -171,8 +177,9 @@ def read_page(html: str, read: Callable[[Element], Any]) -> Any:
     """What `read` takes from the document."""
     page = Page(html)
     values = read(page.elements[0])
-    # Without this cycle the page is freed at once, instead of keeping the garbage collector busy.
+    # Without these cycles the page is freed at once, instead of keeping the garbage collector busy.
     page.elements.clear()
+    page.verdicts.clear()
     return values
 
 
@@ -215,16 +222,26 @@ def _matcher(words: list[str]) -> tuple[str | None, Callable[[Element], bool]]:
             or (counting and place(element) != int(wanted_place))
         ):
             return False
-        ancestor = element.parent
-        while outer and ancestor and not outer(ancestor):
-            ancestor = None if direct else ancestor.parent
-        return ancestor is not None
+        return element.parent is not None and (outer is None or encloses(element.parent))
+
+    def encloses(element: Element) -> bool:
+        """Whether the outer steps match this parent or, for ' ', any element above it. Each is tried once."""
+        known, climbed = element.page.verdicts[outer], []
+        while element and element not in known:
+            climbed.append(element)
+            if outer(element):
+                known[element] = True
+            else:
+                element = None if direct else element.parent
+        verdict = known.get(element, False)
+        known.update(dict.fromkeys(climbed, verdict))
+        return verdict
 
     return tag, matches
 
 
 def _line_feeds(marks: re.Match) -> str:
-    return "\n" * (marks[0].count(_BREAK) + marks[0].lstrip().startswith(_EDGE))
+    return "\n" * (marks[0].count(BREAK) + marks[0].lstrip().startswith(EDGE))
 
 
 def _attribute_entity(entity: re.Match) -> str:

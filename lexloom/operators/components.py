@@ -7,6 +7,7 @@ and merge everything that is connected within their own partition.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from lexloom.session import checkpoint, send_with_tasks
 
 send_with_tasks(__name__)
 
+# How many Arrow batches of edges a task merges at a time.
+_BATCHES_IN_MEMORY = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected `source`-`target` edges with its `component`, which is one of its members."""
@@ -34,6 +38,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def components_by_smallest(edges: DataFrame) -> DataFrame:
+    """As `connected_components`, but each `component` is named after its smallest member."""
+    members = connected_components(edges)
+    smallest = members.groupBy("component").agg(F.min("node").alias("smallest"))
+    return skew_join(members, smallest, ["component"]).selectExpr("node", "smallest AS component")
+
+
+def merge_roots(roots: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
+    """Add edges to a task's forest, in which `roots[node]` is the lowest node connected to `node`."""
+    while not np.array_equal(one := roots[sources], other := roots[targets]):
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots[:] = jumped
+
+
 def _merge_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with its `roots`: one from each partition that holds an edge of it."""
     ranked = edges.selectExpr(
@@ -47,19 +66,17 @@ def _merge_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map each node of one partition to the lowest-ranked node that the partition's edges connect it to."""
-    if not (batches := list(batches)):
-        return
-    edges = pa.Table.from_batches(batches)
+    while in_memory := list(islice(batches, _BATCHES_IN_MEMORY)):
+        yield _roots_of(pa.Table.from_batches(in_memory))
+
+
+def _roots_of(edges: pa.Table) -> pa.RecordBatch:
+    """Map each node to the lowest-ranked node that these edges connect it to."""
     ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).combine_chunks().dictionary_encode()
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[ends.indices] = np.concatenate([edges["source_rank"], edges["target_rank"]])
     by_rank = np.argsort(ranks)
-    sources, targets = np.split(np.argsort(by_rank)[ends.indices], 2)
     roots = np.arange(len(by_rank))
-    while not np.array_equal(one := roots[sources], other := roots[targets]):
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
+    merge_roots(roots, *np.split(np.argsort(by_rank)[ends.indices], 2))
     nodes = ends.dictionary.take(by_rank)
-    yield pa.record_batch([nodes, nodes.take(roots)], names=["node", "root"])
+    return pa.record_batch([nodes, nodes.take(roots)], names=["node", "root"])

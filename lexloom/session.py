@@ -1,5 +1,7 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import threading
@@ -52,7 +54,7 @@ def send_with_tasks(*module_names: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python exits.
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _shared_folder_lock:
@@ -63,7 +65,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif in_use is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="lexloom-"))
+            own_folder = tempfile.mkdtemp(prefix="lexloom-")
+            atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+            context.setCheckpointDir(own_folder)
         return context.getCheckpointDir()
 
 
@@ -78,6 +82,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` as Parquet in the shared folder and read them back, in no particular order.
+
+    Unlike a checkpoint, the copy can be read column by column, and plans see its true size instead of an estimate.
+    Loops need that: an estimate is squared by every self-join, until planning takes longer than the work.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for all items at once, so that one job's last tasks don't leave the cluster idle.
 

@@ -1,6 +1,8 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,15 +33,22 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file that doesn't exist yet. It appears with all of its text or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}" if text else path
-    system, location = _locate(spark, draft)
+@contextmanager
+def create(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]]:
+    """Create a file that doesn't exist yet, and give a function that appends to it."""
+    system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        yield stream.write
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that doesn't exist yet. It appears with all of its text or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}" if text else path
+    with create(spark, draft) as write:
+        write(text.encode())
     if draft != path:
         rename(spark, draft, path)
 
