@@ -62,7 +62,8 @@ class LanguageProfiles:
         profile = grams[np.argsort(-counts, kind="stable")[: self.size]]
         rows = np.searchsorted(self.grams, profile)
         rows[self.grams.take(rows, mode="clip") != profile] = len(self.grams)
-        distances = np.abs(self.ranks[rows].T - np.arange(len(profile))).sum(axis=1)
+        ranks = self.ranks[rows].T
+        distances = np.where(ranks < self.size, np.abs(ranks - np.arange(len(profile))), self.size).sum(axis=1)
         return self.languages[distances.argmin()], 1 - distances.min() / (self.size * len(profile))
 
 

@@ -75,9 +75,12 @@ class RuleIndex:
             lengths = F.length(rule).alias("length"), F.length(suffix).alias("host_length")
             return F.struct(*lengths, rule.alias("rule"), self.digest(rule).alias("digest"))
 
-        suffixes = F.transform(F.lit(self.label_counts), lambda n: F.call_function("substring_index", host, F.lit("."), n))
-        starts = F.transform(F.filter(F.lit(self.path_lengths), lambda n: n <= F.length(path)), lambda n: F.left(path, n))
-        rules = F.transform(F.array_distinct(suffixes), lambda suffix: F.transform(starts, lambda start: spell(suffix, start)))
+        def last_labels(count: Column) -> Column:
+            return F.call_function("substring_index", host, F.lit("."), -count)
+
+        suffixes = F.array_distinct(F.transform(F.lit(self.label_counts), last_labels))
+        lengths = F.filter(F.lit(self.path_lengths), lambda length: length <= F.length(path))
+        rules = F.transform(suffixes, lambda suffix: F.transform(lengths, lambda n: spell(suffix, F.left(path, n))))
         return F.sort_array(F.flatten(rules), asc=False)
 
 
