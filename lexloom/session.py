@@ -6,8 +6,9 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -36,6 +37,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _shared_folder_lock = threading.Lock()
 
 
@@ -87,9 +90,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy can be read column by column, and plans see its true size instead of an estimate.
     Loops need that: an estimate is squared by every self-join, until planning takes longer than the work.
+    The shuffle files behind the copy are freed at once, so a job of many steps needs disk only for its largest.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder, compression="zstd")
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -108,3 +113,16 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run different steps at once, as `concurrently` does."""
     return concurrently(spark, lambda step: step(), steps)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Otherwise shuffle files stay until a garbage collection happens to run. A session's own choice is respected."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
