@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.llm.batches import offsets_of
+from lexloom.llm.rows import computed_once, wrap
 from lexloom.llm.shingles import shingle_set
 from lexloom.llm.signature_tree import link_sets
 from lexloom.operators.components import components_by_smallest, connected_components
@@ -32,6 +33,8 @@ send_with_tasks(__name__)
 
 # A smaller set takes this much room in a block, which bounds the number of sets in it.
 _LEAST_LOAD = 1024
+# The columns that tell texts apart.
+_DIGEST = ["high", "low"]
 
 
 def group_similar(documents: DataFrame, width: int = 5, percent: int = 80, block_tokens: int = 1 << 20) -> DataFrame:
@@ -39,59 +42,65 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80, block
 
     Two documents link if the sets of `width`-word shingles of their whole `text` intersect in at least `percent` % of
     their union; see `shingle_set`. A document without words links to nothing. Rows without an id are ignored, and an
-    id that is repeated stands for its greatest text. A task holds about twice `block_tokens` tokens at a time.
+    id with several texts stands for the one with the highest digest. A task holds about twice `block_tokens` tokens.
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("The similarity must be from 1 to 100 percent, and a shingle needs a word.")
-    screened = materialize(_screen(documents, width, percent))
-    sets = materialize(_shared_tokens(screened.where("size(tokens) > 0"), percent))
-    likely = materialize(connected_components(materialize(_link(_likely_meetings(sets, block_tokens), sets, percent))))
-    remaining = materialize(_link(_remaining_meetings(sets, likely, percent, block_tokens), sets, percent))
-    components = components_by_smallest(remaining.union(likely.where("node != component"))).toDF("id", "component")
-
-    originals = screened.where("id = original").select("id", "size").join(components, "id", "left")
-    described = skew_join(screened.select("id", "original"), originals.withColumnRenamed("id", "original"), ["original"])
-    return described.selectExpr(
-        "id AS doc_id", "size AS n_shingles", "IF(size = 0, id, coalesce(component, original)) AS component_id"
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("id"), "text").where("id IS NOT NULL")
+    texts = rows.withColumn("digest", computed_once(_digest("text"))).select("id", "text", "digest.*")
+    members = materialize(_members(texts, _isolated(texts, width, percent)))
+
+    unsettled = materialize(members.where("id = original AND size IS NULL").select("id"))
+    fetched = rows.join(unsettled, "id", "semi").groupBy("id").agg(F.max_by("text", _digest("text")).alias("text"))
+    shingled = fetched.select("id", shingle_set("text", width).alias("tokens"))
+    candidates = materialize(shingled.withColumn("size", F.size("tokens").cast("bigint")))
+
+    sets = materialize(_shared_tokens(candidates, percent))
+    likely = materialize(connected_components(_link(_likely_meetings(sets, block_tokens), sets, percent)))
+    remaining = _link(_remaining_meetings(sets, likely, percent, block_tokens), sets, percent)
+    components = components_by_smallest(remaining.union(likely.where("node != component"))).toDF("original", "component")
+
+    compared = candidates.selectExpr("id AS original", "size AS compared_size").join(components, "original", "left")
+    return skew_join(members, compared, ["original"], "left").selectExpr(
+        "id AS doc_id",
+        "coalesce(compared_size, size) AS n_shingles",
+        "IF(compared_size = 0, id, coalesce(component, original)) AS component_id",
     )
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The one row with the smallest `doc_id` of each group of `group_similar`, with all its columns."""
     firsts = group_similar(documents, width, percent).where("doc_id = component_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "semi")
-    one_each = rows.groupBy("doc_id").agg(F.max_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
-    return one_each.select("row.*")
+    rows = wrap(documents, doc_id=F.col("doc_id")).join(firsts, "doc_id", "semi")
+    return rows.groupBy("doc_id").agg(F.max_by("row", _digest("row.text")).alias("row")).select("row.*")
 
 
-def _screen(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each `id` with its `original`, the first with its text. That has a `size`, and `tokens` unless it is isolated.
+def _digest(text: str) -> Column:
+    """120 bits of the text's SHA-256 as two numbers, which Spark aggregates much faster than a string."""
+    digits = F.sha2(F.coalesce(text, F.lit("")), 256)
+    return F.struct(*(F.conv(digits.substr(at, 15), 16, 10).cast("bigint").alias(n) for n, at in zip(_DIGEST, (1, 16))))
 
-    The texts are shuffled once, by id, and every step here reads them from that shuffle.
-    """
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = rows.where("id IS NOT NULL").repartition("id").groupBy("id").agg(F.max("text").alias("text"))
-    digests = texts.select("id", F.unhex(F.sha2("text", 256)).alias("digest"))
-    copies = skew_join(digests, digests.groupBy("digest").agg(F.min("id").alias("original")), ["digest"])
-    known = texts.join(copies.drop("digest"), "id")
 
-    isolated = _isolated(known.where("id = original").select("id", shingle_set("text", width).alias("tokens")), percent)
-    open_text = F.when(F.expr("id = original AND size IS NULL"), F.col("text"))
-    sets = known.join(isolated, "id", "left").withColumn("tokens", shingle_set(open_text, width))
-    return sets.selectExpr("id", "original", "bigint(coalesce(size, size(tokens))) AS size", "tokens")
+def _members(texts: DataFrame, isolated: DataFrame) -> DataFrame:
+    """Each `id` with its `original`, the first id with the same text, and with that text's `size` if it is isolated."""
+    digests = texts.groupBy("id").agg(F.max(F.struct(*_DIGEST)).alias("digest")).select("id", "digest.*")
+    known = digests.unionByName(isolated, allowMissingColumns=True).groupBy(*_DIGEST)
+    return skew_join(digests, known.agg(F.min("id").alias("original"), F.max("size").alias("size")), _DIGEST).drop(*_DIGEST)
 
 
-def _isolated(sets: DataFrame, percent: int) -> DataFrame:
-    """The `id` and `size` of sets that provably have too many tokens of their own to link with any other.
+def _isolated(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The digest and `size` of the texts that provably have too many tokens of their own to link with any other.
 
     The proof needs only a lower bound, so tokens are counted in one range of hashes, wide enough to settle a set that
-    is mostly its own. A set that isn't settled goes on to the exact count.
+    is mostly its own. A set that isn't settled goes on to the exact count. Texts are shingled where they are read.
     """
     share = min(1.0, 1.75 * (100 - percent) / 100)
-    tokens = sets.selectExpr("id", "size(tokens) AS size", "explode_outer(tokens) AS token")
-    holders = tokens.where(f"(token & 1023) < {share * 1024}").groupBy("token")
-    own = holders.agg(F.min("id").alias("id"), F.max("size").alias("size"), F.count("*").alias("n")).where("n = 1")
-    return own.groupBy("id", "size").count().where(f"100 * (size - count) < {percent}L * size").drop("count")
+    sets = texts.select(*_DIGEST, shingle_set("text", width).alias("tokens"))
+    tokens = sets.selectExpr(*_DIGEST, "size(tokens) AS size", "explode_outer(tokens) AS token")
+    holders = tokens.where(f"(token & 1023) < {round(share * 1024)}").groupBy("token")
+    owners = holders.agg(F.min("high").alias("lowest"), *(F.max(name).alias(name) for name in (*_DIGEST, "size")))
+    own_tokens = owners.where("lowest = high").groupBy(*_DIGEST, "size").count()
+    return own_tokens.where(f"100 * (size - count) < {percent}L * size").drop("count")
 
 
 def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -86,5 +87,5 @@ def test_one_whole_row_of_each_group_stays(spark):
     text = " ".join(prose(0, 100))
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (7, None), (8, None), (9, "a"), (9, "b"), (None, "c")]
     documents = frame(spark, TEXTS, rows).selectExpr("*", "1 AS id", "2 AS row", "3 AS component_id")
-    kept = [(2, f"{text} more"), (7, None), (8, None), (9, "b")]
+    kept = [(2, f"{text} more"), (7, None), (8, None), (9, max("ab", key=lambda text: sha256(text.encode()).digest()))]
     assert tuples(jaccard_join.drop_near_duplicates(documents)) == [(*row, 1, 2, 3) for row in kept]
