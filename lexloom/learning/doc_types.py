@@ -1,24 +1,22 @@
 """Predicting a law's type from its title and issuer.
 
-The model is naive Bayes. Training is a single aggregation of whole-number counts, so it scales like any
-`groupBy` and doesn't depend on how the rows are partitioned.
+The model is naive Bayes, kept as a table with one row per token and type, so there may be any number of either.
+Weights are whole numbers, which makes sums, and so predictions, independent of how the rows are partitioned.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.analytics.corpus import current_laws
 from lexloom.functions.text import fold_filled, is_filled, words
 from lexloom.learning.models import ModelStore
+from lexloom.operators.joins import skew_join
 from lexloom.session import checkpoint
 
-# The model holds one weight per type and feature. Real types are a few dozen; rarer ones are typing errors.
-_MAX_TYPES = 256
-_FEATURES = 1 << 15
+# What is added to the count of each token, and to a type's count of all tokens.
+_SMOOTHING, _TOTAL_SMOOTHING = 0.05, 1600
+# Weights are natural logarithms times this.
+_SCALE = 1_000_000
 
 
 def fill_in_types(records: DataFrame, models: ModelStore) -> DataFrame:
@@ -28,14 +26,14 @@ def fill_in_types(records: DataFrame, models: ModelStore) -> DataFrame:
     training type. Without any training law there is no model and the predictions are null.
     """
     laws = checkpoint(examples(records))
-    types = train(laws.where("split = 'train'"), models)
-    if not types:
+    commonest = train(laws.where("split = 'train'"), models)
+    if commonest is None:
         return laws.drop("tokens").selectExpr("*", "string(NULL) AS predicted_type", "double(NULL) AS confidence")
-    predictions = predict(laws, models)
+    predictions = checkpoint(predict(laws, models))
     scores = predictions.where("split = 'test'").agg(
         F.count("*").alias("test_laws"),
         F.expr("avg(int(predicted_type = doc_type)) AS accuracy"),
-        F.avg((F.col("doc_type") == types[0]).cast("int")).alias("baseline_accuracy"),
+        F.avg((F.col("doc_type") == commonest).cast("int")).alias("baseline_accuracy"),
     )
     models.record_scores(scores.first().asDict())
     return predictions
@@ -67,20 +65,40 @@ def examples(records: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame, models: ModelStore) -> list[str]:
-    """Fit and save a model on rows of `examples`. Returns the types that it knows, the commonest first."""
-    commonest = labelled.groupBy("doc_type").count().orderBy(F.desc("count"), "doc_type").take(_MAX_TYPES)
-    types = [row.doc_type for row in commonest]
-    if types:
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-        indexed = labelled.withColumn("label", F.array_position(F.lit(types), F.col("doc_type")) - 1)
-        classifier = NaiveBayes(smoothing=0.05).fit(hashing.transform(indexed.where("label >= 0")))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-        models.save(PipelineModel([hashing, classifier, naming]))
-    return types
+def train(labelled: DataFrame, models: ModelStore) -> str | None:
+    """Fit and save a model on all these rows of `examples`. Returns their commonest type, or None without any.
+
+    A row of the model has the type's `prior`, what any token costs the type (`miss`), and what this `token` gains.
+    """
+    tokenized = labelled.select("doc_type", F.array_distinct("tokens").alias("tokens"))
+    types = tokenized.groupBy("doc_type").agg(F.count("*").alias("laws"), F.sum(F.size("tokens")).alias("total"))
+    commonest = types.orderBy(F.desc("laws"), "doc_type").first()
+    if commonest is None:
+        return None
+    counts = tokenized.select("doc_type", F.explode("tokens").alias("token")).groupBy("doc_type", "token").count()
+    # Every law is given the empty token, so the commonest type is considered even without any evidence.
+    fallback = labelled.sparkSession.range(1).select(F.lit(commonest.doc_type), F.lit(""), F.lit(0))
+    weights = skew_join(counts.union(fallback), types, ["doc_type"]).selectExpr(
+        "token",
+        "doc_type AS candidate",
+        f"bigint({_SCALE} * ln(laws)) AS prior",
+        f"bigint({_SCALE} * ln({_SMOOTHING}D / (total + {_TOTAL_SMOOTHING}))) AS miss",
+        f"bigint({_SCALE} * ln(1 + count / {_SMOOTHING}D)) AS gain",
+    )
+    models.save_table(weights)
+    return commonest.doc_type
 
 
 def predict(laws: DataFrame, models: ModelStore) -> DataFrame:
-    """The saved model's `predicted_type` and `confidence` for rows of `examples`."""
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return models.load().transform(laws).select("item_id", "split", "doc_type", "predicted_type", confidence)
+    """The saved model's `predicted_type` for rows of `examples`, among the types that share a token with each.
+
+    `confidence` is its probability among those.
+    """
+    law = ["item_id", "split", "doc_type"]
+    distinct = laws.withColumn("tokens", F.array_distinct("tokens")).repartition("item_id")
+    tokens = distinct.selectExpr(*law, "size(tokens) AS length", "explode(array_append(tokens, '')) AS token")
+    evidence = skew_join(tokens, models.load_table(), ["token"]).groupBy(*law, "candidate")
+    scored = evidence.agg(F.expr("max(prior + length * miss) + sum(gain) AS score"))
+    ranked = scored.groupBy(*law).agg(F.expr("sort_array(collect_list(struct(score, candidate)), false) AS ranked"))
+    odds = f"aggregate(ranked, 0D, (total, rival) -> total + exp((rival.score - ranked[0].score) / {_SCALE}))"
+    return ranked.selectExpr(*law, "ranked[0].candidate AS predicted_type", f"1 / {odds} AS confidence")

@@ -6,8 +6,8 @@ Three kinds of clue are learned from the linked relations, each as the share of
 - 'nearby': this type of relation often points so many places back or ahead in the region's series of ids;
 - 'mirrored': the target states the inverse relation, and such statements are usually made by both sides.
 
-A candidate's score is that of its best clue. The best candidates overall are therefore at the head of the
-clues' ranked lists, and no law is ever compared with all the others.
+A candidate's score is that of its best clue, and ties go to the earlier law. The best candidates overall are
+therefore the first that each clue's ranked list offers, and no law is ever compared with all the others.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from lexloom.operators.dedup import top_rows
 from lexloom.operators.joins import skew_join, union_all
 from lexloom.operators.ordering import OrderedGroups, number_rows
 from lexloom.operators.unnest import count_up_to
-from lexloom.session import checkpoint
+from lexloom.session import checkpoint, materialize
 
 _SLOT = ["item_id", "relation_type"]
 _LINK = [*_SLOT, "relation_item_id"]
@@ -55,14 +55,15 @@ def _suggest(slots: DataFrame, linked: DataFrame, records: DataFrame, places: in
     known = checkpoint(skew_join(with_source, targets, ["relation_item_id"], "left"))
     open_slots = checkpoint(skew_join(_with_depth(slots, known, places), sources, ["item_id"], "left"))
 
-    listed = _listed_candidates(open_slots, _ranked_clues(known), targets)
+    clues = materialize(_ranked_clues(known))
+    listed = _popular_candidates(open_slots, clues).unionByName(_nearby_candidates(open_slots, clues, sources))
     mirrored = skew_join(_mirrored_candidates(known), open_slots.select(*_SLOT), _SLOT, "semi")
     candidates = listed.unionByName(mirrored).where("item_id <> relation_item_id")
     unlinked = skew_join(candidates, known.select(*_LINK), _LINK, "anti")
     best = unlinked.groupBy(*_LINK).agg(F.expr("max(struct(score, clue)) AS best")).select(*_LINK, "best.*")
-    names = laws.selectExpr("item_id AS relation_item_id", "doc_code", "title")
+    names = laws.selectExpr("item_id AS relation_item_id", "serial", "doc_code", "title")
     collected = skew_join(best, names, ["relation_item_id"])
-    ranked = top_rows(collected, _SLOT, [F.desc("score"), "relation_item_id"], places)
+    ranked = top_rows(collected, _SLOT, [F.desc("score"), "serial"], places)
     return ranked.select(*_SLOT, "place", "relation_item_id", "score", "clue", "doc_code", "title")
 
 
@@ -74,32 +75,49 @@ def _with_depth(slots: DataFrame, known: DataFrame, places: int) -> DataFrame:
 
 
 def _ranked_clues(known: DataFrame) -> DataFrame:
-    """The model: per context, the popular targets or the usual steps, each with its `score` and `rank`."""
+    """The model: per context, the popular targets or the usual steps, each with its `score` and `rank`.
+
+    The `step` to a popular target is counted from the beginning of the series.
+    """
     observations = known.selectExpr(
         "relation_type",
-        """stack(2, 'popular', region, nvl2(target_serial, relation_item_id, NULL), NULL,
+        """stack(2, 'popular', region, nvl2(target_serial, relation_item_id, NULL), target_serial,
                     'nearby', NULL, NULL, IF(region = target_region, target_serial - serial, NULL))
            AS (clue, region, relation_item_id, step)""",
     )
     counts = observations.groupBy(*_CONTEXT, "relation_item_id", "step").count()
     totals = observations.groupBy(*_CONTEXT).agg(F.count("*").alias("total"))
-    useful = skew_join(counts.where("relation_item_id IS NOT NULL OR step IS NOT NULL"), totals, _CONTEXT)
+    useful = skew_join(counts.where("step IS NOT NULL"), totals, _CONTEXT)
     scored = useful.withColumn("score", F.expr(f"count / (total + {_PRIOR_LINKS})"))
-    ordered = OrderedGroups.sort(scored, _CONTEXT, [F.desc("count"), "relation_item_id", "step"])
+    ordered = OrderedGroups.sort(scored, _CONTEXT, [F.desc("count"), "step"])
     return ordered.with_running_total("rank", F.lit(1)).rows()
 
 
-def _listed_candidates(open_slots: DataFrame, clues: DataFrame, targets: DataFrame) -> DataFrame:
-    contexts = "stack(2, 'popular', region, 'nearby', NULL) AS (clue, region)"
-    lists = open_slots.selectExpr(*_SLOT, "serial", "depth", "region AS target_region", contexts)
-    entries = skew_join(count_up_to(lists, "depth", "rank"), clues, [*_CONTEXT, "rank"])
-    stepped = skew_join(
-        entries.withColumn("target_serial", F.expr("serial + step")),
-        targets.withColumnRenamed("relation_item_id", "neighbour"),
-        ["target_region", "target_serial"],
-        "left",
-    )
-    return stepped.selectExpr(*_SLOT, "coalesce(relation_item_id, neighbour) AS relation_item_id", "score", "clue")
+def _popular_candidates(open_slots: DataFrame, clues: DataFrame) -> DataFrame:
+    ranks = count_up_to(open_slots, "depth", "rank").withColumn("clue", F.lit("popular"))
+    return skew_join(ranks, clues, [*_CONTEXT, "rank"]).select(*_LINK, "score", "clue")
+
+
+def _nearby_candidates(open_slots: DataFrame, clues: DataFrame, laws: DataFrame) -> DataFrame:
+    """At least the first `depth` laws that the ranked steps lead to from each slot. Steps out of its region don't count.
+
+    A slot reads ever further until it has them or the list ends. Once that would be more steps than the region has
+    laws, it looks up the step to each of those instead.
+    """
+    steps = clues.where("clue = 'nearby'").select("relation_type", "step", "rank", "score", "clue")
+    regions = laws.groupBy("region").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    waiting = skew_join(open_slots.where("serial IS NOT NULL"), regions, ["region"]).withColumn("reach", F.col("depth"))
+    found = []
+    while not found or not waiting.isEmpty():
+        waiting = waiting.withColumn("reach", F.expr("least(4 * reach, size)"))
+        by_law = count_up_to(waiting.where("reach = size"), "size", "n").selectExpr("*", "first + n - 1 - serial AS step")
+        by_rank = count_up_to(waiting.where("reach < size"), "reach", "rank")
+        read = union_all(skew_join(rows, steps, ["relation_type", on]) for rows, on in ((by_law, "step"), (by_rank, "rank")))
+        read = materialize(read.withColumn("lands", F.expr("serial + step - first BETWEEN 0 AND size - 1")))
+        found.append(read.where("lands").selectExpr(*_SLOT, "serial + step AS serial", "score", "clue"))
+        wanting = F.expr("reach < size AND count(*) = reach AND count_if(lands) < depth").alias("wanting")
+        waiting = read.groupBy(*waiting.columns).agg(wanting).where("wanting").drop("wanting")
+    return skew_join(union_all(found), laws.selectExpr("item_id AS relation_item_id", "serial"), ["serial"]).drop("serial")
 
 
 def _mirrored_candidates(known: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import logging
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
 from lexloom.sources import files
 from lexloom.sources.versioned import VersionedFolder
@@ -21,6 +22,14 @@ class ModelStore(VersionedFolder):
     def load(self) -> PipelineModel:
         return PipelineModel.read().session(self.spark).load(f"{self._current()}/model")
 
+    def save_table(self, weights: DataFrame) -> None:
+        """Save a model that is a table, and so may be of any size."""
+        with self.new_version() as folder:
+            weights.write.parquet(f"{folder}/model")
+
+    def load_table(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self._current()}/model")
+
     def record_scores(self, scores: dict[str, float | None]) -> None:
         """Log how the current model did on held-out rows, and keep the figures beside it."""
         files.write_text(self.spark, f"{self._current()}/scores.json", json.dumps(scores))

@@ -2,19 +2,22 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.analytics.corpus import current_directives, current_laws
 from lexloom.functions.text import fold, is_filled, words
+from lexloom.operators.dedup import top_rows
+from lexloom.operators.joins import skew_join
 from lexloom.session import checkpoint
 
 # The names of document types. A title that opens with one says nothing about its subject by it.
 _TYPE_NAMES = "quyết định|nghị quyết|nghị định|chỉ thị|thông tư|thông báo|công văn|công điện|luật"
 
-_VOCABULARY = 20_000
+# Every usable word is hashed to one of so many features, which fixes the size of the centres.
+_FEATURES = 1 << 15
 _LABEL_WORDS = 5
 
 
@@ -32,34 +35,30 @@ def assign_topics(documents: DataFrame, topics: int = 24, max_share: float = 0.5
     word has no topic.
     """
     subject = F.regexp_replace(fold("title"), f"^(?:{_TYPE_NAMES}) ", "")
-    worded = checkpoint(documents.withColumn("words", F.array_distinct(words(subject))))
-    vocabulary, weights = _vocabulary(worded, max_share)
-    no_topic = [*documents.columns, "int(NULL) AS topic_id", "string(NULL) AS topic_label"]
-    if not vocabulary:
-        return worded.selectExpr(*no_topic)
+    numbered = checkpoint(documents.withColumn("document", F.monotonically_increasing_id()))
+    uses = numbered.select("document", F.explode(F.array_distinct(words(subject))).alias("word"))
+    total = numbered.count()
+    usable = uses.groupBy("word").count().where(F.col("count").between(2, max_share * total))
+    worded = skew_join(uses, usable, ["word"]).groupBy("document").agg(F.collect_list("word").alias("words"))
+    hashed = checkpoint(HashingTF(inputCol="words", outputCol="hashed", numFeatures=_FEATURES).transform(worded))
+    if hashed.isEmpty():
+        return documents.selectExpr("*", "int(NULL) AS topic_id", "string(NULL) AS topic_label")
 
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    weighting = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
-    counted, has_words = counting.transform(worded), F.size(F.unwrap_udt("counts")["values"]) > 0
-    vectors = weighting.transform(counted.where(has_words))
+    # The frequencies are counted among the titles with usable words, and rescaled to all so that no weight is 0.
+    counted = IDF(inputCol="hashed").fit(hashed)
+    rarity = Vectors.dense(counted.idf.toArray() + np.log((total + 2) / (counted.numDocs + 1)))
+    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="hashed", outputCol="features").transform(hashed)
     model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic_id", tol=1e-3, seed=seed).fit(vectors)
-    labels = _labels(np.array(model.clusterCenters()), vocabulary)
-    assigned = model.transform(vectors).withColumn("topic_label", F.get(F.lit(labels), "topic_id"))
-    unassigned = counted.where(~has_words).selectExpr(*no_topic)
-    return assigned.select(*unassigned.columns).union(unassigned)
+    assigned = checkpoint(model.transform(vectors).select("document", "words", "topic_id"))
+    # There is one label for each of the `topics`.
+    labelled = assigned.drop("words").join(F.broadcast(_labels(assigned)), "topic_id")
+    return numbered.join(labelled, "document", "left").drop("document")
 
 
-def _vocabulary(worded: DataFrame, max_share: float) -> tuple[list[str], np.ndarray]:
-    """The commonest words that can tell titles apart, and their inverse document frequencies."""
-    total = worded.count()
-    counts = worded.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = counts.where(F.col("count").between(2, max_share * total))
-    commonest = usable.orderBy(F.desc("count"), "word").take(_VOCABULARY)
-    return [word for word, _ in commonest], np.log([(total + 1) / count for _, count in commonest])
-
-
-def _labels(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each topic, the words that weigh much in it and little in the others."""
-    telling = centres**2 / np.maximum(centres.sum(axis=0), np.finfo(float).tiny)
-    leading = np.argsort(-telling, kind="stable")[:, :_LABEL_WORDS]
-    return [", ".join(vocabulary[word] for word in top if weights[word] > 0) for top, weights in zip(leading, telling)]
+def _labels(assigned: DataFrame) -> DataFrame:
+    """For each topic, the words that are frequent in it and rare in the others."""
+    counts = assigned.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word").count()
+    telling = counts.withColumn("telling", F.expr("count * (count / sum(count) OVER (PARTITION BY word))"))
+    leading = top_rows(telling, ["topic_id"], [F.desc("telling"), "word"], _LABEL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
+    return leading.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("topic_label"))

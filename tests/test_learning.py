@@ -7,10 +7,15 @@ import pytest
 
 from lexloom.learning import doc_types, link_suggestions, retries, topics
 from lexloom.learning.models import ModelStore
+from lexloom.session import concurrently
 from tests.made_up import attempt, law, relation
 from tests.support import dicts, frame, read_rows, tuples
 
 
+def word(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
 @pytest.fixture
 def models(spark, tmp_path):
     return ModelStore(spark, str(tmp_path / "models"))
@@ -44,6 +49,12 @@ def test_types_with_no_or_one_training_law(spark, models):
     assert set(tuples(trained, "predicted_type", "confidence")) == {("x", 1.0)}
 
 
+def test_every_one_of_many_types_is_learned(spark, models):
+    rows = [law(n, f"{n}1", title=word(n % 300), doc_type=f"type {n % 300}") for n in range(900)]
+    found = tuples(doc_types.fill_in_types(frame(spark, "law_records", rows), models), "doc_type", "predicted_type")
+    assert set(found) == {(f"type {n}", f"type {n}") for n in range(300)}
+
+
 def test_recoveries_are_ranked_well_and_without_the_test_outcomes(spark, sample, models):
     log = read_rows(sample, "fetch_attempts")
     chances = retries.recovery_chances(frame(spark, "fetch_attempts", log), models)
@@ -86,6 +97,25 @@ def test_planted_topics_are_recovered(spark):
     assert all(set(row["topic_label"].split(", ")) <= set(subjects[number % 3]) for (_, number), row in found.items())
 
 
+def test_no_usable_word_is_too_rare_to_give_a_topic(spark):
+    documents = frame(spark, "title string", [(word(n // 2),) for n in range(42_000)])
+    assert topics.assign_topics(documents, topics=2).where("topic_label IS NOT NULL").count() == 42_000
+
+
+def test_few_suggestions_are_the_first_of_many_also_at_the_edge_of_a_region(spark):
+    regions = {n: "first" if n < 100 else "second" if n < 200 else "tiny" for n in range(203)}
+    records = [law(n, str(n), region_id=region) for n, region in regions.items()]
+    # Most links lead backwards, where a region's first law has no neighbours.
+    links = [(n, n - back) for n in range(60, 100) for back in range(1, 50)] + [(10, 10 + ahead) for ahead in range(1, 30)]
+    links += [(n, "-") for n in (0, 100, 102, 150, 200)]
+    relations = [relation(n, str(source), "Dẫn chiếu", str(target)) for n, (source, target) in enumerate(links)]
+
+    tables = frame(spark, "law_relations", relations), frame(spark, "law_records", records)
+    few, many = concurrently(spark, lambda places: tuples(link_suggestions.suggest_targets(*tables, places)), [5, 20])
+    assert few == [row for row in many if row[2] <= 5]
+    assert [row[3] for row in few if row[0] in ("100", "200")] == ["101", "102", "103", "104", "105", "201", "202"]
+
+
 def test_each_kind_of_clue_suggests_its_target(spark):
     records = [law(n, str(n), title=f"Law {n}") for n in range(1, 41)]
     links = [(n, "Căn cứ", target) for n in range(10, 30) for target in (1, 2)]
