@@ -139,16 +139,18 @@ def remapped(relations: DataFrame, records: DataFrame) -> DataFrame:
 def dossiers(records: DataFrame, relations: DataFrame, files: DataFrame) -> DataFrame:
     """One nested row per law: its files, its outgoing relations and the number of laws that refer to it.
 
-    Repeats are removed before anything is gathered, so a list is never larger than in the result. Incoming
-    links, of which a constitution has millions, are only counted.
+    Repeats and the rows of ids that aren't laws are removed before anything is gathered, so every list is one of
+    the result. Incoming links, of which a constitution has millions, are only counted.
     """
     laws = current_laws(records).select("item_id", "region_id", "doc_code", "title")
     distinct_links = links(relations).distinct()
     codes = laws.selectExpr("item_id AS relation_item_id", "doc_code AS target_code")
-    outgoing = skew_join(distinct_links, codes, ["relation_item_id"], "left")
+    attachments = files.where(all_filled("item_id", "download_url")).select("item_id", "download_url").distinct()
+    own_links, own_files = (skew_join(rows, laws, ["item_id"], "semi") for rows in (distinct_links, attachments))
+    outgoing = skew_join(own_links, codes, ["relation_item_id"], "left")
     parts = [
         laws.selectExpr("item_id", "struct(region_id, doc_code, title) AS law"),
-        files.where(all_filled("item_id", "download_url")).select("item_id", "download_url").distinct(),
+        own_files,
         outgoing.selectExpr("item_id", "struct(relation_type, relation_item_id, target_code) AS relation"),
         distinct_links.selectExpr("relation_item_id AS item_id", "item_id AS referrer").distinct(),
     ]

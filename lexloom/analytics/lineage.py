@@ -8,6 +8,7 @@ from lexloom.analytics.corpus import current_laws, edges, replacements
 from lexloom.functions.text import fold
 from lexloom.model import BASED_ON, CITES, EXPIRED, GUIDES, IN_FORCE
 from lexloom.operators.components import connected_components
+from lexloom.operators.cycles import strong_components
 from lexloom.operators.joins import skew_join
 from lexloom.operators.pagerank import page_rank
 from lexloom.operators.paths import distances_to_goals
@@ -40,6 +41,16 @@ def successors(relations: DataFrame) -> DataFrame:
     return reached.unionByName(stranded, allowMissingColumns=True).toDF("item_id", "current_item_id", "hops")
 
 
+def circles(relations: DataFrame) -> DataFrame:
+    """Each law in a group whose members all replace each other in the end, with those that it `replaces` directly."""
+    steps = checkpoint(replacements(relations))
+    members = checkpoint(strong_components(steps))
+    replaced = skew_join(steps, members.selectExpr("node AS source", "component"), ["source"])
+    within = skew_join(replaced, members.withColumnRenamed("node", "target"), ["target", "component"])
+    listed = within.groupBy("target", "component", "size").agg(F.sort_array(F.collect_list("source")))
+    return listed.toDF("item_id", "group_id", "group_size", "replaces")
+
+
 def expired_foundations(records: DataFrame, relations: DataFrame) -> DataFrame:
     """Each law in force that rests on an expired law, with the nearest such law and the number of links to it."""
     statuses = checkpoint(current_laws(records).select("item_id", fold("validity_status")).toDF("node", "status"))

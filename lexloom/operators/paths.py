@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.operators.joins import skew_join
-from lexloom.session import checkpoint
+from lexloom.session import materialize
 
 # Only a route that is circling in a cycle gets this long.
 _ENDLESS = 2**31
@@ -28,8 +28,8 @@ def distances_to_goals(edges: DataFrame, goals: DataFrame, nearest_only: bool =
         "source", "target", "1L AS hops", "is_goal IS NOT NULL AS arrived", "true AS is_new"
     )
     for exact_up_to in count(1):
-        routes = checkpoint(_nearest(routes) if nearest_only else _shortest(routes))
-        if routes.where("arrived AND is_new").isEmpty() or routes.where("NOT arrived").isEmpty():
+        routes = materialize(_nearest(routes) if nearest_only else _shortest(routes))
+        if not routes.selectExpr("any(arrived AND is_new) AND any(NOT arrived)").first()[0]:
             break
         routes = _extended(routes, settled_within=exact_up_to if nearest_only else 0)
     return routes.where("arrived").selectExpr("source", "target", "int(hops) AS hops")

@@ -79,6 +79,11 @@ def latest_replacement(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.successors(*_read(spark, folder, "law_relations"))
 
 
+def replacement_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of laws that replace each other in a circle, which means that some of their relations are wrong."""
+    return lineage.circles(*_read(spark, folder, "law_relations"))
+
+
 def expired_basis_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Laws in force that rest, directly or through other laws, on an expired legal basis."""
     return lineage.expired_foundations(*_read(spark, folder, "law_records", "law_relations"))

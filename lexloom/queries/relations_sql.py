@@ -167,6 +167,18 @@ FROM steps LEFT JOIN walks ON origin = replaced
 GROUP BY replaced, reached
 """
 
+REPLACEMENT_CYCLES = f"""
+WITH RECURSIVE steps AS (SELECT * FROM {_REPLACEMENTS}),
+reach(one, other) AS (
+    SELECT replacer, replaced FROM steps
+    UNION SELECT one, replaced FROM reach JOIN steps ON replacer = other),
+mutual AS (SELECT one, other FROM reach INTERSECT SELECT other, one FROM reach)
+SELECT one AS item_id, min(other) AS group_id, count(DISTINCT other) AS group_size,
+       list_sort(list_distinct(list(replaced))) AS replaces
+FROM mutual LEFT JOIN steps ON replacer = one AND replaced = other
+GROUP BY one
+"""
+
 EXPIRED_BASIS_IMPACT = f"""
 WITH RECURSIVE statuses AS (SELECT item_id AS id, {folded("validity_status")} AS status FROM {LAWS}),
 bases AS (SELECT item_id, relation_item_id FROM {_LINKS} WHERE relation_type = 'căn cứ'),

@@ -6,10 +6,11 @@ import pytest
 
 from lexloom.operators import components, paths
 from lexloom.operators.components import connected_components
+from lexloom.operators.cycles import strong_components
 from lexloom.operators.paths import distances_to_goals
-from lexloom.queries.relations import law_authority_rank
-from lexloom.session import checkpoint
-from tests.made_up import relation
+from lexloom.queries.relations import expired_basis_impact, latest_replacement, law_authority_rank, replacement_cycles
+from lexloom.session import checkpoint, concurrently, materialize
+from tests.made_up import law, relation
 from tests.support import dicts, frame, tuples, write_tables
 
 EDGES = "source bigint, target bigint"
@@ -31,10 +32,10 @@ def hops_from(start, neighbours):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """A list that grows by one for every pass of a graph algorithm."""
+    """A list that gets the result of every pass of a graph algorithm."""
     made = []
-    for module in (components, paths):
-        monkeypatch.setattr(module, "checkpoint", lambda rows: made.append(1) or checkpoint(rows))
+    monkeypatch.setattr(components, "checkpoint", lambda rows: made.append(kept := checkpoint(rows)) or kept)
+    monkeypatch.setattr(paths, "materialize", lambda rows: made.append(kept := materialize(rows)) or kept)
     return made
 
 
@@ -76,6 +77,47 @@ def test_distances_agree_with_breadth_first_search(spark, passes, nearest_only):
     assert len(passes) <= 16
 
 
+def test_a_ladder_that_needs_thirty_passes_keeps_a_small_size_estimate(spark, tmp_path, passes):
+    ladder = [(node, node + step) for node in range(60) for step in (1, 2) if node + step <= 60]
+    stated = [(source, kind, target) for source, target in ladder for kind in ("Bị thay thế", "Căn cứ")]
+    folder = write_tables(
+        tmp_path,
+        law_relations=[relation(n, str(source), kind, str(target)) for n, (source, kind, target) in enumerate(stated)],
+        law_records=[law(n, str(n), validity_status="Còn hiệu lực" if n < 60 else "Hết hiệu lực") for n in range(61)],
+    )
+    replaced, resting = concurrently(spark, lambda run: tuples(run(spark, folder)), [latest_replacement, expired_basis_impact])
+    hops = hops_from(60, {node: {source for source, target in ladder if target == node} for node in range(61)})
+    assert replaced == sorted((str(node), "60", hops[node]) for node in range(60))
+    assert resting == sorted((str(node), hops[node], "60") for node in range(60))
+    assert len(passes) >= 2 * 30
+    assert max(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) for rows in passes) < 100_000
+
+
+@pytest.mark.parametrize("edges_per_task", [1000, 60])
+def test_circles_agree_with_mutual_reach_whether_or_not_a_part_fits_in_a_task(spark, edges_per_task):
+    ring = [(100 + node, 100 + (node + 1) % 70) for node in range(70)]
+    edges = [edge for edge in {*ring, (100, 0), (200, 201), (201, 200), *random_edges(60, 85, seed=4)} if len(set(edge)) > 1]
+    successors = defaultdict(set)
+    for source, target in edges:
+        successors[source].add(target)
+    reach = {node: hops_from(node, successors) for edge in edges for node in edge}
+    groups = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
+    expected = sorted((node, min(group), len(group)) for node, group in groups.items() if len(group) > 1)
+    assert tuples(strong_components(frame(spark, EDGES, edges), edges_per_task)) == expected
+
+
+def test_replacement_cycles_join_circles_that_touch_and_leave_out_their_tails(spark, tmp_path):
+    stated = [("9", "10"), ("10", "9"), ("9", "3"), ("3", "4"), ("3", "4"), ("5", "9"), ("4", "6"), ("7", "7"), ("6", "-")]
+    rows = [relation(n, newer, "Thay thế", older) for n, (newer, older) in enumerate(stated)]
+    rows += [relation(20, "9", " BỊ thay thế", "4"), relation(21, "6", "Sửa đổi", "5")]
+    assert tuples(replacement_cycles(spark, write_tables(tmp_path, law_relations=rows))) == [
+        ("10", "10", 4, ["9"]),
+        ("3", "10", 4, ["4"]),
+        ("4", "10", 4, ["9"]),
+        ("9", "10", 4, ["10", "3"]),
+    ]
+
+
 def test_authority_solves_the_pagerank_equations(spark, tmp_path):
     # A hub that feeds a cycle is the slowest case to converge.
     edges = random_edges(40, 70, seed=3) + [(node, 50) for node in range(20)] + [(50, 51), (51, 50), (51, 52)]
