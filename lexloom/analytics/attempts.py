@@ -127,16 +127,19 @@ def hourly_health(attempts: DataFrame) -> DataFrame:
     )
 
 
-def retry_queue(attempts: DataFrame) -> DataFrame:
-    """The URLs whose latest try failed: since when they fail, and when to try again unless the tries are spent."""
+def failure_streaks(attempts: DataFrame) -> DataFrame:
+    """For each URL that ever failed: its `failures` since its last success, when those began, and when to try again.
+
+    Works on a stream, in update mode. Tasks reduce their own tries first, but a URL's distinct failures form one row.
+    """
     target = ["scope", "url"]
     tries = attempts.selectExpr(*target, "ok", "struct(attempted_at, attempt_id, attempt_no) AS moment")
-    successes = tries.where("ok").groupBy(*target).agg(F.max("moment").alias("last_success"))
-    failures = skew_join(tries.where("ok IS NOT TRUE").distinct(), successes, target, "left")
-    streaks = (
-        failures.where("last_success IS NULL OR moment > last_success")
-        .groupBy(*target)
-        .agg(F.count("*").alias("failures"), F.min("moment").alias("earliest"), F.max("moment").alias("latest"))
+    histories = tries.groupBy(*target).agg(
+        F.expr("max(IF(ok, moment, NULL)) AS last_success"), F.expr("collect_set(IF(ok, NULL, moment)) AS failed")
+    )
+    streak = F.expr("filter(failed, moment -> last_success IS NULL OR moment > last_success)")
+    streaks = histories.where("size(failed) > 0").withColumn("streak", streak).withColumns(
+        {"failures": F.size("streak").cast("bigint"), "earliest": F.array_min("streak"), "latest": F.array_max("streak")}
     )
     wait = f"IF(latest.attempt_no = {MAX_TRIES - 1}, {LAST_WAIT_SECONDS}L, {WAIT_SECONDS}L) * 1000000"
     return streaks.withColumn("exhausted", F.col("latest.attempt_no") >= MAX_TRIES).selectExpr(

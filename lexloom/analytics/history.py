@@ -49,18 +49,18 @@ def versions(records: DataFrame) -> DataFrame:
     )
 
 
-def status_sightings(records: DataFrame) -> DataFrame:
-    """Each law row that has an id and a validity status, with the `status` folded."""
-    stated = records.where(all_filled("item_id", "validity_status"))
-    return stated.select("scope", "item_id", "row_seq", "collected_at", fold("validity_status").alias("status"))
-
-
-def status_steps(sightings: DataFrame) -> DataFrame:
-    """Each of `status_sightings` with the status that the law had before it, null on its first."""
-    ordered = OrderedGroups.sort(sightings, _LAW, _IN_TIME).with_previous("before", ["status"])
-    return ordered.rows().selectExpr(
-        *_LAW, "row_seq", "collected_at AS changed_at", "before.status AS old_status", "status AS new_status"
-    )
+def status_changes(records: DataFrame) -> DataFrame:
+    """Each law that has an id and has had several validity statuses, with the array of its `changes` between them.
+
+    Statuses are folded. Works on a stream, in update mode; a law's distinct sightings form one row.
+    """
+    sighting = F.struct(*_IN_TIME, fold("validity_status").alias("status"))
+    laws = records.where(all_filled("item_id", "validity_status")).groupBy(*_LAW)
+    timelines = laws.agg(F.sort_array(F.collect_set(sighting)).alias("seen"))
+    steps = """zip_with(seen, slice(seen, 2, size(seen)), (old, new) -> struct(
+        new.row_seq AS row_seq, new.collected_at AS changed_at, old.status AS old_status, new.status AS new_status))"""
+    changes = f"filter({steps}, step -> step.old_status <> step.new_status) AS changes"
+    return timelines.where("size(array_distinct(seen.status)) > 1").selectExpr(*_LAW, changes)
 
 
 def changes_since_full_run(records: DataFrame, runs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexloom.model import LAW_FILE, LAW_RELATION, SCOPES, TABLES
+from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION, SCOPES, TABLES
 from lexloom.plans import archive, collection, runs, sizing
 from lexloom.plans.chunks import PAGES_PER_CHUNK
 from lexloom.plans.collectors import COLLECTORS
@@ -18,14 +18,16 @@ from lexloom.plans.snapshots import rebuild_snapshots
 from lexloom.queries import archives, collecting, crawl_log, pages, predictions, records, relations, storing, streams
 from lexloom.session import create_session, scratch_folder
 from lexloom.sources.catalogue import Catalogue
-from lexloom.sources.csv_archive import NOT_CHUNKS, read_archive
+from lexloom.sources.csv_archive import NOT_CHUNKS
+from lexloom.sources.csv_folders import FolderArchive
 from lexloom.sources.retention import superseded
-from lexloom.sources.tables import Inputs
+from lexloom.sources.tables import SAVED_ROWS, Inputs
 from lexloom.sources.versioned import store
 from lexloom.streaming.arrivals import FILES_PER_BATCH, arriving
 from lexloom.streaming.crawl import FetchHealth, NewUrlQueue, RetryQueue
 from lexloom.streaming.laws import LawAssembly, StatusChanges
-from lexloom.streaming.snapshots import ChildSnapshot, LawSnapshot, PortalSnapshot
+from lexloom.streaming.publishing import publish_streams
+from lexloom.streaming.snapshots import PortalSnapshot, TableSnapshot
 
 QUERIES = {
     name: function
@@ -39,9 +41,9 @@ STREAMS = {
     "new-urls": (NewUrlQueue, "listing_pages"),
     "laws": (LawAssembly, "law_pages"),
     "directives": (PortalSnapshot, "directive_pages"),
-    "law-snapshot": (LawSnapshot, "law_records"),
-    "relation-snapshot": (partial(ChildSnapshot, table=LAW_RELATION), "law_relations"),
-    "file-snapshot": (partial(ChildSnapshot, table=LAW_FILE), "law_files"),
+    "law-snapshot": (partial(TableSnapshot, table=LAW_INFO), "law_records"),
+    "relation-snapshot": (partial(TableSnapshot, table=LAW_RELATION), "law_relations"),
+    "file-snapshot": (partial(TableSnapshot, table=LAW_FILE), "law_files"),
     "status-changes": (StatusChanges, "law_records"),
     "fetch-health": (FetchHealth, "fetch_attempts"),
     "retry-queue": (RetryQueue, "fetch_attempts"),
@@ -60,6 +62,7 @@ _ARGUMENTS = {
     "folder": {"help": "a catalogue, an output or a stream's folder"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "--pages-per-chunk": {"type": int, "default": PAGES_PER_CHUNK},
+    "--saves": {"type": int, "default": collection.SAVES, "help": "how many times to save progress while extracting"},
     "--recent-pages": {"type": int, "default": RECENT_PAGES, "help": "how far to look into each listing"},
     "--single-file": {"action": "store_true", "help": "write each table as one CSV file, in one task"},
     "--table": {"choices": _TABLES, "default": "law_info"},
@@ -67,7 +70,8 @@ _ARGUMENTS = {
     "--by-name": {"action": "store_true", "help": "order files by name instead of by time of writing"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every INTERVAL, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
-    "--catalogue": {"help": "for new-urls and directives: the catalogue to start from"},
+    "--catalogue": {"help": "for new-urls, directives and the snapshots: the catalogue to start from"},
+    "--fold": {"action": "store_true", "help": "first gather the changes of past batches, to keep reading quick"},
     "--save": {"metavar": "PATH", "help": "store the whole result as Parquet"},
 }
 
@@ -82,10 +86,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Collect all scopes in full, then publish."""
     catalogue, crawl = Catalogue(spark, options.catalogue), Inputs(spark, options.tables)
-    report = runs.build_catalogue(catalogue, crawl, options.output, pages_per_chunk=options.pages_per_chunk)
+    report = runs.build_catalogue(catalogue, crawl, options.output, **_chunking(options))
     _show_report(report)
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Extract all scopes and save their chunks, for a later build to compact."""
+    _show(runs.extract_crawl(Catalogue(spark, options.catalogue), Inputs(spark, options.tables), **_chunking(options)))
+
+
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Collect what is new or failed before in all scopes, then publish."""
     catalogue, crawl = Catalogue(spark, options.catalogue), Inputs(spark, options.tables)
@@ -95,7 +104,7 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 def _collect_scope(spark: SparkSession, options: argparse.Namespace) -> None:
     """Collect one scope in full."""
     catalogue, crawl = Catalogue(spark, options.catalogue), Inputs(spark, options.tables)
-    print(collection.collect(catalogue, crawl, COLLECTORS[options.scope], options.pages_per_chunk))
+    print(collection.collect(catalogue, crawl, COLLECTORS[options.scope], **_chunking(options)))
 
 
 def _update_scope(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,9 +125,14 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the snapshots as four CSV tables."""
-    publications = publish(Catalogue(spark, options.catalogue), options.output, single_file=options.single_file)
-    _show(manifest(publications))
-    _show_locations(publications)
+    _show_published(publish(Catalogue(spark, options.catalogue), options.output, single_file=options.single_file))
+
+
+def _publish_streams(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the rows that have arrived in four tables' folders with a catalogue, then publish."""
+    inputs = Inputs(spark, options.tables)
+    rows = {table: arriving(spark, inputs.path(name), name, options.files_per_batch) for table, name in SAVED_ROWS.items()}
+    _show_published(publish_streams(Catalogue(spark, options.catalogue), rows, options.output))
 
 
 def _count(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -129,29 +143,36 @@ def _count(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _audit_archive(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Check every CSV file of an archive, and copy the unreadable ones aside."""
-    files = read_archive(spark, options.archive)
-    audit = files.drop("content").join(archive.audit_files(files, f"{options.output}/unreadable"), "file_id")
+    """Check every CSV file of an archive, and list the unreadable ones."""
+    files = FolderArchive.open(spark, options.archive)
+    audit = files.files.join(archive.audit_files(files, f"{options.output}/unreadable"), "file_id")
     _show(store(audit, f"{options.output}/audit").groupBy("status").count())
     _show(archive.snapshot_states(files).orderBy("scope", "folder"))
 
 
 def _import_archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all chunks of one table into Parquet, without compacting them."""
-    files = read_archive(spark, options.archive, options.by_name)
+    files = FolderArchive.open(spark, options.archive, options.by_name)
     rows = archive.import_chunks(files, _TABLES[options.table], f"{options.output}/skipped_files", options.ignore)
     print(store(rows, f"{options.output}/{options.table}").count(), "rows")
 
 
 def _merge_archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge each folder of an archive into a CSV snapshot."""
-    files = read_archive(spark, options.archive, options.by_name)
+    files = FolderArchive.open(spark, options.archive, options.by_name)
     _show(archive.merge_folders(files, options.output, options.ignore, options.single_file).orderBy("scope", "folder"))
 
 
 def _migrate_archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a catalogue from an archive."""
-    archive.migrate_folders(options.archive, Catalogue(spark, options.catalogue), options.by_name)
+    archive.migrate(FolderArchive.open(spark, options.archive, options.by_name), Catalogue(spark, options.catalogue))
+
+
+def _publish_archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a catalogue from an archive's snapshots alone, then publish."""
+    catalogue = Catalogue(spark, options.catalogue)
+    tables = archive.take_over(FolderArchive.open(spark, options.archive), catalogue)
+    _show_published(publish(catalogue, options.output, tables, options.single_file))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -160,6 +181,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = make_job(spark, options.output)
     if options.catalogue:
         job.continue_from(Catalogue(spark, options.catalogue))
+    if options.fold:
+        job.fold()
     job.start(arriving(spark, options.inbox, table, options.files_per_batch), options.every).awaitTermination()
     _show(job.read(), limit=20)
 
@@ -177,19 +200,22 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
-    _build: "build tables catalogue output --pages-per-chunk",
+    _build: "build tables catalogue output --pages-per-chunk --saves",
+    _extract: "extract tables catalogue --pages-per-chunk --saves",
     _update: "update tables catalogue output --recent-pages",
-    _collect_scope: "collect-scope scope tables catalogue --pages-per-chunk",
+    _collect_scope: "collect-scope scope tables catalogue --pages-per-chunk --saves",
     _update_scope: "update-scope scope tables catalogue --recent-pages",
     _adopt: "adopt tables catalogue",
     _compact: "compact catalogue",
     _publish: "publish catalogue output --single-file",
+    _publish_streams: "publish-streams tables catalogue output --files-per-batch",
     _count: "count tables",
     _audit_archive: "audit-archive archive output",
     _import_archive: "import-archive archive output --table --ignore --by-name",
     _merge_archive: "merge-archive archive output --ignore --by-name --single-file",
     _migrate_archive: "migrate-archive archive catalogue --by-name",
-    _stream: "stream job inbox output --every --files-per-batch --catalogue",
+    _publish_archive: "publish-archive archive catalogue output --single-file",
+    _stream: "stream job inbox output --every --files-per-batch --catalogue --fold",
     _query: "query name tables --save",
     _superseded: "superseded folder",
 }
@@ -215,6 +241,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _chunking(options: argparse.Namespace) -> dict[str, int]:
+    return {"pages_per_chunk": options.pages_per_chunk, "saves": options.saves}
+
+
+def _show_published(publications: Sequence[Publication]) -> None:
+    _show(manifest(publications))
+    _show_locations(publications)
+
+
 def _show_report(report: runs.CatalogueReport) -> None:
     print(*report.runs, sep="\n")
     _show(report.manifest())

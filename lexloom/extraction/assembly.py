@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexloom.extraction.fetches import latest_fetches
 from lexloom.extraction.laws import FULLTEXT, ID_PARAMETER, PROPERTIES, RELATED, read_tabs, tab_links
 from lexloom.functions.urls import query_id, url_region
 from lexloom.model import ABSENT, LAW_INFO
-from lexloom.operators.dedup import keep_last
 from lexloom.operators.unnest import unnest
 
+# What all fetches of one tab have in common.
+TAB = ("doc_url", "scope", "page_kind")
+
 ASSEMBLED_SCHEMA = (
     f"scope string, fetch_id bigint, problem string, source string, {LAW_INFO.schema},"
     " relations array<struct<relation_item_id: string, relation_type: string>>,"
@@ -18,6 +21,11 @@ ASSEMBLED_SCHEMA = (
 )
 
 
+def latest_tabs(pages: DataFrame, kinds: Sequence[str] = (FULLTEXT, PROPERTIES, RELATED)) -> DataFrame:
+    """The latest fetch of each tab of these kinds, ready for parsing."""
+    return latest_fetches(pages.where(F.col("page_kind").isin(*kinds)), TAB)
+
+
 def assemble_laws(pages: DataFrame) -> DataFrame:
     """One row of `ASSEMBLED_SCHEMA` per scope and listed URL, from the latest fetch of each tab.
 
@@ -25,14 +33,15 @@ def assemble_laws(pages: DataFrame) -> DataFrame:
     Its `source` is the properties page if that has its table, else the full text. That one page supplies the
     fields and the files, and must show the relations tab for the relations to count.
 
-    Pages are reduced to their values before the only shuffle. This also works on a stream, in update mode.
+    Pages are reduced to their values before the only shuffle. This also works on a stream, in update mode. Every
+    page is parsed, so a batch job should pass only the `latest_tabs` that it needs.
     """
-    shown = ("details", "has_related", "files")
+    deciding, shown = ("fetch_id", "has_tabs", "has_properties"), ("details", "has_related", "files")
     latest = (
         read_tabs(pages)
         .groupBy("doc_url", "scope")
         .agg(
-            *(_latest(FULLTEXT, column, f"text_{column}") for column in ("fetch_id", "has_properties", *shown)),
+            *(_latest(FULLTEXT, column, f"text_{column}") for column in (*deciding, *shown)),
             *(_latest(PROPERTIES, column, f"sheet_{column}") for column in shown),
             _latest(RELATED, "relations", "relations"),
         )
@@ -42,6 +51,7 @@ def assemble_laws(pages: DataFrame) -> DataFrame:
         "doc_url AS url",
         "text_fetch_id AS fetch_id",
         """CASE WHEN text_fetch_id IS NULL THEN 'no_full_text'
+                WHEN NOT text_has_tabs THEN 'no_tabs'
                 WHEN NOT text_has_properties THEN 'no_properties_tab' END AS problem""",
         "nvl2(sheet_details, 'properties', 'fulltext') AS source",
         *(f"nvl2(sheet_details, sheet_{column}, text_{column}) AS {column}" for column in shown),
@@ -78,8 +88,7 @@ def file_rows(laws: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def unfetched_tabs(pages: DataFrame) -> DataFrame:
     """`scope`, `doc_url`, `page_kind` and `url` of each tab that the latest full text links to and no fetch has."""
-    latest = keep_last(tab_links(pages, also=["scope"]), ["doc_url", "scope"], ["fetch_id"])
-    linked = latest.selectExpr(
+    linked = tab_links(latest_tabs(pages, [FULLTEXT]), also=["scope"]).selectExpr(
         "scope", "doc_url", f"stack(2, '{PROPERTIES}', properties_url, '{RELATED}', related_url) AS (page_kind, url)"
     )
     tab = ["scope", "doc_url", "page_kind"]

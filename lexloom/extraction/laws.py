@@ -143,6 +143,7 @@ def read_tabs(pages: DataFrame) -> DataFrame:
         "doc_url",
         "page_kind",
         "fetch_id",
+        (F.size("tabs") > 0).alias("has_tabs"),
         F.isnotnull(_properties_tab()).alias("has_properties"),
         F.isnotnull(_related_tab()).alias("has_related"),
         details.alias("details"),

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.text import fold_filled
 from lexloom.model import LAW_INFO, Table
-from lexloom.operators.dedup import keep_last, keep_most_complete, with_completeness
+from lexloom.operators.dedup import keep_last, keep_most_complete, match_key, with_completeness
 from lexloom.operators.joins import skew_join
 from lexloom.operators.ordering import number_rows
 
 
 def compact(rows: DataFrame, table: Table, order: Sequence[str] = ("row_seq",)) -> DataFrame:
     """One scope's snapshot. `order` says which of two rows is later, and must have no ties."""
-    return snapshot_of(last_versions(rows, table, order), table, order)
+    return arranged(survivors(rows, table, order), table, order)
 
 
 def survivors(
@@ -24,30 +24,34 @@ def survivors(
 
     Rows that differ in a `within` column, such as the scope, never compete.
     """
-    last = last_versions(rows, table, order, within)
+    return winners(last_versions(rows, table, order, within), table, order, within)
+
+
+def winners(last: DataFrame, table: Table, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Those of `last_versions` that no duplicate beats."""
     if table.duplicates is None:
         return last
     return keep_most_complete(with_completeness(last, table.duplicates), order, within).select(*last.columns)
 
 
 def last_versions(rows: DataFrame, table: Table, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """The first step: the last row per key. Fields of the table that `rows` lacks are added as nulls."""
+    """The last row per key. Fields of the table that `rows` lacks are added as nulls."""
     present = rows.columns
     absent = {field: F.lit(None).cast("string") for field in table.fields if field not in present}
     return keep_last(rows.withColumns(absent) if absent else rows, [*table.key, *within], order)
 
 
-def snapshot_of(last: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
-    """The second step: remove duplicates from `last_versions`, then sort and number the rows as the table asks.
+def arranged(kept: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+    """Sort and number the `survivors` as the table asks.
 
     Under a duplicate rule the winners come first, by their folded fields. All other rows are in order of arrival.
     """
     if table.duplicates is None:
-        return number_rows(last, order, table.number_column) if table.number_column else last
-    best = keep_most_complete(with_completeness(last, table.duplicates), order).drop("score", "len_hint")
+        return number_rows(kept, order, table.number_column) if table.number_column else kept
     # Leading with the key's first text, rather than the array, lets Spark sort on prefixes.
     by_match = [F.asc_nulls_last(F.get("match_key", 0)), "match_key"]
-    return number_rows(best, [*by_match, *order], table.number_column).drop("match_key")
+    keyed = kept.withColumn("match_key", match_key(table.duplicates))
+    return number_rows(keyed, [*by_match, *order], table.number_column).drop("match_key")
 
 
 def explain_law_compaction(records: DataFrame) -> DataFrame:
@@ -56,10 +60,10 @@ def explain_law_compaction(records: DataFrame) -> DataFrame:
     last = keep_last(scored, ["item_id", "scope"]).select(
         "scope", "item_id", "row_seq", "match_key", "score", "len_hint"
     )
-    winners = keep_most_complete(last.where("match_key IS NOT NULL"), within=["scope"]).selectExpr(
+    best = keep_most_complete(last.where("match_key IS NOT NULL"), within=["scope"]).selectExpr(
         "scope", "match_key", "struct(score, len_hint, row_seq) AS winner"
     )
-    verdicts = skew_join(last, winners, ["scope", "match_key"], "left").selectExpr(
+    verdicts = skew_join(last, best, ["scope", "match_key"], "left").selectExpr(
         "scope",
         "item_id",
         "row_seq AS last_row_seq",

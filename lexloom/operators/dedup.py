@@ -25,17 +25,21 @@ def keep_last(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def match_key(rule: DuplicateRule) -> Column:
+    """The array of folded fields that duplicates share, or null if one of them is missing."""
+    return F.when(all_filled(*rule.match_on), F.array(*map(fold, rule.match_on)))
+
+
 def with_completeness(rows: DataFrame, rule: DuplicateRule) -> DataFrame:
-    """Add what decides between duplicates.
+    """Add the `match_key`, and what decides between duplicates.
 
-    `match_key` is the array of folded fields that duplicates share, or null if one of them is missing.
     `score` weighs the filled fields, and `len_hint` is the raw length that breaks ties.
     """
     points = (F.when(is_filled(field), weight).otherwise(0) for field, weight in rule.weights.items())
     lengths = (F.zeroifnull(F.length(field)) for field in rule.length_of)
     return rows.withColumns(
         {
-            "match_key": F.when(all_filled(*rule.match_on), F.array(*map(fold, rule.match_on))),
+            "match_key": match_key(rule),
             "score": sum(points, F.lit(0)),
             "len_hint": sum(lengths, F.lit(0)),
         }

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lexloom.session import checkpoint
+from lexloom.session import checkpoint, materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "id") -> DataFrame:
@@ -55,6 +55,17 @@ class OrderedGroups:
         carried = self._carried_over(within.withColumnRenamed(name, "_value"), F.sum)
         return self._continued(within, carried, name, F.col(name) + F.zeroifnull("_carried"))
 
+    def with_latest(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the last `value` that isn't null, up to and including each row."""
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        within = self._sliced.withColumn(name, F.last(value, True).over(so_far))
+        carried = self._carried_over(within.withColumnRenamed(name, "_value"), lambda last: F.last(last, True))
+        return self._continued(within, carried, name, F.coalesce(name, "_carried"))
+
+    def stored(self) -> "OrderedGroups":
+        """Compute the columns added so far once. Each further one reads them twice."""
+        return OrderedGroups(materialize(self._sliced), self._keys)
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, "_slice").orderBy("_place")
 

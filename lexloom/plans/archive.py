@@ -1,6 +1,8 @@
 """Jobs on an archive of CSV files: auditing it, loading it, merging its folders and moving it into a catalogue."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,81 +11,64 @@ from lexloom.model import SCOPES, TABLES, Table
 from lexloom.operators.compaction import compact
 from lexloom.operators.dedup import keep_last
 from lexloom.operators.joins import union_all
+from lexloom.operators.ordering import number_rows
 from lexloom.plans.snapshots import merge_into_snapshot, record_failures
-from lexloom.session import checkpoint, concurrently
-from lexloom.sources.catalogue import Catalogue
-from lexloom.sources.csv_archive import (
-    FOLDER_TABLES,
-    NOT_CHUNKS,
-    SCOPE_FOLDERS,
-    SNAPSHOT_FILE,
-    holds,
-    read_archive,
-    read_ledger,
-    rows_by_header,
-    split_files,
-    table_rows,
-)
-from lexloom.sources.sinks import replace_partition
+from lexloom.session import concurrently, side_by_side
+from lexloom.sources.catalogue import ARRIVAL, Catalogue
+from lexloom.sources.csv_archive import FOLDER_TABLES, NOT_CHUNKS, SNAPSHOT_FILE, Archive, Contents, holds
+from lexloom.sources.csv_folders import snapshot_path
 from lexloom.sources.versioned import CsvTable, store, write_report
 
 IMPORT = "import"
 
 
-def audit_files(archive: DataFrame, quarantine: str) -> DataFrame:
+def audit_files(archive: Archive, quarantine: str) -> DataFrame:
     """Check each file against the columns that its folder should have.
 
-    Unreadable files are copied, with the reason, to the table at `quarantine`.
+    Unreadable files go to the table at `quarantine` with the reason, and with their text or their path.
     """
+    files = archive.read().files
+    store(archive.files.join(files.where("status = 'unreadable'").select("file_id", "reason"), "file_id"), quarantine)
     expected = F.coalesce(*(F.when(holds(table), F.lit(list(table.headers.values()))) for table in TABLES))
-    named = split_files(archive).withColumns(
-        {"expected": expected, "header": F.expr("transform(header, name -> coalesce(name, ''))")}
+    named = files.withColumns({"expected": expected, "header": F.expr("transform(header, name -> coalesce(name, ''))")})
+    return named.selectExpr(
+        "file_id",
+        "status",
+        "row_count",
+        "short_rows",
+        "array_except(expected, header) AS absent_columns",
+        "filter(header, name -> name <> 'id' AND NOT array_contains(expected, name)) AS unknown_columns",
     )
-    findings = checkpoint(
-        named.selectExpr(
-            "file_id",
-            "status",
-            "reason",
-            "bigint(array_size(rows)) AS row_count",
-            "bigint(array_size(filter(rows, row -> size(row) < size(header)))) AS short_rows",
-            "array_except(expected, header) AS absent_columns",
-            "filter(header, name -> name <> 'id' AND NOT array_contains(expected, name)) AS unknown_columns",
-        )
-    )
-    unreadable = archive.join(findings.where("status = 'unreadable'").select("file_id", "reason"), "file_id")
-    store(unreadable, quarantine)
-    return findings.drop("reason")
 
 
-def import_chunks(archive: DataFrame, table: Table, report: str, ignore: Sequence[str] = NOT_CHUNKS) -> DataFrame:
+def import_chunks(archive: Archive, table: Table, report: str, ignore: Sequence[str] = NOT_CHUNKS) -> DataFrame:
     """All rows of a table's readable chunks and deltas. The files that gave none are listed at `report`."""
-    return table_rows(_split_and_report(archive.where(holds(table)), ignore, report), table)
+    return _read_and_report(_without(archive, ignore).where(holds(table)), report).table_rows(table)
 
 
 def merge_folders(
-    archive: DataFrame, output: str, ignore: Sequence[str] = NOT_CHUNKS, single_file: bool = False
+    archive: Archive, output: str, ignore: Sequence[str] = NOT_CHUNKS, single_file: bool = False
 ) -> DataFrame:
     """Compact each folder's files into `<output>/<scope folder>/<folder>/merged_result`, as CSV.
 
-    `output` may be the archive's own root. A folder without a readable file keeps its old snapshot; the
-    skipped files are listed in `<output>/skipped_files`. Returns what was read and written per folder.
+    `output` may be the archive's own root; all readers then take the result for the folder's snapshot. A folder
+    without a readable file keeps its old one, and the skipped files are listed in `<output>/skipped_files`. Returns
+    what was read and written per folder.
     """
-    spark = archive.sparkSession
-    split = _split_and_report(archive, ignore, f"{output}/skipped_files")
+    spark = archive.files.sparkSession
+    contents = _read_and_report(_without(archive, ignore), f"{output}/skipped_files")
 
     def merge(place: tuple[str, str]) -> DataFrame:
         scope, folder = place
         table = FOLDER_TABLES[place]
-        path = f"{output}/{SCOPE_FOLDERS[scope]}/{folder}/merged_result"
-        snapshot = CsvTable(spark, path, table.export_headers, SNAPSHOT_FILE if single_file else None)
-        snapshot.write(compact(table_rows(split.where(F.col("scope") == scope), table), table, ["file_id", "row_no"]))
+        name = SNAPSHOT_FILE if single_file else None
+        snapshot = CsvTable(spark, snapshot_path(output, scope, folder), table.export_headers, name)
+        snapshot.write(compact(contents.table_rows(table, scope), table, ["file_id", "row_no"]))
         return snapshot.read().selectExpr(f"'{scope}' AS scope", f"'{folder}' AS folder", "true AS is_written")
 
-    readable = _places(split.where("status = 'ok'"))
-    read = split.selectExpr("scope", "folder", "status", "array_size(rows) AS row_count")
-    evidence = union_all([archive.select("scope", "folder"), read.withColumn("is_written", F.lit(False))])
+    read = contents.files.selectExpr("scope", "folder", "status", "row_count", "false AS is_written")
     return (
-        union_all([evidence, *concurrently(spark, merge, readable)])
+        union_all([archive.files.select("scope", "folder"), read, *concurrently(spark, merge, _places(contents))])
         .groupBy("scope", "folder")
         .agg(
             F.expr("count_if(status = 'ok') AS files_read"),
@@ -94,17 +79,16 @@ def merge_folders(
     )
 
 
-def snapshot_states(archive: DataFrame) -> DataFrame:
-    """For each of the seven folders: the state of its snapshot file, its rows and its distinct URLs."""
-    place = ["scope", "folder"]
-    split = split_files(keep_last(archive.where(F.col("file_name") == SNAPSHOT_FILE), place, ["file_id"]))
+def snapshot_states(archive: Archive) -> DataFrame:
+    """For each of the seven folders: the state of its snapshot file, and the rows and distinct URLs of that table."""
+    contents = archive.snapshots().read()
     values = ", ".join(f"('{scope}', '{folder}')" for scope, folder in FOLDER_TABLES)
     evidence = [
-        archive.sparkSession.sql(f"SELECT *, true AS is_expected FROM VALUES {values} AS folders(scope, folder)"),
-        split.select(*place, "status"),
-        rows_by_header(split, {"url": "url"}, keep=place),
+        archive.files.sparkSession.sql(f"SELECT *, true AS is_expected FROM VALUES {values} AS folders(scope, folder)"),
+        contents.files.select("scope", "folder", "status"),
+        *(contents.table_rows(table).withColumn("folder", F.lit(table.folder)) for table in TABLES),
     ]
-    states = union_all(evidence).groupBy(*place)
+    states = union_all(evidence).groupBy("scope", "folder")
     return (
         states.agg(
             F.expr("any(is_expected) AS is_expected"),
@@ -117,47 +101,87 @@ def snapshot_states(archive: DataFrame) -> DataFrame:
     )
 
 
-def migrate(archive: DataFrame, catalogue: Catalogue, ignore: Sequence[str] = (SNAPSHOT_FILE,)) -> None:
-    """Start a catalogue from an archive, so that updates can continue where it ends.
+def migrate(archive: Archive, catalogue: Catalogue) -> None:
+    """Start a catalogue from an archive's chunks, deltas and ledgers, so that updates can continue where it ends.
+
+    Unlike `merge_folders` this takes in the unstamped delta, whose rows would otherwise be lost. Where a folder has
+    no readable chunk, its snapshot stands in for the chunks. Repeating the job completes what a stop left undone.
+    """
+    chunks, snapshots = side_by_side(
+        catalogue.spark,
+        partial(_read_and_report, _without(archive, [SNAPSHOT_FILE]), f"{catalogue.root}/skipped_files"),
+        partial(_read_and_report, archive.snapshots(), f"{catalogue.root}/skipped_snapshots"),
+    )
+    chunked = _places(chunks, "NOT startswith(file_name, 'updated_result')")
+
+    def rows_of(scope: str, table: Table) -> DataFrame:
+        rows = chunks.table_rows(table, scope)
+        before_all = snapshots.table_rows(table, scope).withColumn("file_id", F.lit(-(1 << 63)))
+        return rows if (scope, table.folder) in chunked else rows.union(before_all)
+
+    _start(archive, catalogue, rows_of, partial(merge_into_snapshot, catalogue))
+
 
-    Unlike `merge_folders` this takes in the unstamped delta, whose rows would otherwise be lost. A scope is
-    migrated once, before its first run; repeating the job only completes what a stop left undone.
+def take_over(archive: Archive, catalogue: Catalogue) -> list[Table]:
+    """Start a catalogue from an archive's snapshots and ledgers alone, and return the tables to publish.
+
+    Snapshots are taken as compacted: rows keep their order, and only those with the same publication key replace
+    each other. If no file has any column of that key, all rows stay, and the table is returned without the key.
     """
+    contents = _read_and_report(archive.snapshots(), f"{catalogue.root}/skipped_snapshots")
+    keys = {table: [table.headers[field] for field in table.publication_key] for table in TABLES}
+    tests = (F.bool_or(holds(table) & F.arrays_overlap("header", F.lit(key))) for table, key in keys.items())
+    is_keyed = dict(zip(keys, contents.files.where("row_count > 0").agg(*tests).first()))
+
+    def store_snapshot(scope: str, table: Table, rows: DataFrame) -> None:
+        kept = keep_last(rows, table.publication_key, ARRIVAL) if is_keyed[table] else rows
+        numbered = number_rows(kept, ARRIVAL, table.number_column) if table.number_column else kept
+        catalogue.snapshot(scope, table).write(numbered)
+
+    _start(archive, catalogue, lambda scope, table: contents.table_rows(table, scope), store_snapshot)
+    return [table if keyed else replace(table, publication_key=()) for table, keyed in is_keyed.items()]
+
+
+def _start(
+    archive: Archive,
+    catalogue: Catalogue,
+    rows_of: Callable[[str, Table], DataFrame],
+    make_snapshot: Callable[[str, Table, DataFrame], None],
+) -> None:
+    """Save an archive's rows as each scope's first run, unless that is done already."""
     runs = {scope: catalogue.open_run(scope, IMPORT, "0", "0") for scope in SCOPES}
     if in_use := [scope for scope, run in runs.items() if run.number > 1]:
         raise ValueError(f"The scopes {in_use} of {catalogue.root} have runs already; an archive must come first")
     pending = {scope: run for scope, run in runs.items() if not run.is_merged()}
-    split = _split_and_report(archive, ignore, f"{catalogue.root}/skipped_files")
 
     def load(place: tuple[str, str]) -> None:
         scope, table = place[0], FOLDER_TABLES[place]
         run = pending[scope]
-        rows = table_rows(split.where(F.col("scope") == scope), table).selectExpr(
-            *table.fields, f"{run.number} AS run_no", "file_id AS row_seq", "row_no AS pos"
-        )
-        replace_partition(rows, run.rows_path(table), "origin", "archive")
-        merge_into_snapshot(catalogue, scope, table, run.rows(table))
+        arrival = f"{run.number} AS run_no", "file_id AS row_seq", "row_no AS pos"
+        run.save(table, rows_of(scope, table).selectExpr(*table.fields, *arrival, "'archive' AS origin"), "origin")
+        make_snapshot(scope, table, run.rows(table))
 
     concurrently(catalogue.spark, load, [place for place in FOLDER_TABLES if place[0] in pending])
+    if pending and (ledgers := archive.ledgers()):
+        listed = ledgers.read()
+        for scope in pending:
+            record_failures(catalogue, scope, listed.rows(F.col("scope") == scope, {"url": "url"}), "replace")
     for run in pending.values():
         run.mark_merged()
 
 
-def migrate_folders(root: str, catalogue: Catalogue, by_name: bool = False) -> None:
-    """`migrate` the archive in the real folders under `root`, and take over its ledgers of failed URLs too."""
-    migrate(read_archive(catalogue.spark, root, by_name), catalogue)
-    for scope in SCOPES:
-        if not catalogue.ledger(scope).exists():
-            record_failures(catalogue, scope, read_ledger(catalogue.spark, root, scope), "replace")
+def _without(archive: Archive, names: Sequence[str]) -> Archive:
+    return archive.where(~F.col("file_name").isin(*names))
 
 
-def _places(split: DataFrame) -> list[tuple[str, str]]:
-    """Which of the known folders have a file in `split`."""
+def _places(contents: Contents, condition: str = "true") -> list[tuple[str, str]]:
+    """Which of the known folders have a readable file that meets the condition."""
     tests = (f"any(scope = '{scope}' AND folder = '{folder}')" for scope, folder in FOLDER_TABLES)
-    return [place for place, present in zip(FOLDER_TABLES, split.selectExpr(*tests).first()) if present]
+    found = contents.files.where(f"status = 'ok' AND {condition}").selectExpr(*tests).first()
+    return [place for place, present in zip(FOLDER_TABLES, found) if present]
 
 
-def _split_and_report(archive: DataFrame, ignore: Sequence[str], report: str) -> DataFrame:
-    split = checkpoint(split_files(archive.where(~F.col("file_name").isin(*ignore))))
-    write_report(split.where("status <> 'ok'").select("scope", "folder", "file_name", "status", "reason"), report)
-    return split
+def _read_and_report(archive: Archive, report: str) -> Contents:
+    contents = archive.read()
+    write_report(contents.files.where("status <> 'ok'").select("scope", "folder", "file_name", "status", "reason"), report)
+    return contents

@@ -7,7 +7,7 @@ from lexloom.functions.dates import minute_stamp
 from lexloom.model import LOCAL
 from lexloom.operators.joins import skew_join
 from lexloom.session import checkpoint
-from lexloom.sources.sinks import replace_partitions
+from lexloom.sources.sinks import PartitionedTable
 
 PAGES_PER_CHUNK = 10
 # A delta's name is this and the minute of its run.
@@ -30,10 +30,9 @@ def write_page_chunks(records: DataFrame, path: str, pages_per_chunk: int = PAGE
     chunked = records.where("page_no >= 1").withColumns(
         {"region": region_folder, "chunk_no": chunk_number("page_no", pages_per_chunk).cast("int")}
     )
-    replace_partitions(chunked, path, ["run_id", "scope", "region", "chunk_no"])
+    stored = _replaced(chunked, path, ["run_id", "scope", "region", "chunk_no"])
 
     listing = ["run_id", "scope", "region_id"]
-    stored = records.sparkSession.read.schema(chunked.schema).parquet(path)
     chunks = checkpoint(
         stored.groupBy(*listing, "chunk_no").agg(F.max("page_no").alias("top"), F.count("*").alias("row_count"))
     )
@@ -60,6 +59,12 @@ def write_run_deltas(rows: DataFrame, runs: DataFrame, path: str) -> DataFrame:
         "run_id", "scope", F.concat(F.lit(DELTA_PREFIX), minute_stamp("started_at")).alias("delta_name")
     )
     stamped = rows.join(updates.drop("scope"), "run_id")
-    replace_partitions(stamped, path, ["run_id", "delta_name"])
-    stored = rows.sparkSession.read.schema(stamped.schema).parquet(path)
+    stored = _replaced(stamped, path, ["run_id", "delta_name"])
     return updates.join(stored.groupBy("run_id").agg(F.count("*").alias("row_count")), "run_id")
+
+
+def _replaced(rows: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """The whole table at `path`, after `rows` have replaced their partitions."""
+    table = PartitionedTable(rows.sparkSession, path, rows.schema, columns)
+    table.replace_partitions(rows)
+    return table.read()

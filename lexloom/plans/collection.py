@@ -5,7 +5,8 @@ Both take the same steps and differ only in the work list and in how the rows ar
     listing pages -> listings -> work list -> outcomes -> chunks or delta -> snapshots and ledger
 
 A run is identified by the pages that it reads, and stores the result of each step. Started again on the same
-pages, it continues after the last stored step, or does nothing if it had finished.
+pages, it continues after the last stored step, or does nothing if it had finished. Extraction, the longest step,
+is stored in several parts; see `lexloom.plans.outcomes`.
 """
 
 import logging
@@ -24,11 +25,11 @@ from lexloom.operators.joins import union_all
 from lexloom.plans.chunks import DELTA_PREFIX, PAGES_PER_CHUNK, chunk_number
 from lexloom.plans.collectors import Collector
 from lexloom.plans.frontier import RECENT_PAGES, is_front_page, new_link_counts, update_frontier
+from lexloom.plans.outcomes import WORK_LIST_SCHEMA, Outcomes
 from lexloom.plans.snapshots import known_urls, merge_into_snapshot, record_failures
 from lexloom.session import side_by_side
 from lexloom.sources.catalogue import Catalogue, Run
-from lexloom.sources.sinks import replace_partition, replace_partitions
-from lexloom.sources.tables import Inputs
+from lexloom.sources.tables import Inputs, spread
 from lexloom.sources.versioned import VersionedTable, write_report
 
 log = logging.getLogger(__name__)
@@ -36,8 +37,8 @@ log = logging.getLogger(__name__)
 FULL = "full"
 UPDATE = "update"
 
-# Up to this many URLs, their 8-byte hashes are broadcast so that other pages aren't parsed at all.
-BROADCAST_URLS = 2_000_000
+# How many times a full run saves its progress while it extracts.
+SAVES = 4
 
 
 @dataclass(frozen=True)
@@ -60,27 +61,47 @@ class RunReport:
 
 
 class _Plan(NamedTuple):
-    """The `url`s that a run attempts, each with its `chunk_no` if it has one, and reports on how they were chosen."""
+    """The URLs that a run attempts, in `WORK_LIST_SCHEMA`, and reports on how they were chosen."""
 
     work_list: DataFrame
     reports: dict[str, DataFrame]
 
 
 def collect(
-    catalogue: Catalogue, crawl: Inputs, collector: Collector, pages_per_chunk: int = PAGES_PER_CHUNK
+    catalogue: Catalogue, crawl: Inputs, collector: Collector, pages_per_chunk: int = PAGES_PER_CHUNK, saves: int = SAVES
 ) -> RunReport:
-    """Collect every document on the pages that the scope's listings announce.
+    """`extract` whatever isn't saved yet, and merge it all into the scope's snapshots and ledger."""
+    return _finish(catalogue, extract(catalogue, crawl, collector, pages_per_chunk, saves))
+
+
+def extract(
+    catalogue: Catalogue, crawl: Inputs, collector: Collector, pages_per_chunk: int = PAGES_PER_CHUNK, saves: int = SAVES
+) -> Outcomes:
+    """Extract every document on the pages that the scope's listings announce, in `saves` parts of whole chunks.
 
     Provinces without a readable count are left out and named in the run's report `skipped_listings`.
     """
 
     def every_listed_url(listings: DataFrame) -> _Plan:
-        links = document_links(collector.due_fetches(listings))
-        work_list = links.groupBy("url").agg(F.min(chunk_number("page_no", pages_per_chunk)).alias("chunk_no"))
+        part = F.pmod(F.hash("region_code", "chunk_no"), F.lit(saves))
+        work_list = listed_urls(listings, collector, pages_per_chunk).withColumn("part", part)
         skipped = collector.skipped_listings(listings)
         return _Plan(work_list, {} if skipped is None else {"skipped_listings": skipped})
 
-    return _run(catalogue, crawl, collector, FULL, F.lit(True), every_listed_url)
+    return _extracted(catalogue, crawl, collector, FULL, F.lit(True), every_listed_url)
+
+
+def listed_urls(listings: DataFrame, collector: Collector, pages_per_chunk: int = PAGES_PER_CHUNK) -> DataFrame:
+    """Each `url` that a full run attempts, with the `region_code` and `chunk_no` of its first link."""
+    chunk = F.struct("region_code", chunk_number("page_no", pages_per_chunk).cast("int").alias("chunk_no"))
+    links = document_links(collector.due_fetches(listings))
+    return links.groupBy("url").agg(F.min(chunk).alias("chunk")).select("url", "chunk.*")
+
+
+def own_listings(listing_pages: DataFrame, collector: Collector) -> DataFrame:
+    """What the listing pages that concern a collector say."""
+    own = listing_pages.where(collector.owns_listing()).withColumn("scope", F.lit(collector.scope))
+    return read_listings(spread(own), collector.layouts)
 
 
 def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pages: int = RECENT_PAGES) -> RunReport:
@@ -92,40 +113,47 @@ def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pag
     def new_and_failed_urls(listings: DataFrame) -> _Plan:
         known = known_urls(catalogue, collector.scope, collector.tables[0])
         ledger = catalogue.failed_urls(collector.scope).withColumn("scope", F.lit(collector.scope))
-        work_list = update_frontier(listings, known, ledger, recent_pages).select("url")
+        frontier = update_frontier(listings, known, ledger, recent_pages)
+        work_list = frontier.selectExpr("url", "string(NULL) AS region_code", "int(NULL) AS chunk_no", "0 AS part")
         return _Plan(work_list, {"new_urls": new_link_counts(listings, known, recent_pages)})
 
-    return _run(catalogue, crawl, collector, UPDATE, is_front_page(recent_pages), new_and_failed_urls)
-
-
-def outcomes(run: Run, collector: Collector) -> VersionedTable:
-    """What became of each URL that a run attempted: its document, or the `problem` that kept it out."""
-    return VersionedTable(run.spark, f"{run.path}/outcomes", f"chunk_no bigint, {collector.schema}")
+    front_pages = is_front_page(recent_pages)
+    return _finish(catalogue, _extracted(catalogue, crawl, collector, UPDATE, front_pages, new_and_failed_urls))
 
 
-def _run(
+def _extracted(
     catalogue: Catalogue,
     crawl: Inputs,
     collector: Collector,
     kind: str,
     reads_listing: Column,
     make_plan: Callable[[DataFrame], _Plan],
-) -> RunReport:
-    own = {"listing_pages": collector.owns_listing() & reads_listing, collector.pages_table: collector.owns_page()}
-    run = catalogue.open_run(collector.scope, kind, *_identify([crawl.read(name).where(own[name]) for name in own]))
-
-    # A run that was stopped after extraction needs no pages to be finished, be it this one or an earlier one.
-    for stopped in catalogue.runs(collector.scope):
-        if not stopped.is_merged() and outcomes(stopped, collector).exists():
-            _merge(catalogue, stopped, collector)
-
-    if not run.is_merged():
-        listing_pages, pages = (crawl.read_for_parsing(name).where(own[name]) for name in own)
-        _extract(run, collector, listing_pages, pages, make_plan)
-        _merge(catalogue, run, collector)
-
-    tally = outcomes(run, collector).read().selectExpr("count(*)", "count_if(problem IS NULL)").first()
-    report = RunReport(collector.scope, run, *tally)
+) -> Outcomes:
+    """Start or resume the run on these pages, and store its listings, work list, reports and outcomes."""
+    listing_pages = crawl.read("listing_pages").where(collector.owns_listing() & reads_listing)
+    pages = crawl.read(collector.pages_table).where(collector.owns_page())
+    run = catalogue.open_run(collector.scope, kind, *_identify([listing_pages, pages]))
+
+    # An earlier run that was stopped after extraction needs no pages to be finished.
+    for stopped in (Outcomes(other, collector) for other in catalogue.runs(collector.scope) if other != run):
+        if not stopped.run.is_merged() and stopped.is_complete():
+            _merge(catalogue, stopped)
+
+    outcomes = Outcomes(run, collector)
+    if not outcomes.is_complete():
+        plan = make_plan(_once(run, "listings", LISTINGS_SCHEMA, lambda: own_listings(listing_pages, collector)))
+        work_list = _once(run, "work_list", WORK_LIST_SCHEMA, lambda: plan.work_list)
+        reports = [partial(write_report, rows, run.report_path(name)) for name, rows in plan.reports.items()]
+        side_by_side(run.spark, partial(outcomes.attempt, work_list, pages), *reports)
+        outcomes.mark_complete()
+    return outcomes
+
+
+def _finish(catalogue: Catalogue, outcomes: Outcomes) -> RunReport:
+    if not outcomes.run.is_merged():
+        _merge(catalogue, outcomes)
+    tally = outcomes.read().selectExpr("count(*)", "count_if(problem IS NULL)").first()
+    report = RunReport(outcomes.collector.scope, outcomes.run, *tally)
     log.info("%s", report)
     return report
 
@@ -138,19 +166,6 @@ def _identify(page_tables: list[DataFrame]) -> tuple[str, str]:
     return stamp or "0", fingerprint or "0"
 
 
-def _extract(
-    run: Run, collector: Collector, listing_pages: DataFrame, pages: DataFrame, make_plan: Callable[[DataFrame], _Plan]
-) -> None:
-    """Store a run's listings, work list, reports and, last of all, its outcomes."""
-    in_scope = listing_pages.withColumn("scope", F.lit(collector.scope))
-    listings = _once(run, "listings", LISTINGS_SCHEMA, lambda: read_listings(in_scope, collector.layouts))
-    plan = make_plan(listings)
-    work_list = _once(run, "work_list", "url string, chunk_no bigint", lambda: plan.work_list)
-    reports = [partial(write_report, rows, run.report_path(name)) for name, rows in plan.reports.items()]
-    with outcomes(run, collector).new_version() as folder:
-        side_by_side(run.spark, lambda: _attempt(work_list, pages, collector).write.parquet(folder), *reports)
-
-
 def _once(run: Run, step: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
     stored = VersionedTable(run.spark, f"{run.path}/{step}", schema)
     if not stored.exists():
@@ -158,18 +173,9 @@ def _once(run: Run, step: str, schema: str, compute: Callable[[], DataFrame]) ->
     return stored.read()
 
 
-def _attempt(work_list: DataFrame, pages: DataFrame, collector: Collector) -> DataFrame:
-    # A longer work list covers most of the crawl. Parsing the rest too is then cheaper than shuffling all HTML.
-    if work_list.count() <= BROADCAST_URLS:
-        wanted = F.broadcast(work_list.selectExpr("xxhash64(url) AS wanted"))
-        pages = pages.join(wanted, F.expr(f"xxhash64({collector.url_column}) = wanted"), "semi")
-    attempted = work_list.join(collector.documents(pages), "url", "left")
-    return attempted.withColumn("problem", F.expr("coalesce(problem, IF(fetch_id IS NULL, 'not_fetched', NULL))"))
-
-
-def _merge(catalogue: Catalogue, run: Run, collector: Collector) -> None:
+def _merge(catalogue: Catalogue, outcomes: Outcomes) -> None:
     """Save a run's rows and apply them. Every step follows from the stored outcomes and can be repeated."""
-    attempted = outcomes(run, collector).read()
+    run, collector, attempted = outcomes.run, outcomes.collector, outcomes.read()
     collected = attempted.where("problem IS NULL").selectExpr("*", f"{run.number} AS run_no", "fetch_id AS row_seq")
 
     def save_and_merge(table: Table) -> None:
@@ -189,6 +195,6 @@ def _merge(catalogue: Catalogue, run: Run, collector: Collector) -> None:
 def _save(run: Run, table: Table, rows: DataFrame) -> None:
     if run.kind == FULL:
         # A chunk holds the same pages of all the scope's listings; one per province would be a few kilobytes.
-        replace_partitions(rows, run.rows_path(table), ["chunk_no"])
+        run.save(table, rows.hint("rebalance", "chunk_no"), "chunk_no")
     else:
-        replace_partition(rows.drop("chunk_no"), run.rows_path(table), "delta_name", DELTA_PREFIX + run.stamp)
+        run.save(table, rows.drop("chunk_no").withColumn("delta_name", F.lit(DELTA_PREFIX + run.stamp)), "delta_name")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.extraction import assembly
+from lexloom.extraction.laws import FULLTEXT
 from lexloom.extraction.listings import HOME_PAGE, LAW_LISTING, ListingLayout, law_totals, portal_total, province_sizes
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, Portal, read_documents
 from lexloom.model import CENTRAL, LAW_FILE, LAW_RELATION, LAW_SCOPES, LAW_TABLES, LOCAL, Table
-from lexloom.operators.dedup import keep_last
 from lexloom.operators.joins import skew_join
 from lexloom.plans.frontier import LedgerMode, of_named_provinces
 
@@ -22,7 +22,7 @@ class Collector(ABC):
         tables: the tables that they fill; the first holds one record per document.
         layouts: the kinds of listing page that lead to them.
         pages_table: the input table of their pages.
-        url_column: the column of that table that holds the URL as it was listed.
+        page_key: the columns of that table that all fetches of a page share; the first is the URL as it was listed.
         schema: the columns of `documents`.
         full_run_ledger: how a full run changes the ledger. An update always replaces it.
     """
@@ -31,7 +31,7 @@ class Collector(ABC):
     tables: tuple[Table, ...]
     layouts: tuple[ListingLayout, ...]
     pages_table: str
-    url_column: str
+    page_key: tuple[str, ...]
     schema: str
     full_run_ledger: LedgerMode
 
@@ -45,7 +45,11 @@ class Collector(ABC):
 
     @abstractmethod
     def documents(self, pages: DataFrame) -> DataFrame:
-        """One row per `url`, with its `fetch_id` and a `problem` that is null if it can be catalogued."""
+        """From one fetch per page: each `url` with its `fetch_id`, and the `problem` if it can't be catalogued."""
+
+    def decides(self) -> Column:
+        """Which pages alone decide whether a document has a `problem`."""
+        return F.lit(True)
 
     def owns_page(self) -> Column:
         """Which rows of `pages_table` concern this collector."""
@@ -66,7 +70,7 @@ class LawCollector(Collector):
     tables = LAW_TABLES
     layouts = (HOME_PAGE, LAW_LISTING)
     pages_table = "law_pages"
-    url_column = "doc_url"
+    page_key = assembly.TAB
     schema = assembly.ASSEMBLED_SCHEMA
     full_run_ledger = "accumulate"
 
@@ -87,6 +91,9 @@ class LawCollector(Collector):
     def owns_page(self) -> Column:
         return F.col("scope") == self.scope
 
+    def decides(self) -> Column:
+        return F.col("page_kind") == FULLTEXT
+
     def documents(self, pages: DataFrame) -> DataFrame:
         # Records without an id would all share one key and replace each other.
         problem = F.expr("coalesce(problem, IF(item_id = '', 'no_id', NULL))")
@@ -108,7 +115,7 @@ class LawCollector(Collector):
 class PortalCollector(Collector):
     """The documents of a `Portal`, which has a single listing."""
 
-    url_column = "url"
+    page_key = ("url",)
     full_run_ledger = "replace"
 
     def __init__(self, portal: Portal):
@@ -124,10 +131,10 @@ class PortalCollector(Collector):
 
     def due_fetches(self, listings: DataFrame) -> DataFrame:
         last_page = portal_total(listings).agg(F.max("total_pages")).scalar()
-        return listings.where(F.col("page_no").between(1, last_page))
+        return listings.where(F.col("page_no").between(1, last_page)).withColumn("region_code", F.expr("string(NULL)"))
 
     def documents(self, pages: DataFrame) -> DataFrame:
-        return keep_last(read_documents(pages, self.portal), ["url"], ["fetch_id"])
+        return read_documents(pages, self.portal)
 
 
 # The built-in collectors, by scope.

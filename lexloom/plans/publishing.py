@@ -1,11 +1,11 @@
 """Exporting a catalogue's snapshots as the CSV tables that its readers use."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.model import TABLES, Table
@@ -13,6 +13,7 @@ from lexloom.operators.joins import union_all
 from lexloom.operators.publication import combine_scopes
 from lexloom.session import concurrently
 from lexloom.sources.catalogue import ARRIVAL, Catalogue
+from lexloom.sources.damage import is_damaged, shows_damage
 from lexloom.sources.tables import empty_table
 from lexloom.sources.versioned import CsvTable
 
@@ -33,25 +34,41 @@ class Publication:
         return self.export.read() if self.produced else empty_table(self.export.spark, self.export.schema)
 
 
-def published_table(catalogue: Catalogue, output: str, table: Table, single_file: bool = False) -> CsvTable:
+def published_table(spark: SparkSession, output: str, table: Table, single_file: bool = False) -> CsvTable:
     """Where `table` is published under `output`."""
-    file_name = table.file_name if single_file else None
-    return CsvTable(catalogue.spark, f"{output}/{table.name}", table.export_headers, file_name)
+    return CsvTable(spark, f"{output}/{table.name}", table.export_headers, table.file_name if single_file else None)
 
 
 def publish_table(catalogue: Catalogue, output: str, table: Table, single_file: bool = False) -> Publication:
-    """Combine a table's snapshots and replace its export. A table without rows isn't written.
+    """Combine a table's snapshots and replace its export.
 
-    Part files come in no particular order. A `single_file` lists the scopes in turn, each in its snapshot's order.
+    A snapshot with a damaged file counts as empty. Any other failure may be a passing one, and stops the
+    publication rather than let it drop a scope.
     """
-    export = published_table(catalogue, output, table, single_file)
+    export = published_table(catalogue.spark, output, table, single_file)
     snapshots = {scope: catalogue.snapshot(scope, table).read() for scope in table.scopes}
-    filled = {scope: rows for scope, rows in snapshots.items() if _has_readable_rows(rows, f"{scope} {table.name}")}
-    rows = combine_scopes(filled or {table.scopes[0]: snapshots[table.scopes[0]].limit(0)}, table)
+    try:
+        return export_snapshots(snapshots, table, export)
+    except Py4JJavaError as error:
+        if not shows_damage(error):
+            raise
+    for scope in [scope for scope, rows in snapshots.items() if is_damaged(rows)]:
+        log.error("The snapshot of %s %s is damaged and counts as empty", scope, table.name)
+        snapshots[scope] = snapshots[scope].limit(0)
+    return export_snapshots(snapshots, table, export)
+
+
+def export_snapshots(snapshots: Mapping[str, DataFrame], table: Table, export: CsvTable) -> Publication:
+    """Replace `export` with the combined snapshots of all scopes. A table without rows isn't written.
+
+    Part files come in no particular order. A single file lists the scopes in turn, each in its snapshot's order.
+    """
+    filled = {scope: rows for scope, rows in snapshots.items() if not rows.isEmpty()}
+    rows = combine_scopes(filled or {table.scopes[0]: snapshots[table.scopes[0]]}, table)
     if filled:
         place = [table.number_column] if table.number_column else ARRIVAL
         scope_place = F.array_position(F.lit(list(table.scopes)), F.col("scope"))
-        export.write(rows.orderBy(scope_place, *place) if single_file else rows)
+        export.write(rows.orderBy(scope_place, *place) if export.file_name else rows)
         log.info("Published %s in %s", table.name, export.path)
     else:
         log.warning("%s has no rows and isn't published", table.name)
@@ -77,16 +94,7 @@ def manifest(publications: Iterable[Publication]) -> DataFrame:
     )
 
 
-def _has_readable_rows(snapshot: DataFrame, name: str) -> bool:
-    """Counting opens every file's footer and reads nothing else.
-
-    Only damaged files make a snapshot count as empty. Any other failure may be a passing one, and stops the
-    publication rather than let it drop a scope.
-    """
-    try:
-        return snapshot.count() > 0
-    except Py4JJavaError as error:
-        if "is not a Parquet file" not in str(error):
-            raise
-        log.error("The snapshot of %s is damaged and counts as empty", name)
-        return False
+def published_rows(publications: Iterable[Publication]) -> DataFrame:
+    """All rows of the tables as read back, each behind its `table_name` and `id`. Columns that it lacks are null."""
+    rows = union_all(each.read_back().withColumn("table_name", F.lit(each.table.name)) for each in publications)
+    return rows.selectExpr("table_name", "id", "* EXCEPT (table_name, id)")

@@ -1,4 +1,4 @@
-"""The two jobs that are scheduled: building the whole catalogue, and updating it."""
+"""The jobs that are scheduled: building the whole catalogue, extracting a crawl ahead of that, and updating."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexloom.operators.joins import union_all
 from lexloom.plans.chunks import PAGES_PER_CHUNK
-from lexloom.plans.collection import RunReport, collect, update
+from lexloom.plans.collection import SAVES, RunReport, collect, extract, update
 from lexloom.plans.collectors import COLLECTORS, Collector
 from lexloom.plans.frontier import RECENT_PAGES
 from lexloom.plans.publishing import Publication, manifest, publish
@@ -45,12 +45,24 @@ def build_catalogue(
     output: str,
     collectors: Iterable[Collector] = COLLECTORS.values(),
     pages_per_chunk: int = PAGES_PER_CHUNK,
+    saves: int = SAVES,
 ) -> CatalogueReport:
     """Collect every scope in full, then publish into `output`. After a stop, run it again."""
-    job = partial(collect, catalogue, crawl, pages_per_chunk=pages_per_chunk)
+    job = partial(collect, catalogue, crawl, pages_per_chunk=pages_per_chunk, saves=saves)
     return _run_and_publish(catalogue, job, collectors, output)
 
 
+def extract_crawl(
+    catalogue: Catalogue, crawl: Inputs, pages_per_chunk: int = PAGES_PER_CHUNK, saves: int = SAVES
+) -> DataFrame:
+    """Extract every scope without compacting, and count what is saved for each chunk. After a stop, run it again.
+
+    A later `build_catalogue` on the same crawl starts from what was saved.
+    """
+    job = partial(extract, catalogue, crawl, pages_per_chunk=pages_per_chunk, saves=saves)
+    return union_all(outcomes.chunk_counts() for outcomes in concurrently(catalogue.spark, job, COLLECTORS.values()))
+
+
 def update_catalogue(
     catalogue: Catalogue,
     crawl: Inputs,

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.model import TABLES, Table
-from lexloom.operators.compaction import compact, last_versions, snapshot_of, survivors
+from lexloom.operators.compaction import arranged, compact, last_versions, survivors, winners
+from lexloom.operators.dedup import match_key
+from lexloom.operators.joins import skew_join
 from lexloom.plans.frontier import LedgerMode, next_ledger
-from lexloom.session import checkpoint, concurrently
+from lexloom.session import checkpoint, concurrently, materialize
 from lexloom.sources.catalogue import ARRIVAL, Catalogue
+from lexloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +31,57 @@ def rebuild_snapshots(catalogue: Catalogue, tables: Sequence[Table] = TABLES) ->
 def merge_into_snapshot(catalogue: Catalogue, scope: str, table: Table, new_rows: DataFrame) -> None:
     """Replace a snapshot by one that takes `new_rows` into account. Merging the same rows again changes nothing.
 
-    The last version of each key stands for all earlier rows, so the cost doesn't grow with the number of runs.
+    The first merge compacts all saved rows. Later ones decide again only on the keys, and the groups of duplicates,
+    that the new rows touch; the other rows are just numbered again.
     """
-    stored = catalogue.last_versions(scope, table)
-    earlier = stored.read().select(*new_rows.columns) if stored.exists() else catalogue.saved_rows(scope, table)
-    last = last_versions(earlier.unionByName(new_rows), table, ARRIVAL)
+    snapshot = catalogue.snapshot(scope, table)
+    if not (catalogue.reserves(scope, table) if table.duplicates else snapshot).exists():
+        _start_snapshot(catalogue, scope, table, catalogue.saved_rows(scope, table).unionByName(new_rows))
+        return
+    kept = snapshot.read().select(*new_rows.columns)
+    keys = materialize(new_rows.select(*table.key).distinct())
     if table.duplicates:
-        stored.write(last)
-        last = stored.read()
-    catalogue.snapshot(scope, table).write(snapshot_of(last, table, ARRIVAL))
+        kept = _contest_again(kept, catalogue.reserves(scope, table), table, new_rows, keys)
+    else:
+        kept = _without(kept, keys).union(last_versions(_among(kept, keys).union(new_rows), table, ARRIVAL))
+    snapshot.write(arranged(kept, table, ARRIVAL))
+
+
+def _start_snapshot(catalogue: Catalogue, scope: str, table: Table, rows: DataFrame) -> None:
+    snapshot, last = catalogue.snapshot(scope, table), last_versions(rows, table, ARRIVAL)
+    if table.duplicates:
+        last = materialize(last)
+    snapshot.write(arranged(winners(last, table, ARRIVAL), table, ARRIVAL))
+    if table.duplicates:
+        catalogue.reserves(scope, table).write(_without(last, snapshot.read().select(*table.key)))
+
+
+def _contest_again(
+    kept: DataFrame, reserves: VersionedTable, table: Table, new_rows: DataFrame, keys: DataFrame
+) -> DataFrame:
+    """The winners after `new_rows` have joined or left their groups of duplicates. Losers join the `reserves`.
+
+    A record stays among the reserves when it wins again, so a stop before the snapshot is written loses none.
+    """
+    kept, beaten, new = (
+        rows.select(*new_rows.columns, match_key(table.duplicates).alias("group"))
+        for rows in (kept, reserves.read(), new_rows)
+    )
+    versions = materialize(_among(kept.union(beaten), keys).union(new))
+    groups = materialize(versions.select("group").dropna().distinct())
+    rivals = materialize(last_versions(_among(kept.union(beaten), groups).union(versions), table, ARRIVAL))
+    won = materialize(winners(rivals, table, ARRIVAL))
+    lost = _without(rivals, won.select(*table.key))
+    reserves.write(_without(_without(beaten, keys), lost.select(*table.key)).union(lost).drop("group"))
+    return _without(_without(kept, keys), groups).union(won).drop("group")
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return skew_join(rows, keys, keys.columns, "semi")
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return skew_join(rows, keys, keys.columns, "anti")
 
 
 def known_urls(catalogue: Catalogue, scope: str, table: Table) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexloom.model import LAW_INFO
 from lexloom.plans import archive
-from lexloom.plans.publishing import manifest, publish
+from lexloom.plans.publishing import manifest, publish, published_rows
 from lexloom.session import scratch_folder
 from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.csv_archive import Archive, StoredArchive
 from lexloom.sources.tables import Inputs
 
 
@@ -37,5 +38,12 @@ def migrate_chunk_archive(spark: SparkSession, folder: str) -> DataFrame:
     return manifest(publish(catalogue, f"{catalogue.root}/published"))
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).read_for_parsing("chunk_files")
+def publish_from_csv_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a catalogue from the archive's snapshots alone, publish it, and return the rows of all four tables."""
+    catalogue = Catalogue(spark, scratch_folder(spark, "catalogue"))
+    tables = archive.take_over(_files(spark, folder), catalogue)
+    return published_rows(publish(catalogue, f"{catalogue.root}/published", tables))
+
+
+def _files(spark: SparkSession, folder: str) -> Archive:
+    return StoredArchive(Inputs(spark, folder).read("chunk_files"))

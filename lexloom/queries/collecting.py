@@ -1,6 +1,7 @@
 """Whole runs: collecting a crawl into an empty catalogue, and updating one that continues from the saved rows."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from lexloom.extraction.listings import read_listings
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, Labelled, date_field, link_field
 from lexloom.model import CENTRAL, DIRECTIVE, LOCAL, SCOPES, DuplicateRule, Table
 from lexloom.operators.joins import union_all
-from lexloom.plans import frontier, runs
+from lexloom.plans import failures, frontier, runs
 from lexloom.plans.collection import collect, update
 from lexloom.plans.collectors import COLLECTORS, Collector, PortalCollector
 from lexloom.plans.publishing import manifest
-from lexloom.session import checkpoint, scratch_folder
+from lexloom.session import checkpoint, concurrently, scratch_folder
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.tables import Inputs
 
@@ -44,10 +45,10 @@ def build_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Collect all three scopes and publish them. Returns the size of each table and of the failure ledgers."""
     catalogue = _new_catalogue(spark)
     report = runs.build_catalogue(catalogue, Inputs(spark, folder), f"{catalogue.root}/published")
-    failures = union_all(catalogue.failed_urls(scope) for scope in SCOPES).selectExpr(
+    ledgers = union_all(catalogue.failed_urls(scope) for scope in SCOPES).selectExpr(
         "'failure_ledger' AS table_name", "count(*) AS row_count", "count(*) > 0 AS produced"
     )
-    return manifest(report.publications).unionByName(failures)
+    return manifest(report.publications).unionByName(ledgers)
 
 
 def collect_central_laws(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +71,16 @@ def collect_custom_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _collected(spark, folder, PortalCollector(SIGNATURE_REGISTER))
 
 
+def checkpoint_crawl_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract a whole crawl, saving chunks as it goes, and count the URLs, rows and failures of each chunk."""
+    return runs.extract_crawl(_new_catalogue(spark), Inputs(spark, folder))
+
+
+def collection_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listed URL that a full run doesn't collect, with the reason and the fetch that shows it."""
+    return union_all(concurrently(spark, partial(failures.explain, Inputs(spark, folder)), COLLECTORS.values()))
+
+
 def update_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Update all three scopes and publish them again. Returns each table's size and how many rows are new."""
     inputs = Inputs(spark, folder)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.analytics import coverage, quality
+from lexloom.analytics import coverage, quality, staleness
 from lexloom.extraction import assembly, laws, listings, portals
+from lexloom.extraction.laws import FULLTEXT, PROPERTIES, RELATED
 from lexloom.extraction.listings import DIRECTIVE_LISTING, HOME_PAGE, LAW_LISTING, ListingLayout
-from lexloom.model import LAW_INFO
+from lexloom.model import DIRECTIVE, LAW_INFO
 from lexloom.plans import sizing
 from lexloom.session import checkpoint, scratch_folder
 from lexloom.sources.sinks import screen
@@ -73,6 +74,13 @@ def listing_page_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.page_gaps(fetches, listings.law_totals(fetches))
 
 
+def directive_page_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the directive listing, which is one listing whatever the URL and region of its fetches."""
+    listing = {"scope": F.lit(DIRECTIVE), "region_code": F.lit("")}
+    fetches = checkpoint(_listings(spark, folder, DIRECTIVE_LISTING).withColumns(listing))
+    return coverage.page_gaps(fetches, listings.portal_total(fetches)).drop(*listing)
+
+
 def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each law listing's announced size beside the URLs that were listed, saved and kept."""
     fetches = checkpoint(_listings(spark, folder, LAW_LISTING))
@@ -97,7 +105,7 @@ def resolve_law_tabs(spark: SparkSession, folder: str) -> DataFrame:
 
 def unfetched_law_tabs(spark: SparkSession, folder: str) -> DataFrame:
     """The tabs that a law's latest full text links to but that were never fetched, and so leave its record poorer."""
-    return assembly.unfetched_tabs(_law_pages(spark, folder))
+    return assembly.unfetched_tabs(Inputs(spark, folder).read("law_pages"))
 
 
 def extract_law_properties(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,26 +142,37 @@ def extract_directive_info(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_law_records(spark: SparkSession, folder: str) -> DataFrame:
     """One record per law from its latest tabs. Laws that give none are quarantined with the reason."""
-    assembled = assembly.assemble_laws(_law_pages(spark, folder)).drop("relations", "files")
+    assembled = _assembled(spark, folder, FULLTEXT, PROPERTIES).drop("relations", "files")
     screened = screen(assembled, F.isnotnull("problem"), scratch_folder(spark, "laws"))
     return screened.accepted.select("scope", "fetch_id", "source", *LAW_INFO.fields)
 
 
 def assemble_law_relations(spark: SparkSession, folder: str) -> DataFrame:
     """The relations of each assembled law, keyed and coded as the relation table stores them."""
-    assembled = assembly.assemble_laws(_law_pages(spark, folder)).withColumnRenamed("url", "doc_url")
+    assembled = _assembled(spark, folder, FULLTEXT, PROPERTIES, RELATED).withColumnRenamed("url", "doc_url")
     return assembly.relation_rows(assembled, keep=["scope", "doc_url"])
 
 
 def assemble_law_files(spark: SparkSession, folder: str) -> DataFrame:
     """The download links of each assembled law, in the best format that it offers."""
-    assembled = assembly.assemble_laws(_law_pages(spark, folder)).withColumnRenamed("url", "doc_url")
+    assembled = _assembled(spark, folder, FULLTEXT, PROPERTIES).withColumnRenamed("url", "doc_url")
     return assembly.file_rows(assembled, keep=["scope", "doc_url"])
 
 
+def stale_catalogue_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogued values that the latest pages contradict or fill in. Updates never refresh a known URL."""
+    read = Inputs(spark, folder).read
+    directives = staleness.stale_directives(read("directive_pages"), read("directive_records"))
+    return staleness.stale_laws(read("law_pages"), read("law_records")).union(directives)
+
+
 def _listings(spark: SparkSession, folder: str, layout: ListingLayout, only: str = "true") -> DataFrame:
     return listings.read_listings(Inputs(spark, folder).read_for_parsing("listing_pages").where(only), [layout])
 
 
+def _assembled(spark: SparkSession, folder: str, *tabs: str) -> DataFrame:
+    return assembly.assemble_laws(assembly.latest_tabs(Inputs(spark, folder).read("law_pages"), tabs))
+
+
 def _law_pages(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).read_for_parsing("law_pages")

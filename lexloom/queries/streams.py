@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexloom.model import LAW_FILE, LAW_RELATION, Table
+from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION, Table
 from lexloom.operators.joins import union_all
+from lexloom.plans.publishing import published_rows
 from lexloom.queries.collecting import known_urls
 from lexloom.session import concurrently, scratch_folder
+from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.tables import SAVED_ROWS, Inputs
 from lexloom.streaming.arrivals import replayed
 from lexloom.streaming.crawl import FetchHealth, NewUrlQueue, RetryQueue
 from lexloom.streaming.job import StreamJob
 from lexloom.streaming.laws import LawAssembly, StatusChanges
-from lexloom.streaming.snapshots import ChildSnapshot, LawSnapshot, PortalSnapshot
+from lexloom.streaming.publishing import publish_streams
+from lexloom.streaming.snapshots import PortalSnapshot, TableSnapshot
 
 
 def stream_new_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +24,8 @@ def stream_new_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upsert_law_info(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the compacted law snapshot current while saved records arrive."""
-    return _fed(LawSnapshot(spark, _home(spark)), folder, "law_records")
+    kept = _fed(TableSnapshot(spark, _home(spark), LAW_INFO), folder, "law_records")
+    return kept.select("scope", "row_seq", *LAW_INFO.fields)
 
 
 def stream_upsert_law_children(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,13 +36,29 @@ def stream_upsert_law_children(spark: SparkSession, folder: str) -> DataFrame:
     }
 
     def snapshot(table: Table) -> DataFrame:
-        rows = _fed(ChildSnapshot(spark, _home(spark), table), folder, SAVED_ROWS[table])
+        job = TableSnapshot(spark, _home(spark), table)
+        _fed(job, folder, SAVED_ROWS[table])
+        rows = union_all(job.snapshots().values())
         keys = ["scope", "id", "row_seq", "region_id", "item_id"]
         return rows.selectExpr(f"'{table.name}' AS table_name", *keys, *shared_columns[table])
 
     return union_all(concurrently(spark, snapshot, shared_columns))
 
 
+def stream_publish_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a catalogue from the rows of full runs, stream all other rows into it, and return what it publishes."""
+    inputs, home = Inputs(spark, folder), _home(spark)
+    full_runs, starting = inputs.read("crawl_runs").where("run_kind = 'full'"), Inputs(spark, f"{home}/starting")
+
+    def later_rows(name: str) -> DataFrame:
+        inputs.read(name).join(full_runs, "run_id", "semi").write.parquet(starting.path(name))
+        return replayed(inputs, name, f"{home}/arrivals/{name}").join(full_runs, "run_id", "anti")
+
+    streams = dict(zip(SAVED_ROWS, concurrently(spark, later_rows, SAVED_ROWS.values())))
+    catalogue = Catalogue(spark, f"{home}/catalogue").adopt(starting)
+    return published_rows(publish_streams(catalogue, streams, f"{home}/published"))
+
+
 def stream_directive_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Extract directive pages as they arrive, and upsert them into the snapshot of the saved directives."""
     job = PortalSnapshot(spark, _home(spark)).start_from(Inputs(spark, folder).read("directive_records"))

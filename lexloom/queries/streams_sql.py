@@ -1,10 +1,25 @@
 """What the `streams` that need no HTML must have stored at the end, computed at once in DuckDB's SQL."""
 
-from lexloom.queries.storing_sql import COMPACT_LAW_FILES, COMPACT_LAW_RELATIONS
+from lexloom.queries.storing_sql import (
+    COMPACT_LAW_FILES,
+    COMPACT_LAW_RELATIONS,
+    PUBLISH_DIRECTIVES,
+    PUBLISH_LAW_FILES,
+    PUBLISH_LAW_INFO,
+    PUBLISH_LAW_RELATIONS,
+)
 from lexloom.queries.terms_sql import LAW_FIELDS, TRIES, compacted_laws, filled, folded
 
 STREAM_UPSERT_LAW_INFO = f"SELECT scope, row_seq, {LAW_FIELDS} FROM {compacted_laws()}"
 
+STREAM_PUBLISH_CATALOGUE = f"""
+SELECT table_name, id, nullif(COLUMNS(* EXCLUDE (table_name, id)), '')
+FROM (SELECT 'law_info' AS table_name, * EXCLUDE (scope) FROM ({PUBLISH_LAW_INFO})
+      UNION ALL BY NAME SELECT 'law_relation' AS table_name, * FROM ({PUBLISH_LAW_RELATIONS})
+      UNION ALL BY NAME SELECT 'law_file' AS table_name, * FROM ({PUBLISH_LAW_FILES})
+      UNION ALL BY NAME SELECT 'directive_info' AS table_name, * FROM ({PUBLISH_DIRECTIVES}))
+"""
+
 STREAM_UPSERT_LAW_CHILDREN = f"""
 SELECT 'law_relation' AS table_name, scope, id, row_seq, region_id, item_id,
        new_doc_code AS code, relation_item_id AS target, relation_type

@@ -2,7 +2,7 @@
 
     <root>/<scope>/runs/<number>-<kind>-<stamp>-<fingerprint>/   what one run listed, extracted and saved
     <root>/<scope>/snapshots/<table>/                            the compacted table, in Parquet
-    <root>/<scope>/last_versions/<table>/                        the same with its beaten duplicates
+    <root>/<scope>/reserves/<table>/                             the records that have lost to a duplicate
     <root>/<scope>/failed_urls/                                  the ledger of URLs to try again, in CSV
 
 The last three are versioned tables; see `lexloom.sources.versioned`.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lexloom.model import SCOPES, Table
 from lexloom.operators.joins import union_all
 from lexloom.sources import files
-from lexloom.sources.tables import SAVED_ROWS, Inputs, empty_table, read_if_present
-from lexloom.sources.versioned import CsvTable, VersionedTable
+from lexloom.sources.tables import SAVED_ROWS, Inputs, empty_table
+from lexloom.sources.versioned import CsvTable, VersionedTable, write_partitions
 
 # Which of two saved rows is later: by run, by document within the run, and by place on the document's page.
 ARRIVAL = ("run_no", "row_seq", "pos")
@@ -43,7 +43,12 @@ class Run:
 
     def rows(self, table: Table) -> DataFrame:
         """The rows that this run saved."""
-        return read_if_present(self.spark, self.rows_path(table), saved_schema(table)).select(*table.fields, *ARRIVAL)
+        return self._saved(table).read().select(*table.fields, *ARRIVAL)
+
+    def save(self, table: Table, rows: DataFrame, filed_by: str) -> None:
+        """Save all this run's rows of `table`, in one folder per value of the column `filed_by`."""
+        with self._saved(table).new_version() as folder:
+            write_partitions(rows, folder, [filed_by])
 
     def report_path(self, name: str) -> str:
         return f"{self.path}/reports/{name}"
@@ -55,6 +60,9 @@ class Run:
     def mark_merged(self) -> None:
         files.write_text(self.spark, f"{self.path}/_MERGED")
 
+    def _saved(self, table: Table) -> VersionedTable:
+        return VersionedTable(self.spark, self.rows_path(table), saved_schema(table))
+
 
 @dataclass(frozen=True)
 class Catalogue:
@@ -82,14 +90,9 @@ class Catalogue:
         number = f"{table.number_column} bigint, " if table.number_column else ""
         return VersionedTable(self.spark, f"{self.root}/{scope}/snapshots/{table.folder}", number + saved_schema(table))
 
-    def last_versions(self, scope: str, table: Table) -> VersionedTable:
-        """The last row per key. That is the snapshot itself, unless a duplicate rule removes further rows.
-
-        Those are kept here, because a record that lost to a duplicate returns when its winner is replaced.
-        """
-        if table.duplicates is None:
-            return self.snapshot(scope, table)
-        return VersionedTable(self.spark, f"{self.root}/{scope}/last_versions/{table.folder}", saved_schema(table))
+    def reserves(self, scope: str, table: Table) -> VersionedTable:
+        """The current records that have lost to a duplicate. One returns when its winner is replaced."""
+        return VersionedTable(self.spark, f"{self.root}/{scope}/reserves/{table.folder}", saved_schema(table))
 
     def ledger(self, scope: str) -> CsvTable:
         return CsvTable(self.spark, f"{self.root}/{scope}/failed_urls", {"url": "url"})

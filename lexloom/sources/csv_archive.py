@@ -1,128 +1,129 @@
 """Archives of CSV chunks, deltas and snapshots, whose files may be reordered, incomplete or broken.
 
-An archive is a DataFrame with one row per file: `file_id` (order of writing), `scope`, `folder`, `file_name`
-and `content`. It may be a stored table, or come from real folders through `read_archive`.
+An archive may be a table with the text of each file, or real folders (`lexloom.sources.csv_folders`). Either is
+turned into one row per CSV record, and everything else is done on those.
 """
 
-import re
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.functions.csv_text import csv_fields, csv_records, csv_value, has_open_quote
-from lexloom.model import CENTRAL, DIRECTIVE, LOCAL, TABLES, Table
+from lexloom.model import TABLES, Table
 from lexloom.operators.joins import union_all
 from lexloom.operators.unnest import unnest
-from lexloom.sources import files
-from lexloom.sources.tables import SCHEMAS, empty_table
+from lexloom.session import materialize, scratch_folder
+from lexloom.sources.tables import spread
+from lexloom.sources.versioned import write_partitions
 
-# The names that an archive's folders and special files go by.
-SCOPE_FOLDERS = {CENTRAL: "central_law", LOCAL: "local_law", DIRECTIVE: "directive"}
+# The names that an archive's special files go by.
 SNAPSHOT_FILE = "merged_result.csv"
-LEDGER_FILE = "log/failed_urls.csv"
+LEDGER_FOLDER, LEDGER_FILE = "log", "failed_urls.csv"
 NOT_CHUNKS = (SNAPSHOT_FILE, "updated_result.csv")
 
 # The table that each (scope, folder) holds.
 FOLDER_TABLES = {(scope, table.folder): table for table in TABLES for scope in table.scopes}
 
+FILE_KEY = ["file_id", "scope", "folder"]
 
-def read_archive(spark: SparkSession, root: str, by_name: bool = False) -> DataFrame:
-    """The CSV files in `<root>/{central_law,local_law,directive}/<folder>/`.
 
-    Files are ordered by when they were written. If copying has lost those times, pass `by_name`: chunks then
-    come before deltas, and numbers in names compare as numbers.
+@dataclass(frozen=True)
+class Contents:
+    """An archive's `files` with their verdicts, and the `records` of all of them.
+
+    A file's `status` is 'ok', 'empty' or 'unreadable', and `reason` says why it isn't 'ok'. A file is used whole or
+    not at all, so its `header`, `row_count` and `short_rows` are null unless it is 'ok'.
     """
-    paths = {(scope, folder): f"{root}/{SCOPE_FOLDERS[scope]}/{folder}" for scope, folder in FOLDER_TABLES}
-    return _read_files(spark, paths, by_name)
 
+    files: DataFrame
+    records: DataFrame
 
-def read_snapshot(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """One CSV file as `table`. An absent, empty or unreadable file gives an empty table with all its fields."""
-    file = _read_files(spark, {(table.scopes[0], table.folder): path}, by_name=True)
-    return table_rows(split_files(file), table).select(*table.fields)
+    def table_rows(self, table: Table, scope: str | None = None) -> DataFrame:
+        """The data rows of `table`, in one scope or all: `file_id`, `row_no`, `scope` and every field as text.
 
+        Without a readable file that is an empty table with all its columns.
+        """
+        return self.rows(holds(table) & (F.lit(True) if scope is None else F.col("scope") == scope), table.headers)
 
-def read_ledger(spark: SparkSession, root: str, scope: str) -> DataFrame:
-    """The `url`s that an archive lists as failed in a scope; none if that file is absent, empty or unreadable."""
-    file = _read_files(spark, {(scope, "log"): f"{root}/{SCOPE_FOLDERS[scope]}/{LEDGER_FILE}"}, by_name=True)
-    return rows_by_header(split_files(file), {"url": "url"}, keep=[]).select("url")
+    def rows(self, where: Column, headers: Mapping[str, str]) -> DataFrame:
+        """Columns are found by their header. Absent columns, empty fields and the end of a short row are null."""
+        places = F.array(*(F.nullifzero(F.array_position("header", name)).cast("int") for name in headers.values()))
+        readable = self.files.where(where & (F.col("status") == "ok")).select("file_id", places.alias("places"))
+        rows = self.records.where(where & (F.col("row_no") > 0)).join(readable, "file_id")
+        values = F.transform(F.expr("transform(places, place -> try_element_at(fields, place))"), csv_value)
+        fields = (f"values[{number}] AS {field}" for number, field in enumerate(headers))
+        return rows.withColumn("values", values).selectExpr("file_id", "row_no", "scope", *fields)
 
 
-def split_files(archive: DataFrame) -> DataFrame:
-    """Replace each file's `content` by its `header` and its `rows` of raw fields, and check the file.
+@dataclass(frozen=True)
+class Archive(ABC):
+    """`files` has one row per file, with its `file_id` (order of writing), `scope`, `folder` and `file_name`."""
 
-    `status` is 'ok', 'empty' or 'unreadable', and `reason` says why it isn't 'ok'. A file is used whole or not
-    at all, so `header` and `rows` are null unless it is 'ok'.
-    """
-    records = archive.withColumns({"records": csv_records("content"), "is_text": F.is_valid_utf8("content")})
-    # Unpacking a struct with a generator keeps the optimizer from splitting the text again for every use.
-    parts = F.struct(
-        F.transform("records", csv_fields).alias("lines"),
-        has_open_quote(F.try_element_at("records", F.lit(-1))).alias("is_cut"),
-    )
-    identity = ["file_id", "scope", "folder", "file_name"]
-    split = records.select(*identity, "is_text", F.inline(F.array(parts)))
-    reason = """CASE WHEN NOT is_text THEN 'not UTF-8'
-                     WHEN size(lines) = 0 THEN 'no header'
-                     WHEN is_cut THEN 'a quote never closes'
-                     WHEN exists(lines, line -> size(line) > size(lines[0])) THEN 'a row is longer than the header'
-                END"""
-    return split.withColumn("reason", F.expr(reason)).select(
-        *identity,
-        F.expr("CASE WHEN reason IS NULL THEN 'ok' WHEN size(lines) = 0 THEN 'empty' ELSE 'unreadable' END AS status"),
-        "reason",
-        F.transform(F.expr("IF(reason IS NULL, lines[0], NULL)"), csv_value).alias("header"),
-        F.expr("IF(reason IS NULL, slice(lines, 2, size(lines)), NULL) AS rows"),
-    )
+    files: DataFrame
 
+    @abstractmethod
+    def records(self) -> DataFrame:
+        """The `FILE_KEY`, `row_no` and `text` of each record; the header is 0. Text that isn't UTF-8 is null."""
 
-def holds(table: Table) -> Column:
-    """Whether a file of an archive belongs to `table`."""
-    return F.col("scope").isin(*table.scopes) & (F.col("folder") == table.folder)
+    def ledgers(self) -> Self | None:
+        """The files that list failed URLs, if this kind of archive has them."""
+        return None
 
+    def where(self, condition: Column) -> Self:
+        return replace(self, files=self.files.where(condition))
 
-def table_rows(split: DataFrame, table: Table) -> DataFrame:
-    """The data rows of the readable files of `table`: `file_id`, `row_no`, `scope` and the table's fields.
+    def snapshots(self) -> Self:
+        """The latest snapshot file of each folder."""
+        named = self.files.where(F.col("file_name") == SNAPSHOT_FILE)
+        latest = named.groupBy("scope", "folder").agg(F.max("file_id").alias("file_id"))
+        return replace(self, files=named.join(latest, "file_id", "semi"))
 
-    Columns are found by their header. Absent columns, empty fields and the end of a short row are null.
-    """
-    return rows_by_header(split.where(holds(table)), dict(table.headers), keep=["scope"])
+    def read(self) -> Contents:
+        """Split all files into fields, once, and judge them. The records are stored by folder."""
+        spark, text = self.files.sparkSession, F.col("text")
+        split = self.records().select(
+            *FILE_KEY, "row_no", csv_fields(text).alias("fields"), has_open_quote(text).alias("is_cut")
+        )
+        write_partitions(split, folder := scratch_folder(spark, "records"), ["scope", "folder"])
+        records = spark.read.schema(split.schema).parquet(folder)
+        return Contents(materialize(_verdicts(self.files, records)), records)
 
 
-def rows_by_header(split: DataFrame, headers: dict[str, str], keep: list[str]) -> DataFrame:
-    """`file_id`, `row_no` and the `keep` columns of each data row, with a column for each of `headers`."""
-    places = F.array(*(F.nullifzero(F.array_position("header", header)).cast("int") for header in headers.values()))
-    rows = unnest(split.withColumn("places", places), F.col("rows"), "row", keep=["file_id", *keep, "places"])
-    values = F.transform(F.expr("transform(places, place -> try_element_at(row, place))"), csv_value)
-    fields = (f"values[{number}] AS {field}" for number, field in enumerate(headers))
-    return rows.withColumn("values", values).selectExpr("file_id", "pos AS row_no", *keep, *fields)
+class StoredArchive(Archive):
+    """An archive whose `files` hold each file's whole text, as `content`."""
 
+    def records(self) -> DataFrame:
+        texts = F.when(~F.is_valid_utf8("content"), F.array(F.lit(None))).otherwise(csv_records("content"))
+        return unnest(spread(self.files), texts, "text", keep=FILE_KEY).withColumn("row_no", F.col("pos") - 1)
 
-def _read_files(spark: SparkSession, paths: dict[tuple[str, str], str], by_name: bool) -> DataFrame:
-    # Names are listed apart from contents because Spark's readers pass over files of length zero.
-    found = sorted(
-        (0 if by_name else written, _name_order(name), scope, folder, name)
-        for (scope, folder), path in paths.items()
-        for name, written in files.modification_times(spark, path).items()
-        if name.endswith(".csv")
-    )
-    if not found:
-        return empty_table(spark, SCHEMAS["chunk_files"])
-    names = spark.createDataFrame(
-        [(file_id, *entry[2:]) for file_id, entry in enumerate(found, start=1)],
-        "file_id bigint, scope string, folder string, file_name string",
-    )
-    contents = union_all(
-        spark.read.load(paths[scope, folder], "binaryFile", pathGlobFilter="*.csv").selectExpr(
-            f"'{scope}' AS scope",
-            f"'{folder}' AS folder",
-            "substring_index(path, '/', -1) AS file_name",
-            "string(content) AS content",
-        )
-        for scope, folder in sorted({entry[2:4] for entry in found})
-    )
-    return names.join(contents, ["scope", "folder", "file_name"], "left").select(*names.columns, "content")
+
+def holds(table: Table) -> Column:
+    """Whether a file of an archive belongs to `table`."""
+    return F.col("scope").isin(*table.scopes) & (F.col("folder") == table.folder)
 
 
-def _name_order(name: str) -> tuple[bool, str]:
-    return name.startswith("updated_result"), re.sub("[0-9]+", lambda number: number[0].zfill(20), name)
+def _verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
+    by_width = records.groupBy(*FILE_KEY, F.array_size("fields").alias("width")).agg(
+        F.expr("count(*) AS records"), F.expr("any(is_cut) AS is_cut")
+    )
+    headers = records.where("row_no = 0").select(*FILE_KEY, F.transform("fields", csv_value).alias("header"))
+    summaries = union_all([files.select(*FILE_KEY, "file_name"), by_width, headers]).groupBy(*FILE_KEY)
+    reason = """CASE WHEN sum(records) IS NULL THEN 'no header'
+                     WHEN any(records > 0 AND width IS NULL) THEN 'not UTF-8'
+                     WHEN any(is_cut) THEN 'a quote never closes'
+                     WHEN max(width) > size(max(header)) THEN 'a row is longer than the header' END AS reason"""
+    widths = "collect_list(struct(width, records)) FILTER (WHERE width > 0) AS widths"
+    judged = summaries.agg(*map(F.expr, ["max(file_name) AS file_name", "max(header) AS header", reason, widths]))
+    return judged.selectExpr(
+        *FILE_KEY,
+        "file_name",
+        "CASE WHEN reason IS NULL THEN 'ok' WHEN reason = 'no header' THEN 'empty' ELSE 'unreadable' END AS status",
+        "reason",
+        "IF(reason IS NULL, header, NULL) AS header",
+        "IF(reason IS NULL, aggregate(widths, -1L, (n, w) -> n + w.records), NULL) AS row_count",
+        "IF(reason IS NULL, aggregate(widths, 0L, (n, w) -> n + IF(w.width < size(header), w.records, 0)), NULL) AS short_rows",
+    )

@@ -27,12 +27,6 @@ def modification_times(spark: SparkSession, path: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getModificationTime() for entry in entries if entry.isFile()}
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 @contextmanager
 def create(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]]:
     """Create a file that doesn't exist yet, and give a function that appends to it."""

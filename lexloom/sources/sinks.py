@@ -2,32 +2,55 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lexloom.sources.versioned import VersionedTable
+from lexloom.operators.joins import skew_join
+from lexloom.sources import files
+from lexloom.sources.tables import empty_table
+from lexloom.sources.versioned import COMPLETE, VersionedTable, write_partitions
 
 log = logging.getLogger(__name__)
 
 
-def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write one Parquet folder per value of `columns`, replacing those folders and no others.
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A Parquet table with one folder per value of `columns`, any of which can be replaced without the others.
 
-    Writing the same rows again changes nothing, and a value without rows gets no folder. Rebalancing gathers
-    a small partition into one file and spreads a large one over many tasks.
+    A write fills a new folder `write=<number>` and commits all its partitions with one marker file. A partition has
+    the rows of the last complete write that holds it.
     """
-    _write_partitions(rows.hint("rebalance", *columns), path, columns)
 
-
-def replace_partition(rows: DataFrame, path: str, column: str, value: str | int) -> None:
-    """Like `replace_partitions` for rows that all go to the folder `column=value`, and so need no shuffle."""
-    _write_partitions(rows.withColumn(column, F.lit(value)), path, [column])
-
-
-def _write_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
-    rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    spark: SparkSession
+    path: str
+    schema: StructType
+    columns: Sequence[str]
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` has. A small one is gathered in one file, a large one is spread."""
+        folder = f"{self.path}/write={max(self._writes(), default=0) + 1}"
+        write_partitions(rows.hint("rebalance", *self.columns), folder, self.columns)
+        files.write_text(self.spark, f"{folder}/{COMPLETE}")
+
+    def read(self) -> DataFrame:
+        folders = (f"{self.path}/write={number}" for number in self._writes())
+        complete = [folder for folder in folders if files.exists(self.spark, f"{folder}/{COMPLETE}")]
+        if not complete:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("write", "integer"))
+        rows = reader.option("basePath", self.path).parquet(*complete)
+        if len(complete) > 1:
+            latest = rows.groupBy(*self.columns).agg(F.max("write").alias("write"))
+            rows = skew_join(rows, latest, latest.columns, "semi")
+        return rows.drop("write")
+
+    def _writes(self) -> list[int]:
+        names = files.list_names(self.spark, self.path)
+        return [int(name.removeprefix("write=")) for name in names if name.startswith("write=")]
 
 
 class Screened(NamedTuple):

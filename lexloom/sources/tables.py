@@ -45,9 +45,6 @@ SAVED_ROWS = {
     DIRECTIVE_INFO: "directive_records",
 }
 
-# With this much Parquet per core, a scan has enough splits to keep every core busy.
-_BYTES_PER_CORE = 256 << 20
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -68,16 +65,8 @@ class Inputs:
         return read_if_present(self.spark, self.path(name), SCHEMAS[name])
 
     def read_for_parsing(self, name: str) -> DataFrame:
-        """A table whose every row will be parsed, in enough partitions to use every core.
-
-        Parsing costs far more than reading, so a table of few splits is spread by its first column, a unique
-        id. A large table is parsed where it lies and its text is never shuffled.
-        """
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(self.spark, self.path(name)) < cores * _BYTES_PER_CORE:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+        """A table whose every row will be parsed; see `spread`."""
+        return spread(self.read(name))
 
     def check_schema(self, name: str) -> None:
         """Raise ValueError if the stored table lacks a declared column or holds it in another type."""
@@ -91,6 +80,15 @@ class Inputs:
             raise ValueError(f"{self.path(name)} doesn't match its schema: {'; '.join(faults)}")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that are to be parsed evenly over the shuffle partitions, by their first column, a unique id.
+
+    Parsing costs many times what a shuffle does, and the pages of one kind or region lie in few of a table's files.
+    Filters are applied before the shuffle. The number of partitions is stated, or Spark would size them by bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.columns[0])
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at `path`, or an empty one if there is none."""
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty_table(spark, schema)

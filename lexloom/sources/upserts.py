@@ -1,8 +1,8 @@
-"""A stored table that a stream changes key by key, at the cost of the batch and not of the table.
+"""A stored table that a stream changes key by key, without reading it.
 
 Each batch writes only its changed rows, to `changes/<batch id>`. Reading resolves them against the latest
-`base/<batch id>`, into which they are folded now and then. Both are versioned tables, so a batch is visible
-entirely or not at all, and a batch that is replayed replaces itself.
+`base/<batch id>`, into which `fold` gathers them as a maintenance step. Both are versioned tables, so a batch is
+visible entirely or not at all, and a batch that is replayed replaces itself.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexloom.operators.joins import skew_join
 from lexloom.sources import files
 from lexloom.sources.tables import empty_table
 from lexloom.sources.versioned import VersionedFolder, VersionedTable
@@ -22,57 +21,36 @@ SEED_BATCH = -1
 class UpsertTable:
     """A table with the rows of `schema`, a few at most per `key`.
 
-    A key has the rows of the latest batch that wrote it. If `precedence` names a column, it has the row that
-    is highest in that column instead, however early it came.
+    A key has the rows of the latest batch that wrote it. If `precedence` names columns, it has the row that is
+    highest in those instead, however early it came.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        precedence: str | None = None,
-        fold_after: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], precedence: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.fold_after = fold_after
         self._stored_schema = f"{schema}, _batch bigint, _is_removal boolean"
-        self._order = [precedence, "_batch"] if precedence else ["_batch"]
+        self._order = [*precedence, "_batch"]
 
     def write(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Give the keys in `rows` these rows, and remove those keys of `cleared` that `rows` doesn't have."""
-        parts = self._live_parts()
-        if batch_id < max(parts, default=batch_id):
+        if batch_id <= _last_folded(self.spark, self.path) or self._part("changes", batch_id + 1).exists():
             raise RuntimeError(f"{self.path} is past batch {batch_id}; has the stream lost its checkpoint?")
-        # Only earlier batches are folded: they are committed, and won't be replayed.
-        earlier = {number: folder for number, folder in parts.items() if number < batch_id}
-        if len(earlier) > self.fold_after:
-            self._part("base", max(earlier)).write(self._resolved(self._load(earlier)))
-
         changes = rows.withColumn("_is_removal", F.lit(False))
         if cleared is not None:
             removals = cleared.selectExpr(*self.key, "true AS _is_removal")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._part("changes", batch_id).write(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that equal some row of `matching` in all its columns.
-
-        Those columns must not change within a key, and `matching` should have few repeats. The other rows are
-        dropped before the table is resolved.
-        """
-        return self._resolved(self._load(self._live_parts(), matching)).drop("_batch", "_is_removal")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._resolved(self._live_parts()).drop("_batch", "_is_removal")
 
-    def recent_versions(self, matching: DataFrame) -> DataFrame:
-        """Like `read`, but with the rows that were displaced since the last fold, by the latest batch at least."""
-        return self._load(self._live_parts(), matching).where("NOT _is_removal").drop("_batch", "_is_removal")
-
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that a batch wrote."""
-        return self._part("changes", batch_id).read().where("NOT _is_removal").drop("_batch", "_is_removal")
+    def fold(self) -> None:
+        """Rewrite the table as one base, so that reading is cheap again. The last batch may be replayed, and stays."""
+        committed = dict(sorted(self._live_parts().items())[:-1])
+        if len(committed) > 1:
+            self._part("base", max(committed)).write(self._resolved(committed))
 
     def is_blank(self) -> bool:
         """Whether nothing was ever written."""
@@ -88,13 +66,10 @@ class UpsertTable:
     def _part(self, kind: str, batch_id: int) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/{kind}/{batch_id}", self._stored_schema)
 
-    def _load(self, parts: dict[int, str], matching: DataFrame | None = None) -> DataFrame:
+    def _resolved(self, parts: dict[int, str]) -> DataFrame:
         if not parts:
             return empty_table(self.spark, self._stored_schema)
         rows = self.spark.read.schema(self._stored_schema).parquet(*parts.values())
-        return rows if matching is None else skew_join(rows, matching, matching.columns, "semi")
-
-    def _resolved(self, rows: DataFrame) -> DataFrame:
         newest = F.rank().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, self._order)))
         return rows.withColumn("_rank", newest).where("_rank = 1 AND NOT _is_removal").drop("_rank")
 

@@ -7,7 +7,7 @@ stop leaves the old version in force, and object stores need no rename.
 
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +112,14 @@ class CsvTable(VersionedTable):
         return reader.schema(schema).csv(folder).toDF(*self.headers)
 
 
+def write_partitions(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
+    """Fill a new `folder`, which nobody reads yet, with one Parquet subfolder per value of `columns`.
+
+    Each task puts its own files in place. By default one process would move them all, folder by folder.
+    """
+    rows.write.partitionBy(*columns).option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(folder)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `rows`, and return it as stored."""
     table = VersionedTable(rows.sparkSession, path, rows.schema)

@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from lexloom.sources import files
-from lexloom.sources.tables import SCHEMAS, Inputs
+from lexloom.sources.tables import SCHEMAS, Inputs, spread
 from lexloom.sources.versioned import VersionedTable
 
 # This bounds a batch, and with it the rows that any one key can bring to a task at a time.
@@ -15,9 +15,7 @@ FILES_PER_BATCH = 1000
 def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that appear in `path`, oldest first, as a stream with the schema of the input `table`."""
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    # Parsing dominates, so a batch of few files is spread over all cores first.
-    return stream.repartition(cores, "fetch_id") if "html" in stream.columns and files_per_batch < cores else stream
+    return spread(stream) if "html" in stream.columns else stream
 
 
 def replayed(inputs: Inputs, table: str, staging: str, batches: int = 3) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.analytics.attempts import hourly_health, retry_queue
+from lexloom.analytics.attempts import failure_streaks, hourly_health
 from lexloom.extraction.listings import document_links, read_listings
-from lexloom.operators.joins import skew_join, union_all
+from lexloom.operators.joins import union_all
 from lexloom.plans.collectors import COLLECTORS
 from lexloom.plans.frontier import RECENT_PAGES, recent_listings
 from lexloom.plans.snapshots import known_urls
+from lexloom.session import checkpoint
 from lexloom.sources.catalogue import Catalogue
-from lexloom.sources.sinks import replace_partition
 from lexloom.sources.tables import read_if_present
 from lexloom.sources.upserts import UpsertTable
 from lexloom.sources.versioned import VersionedTable
@@ -20,8 +20,8 @@ from lexloom.streaming.job import StreamJob
 class NewUrlQueue(StreamJob):
     """Each recently listed URL that isn't known, appended exactly once, from a stream of listing pages.
 
-    A URL may be listed again after any time, so no watermark could bound a state store. The queue itself is the
-    record of what was emitted: each batch adds one folder to it, and is checked against the earlier ones.
+    Each batch adds one folder to the queue. The state store remembers every URL, as one may be listed again after
+    any time; the known URLs enter it with the first batch.
     """
 
     _SCHEMA = "scope string, url string"
@@ -33,8 +33,9 @@ class NewUrlQueue(StreamJob):
         self.queue_path = f"{folder}/queue"
 
     def knowing(self, known: DataFrame) -> "NewUrlQueue":
-        """Store the `scope` and `url` of the documents that the catalogue has, for all later starts."""
-        self.known.write(known.select("scope", "url").distinct())
+        """Store the `scope` and `url` of the documents that the catalogue has, unless the queue has begun already."""
+        if not self.known.exists():
+            self.known.write(known.select("scope", "url"))
         return self
 
     def continue_from(self, catalogue: Catalogue) -> None:
@@ -42,12 +43,17 @@ class NewUrlQueue(StreamJob):
         self.knowing(union_all(known_urls(catalogue, scope, table) for scope, table in tables.items()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return document_links(read_listings(recent_listings(stream, self.recent_pages))).select("scope", "url")
+        listed = document_links(read_listings(recent_listings(stream, self.recent_pages)))
+        self.knowing(self.known.read())
+        known = self.spark.readStream.schema(self._SCHEMA).parquet(self.known.location())
+        # In a stream the current time is that of the batch, also when it is replayed.
+        sightings = listed.selectExpr("scope", "url", "current_timestamp() AS batch", "false AS is_known")
+        urls = union_all([sightings, known.withColumn("is_known", F.lit(True))]).groupBy("scope", "url")
+        return urls.agg(F.expr("NOT any(is_known) AND min(batch) = max(batch) AS is_new"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.known.read().unionByName(self.batches().where(F.col("batch_id") < batch_id).drop("batch_id"))
-        new = skew_join(batch.distinct(), seen, ["scope", "url"], "anti")
-        replace_partition(new, self.queue_path, "batch_id", batch_id)
+        writer = batch.where("is_new").select("scope", "url", F.lit(batch_id).alias("batch_id")).write
+        writer.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(self.queue_path, "overwrite")
 
     def batches(self) -> DataFrame:
         """The queue with the `batch_id` that added each URL, by which a crawler can keep its place."""
@@ -81,31 +87,24 @@ class FetchHealth(StreamJob):
 class RetryQueue(StreamJob):
     """The URLs whose latest try failed, from the stream of logged tries.
 
-    A late success may split a series of failures anywhere, so the tries are kept, and a batch judges again
-    the URLs that it mentions.
+    A late success may split a series of failures anywhere, so the state store keeps the times of each URL's failed
+    tries and of its last success. A batch judges again the URLs that it mentions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        target = "scope string, url string"
-        attempt = f"{target}, attempt_id bigint, attempt_no int, ok boolean, attempted_at timestamp"
         entry = (
-            f"{target}, failures bigint, failing_since timestamp, last_tried_at timestamp, exhausted boolean,"
-            " next_try_at timestamp"
+            "scope string, url string, failures bigint, failing_since timestamp, last_tried_at timestamp,"
+            " exhausted boolean, next_try_at timestamp"
         )
-        self.tries = UpsertTable(spark, f"{folder}/tries", attempt, ["attempt_id"])
         self.queue = UpsertTable(spark, f"{folder}/queue", entry, ["url", "scope"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("scope", "url", "attempt_id", "attempt_no", "ok", "attempted_at")
+        return failure_streaks(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.tries.write(batch_id, batch.distinct())
-        urls = self.tries.written_by(batch_id).select("url", "scope").distinct()
-        # `retry_queue` counts a repeated try once, so the stored ones needn't be resolved.
-        history = self.tries.recent_versions(urls)
-        ever_failed = history.where("ok IS NOT TRUE").select("url", "scope").distinct()
-        self.queue.write(batch_id, retry_queue(history), cleared=ever_failed)
+        ever_failed = checkpoint(batch)
+        self.queue.write(batch_id, ever_failed.where("failures > 0"), cleared=ever_failed.where("failures = 0"))
 
     def read(self) -> DataFrame:
         return self.queue.read()

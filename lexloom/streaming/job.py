@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.upserts import UpsertTable
 
 
 class StreamJob(ABC):
     """A stream and the stored result that it keeps current, both in `folder`.
 
     Started again on the same folder, a job continues after its last committed batch. A batch that was cut
-    short is repeated with the same rows and replaces what it had written.
+    short is repeated with the same rows and replaces what it had written. No batch reads the stored result: what
+    it needs of the past comes from Spark's state store, key by key, so it costs what it holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,6 +36,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
+    def fold(self) -> None:
+        """Gather the changes of past batches, to keep the result quick to read. Call it now and then."""
+        for table in vars(self).values():
+            if isinstance(table, UpsertTable):
+                table.fold()
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """What is made of the arriving rows. If it aggregates, a batch holds the groups that changed."""

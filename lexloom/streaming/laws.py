@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.analytics.history import status_sightings, status_steps
+from lexloom.analytics.history import status_changes
 from lexloom.extraction.assembly import assemble_laws, file_rows, relation_rows
 from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION
 from lexloom.session import checkpoint, concurrently
@@ -52,28 +52,20 @@ class LawAssembly(StreamJob):
 class StatusChanges(StreamJob):
     """Every change of a law's validity status, from a stream of saved records.
 
-    A late row may fall between any two earlier ones, so all sightings are kept. A batch reads again the
-    timelines of the laws that it mentions, and withdraws the changes that no longer hold.
+    A late row may fall between any two earlier ones, so the state store keeps each law's sightings. A batch replaces
+    the changes of the laws that it mentions. A law that has changed always keeps some change, so none is removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        row = "scope string, item_id string, row_seq bigint"
-        sighting = f"{row}, collected_at timestamp, status string"
-        change = f"{row}, changed_at timestamp, old_status string, new_status string"
-        self.sightings = UpsertTable(spark, f"{folder}/sightings", sighting, ["row_seq"])
-        self.changes = UpsertTable(spark, f"{folder}/status_changes", change, ["row_seq"])
+        change = "scope string, item_id string, row_seq bigint, changed_at timestamp, old_status string, new_status string"
+        self.changes = UpsertTable(spark, f"{folder}/status_changes", change, ["item_id", "scope"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return status_sightings(stream)
+        return status_changes(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.sightings.write(batch_id, batch.distinct())
-        laws = self.sightings.written_by(batch_id).select("item_id", "scope").distinct()
-        steps = status_steps(self.sightings.read(laws))
-        # A law's first row was never a change, so only a row that repeats a status may need withdrawing.
-        repeats = steps.where("old_status = new_status")
-        self.changes.write(batch_id, steps.where("old_status <> new_status"), cleared=repeats)
+        self.changes.write(batch_id, batch.select("scope", "item_id", F.inline_outer("changes")))
 
     def read(self) -> DataFrame:
         return self.changes.read()

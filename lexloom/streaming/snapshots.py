@@ -4,70 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, Portal, read_documents
-from lexloom.model import LAW_INFO, Table
-from lexloom.operators.dedup import keep_last, with_completeness
-from lexloom.operators.joins import skew_join, union_all
-from lexloom.operators.ordering import number_rows
+from lexloom.model import Table
+from lexloom.operators.compaction import arranged, winners
+from lexloom.operators.dedup import keep_last
+from lexloom.operators.joins import union_all
 from lexloom.session import checkpoint, concurrently
-from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.catalogue import ARRIVAL, Catalogue, saved_schema
 from lexloom.sources.upserts import SEED_BATCH, UpsertTable
 from lexloom.streaming.job import StreamJob
 
 
-class LawSnapshot(StreamJob):
-    """The compacted law records of all scopes, from a stream of saved records.
+class TableSnapshot(StreamJob):
+    """One compacted table of the catalogue in all its scopes, from a stream of its saved rows.
 
-    Besides the snapshot it stores the last version of every law, winner or not, since a beaten duplicate may
-    have to return. A batch holds the contest again only in the groups that its laws join or leave.
+    The last version of every key is stored, also of a law that a duplicate beats, since that may have to return.
+    Duplicates are settled and ids given on reading, because one replaced row shifts all those after it.
     """
 
-    _LAW = ["item_id", "scope"]
-    _GROUP = ["group_key", "scope"]
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, table: Table):
         super().__init__(spark, folder)
-        schema = f"scope string, row_seq bigint, {LAW_INFO.schema}, group_key binary, score int, len_hint int"
-        self.versions = UpsertTable(spark, f"{folder}/versions", schema, self._LAW, precedence="row_seq")
-        self.winners = UpsertTable(spark, f"{folder}/snapshot", schema, self._GROUP)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        scored = with_completeness(stream.select("scope", "row_seq", *LAW_INFO.fields), LAW_INFO.duplicates)
-        # A law that can't be matched is a group of its own.
-        group = F.expr("unhex(sha2(to_json(coalesce(match_key, array(item_id))), 256))")
-        return scored.withColumn("group_key", group).drop("match_key")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.versions.write(batch_id, keep_last(batch, self._LAW))
-        laws = self.versions.written_by(batch_id).select(*self._LAW)
-        groups = self.versions.recent_versions(laws).select(*self._GROUP).distinct()
-        once_members = self.versions.recent_versions(groups).select(*self._LAW)
-        members = skew_join(self.versions.read(once_members), groups, self._GROUP, "semi")
-        self.winners.write(batch_id, keep_last(members, self._GROUP, ["score", "len_hint", "row_seq"]), cleared=groups)
+        self.table = table
+        schema = f"scope string, {saved_schema(table)}"
+        self.rows = UpsertTable(spark, f"{folder}/snapshot", schema, [*table.key, "scope"], precedence=ARRIVAL)
 
-    def read(self) -> DataFrame:
-        return self.winners.read().select("scope", "row_seq", *LAW_INFO.fields)
+    def continue_from(self, catalogue: Catalogue) -> None:
+        """Begin with the catalogue's rows, unless the snapshot has begun already.
 
+        Streamed rows carry on the adopted tables, so `row_seq` decides between those. The rows of the catalogue's own
+        runs keep their order and come before all streamed ones.
+        """
 
-class ChildSnapshot(StreamJob):
-    """The relations or the files of all scopes without repeats, from a stream of their saved rows."""
+        def saved(scope: str) -> DataFrame:
+            runs = catalogue.runs(scope)
+            run_no = F.col("run_no") - (runs[-1].number + 1 if runs else 0)
+            return catalogue.saved_rows(scope, self.table).withColumns({"scope": F.lit(scope), "run_no": run_no})
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table):
-        super().__init__(spark, folder)
-        self.table = table
-        schema = f"scope string, row_seq bigint, {table.schema}"
-        self.rows = UpsertTable(spark, f"{folder}/snapshot", schema, [*table.key, "scope"], precedence="row_seq")
+        if self.rows.is_blank():
+            self.apply(union_all(map(saved, self.table.scopes)), SEED_BATCH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("scope", "row_seq", *self.table.fields)
+        scoped = stream if "scope" in stream.columns else stream.withColumn("scope", F.lit(self.table.scopes[0]))
+        return scoped.selectExpr("scope", *self.table.fields, "0 AS run_no", "row_seq", "0 AS pos")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.rows.write(batch_id, keep_last(batch, self.rows.key))
+        self.rows.write(batch_id, keep_last(batch, self.rows.key, ARRIVAL))
 
     def read(self) -> DataFrame:
-        """Gapless ids are given here and not stored, because one replaced row shifts all those after it."""
-        rows = self.rows.read()
+        """The rows that compaction keeps, each with its `scope`."""
+        return winners(self.rows.read(), self.table, ARRIVAL, within=["scope"])
+
+    def snapshots(self) -> dict[str, DataFrame]:
+        """Each scope's rows, sorted and numbered as in a catalogue."""
+        rows = self.read()
         scopes = [rows.where(F.col("scope") == scope) for scope in self.table.scopes]
-        return union_all(concurrently(self.spark, lambda scope: number_rows(scope, ["row_seq"]), scopes))
+        return dict(zip(self.table.scopes, concurrently(self.spark, lambda own: arranged(own, self.table, ARRIVAL), scopes)))
 
 
 class PortalSnapshot(StreamJob):
@@ -80,7 +70,7 @@ class PortalSnapshot(StreamJob):
         super().__init__(spark, folder)
         self.portal = portal
         schema = f"{portal.table.schema}, fetch_id bigint"
-        self.records = UpsertTable(spark, f"{folder}/snapshot", schema, portal.table.key, precedence="fetch_id")
+        self.records = UpsertTable(spark, f"{folder}/snapshot", schema, portal.table.key, precedence=["fetch_id"])
         rejects = "fetch_id bigint, url string, problem string"
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", rejects, ["fetch_id"])
 

@@ -4,6 +4,7 @@ import csv
 import io
 from collections import defaultdict
 
+from lexloom.model import TABLES
 from lexloom.sources.csv_archive import FOLDER_TABLES
 from tests.brute_force.values import FILE_KEY, RELATION_KEY, compact_laws, last_per, pick
 from tests.support import read_rows
@@ -92,3 +93,16 @@ class Archive:
             counts = {"row_count": len(file["rows"]), "known_urls": len(urls)}
             states.append({"scope": place[0], "folder": place[1], "status": file["status"]} | counts)
         return states
+
+    def publish_from_csv_snapshots(self):
+        snapshots = {file["place"]: file for file in self.files if file["file_name"] == "merged_result.csv"}
+        keys = {"law_info": ["region_id", "item_id"], "law_file": ["region_id", *FILE_KEY]}
+        blank, published = {field: None for table in TABLES for field in table.export_headers}, []
+        for table in TABLES:
+            files = [file for scope in table.scopes if (file := snapshots.get((scope, table.folder))) and file["rows"]]
+            rows = [row | {"row_seq": n} for n, row in enumerate(row for file in files for row in self.records(file))]
+            if any(table.headers[field] in file["header"] for field in keys.get(table.name, []) for file in files):
+                rows = sorted(last_per(rows, keys[table.name]), key=lambda row: row["row_seq"])
+            numbered = (pick(row | {"id": n}, table.export_headers) for n, row in enumerate(rows, start=1))
+            published += [blank | row | {"table_name": table.name} for row in numbered]
+        return published

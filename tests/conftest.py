@@ -48,4 +48,6 @@ def scattered(settings):
 @pytest.fixture(scope="session")
 def sample():
     """The sample tables that whole queries are checked on. TEST_SAMPLE picks another than sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SAMPLE", "sf0.01"))

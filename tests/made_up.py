@@ -8,6 +8,8 @@ from tests.support import at
 SITE = "https://laws.example"
 ERROR_PAGE = "<html><body><h1>503</h1></body></html>"
 TABS = '<div class="header"><ul><li><a href="props">Thuộc tính</a><li><a href="rel">VB liên quan</a></ul></div>'
+UNCLOSED_LISTS = "<div>" + "<ul><li><a>x</a>" * 5000
+STRAY_END_TAGS = "<b>" * 20_000 + "</i>" * 100_000
 
 
 def law_url(item_id, region="TW"):

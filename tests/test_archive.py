@@ -1,16 +1,20 @@
 """Jobs on real folders of CSV files. The files are made up for the tests, and some are broken on purpose."""
 
 import os
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexloom.cli import main
-from lexloom.model import LAW_INFO, LAW_RELATION
-from lexloom.plans.archive import merge_folders
+from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION
+from lexloom.plans.archive import merge_folders, snapshot_states
+from lexloom.plans.publishing import published_table
+from lexloom.plans.snapshots import known_urls
 from lexloom.sources.catalogue import Catalogue
-from lexloom.sources.csv_archive import read_archive, read_snapshot
-from lexloom.sources.versioned import CsvTable
+from lexloom.sources.csv_folders import FolderArchive
+from tests.brute_force.archive import parse_csv
 from tests.support import tuples
 
 # In order of writing.
@@ -25,13 +29,15 @@ FILES = {
     "central_law/info/updated_result.csv": "itemID\n4\n",
     "central_law/info/notes.txt": "itemID\n5\n",
     "central_law/log/failed_urls.csv": "url\nhttps://laws.example/6\n",
+    "local_law/info/merged_result.csv": "regionID,itemID,문서코드,법령명,url\nb,1,D,T,old\na,1,D,T,a1\nb,1,D,T,b1\n",
+    "local_law/download_link/merged_result.csv": "id,문서코드\n9,keyless\n8,keyless too\n",
+    "directive/info/merged_result.csv": 'docid\n"1',
     "local_law/relation/a.csv": "id,itemID,relation_itemID\n7,1,2\n8,1,3\n9,1,2\n",
 }
 
 
-@pytest.fixture
-def root(tmp_path):
-    for moment, (name, content) in enumerate(FILES.items(), start=1):
+def write_files(tmp_path, contents):
+    for moment, (name, content) in enumerate(contents.items(), start=1):
         path = tmp_path / "archive" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content if isinstance(content, bytes) else content.encode())
@@ -39,31 +45,54 @@ def root(tmp_path):
     return f"{tmp_path}/archive"
 
 
-def merged(spark, root, folder, table):
-    return CsvTable(spark, f"{root}/{folder}/merged_result", table.export_headers).read()
+@pytest.fixture
+def root(tmp_path):
+    return write_files(tmp_path, FILES)
+
+
+def merged(spark, root):
+    return FolderArchive.open(spark, root).snapshots().read()
 
 
-def test_merging_in_place_twice_gives_the_same_snapshots(spark, root):
+def test_files_that_many_tasks_share_are_read_as_the_csv_module_reads_them(spark, tmp_path, scattered, settings):
+    chance, values = random.Random(0), ["x", "", 'a"b', '"a,b"', '"one\n\ntwo"', '"""\r\n"""', '"\n,"', '"a\rb"', "\\"]
+    lines = [",".join(chance.choices(values, k=chance.randint(1, 3))) + chance.choice(["\n", "\r\n"]) for _ in range(3000)]
+    noise = ["a,b,c\n" + "".join(chance.choices(['"', '"', ",", "x", "\n", "\r\n", "\r"], k=n % 14)) for n in range(40)]
+    texts = ["a,b,c\n" + "".join(lines), 'a\n"' + "never closed\n" * 999, *noise]
+    root = write_files(tmp_path, {f"directive/info/[{n}] a+b%.csv": text for n, text in enumerate(texts)})
+    settings({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"})
+
+    contents, expected = FolderArchive.open(spark, root).read(), list(enumerate(map(parse_csv, texts), start=1))
+    assert tuples(contents.files, "file_id", "status") == [(n, status) for n, (status, _, _) in expected]
+    assert tuples(contents.rows(F.lit(True), {name: name for name in "abc"}).drop("scope")) == [
+        (n, row_no, *(value or None for value in [*row, "", ""][:3]))
+        for n, (_, _, rows) in expected
+        for row_no, row in enumerate(rows, start=1)
+    ]
+
+
+def test_merging_in_place_twice_gives_the_same_snapshots(spark, root, scattered):
     for _ in range(2):
-        summary = merge_folders(read_archive(spark, root), root)
-        assert tuples(summary) == [("central", "info", 2, 4, 4, 3), ("local", "relation", 1, 0, 3, 2)]
-    titles = tuples(merged(spark, root, "central_law/info", LAW_INFO), "item_id", "title")
+        summary = merge_folders(FolderArchive.open(spark, root), root)
+        assert tuples(summary.where("files_read > 0")) == [("central", "info", 2, 4, 4, 3), ("local", "relation", 1, 0, 3, 2)]
+    snapshots = merged(spark, root)
+    titles = tuples(snapshots.table_rows(LAW_INFO, "central"), "item_id", "title")
     assert titles == [("03", "Law C"), ("1", "Law A"), ("2", 'Law "B",\nrevised')]
-    relations = merged(spark, root, "local_law/relation", LAW_RELATION)
-    assert tuples(relations, "id", "relation_item_id") == [(1, "3"), (2, "2")]
+    assert tuples(snapshots.table_rows(LAW_RELATION), "row_no", "relation_item_id") == [(1, "3"), (2, "2")]
+    assert tuples(snapshots.rows(F.col("folder") == "relation", {"id": "id"}), "row_no", "id") == [(1, "1"), (2, "2")]
 
 
 def test_a_folder_without_a_readable_file_keeps_its_snapshot(spark, root):
     main(["merge-archive", root, root, "--by-name", "--single-file"])
-    assert ("2", "Law B") in tuples(merged(spark, root, "central_law/info", LAW_INFO), "item_id", "title")
+    assert ("2", "Law B") in tuples(merged(spark, root).table_rows(LAW_INFO), "item_id", "title")
     Path(root, "local_law/relation/a.csv").write_text('"')
-    assert ("local", "relation", 0, 1, 0, 0) in tuples(merge_folders(read_archive(spark, root), root))
-    assert merged(spark, root, "local_law/relation", LAW_RELATION).count() == 2
+    assert ("local", "relation", 0, 1, 0, 0) in tuples(merge_folders(FolderArchive.open(spark, root), root))
+    assert merged(spark, root).table_rows(LAW_RELATION).count() == 2
 
 
 def test_skipped_files_are_reported_by_name(spark, root, tmp_path):
     main(["import-archive", root, f"{tmp_path}/out", "--ignore"])
-    assert spark.read.parquet(f"{tmp_path}/out/law_info/*").count() == 6
+    assert spark.read.parquet(f"{tmp_path}/out/law_info/*").count() == 9
     assert tuples(spark.read.csv(f"{tmp_path}/out/skipped_files/*", header=True), "file_name", "reason") == [
         ("cut.csv", "a quote never closes"),
         ("empty.csv", "no header"),
@@ -72,22 +101,33 @@ def test_skipped_files_are_reported_by_name(spark, root, tmp_path):
     ]
 
 
-def test_an_audit_copies_unreadable_files_aside(spark, root, tmp_path):
+def test_an_audit_sets_unreadable_files_aside(spark, root, tmp_path):
     main(["audit-archive", root, f"{tmp_path}/out"])
-    copies = spark.read.parquet(f"{tmp_path}/out/unreadable/*")
-    assert tuples(copies, "file_name") == [("cut.csv",), ("latin.csv",), ("wide.csv",)]
+    listed = spark.read.parquet(f"{tmp_path}/out/unreadable/*")
+    assert tuples(listed, "file_name") == [("cut.csv",), ("latin.csv",), ("merged_result.csv",), ("wide.csv",)]
+
+
+def test_snapshots_that_cannot_be_read_count_as_empty(spark, root):
+    states = tuples(snapshot_states(FolderArchive.open(spark, root)))
+    assert [state[2:] for state in states if state[1] == "info"] == [("ok", 1, 1), ("unreadable", 0, 0), ("ok", 3, 3)]
+    assert ("central", "relation", "absent", 0, 0) in states
 
 
-def test_a_snapshot_that_cannot_be_read_is_an_empty_table(spark, root):
-    for name, rows in {"merged_result": [("99", "stale")], "absent": [], "empty": [], "cut": []}.items():
-        snapshot = read_snapshot(spark, f"{root}/central_law/info/{name}.csv", LAW_INFO)
-        assert (snapshot.columns, tuples(snapshot, "item_id", "url")) == (LAW_INFO.fields, rows)
+def test_snapshots_alone_start_and_publish_a_catalogue(spark, root, tmp_path):
+    catalogue, output = Catalogue(spark, f"{tmp_path}/catalogue"), f"{tmp_path}/out"
+    main(["publish-archive", root, catalogue.root, output])
+    assert tuples(published_table(spark, output, LAW_INFO).read(), "url") == [("a1",), ("b1",), ("stale",)]
+    assert tuples(published_table(spark, output, LAW_FILE).read(), "id", "doc_code") == [(1, "keyless"), (2, "keyless too")]
+    assert sorted(os.listdir(output)) == ["law_file", "law_info"]
+    assert tuples(known_urls(catalogue, "local", LAW_INFO), "url") == [("a1",), ("b1",)]
+    assert tuples(spark.read.csv(f"{catalogue.root}/skipped_snapshots/*", header=True), "scope") == [("directive",)]
 
 
-def test_migration_brings_the_unstamped_delta_and_the_ledger(spark, root, tmp_path):
+def test_migration_brings_the_unstamped_delta_the_ledger_and_lone_snapshots(spark, root, tmp_path):
     catalogue = Catalogue(spark, f"{tmp_path}/catalogue")
     for _ in range(2):
         main(["migrate-archive", root, catalogue.root])
     assert tuples(catalogue.snapshot("central", LAW_INFO).read(), "item_id") == [("03",), ("1",), ("2",), ("4",)]
     assert catalogue.saved_rows("central", LAW_INFO).count() == 5
     assert tuples(catalogue.failed_urls("central")) == [("https://laws.example/6",)]
+    assert catalogue.saved_rows("local", LAW_INFO).count() == 3

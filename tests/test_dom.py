@@ -1,10 +1,13 @@
 """The markup here is made up for the tests, and much of it is broken on purpose."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lexloom.extraction.dom import Element, Page, read_page, selector
+from tests.made_up import STRAY_END_TAGS, TABS, UNCLOSED_LISTS
 
 
 def find(css, html):
@@ -57,6 +60,17 @@ def test_depth_and_width_are_no_limit():
     assert [element.text() for element in find("div > b", "<div>" * 50_000 + "<b>deep")] == ["deep"]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [UNCLOSED_LISTS, STRAY_END_TAGS, "<i><div>" + "<b>" * 30_000 + "</i>" * 30_000, "<b>" * 30_000 + "<td>" * 30_000],
+    ids=["unclosed lists", "stray end tags", "shielded end tags", "cells without a table"],
+)
+def test_malformed_pages_take_linear_time(html):
+    started = time.process_time()
+    assert [anchor.text() for anchor in find("div.header ul li a", html + TABS)] == ["Thuộc tính", "VB liên quan"]
+    assert time.process_time() - started < 4
+
+
 @pytest.mark.parametrize("css", ["", "a[href]", "a, b", "ul >", "li:last-child"])
 def test_unsupported_selectors_are_refused(css):
     with pytest.raises(ValueError, match="Unsupported selector"):

@@ -1,21 +1,26 @@
 import csv
 import random
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from lexloom.model import DIRECTIVE_INFO, LAW_FILE, LAW_INFO
+from lexloom.plans import snapshots
 from lexloom.plans.chunks import write_page_chunks, write_run_deltas
 from lexloom.plans.publishing import manifest, publish, publish_table
-from lexloom.plans.snapshots import rebuild_snapshots, record_failures
+from lexloom.plans.snapshots import merge_into_snapshot, rebuild_snapshots, record_failures
 from lexloom.session import shared_folder
-from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.catalogue import Catalogue, saved_schema
+from lexloom.sources.damage import is_damaged
 from lexloom.sources.retention import superseded
 from lexloom.sources.sinks import screen
 from lexloom.sources.tables import Inputs
 from lexloom.sources.upserts import UpsertTable
 from lexloom.sources.versioned import CsvTable, VersionedTable
+from tests.brute_force.values import compact_laws
 from tests.made_up import law
 from tests.support import at, frame, tuples, write_tables
 
@@ -48,7 +53,7 @@ def test_any_text_survives_a_csv_export(spark, tmp_path, columns):
 
 
 def test_upserts_survive_replays_and_folding(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], fold_after=2)
+    table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"])
 
     def write(batch_id, rows, cleared):
         table.write(batch_id, frame(spark, "key string, value int", rows), frame(spark, "key string", cleared))
@@ -57,11 +62,11 @@ def test_upserts_survive_replays_and_folding(spark, tmp_path):
     write(1, [("a", 3)], ["a", "b"])
     write(2, [("c", 1)], [])
     write(3, [("lost", 1)], ["c"])
+    table.fold()
     write(3, [(None, 2)], [])
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
         write(0, [], [])
     assert tuples(table.read()) == [(None, 2), ("a", 3), ("c", 1)]
-    assert tuples(table.read(frame(spark, "key string", ["a", "a", "b"]))) == [("a", 3)]
     redundant = {path.removeprefix(f"{tmp_path}/changes/") for path in superseded(spark, str(tmp_path))}
     assert redundant == {"0", "1", "2", "3/v000001"}
 
@@ -103,12 +108,24 @@ def test_the_ledger_accumulates_is_replaced_or_stays(spark, tmp_path):
         assert tuples(catalogue.failed_urls("local")) == [(url,) for url in expected]
 
 
-def test_absent_empty_and_damaged_snapshots_publish_as_empty(spark, tmp_path):
+# Ways to corrupt a Parquet file on purpose.
+DAMAGE = {
+    "not parquet": lambda data: b"deliberately damaged for the test",
+    "footer": lambda data: data[: -8 - (size := int.from_bytes(data[-8:-4], "little"))] + b"\xff" * size + data[-8:],
+    "data page": lambda data: data[:4] + b"\xff" * 400 + data[404:],
+    "checksum": lambda data: data.replace(b"laws.example", b"laws.exampel"),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_absent_empty_and_damaged_snapshots_publish_as_empty(spark, tmp_path, damage):
     saved = write_tables(tmp_path / "saved", law_records=[law(1, "1"), law(2, "2", scope="local")])
     catalogue = Catalogue(spark, f"{tmp_path}/catalogue").adopt(Inputs(spark, saved))
     rebuild_snapshots(catalogue, [LAW_INFO, DIRECTIVE_INFO])
-    for part in Path(catalogue.snapshot("central", LAW_INFO).location()).glob("*part-*"):
-        part.write_bytes(b"deliberately damaged for the test")
+    for part in Path(catalogue.snapshot("central", LAW_INFO).location()).glob("part-*"):
+        part.write_bytes(DAMAGE[damage](part.read_bytes()))
+        if damage != "checksum":
+            part.with_name(f".{part.name}.crc").unlink()
 
     assert tuples(manifest(publish(catalogue, f"{tmp_path}/out"))) == [
         ("directive_info", 0, False),
@@ -119,6 +136,34 @@ def test_absent_empty_and_damaged_snapshots_publish_as_empty(spark, tmp_path):
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["law_info"]
 
 
+def test_a_file_that_cannot_be_fetched_is_not_taken_for_damaged(spark, tmp_path):
+    spark.range(1, numPartitions=1).write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    assert not is_damaged(table)
+    next((tmp_path / "table").glob("part-*")).unlink()
+    with pytest.raises(Py4JJavaError):
+        is_damaged(table)
+
+
+def test_merging_delta_by_delta_equals_compacting_all_rows_despite_stops(spark, tmp_path, monkeypatch):
+    catalogue, chance, history = Catalogue(spark, str(tmp_path)), random.Random(1), []
+    for run_no, size in enumerate([40, 12, 12, 12]):
+        delta = [
+            law(n, chance.choice([None, *"123456789abcdefg"]), chance.choice("AaBC-"), "T", issuer=chance.choice(["-", "M"]))
+            | {"run_no": run_no, "pos": 0}
+            for n in range(len(history), len(history) + size)
+        ]
+        merge = partial(merge_into_snapshot, catalogue, "local", LAW_INFO, frame(spark, saved_schema(LAW_INFO), delta))
+        if run_no == 2:
+            with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+                broken.setattr(snapshots, "arranged", lambda *arguments: 1 / 0)
+                merge()
+        merge()
+        history += [dict.fromkeys(LAW_INFO.fields) | row for row in delta]
+        kept = tuples(catalogue.snapshot("local", LAW_INFO).read(), "row_seq")
+        assert kept == sorted((row["row_seq"],) for row in compact_laws(history))
+
+
 def test_a_single_file_has_its_export_name_headers_and_order(spark, scattered, tmp_path):
     files = [{"row_seq": n, "scope": ("local", "central")[n % 2], "item_id": f"0{n}"} for n in range(60)]
     catalogue = Catalogue(spark, f"{tmp_path}/catalogue").adopt(Inputs(spark, write_tables(tmp_path, law_files=files)))
