@@ -81,7 +81,9 @@ def _coverage(rule: Rule) -> Column:
     covered, bad, held_back = rule.covers(), ~F.col("good"), F.col("held_back")
     precision = (F.count_if(covered & held_back & bad) + 1) / (F.count_if(covered & held_back) + 2)
     return F.struct(
-        F.count_if(covered).alias("rows"), F.count_if(covered & bad).alias("bad"), precision.alias("held_back_precision")
+        F.count_if(covered).alias("rows"),
+        F.count_if(covered & bad).alias("bad"),
+        precision.alias("held_back_precision"),
     )
 
 

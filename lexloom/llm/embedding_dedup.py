@@ -97,10 +97,10 @@ def _close_blocks(balls: DataFrame, reach: float, last_node: int) -> DataFrame:
     """The nodes `one` <= `other` of each space whose balls come within `reach`, found below such pairs of parents."""
     if last_node == 0:
         return balls.selectExpr("space", "node AS one", "node AS other")
-    siblings = balls.groupBy("space", F.expr(f"node div {_FANOUT}").alias("parent"))
-    families = materialize(siblings.agg(F.sort_array(F.collect_list(F.struct("node", "centre", "radius"))).alias("all")))
-    centre = F.col("all")[0].centre
-    radius = F.array_max(F.transform("all", lambda child: _distance(centre, child.centre) + child.radius))
+    siblings = F.sort_array(F.collect_list(F.struct("node", "centre", "radius"))).alias("children")
+    families = materialize(balls.groupBy("space", F.expr(f"node div {_FANOUT}").alias("parent")).agg(siblings))
+    centre = F.col("children")[0].centre
+    radius = F.array_max(F.transform("children", lambda child: _distance(centre, child.centre) + child.radius))
     parents = families.select("space", F.col("parent").alias("node"), centre.alias("centre"), radius.alias("radius"))
 
     pairs = _close_blocks(parents, reach, last_node // _FANOUT)

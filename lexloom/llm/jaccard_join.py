@@ -14,16 +14,15 @@ size, and tasks traverse signature trees over each block or pair of blocks. No s
 A token is the 64-bit hash of a shingle.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.llm.batches import offsets_of
-from lexloom.llm.rows import computed_once, wrap
-from lexloom.llm.shingles import shingle_set
+from lexloom.llm.jaccard_meetings import likely_meetings, remaining_meetings
+from lexloom.llm.jaccard_screening import digest, screen, shared_tokens, token_sets
+from lexloom.llm.rows import wrap
 from lexloom.llm.signature_tree import link_sets
 from lexloom.operators.components import components_by_smallest, connected_components
 from lexloom.operators.joins import skew_join
@@ -31,11 +30,6 @@ from lexloom.session import materialize, send_with_tasks
 
 send_with_tasks(__name__)
 
-# A smaller set takes this much room in a block, which bounds the number of sets in it.
-_LEAST_LOAD = 1024
-# The columns that tell texts apart.
-_DIGEST = ["high", "low"]
-
 
 def group_similar(documents: DataFrame, width: int = 5, percent: int = 80, block_tokens: int = 1 << 20) -> DataFrame:
     """One row per integer `doc_id`, with its `n_shingles` and its `component_id`: the smallest id that links lead to.
@@ -47,23 +41,20 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80, block
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("The similarity must be from 1 to 100 percent, and a shingle needs a word.")
     rows = documents.select(F.col("doc_id").cast("bigint").alias("id"), "text").where("id IS NOT NULL")
-    texts = rows.withColumn("digest", computed_once(_digest("text"))).select("id", "text", "digest.*")
-    members = materialize(_members(texts, _isolated(texts, width, percent)))
-
-    unsettled = materialize(members.where("id = original AND size IS NULL").select("id"))
-    fetched = rows.join(unsettled, "id", "semi").groupBy("id").agg(F.max_by("text", _digest("text")).alias("text"))
-    shingled = fetched.select("id", shingle_set("text", width).alias("tokens"))
-    candidates = materialize(shingled.withColumn("size", F.size("tokens").cast("bigint")))
+    members = materialize(screen(rows, width, percent))
+    unsettled = materialize(members.where("id = original AND isolated_size IS NULL").select("id"))
+    candidates = materialize(token_sets(rows, unsettled, width))
+    sets = materialize(shared_tokens(candidates, percent))
 
-    sets = materialize(_shared_tokens(candidates, percent))
-    likely = materialize(connected_components(_link(_likely_meetings(sets, block_tokens), sets, percent)))
-    remaining = _link(_remaining_meetings(sets, likely, percent, block_tokens), sets, percent)
-    components = components_by_smallest(remaining.union(likely.where("node != component"))).toDF("original", "component")
+    likely = materialize(connected_components(_link(likely_meetings(sets, block_tokens), sets, percent)))
+    remaining = _link(remaining_meetings(sets, likely, percent, block_tokens), sets, percent)
+    components = components_by_smallest(remaining.union(likely.where("node != component")))
 
-    compared = candidates.selectExpr("id AS original", "size AS compared_size").join(components, "original", "left")
+    sizes = candidates.selectExpr("id AS original", "size AS compared_size")
+    compared = sizes.join(components.toDF("original", "component"), "original", "left")
     return skew_join(members, compared, ["original"], "left").selectExpr(
         "id AS doc_id",
-        "coalesce(compared_size, size) AS n_shingles",
+        "coalesce(compared_size, isolated_size) AS n_shingles",
         "IF(compared_size = 0, id, coalesce(component, original)) AS component_id",
     )
 
@@ -72,100 +63,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     """The one row with the smallest `doc_id` of each group of `group_similar`, with all its columns."""
     firsts = group_similar(documents, width, percent).where("doc_id = component_id")
     rows = wrap(documents, doc_id=F.col("doc_id")).join(firsts, "doc_id", "semi")
-    return rows.groupBy("doc_id").agg(F.max_by("row", _digest("row.text")).alias("row")).select("row.*")
-
-
-def _digest(text: str) -> Column:
-    """120 bits of the text's SHA-256 as two numbers, which Spark aggregates much faster than a string."""
-    digits = F.sha2(F.coalesce(text, F.lit("")), 256)
-    return F.struct(*(F.conv(digits.substr(at, 15), 16, 10).cast("bigint").alias(n) for n, at in zip(_DIGEST, (1, 16))))
-
-
-def _members(texts: DataFrame, isolated: DataFrame) -> DataFrame:
-    """Each `id` with its `original`, the first id with the same text, and with that text's `size` if it is isolated."""
-    digests = texts.groupBy("id").agg(F.max(F.struct(*_DIGEST)).alias("digest")).select("id", "digest.*")
-    known = digests.unionByName(isolated, allowMissingColumns=True).groupBy(*_DIGEST)
-    return skew_join(digests, known.agg(F.min("id").alias("original"), F.max("size").alias("size")), _DIGEST).drop(*_DIGEST)
-
-
-def _isolated(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The digest and `size` of the texts that provably have too many tokens of their own to link with any other.
-
-    The proof needs only a lower bound, so tokens are counted in one range of hashes, wide enough to settle a set that
-    is mostly its own. A set that isn't settled goes on to the exact count. Texts are shingled where they are read.
-    """
-    share = min(1.0, 1.75 * (100 - percent) / 100)
-    sets = texts.select(*_DIGEST, shingle_set("text", width).alias("tokens"))
-    tokens = sets.selectExpr(*_DIGEST, "size(tokens) AS size", "explode_outer(tokens) AS token")
-    holders = tokens.where(f"(token & 1023) < {round(share * 1024)}").groupBy("token")
-    owners = holders.agg(F.min("high").alias("lowest"), *(F.max(name).alias(name) for name in (*_DIGEST, "size")))
-    own_tokens = owners.where("lowest = high").groupBy(*_DIGEST, "size").count()
-    return own_tokens.where(f"100 * (size - count) < {percent}L * size").drop("count")
-
-
-def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that can still link, each with the `tokens` that others have too, rarest first."""
-    tokens = sets.selectExpr("id", "size", "explode(tokens) AS token")
-    shared = skew_join(tokens, tokens.groupBy("token").count().where("count > 1"), ["token"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).token
-    ordered = shared.groupBy("id", "size").agg(rarest_first.alias("tokens"))
-    load = F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD))
-    return ordered.where(f"100L * size(tokens) >= {percent} * size").withColumn("load", load)
-
-
-def _likely_meetings(sets: DataFrame, block_tokens: int) -> DataFrame:
-    """Two blocks for each set. A large group is dealt into blocks differently each time, which ties them together."""
-    anchored = sets.selectExpr("id", "load", "explode(array_distinct(array(array_min(tokens), array_max(tokens)))) AS key")
-    dealt = skew_join(anchored, _block_counts(anchored, ["key"], block_tokens).where("sets > 1"), ["key"])
-    block = _block("key", _own_part("key"))
-    return dealt.select("id", block.alias("own"), block.alias("other"))
-
-
-def _remaining_meetings(sets: DataFrame, components: DataFrame, percent: int, block_tokens: int) -> DataFrame:
-    """Meetings in which every similar pair that isn't yet in one component comes together.
-
-    Sets are matched with whole families, never with each other: a large component is a family, and other sets are
-    gathered by the lowest of their first tokens. Those of two families that want to meet are dealt into blocks.
-    """
-    first_tokens = f"slice(tokens, 1, size(tokens) - ({percent} * size + 99) div 100 + 1) AS first_tokens"
-    labelled = sets.join(components.toDF("id", "component"), "id", "left").selectExpr(
-        "id", "size", "load", "size(tokens) AS shared", first_tokens, "coalesce(component, id) AS component"
-    )
-    large = labelled.groupBy("component").agg((8 * F.sum("load") > block_tokens).alias("large")).where("large")
-    # The overlap is at most the tokens from the first common one on, which limits the partner's size to `reach`.
-    postings = materialize(
-        skew_join(labelled, large, ["component"], "left")
-        .selectExpr("*", "IF(large, component, array_min(first_tokens)) AS family")
-        .selectExpr("* EXCEPT (first_tokens)", "posexplode(first_tokens) AS (place, token)")
-        .selectExpr("* EXCEPT (shared, place)", f"{100 + percent}L * (shared - place) div {percent} - size AS reach")
-    )
-    hosts = postings.groupBy("token", F.col("family").alias("host")).agg(
-        F.min("size").alias("host_size"),
-        F.max("reach").alias("host_reach"),
-        F.expr("IF(min(component) = max(component), min(component), NULL)").alias("host_component"),
-    )
-    matches = skew_join(postings, hosts, ["token"])
-    promising = matches.where("NOT component <=> host_component AND host_size <= reach AND size <= host_reach")
-    visits = materialize(promising.select("id", "load", "family", "host").distinct())
-
-    counts = _block_counts(visits, ["family", "host"], block_tokens)
-    mutual = counts.join(counts.selectExpr("host AS family", "family AS host", "parts AS host_parts"), ["family", "host"])
-    dealt = skew_join(visits, mutual, ["family", "host"]).selectExpr("*", "explode(sequence(0L, host_parts - 1)) AS part")
-    return dealt.select("id", _block("family", _own_part("host")).alias("own"), _block("host", F.col("part")).alias("other"))
-
-
-def _block_counts(sets: DataFrame, keys: Sequence[str], block_tokens: int) -> DataFrame:
-    """For each group, its number of `sets` and of the `parts` that it must be dealt into."""
-    parts = F.least(F.ceil(F.sum("load") / block_tokens), F.count("*"))
-    return sets.groupBy(*keys).agg(F.count("*").alias("sets"), parts.alias("parts"))
-
-
-def _own_part(seed: str) -> Column:
-    return F.pmod(F.xxhash64("id", seed), "parts")
-
-
-def _block(group: str, part: Column) -> Column:
-    return F.struct(F.col(group).alias("group"), part.alias("part"))
+    return rows.groupBy("doc_id").agg(F.max_by("row", digest("row.text")).alias("row")).select("row.*")
 
 
 def _link(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -11,6 +11,7 @@ in a 64-bit integer, so they are counted exactly, without hashing.
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +93,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             letters = _letters(part["text"].to_pylist())
             languages = part["lang"].to_numpy(zero_copy_only=False)
             for language in np.unique(languages):
-                grams, counts = _count_grams(np.concatenate([letters[i] for i in np.flatnonzero(languages == language)]))
+                grams, counts = _count_grams(np.concatenate(list(compress(letters, languages == language))))
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
 

@@ -124,9 +124,10 @@ def _article_boxes(blocks: list[Block], content: dict[int, float], places: dict[
 
     fullest = max(volumes, key=volumes.get)
     # Bare boxes outside any landmark are columns of the layout, not parts of one text.
-    if fullest.tag != "article" and (fullest.tag == "section" or fullest.attribute("class") or places[fullest].landmarks):
-        return {box for box, volume in volumes.items() if volume and places[box].path == places[fullest].path} | {fullest}
-    return {fullest}
+    is_bare = not (fullest.tag == "section" or fullest.attribute("class") or places[fullest].landmarks)
+    if is_bare or fullest.tag == "article":
+        return {fullest}
+    return {fullest, *(box for box, volume in volumes.items() if volume and places[box].path == places[fullest].path)}
 
 
 def _opening(before: list[Block], end: int, places: dict[Element, Place]) -> list[Block]:

@@ -38,12 +38,12 @@ def cut_pieces(documents: DataFrame, window: int, end_id: int) -> DataFrame:
     `end_id`. A repeated row is cut again.
     """
     ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end_id.to_bytes(_ID_BYTES, "little")))
-    counted = documents.select("doc_id", ended.alias("ids")).selectExpr("*", f"length(ids) div {_ID_BYTES} AS doc_tokens")
-    return counted.selectExpr("*", f"explode(sequence(0L, doc_tokens - 1, {window})) AS start").selectExpr(
+    counted = documents.withColumn("ids", ended).selectExpr("doc_id", "ids", f"length(ids) div {_ID_BYTES} AS total")
+    return counted.selectExpr("*", f"explode(sequence(0L, total - 1, {window})) AS start").selectExpr(
         "doc_id",
         "start",
-        f"least(doc_tokens - start, {window}) AS length",
-        "doc_tokens",
+        f"least(total - start, {window}) AS length",
+        "total AS doc_tokens",
         f"substring(ids, start * {_ID_BYTES} + 1, {window * _ID_BYTES}) AS ids",
     )
 

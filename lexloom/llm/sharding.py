@@ -62,7 +62,8 @@ def assign_shards(
     before_lane = F.sum("count").over(Window.partitionBy("arc").orderBy("lane")) - F.col("count")
     lane_starts = lane_sizes.select("arc", "lane", (arc_start + before_lane).alias("first_turn"))
 
-    queued = placed.withColumn("place", F.row_number().over(Window.partitionBy("arc", "lane").orderBy("id", "position")))
+    in_lane = Window.partitionBy("arc", "lane").orderBy("id", "position")
+    queued = placed.withColumn("place", F.row_number().over(in_lane))
     turns = queued.join(lane_starts, ["arc", "lane"]).selectExpr("row", "first_turn + place - 1 AS turn")
     stretches = list(_walk(arc_sizes, owners, _capacities(sum(arc_sizes), shards, slack)))
     located = turns.withColumn("stretch", count_below([s.last_turn for s in stretches], F.col("turn")))

@@ -59,13 +59,13 @@ class RuleIndex:
         the one with the longer host wins. No rule fits null or a URL without '://'. Older columns of the two names
         are replaced. Each row is judged where it is read, so a hot host costs nothing.
         """
-        name, default_only = self.name, {"rule": F.lit(None).cast("string"), "verdict": F.lit(default)}
+        name, found = self.name, F.col("found")
         parsed = wrap(rows, parts=computed_once(F.struct(url_host(url).alias("host"), url_path(url).alias("path"))))
         if not self.label_counts:
-            return unwrap(parsed, **default_only)
+            return unwrap(parsed, rule=F.lit(None).cast("string"), verdict=F.lit(default))
         spelled = parsed.withColumn("wanted", computed_once(self._candidates(F.col("parts.host"), F.col("parts.path"))))
         probe = vectorized(lambda wanted: _first_stored(wanted, name, default), "struct<rule: string, verdict: string>")
-        return unwrap(spelled.withColumn("found", probe("wanted")), **{key: F.col("found")[key] for key in default_only})
+        return unwrap(spelled.withColumn("found", probe("wanted")), rule=found.rule, verdict=found.verdict)
 
     def _candidates(self, host: Column, path: Column) -> Column:
         """The rules that would fit, best first, with their digests."""

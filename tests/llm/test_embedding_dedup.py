@@ -61,7 +61,8 @@ def test_links_across_many_blocks_equal_brute_force_and_odd_vectors_stay_alone(s
     rows = [(n, vector, "ab"[n % 4 == 0]) for n, vector in enumerate([*vectors, *[vectors[1]] * 150, [1.0], [2.0]])]
     rows.append(rows[2])
     odd = [None, [], [0.0] * 5, [1.0, None, 1, 1, 1], [float("nan")] * 5, [float("inf")] * 5]
-    alone = [(1000 + n, vector, "a") for n, vector in enumerate(odd * 2)] + [(2000 + n, vectors[1], None) for n in (0, 1)]
+    alone = [(1000 + n, vector, "a") for n, vector in enumerate(odd * 2)]
+    alone += [(2000, vectors[1], None), (2001, vectors[1], None)]
 
     units = [(scaled := np.array(v) / np.abs(v).max()) / np.linalg.norm(scaled) for _, v, _ in rows]
     spaces = [(label, len(vector)) for _, vector, label in rows]

@@ -37,7 +37,10 @@ def roots_in_block(sets, left, right, percent=80):
 def test_traversal_connects_what_comparing_all_pairs_connects(count, size, universe, two_sided):
     chance = random.Random(count)
     bases = [chance.sample(range(universe), size) for _ in range(count // 3 + 1)]
-    sets = [{t if chance.random() < 0.93 else chance.randrange(universe) for t in chance.choice(bases)} for _ in range(count)]
+    sets = [
+        {token if chance.random() < 0.93 else chance.randrange(universe) for token in chance.choice(bases)}
+        for _ in range(count)
+    ]
     left = np.arange(count) % 5 == 0 if two_sided else np.ones(count, bool)
     right = ~left if two_sided else left
     links = [(n, m) for n in np.flatnonzero(left) for m in np.flatnonzero(right) if similar(sets[n], sets[m], 80)]

@@ -36,7 +36,7 @@ LAYOUTS = {
     "a table": f"""<table><tr><td colspan=2>{TEASER}<tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>{TEASER}</table>""",
     "one big form": f"""<form><div>{LINKS}</div><div><h2>Title</h2>{BODY}</div></form>""",
     "no boxes": f"""{LINKS}<h1>Title</h1>{BODY}<div>Copyright</div>""",
-    "teasers that are articles": f"""<div><h1>Title</h1>{BODY}</div><div>{f"<article><p>{TEASER}</article>" * 3}</div>""",
+    "teaser articles": f"""<div><h1>Title</h1>{BODY}</div><div>{f"<article><p>{TEASER}</article>" * 3}</div>""",
 }
 
 
@@ -49,7 +49,7 @@ def test_the_whole_article_and_nothing_else_is_found(body):
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        (f"<div><section><h1>T</h1><p>{ONE}</section><h2>U</h2><section><p>{TWO}<p>V</section>", ["T", ONE, "U", TWO, "V"]),
+        (f"<div><section><h1>T</h1><p>{ONE}</section><h2>U</h2><section><p>{TWO}<p>V", ["T", ONE, "U", TWO, "V"]),
         (f"<div>{LINKS}</div><div><div>{ONE}</div><div>Short</div><div>{TWO}</div></div>", [ONE, "Short", TWO]),
         (f"<div>{TEASER}</div><div>{ONE}<br><br>{TWO}</div>", [ONE, TWO]),
         (f"<div class=ad>{ONE}</div><article><h1>Hi</h1><p><b>Hi<br></article><footer>{TWO}", ["Hi", "Hi"]),

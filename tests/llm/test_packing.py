@@ -13,7 +13,8 @@ from tests.support import dicts, frame
 @pytest.mark.parametrize("seed", range(20))
 def test_least_squares_solutions_meet_the_conditions_for_an_optimum(seed):
     random = np.random.default_rng(seed)
-    columns, weights, target = random.integers(30, size=(10 + 20 * seed, 3)), random.random(30), random.integers(99, size=30)
+    columns = random.integers(30, size=(10 + 20 * seed, 3))
+    weights, target = random.random(30), random.integers(99, size=30)
     matrix = np.array([np.bincount(rows, minlength=30) for rows in columns]).T
     solution = nnls.solve(columns, weights, target)
     slopes = matrix.T @ (weights * (target - matrix @ solution))

@@ -54,7 +54,7 @@ def test_planted_rules_are_recovered_despite_wrong_labels(spark):
     chance = random.Random(0)
     points = [(chance.random(), chance.random(), chance.choice([None, chance.random()])) for _ in range(3000)]
     truth = [not (x > 0.8 or (x <= 0.3 and y > 0.6)) for x, y, _ in points]
-    noisy = [(*point, good != (chance.random() < 0.03), n % 3 == 0) for n, (point, good) in enumerate(zip(points, truth))]
+    noisy = [(*point, truth[n] != (chance.random() < 0.03), n % 3 == 0) for n, point in enumerate(points)]
 
     rules = learn_decision_list(frame(spark, EXAMPLES, noisy[:2000]), ["x", "y", "noise"])
     unseen = frame(spark, EXAMPLES, [(*point, good) for point, good in zip(points[2000:], truth[2000:])])
@@ -65,7 +65,8 @@ def test_planted_rules_are_recovered_despite_wrong_labels(spark):
 def test_rules_learned_from_documents_reject_new_ones_of_the_same_kind(spark):
     # Made-up junk: every fourth text is shouted.
     texts = [" ".join(prose(n, 60 + n)) for n in range(120)]
-    documents = frame(spark, TEXTS, [(n, text if n % 4 else text.upper()) for n, text in enumerate(texts)] + [(200, None)])
+    rows = [(n, text if n % 4 else text.upper()) for n, text in enumerate(texts)]
+    documents = frame(spark, TEXTS, [*rows, (200, None)])
     labels = [(n, int(n % 4 > 0)) for n in range(80)] + [(0, 1), (81, None), (200, 0), (999, 0), (None, 1)]
     rules = quality_rules.learn_rules(documents, frame(spark, "doc_id bigint, quality int", labels))
     assert re.fullmatch(r"capital_share > 0\.\d", str(rules[-1])) and tuple(rules[:-1]) == BASE_RULES

@@ -135,7 +135,8 @@ def test_held_out_labels_and_languages_change_no_prediction(spark, result_of, sa
         rows = read_rows(sample, name)
         return [row | values if crc32(str(row["doc_id"]).encode()) % folds == held_out else row for row in rows]
 
-    folder = write_corpus(tmp_path, documents=spoiled("documents", 4, 2, lang="xx"), labels=spoiled("labels", 5, 0, quality=0))
+    documents, labels = spoiled("documents", 4, 2, lang="xx"), spoiled("labels", 5, 0, quality=0)
+    folder = write_corpus(tmp_path, documents=documents, labels=labels)
     for query in (queries.identify_languages, queries.score_quality):
         assert_same_rows(query(spark, folder), result_of(query))
 

@@ -15,8 +15,8 @@ ODD_URLS = [None, "", "a.b/x", "://", "http://a?/x", "http://a#/x", "x://B.A/X",
 
 def judge(url, rules):
     host, path = parts.groups() if (parts := re.search("://([^/?#]*)([^?#]*)", url or "")) else ("", "")
-    host = host.encode().lower().decode()
-    fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    host = f".{host}".encode().lower().decode()
+    fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if host.endswith(f".{h}") and path.startswith(p)]
     return max(fitting)[:1:-1] if fitting else (None, "unknown")
 
 
