@@ -138,8 +138,9 @@ def failure_streaks(attempts: DataFrame) -> DataFrame:
         F.expr("max(IF(ok, moment, NULL)) AS last_success"), F.expr("collect_set(IF(ok, NULL, moment)) AS failed")
     )
     streak = F.expr("filter(failed, moment -> last_success IS NULL OR moment > last_success)")
-    streaks = histories.where("size(failed) > 0").withColumn("streak", streak).withColumns(
-        {"failures": F.size("streak").cast("bigint"), "earliest": F.array_min("streak"), "latest": F.array_max("streak")}
+    ever_failed = histories.where("size(failed) > 0").withColumn("streak", streak)
+    streaks = ever_failed.selectExpr(
+        *target, "bigint(size(streak)) AS failures", "array_min(streak) AS earliest", "array_max(streak) AS latest"
     )
     wait = f"IF(latest.attempt_no = {MAX_TRIES - 1}, {LAST_WAIT_SECONDS}L, {WAIT_SECONDS}L) * 1000000"
     return streaks.withColumn("exhausted", F.col("latest.attempt_no") >= MAX_TRIES).selectExpr(

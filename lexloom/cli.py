@@ -130,8 +130,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish_streams(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the rows that have arrived in four tables' folders with a catalogue, then publish."""
-    inputs = Inputs(spark, options.tables)
-    rows = {table: arriving(spark, inputs.path(name), name, options.files_per_batch) for table, name in SAVED_ROWS.items()}
+    path = Inputs(spark, options.tables).path
+    rows = {table: arriving(spark, path(name), name, options.files_per_batch) for table, name in SAVED_ROWS.items()}
     _show_published(publish_streams(Catalogue(spark, options.catalogue), rows, options.output))
 
 

@@ -99,7 +99,7 @@ def _popular_candidates(open_slots: DataFrame, clues: DataFrame) -> DataFrame:
 
 
 def _nearby_candidates(open_slots: DataFrame, clues: DataFrame, laws: DataFrame) -> DataFrame:
-    """At least the first `depth` laws that the ranked steps lead to from each slot. Steps out of its region don't count.
+    """At least the first `depth` laws that the ranked steps lead to from each slot, within its region.
 
     A slot reads ever further until it has them or the list ends. Once that would be more steps than the region has
     laws, it looks up the step to each of those instead.
@@ -107,17 +107,22 @@ def _nearby_candidates(open_slots: DataFrame, clues: DataFrame, laws: DataFrame)
     steps = clues.where("clue = 'nearby'").select("relation_type", "step", "rank", "score", "clue")
     regions = laws.groupBy("region").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
     waiting = skew_join(open_slots.where("serial IS NOT NULL"), regions, ["region"]).withColumn("reach", F.col("depth"))
-    found = []
+    found, lands = [], F.expr("serial + step - first BETWEEN 0 AND size - 1")
     while not found or not waiting.isEmpty():
         waiting = waiting.withColumn("reach", F.expr("least(4 * reach, size)"))
-        by_law = count_up_to(waiting.where("reach = size"), "size", "n").selectExpr("*", "first + n - 1 - serial AS step")
-        by_rank = count_up_to(waiting.where("reach < size"), "reach", "rank")
-        read = union_all(skew_join(rows, steps, ["relation_type", on]) for rows, on in ((by_law, "step"), (by_rank, "rank")))
-        read = materialize(read.withColumn("lands", F.expr("serial + step - first BETWEEN 0 AND size - 1")))
+        read = materialize(_steps_within_reach(waiting, steps).withColumn("lands", lands))
         found.append(read.where("lands").selectExpr(*_SLOT, "serial + step AS serial", "score", "clue"))
         wanting = F.expr("reach < size AND count(*) = reach AND count_if(lands) < depth").alias("wanting")
         waiting = read.groupBy(*waiting.columns).agg(wanting).where("wanting").drop("wanting")
-    return skew_join(union_all(found), laws.selectExpr("item_id AS relation_item_id", "serial"), ["serial"]).drop("serial")
+    targets = laws.selectExpr("item_id AS relation_item_id", "serial")
+    return skew_join(union_all(found), targets, ["serial"]).drop("serial")
+
+
+def _steps_within_reach(slots: DataFrame, steps: DataFrame) -> DataFrame:
+    by_rank = count_up_to(slots.where("reach < size"), "reach", "rank")
+    by_law = count_up_to(slots.where("reach = size"), "size", "n").selectExpr("*", "first + n - 1 - serial AS step")
+    lookups = {"rank": by_rank, "step": by_law}
+    return union_all(skew_join(rows, steps, ["relation_type", key]) for key, rows in lookups.items())
 
 
 def _mirrored_candidates(known: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ send_with_tasks(__name__)
 
 
 def strong_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
-    """Each `node` on a circle of `source`-`target` edges, with the smallest node (`component`) and `size` of its group."""
+    """Each `node` on a circle of `source`-`target` edges, with its group's first node (`component`) and `size`."""
     node_type = edges.schema["source"].dataType.simpleString()
     found = []
     for seed in count():

@@ -183,5 +183,6 @@ def _places(contents: Contents, condition: str = "true") -> list[tuple[str, str]
 
 def _read_and_report(archive: Archive, report: str) -> Contents:
     contents = archive.read()
-    write_report(contents.files.where("status <> 'ok'").select("scope", "folder", "file_name", "status", "reason"), report)
+    skipped = contents.files.where("status <> 'ok'")
+    write_report(skipped.select("scope", "folder", "file_name", "status", "reason"), report)
     return contents

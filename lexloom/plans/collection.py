@@ -68,14 +68,22 @@ class _Plan(NamedTuple):
 
 
 def collect(
-    catalogue: Catalogue, crawl: Inputs, collector: Collector, pages_per_chunk: int = PAGES_PER_CHUNK, saves: int = SAVES
+    catalogue: Catalogue,
+    crawl: Inputs,
+    collector: Collector,
+    pages_per_chunk: int = PAGES_PER_CHUNK,
+    saves: int = SAVES,
 ) -> RunReport:
     """`extract` whatever isn't saved yet, and merge it all into the scope's snapshots and ledger."""
     return _finish(catalogue, extract(catalogue, crawl, collector, pages_per_chunk, saves))
 
 
 def extract(
-    catalogue: Catalogue, crawl: Inputs, collector: Collector, pages_per_chunk: int = PAGES_PER_CHUNK, saves: int = SAVES
+    catalogue: Catalogue,
+    crawl: Inputs,
+    collector: Collector,
+    pages_per_chunk: int = PAGES_PER_CHUNK,
+    saves: int = SAVES,
 ) -> Outcomes:
     """Extract every document on the pages that the scope's listings announce, in `saves` parts of whole chunks.
 

@@ -24,5 +24,5 @@ def explain(crawl: Inputs, collector: Collector) -> DataFrame:
     urls = materialize(listed_urls(listings, collector).selectExpr("url", "0 AS part"))
     deciding = crawl.read(collector.pages_table).where(collector.owns_page() & collector.decides())
     failed = outcomes_of(urls, wanted_pages(urls, deciding, collector), collector).where("problem IS NOT NULL")
-    described = failed.select(F.lit(collector.scope).alias("scope"), "url", F.col("problem").alias("reason"), "fetch_id")
-    return described.replace(_REASONS, subset=["reason"])
+    described = failed.withColumn("scope", F.lit(collector.scope)).replace(_REASONS, subset=["problem"])
+    return described.selectExpr("scope", "url", "problem AS reason", "fetch_id")

@@ -118,12 +118,15 @@ def _verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
                      WHEN max(width) > size(max(header)) THEN 'a row is longer than the header' END AS reason"""
     widths = "collect_list(struct(width, records)) FILTER (WHERE width > 0) AS widths"
     judged = summaries.agg(*map(F.expr, ["max(file_name) AS file_name", "max(header) AS header", reason, widths]))
+    if_readable = {
+        "header": "header",
+        "row_count": "aggregate(widths, 0L, (total, w) -> total + w.records) - 1",
+        "short_rows": "aggregate(widths, 0L, (total, w) -> total + IF(w.width < size(header), w.records, 0))",
+    }
     return judged.selectExpr(
         *FILE_KEY,
         "file_name",
         "CASE WHEN reason IS NULL THEN 'ok' WHEN reason = 'no header' THEN 'empty' ELSE 'unreadable' END AS status",
         "reason",
-        "IF(reason IS NULL, header, NULL) AS header",
-        "IF(reason IS NULL, aggregate(widths, -1L, (n, w) -> n + w.records), NULL) AS row_count",
-        "IF(reason IS NULL, aggregate(widths, 0L, (n, w) -> n + IF(w.width < size(header), w.records, 0)), NULL) AS short_rows",
+        *(f"IF(reason IS NULL, {value}, NULL) AS {name}" for name, value in if_readable.items()),
     )

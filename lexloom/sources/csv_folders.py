@@ -51,7 +51,8 @@ class FolderArchive(Archive):
         spark = self.files.sparkSession
         paths = {scope: f"{self.root}/{name}/{LEDGER_FOLDER}/{LEDGER_FILE}" for scope, name in SCOPE_FOLDERS.items()}
         rows = [(n, scope, LEDGER_FOLDER, LEDGER_FILE, path) for n, (scope, path) in enumerate(paths.items())]
-        return replace(self, files=spark.createDataFrame([r for r in rows if files.exists(spark, r[-1])], _FILES_SCHEMA))
+        present = [row for row in rows if files.exists(spark, row[-1])]
+        return replace(self, files=spark.createDataFrame(present, _FILES_SCHEMA))
 
     def records(self) -> DataFrame:
         spark = self.files.sparkSession
@@ -63,7 +64,7 @@ class FolderArchive(Archive):
             "try_validate_utf8(value) AS line",
         )
         parts = self.files.withColumn("part", F.expr("rank() OVER (PARTITION BY file_id ORDER BY length(path), path)"))
-        return _gather_records(lines.join(parts, "path"))
+        return _join_lines(_number_records(lines.join(parts, "path")))
 
 
 def snapshot_path(root: str, scope: str, folder: str) -> str:
@@ -85,29 +86,33 @@ def _name_order(name: str) -> tuple[bool, str]:
     return name.startswith("updated_result"), re.sub("[0-9]+", lambda number: number[0].zfill(20), name)
 
 
-def _gather_records(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted field runs across.
+def _number_records(lines: DataFrame) -> DataFrame:
+    """The lines that belong to a record, each as a `piece` with its line end, its `row_no` and the records `ended`.
 
     Whether a line ends inside quotes depends only on whether it began inside them. So it either `fixes` that state,
     `flips` it or leaves it, and the state after any line is the last fixed one plus the flips since.
     """
-    ended = F.regexp_extract_all(F.concat("line", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
-    pieces = lines.select(*FILE_KEY, "part", "line_no", F.posexplode_outer(ended).alias("pos", "piece"))
+    # A lone carriage return ends a line too.
+    cut = F.regexp_extract_all(F.concat("line", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
+    pieces = lines.select(*FILE_KEY, "part", "line_no", F.posexplode_outer(cut).alias("pos", "piece"))
     opens, stays_open = (has_open_quote(F.concat_ws("", F.lit(start), "piece")).cast("int") for start in ("", '"'))
-    effects = pieces.withColumns({"fixes": F.when(opens == stays_open, opens), "flips": (opens > stays_open).cast("int")})
-    in_order = OrderedGroups.sort(effects, ["file_id"], ["part", "line_no", "pos"]).with_previous("before", ["part"])
-    flipped = in_order.stored().with_running_total("flipped", F.col("flips")).stored()
-    fixed = flipped.with_latest("fixed", F.expr("fixes + flipped")).stored()
+    effects = {"fixes": F.when(opens == stays_open, opens), "flips": (opens > stays_open).cast("int")}
+    in_order = OrderedGroups.sort(pieces.withColumns(effects), ["file_id"], ["part", "line_no", "pos"])
+    flipped = in_order.with_previous("before", ["part"]).stored().with_running_total("flipped", F.col("flips"))
+    fixed = flipped.stored().with_latest("fixed", F.expr("fixes + flipped")).stored()
 
     # Empty lines are no records, and every part of a file repeats its header.
     is_open = F.expr("(coalesce(fixed, 0) + flipped) % 2 = 1")
     ends_record = ~is_open & F.expr(r"(piece RLIKE '^[\r\n]' OR part <> before.part) IS NOT TRUE")
     counted = fixed.with_running_total("ended", ends_record.cast("int")).stored().rows().where(is_open | ends_record)
-    numbered = counted.withColumn("row_no", (F.col("ended") - ends_record.cast("int")).cast("int"))
-
-    # What follows a quote that never closes isn't gathered, as it may be most of the file.
-    totals = counted.groupBy("file_id").agg(F.max("ended").alias("complete"))
-    gathered = skew_join(numbered, totals, ["file_id"]).groupBy(*FILE_KEY, "row_no", "complete")
-    whole = "array_join(sort_array(collect_list(struct(line_no, pos, piece)) FILTER (WHERE row_no < complete)).piece, '')"
-    text = rf"""CASE WHEN any(piece IS NULL) THEN NULL WHEN row_no < complete THEN btrim({whole}, '\r\n') ELSE '"' END"""
-    return gathered.agg(F.expr(text).alias("text"))
+    return counted.withColumn("row_no", (F.col("ended") - ends_record.cast("int")).cast("int"))
+
+
+def _join_lines(pieces: DataFrame) -> DataFrame:
+    """The `text` of each record. One whose quote never closes may be most of a file, and is just that quote."""
+    totals = pieces.groupBy("file_id").agg(F.max("ended").alias("complete"))
+    judged = skew_join(pieces, totals, ["file_id"]).withColumn("is_complete", F.expr("row_no < complete"))
+    in_order = F.expr("sort_array(collect_list(struct(line_no, pos, piece)) FILTER (WHERE is_complete)).piece")
+    text = F.when(F.col("is_complete"), F.btrim(F.array_join(in_order, ""), F.lit("\r\n"))).otherwise('"')
+    records = judged.groupBy(*FILE_KEY, "row_no", "is_complete")
+    return records.agg(F.when(F.bool_and(F.isnotnull("piece")), text).alias("text"))

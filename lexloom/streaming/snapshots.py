@@ -56,8 +56,11 @@ class TableSnapshot(StreamJob):
     def snapshots(self) -> dict[str, DataFrame]:
         """Each scope's rows, sorted and numbered as in a catalogue."""
         rows = self.read()
-        scopes = [rows.where(F.col("scope") == scope) for scope in self.table.scopes]
-        return dict(zip(self.table.scopes, concurrently(self.spark, lambda own: arranged(own, self.table, ARRIVAL), scopes)))
+
+        def snapshot(scope: str) -> tuple[str, DataFrame]:
+            return scope, arranged(rows.where(F.col("scope") == scope), self.table, ARRIVAL)
+
+        return dict(concurrently(self.spark, snapshot, self.table.scopes))
 
 
 class PortalSnapshot(StreamJob):

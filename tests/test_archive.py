@@ -56,7 +56,7 @@ def merged(spark, root):
 
 def test_files_that_many_tasks_share_are_read_as_the_csv_module_reads_them(spark, tmp_path, scattered, settings):
     chance, values = random.Random(0), ["x", "", 'a"b', '"a,b"', '"one\n\ntwo"', '"""\r\n"""', '"\n,"', '"a\rb"', "\\"]
-    lines = [",".join(chance.choices(values, k=chance.randint(1, 3))) + chance.choice(["\n", "\r\n"]) for _ in range(3000)]
+    lines = [",".join(chance.choices(values, k=n % 3 + 1)) + chance.choice(["\n", "\r\n"]) for n in range(3000)]
     noise = ["a,b,c\n" + "".join(chance.choices(['"', '"', ",", "x", "\n", "\r\n", "\r"], k=n % 14)) for n in range(40)]
     texts = ["a,b,c\n" + "".join(lines), 'a\n"' + "never closed\n" * 999, *noise]
     root = write_files(tmp_path, {f"directive/info/[{n}] a+b%.csv": text for n, text in enumerate(texts)})
@@ -73,8 +73,8 @@ def test_files_that_many_tasks_share_are_read_as_the_csv_module_reads_them(spark
 
 def test_merging_in_place_twice_gives_the_same_snapshots(spark, root, scattered):
     for _ in range(2):
-        summary = merge_folders(FolderArchive.open(spark, root), root)
-        assert tuples(summary.where("files_read > 0")) == [("central", "info", 2, 4, 4, 3), ("local", "relation", 1, 0, 3, 2)]
+        summary = merge_folders(FolderArchive.open(spark, root), root).where("files_read > 0")
+        assert tuples(summary) == [("central", "info", 2, 4, 4, 3), ("local", "relation", 1, 0, 3, 2)]
     snapshots = merged(spark, root)
     titles = tuples(snapshots.table_rows(LAW_INFO, "central"), "item_id", "title")
     assert titles == [("03", "Law C"), ("1", "Law A"), ("2", 'Law "B",\nrevised')]
@@ -117,7 +117,8 @@ def test_snapshots_alone_start_and_publish_a_catalogue(spark, root, tmp_path):
     catalogue, output = Catalogue(spark, f"{tmp_path}/catalogue"), f"{tmp_path}/out"
     main(["publish-archive", root, catalogue.root, output])
     assert tuples(published_table(spark, output, LAW_INFO).read(), "url") == [("a1",), ("b1",), ("stale",)]
-    assert tuples(published_table(spark, output, LAW_FILE).read(), "id", "doc_code") == [(1, "keyless"), (2, "keyless too")]
+    files = published_table(spark, output, LAW_FILE).read()
+    assert tuples(files, "id", "doc_code") == [(1, "keyless"), (2, "keyless too")]
     assert sorted(os.listdir(output)) == ["law_file", "law_info"]
     assert tuples(known_urls(catalogue, "local", LAW_INFO), "url") == [("a1",), ("b1",)]
     assert tuples(spark.read.csv(f"{catalogue.root}/skipped_snapshots/*", header=True), "scope") == [("directive",)]

@@ -85,7 +85,8 @@ def test_a_ladder_that_needs_thirty_passes_keeps_a_small_size_estimate(spark, tm
         law_relations=[relation(n, str(source), kind, str(target)) for n, (source, kind, target) in enumerate(stated)],
         law_records=[law(n, str(n), validity_status="Còn hiệu lực" if n < 60 else "Hết hiệu lực") for n in range(61)],
     )
-    replaced, resting = concurrently(spark, lambda run: tuples(run(spark, folder)), [latest_replacement, expired_basis_impact])
+    queries = [latest_replacement, expired_basis_impact]
+    replaced, resting = concurrently(spark, lambda query: tuples(query(spark, folder)), queries)
     hops = hops_from(60, {node: {source for source, target in ladder if target == node} for node in range(61)})
     assert replaced == sorted((str(node), "60", hops[node]) for node in range(60))
     assert resting == sorted((str(node), hops[node], "60") for node in range(60))
@@ -96,7 +97,7 @@ def test_a_ladder_that_needs_thirty_passes_keeps_a_small_size_estimate(spark, tm
 @pytest.mark.parametrize("edges_per_task", [1000, 60])
 def test_circles_agree_with_mutual_reach_whether_or_not_a_part_fits_in_a_task(spark, edges_per_task):
     ring = [(100 + node, 100 + (node + 1) % 70) for node in range(70)]
-    edges = [edge for edge in {*ring, (100, 0), (200, 201), (201, 200), *random_edges(60, 85, seed=4)} if len(set(edge)) > 1]
+    edges = {*ring, (100, 0), (200, 201), (201, 200), *random_edges(60, 85, seed=4)}
     successors = defaultdict(set)
     for source, target in edges:
         successors[source].add(target)
@@ -107,8 +108,8 @@ def test_circles_agree_with_mutual_reach_whether_or_not_a_part_fits_in_a_task(sp
 
 
 def test_replacement_cycles_join_circles_that_touch_and_leave_out_their_tails(spark, tmp_path):
-    stated = [("9", "10"), ("10", "9"), ("9", "3"), ("3", "4"), ("3", "4"), ("5", "9"), ("4", "6"), ("7", "7"), ("6", "-")]
-    rows = [relation(n, newer, "Thay thế", older) for n, (newer, older) in enumerate(stated)]
+    stated = [(9, 10), (10, 9), (9, 3), (3, 4), (3, 4), (5, 9), (4, 6), (7, 7), (6, "-")]
+    rows = [relation(n, str(newer), "Thay thế", str(older)) for n, (newer, older) in enumerate(stated)]
     rows += [relation(20, "9", " BỊ thay thế", "4"), relation(21, "6", "Sửa đổi", "5")]
     assert tuples(replacement_cycles(spark, write_tables(tmp_path, law_relations=rows))) == [
         ("10", "10", 4, ["9"]),

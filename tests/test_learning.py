@@ -106,7 +106,8 @@ def test_few_suggestions_are_the_first_of_many_also_at_the_edge_of_a_region(spar
     regions = {n: "first" if n < 100 else "second" if n < 200 else "tiny" for n in range(203)}
     records = [law(n, str(n), region_id=region) for n, region in regions.items()]
     # Most links lead backwards, where a region's first law has no neighbours.
-    links = [(n, n - back) for n in range(60, 100) for back in range(1, 50)] + [(10, 10 + ahead) for ahead in range(1, 30)]
+    links = [(n, n - back) for n in range(60, 100) for back in range(1, 50)]
+    links += [(10, 10 + ahead) for ahead in range(1, 30)]
     links += [(n, "-") for n in (0, 100, 102, 150, 200)]
     relations = [relation(n, str(source), "Dẫn chiếu", str(target)) for n, (source, target) in enumerate(links)]
 

@@ -146,10 +146,10 @@ def test_a_file_that_cannot_be_fetched_is_not_taken_for_damaged(spark, tmp_path)
 
 
 def test_merging_delta_by_delta_equals_compacting_all_rows_despite_stops(spark, tmp_path, monkeypatch):
-    catalogue, chance, history = Catalogue(spark, str(tmp_path)), random.Random(1), []
+    catalogue, pick, history = Catalogue(spark, str(tmp_path)), random.Random(1).choice, []
     for run_no, size in enumerate([40, 12, 12, 12]):
         delta = [
-            law(n, chance.choice([None, *"123456789abcdefg"]), chance.choice("AaBC-"), "T", issuer=chance.choice(["-", "M"]))
+            law(n, pick([None, *"123456789abcdefg"]), pick("AaBC-"), "T", issuer=pick(["-", "M"]))
             | {"run_no": run_no, "pos": 0}
             for n in range(len(history), len(history) + size)
         ]
