@@ -31,7 +31,7 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 _KERNEL = {distance: math.exp(-(distance**2) / 2) for distance in range(-2, 3)}
 _ACROSS_BOXES = 0.05
 # The factor that a path gains for each landmark on it, and how many of them count.
-_LANDMARK_GAIN, _MAX_LANDMARKS = 4.0, 4
+_LANDMARK_GAIN, _MAX_LANDMARKS = 8.0, 4
 
 
 def main_text(html: Column | str, threshold: float = 0.25) -> Column:
@@ -77,7 +77,7 @@ def _path_ratios(blocks: list[Block]) -> dict[int, float]:
 
 
 def _smoothed(blocks: list[Block], ratios: dict[int, float]) -> dict[int, float]:
-    """Each path's mean, over its blocks, of the weighted ratios around the block."""
+    """Each path's mean, over its blocks, of the weighted ratios around the block, if that raises its own."""
     by_path = defaultdict(list)
     for number, block in enumerate(blocks):
         total = weights = 0.0
@@ -87,15 +87,17 @@ def _smoothed(blocks: list[Block], ratios: dict[int, float]) -> dict[int, float]
                 weight *= 1 if neighbour.box is block.place.box else _ACROSS_BOXES
                 total, weights = total + weight * ratios[neighbour.path], weights + weight
         by_path[block.place.path].append(total / weights)
-    return {path: fmean(values) for path, values in by_path.items()}
+    return {path: max(ratios[path], fmean(values)) for path, values in by_path.items()}
 
 
 def _article_blocks(blocks: list[Block], content: dict[int, float], places: dict[Element, Place]) -> list[Block]:
     """The stretch of blocks from the article's headline to the end of its last box, without inserts and link lists."""
-    boxes = _article_boxes(blocks, content, places)
-    start, end = min(box.starts[0] for box in boxes), max(box.ends[0] for box in boxes)
+    holders = _holders(blocks, places)
+    boxes = _article_boxes(blocks, content, places, holders)
+    outline = {places[box].article or box for box in boxes}
+    start, end = min(box.starts[0] for box in outline), max(box.ends[0] for box in outline)
     inside = [number for number, block in enumerate(blocks) if start <= block.place.block.starts[0] <= end]
-    stretch = blocks[inside[0] : inside[-1] + 1]
+    stretch = _without_thread(blocks[inside[0] : inside[-1] + 1], boxes, holders)
     if not any(block.place.block.tag == "h1" for block in stretch):
         stretch = _opening(blocks[: inside[0]], end, places) + stretch
 
@@ -109,25 +111,45 @@ def _article_blocks(blocks: list[Block], content: dict[int, float], places: dict
     return list(filter(belongs, stretch))
 
 
-def _article_boxes(blocks: list[Block], content: dict[int, float], places: dict[Element, Place]) -> set[Element]:
-    """The `article` element or the box with the most content, and the boxes on its path that continue it."""
-    sizes, volumes, holders = Counter(block.place.block for block in blocks), Counter(), {}
+def _holders(blocks: list[Block], places: dict[Element, Place]) -> dict[Element, Element]:
+    """The box that holds each element. A box around a single block is only a wrapper, unless it is a landmark."""
+    sizes, holders = Counter(block.place.block for block in blocks), {}
     for element in reversed(places):
         sizes[element.parent] += sizes[element]
     for element, place in places.items():
-        # A box around a single block is only a wrapper, unless it is a landmark.
         outer = places.get(element.parent)
         holds = element is place.box and (not outer or sizes[element] > 1 or place.landmarks > outer.landmarks)
         holders[element] = element if holds else holders[element.parent]
-    for _, plain, place in blocks:
-        volumes[place.article or holders[place.box]] += len(plain) * content.get(place.path, 0)
+    return holders
+
 
+def _article_boxes(
+    blocks: list[Block], content: dict[int, float], places: dict[Element, Place], holders: dict[Element, Element]
+) -> set[Element]:
+    """The box with the most content, or a landmark around it with a fair part itself, and those that continue it."""
+    volumes = Counter()
+    for _, plain, place in blocks:
+        volumes[holders[place.box]] += len(plain) * content.get(place.path, 0)
     fullest = max(volumes, key=volumes.get)
+    rivals = (box for box in volumes if places[box].landmarks > 0 and _LANDMARK_GAIN * volumes[box] >= volumes[fullest])
+    chosen = next((box for box in rivals if box.starts <= fullest.starts and box.ends >= fullest.ends), fullest)
+    own = places[chosen]
     # Bare boxes outside any landmark are columns of the layout, not parts of one text.
-    is_bare = not (fullest.tag == "section" or fullest.attribute("class") or places[fullest].landmarks)
-    if is_bare or fullest.tag == "article":
-        return {fullest}
-    return {fullest, *(box for box, volume in volumes.items() if volume and places[box].path == places[fullest].path)}
+    if not (chosen.tag == "section" or chosen.attribute("class") or own.landmarks):
+        return {chosen}
+    return {chosen, *(box for box in +volumes if (places[box].path, places[box].article) == (own.path, own.article))}
+
+
+def _without_thread(stretch: list[Block], boxes: set[Element], holders: dict[Element, Element]) -> list[Block]:
+    """Like boxes in a box of their own after the article's last block are comments or teasers, whatever their name."""
+    last = max(number for number, block in enumerate(stretch) if holders[block.place.box] in boxes)
+    first_on_path = {}
+    for _, _, place in stretch[last + 1 :]:
+        first = first_on_path.setdefault(place.path, place.box)
+        if first is not place.box and first.tag in ("div", "article"):
+            if first.parent.starts > stretch[last].place.block.starts:
+                return [block for block in stretch if block.place.block.starts < first.parent.starts]
+    return stretch
 
 
 def _opening(before: list[Block], end: int, places: dict[Element, Place]) -> list[Block]:

@@ -22,9 +22,9 @@ _NEVER_CONTENT = frozenset(
 # Words in a class, id or role that name the furniture around an article, and words that name the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments complementary"
-    " consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation"
+    " consent contentinfo cookie cookies copyright dialog footer header masthead menu meta modal nav navbar navigation"
     " newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe"
-    " toolbar".split()
+    " tags toolbar".split()
 )
 _ARTICLE_WORDS = frozenset({"article", "content", "entry", "main", "post", "story"})
 # Parts of a text, whose names describe their look: 'section-header', or 'comment' in highlighted code.

@@ -32,6 +32,7 @@ LAYOUTS = {
         <div class="xf">{f"<div class='xg'><p>Name<p>{REMARK}</div>" * 9}</div></div><div class="xh">{TEASER}</div>""",
     "bare boxes": f"""<div>{LINKS}</div><div><p>{TEASER}</div><div><h1>Title</h1><div>Buy now</div>{BODY}{LINKS}</div>
         <div>{f"<div><p>{REMARK}</div>" * 4}</div><div><p>{TEASER}<p>{TEASER}</div>""",
+    "an unnamed thread": f"""<article><h1>Title</h1>{BODY}<div><h2>Said</h2>{f"<div><p>{REMARK}</div>" * 5}</div>""",
     "no headline": f"""<div>{LINKS}</div><div><h2>Title</h2>{BODY}</div><div><p>{TEASER}<p>{TEASER}</div>""",
     "a table": f"""<table><tr><td colspan=2>{TEASER}<tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>{TEASER}</table>""",
     "one big form": f"""<form><div>{LINKS}</div><div><h2>Title</h2>{BODY}</div></form>""",
@@ -53,13 +54,16 @@ def test_the_whole_article_and_nothing_else_is_found(body):
         (f"<div>{LINKS}</div><div><div>{ONE}</div><div>Short</div><div>{TWO}</div></div>", [ONE, "Short", TWO]),
         (f"<div>{TEASER}</div><div>{ONE}<br><br>{TWO}</div>", [ONE, TWO]),
         (f"<div class=ad>{ONE}</div><article><h1>Hi</h1><p><b>Hi<br></article><footer>{TWO}", ["Hi", "Hi"]),
+        (f"<div><h1>T</h1><p>{ONE}</div><div><p>{TWO}<p>{THREE}<p>{REMARK}</div>", ["T", ONE]),
+        (f"<div><h1>Site</h1><p>{TEASER}</div><div><p>{ONE}<p>{TWO}</div>", [ONE, TWO]),
+        (f"<article><p>{TEASER}<div class=a><p>{ONE}<p>U</div><div class=b><p>{TWO}<p>V", [TEASER, ONE, "U", TWO, "V"]),
         (f"<div class=ad>{ONE}</div><article><h1></h1></article>{LINKS}", []),
         ("<p> a &amp;lt;\n\t<i>b</i>c&nbsp; <a href=x>d</a> &#233; <!-- e --> </p>", ["a &lt; bc d é"]),
         ("<div>a<span hidden>b</span>c<nav>d</nav>e<p style='display: none'>f</p><noscript>g</noscript>", ["ac", "e"]),
         ("no markup at all", ["no markup at all"]),
         ("<div><p>first<p>tied</div><div><p>later<p>tied</div>", ["first", "tied"]),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_small_cases(html, blocks):
     assert extract(html) == "\n".join(blocks)
