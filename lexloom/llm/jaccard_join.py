@@ -70,6 +70,8 @@ def _link(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges that connect the same sets as the links do, where each `id` in block `own` meets block `other`."""
 
     def link(meeting: pa.Table) -> pa.Table:
+        # In a fixed order, a task that is run again after a lost executor gives the very same edges.
+        meeting = meeting.sort_by("id")
         tokens = meeting["tokens"].combine_chunks()
         ids, sizes, left, right = (meeting[name].to_numpy() for name in ("id", "size", "left", "right"))
         offsets = offsets_of(tokens.value_lengths().to_numpy())
