@@ -61,7 +61,9 @@ def _merge_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
     # Rebalancing brings a node's edges to its lower neighbours together, but splits a hub's over many tasks.
     placed = ranked.withColumn("owner", F.greatest("source_rank", "target_rank")).hint("rebalance", "owner")
     node_type = edges.schema["source"].dataType.simpleString()
-    rooted = placed.drop("owner").mapInArrow(_find_roots, f"node {node_type}, root {node_type}")
+    # In a fixed order, a task that is run again after a lost executor merges the same edges together.
+    in_order = placed.sortWithinPartitions("owner", "source_rank", "target_rank").drop("owner")
+    rooted = in_order.mapInArrow(_find_roots, f"node {node_type}, root {node_type}")
     return rooted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
 
 
