@@ -40,6 +40,8 @@ UPDATE = "update"
 # How many times a full run saves its progress while it extracts.
 SAVES = 4
 
+_Step = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -90,8 +92,8 @@ def extract(
     Provinces without a readable count are left out and named in the run's report `skipped_listings`.
     """
 
-    def every_listed_url(listings: DataFrame) -> _Plan:
-        part = F.pmod(F.hash("region_code", "chunk_no"), F.lit(saves))
+    def every_listed_url(parse_listings: _Step) -> _Plan:
+        listings, part = parse_listings(), F.pmod(F.hash("region_code", "chunk_no"), F.lit(saves))
         work_list = listed_urls(listings, collector, pages_per_chunk).withColumn("part", part)
         skipped = collector.skipped_listings(listings)
         return _Plan(work_list, {} if skipped is None else {"skipped_listings": skipped})
@@ -118,8 +120,9 @@ def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pag
     The run's report `new_urls` counts the new links of each listing.
     """
 
-    def new_and_failed_urls(listings: DataFrame) -> _Plan:
-        known = known_urls(catalogue, collector.scope, collector.tables[0])
+    def new_and_failed_urls(parse_listings: _Step) -> _Plan:
+        find_known = partial(known_urls, catalogue, collector.scope, collector.tables[0])
+        listings, known = side_by_side(catalogue.spark, parse_listings, find_known)
         ledger = catalogue.failed_urls(collector.scope).withColumn("scope", F.lit(collector.scope))
         frontier = update_frontier(listings, known, ledger, recent_pages)
         work_list = frontier.selectExpr("url", "string(NULL) AS region_code", "int(NULL) AS chunk_no", "0 AS part")
@@ -135,7 +138,7 @@ def _extracted(
     collector: Collector,
     kind: str,
     reads_listing: Column,
-    make_plan: Callable[[DataFrame], _Plan],
+    make_plan: Callable[[_Step], _Plan],
 ) -> Outcomes:
     """Start or resume the run on these pages, and store its listings, work list, reports and outcomes."""
     listing_pages = crawl.read("listing_pages").where(collector.owns_listing() & reads_listing)
@@ -149,10 +152,12 @@ def _extracted(
 
     outcomes = Outcomes(run, collector)
     if not outcomes.is_complete():
-        plan = make_plan(_once(run, "listings", LISTINGS_SCHEMA, lambda: own_listings(listing_pages, collector)))
-        work_list = _once(run, "work_list", WORK_LIST_SCHEMA, lambda: plan.work_list)
+        listings = VersionedTable(run.spark, f"{run.path}/listings", LISTINGS_SCHEMA)
+        plan = make_plan(partial(_once, listings, partial(own_listings, listing_pages, collector)))
+        work_list = VersionedTable(run.spark, f"{run.path}/work_list", WORK_LIST_SCHEMA, filed_by="part")
+        urls = _once(work_list, lambda: plan.work_list)
         reports = [partial(write_report, rows, run.report_path(name)) for name, rows in plan.reports.items()]
-        side_by_side(run.spark, partial(outcomes.attempt, work_list, pages), *reports)
+        side_by_side(run.spark, partial(outcomes.attempt, urls, map(int, work_list.partitions()), pages), *reports)
         outcomes.mark_complete()
     return outcomes
 
@@ -174,8 +179,7 @@ def _identify(page_tables: list[DataFrame]) -> tuple[str, str]:
     return stamp or "0", fingerprint or "0"
 
 
-def _once(run: Run, step: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    stored = VersionedTable(run.spark, f"{run.path}/{step}", schema)
+def _once(stored: VersionedTable, compute: _Step) -> DataFrame:
     if not stored.exists():
         stored.write(compute())
     return stored.read()

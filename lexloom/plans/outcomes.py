@@ -1,5 +1,6 @@
 """Attempting the URLs of a work list, part by part, and keeping what became of each."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,10 +28,9 @@ class Outcomes:
     run: Run
     collector: Collector
 
-    def attempt(self, work_list: DataFrame, pages: DataFrame) -> None:
-        """Extract and save, one after another, the parts of `work_list` that aren't saved yet."""
-        parts = work_list.agg(F.collect_set("part")).first()[0]
-        pending = sorted(part for part in parts if not self._part(part).exists())
+    def attempt(self, work_list: DataFrame, parts: Iterable[int], pages: DataFrame) -> None:
+        """Extract and save, one after another, those `parts` of `work_list` that aren't saved yet."""
+        pending = [part for part in parts if not self._part(part).exists()]
         wanted = wanted_pages(work_list.where(F.col("part").isin(pending)), pages, self.collector)
         if len(pending) > 1:
             wanted = _filed_by_part(wanted)

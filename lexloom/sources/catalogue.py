@@ -18,7 +18,7 @@ from lexloom.model import SCOPES, Table
 from lexloom.operators.joins import union_all
 from lexloom.sources import files
 from lexloom.sources.tables import SAVED_ROWS, Inputs, empty_table
-from lexloom.sources.versioned import CsvTable, VersionedTable, write_partitions
+from lexloom.sources.versioned import CsvTable, VersionedTable
 
 # Which of two saved rows is later: by run, by document within the run, and by place on the document's page.
 ARRIVAL = ("run_no", "row_seq", "pos")
@@ -43,12 +43,12 @@ class Run:
 
     def rows(self, table: Table) -> DataFrame:
         """The rows that this run saved."""
-        return self._saved(table).read().select(*table.fields, *ARRIVAL)
+        saved = VersionedTable(self.spark, self.rows_path(table), saved_schema(table))
+        return saved.read().select(*table.fields, *ARRIVAL)
 
     def save(self, table: Table, rows: DataFrame, filed_by: str) -> None:
         """Save all this run's rows of `table`, in one folder per value of the column `filed_by`."""
-        with self._saved(table).new_version() as folder:
-            write_partitions(rows, folder, [filed_by])
+        VersionedTable(self.spark, self.rows_path(table), rows.schema, filed_by).write(rows)
 
     def report_path(self, name: str) -> str:
         return f"{self.path}/reports/{name}"
@@ -60,9 +60,6 @@ class Run:
     def mark_merged(self) -> None:
         files.write_text(self.spark, f"{self.path}/_MERGED")
 
-    def _saved(self, table: Table) -> VersionedTable:
-        return VersionedTable(self.spark, self.rows_path(table), saved_schema(table))
-
 
 @dataclass(frozen=True)
 class Catalogue:

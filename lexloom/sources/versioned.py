@@ -61,11 +61,12 @@ class VersionedFolder:
 
 
 class VersionedTable(VersionedFolder):
-    """A replaceable Parquet table."""
+    """A replaceable Parquet table, in one folder per value of the column `filed_by` if there is one."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, filed_by: str | None = None):
         super().__init__(spark, path)
         self.schema = schema
+        self.filed_by = filed_by
 
     def read(self) -> DataFrame:
         """The current version, which later writes don't affect. An absent table is empty."""
@@ -75,7 +76,12 @@ class VersionedTable(VersionedFolder):
     def write(self, rows: DataFrame) -> None:
         """Replace the table with `rows`."""
         with self.new_version() as folder:
-            rows.write.parquet(folder)
+            write_partitions(rows, folder, [self.filed_by] if self.filed_by else [])
+
+    def partitions(self) -> list[str]:
+        """The values of `filed_by` in the current version, as its folder names spell them."""
+        names = files.list_names(self.spark, location) if (location := self.location()) else []
+        return [name.partition("=")[2] for name in names if name.startswith(f"{self.filed_by}=")]
 
     def _load(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
