@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -6,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lexloom.functions import dates, text, urls
 from lexloom.functions.csv_text import csv_value
-from lexloom.sources.csv_archive import split_files
+from lexloom.sources.csv_archive import StoredArchive
 from tests.brute_force import values as plain
 from tests.brute_force.archive import parse_csv
-from tests.support import at, dicts, frame
+from tests.support import at, dicts, frame, tuples
 
 
 @pytest.fixture
@@ -98,9 +99,12 @@ def test_csv_splitting_agrees_with_the_standard_library(spark):
     bodies = random_texts(pieces, 10, 1500)
     contents = [None, *bodies, *(f"\N{BYTE ORDER MARK}a,b,c\n{body}" for body in bodies), 'a\n"' + 'x""' * 40_000 + '"']
     archive = frame(spark, "chunk_files", [{"file_id": n, "content": content} for n, content in enumerate(contents)])
-    split = split_files(archive).withColumn("rows", F.transform("rows", lambda row: F.transform(row, csv_value)))
-    for file in dicts(split):
+    split, records = StoredArchive(archive).read(), defaultdict(list)
+    for file_id, _, values in tuples(split.records.select("file_id", "row_no", F.transform("fields", csv_value))):
+        records[file_id].append(values)
+    for file in dicts(split.files):
         status, header, rows = parse_csv(contents[file["file_id"]])
         assert file["status"] == status
         if status == "ok":
-            assert [file["header"], *file["rows"]] == [[field or None for field in row] for row in [header, *rows]]
+            assert records[file["file_id"]] == [[field or None for field in row] for row in [header, *rows]]
+            assert (file["header"], file["row_count"]) == (records[file["file_id"]][0], len(rows))

@@ -40,12 +40,13 @@ def test_predecessors_and_totals_continue_across_slices(spark, scattered):
     for row in rows:
         before = last.get(row["key"])
         total = (before["total"] if before else 0) + (row["value"] or 0)
-        last[row["key"]] = row | {"before": before and {"value": before["value"]}, "total": total}
+        latest = row["value"] or (before and before["latest"])
+        last[row["key"]] = row | {"before": before and {"value": before["value"]}, "total": total, "latest": latest}
         expected.append(last[row["key"]])
 
     ordered = OrderedGroups.sort(frame(spark, "key string, seq int, value int", rows), ["key"], ["seq"])
     found = ordered.with_previous("before", ["value"]).with_running_total("total", F.zeroifnull("value"))
-    assert_same_rows(found.rows(), expected)
+    assert_same_rows(found.stored().with_latest("latest", F.col("value")).rows(), expected)
 
 
 def test_a_hot_group_is_ordered_in_many_tasks(settings, scattered, lopsided):
