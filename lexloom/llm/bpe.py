@@ -35,7 +35,7 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 class BytePairCodec:
     """A vocabulary. It travels with the tasks, so only the submitting machine needs the file."""
 
-    spellings: list[bytes]
+    spellings: pa.BinaryArray
     byte_ids: np.ndarray
     special_ids: dict[str, int]
     # Every mergeable pair as `left << 32 | right`, ascending, with its rank; and the id that each rank makes.
@@ -57,7 +57,7 @@ class BytePairCodec:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         return cls(
-            spellings=[spelled.get(number, b"") for number in range(max(spelled) + 1)],
+            spellings=pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)]),
             byte_ids=np.array([ids[character] for character in sorted(byte_of, key=byte_of.get)], np.int32),
             special_ids=special_ids,
             pairs=np.sort(pairs),
@@ -67,12 +67,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The array of ids of the whole text; empty for null. A special token in the text gets its own id."""
-
-        def as_lists(texts: pa.Array) -> pa.Array:
-            ids, offsets = self.encode_texts(texts.to_pylist())
-            return pa.ListArray.from_arrays(offsets, ids)
-
-        return vectorized(as_lists, "array<int>")(whole_text(text))
+        return vectorized(self._encode_lists, "array<int>")(whole_text(text))
 
     def encode_binary(self, text: Column | str) -> Column:
         """As `encode`, but as one binary value of little-endian 32-bit ids, which Spark can slice without a loop."""
@@ -86,17 +81,16 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for null. Unknown ids are skipped, and broken UTF-8 is U+FFFD."""
-        unknown = len(self.spellings)
-        spellings = pa.array([*self.spellings, b""])
+        return vectorized(self._decode_lists, "string")(F.coalesce(ids, F.array()))
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the `ids` that `encode` gives and the text `decoded` from them, in one visit to Python."""
 
-        def as_texts(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten().fill_null(unknown).to_numpy()
-            pieces = spellings.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
-            grouped = pa.ListArray.from_arrays(offsets_of(lists.value_lengths().to_numpy()), pieces)
-            joined = pc.binary_join(grouped, b"").to_pylist()
-            return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self._encode_lists(texts)
+            return pa.StructArray.from_arrays([ids, self._decode_lists(ids)], ["ids", "decoded"])
 
-        return vectorized(as_texts, "string")(F.coalesce(ids, F.array()))
+        return vectorized(both, "struct<ids: array<int>, decoded: string>")(whole_text(text))
 
     def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and the offsets between the texts."""
@@ -109,6 +103,17 @@ class BytePairCodec:
         text_starts = segment_starts[offsets_of([len(cut) for cut in cut_texts])]
         return encoded.flatten().to_numpy(), offsets_of(encoded.value_lengths().to_numpy())[text_starts]
 
+    def _encode_lists(self, texts: pa.Array) -> pa.ListArray:
+        ids, offsets = self.encode_texts(texts.to_pylist())
+        return pa.ListArray.from_arrays(offsets, ids)
+
+    def _decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        pieces = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings)))).fill_null(b"")
+        grouped = pa.ListArray.from_arrays(offsets_of(lists.value_lengths().to_numpy()), pieces)
+        joined = pc.binary_join(grouped, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """The list of ids of each word."""
         groups = list(self._merge_all(words)) if len(words) else []

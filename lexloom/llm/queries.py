@@ -77,13 +77,12 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = load_codec()
-    encoded = read_table(spark, folder, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, folder, "documents").withColumn("coded", load_codec().round_trip("text"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
