@@ -57,11 +57,12 @@ class _ActiveSet:
         """False if the column is a combination of the members."""
         size, rows = len(self.members), self._columns[column]
         weighted = self._weights * np.bincount(rows, minlength=len(self._weights))
-        along = weighted[self._columns[self.members]].sum(axis=1) @ self._root[:size, :size]
+        # Unlike `@`, einsum starts no threads, which would cost more than each of these thousands of products.
+        along = np.einsum("i,ij", weighted[self._columns[self.members]].sum(axis=1), self._root[:size, :size])
         across = weighted[rows].sum() - along @ along
         if across <= _TOLERANCE:
             return False
-        direction = np.append(-(self._root[:size, :size] @ along), 1) / np.sqrt(across)
+        direction = np.append(-np.einsum("ij,j", self._root[:size, :size], along), 1) / np.sqrt(across)
         self._root[size, :size], self._root[: size + 1, size] = 0, direction
         self.members = np.append(self.members, column)
         self.solution = np.append(self.solution, 0) + direction * (direction @ self._projections[self.members])
