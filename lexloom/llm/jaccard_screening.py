@@ -7,15 +7,12 @@ from lexloom.llm.rows import computed_once
 from lexloom.llm.shingles import shingle_set
 from lexloom.operators.joins import skew_join, union_all
 
-# The columns that tell texts apart.
-_DIGEST = ["high", "low"]
-
 
 def digest(text: str) -> Column:
     """120 bits of the text's SHA-256 as two numbers, which Spark aggregates much faster than a string."""
     digits = F.sha2(F.coalesce(text, F.lit("")), 256)
     halves = (F.conv(digits.substr(start, 15), 16, 10).cast("bigint") for start in (1, 16))
-    return F.struct(*(half.alias(name) for half, name in zip(halves, _DIGEST)))
+    return F.struct(*(half.alias(name) for half, name in zip(halves, ["high", "low"])))
 
 
 def screen(rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -25,9 +22,15 @@ def screen(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """
     texts = rows.withColumn("digest", computed_once(digest("text")))
     digests = texts.groupBy("id").agg(F.max("digest").alias("digest")).select("id", "digest.*")
-    known = union_all([digests, _isolated(texts, width, percent)]).groupBy(*_DIGEST)
-    verdicts = known.agg(F.min("id").alias("original"), F.max("size").alias("isolated_size"))
-    return skew_join(digests, verdicts, _DIGEST).drop(*_DIGEST)
+    known = union_all([digests, _isolated(texts, width, percent)]).groupBy("high")
+    # Texts that agree in only half their digest are neither taken for copies nor for isolated.
+    verdicts = known.agg(
+        F.expr("min(id) AS first_id"),
+        F.expr("min_by(low, id) AS first_low"),
+        F.expr("IF(min(low) = max(low), max(size), NULL) AS isolated_size"),
+    )
+    judged = skew_join(digests, verdicts, ["high"])
+    return judged.selectExpr("id", "IF(low = first_low, first_id, id) AS original", "isolated_size")
 
 
 def token_sets(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -42,20 +45,21 @@ def shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
     tokens = sets.selectExpr("id", "size", "explode(tokens) AS token")
     shared = skew_join(tokens, tokens.groupBy("token").count().where("count > 1"), ["token"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).token
-    ordered = shared.groupBy("id", "size").agg(rarest_first.alias("tokens"))
+    # Shuffling first spares a partial aggregation, which would sort the tokens without reducing them.
+    ordered = shared.repartition("id").groupBy("id", "size").agg(rarest_first.alias("tokens"))
     return ordered.where(f"100L * size(tokens) >= {percent} * size")
 
 
 def _isolated(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The digest and `size` of the texts that have too many tokens of their own to link with any other.
+    """The digest's `high` half and the `size` of each text with too many tokens of its own to link with any other.
 
     The proof needs only a lower bound, so tokens are counted in one range of hashes, wide enough to settle a set that
     is mostly its own. A set that isn't settled goes on to the exact count. Texts are shingled where they are read.
     """
     share = min(1.0, 1.75 * (100 - percent) / 100)
-    sets = texts.select("digest.*", shingle_set("text", width).alias("tokens"))
-    tokens = sets.selectExpr(*_DIGEST, "size(tokens) AS size", "explode_outer(tokens) AS token")
+    sets = texts.select("digest.high", shingle_set("text", width).alias("tokens"))
+    tokens = sets.selectExpr("high", "size(tokens) AS size", "explode_outer(tokens) AS token")
     holders = tokens.where(f"(token & 1023) < {round(share * 1024)}").groupBy("token")
-    owners = holders.agg(F.min("high").alias("lowest"), *(F.max(name).alias(name) for name in (*_DIGEST, "size")))
-    own_tokens = owners.where("lowest = high").groupBy(*_DIGEST, "size").count()
+    owners = holders.agg(F.min("high").alias("high"), F.max("high").alias("last"), F.max("size").alias("size"))
+    own_tokens = owners.where("high = last").groupBy("high", "size").count()
     return own_tokens.where(f"100 * (size - count) < {percent}L * size").drop("count")

@@ -27,7 +27,7 @@ def shingle_set(text: Column | str, width: int) -> Column:
 def _shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = parts.flatten().cast(pa.large_binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     # White space at either end of a text leaves an empty part.
     is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
     hashes = hashes[words.indices.to_numpy()[is_word]]
