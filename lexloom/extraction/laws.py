@@ -1,6 +1,7 @@
 """The three tabs of a law: its full text, its properties and its relations to other laws."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,12 +138,15 @@ def read_tabs(pages: DataFrame) -> DataFrame:
         },
         also=["scope"],
     )
+    identity = ["scope", "doc_url", "page_kind", "fetch_id"]
+    return parsed.withColumn("stated", _stated_values()).select(*identity, *_tab_values())
+
+
+@cache
+def _tab_values() -> tuple[Column, ...]:
+    """Built once, because that takes thousands of calls to the JVM and a run needs them for every part."""
     details = F.when(F.isnotnull("sheet"), _sheet_details()).when(F.col("page_kind") == FULLTEXT, _fulltext_details())
-    return parsed.withColumn("stated", _stated_values()).select(
-        "scope",
-        "doc_url",
-        "page_kind",
-        "fetch_id",
+    return (
         (F.size("tabs") > 0).alias("has_tabs"),
         F.isnotnull(_properties_tab()).alias("has_properties"),
         F.isnotnull(_related_tab()).alias("has_related"),

@@ -1,6 +1,7 @@
 """Choosing one row among several: the last per key, and the most complete among duplicates."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ def keep_last(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+@cache
 def match_key(rule: DuplicateRule) -> Column:
     """The array of folded fields that duplicates share, or null if one of them is missing."""
     return F.when(all_filled(*rule.match_on), F.array(*map(fold, rule.match_on)))
@@ -35,15 +37,14 @@ def with_completeness(rows: DataFrame, rule: DuplicateRule) -> DataFrame:
 
     `score` weighs the filled fields, and `len_hint` is the raw length that breaks ties.
     """
+    return rows.withColumns(_completeness(rule))
+
+
+@cache
+def _completeness(rule: DuplicateRule) -> dict[str, Column]:
     points = (F.when(is_filled(field), weight).otherwise(0) for field, weight in rule.weights.items())
     lengths = (F.zeroifnull(F.length(field)) for field in rule.length_of)
-    return rows.withColumns(
-        {
-            "match_key": match_key(rule),
-            "score": sum(points, F.lit(0)),
-            "len_hint": sum(lengths, F.lit(0)),
-        }
-    )
+    return {"match_key": match_key(rule), "score": sum(points, F.lit(0)), "len_hint": sum(lengths, F.lit(0))}
 
 
 def keep_most_complete(

@@ -66,7 +66,7 @@ class _Plan(NamedTuple):
     """The URLs that a run attempts, in `WORK_LIST_SCHEMA`, and reports on how they were chosen."""
 
     work_list: DataFrame
-    reports: dict[str, DataFrame]
+    reports: dict[str, _Step]
 
 
 def collect(
@@ -96,7 +96,7 @@ def extract(
         listings, part = parse_listings(), F.pmod(F.hash("region_code", "chunk_no"), F.lit(saves))
         work_list = listed_urls(listings, collector, pages_per_chunk).withColumn("part", part)
         skipped = collector.skipped_listings(listings)
-        return _Plan(work_list, {} if skipped is None else {"skipped_listings": skipped})
+        return _Plan(work_list, {} if skipped is None else {"skipped_listings": lambda: skipped})
 
     return _extracted(catalogue, crawl, collector, FULL, F.lit(True), every_listed_url)
 
@@ -126,7 +126,7 @@ def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pag
         ledger = catalogue.failed_urls(collector.scope).withColumn("scope", F.lit(collector.scope))
         frontier = update_frontier(listings, known, ledger, recent_pages)
         work_list = frontier.selectExpr("url", "string(NULL) AS region_code", "int(NULL) AS chunk_no", "0 AS part")
-        return _Plan(work_list, {"new_urls": new_link_counts(listings, known, recent_pages)})
+        return _Plan(work_list, {"new_urls": partial(new_link_counts, listings, known, recent_pages)})
 
     front_pages = is_front_page(recent_pages)
     return _finish(catalogue, _extracted(catalogue, crawl, collector, UPDATE, front_pages, new_and_failed_urls))
@@ -156,7 +156,7 @@ def _extracted(
         plan = make_plan(partial(_once, listings, partial(own_listings, listing_pages, collector)))
         work_list = VersionedTable(run.spark, f"{run.path}/work_list", WORK_LIST_SCHEMA, filed_by="part")
         urls = _once(work_list, lambda: plan.work_list)
-        reports = [partial(write_report, rows, run.report_path(name)) for name, rows in plan.reports.items()]
+        reports = [partial(_report, compute, run.report_path(name)) for name, compute in plan.reports.items()]
         side_by_side(run.spark, partial(outcomes.attempt, urls, map(int, work_list.partitions()), pages), *reports)
         outcomes.mark_complete()
     return outcomes
@@ -185,6 +185,10 @@ def _once(stored: VersionedTable, compute: _Step) -> DataFrame:
     return stored.read()
 
 
+def _report(compute: _Step, path: str) -> None:
+    write_report(compute(), path)
+
+
 def _merge(catalogue: Catalogue, outcomes: Outcomes) -> None:
     """Save a run's rows and apply them. Every step follows from the stored outcomes and can be repeated."""
     run, collector, attempted = outcomes.run, outcomes.collector, outcomes.read()
