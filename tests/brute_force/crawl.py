@@ -12,6 +12,7 @@ from tests.brute_force.values import (
     LAW_FIELDS,
     RELATION_KEY,
     compact_laws,
+    fold,
     last_per,
     missing,
     pick,
@@ -21,6 +22,7 @@ from tests.brute_force.values import (
 from tests.support import read_rows
 
 LAW_SCOPES = ("central", "local")
+SCOPES = (*LAW_SCOPES, "directive")
 LISTING = ["scope", "region_code"]
 
 
@@ -36,6 +38,15 @@ def _plan(documents, page_size):
     ]
 
 
+def _gaps(due, done, tried):
+    stretches = (list(run) for is_done, run in groupby(due, done.__contains__) if not is_done)
+    return [
+        {"first_page": pages[0], "last_page": pages[-1], "page_count": len(pages)}
+        | {"fetched_pages": len(tried.intersection(pages))}
+        for pages in stretches
+    ]
+
+
 def _listing(row):
     return row["scope"], row["region_code"]
 
@@ -146,21 +157,29 @@ class Crawl:
         ]
 
     def listing_page_gaps(self):
-        done = {(*_listing(link), link["page_no"]) for link in self._law_links}
-        tried = {(*_listing(fetch), fetch["page_no"]) for fetch in self.fetches["law_list"]}
-        gaps = []
-        for listing, total in self._totals.items():
-            due = [(*listing, page) for page in range(1, total["total_pages"] + 1)]
-            for pages in (list(run) for is_done, run in groupby(due, done.__contains__) if not is_done):
-                extent = {"first_page": pages[0][2], "last_page": pages[-1][2], "page_count": len(pages)}
-                gaps.append(pick(total, LISTING) | extent | {"fetched_pages": len(tried.intersection(pages))})
-        return gaps
+        done, tried = defaultdict(set), defaultdict(set)
+        for pages, rows in ((done, self._law_links), (tried, self.fetches["law_list"])):
+            for row in rows:
+                pages[_listing(row)].add(row["page_no"])
+        return [
+            pick(total, LISTING) | gap
+            for listing, total in self._totals.items()
+            for gap in _gaps(range(1, total["total_pages"] + 1), done[listing], tried[listing])
+        ]
+
+    def directive_page_gaps(self):
+        tables = self.plan_directive_pages(), self.extract_directive_links(), self.fetches["directive_list"]
+        due, done, tried = ({row["page_no"] for row in rows} for rows in tables)
+        return _gaps(sorted(due), done, tried)
 
     @cached_property
-    def _known(self):
+    def _kept(self):
         kept = {scope: compact_laws(self._saved("law_records", scope)) for scope in LAW_SCOPES}
-        kept["directive"] = last_per(self.saved["directive_records"], ["doc_id"])
-        return {(scope, row["url"]) for scope, rows in kept.items() for row in rows}
+        return kept | {"directive": last_per(self.saved["directive_records"], ["doc_id"])}
+
+    @cached_property
+    def _known(self):
+        return {(scope, row["url"]) for scope, rows in self._kept.items() for row in rows}
 
     def listing_coverage(self):
         saved = {(row["scope"], row["url"]) for row in self.saved["law_records"]}
@@ -301,16 +320,19 @@ class Crawl:
         failed = {(row["scope"], row["url"]) for row in self.saved["failed_urls"] if row["url"]}
         return [{"scope": k[0], "url": k[1], "is_new": k in new, "was_failed": k in failed} for k in new | failed]
 
-    def _listed(self, scope):
+    def _due_links(self, scope):
         if scope == "directive":
             due = {page["page_no"] for page in self.plan_directive_pages()}
-            return {link["url"] for link in self.extract_directive_links() if link["page_no"] in due}
-        return {
-            link["url"]
+            return [link for link in self.extract_directive_links() if link["page_no"] in due]
+        return [
+            link
             for link in self._law_links
             if link["scope"] == scope and (scope == "central" or link["region_code"] in self._provinces)
             if 1 <= (link["page_no"] or 0) <= self._totals.get(_listing(link), {}).get("total_pages", 0)
-        }
+        ]
+
+    def _listed(self, scope):
+        return {link["url"] for link in self._due_links(scope)}
 
     def _collected(self, scope, urls):
         if scope != "directive":
@@ -319,6 +341,53 @@ class Crawl:
         records = [row for row in self.extract_directive_info() if latest[row["url"]] == row["fetch_id"]]
         return [row for row in records if row["url"] in urls and row["doc_id"] != "-"]
 
+    def checkpoint_crawl_extraction(self):
+        chunks = defaultdict(list)
+        for scope in SCOPES:
+            documents = {row["url"]: row for row in self._collected(scope, self._listed(scope))}
+            links = sorted(self._due_links(scope), key=lambda link: (link.get("region_code"), link["page_no"]))
+            for url, link in {link["url"]: link for link in reversed(links)}.items():
+                chunks[scope, link.get("region_code"), _pages(link["page_no"], 10)].append(documents.get(url, {}))
+        return [
+            dict(zip([*LISTING, "chunk_no"], chunk))
+            | {"url_count": len(found), "record_rows": len(found) - found.count({}), "failed_count": found.count({})}
+            | {"relation_rows": sum(len(document.get("relations", [])) for document in found)}
+            | {"file_rows": sum(file["is_best"] for document in found for file in document.get("files", []))}
+            for chunk, found in chunks.items()
+        ]
+
+    def collection_failures(self):
+        latest = {(fetch["scope"], fetch["doc_url"]): fetch for fetch in self.fetches["law_fulltext"]}
+        latest |= {("directive", fetch["url"]): fetch for fetch in self.fetches["directive"]}
+
+        def explain(scope, fetch):
+            if fetch is None:
+                return {"reason": "never_fetched", "fetch_id": None}
+            if not (fetch["page"].directive() if scope == "directive" else fetch["page"].tab_anchors()):
+                return {"reason": "error_page", "fetch_id": fetch["fetch_id"]}
+            is_whole = scope == "directive" or fetch["page"].tabs()["has_properties"]
+            return {"reason": "no_id" if is_whole else "no_properties_tab", "fetch_id": fetch["fetch_id"]}
+
+        return [
+            {"scope": scope, "url": url} | explain(scope, latest.get((scope, url)))
+            for scope in SCOPES
+            for url in self._listed(scope) - {row["url"] for row in self._collected(scope, self._listed(scope))}
+        ]
+
+    def stale_catalogue_fields(self):
+        latest = {fetch["url"]: fetch["fetch_id"] for fetch in self.fetches["directive"]}
+        directives = (row for row in self.extract_directive_info() if latest[row["url"]] == row["fetch_id"])
+        fresh, stale = self._laws | {("directive", row["url"]): row for row in directives}, []
+        for scope, rows in self._kept.items():
+            for old in (row for row in last_per(rows, ["url"]) if (scope, row["url"]) in fresh):
+                new = fresh[scope, old["url"]]
+                pair = {"scope": scope, "url": old["url"], "row_seq": old["row_seq"], "fetch_id": new["fetch_id"]}
+                for field in DIRECTIVE_FIELDS[1:-1] if scope == "directive" else DETAILS:
+                    form = str if field == "download_url" else fold
+                    if not missing(new[field]) and (missing(old[field]) or form(old[field]) != form(new[field])):
+                        stale.append(pair | {"field": field, "saved_value": old[field], "fresh_value": new[field]})
+        return stale
+
     def _snapshots(self, scope, updating):
         """Each of the scope's compacted tables. A row's `order` begins with whether it is new."""
         frontier = {row["url"] for row in self.build_update_frontier() if row["scope"] == scope}
@@ -373,7 +442,7 @@ class Crawl:
 
     def build_catalogue(self):
         sizes = {name: len(rows) for name, rows in self.published(updating=False).items()}
-        listed = {scope: self._listed(scope) for scope in (*LAW_SCOPES, "directive")}
+        listed = {scope: self._listed(scope) for scope in SCOPES}
         sizes["failure_ledger"] = sum(len(urls) - len(self._collected(scope, urls)) for scope, urls in listed.items())
         return [{"table_name": name, "row_count": size, "produced": size > 0} for name, size in sizes.items()]
 

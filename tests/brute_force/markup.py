@@ -122,8 +122,11 @@ class Page:
             for number in re.findall(r"Page\$([0-9]+)", anchor.get("href", ""))[:1]
         ]
 
+    def tab_anchors(self):
+        return self.root.findall(".//div[@is-header]//ul//li//a")
+
     def tabs(self):
-        anchors = self.root.findall(".//div[@is-header]//ul//li//a")
+        anchors = self.tab_anchors()
         inner = {a: (a.text or "") + "".join(tostring(child, "unicode") for child in a) for a in anchors}
         properties = next((a for a in anchors if "Thuộc tính" in text(a) or "properties" in inner[a]), None)
         related = next((a for a in anchors if "VB liên quan" in text(a)), None)

@@ -175,7 +175,7 @@ def tangled_pages(seed=0):
         for scope, region in [("central", "TW"), *(("local", code) for code in ("north", "south", "unnamed", None))]:
             html = law_list(pick(["3.01", "1,000", "31", "n/a"]), *chance.choices(laws, k=4))
             fetches.listing(scope, region, page_no, _spoiled(chance, html))
-        html = directive_list(100, *chance.choices(directives, k=4))
+        html = directive_list(250, *chance.choices(directives, k=4))
         fetches.listing("directive", None, page_no, _spoiled(chance, html))
 
     for url in chance.choices(directives, k=25):
@@ -191,6 +191,9 @@ def tangled_pages(seed=0):
         }
         fetched = {tab: _spoiled(chance, tabs[tab]) for tab in chance.sample(list(tabs), 2)}
         fetches.law(pick(["central", "local"]), url, **fetched)
+    for scope in ("central", "local"):
+        for saved_url in (law_url(7) + " ", law_url(8, "north")):
+            fetches.law(scope, saved_url, fulltext=full_text("1/2020/QĐ"))
     return fetches.tables
 
 
