@@ -3,14 +3,13 @@
 Equal vectors are merged into one weighted point. Points are ordered so that neighbours tend to be adjacent and cut
 into blocks of a fixed size, each of which becomes a cover tree; no label, however large, meets in one task. The balls
 of consecutive blocks are nested into larger ones. Spark descends these upper levels pair by pair and prunes by their
-radii, and tasks continue the traversal inside the pairs of blocks that remain.
+radii, and tasks continue the traversal inside the pairs of blocks that remain. A task takes a tile of neighbouring
+pairs, so a tree is shuffled once per tile instead of once per partner.
 
 Radii prune well when vectors cluster or have few true dimensions. Among evenly scattered vectors of many dimensions
 no ball excludes another, and the work, though spread over the cluster, grows with the square of a label's size.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from lexloom.llm.batches import offsets_of, vectorized
 from lexloom.llm.cover_tree import MARGIN, CoverTree, chord, link_trees
 from lexloom.operators.components import components_by_smallest
-from lexloom.operators.joins import skew_join
+from lexloom.operators.joins import skew_join, union_all
 from lexloom.operators.ordering import number_rows
 from lexloom.session import checkpoint, materialize, send_with_tasks
 
@@ -28,6 +27,8 @@ send_with_tasks(__name__)
 # How many balls one of the next level encloses.
 _FANOUT = 16
 _HYPERPLANES = 62
+# A side of a tile has so many blocks, or fewer if they would hold more than so many components of vectors.
+_TILE_BLOCKS, _TILE_COMPONENTS = 8, 1 << 22
 
 
 def link_embeddings(embeddings: DataFrame, threshold: float, block_size: int = 1024) -> DataFrame:
@@ -38,7 +39,9 @@ def link_embeddings(embeddings: DataFrame, threshold: float, block_size: int = 1
     label is null, or its vector is null, zero or has a component that is null or not finite. Vectors of different
     lengths don't link. Repeated rows link to each other, and rows of one id are in one component.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is widened only inside tasks, which halves the shuffles.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     usable = F.expr("vec_id IS NOT NULL AND label IS NOT NULL") & finite & F.exists(vector, lambda x: x != 0)
     rows = embeddings.select(
@@ -55,13 +58,11 @@ def link_embeddings(embeddings: DataFrame, threshold: float, block_size: int = 1
     trees = checkpoint(blocks.applyInArrow(_plant, schema))
 
     pairs = _close_blocks(materialize(trees.drop("tree")), float(chord(threshold)), points.count() // block_size)
-    for side in ("one", "other"):
-        pairs = pairs.join(trees.selectExpr("space", f"node AS {side}", f"tree AS {side}_tree"), ["space", side])
-    found = pairs.selectExpr("one = other AS same", "one_tree", "other_tree").mapInArrow(
-        lambda batches: _traverse(batches, threshold), "point bigint, links bigint, root bigint"
+    tiles = _seats(pairs, block_size).join(trees.select("space", "node", "tree"), ["space", "node"])
+    found = tiles.groupBy("space", "tile").applyInArrow(
+        lambda tile: _traverse(tile, threshold), "point bigint, links bigint, root bigint"
     )
-    members = skew_join(rows, numbered.select("space", "vector", "point", "id"), ["space", "vector"], "left")
-    return _summarize(materialize(members.select("vec_id", "point", "id")), materialize(found))
+    return _summarize(materialize(_members(rows, numbered)), materialize(found))
 
 
 def _sides(vector: str) -> Column:
@@ -82,7 +83,7 @@ def _sides(vector: str) -> Column:
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     # Scaling first keeps the squares of huge and tiny components within range.
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
@@ -118,13 +119,31 @@ def _distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def _traverse(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _seats(pairs: DataFrame, block_size: int) -> DataFrame:
+    """Each block once per `tile` that needs it, as `node`, with the `partners` of the pairs in which it comes first."""
+    side = f"least({_TILE_BLOCKS}, greatest(1, {_TILE_COMPONENTS // block_size} div space.dimensions))"
+    tile = f"array(one div {side}, other div {side}) AS tile"
+    ends = pairs.selectExpr("space", tile, "stack(2, one, other, other, NULL) AS (node, partner)")
+    return ends.groupBy("space", "tile", "node").agg(F.collect_list("partner").alias("partners"))
+
+
+def _traverse(tile: pa.Table, threshold: float) -> pa.Table:
     """For each pair of trees, the points that have links in it, with their number and a point connected to them."""
-    for batch in batches:
-        for same, *stored in zip(*batch.columns):
-            one, other = (CoverTree.from_bytes(tree.as_py()) for tree in stored)
-            found = link_trees(one, one if same.as_py() else other, threshold)
-            yield pa.record_batch(list(found), names=["point", "links", "root"])
+    trees = {node.as_py(): CoverTree.from_bytes(tree.as_py()) for node, tree in zip(tile["node"], tile["tree"])}
+    found = [
+        link_trees(tree, trees[partner], threshold)
+        for tree, partners in zip(trees.values(), tile["partners"].to_pylist())
+        for partner in partners
+    ]
+    return pa.table([np.concatenate(column) for column in zip(*found)], names=["point", "links", "root"])
+
+
+def _members(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Each row's `vec_id` with its `point` and that point's `id`, if it has one. Only copies must be looked up."""
+    alone = points.where("weight = 1").selectExpr("id AS vec_id", "point", "id")
+    copied = materialize(points.where("weight > 1").select("space", "vector", "point", "id"))
+    copies = skew_join(rows.dropna(), copied, ["space", "vector"]).select("vec_id", "point", "id")
+    return union_all([alone, copies, rows.where("vector IS NULL").select("vec_id")])
 
 
 def _summarize(members: DataFrame, found: DataFrame) -> DataFrame:

@@ -56,6 +56,23 @@ def test_blocks_that_are_far_apart_never_meet(spark):
     assert tuples(pairs) == [("a", n, m) for n in range(40) for m in (n, n + 1) if m < 40] + [("b", 39, 39)]
 
 
+@pytest.mark.parametrize(("dimensions", "side"), [(64, 8), (2048, 2), (10_000, 1)])
+def test_a_tile_holds_each_block_once_and_fewer_blocks_of_longer_vectors(spark, dimensions, side):
+    pairs = [(n, m) for n in range(32) for m in range(n, 32)]
+    space = f"named_struct('dimensions', {dimensions}) AS space"
+    seats = embedding_dedup._seats(frame(spark, "one bigint, other bigint", pairs).selectExpr("*", space), 1024)
+    assert tuples(seats.selectExpr("node", "explode(partners)")) == pairs
+    assert seats.count() == 32 * 32 // side
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    one, other = np.float32([[0.3, 0.7, 0.1], [0.4, 0.6, 0.3]]).astype(float)
+    cosine = one @ other / np.linalg.norm(one) / np.linalg.norm(other)
+    table = frame(spark, VECTORS.replace("double", "float"), [(1, one.tolist(), "a"), (2, other.tolist(), "a")])
+    for margin, links in ((-1e-12, 1), (1e-12, 0)):
+        assert tuples(embedding_dedup.link_embeddings(table, cosine + margin), "n_links") == [(links,)] * 2
+
+
 def test_links_across_many_blocks_equal_brute_force_and_odd_vectors_stay_alone(spark, scattered):
     vectors = [(point * 10.0 ** (n % 5 * 100 - 200)).tolist() for n, point in enumerate(clustered(3, 300, 5))]
     rows = [(n, vector, "ab"[n % 4 == 0]) for n, vector in enumerate([*vectors, *[vectors[1]] * 150, [1.0], [2.0]])]
