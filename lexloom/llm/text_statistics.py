@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
+# Most of a typical text, and in none of the counted classes of characters, whose patterns are slower to match.
+_PLAIN_RUN = "[a-z ]+"
+_START_BITS = 31
+
 
 def text_statistics(text: Column | str) -> Column:
     """A struct of counts over the whole text, all 0 for null. Words are parted by ASCII white space.
@@ -21,28 +25,32 @@ def text_statistics(text: Column | str) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
 
-    def counts(words: Column) -> Column:
+    def counts(words: Column, unusual: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         named = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
+            "n_symbols": F.regexp_count(unusual, F.lit(SYMBOL)),
+            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(unusual, F.lit(r"[^\p{L}\x09-\x0D\p{M}]")),
             "n_dup_lines": _let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
             "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in named.items()))
 
-    return _let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return _let(all_words, lambda words: _let(F.regexp_replace(text, _PLAIN_RUN, ""), lambda rest: counts(words, rest)))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting 'one two three position' strings puts equal windows side by side, in n log n time for any text."""
+    """Sorting 'one two three start' strings puts equal windows side by side, in n log n time for any text.
+
+    Only the windows that share their hash are spelled, so the hashes save work but decide nothing.
+    """
     windows = F.transform(
-        F.slice(words, 3, F.size(words)),
-        lambda third, at: F.concat_ws(" ", words[at], words[at + 1], third, at.cast("string")),
+        _starts_sharing_a_hash(words),
+        lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string")),
     )
 
     def covered(ordered: Column) -> Column:
@@ -56,6 +64,26 @@ def _repeated_words(words: Column) -> Column:
     return _let(F.sort_array(windows), covered)
 
 
+def _starts_sharing_a_hash(words: Column) -> Column:
+    """Where the three-word windows start whose hash another has too. Each is sorted as one number: hash, then start."""
+    keys = F.transform(
+        F.slice(words, 3, F.size(words)),
+        lambda third, at: F.shiftleft(F.xxhash64(words[at], words[at + 1], third), _START_BITS).bitwiseOR(at),
+    )
+
+    def starts(ordered: Column) -> Column:
+        def same_hash_as_next(at: Column) -> Column:
+            return F.shiftright(ordered[at].bitwiseXOR(ordered[at + 1]), _START_BITS) == 0
+
+        def start(at: Column) -> Column:
+            return ordered[at].bitwiseAND((1 << _START_BITS) - 1).cast("int")
+
+        ties = F.filter(F.sequence(F.lit(0), F.size(ordered) - 2), same_hash_as_next)
+        return F.array_distinct(F.flatten(F.transform(ties, lambda at: F.array(start(at), start(at + 1)))))
+
+    return _let(F.sort_array(keys), starts)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` computed once. Inside a lambda, Spark would compute it again for every element."""
     return F.transform(F.array(value), use)[0]

@@ -3,10 +3,12 @@ import re
 from collections import Counter
 
 import regex
+from pyspark.sql import functions as F
 
 from lexloom.llm import quality_rules
 from lexloom.llm.decision_lists import first_match, learn_decision_list
 from lexloom.llm.quality_rules import BASE_RULES
+from lexloom.llm.text_statistics import text_statistics
 from tests.llm.corpus import ODD_TEXTS, TEXTS, physical_plan, prose
 from tests.support import dicts, frame, tuples
 
@@ -50,6 +52,13 @@ def test_statistics_and_base_rules_equal_plain_counting(spark):
     assert not re.search("Python|Pandas|InArrow|Exchange", physical_plan(kept))
 
 
+def test_windows_with_equal_hashes_are_repeats_only_if_their_words_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *words: -F.length(words[0]).cast("bigint"))
+    texts = ["a b c d e f", "a b c x a b d y a b c", " ".join(prose(0, 400) + prose(0, 7))]
+    counted = frame(spark, TEXTS, enumerate(texts)).select("doc_id", text_statistics("text").n_repeat_words.alias("n"))
+    assert [count for _, count in tuples(counted)] == [0, 6, 14]
+
+
 def test_planted_rules_are_recovered_despite_wrong_labels(spark):
     chance = random.Random(0)
     points = [(chance.random(), chance.random(), chance.choice([None, chance.random()])) for _ in range(3000)]
