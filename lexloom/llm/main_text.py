@@ -27,6 +27,8 @@ from lexloom.session import send_with_tasks
 send_with_tasks(__name__)
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
+# What a thread of reader comments is headed with in English, French, German and Spanish, with or without their number.
+_THREAD_HEADING = re.compile(r"[\d\W]*(?:comments?|replies|commentaires?|kommentare?|comentarios?)[\d\W]*", re.I)
 # Gaussian weights of a block's neighbours by their distance, and what is left of one for a neighbour in another box.
 _KERNEL = {distance: math.exp(-(distance**2) / 2) for distance in range(-2, 3)}
 _ACROSS_BOXES = 0.05
@@ -99,7 +101,8 @@ def _article_blocks(blocks: list[Block], content: dict[int, float], places: dict
     inside = [number for number, block in enumerate(blocks) if start <= block.place.block.starts[0] <= end]
     stretch = _without_thread(blocks[inside[0] : inside[-1] + 1], boxes, holders)
     if not any(block.place.block.tag == "h1" for block in stretch):
-        stretch = _opening(blocks[: inside[0]], end, places) + stretch
+        before = blocks[: inside[0]]
+        stretch = (_opening(before, end, places) or _title_above(before, stretch[0], end, places)) + stretch
 
     def belongs(block: Block) -> bool:
         tag, box = block.place.block.tag, block.place.box
@@ -108,7 +111,7 @@ def _article_blocks(blocks: list[Block], content: dict[int, float], places: dict
         is_insert = tag in ("div", "p") and box.tag == "div" and box not in boxes and box.starts[0] > start
         return not is_insert and 4 * len(block.plain) > len(block.text)
 
-    return list(filter(belongs, stretch))
+    return _without_tail(list(filter(belongs, stretch)), boxes)
 
 
 def _holders(blocks: list[Block], places: dict[Element, Place]) -> dict[Element, Element]:
@@ -152,6 +155,31 @@ def _without_thread(stretch: list[Block], boxes: set[Element], holders: dict[Ele
     return stretch
 
 
+def _without_tail(article: list[Block], boxes: set[Element]) -> list[Block]:
+    """Cut comments that a heading announces and whose paths are their own, and last headings of emptied boxes."""
+    last_on_path = {place.path: number for number, (_, _, place) in enumerate(article)}
+    last_text, stop = None, len(article)
+    for number, (text, _, place) in enumerate(article):
+        if place.block.tag not in HEADINGS:
+            last_text = max(last_text or 0, last_on_path[place.path])
+        elif last_text is not None and last_text < number and _THREAD_HEADING.fullmatch(text):
+            stop = number
+            break
+    if last_text is None:
+        return article
+    return article[: last_text + 1] + [block for block in article[last_text + 1 : stop] if block.place.box in boxes]
+
+
+def _title_above(before: list[Block], first: Block, end: int, places: dict[Element, Place]) -> list[Block]:
+    """A heading right above an article that begins without one, if a box within the page holds both."""
+    if not before or first.place.block.tag in HEADINGS:
+        return []
+    place = before[-1].place
+    box = place.box if place.box.ends[0] >= end else places.get(place.box.parent, place).box
+    holds_both = box.ends[0] >= end and box.tag not in ("", "body")
+    return before[-1:] if place.block.tag in HEADINGS and place.landmarks >= 0 and holds_both else []
+
+
 def _opening(before: list[Block], end: int, places: dict[Element, Place]) -> list[Block]:
     """The headline above the article's box, and what follows it in its own box, if they share an enclosing box."""
     for number, (_, _, place) in reversed(list(enumerate(before))):

@@ -1,7 +1,8 @@
 """Reading a page as blocks of visible text, each with the path of tags that leads to it."""
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from lexloom.extraction import dom
@@ -21,18 +22,18 @@ _NEVER_CONTENT = frozenset(
 )
 # Words in a class, id or role that name the furniture around an article, and words that name the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments complementary"
-    " consent contentinfo cookie cookies copyright dialog footer header masthead menu meta modal nav navbar navigation"
-    " newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe"
-    " tags toolbar".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline"
+    " comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr"
+    " header masthead menu meta modal nav navbar navigation newsletter notice pagination popup promo related replies"
+    " reply respond share sidebar signup social sponsor sponsored subscribe tags toolbar".split()
 )
 _ARTICLE_WORDS = frozenset({"article", "content", "entry", "main", "post", "story"})
 # Parts of a text, whose names describe their look: 'section-header', or 'comment' in highlighted code.
 _NAMED_FOR_STYLE = HEADINGS | {"html", "body", "main", "thead", "th", "pre", "code"}
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A name such as 'has-sidebar' describes an element's neighbours.
-_STATE_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*")
+# A name such as 'has-sidebar' or 'comments-open' describes an element's neighbours.
+_STATE_NAME = re.compile(r"\b(?:(?:has|no|with|without|category|tag)[-_]\S*|comments[-_](?:open|closed))")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNEVEN_SPACE = re.compile(f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))")
 
@@ -60,11 +61,16 @@ def find_places(page: dom.Page) -> dict[Element, Place]:
     """The place of every element that may hold article text. Hidden elements and named furniture have none.
 
     `landmarks` counts the elements above that announce an article, less those that are named like furniture but
-    must stay because the headline or the main element is inside them.
+    must stay because a headline or the main element is inside them. An `article` with the headline counts twice, and
+    one among others in a list, which is a comment or a teaser, not at all.
     """
     document, *elements = page.elements
     headlined = {_enclosing_box(element) for element in elements if element.tag == "h1"}
-    wrappers = _ancestors(element for element in elements if element.tag in ("h1", "main"))
+    titled = _ancestors(element for element in elements if element.tag in HEADINGS)
+    articles = [element for element in elements if element.tag == "article"]
+    anchors = [element for element in elements if element.tag in ("h1", "main")]
+    wrappers = _ancestors(anchors if anchors or len(articles) > 1 else articles)
+    listed = _listed(articles) - wrappers
     places, paths = {document: Place(0, document, document)}, {}
     for element in elements:
         tag, outer = element.tag, places.get(element.parent)
@@ -73,11 +79,16 @@ def find_places(page: dom.Page) -> dict[Element, Place]:
         words = _words(element, "class", "id", "role", "itemprop") if outer.block.tag != "pre" else set()
         furniture = tag in ("header", "form") or (tag not in _NAMED_FOR_STYLE and bool(words & _FURNITURE_WORDS))
         if furniture and element not in wrappers and not _is_page_form(element):
-            continue
+            is_only_header = tag != "form" and words & _FURNITURE_WORDS <= {"header"}
+            if not (is_only_header and outer.landmarks > 0 and element in titled):
+                continue
         if tag not in dom.BLOCKS and tag != "body":
             places[element] = outer._replace(in_link=True) if tag == "a" and element.attribute("href") else outer
             continue
-        announces = tag in ("article", "main") or element in headlined or bool(words & _ARTICLE_WORDS)
+        if tag == "article":
+            announces = (element not in listed) + (element in wrappers)
+        else:
+            announces = tag == "main" or element in headlined or bool(words & _ARTICLE_WORDS)
         step = outer.path, tag, announces, frozenset(_words(element, "class", "id")) if tag in _BOXES else None
         places[element] = Place(
             path=paths.setdefault(step, len(paths) + 1),
@@ -127,7 +138,16 @@ def _words(element: Element, *attributes: str) -> set[str]:
 
 
 def _is_hidden(element: Element) -> bool:
-    return element.attribute("hidden") is not None or bool(_HIDING_STYLE.search(element.attribute("style") or ""))
+    if element.attribute("hidden") is not None or element.attribute("aria-hidden") == "true":
+        return True
+    return bool(_HIDING_STYLE.search(element.attribute("style") or ""))
+
+
+def _listed(articles: list[Element]) -> set[Element]:
+    """The articles that share their parent, or their list, with another."""
+    lists = {article: article.parent.parent if article.parent.tag == "li" else article.parent for article in articles}
+    sizes = Counter(lists.values())
+    return {article for article, holder in lists.items() if sizes[holder] > 1}
 
 
 def _is_page_form(element: Element) -> bool:
@@ -140,7 +160,7 @@ def _enclosing_box(headline: Element) -> Element:
     return headline.parent.parent if headline.parent.tag in ("header", "hgroup", "section") else headline.parent
 
 
-def _ancestors(elements: Iterator[Element]) -> set[Element]:
+def _ancestors(elements: Iterable[Element]) -> set[Element]:
     found = set()
     for element in elements:
         while (element := element.parent) and element not in found:

@@ -12,6 +12,7 @@ from tests.support import frame, tuples
 
 ONE, TWO, THREE, REMARK = (" ".join(prose(seed, 60)) for seed in range(4))
 TEASER = " ".join(prose(9, 18))
+THREAD = f"<p>{REMARK}</p>" * 4
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>A rather long menu entry, number {n}.</a>" for n in range(12)) + "</ul>"
 BODY = f"""<p>{ONE}<h2>Part two</h2><p>{TWO}<ul><li>milk<li>eggs</ul><blockquote><p>Said so</p></blockquote>
     <table><tr><td>a<td>1</table><div class="highlight"><pre>x = <span class="comment">1</span></pre></div>
@@ -38,6 +39,18 @@ LAYOUTS = {
     "one big form": f"""<form><div>{LINKS}</div><div><h2>Title</h2>{BODY}</div></form>""",
     "no boxes": f"""{LINKS}<h1>Title</h1>{BODY}<div>Copyright</div>""",
     "teaser articles": f"""<div><h1>Title</h1>{BODY}</div><div>{f"<article><p>{TEASER}</article>" * 3}</div>""",
+    "comments as articles": f"""<div><h1>Title</h1>{BODY}</div><ol>{f"<li><article>{THREAD}</article>" * 6}</ol>""",
+    "one long comment": f"""<main><article><h1>Title</h1>{BODY}</article><section><article>{THREAD * 2}</article>""",
+    "comments in a list": f"""<div><h1>Title</h1>{BODY}<h3>3 comments</h3><ol>{f"<li>Name<p>{REMARK}" * 3}</ol>""",
+    "embedded services": f"""<div id="gdpr">{THREAD}</div><article><h1>Title</h1><ins class="adsbygoogle">{TEASER}</ins>
+        {BODY}<div aria-hidden="true">{THREAD}</div><div id="disqus_thread">{THREAD}</div></article>""",
+    "a headed link list": f"""<article><h1>Title</h1>{BODY}<div><h3>More</h3>{LINKS}</div></article>""",
+    "a lesser headline": f"""<header><h1>Site</h1></header><article><header><h2>Title</h2></header>{BODY}</article>""",
+    "a named header": f"""<div id="header"><h1>Site</h1></div><div class="post">
+        <div class="entry-header"><h2>Title</h2></div><div class="entry-content">{BODY}</div></div>""",
+    "a boxed headline": f"""<div>{LINKS}</div><div><div><h1>Title</h1></div><div class="xa">{BODY}</div></div>""",
+    "misleading names": f"""<div class="sidebar-right"><article class="comments-open"><h2>Title</h2>{BODY}</article>
+        <div class="sidebar">{THREAD}</div></div>""",
 }
 
 
@@ -62,8 +75,11 @@ def test_the_whole_article_and_nothing_else_is_found(body):
         ("<div>a<span hidden>b</span>c<nav>d</nav>e<p style='display: none'>f</p><noscript>g</noscript>", ["ac", "e"]),
         ("no markup at all", ["no markup at all"]),
         ("<div><p>first<p>tied</div><div><p>later<p>tied</div>", ["first", "tied"]),
+        (f"<div><h1>T</h1><p>{ONE}<h2>Comments</h2><p>{TWO}</div>", ["T", ONE, "Comments", TWO]),
+        (f"<div><h2>Site</h2></div><div><p>{ONE}<p>{TWO}</div>", [ONE, TWO]),
+        (f"<article><h1>T</h1><p>{ONE}<h2>The end</h2></article>", ["T", ONE, "The end"]),
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_small_cases(html, blocks):
     assert extract(html) == "\n".join(blocks)
@@ -76,7 +92,7 @@ def test_huge_and_broken_pages_are_read_to_their_end_in_linear_time(unit):
     assert time.process_time() - started < 10
 
 
-TAGS = "div p h1 article section header form nav td table a body main br".split()
+TAGS = "div p h1 h2 li article section header form nav td table a body main br".split()
 PIECES = [f"<{form}>" for tag in TAGS for form in (tag, f"/{tag}", f"{tag} class=ad", f"{tag} class=post href=x")]
 
 
