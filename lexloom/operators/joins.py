@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ALWAYS_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, of which any share may have the same key, to `other`. Null keys equal each other.
@@ -16,15 +14,13 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     straight from a shuffle. A side that was just aggregated on the join keys doesn't: it is already
     partitioned, and the hot key silently lands in one task. Joining on a hash of the keys as well gives both
     sides a shuffle of their own, so the split always applies. Sorting on the hash is also quicker than on
-    URLs, which all begin alike. A side that proves small at run time is still broadcast. Unless the
-    session has chosen otherwise, Spark is told to split even where that costs the next step a shuffle.
+    URLs, which all begin alike. A side that proves small at run time is still broadcast. Where the
+    split would cost the next step a shuffle, Spark makes it only under `lexloom.session.TUNING`.
 
     `how` is 'inner', 'left', 'semi' or 'anti'; the keys of the result are those of `rows`.
     """
     if mistyped := set(keys).intersection(name for name, _ in set(rows.dtypes) ^ set(other.dtypes)):
         raise TypeError(f"Keys must be on both sides, with the same type, to hash alike: {sorted(mistyped)}")
-    if rows.sparkSession.conf.get(_ALWAYS_SPLIT, None) is None:
-        rows.sparkSession.conf.set(_ALWAYS_SPLIT, "true")
     hashed = F.xxhash64(*keys)
     right = other.withColumn("_other_hash", hashed).withColumnsRenamed({key: f"_other_{key}" for key in keys})
     equal = " AND ".join(["_hash = _other_hash", *(f"{key} <=> _other_{key}" for key in keys)])

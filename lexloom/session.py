@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -19,7 +20,16 @@ from lexloom.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The part of the settings that can be applied to a running session; see `tune`.
+TUNING = {
+    # A join's hot key is split even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A step's shuffle files go when it ends, so a job of many steps needs disk only for its largest.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 SETTINGS = {
+    **TUNING,
     "spark.sql.session.timeZone": "UTC",
     # Joins leave hot keys to adaptive execution; see lexloom.operators.joins.
     "spark.sql.adaptive.enabled": "true",
@@ -36,9 +46,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _shared_folder_lock = threading.Lock()
+# The folder of the innermost `scratch_scope`.
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,6 +57,14 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session that was made elsewhere the `TUNING` that it hasn't chosen itself. Call it as a job begins."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def send_with_tasks(*module_names: str) -> None:
     """Have tasks carry the code that they use from these modules, so executors don't need the package."""
     for name in module_names:
@@ -89,12 +107,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy can be read column by column, and plans see its true size instead of an estimate.
     Loops need that: an estimate is squared by every self-join, until planning takes longer than the work.
-    The shuffle files behind the copy are freed at once, so a job of many steps needs disk only for its largest.
+    The copy lasts until the end of the `scratch_scope` that it is made in, if there is one.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    with _freeing_shuffles(rows.sparkSession):
-        rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _copied(rows, _table_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that `materialize` makes in this block, also in its concurrent jobs, when the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        entered = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(entered)
+
+
+def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and free the tables that it made on the way."""
+    folder = _table_folder(spark)
+    with scratch_scope(spark):
+        return _copied(compute(), folder)
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -104,8 +137,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     """
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        # Wrapping per item gives each thread its own copy of the caller's job group and tags.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        # Wrapping per item gives each thread its own copy of the caller's job group, tags and scratch scope.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 
 
@@ -114,14 +147,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     return concurrently(spark, lambda step: step(), steps)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Otherwise shuffle files stay until a garbage collection happens to run. A session's own choice is respected."""
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+def _table_folder(spark: SparkSession) -> str:
+    return f"{_scope.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+
+
+def _copied(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -38,6 +38,18 @@ def create(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]]:
         stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a random name in `parent`. That folder, and nothing else, is removed after the block."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, own_location = _locate(spark, folder)
+    system.mkdirs(own_location)
+    try:
+        yield folder
+    finally:
+        system.delete(own_location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that doesn't exist yet. It appears with all of its text or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}" if text else path
