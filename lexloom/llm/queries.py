@@ -12,8 +12,12 @@ from lexloom.llm.embedding_dedup import link_embeddings
 from lexloom.llm.jaccard_join import group_similar
 from lexloom.llm.language_id import learn_profiles
 from lexloom.llm.main_text import main_text
+from lexloom.llm.manifest import Layout, Manifest
+from lexloom.llm.merkle_forest import proof_digest
 from lexloom.llm.quality_classifier import QualityClassifier, learn_classifier
-from lexloom.session import scratch_folder
+from lexloom.llm.source_divergence import audit_sources
+from lexloom.llm.token_files import TokenDataset
+from lexloom.session import only_result, scratch_folder, tune
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -29,6 +33,7 @@ MIN_COSINE = 0.93
 MIN_QUALITY = 0.3
 # The vocabulary's file in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
+MANIFEST_LAYOUT = Layout(fields=("doc_id", "source", "lang", "n_chars", "text"), row_id="doc_id", group="source")
 # Host, path and verdict.
 URL_RULES = [
     ("com", "/", url_filter.ALLOW),
@@ -125,6 +130,39 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return group_similar(read_table(spark, folder, "documents"))
 
 
+def verify_copy(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the documents' Merkle manifest, and say for each of them whether its proof holds for its row in `copy`."""
+    manifest = Manifest.write(documents, scratch_folder(tune(documents.sparkSession), "manifest"), MANIFEST_LAYOUT)
+    return manifest.verify(copy).select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        proof_digest("proof").alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' ids as bit-packed files, and list each one's place and checksum as read back from them."""
+    codec, documents = load_codec(), read_table(tune(spark), folder, "documents")
+    path = scratch_folder(spark, "tokens")
+    dataset = TokenDataset.write(documents, path, codec.encode_texts, len(codec.spellings), END_OF_DOCUMENT)
+    return dataset.read().selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def audit_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language and source: how far every other source is from it, and the ten terms that mark it most."""
+
+    def both_parts() -> DataFrame:
+        audit = audit_sources(read_table(tune(spark), folder, "documents"))
+        parts = audit.pairs.withColumn("part", F.lit("pair")).unionByName(audit.terms.withColumn("part", F.lit("term")))
+        return parts.select("lang", "source", "part", "item", "value", "rank")
+
+    return only_result(spark, both_parts)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of `<name>.parquet` in the folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")

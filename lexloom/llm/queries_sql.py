@@ -84,3 +84,41 @@ SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'a
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS (
+    SELECT row, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+),
+vocabulary AS (SELECT lang, term, count(*) AS count FROM uses GROUP BY ALL HAVING count(DISTINCT row) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, count(row) AS count
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (count + 2)::HUGEINT // sum(count + 2) OVER (PARTITION BY lang, source) AS p FROM counts
+),
+language_shares AS (
+    SELECT lang, term, 1 + 1000000000 * (count + 2)::HUGEINT // sum(count + 2) OVER (PARTITION BY lang) AS q
+    FROM vocabulary
+),
+parts AS (
+    SELECT one.lang, one.source, 'pair' AS part, other.source AS item,
+           coalesce(sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)), 0) AS value
+    FROM sources one JOIN sources other ON one.lang = other.lang AND one.source <> other.source
+    LEFT JOIN shares a ON a.lang = one.lang AND a.source = one.source
+    LEFT JOIN shares b ON b.lang = other.lang AND b.source = other.source AND b.term = a.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares JOIN language_shares USING (lang, term) WHERE count > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10
+"""

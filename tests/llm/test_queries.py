@@ -24,7 +24,9 @@ QUERIES = [
     queries.deduplicate_embeddings,
     queries.apply_quality_rules,
     queries.score_quality,
+    queries.audit_source_divergence,
     queries.pack_documents,
+    queries.write_token_files,
     queries.shard_documents,
     queries.identify_languages,
     queries.extract_main_texts,
@@ -57,8 +59,9 @@ def ids(texts):
         (queries.deduplicate_embeddings, queries_sql.EMBEDDING_DUPLICATES),
         (queries.group_near_duplicates, queries_sql.NEAR_DUPLICATE_GROUPS),
         (queries.filter_urls, queries_sql.URL_VERDICTS),
+        (queries.audit_source_divergence, queries_sql.SOURCE_DIVERGENCE),
     ],
-    ids=["embeddings", "near duplicates", "urls"],
+    ids=["embeddings", "near duplicates", "urls", "sources"],
 )
 def test_results_equal_their_sql(result_of, sample, query, sql):
     assert_same_rows(result_of(query), corpus_sql(sample, sql))
@@ -97,6 +100,13 @@ def test_token_digests_are_those_of_the_tokenizers_library(result_of, texts, ids
     assert sorted(tuple(row.values()) for row in result_of(queries.tokenize_documents)) == sorted(expected)
 
 
+def test_token_files_hold_the_ids_of_the_tokenizers_library_in_order(result_of, ids):
+    ended = {doc_id: np.array([*own, 0], "<u4") for doc_id, own in sorted(ids.items())}
+    starts = accumulate(map(len, ended.values()), initial=0)
+    expected = [(doc_id, start, len(own), crc32(own)) for (doc_id, own), start in zip(ended.items(), starts)]
+    assert sorted(tuple(row.values()) for row in result_of(queries.write_token_files)) == expected
+
+
 def test_packing_places_every_id_once_with_little_padding(result_of, ids):
     covered, sequences = Counter(), defaultdict(list)
     for piece in sorted(result_of(queries.pack_documents), key=lambda piece: piece["start"]):
