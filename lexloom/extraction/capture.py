@@ -1,6 +1,6 @@
 """Declaring which texts and attributes of a page become nested columns.
 
-Captures only copy what a page shows. Everything that gives those values meaning (labels, dates, links, ids,
+Captures only find and copy what a page shows. Everything that gives those values meaning (dates, links, ids,
 priorities) is done afterwards in Spark expressions.
 """
 
@@ -52,10 +52,25 @@ def first(css: str, capture: Capture, opening_with: str = "") -> Capture:
     return Capture(capture.data_type, read)
 
 
-def every(css: str, capture: Capture) -> Capture:
-    """The array of `capture` for all descendants that match, in page order."""
+def every(css: str, capture: Capture, where: Callable[[dom.Element], bool] | None = None) -> Capture:
+    """The array of `capture` for all descendants that match, and meet `where`, in page order."""
     find = dom.selector(css)
-    return Capture(ArrayType(capture.data_type), lambda scope: [capture.read(element) for element in find(scope)])
+    return Capture(ArrayType(capture.data_type), lambda scope: list(map(capture.read, filter(where, find(scope)))))
+
+
+def outermost(css: str, capture: Capture) -> Capture:
+    """As `every`, but without the matches inside other matches, so that no text is copied twice."""
+    find = dom.selector(css)
+
+    def read(scope: dom.Element) -> list[Any]:
+        values, covered = [], 0
+        for element in find(scope):
+            if element.number > covered:
+                values.append(capture.read(element))
+                covered = element.ends[0]
+        return values
+
+    return Capture(ArrayType(capture.data_type), read)
 
 
 def record(**captures: Capture) -> Capture:

@@ -6,9 +6,11 @@ unclosed formatting tags. Nothing recurses over the page or climbs past an eleme
 """
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from html import entities, unescape
+from operator import attrgetter
 from typing import Any
 
 # A comment, an element of raw text, a tag (slash, name, attributes, closing bracket) or a declaration.
@@ -52,6 +54,7 @@ _SIBLINGS = {
 # Marks among the pieces of text. A page can't contain them, as its NUL characters are dropped.
 EDGE, BREAK = "\0e", "\0b"
 _LINE_END = re.compile(r" ?(?:\0[eb] ?)+")
+_NUMBER = attrgetter("number")
 
 
 class Element:
@@ -66,7 +69,9 @@ class Element:
         self.parent = parent
         self.previous = parent and parent.last_child
         page.elements.append(self)
-        self.starts = self.ends = (len(page.elements), len(page.pieces), page.token_end)
+        page.by_tag[tag].append(self)
+        self.number = len(page.elements)
+        self.starts = self.ends = (self.number, len(page.pieces), page.token_end)
 
     def attribute(self, name: str) -> str | None:
         if self.attributes is None:
@@ -75,9 +80,18 @@ class Element:
         value = self.attributes.get(name)
         return _ENTITY.sub(_attribute_entity, value) if value and "&" in value else value
 
-    def text(self) -> str:
+    def span_in(self, elements: Sequence["Element"]) -> range:
+        """Which of some elements in page order are descendants of this one."""
+        first = bisect_right(elements, self.number, key=_NUMBER)
+        return range(first, bisect_right(elements, self.ends[0], first, key=_NUMBER))
+
+    def text(self, leaving_out: Sequence["Element"] = ()) -> str:
         """The trimmed text: a line feed for each `br` and between blocks, other white space as one space."""
-        text = " ".join("".join(self.page.pieces[self.starts[1] : self.ends[1]]).split())
+        pieces, start = [], self.starts[1]
+        for inner in leaving_out:
+            pieces += self.page.pieces[start : inner.starts[1]]
+            start = inner.ends[1]
+        text = " ".join("".join(pieces + self.page.pieces[start : self.ends[1]]).split())
         return _LINE_END.sub(_line_feeds, text).strip() if "\0" in text else text
 
     def markup(self) -> str:
@@ -90,6 +104,8 @@ class Page:
     def __init__(self, html: str):
         self.html = html = _OVERLONG_NUMBER.sub("&#0", html.replace("\0", ""))
         self.elements: list[Element] = []
+        self.by_tag: dict[str, list[Element]] = defaultdict(list)
+        self.matches: dict[str, list[Element]] = {}
         self.pieces: list[str] = []
         self.token_end = 0
         self.verdicts: dict[Callable, dict[Element, bool]] = defaultdict(dict)
@@ -178,8 +194,8 @@ def read_page(html: str, read: Callable[[Element], Any]) -> Any:
     page = Page(html)
     values = read(page.elements[0])
     # Without these cycles the page is freed at once, instead of keeping the garbage collector busy.
-    page.elements.clear()
-    page.verdicts.clear()
+    for index in (page.elements, page.by_tag, page.matches, page.verdicts):
+        index.clear()
     return values
 
 
@@ -187,13 +203,16 @@ def selector(css: str) -> Callable[[Element], Iterator[Element]]:
     """A function that gives an element's descendants matching `css`, in page order.
 
     Understood are tags, `#id`, `.class`, `:nth-child(n)`, `:nth-of-type(n)`, and the combinators ' ' and '>'.
+    A page is searched once, however many of its elements are asked.
     """
     tag, matches = _matcher(css.replace(">", " > ").split())
 
     def select(scope: Element) -> Iterator[Element]:
-        descendants = scope.page.elements[scope.starts[0] : scope.ends[0]]
-        tagged = [element for element in descendants if element.tag == tag] if tag else descendants
-        return iter(tagged) if css == tag else filter(matches, tagged)
+        page = scope.page
+        if (found := page.matches.get(css)) is None:
+            tagged = page.by_tag[tag] if tag else page.elements
+            found = page.matches[css] = tagged if css == tag else list(filter(matches, tagged))
+        return map(found.__getitem__, scope.span_in(found))
 
     return select
 
@@ -203,6 +222,7 @@ def _matcher(words: list[str]) -> tuple[str | None, Callable[[Element], bool]]:
         raise ValueError(f"Unsupported selector: {' '.join(words)!r}")
     tag, wanted_id, dotted, counting, wanted_place = step.groups()
     classes = set(dotted.split(".")[1:])
+    one_class = min(classes, default="")
     direct = words[-2:-1] == [">"]
     outer = _matcher(words[: -2 if direct else -1])[1] if len(words) > 1 else None
 
@@ -218,6 +238,7 @@ def _matcher(words: list[str]) -> tuple[str | None, Callable[[Element], bool]]:
             (tag and element.tag != tag)
             or ((wanted_id or classes) and not element.source)
             or (wanted_id and (wanted_id not in element.source or element.attribute("id") != wanted_id))
+            or (one_class not in element.source and "&" not in element.source)
             or (classes and not classes.issubset((element.attribute("class") or "").split()))
             or (counting and place(element) != int(wanted_place))
         ):

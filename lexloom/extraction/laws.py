@@ -6,53 +6,30 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexloom.extraction.capture import (
-    HREF,
-    LINK,
-    MARKUP,
-    TEXT,
-    attribute,
-    every,
-    first,
-    parse_pages_by_kind,
-    record,
-)
+from lexloom.extraction.capture import HREF, LINK, MARKUP, TEXT, every, first, outermost, parse_pages_by_kind, record
+from lexloom.extraction.dom import Element
+from lexloom.extraction.grid import after_labels, headed_lists
 from lexloom.functions.dates import day_first_as_iso
 from lexloom.functions.text import after_label, trim
 from lexloom.functions.urls import link_id, resolve_url, site_root
 from lexloom.model import ABSENT, LAW_DETAILS
 from lexloom.operators.unnest import unnest
+from lexloom.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 FULLTEXT = "law_fulltext"
 PROPERTIES = "law_properties"
 RELATED = "law_related"
 ID_PARAMETER = "itemid"
 
-# The parts of the portal's markup that hold data, by the name of the column that each is captured into.
-_PARTS = {
-    "tabs": every("div.header ul li a", record(text=TEXT, markup=MARKUP, href=HREF)),
-    "status_line": first("div.vbInfo ul li:nth-child(1)", TEXT),
-    "effect_line": first("div.vbInfo ul li:nth-child(2)", TEXT),
-    "code_line": first("div", TEXT, opening_with="Số:"),
-    "sheet": first(
-        "div.vbProperties table",
-        record(
-            title=first(".title", TEXT),
-            rows=every("tr", every("td", record(classes=attribute("class"), text=TEXT, item=first("li", TEXT)))),
-        ),
-    ),
-    "downloads": first("#divShowDialogDownload", every("ul.fileAttack a.show_hide", HREF)),
-    "relation_rows": first(
-        "div.vbLienQuan div.content table tbody",
-        every(
-            "tr",
-            record(
-                heading=first("td", TEXT),
-                cells=every("td", every("ul.listVB > li", first("div > p:nth-of-type(1)", LINK))),
-            ),
-        ),
-    ),
-}
+_DETAILS_TYPE = f"struct<{', '.join(f'{field}: string' for field in LAW_DETAILS)}>"
+# The columns of `read_tabs`, besides `doc_url`.
+TAB_VALUES_SCHEMA = (
+    "scope string, page_kind string, fetch_id bigint, has_tabs boolean, has_properties boolean, has_related boolean,"
+    f" details {_DETAILS_TYPE}, files array<struct<file_path: string, download_url: string, priority: int>>,"
+    " relations array<struct<relation_item_id: string, relation_type: string>>"
+)
 
 # The portal's wording. A label is read as the first phrase that it contains, and fills these fields from the
 # cells after it.
@@ -66,13 +43,37 @@ LABELS = {
 }
 _PROPERTIES_TAB, _PROPERTIES_ICON, _RELATED_TAB = "Thuộc tính", "properties", "VB liên quan"
 _CODE_LABEL = "Số: "
-_IS_LABEL = "contains(cell.classes, 'label')"
 
 # The script call behind a download link, and the file formats worth keeping; the lowest number is preferred.
 _DOWNLOAD_CALL = r"(?dU)downloadfile\('.*?',\s*'(.*?)'\)"
 FORMAT_PRIORITY = {"doc": 1, "docx": 1, "pdf": 2, "zip": 3, "rar": 4}
 
 
+def _is_label(cell: Element) -> bool:
+    return "label" in (cell.attribute("class") or "")
+
+
+_CELL = record(text=TEXT, item=first("li", TEXT))
+_SHEET = "div.vbProperties table"
+_STATED = after_labels(_is_label, {phrase: dict.fromkeys(fields, _CELL) for phrase, fields in LABELS.items()})
+
+# The parts of the portal's markup that hold data, by the name of the column that each is captured into.
+_PARTS = {
+    # A tab is the first anchor that contains a phrase, so never one inside another.
+    "tabs": outermost("div.header ul li a", record(text=TEXT, markup=MARKUP, href=HREF)),
+    "status_line": first("div.vbInfo ul li:nth-child(1)", TEXT),
+    "effect_line": first("div.vbInfo ul li:nth-child(2)", TEXT),
+    "code_line": first("div", TEXT, opening_with="Số:"),
+    "sheet": first(_SHEET, record(title=first(".title", TEXT), stated=_STATED)),
+    "labels": first(_SHEET, every("td", TEXT, where=_is_label)),
+    "downloads": first("#divShowDialogDownload", every("ul.fileAttack a.show_hide", HREF)),
+    "relation_rows": first(
+        "div.vbLienQuan div.content table tbody",
+        headed_lists(TEXT, every("ul.listVB > li", first("div > p:nth-of-type(1)", LINK))),
+    ),
+}
+
+
 def tab_links(pages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """For each fetched full text: whether it has a properties and a relations tab, and where they lead.
 
@@ -93,15 +94,13 @@ def tab_links(pages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 def properties(pages: DataFrame) -> DataFrame:
     """The ten descriptive fields from each fetched properties page that has its table."""
     sheets = _parse(pages, {PROPERTIES: ["sheet", "status_line"]}).where("sheet IS NOT NULL")
-    details = sheets.withColumn("stated", _stated_values()).withColumn("details", _sheet_details())
-    return details.select("fetch_id", "doc_url", "details.*")
+    return sheets.withColumn("details", _sheet_details()).select("fetch_id", "doc_url", "details.*")
 
 
 def property_labels(pages: DataFrame) -> DataFrame:
     """For each fetched properties page that has its table: the distinct `labels` that the table shows."""
-    sheets = _parse(pages, {PROPERTIES: ["sheet"]}, also=["region_code", "fetched_at"]).where("sheet IS NOT NULL")
-    labels = f"array_distinct(filter(flatten(sheet.rows), cell -> {_IS_LABEL}).text) AS labels"
-    return sheets.selectExpr("fetch_id", "region_code", "fetched_at", labels)
+    sheets = _parse(pages, {PROPERTIES: ["labels"]}, also=["region_code", "fetched_at"]).where("labels IS NOT NULL")
+    return sheets.selectExpr("fetch_id", "region_code", "fetched_at", "array_distinct(labels) AS labels")
 
 
 def fallback_details(pages: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def read_tabs(pages: DataFrame) -> DataFrame:
         also=["scope"],
     )
     identity = ["scope", "doc_url", "page_kind", "fetch_id"]
-    return parsed.withColumn("stated", _stated_values()).select(*identity, *_tab_values())
+    return parsed.select(*identity, *_tab_values())
 
 
 @cache
@@ -170,27 +169,11 @@ def _related_tab() -> Column:
     return F.expr(f"get(filter(tabs, tab -> contains(tab.text, '{_RELATED_TAB}')), 0)")
 
 
-def _stated_values() -> Column:
-    """Each (field, value) that a label of the properties table states, last first."""
-    fields = " ".join(
-        f"WHEN contains(cell.text, '{label}') THEN array({', '.join(map(repr, names))})"
-        for label, names in LABELS.items()
-    )
-    stated_by_cell = f"""IF({_IS_LABEL},
-        transform(CASE {fields} ELSE array() END, (field, n) -> struct(field AS field, get(row, i + 1 + n) AS value)),
-        array())"""
-    stated = f"flatten(transform(sheet.rows, row -> flatten(transform(row, (cell, i) -> {stated_by_cell}))))"
-    return F.expr(f"reverse(filter({stated}, pair -> pair.value IS NOT NULL))")
-
-
 def _sheet_details() -> Column:
-    def stated(field: str, part: str = "text") -> Column:
-        return F.expr(f"get(filter(stated, pair -> pair.field = '{field}'), 0).value.{part}")
-
-    values = {field: stated(field) for fields in LABELS.values() for field in fields}
+    values = {field: F.col(f"sheet.stated.{field}.text") for fields in LABELS.values() for field in fields}
     for field in ("issue_date", "effective_date"):
         values[field] = day_first_as_iso(values[field], otherwise=values[field])
-    values["coverage"] = F.coalesce(stated("coverage", "item"), values["coverage"])
+    values["coverage"] = F.coalesce("sheet.stated.coverage.item", values["coverage"])
     return _details(title="sheet.title", validity_status=after_label("status_line"), **values)
 
 
@@ -231,6 +214,6 @@ def _relations() -> Column:
                 link_id(target, ID_PARAMETER).alias("relation_item_id"), row["heading"].alias("relation_type")
             )
 
-        return F.transform(F.transform(F.get(row["cells"], 1), lambda href: resolve_url("url", href)), describe)
+        return F.transform(F.transform(row["items"], lambda href: resolve_url("url", href)), describe)
 
-    return F.flatten(F.transform(F.expr("filter(relation_rows, row -> size(row.cells) = 2)"), links_in))
+    return F.flatten(F.transform("relation_rows", links_in))

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexloom.extraction.capture import LINK, PRESENT, TEXT, every, first, parse_pages, record
+from lexloom.extraction.capture import LINK, PRESENT, TEXT, first, parse_pages
+from lexloom.extraction.grid import labelled_rows
 from lexloom.extraction.listings import DIRECTIVE_LISTING, ListingLayout
 from lexloom.functions.dates import day_first_date
 from lexloom.functions.urls import link_id, resolve_url
@@ -97,24 +98,19 @@ def read_documents(pages: DataFrame, portal: Portal = DIRECTIVE_PORTAL) -> DataF
 
     `problem` is 'no_details' if the page gives no record, 'no_id' if the record's URL holds no id, else null.
     """
-    rows = every("tr", record(cells=every("td", TEXT), href=LINK))
+    rows = labelled_rows([field.label for field in portal.fields.values()], value=TEXT, whole=LINK)
     sheets = {f"sheet_{number}": first(css, rows) for number, css in enumerate(portal.sheets)}
     parsed = parse_pages(pages.select("fetch_id", "url", "html"), marked=first(portal.marker, PRESENT), **sheets)
     keyed = parsed.select(
         "fetch_id",
         "url",
         link_id("url", portal.id_parameter).alias(portal.id_field),
-        F.when(F.col("marked"), F.filter(F.coalesce(*sheets), _has_value)).alias("sheet"),
+        F.when(F.col("marked"), F.coalesce(*sheets)).alias("sheet"),
     )
     problem = F.when(F.isnull("sheet"), "no_details").when(F.col(portal.id_field) == ABSENT, "no_id")
-    values = keyed.withColumns({"problem": problem, **{name: _value(field) for name, field in portal.fields.items()}})
-    return values.select("fetch_id", "problem", *portal.table.fields)
+    values = {name: _value(field, F.get("sheet", number)) for number, (name, field) in enumerate(portal.fields.items())}
+    return keyed.withColumns({"problem": problem, **values}).select("fetch_id", "problem", *portal.table.fields)
 
 
-def _has_value(row: Column) -> Column:
-    return F.array_size(row["cells"]) >= 2
-
-
-def _value(field: Labelled) -> Column:
-    row = F.try_element_at(F.filter("sheet", lambda candidate: candidate["cells"][0] == field.label), F.lit(-1))
-    return F.coalesce(field.read(row["cells"][1], row["href"]), F.lit(ABSENT))
+def _value(field: Labelled, row: Column) -> Column:
+    return F.coalesce(field.read(row["value"], row["whole"]), F.lit(ABSENT))
