@@ -127,20 +127,32 @@ def hourly_health(attempts: DataFrame) -> DataFrame:
     )
 
 
-def failure_streaks(attempts: DataFrame) -> DataFrame:
-    """For each URL that ever failed: its `failures` since its last success, when those began, and when to try again.
+def period_streaks(attempts: DataFrame, period_seconds: int) -> DataFrame:
+    """For each URL and `period`: whether a try `succeeded`, and the `failures` since, from `earliest` to `latest`.
 
-    Works on a stream, in update mode. Tasks reduce their own tries first, but a URL's distinct failures form one row.
+    Works on a stream, in update mode. A late success may fall anywhere, so a period's distinct failures are its state.
     """
-    target = ["scope", "url"]
-    tries = attempts.selectExpr(*target, "ok", "struct(attempted_at, attempt_id, attempt_no) AS moment")
-    histories = tries.groupBy(*target).agg(
+    tries = attempts.selectExpr("*", "struct(attempted_at, attempt_id, attempt_no) AS moment")
+    periods = tries.groupBy("scope", "url", period_start("attempted_at", period_seconds).alias("period")).agg(
         F.expr("max(IF(ok, moment, NULL)) AS last_success"), F.expr("collect_set(IF(ok, NULL, moment)) AS failed")
     )
     streak = F.expr("filter(failed, moment -> last_success IS NULL OR moment > last_success)")
-    ever_failed = histories.where("size(failed) > 0").withColumn("streak", streak)
-    streaks = ever_failed.selectExpr(
-        *target, "bigint(size(streak)) AS failures", "array_min(streak) AS earliest", "array_max(streak) AS latest"
+    return periods.withColumn("streak", streak).selectExpr(
+        *("scope", "url", "period"),
+        "last_success IS NOT NULL AS succeeded",
+        "size(streak) AS failures",
+        "array_min(streak) AS earliest",
+        "array_max(streak) AS latest",
+    )
+
+
+def failure_streaks(periods: DataFrame) -> DataFrame:
+    """From all `period_streaks` of some URLs: the `failures` since the last success, and when to try again."""
+    target = ["scope", "url"]
+    last_success = F.max(F.when(F.col("succeeded"), F.col("period"))).over(Window.partitionBy(*target))
+    since_then = periods.withColumn("since", last_success).where("since IS NULL OR period >= since")
+    streaks = since_then.groupBy(*target).agg(
+        F.sum("failures").alias("failures"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
     )
     wait = f"IF(latest.attempt_no = {MAX_TRIES - 1}, {LAST_WAIT_SECONDS}L, {WAIT_SECONDS}L) * 1000000"
     return streaks.withColumn("exhausted", F.col("latest.attempt_no") >= MAX_TRIES).selectExpr(

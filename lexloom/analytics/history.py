@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexloom.functions.dates import period_start
 from lexloom.functions.text import all_filled, fold, is_filled
 from lexloom.model import LAW_DETAILS, LAW_INFO
 from lexloom.operators.compaction import survivors
@@ -49,18 +50,29 @@ def versions(records: DataFrame) -> DataFrame:
     )
 
 
-def status_changes(records: DataFrame) -> DataFrame:
-    """Each law that has an id and has had several validity statuses, with the array of its `changes` between them.
+def period_statuses(records: DataFrame, period_seconds: int) -> DataFrame:
+    """For each law with an id and each `period`: its `turns`, the first sighting and those that change its status.
 
-    Statuses are folded. Works on a stream, in update mode; a law's distinct sightings form one row.
+    Statuses are folded. Works on a stream, in update mode, where a period's distinct sightings are its state.
     """
     sighting = F.struct(*_IN_TIME, fold("validity_status").alias("status"))
-    laws = records.where(all_filled("item_id", "validity_status")).groupBy(*_LAW)
-    timelines = laws.agg(F.sort_array(F.collect_set(sighting)).alias("seen"))
-    steps = """zip_with(seen, slice(seen, 2, size(seen)), (old, new) -> struct(
-        new.row_seq AS row_seq, new.collected_at AS changed_at, old.status AS old_status, new.status AS new_status))"""
-    changes = f"filter({steps}, step -> step.old_status <> step.new_status) AS changes"
-    return timelines.where("size(array_distinct(seen.status)) > 1").selectExpr(*_LAW, changes)
+    period = period_start("collected_at", period_seconds).alias("period")
+    periods = records.where(all_filled("item_id", "validity_status")).groupBy(*_LAW, period)
+    turns = "filter(seen, (sighting, n) -> NOT sighting.status <=> get(seen, n - 1).status) AS turns"
+    return periods.agg(F.sort_array(F.collect_set(sighting)).alias("seen")).selectExpr(*_LAW, "period", turns)
+
+
+def status_changes(periods: DataFrame) -> DataFrame:
+    """From all `period_statuses` of some laws: each sighting whose status differs from the one before."""
+    closing = F.expr("element_at(turns, -1).status")
+    before = F.lag(closing).over(Window.partitionBy(*_LAW).orderBy("period"))
+    # Only a law's closing statuses meet in one task; its turns stay spread by period.
+    openings = periods.select(*_LAW, "period", before.alias("before"))
+    changes = """transform(turns, (turn, n) -> struct(
+        turn.row_seq AS row_seq, turn.collected_at AS changed_at,
+        coalesce(get(turns, n - 1).status, before) AS old_status, turn.status AS new_status))"""
+    steps = periods.join(openings, [*_LAW, "period"]).selectExpr(*_LAW, f"inline_outer({changes})")
+    return steps.where("old_status <> new_status")
 
 
 def changes_since_full_run(records: DataFrame, runs: DataFrame) -> DataFrame:

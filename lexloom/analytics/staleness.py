@@ -1,10 +1,12 @@
 """Comparing the catalogue with what its documents' pages show now."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.extraction.assembly import assemble_laws, latest_tabs
-from lexloom.extraction.fetches import latest_fetches
+from lexloom.extraction.fetches import read_latest
 from lexloom.extraction.laws import FULLTEXT, PROPERTIES
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, read_documents
 from lexloom.functions.text import fold, is_filled
@@ -23,17 +25,19 @@ def stale_laws(pages: DataFrame, records: DataFrame) -> DataFrame:
 
 def stale_directives(pages: DataFrame, records: DataFrame) -> DataFrame:
     """`stale_fields` of the directives that compaction keeps."""
-    fresh = read_documents(latest_fetches(pages, ["url"])).where("problem IS DISTINCT FROM 'no_details'")
+    fresh = read_latest(pages, ["url"], read_documents).where("problem IS DISTINCT FROM 'no_details'")
     scoped = (rows.withColumn("scope", F.lit(DIRECTIVE)) for rows in (survivors(records, DIRECTIVE_INFO), fresh))
     return stale_fields(*scoped, list(DIRECTIVE_PORTAL.fields))
 
 
-def stale_fields(saved: DataFrame, fresh: DataFrame, fields: list[str]) -> DataFrame:
+def stale_fields(
+    saved: DataFrame, fresh: DataFrame, fields: Sequence[str], order: Sequence[str] = ("row_seq",)
+) -> DataFrame:
     """One row for each field that a fresh record fills otherwise than the last saved one of its scope and URL.
 
     Values compare folded, except links, in which case matters. A field that the page no longer shows isn't stale.
     """
-    last = keep_last(saved.select(*_DOCUMENT, "row_seq", F.struct(*fields).alias("saved")), _DOCUMENT)
+    last = keep_last(saved.select(*_DOCUMENT, *order, F.struct(*fields).alias("saved")), _DOCUMENT, order)
     pairs = last.join(fresh.select(*_DOCUMENT, "fetch_id", F.struct(*fields).alias("fresh")), _DOCUMENT)
     values = ", ".join(f"'{field}', saved.{field}, fresh.{field}" for field in fields)
     by_field = pairs.selectExpr(

@@ -8,13 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION, SCOPES, TABLES
+from lexloom.model import SCOPES, TABLES
 from lexloom.plans import archive, collection, runs, sizing
 from lexloom.plans.chunks import PAGES_PER_CHUNK
 from lexloom.plans.collectors import COLLECTORS
 from lexloom.plans.frontier import RECENT_PAGES
+from lexloom.plans.outcomes import Pace
 from lexloom.plans.publishing import Publication, manifest, publish
-from lexloom.plans.snapshots import rebuild_snapshots
+from lexloom.plans.snapshots import rebuild_snapshots, write_sorted_copies
 from lexloom.queries import archives, collecting, crawl_log, pages, predictions, records, relations, storing, streams
 from lexloom.session import create_session, scratch_folder
 from lexloom.sources.catalogue import Catalogue
@@ -25,6 +26,7 @@ from lexloom.sources.tables import SAVED_ROWS, Inputs
 from lexloom.sources.versioned import store
 from lexloom.streaming.arrivals import FILES_PER_BATCH, arriving
 from lexloom.streaming.crawl import FetchHealth, NewUrlQueue, RetryQueue
+from lexloom.streaming.job import StreamJob
 from lexloom.streaming.laws import LawAssembly, StatusChanges
 from lexloom.streaming.publishing import publish_streams
 from lexloom.streaming.snapshots import PortalSnapshot, TableSnapshot
@@ -40,14 +42,13 @@ QUERIES = {
 STREAMS = {
     "new-urls": (NewUrlQueue, "listing_pages"),
     "laws": (LawAssembly, "law_pages"),
-    "directives": (PortalSnapshot, "directive_pages"),
-    "law-snapshot": (partial(TableSnapshot, table=LAW_INFO), "law_records"),
-    "relation-snapshot": (partial(TableSnapshot, table=LAW_RELATION), "law_relations"),
-    "file-snapshot": (partial(TableSnapshot, table=LAW_FILE), "law_files"),
     "status-changes": (StatusChanges, "law_records"),
     "fetch-health": (FetchHealth, "fetch_attempts"),
     "retry-queue": (RetryQueue, "fetch_attempts"),
 }
+# For each input table that can be streamed into a catalogue, the job that does it.
+FEEDS = {name: partial(TableSnapshot, table=table) for table, name in SAVED_ROWS.items()}
+FEEDS["directive_pages"] = PortalSnapshot
 
 _TABLES = {table.name: table for table in TABLES}
 
@@ -58,11 +59,14 @@ _ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "archive": {"help": "folder with central_law/, local_law/ and directive/"},
     "job": {"choices": STREAMS},
+    "rows": {"choices": FEEDS, "help": "the input table whose rows arrive"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "folder": {"help": "a catalogue, an output or a stream's folder"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "--pages-per-chunk": {"type": int, "default": PAGES_PER_CHUNK},
-    "--saves": {"type": int, "default": collection.SAVES, "help": "how many times to save progress while extracting"},
+    "--files-per-step": {"type": int, "default": Pace.files_per_step, "help": "files to extract between two saves"},
+    "--min-steps": {"type": int, "default": Pace.min_steps, "help": "save at least so often, by scanning files again"},
+    "--sorted-copy": {"metavar": "PATH", "help": "also write each snapshot there as one plain, sorted Parquet table"},
     "--recent-pages": {"type": int, "default": RECENT_PAGES, "help": "how far to look into each listing"},
     "--single-file": {"action": "store_true", "help": "write each table as one CSV file, in one task"},
     "--table": {"choices": _TABLES, "default": "law_info"},
@@ -70,7 +74,8 @@ _ARGUMENTS = {
     "--by-name": {"action": "store_true", "help": "order files by name instead of by time of writing"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every INTERVAL, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
-    "--catalogue": {"help": "for new-urls, directives and the snapshots: the catalogue to start from"},
+    "--catalogue": {"help": "for new-urls: the catalogue whose URLs are known"},
+    "--forget-after": {"metavar": "INTERVAL", "help": "for new-urls: bound the state to a span such as '30 days'"},
     "--fold": {"action": "store_true", "help": "first gather the changes of past batches, to keep reading quick"},
     "--save": {"metavar": "PATH", "help": "store the whole result as Parquet"},
 }
@@ -101,6 +106,11 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_report(runs.update_catalogue(catalogue, crawl, options.output, recent_pages=options.recent_pages))
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Collect again the known documents whose pages have changed."""
+    print(*runs.refresh_scopes(Catalogue(spark, options.catalogue), Inputs(spark, options.tables)), sep="\n")
+
+
 def _collect_scope(spark: SparkSession, options: argparse.Namespace) -> None:
     """Collect one scope in full."""
     catalogue, crawl = Catalogue(spark, options.catalogue), Inputs(spark, options.tables)
@@ -120,7 +130,9 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild all snapshots from the saved rows."""
-    rebuild_snapshots(Catalogue(spark, options.catalogue))
+    rebuild_snapshots(catalogue := Catalogue(spark, options.catalogue))
+    for table in TABLES if options.sorted_copy else ():
+        write_sorted_copies(catalogue, table, options.sorted_copy)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -178,12 +190,23 @@ def _publish_archive(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     make_job, table = STREAMS[options.job]
-    job = make_job(spark, options.output)
+    if options.forget_after and make_job is not NewUrlQueue:
+        raise SystemExit("Only new-urls can forget: the other jobs count rows however late they are.")
+    job = make_job(spark, options.output, **({"forget_after": options.forget_after} if options.forget_after else {}))
     if options.catalogue:
         job.continue_from(Catalogue(spark, options.catalogue))
     if options.fold:
         job.fold()
-    job.start(arriving(spark, options.inbox, table, options.files_per_batch), options.every).awaitTermination()
+    _follow(job, table, options)
+
+
+def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the files that arrive in a folder into a catalogue, batch by batch."""
+    _follow(FEEDS[options.rows](Catalogue(spark, options.catalogue)), options.rows, options)
+
+
+def _follow(job: StreamJob, table: str, options: argparse.Namespace) -> None:
+    job.start(arriving(job.spark, options.inbox, table, options.files_per_batch), options.every).awaitTermination()
     _show(job.read(), limit=20)
 
 
@@ -200,13 +223,14 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
-    _build: "build tables catalogue output --pages-per-chunk --saves",
-    _extract: "extract tables catalogue --pages-per-chunk --saves",
+    _build: "build tables catalogue output --pages-per-chunk --files-per-step --min-steps",
+    _extract: "extract tables catalogue --pages-per-chunk --files-per-step --min-steps",
     _update: "update tables catalogue output --recent-pages",
-    _collect_scope: "collect-scope scope tables catalogue --pages-per-chunk --saves",
+    _refresh: "refresh tables catalogue",
+    _collect_scope: "collect-scope scope tables catalogue --pages-per-chunk --files-per-step --min-steps",
     _update_scope: "update-scope scope tables catalogue --recent-pages",
     _adopt: "adopt tables catalogue",
-    _compact: "compact catalogue",
+    _compact: "compact catalogue --sorted-copy",
     _publish: "publish catalogue output --single-file",
     _publish_streams: "publish-streams tables catalogue output --files-per-batch",
     _count: "count tables",
@@ -215,7 +239,8 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     _merge_archive: "merge-archive archive output --ignore --by-name --single-file",
     _migrate_archive: "migrate-archive archive catalogue --by-name",
     _publish_archive: "publish-archive archive catalogue output --single-file",
-    _stream: "stream job inbox output --every --files-per-batch --catalogue --fold",
+    _stream: "stream job inbox output --every --files-per-batch --catalogue --forget-after --fold",
+    _feed: "feed rows inbox catalogue --every --files-per-batch",
     _query: "query name tables --save",
     _superseded: "superseded folder",
 }
@@ -241,8 +266,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _chunking(options: argparse.Namespace) -> dict[str, int]:
-    return {"pages_per_chunk": options.pages_per_chunk, "saves": options.saves}
+def _chunking(options: argparse.Namespace) -> dict[str, int | Pace]:
+    return {"pages_per_chunk": options.pages_per_chunk, "pace": Pace(options.files_per_step, options.min_steps)}
 
 
 def _show_published(publications: Sequence[Publication]) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexloom.extraction.fetches import latest_fetches
+from lexloom.extraction.fetches import likely_latest, read_latest
 from lexloom.extraction.laws import FULLTEXT, ID_PARAMETER, PROPERTIES, RELATED, read_tabs, tab_links
 from lexloom.functions.urls import query_id, url_region
 from lexloom.model import ABSENT, LAW_INFO
@@ -22,8 +22,8 @@ ASSEMBLED_SCHEMA = (
 
 
 def latest_tabs(pages: DataFrame, kinds: Sequence[str] = (FULLTEXT, PROPERTIES, RELATED)) -> DataFrame:
-    """The latest fetch of each tab of these kinds, ready for parsing."""
-    return latest_fetches(pages.where(F.col("page_kind").isin(*kinds)), TAB)
+    """What `assemble_laws` needs to parse: the latest fetch of each tab of these kinds, and few others."""
+    return likely_latest(pages.where(F.col("page_kind").isin(*kinds)), TAB)
 
 
 def assemble_laws(pages: DataFrame) -> DataFrame:
@@ -36,17 +36,19 @@ def assemble_laws(pages: DataFrame) -> DataFrame:
     Pages are reduced to their values before the only shuffle. This also works on a stream, in update mode. Every
     page is parsed, so a batch job should pass only the `latest_tabs` that it needs.
     """
+    return join_tabs(read_tabs(pages))
+
+
+def join_tabs(values: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`assemble_laws` from what `read_tabs` found. The `keep` columns, which a law's tabs share, are passed on."""
     deciding, shown = ("fetch_id", "has_tabs", "has_properties"), ("details", "has_related", "files")
-    latest = (
-        read_tabs(pages)
-        .groupBy("doc_url", "scope")
-        .agg(
-            *(_latest(FULLTEXT, column, f"text_{column}") for column in (*deciding, *shown)),
-            *(_latest(PROPERTIES, column, f"sheet_{column}") for column in shown),
-            _latest(RELATED, "relations", "relations"),
-        )
+    latest = values.groupBy("doc_url", "scope", *keep).agg(
+        *(_latest(FULLTEXT, column, f"text_{column}") for column in (*deciding, *shown)),
+        *(_latest(PROPERTIES, column, f"sheet_{column}") for column in shown),
+        _latest(RELATED, "relations", "relations"),
     )
     chosen = latest.selectExpr(
+        *keep,
         "scope",
         "doc_url AS url",
         "text_fetch_id AS fetch_id",
@@ -58,6 +60,7 @@ def assemble_laws(pages: DataFrame) -> DataFrame:
         "relations",
     )
     return chosen.withColumn("best_priority", F.array_min("files.priority")).select(
+        *keep,
         "scope",
         "fetch_id",
         "problem",
@@ -88,7 +91,8 @@ def file_rows(laws: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def unfetched_tabs(pages: DataFrame) -> DataFrame:
     """`scope`, `doc_url`, `page_kind` and `url` of each tab that the latest full text links to and no fetch has."""
-    linked = tab_links(latest_tabs(pages, [FULLTEXT]), also=["scope"]).selectExpr(
+    texts = pages.where(F.col("page_kind") == FULLTEXT)
+    linked = read_latest(texts, ["doc_url", "scope"], lambda latest: tab_links(latest, also=["scope"])).selectExpr(
         "scope", "doc_url", f"stack(2, '{PROPERTIES}', properties_url, '{RELATED}', related_url) AS (page_kind, url)"
     )
     tab = ["scope", "doc_url", "page_kind"]

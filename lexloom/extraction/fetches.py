@@ -1,18 +1,21 @@
-"""Choosing fetches by their narrow columns, so that a page which won't count is never parsed."""
+"""Choosing fetches by their narrow columns, so that HTML is never shuffled and seldom parsed in vain."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexloom.sources.tables import spread
+from lexloom.operators.bloom import probably_among
+from lexloom.operators.dedup import keep_last
+from lexloom.sources.tables import on_all_cores
 
 
-def latest_ids(pages: DataFrame, page_key: Sequence[str]) -> DataFrame:
-    """Each distinct `page_key` with its highest `fetch_id`."""
-    return pages.groupBy(*page_key).agg(F.max("fetch_id").alias("fetch_id"))
+def likely_latest(pages: DataFrame, page_key: Sequence[str]) -> DataFrame:
+    """The fetch with the highest `fetch_id` of each `page_key`, and perhaps a few earlier ones, ready for parsing."""
+    latest = pages.groupBy(*page_key).agg(F.max("fetch_id").alias("fetch_id"))
+    return on_all_cores(pages).where(probably_among(latest, "fetch_id"))
 
 
-def latest_fetches(pages: DataFrame, page_key: Sequence[str]) -> DataFrame:
-    """The whole rows of those fetches, spread for parsing. One shuffle by `fetch_id` serves both purposes."""
-    return spread(pages.join(latest_ids(pages, page_key), "fetch_id", "semi"))
+def read_latest(pages: DataFrame, page_key: Sequence[str], read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The row that `read` makes of exactly the latest fetch of each page. It must pass on the key and `fetch_id`."""
+    return keep_last(read(likely_latest(pages, page_key)), page_key, ["fetch_id"])

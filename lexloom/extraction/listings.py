@@ -66,14 +66,16 @@ _TOTALS = ["scope", "region_code", "fetch_id", "total_docs", "total_pages"]
 
 
 def read_listings(
-    pages: DataFrame, layouts: Sequence[ListingLayout] = (HOME_PAGE, LAW_LISTING, DIRECTIVE_LISTING)
+    pages: DataFrame,
+    layouts: Sequence[ListingLayout] = (HOME_PAGE, LAW_LISTING, DIRECTIVE_LISTING),
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """One row of `LISTINGS_SCHEMA` per fetched page that has one of the layouts.
+    """One row of `LISTINGS_SCHEMA` per fetched page that has one of the layouts, and its columns named in `also`.
 
     `links` are absolute and in page order. The totals are null if the page's counter can't be read. The other
     functions here start from these small rows, so a job that needs several of them parses only once.
     """
-    identity = ["fetch_id", "scope", "region_code", "page_kind", "page_no"]
+    identity = ["fetch_id", "scope", "region_code", "page_kind", "page_no", *also]
     parsed = parse_pages_by_kind(
         pages.select(*identity, "url", "html"), {layout.page_kind: layout.captures() for layout in layouts}
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # A quote opens a field only as its first character. One that never closes takes the rest of the text.
 _FIELD = rf'(?:{_QUOTED}|"(?s:.*+))?+[^,\r\n]*+'
+OPEN_QUOTE = rf'^(?:{_FIELD},)*+(?!{_QUOTED})"'
 
 
 def csv_records(text: Column | str) -> Column:
@@ -21,7 +22,7 @@ def csv_records(text: Column | str) -> Column:
 
 def has_open_quote(record: Column | str) -> Column:
     """Whether a record ends inside a quoted field. Only the last record of a text can."""
-    return F.regexp_like(record, F.lit(rf'^(?:{_FIELD},)*+(?!{_QUOTED})"'))
+    return F.regexp_like(record, F.lit(OPEN_QUOTE))
 
 
 def csv_fields(record: Column | str) -> Column:

@@ -1,6 +1,7 @@
-"""Lookups in small tables of numbers that travel with the plan, so that they need neither a join nor Python."""
+"""Lookups in small tables that travel with the plan, so that they need neither a join nor Python."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,10 +12,21 @@ def number_array(numbers: Iterable[int]) -> Column:
     return F.array_remove(F.split(F.lit(",".join(map(str, numbers))), ","), "").cast("array<bigint>")
 
 
-def count_below(ascending: Sequence[int], value: Column) -> Column:
-    """How many of the `ascending` numbers are less than `value`, by binary search. None is less than null."""
-    numbers = number_array(ascending)
+def looked_up(numbers: Mapping[int, int], key: str) -> Column:
+    """The number for the column `key`. Keys count from 0 and leave few gaps."""
+    return F.get(number_array(numbers.get(index, 0) for index in range(max(numbers, default=0) + 1)), key)
+
+
+def count_below(ascending: Sequence, value: Column, element_type: str | None = None) -> Column:
+    """How many of the `ascending` values are less than `value`, by binary search. None is less than null.
+
+    They are integers, unless `element_type` names another Spark type that JSON can spell.
+    """
+    if element_type:
+        values = F.from_json(F.lit(json.dumps(ascending)), f"array<{element_type}>")
+    else:
+        values = number_array(ascending)
     steps = number_array(1 << bit for bit in reversed(range(len(ascending).bit_length()))).cast("array<int>")
     return F.aggregate(
-        steps, F.lit(0), lambda low, step: F.when(F.get(numbers, low + step - 1) < value, low + step).otherwise(low)
+        steps, F.lit(0), lambda low, step: F.when(F.get(values, low + step - 1) < value, low + step).otherwise(low)
     )

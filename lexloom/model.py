@@ -10,6 +10,10 @@ DIRECTIVE = "directive"
 LAW_SCOPES = (CENTRAL, LOCAL)
 SCOPES = (*LAW_SCOPES, DIRECTIVE)
 
+# Which of two saved rows is later: by run, by document within the run, and by place on the document's page.
+ARRIVAL = ("run_no", "row_seq", "pos")
+ARRIVAL_SCHEMA = "run_no int, row_seq bigint, pos int"
+
 # What extraction writes for a field that the page doesn't show.
 ABSENT = "-"
 
@@ -52,7 +56,7 @@ class Table:
         key: within a scope, the last row per key is kept.
         duplicates: a second step that merges rows with different keys.
         publication_key: between scopes, the last row per this key is kept. It must include `key`.
-        numbered: whether snapshots and exports begin with an `id` from 1 to N.
+        numbered: whether snapshots and exports begin with an `id` from 1 to N. Not together with `duplicates`.
         file_name: its name when it is exported as a single file.
     """
 
@@ -66,6 +70,10 @@ class Table:
     numbered: bool = False
     file_name: str = "table.csv"
 
+    def __post_init__(self) -> None:
+        if self.numbered and self.duplicates:
+            raise ValueError(f"{self.name} can be numbered or have a duplicate rule, but not both")
+
     @property
     def fields(self) -> list[str]:
         return list(self.headers)
@@ -74,9 +82,13 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field} string" for field in self.headers)
 
+    @property
+    def saved_schema(self) -> str:
+        return f"{self.schema}, {ARRIVAL_SCHEMA}"
+
     @property
     def number_column(self) -> str | None:
-        """The column that counts the rows of a snapshot from 1 to N, if there is one."""
+        """The column that counts the sorted rows of a snapshot from 1 to N, if there is one."""
         return "id" if self.numbered else "position" if self.duplicates else None
 
     @property

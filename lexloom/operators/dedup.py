@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.text import all_filled, fold, is_filled
 from lexloom.model import DuplicateRule
+from lexloom.operators.joins import skew_join
 
 
 def top_rows(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -57,3 +58,11 @@ def keep_most_complete(
     alone = F.when(F.isnull("match_key"), F.struct(*order))
     # The hash leads because Spark sorts much faster on a number than on an array of text.
     return keep_last(scored, [F.xxhash64("match_key"), "match_key", alone, *within], ["score", "len_hint", *order])
+
+
+def mark_most_complete(scored: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """All rows, with a column that says whether `keep_most_complete` would keep them. They are read twice."""
+    merit = F.struct("score", "len_hint", *order)
+    best = scored.where("match_key IS NOT NULL").groupBy(F.xxhash64("match_key"), "match_key").agg(F.max(merit))
+    judged = skew_join(scored, best.toDF("_group", "match_key", "_best").drop("_group"), ["match_key"], "left")
+    return judged.withColumn(name, F.isnull("_best") | (merit == F.col("_best"))).drop("_best")

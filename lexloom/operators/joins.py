@@ -28,6 +28,16 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_hash", "_other_hash", *(f"_other_{key}" for key in keys))
 
 
+def among(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys `other` has too. Either side may repeat a key at will."""
+    return skew_join(rows, other.select(*keys).distinct(), keys, "semi")
+
+
+def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys aren't in `other`, which has few rows per key."""
+    return skew_join(rows, other.select(*keys), keys, "anti")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, with columns matched by name and absent ones null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

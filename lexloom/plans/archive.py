@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexloom.model import SCOPES, TABLES, Table
+from lexloom.model import ARRIVAL, SCOPES, TABLES, Table
 from lexloom.operators.compaction import compact
 from lexloom.operators.dedup import keep_last
 from lexloom.operators.joins import union_all
-from lexloom.operators.ordering import number_rows
 from lexloom.plans.snapshots import merge_into_snapshot, record_failures
 from lexloom.session import concurrently, side_by_side
-from lexloom.sources.catalogue import ARRIVAL, Catalogue
+from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.csv_archive import FOLDER_TABLES, NOT_CHUNKS, SNAPSHOT_FILE, Archive, Contents, holds
 from lexloom.sources.csv_folders import snapshot_path
 from lexloom.sources.versioned import CsvTable, store, write_report
@@ -135,8 +134,7 @@ def take_over(archive: Archive, catalogue: Catalogue) -> list[Table]:
 
     def store_snapshot(scope: str, table: Table, rows: DataFrame) -> None:
         kept = keep_last(rows, table.publication_key, ARRIVAL) if is_keyed[table] else rows
-        numbered = number_rows(kept, ARRIVAL, table.number_column) if table.number_column else kept
-        catalogue.snapshot(scope, table).write(numbered)
+        catalogue.snapshot(scope, table).take_over(kept)
 
     _start(archive, catalogue, lambda scope, table: contents.table_rows(table, scope), store_snapshot)
     return [table if keyed else replace(table, publication_key=()) for table, keyed in is_keyed.items()]

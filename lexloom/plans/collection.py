@@ -4,80 +4,39 @@ Both take the same steps and differ only in the work list and in how the rows ar
 
     listing pages -> listings -> work list -> outcomes -> chunks or delta -> snapshots and ledger
 
-A run is identified by the pages that it reads, and stores the result of each step. Started again on the same
-pages, it continues after the last stored step, or does nothing if it had finished. Extraction, the longest step,
-is stored in several parts; see `lexloom.plans.outcomes`.
+After a stop, run either again; see `lexloom.plans.scope_run` and `lexloom.plans.outcomes`.
 """
 
-import logging
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.extraction.listings import LISTINGS_SCHEMA, document_links, read_listings
-from lexloom.functions.dates import minute_stamp
-from lexloom.model import Table
-from lexloom.operators.joins import union_all
-from lexloom.plans.chunks import DELTA_PREFIX, PAGES_PER_CHUNK, chunk_number
+from lexloom.plans.chunks import PAGES_PER_CHUNK, chunk_number
 from lexloom.plans.collectors import Collector
 from lexloom.plans.frontier import RECENT_PAGES, is_front_page, new_link_counts, update_frontier
-from lexloom.plans.outcomes import WORK_LIST_SCHEMA, Outcomes
-from lexloom.plans.snapshots import known_urls, merge_into_snapshot, record_failures
+from lexloom.plans.outcomes import Pace
+from lexloom.plans.scope_run import FULL, UPDATE, RunReport, ScopeRun, without_chunks
+from lexloom.plans.snapshots import known_urls
 from lexloom.session import side_by_side
-from lexloom.sources.catalogue import Catalogue, Run
-from lexloom.sources.tables import Inputs, spread
+from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.damage import READ_ERRORS, shows_damage
+from lexloom.sources.tables import Inputs, on_all_cores
 from lexloom.sources.versioned import VersionedTable, write_report
 
-log = logging.getLogger(__name__)
-
-FULL = "full"
-UPDATE = "update"
-
-# How many times a full run saves its progress while it extracts.
-SAVES = 4
-
-_Step = Callable[[], DataFrame]
-
-
-@dataclass(frozen=True)
-class RunReport:
-    """How many URLs a run attempted, and how many of them gave a record."""
-
-    scope: str
-    run: Run
-    attempted: int
-    collected: int
-
-    @property
-    def success_pct(self) -> float | None:
-        return 100 * self.collected / self.attempted if self.attempted else None
-
-    def __str__(self) -> str:
-        share = "" if self.success_pct is None else f" ({self.success_pct:.1f}%)"
-        name = f"{self.scope} {self.run.kind} run {self.run.number}"
-        return f"{name}: collected {self.collected} of {self.attempted} URLs{share}"
-
-
-class _Plan(NamedTuple):
-    """The URLs that a run attempts, in `WORK_LIST_SCHEMA`, and reports on how they were chosen."""
-
-    work_list: DataFrame
-    reports: dict[str, _Step]
-
 
 def collect(
     catalogue: Catalogue,
     crawl: Inputs,
     collector: Collector,
     pages_per_chunk: int = PAGES_PER_CHUNK,
-    saves: int = SAVES,
+    pace: Pace = Pace(),
 ) -> RunReport:
     """`extract` whatever isn't saved yet, and merge it all into the scope's snapshots and ledger."""
-    return _finish(catalogue, extract(catalogue, crawl, collector, pages_per_chunk, saves))
+    job = extract(catalogue, crawl, collector, pages_per_chunk, pace)
+    job.restore_snapshots()
+    return job.finish()
 
 
 def extract(
@@ -85,20 +44,21 @@ def extract(
     crawl: Inputs,
     collector: Collector,
     pages_per_chunk: int = PAGES_PER_CHUNK,
-    saves: int = SAVES,
-) -> Outcomes:
-    """Extract every document on the pages that the scope's listings announce, in `saves` parts of whole chunks.
+    pace: Pace = Pace(),
+) -> ScopeRun:
+    """Extract every document on the pages that the scope's listings announce, saving chunks as they are finished.
 
     Provinces without a readable count are left out and named in the run's report `skipped_listings`.
     """
-
-    def every_listed_url(parse_listings: _Step) -> _Plan:
-        listings, part = parse_listings(), F.pmod(F.hash("region_code", "chunk_no"), F.lit(saves))
-        work_list = listed_urls(listings, collector, pages_per_chunk).withColumn("part", part)
-        skipped = collector.skipped_listings(listings)
-        return _Plan(work_list, {} if skipped is None else {"skipped_listings": lambda: skipped})
-
-    return _extracted(catalogue, crawl, collector, FULL, F.lit(True), every_listed_url)
+    job, listing_pages, pages = _open(catalogue, crawl, collector, FULL, F.lit(True))
+    if not job.outcomes.is_complete():
+        listings = _stored_listings(job, listing_pages)
+        steps = [partial(job.outcomes.attempt, partial(listed_urls, listings, collector, pages_per_chunk), pages, pace)]
+        if (skipped := collector.skipped_listings(listings)) is not None:
+            steps.append(partial(write_report, skipped, job.run.report_path("skipped_listings")))
+        side_by_side(catalogue.spark, *steps)
+        job.outcomes.mark_complete()
+    return job
 
 
 def listed_urls(listings: DataFrame, collector: Collector, pages_per_chunk: int = PAGES_PER_CHUNK) -> DataFrame:
@@ -110,107 +70,52 @@ def listed_urls(listings: DataFrame, collector: Collector, pages_per_chunk: int
 
 def own_listings(listing_pages: DataFrame, collector: Collector) -> DataFrame:
     """What the listing pages that concern a collector say."""
-    own = listing_pages.where(collector.owns_listing()).withColumn("scope", F.lit(collector.scope))
-    return read_listings(spread(own), collector.layouts)
+    own = on_all_cores(listing_pages.where(collector.owns_listing()))
+    return read_listings(own.withColumn("scope", F.lit(collector.scope)), collector.layouts)
 
 
 def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pages: int = RECENT_PAGES) -> RunReport:
     """Collect the documents that are newly listed or failed before. Known documents aren't refreshed.
 
-    The run's report `new_urls` counts the new links of each listing.
+    The run's report `new_urls` counts the new links of each listing. A damaged snapshot is reported and rebuilt from
+    the saved rows. If it is that of the records, no URL is trusted to be known, and all listed ones are collected.
     """
-
-    def new_and_failed_urls(parse_listings: _Step) -> _Plan:
-        find_known = partial(known_urls, catalogue, collector.scope, collector.tables[0])
-        listings, known = side_by_side(catalogue.spark, parse_listings, find_known)
-        ledger = catalogue.failed_urls(collector.scope).withColumn("scope", F.lit(collector.scope))
-        frontier = update_frontier(listings, known, ledger, recent_pages)
-        work_list = frontier.selectExpr("url", "string(NULL) AS region_code", "int(NULL) AS chunk_no", "0 AS part")
-        return _Plan(work_list, {"new_urls": partial(new_link_counts, listings, known, recent_pages)})
-
-    front_pages = is_front_page(recent_pages)
-    return _finish(catalogue, _extracted(catalogue, crawl, collector, UPDATE, front_pages, new_and_failed_urls))
+    job, listing_pages, pages = _open(catalogue, crawl, collector, UPDATE, is_front_page(recent_pages))
+    listings, _ = side_by_side(catalogue.spark, partial(_stored_listings, job, listing_pages), job.restore_snapshots)
+    if not job.outcomes.is_complete():
+        try:
+            _attempt_frontier(job, listings, pages, recent_pages)
+        except READ_ERRORS as error:
+            if not shows_damage(error):
+                raise
+            # Bytes that decay on the disk leave a file's time unchanged, so the quick check has missed them.
+            job.restore_snapshots(thorough=True)
+            _attempt_frontier(job, listings, pages, recent_pages)
+        job.outcomes.mark_complete()
+    return job.finish()
+
+
+def _attempt_frontier(job: ScopeRun, listings: DataFrame, pages: DataFrame, recent_pages: int) -> None:
+    catalogue, scope, records = job.catalogue, job.collector.scope, job.collector.tables[0]
+    known = known_urls(catalogue, scope, records).where(F.lit(records.name not in job.run.damaged_tables()))
+    ledger = catalogue.failed_urls(scope).withColumn("scope", F.lit(scope))
+    work_list = without_chunks(update_frontier(listings, known, ledger, recent_pages))
+    side_by_side(
+        catalogue.spark,
+        partial(job.outcomes.attempt, lambda: work_list, pages),
+        partial(write_report, new_link_counts(listings, known, recent_pages), job.run.report_path("new_urls")),
+    )
+
+
+def _open(
+    catalogue: Catalogue, crawl: Inputs, collector: Collector, kind: str, reads_listing: Column
+) -> tuple[ScopeRun, DataFrame, DataFrame]:
+    """The run, its listing pages and its documents' pages."""
+    listing_pages = crawl.read("listing_pages").where(collector.owns_listing() & reads_listing)
+    pages = collector.own_pages(crawl)
+    return ScopeRun.open(catalogue, collector, kind, listing_pages, pages), listing_pages, pages
 
 
-def _extracted(
-    catalogue: Catalogue,
-    crawl: Inputs,
-    collector: Collector,
-    kind: str,
-    reads_listing: Column,
-    make_plan: Callable[[_Step], _Plan],
-) -> Outcomes:
-    """Start or resume the run on these pages, and store its listings, work list, reports and outcomes."""
-    listing_pages = crawl.read("listing_pages").where(collector.owns_listing() & reads_listing)
-    pages = crawl.read(collector.pages_table).where(collector.owns_page())
-    run = catalogue.open_run(collector.scope, kind, *_identify([listing_pages, pages]))
-
-    # An earlier run that was stopped after extraction needs no pages to be finished.
-    for stopped in (Outcomes(other, collector) for other in catalogue.runs(collector.scope) if other != run):
-        if not stopped.run.is_merged() and stopped.is_complete():
-            _merge(catalogue, stopped)
-
-    outcomes = Outcomes(run, collector)
-    if not outcomes.is_complete():
-        listings = VersionedTable(run.spark, f"{run.path}/listings", LISTINGS_SCHEMA)
-        plan = make_plan(partial(_once, listings, partial(own_listings, listing_pages, collector)))
-        work_list = VersionedTable(run.spark, f"{run.path}/work_list", WORK_LIST_SCHEMA, filed_by="part")
-        urls = _once(work_list, lambda: plan.work_list)
-        reports = [partial(_report, compute, run.report_path(name)) for name, compute in plan.reports.items()]
-        side_by_side(run.spark, partial(outcomes.attempt, urls, map(int, work_list.partitions()), pages), *reports)
-        outcomes.mark_complete()
-    return outcomes
-
-
-def _finish(catalogue: Catalogue, outcomes: Outcomes) -> RunReport:
-    if not outcomes.run.is_merged():
-        _merge(catalogue, outcomes)
-    tally = outcomes.read().selectExpr("count(*)", "count_if(problem IS NULL)").first()
-    report = RunReport(outcomes.collector.scope, outcomes.run, *tally)
-    log.info("%s", report)
-    return report
-
-
-def _identify(page_tables: list[DataFrame]) -> tuple[str, str]:
-    """The minute of the latest fetch, and a fingerprint that changes whenever the set of fetches does."""
-    fetches = union_all(pages.select("fetch_id", "fetched_at", "url") for pages in page_tables)
-    digest = F.expr("hex(bit_xor(xxhash64(fetch_id, fetched_at, url)))")
-    stamp, fingerprint = fetches.agg(minute_stamp(F.max("fetched_at")), digest).first()
-    return stamp or "0", fingerprint or "0"
-
-
-def _once(stored: VersionedTable, compute: _Step) -> DataFrame:
-    if not stored.exists():
-        stored.write(compute())
-    return stored.read()
-
-
-def _report(compute: _Step, path: str) -> None:
-    write_report(compute(), path)
-
-
-def _merge(catalogue: Catalogue, outcomes: Outcomes) -> None:
-    """Save a run's rows and apply them. Every step follows from the stored outcomes and can be repeated."""
-    run, collector, attempted = outcomes.run, outcomes.collector, outcomes.read()
-    collected = attempted.where("problem IS NULL").selectExpr("*", f"{run.number} AS run_no", "fetch_id AS row_seq")
-
-    def save_and_merge(table: Table) -> None:
-        _save(run, table, collector.rows(collected, table, keep=["run_no", "row_seq", "chunk_no"]))
-        saved = run.rows(table)
-        if not (catalogue.snapshot(collector.scope, table).exists() and saved.isEmpty()):
-            merge_into_snapshot(catalogue, collector.scope, table, saved)
-
-    def update_ledger() -> None:
-        mode = collector.full_run_ledger if run.kind == FULL else "replace"
-        record_failures(catalogue, collector.scope, attempted.where("problem IS NOT NULL"), mode)
-
-    side_by_side(catalogue.spark, update_ledger, *(partial(save_and_merge, table) for table in collector.tables))
-    run.mark_merged()
-
-
-def _save(run: Run, table: Table, rows: DataFrame) -> None:
-    if run.kind == FULL:
-        # A chunk holds the same pages of all the scope's listings; one per province would be a few kilobytes.
-        run.save(table, rows.hint("rebalance", "chunk_no"), "chunk_no")
-    else:
-        run.save(table, rows.drop("chunk_no").withColumn("delta_name", F.lit(DELTA_PREFIX + run.stamp)), "delta_name")
+def _stored_listings(job: ScopeRun, listing_pages: DataFrame) -> DataFrame:
+    stored = VersionedTable(job.run.spark, f"{job.run.path}/listings", LISTINGS_SCHEMA)
+    return stored.computed_once(partial(own_listings, listing_pages, job.collector))

@@ -1,17 +1,19 @@
 """What the collection jobs need to know about each source of documents."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.extraction import assembly
-from lexloom.extraction.laws import FULLTEXT
+from lexloom.extraction.laws import FULLTEXT, TAB_VALUES_SCHEMA, read_tabs
 from lexloom.extraction.listings import HOME_PAGE, LAW_LISTING, ListingLayout, law_totals, portal_total, province_sizes
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, Portal, read_documents
-from lexloom.model import CENTRAL, LAW_FILE, LAW_RELATION, LAW_SCOPES, LAW_TABLES, LOCAL, Table
+from lexloom.model import CENTRAL, LAW_DETAILS, LAW_FILE, LAW_RELATION, LAW_SCOPES, LAW_TABLES, LOCAL, Table
 from lexloom.operators.joins import skew_join
 from lexloom.plans.frontier import LedgerMode, of_named_provinces
+from lexloom.sources.tables import Inputs
 
 
 class Collector(ABC):
@@ -23,7 +25,9 @@ class Collector(ABC):
         layouts: the kinds of listing page that lead to them.
         pages_table: the input table of their pages.
         page_key: the columns of that table that all fetches of a page share; the first is the URL as it was listed.
+        values_schema: the columns of `read_pages`.
         schema: the columns of `documents`.
+        details: the fields of a record that come from its pages rather than from its URL.
         full_run_ledger: how a full run changes the ledger. An update always replaces it.
     """
 
@@ -32,7 +36,9 @@ class Collector(ABC):
     layouts: tuple[ListingLayout, ...]
     pages_table: str
     page_key: tuple[str, ...]
+    values_schema: str
     schema: str
+    details: Sequence[str]
     full_run_ledger: LedgerMode
 
     @abstractmethod
@@ -44,16 +50,23 @@ class Collector(ABC):
         """The fetches that a full run takes its links from."""
 
     @abstractmethod
-    def documents(self, pages: DataFrame) -> DataFrame:
-        """From one fetch per page: each `url` with its `fetch_id`, and the `problem` if it can't be catalogued."""
+    def read_pages(self, pages: DataFrame) -> DataFrame:
+        """What each fetch says, with its `fetch_id` and the listed `url`. Nothing is shuffled."""
+
+    @abstractmethod
+    def documents(self, values: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """From what one fetch per page says: each `url` with its document, or the `problem` that keeps it out.
+
+        The `keep` columns are the same for all pages of a document, and are passed on.
+        """
 
     def decides(self) -> Column:
         """Which pages alone decide whether a document has a `problem`."""
         return F.lit(True)
 
-    def owns_page(self) -> Column:
-        """Which rows of `pages_table` concern this collector."""
-        return F.lit(True)
+    def own_pages(self, crawl: Inputs) -> DataFrame:
+        """The rows of `pages_table` that concern this collector."""
+        return crawl.read(self.pages_table)
 
     def rows(self, documents: DataFrame, table: Table, keep: list[str]) -> DataFrame:
         """The rows that `documents` add to `table`, with the `keep` columns and their `pos` in the document."""
@@ -71,7 +84,9 @@ class LawCollector(Collector):
     layouts = (HOME_PAGE, LAW_LISTING)
     pages_table = "law_pages"
     page_key = assembly.TAB
+    values_schema = f"url string, {TAB_VALUES_SCHEMA}"
     schema = assembly.ASSEMBLED_SCHEMA
+    details = LAW_DETAILS
     full_run_ledger = "accumulate"
 
     def __init__(self, scope: str):
@@ -88,16 +103,19 @@ class LawCollector(Collector):
         walked = of_named_provinces(sizes, listings) if self.scope == LOCAL else sizes
         return skew_join(listings, walked, ["scope", "region_code"]).where("page_no BETWEEN 1 AND last_page")
 
-    def owns_page(self) -> Column:
-        return F.col("scope") == self.scope
+    def own_pages(self, crawl: Inputs) -> DataFrame:
+        return super().own_pages(crawl).where(F.col("scope") == self.scope)
 
     def decides(self) -> Column:
         return F.col("page_kind") == FULLTEXT
 
-    def documents(self, pages: DataFrame) -> DataFrame:
+    def read_pages(self, pages: DataFrame) -> DataFrame:
+        return read_tabs(pages).withColumnRenamed("doc_url", "url")
+
+    def documents(self, values: DataFrame, keep: Sequence[str]) -> DataFrame:
         # Records without an id would all share one key and replace each other.
         problem = F.expr("coalesce(problem, IF(item_id = '', 'no_id', NULL))")
-        return assembly.assemble_laws(pages).withColumn("problem", problem)
+        return assembly.join_tabs(values.withColumnRenamed("url", "doc_url"), keep).withColumn("problem", problem)
 
     def rows(self, documents: DataFrame, table: Table, keep: list[str]) -> DataFrame:
         if table is LAW_RELATION:
@@ -124,7 +142,8 @@ class PortalCollector(Collector):
         self.tables = (portal.table,)
         self.layouts = (portal.listing,)
         self.pages_table = portal.detail_pages
-        self.schema = f"fetch_id bigint, problem string, {portal.table.schema}"
+        self.values_schema = self.schema = f"fetch_id bigint, problem string, {portal.table.schema}"
+        self.details = list(portal.fields)
 
     def owns_listing(self) -> Column:
         return F.col("page_kind") == self.portal.listing.page_kind
@@ -133,9 +152,12 @@ class PortalCollector(Collector):
         last_page = portal_total(listings).agg(F.max("total_pages")).scalar()
         return listings.where(F.col("page_no").between(1, last_page)).withColumn("region_code", F.expr("string(NULL)"))
 
-    def documents(self, pages: DataFrame) -> DataFrame:
+    def read_pages(self, pages: DataFrame) -> DataFrame:
         return read_documents(pages, self.portal)
 
+    def documents(self, values: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return values.select(*keep, "fetch_id", "problem", *self.portal.table.fields)
+
 
 # The built-in collectors, by scope.
 COLLECTORS: dict[str, Collector] = {

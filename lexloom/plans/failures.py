@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexloom.plans.collection import listed_urls, own_listings
 from lexloom.plans.collectors import Collector
-from lexloom.plans.outcomes import outcomes_of, wanted_pages
+from lexloom.plans.outcomes import outcomes_of, read_wanted, wanted_fetches
 from lexloom.session import materialize
 from lexloom.sources.tables import Inputs
 
@@ -21,8 +21,8 @@ _REASONS = {
 def explain(crawl: Inputs, collector: Collector) -> DataFrame:
     """Each listed `url` that gives no record, with its `scope`, the `reason` and the deciding page's `fetch_id`."""
     listings = materialize(own_listings(crawl.read("listing_pages"), collector))
-    urls = materialize(listed_urls(listings, collector).selectExpr("url", "0 AS part"))
-    deciding = crawl.read(collector.pages_table).where(collector.owns_page() & collector.decides())
-    failed = outcomes_of(urls, wanted_pages(urls, deciding, collector), collector).where("problem IS NOT NULL")
+    deciding = collector.own_pages(crawl).where(collector.decides())
+    wanted = materialize(wanted_fetches(listed_urls(listings, collector), deciding, collector))
+    failed = outcomes_of(read_wanted(wanted, deciding, collector), collector).where("problem IS NOT NULL")
     described = failed.withColumn("scope", F.lit(collector.scope)).replace(_REASONS, subset=["problem"])
     return described.selectExpr("scope", "url", "problem AS reason", "fetch_id")

@@ -1,52 +1,86 @@
-"""Attempting the URLs of a work list, part by part, and keeping what became of each."""
+"""Attempting the URLs of a work list step by step, and keeping what became of each.
 
-from collections.abc import Iterable
+    <folder>/plan/step=<n>/       the fetches to parse in each step, and the URLs that have none
+    <folder>/values/<n>/part=<m>/ what the pages of step n say, by the step m that finishes their chunk
+    <folder>/outcomes/<m>/        the documents of the chunks that step m finished
+
+A step scans one group of the crawl's files, parses the wanted pages where they are read, and saves their values. HTML
+is neither shuffled nor copied, and a stop loses only the step that was running.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.extraction.fetches import latest_ids
+from lexloom.functions.lookup import count_below
+from lexloom.operators.bloom import probably_among
+from lexloom.operators.dedup import keep_last
+from lexloom.operators.joins import skew_join, union_all
 from lexloom.plans.collectors import Collector
-from lexloom.session import materialize, scratch_folder
+from lexloom.session import side_by_side
 from lexloom.sources import files
-from lexloom.sources.catalogue import Run
-from lexloom.sources.tables import empty_table, spread
-from lexloom.sources.versioned import COMPLETE, VersionedTable, write_partitions
+from lexloom.sources.tables import empty_table, on_all_cores
+from lexloom.sources.versioned import COMPLETE, VersionedTable
 
-# An update has no chunks. All URLs of a chunk are in the same part.
-WORK_LIST_SCHEMA = "url string, region_code string, chunk_no int, part int"
+# A work list has each `url` once, with these columns. They are null in runs that have no chunks.
+CHUNK = ("region_code", "chunk_no")
+
+_PLAN_SCHEMA = "url string, region_code string, chunk_no int, fetch_id bigint, file_name string, part int, step int"
 
 
 @dataclass(frozen=True)
-class Outcomes:
-    """Each URL that a run attempted, with its chunk and its document or the `problem` that kept it out.
+class Pace:
+    """How often extraction saves its progress.
 
-    Every part is a table of its own, which is saved whole or not at all.
+    Attributes:
+        files_per_step: the files of pages that a step scans. They should be enough to keep the cluster busy.
+        min_steps: with fewer groups of files than this, each is scanned several times, for a share of the chunks.
     """
 
-    run: Run
+    files_per_step: int = 4000
+    min_steps: int = 1
+
+
+@dataclass(frozen=True)
+class Outcomes:
+    """Each URL that was attempted, with its chunk and its document or the `problem` that kept it out."""
+
+    spark: SparkSession
+    folder: str
     collector: Collector
 
-    def attempt(self, work_list: DataFrame, parts: Iterable[int], pages: DataFrame) -> None:
-        """Extract and save, one after another, those `parts` of `work_list` that aren't saved yet."""
-        pending = [part for part in parts if not self._part(part).exists()]
-        wanted = wanted_pages(work_list.where(F.col("part").isin(pending)), pages, self.collector)
-        if len(pending) > 1:
-            wanted = _filed_by_part(wanted)
-        for part in pending:
-            urls, own_pages = (rows.where(F.col("part") == part).drop("part") for rows in (work_list, wanted))
-            self._part(part).write(outcomes_of(urls, own_pages, self.collector))
+    def attempt(self, work_list: Callable[[], DataFrame], pages: DataFrame, pace: Pace = Pace()) -> None:
+        """Take the steps that aren't saved yet. The work list and the pace count only when the plan is first made."""
+        plan = VersionedTable(self.spark, f"{self.folder}/plan", _PLAN_SCHEMA, filed_by="step")
+        planned = plan.computed_once(lambda: _in_steps(wanted_fetches(work_list(), pages, self.collector), pages, pace))
+        waiting = defaultdict(list)
+        for step in sorted(map(int, plan.partitions())):
+            values = VersionedTable(self.spark, f"{self.folder}/values/{step}", self._values_schema, filed_by="part")
+            if not values.exists():
+                values.write(read_wanted(planned.where(F.col("step") == step).drop("step"), pages, self.collector))
+            for part in values.partitions():
+                waiting[int(part)].append(f"{values.location()}/part={part}")
+            if (finished := waiting.pop(step, None)) and not self._part(step).exists():
+                self.save(outcomes_of(self.spark.read.schema(values.schema).parquet(*finished), self.collector), step)
+
+    def save(self, outcomes: DataFrame, part: int = 0) -> None:
+        """Save a part, whole or not at all."""
+        self._part(part).write(outcomes)
 
     def is_complete(self) -> bool:
-        return files.exists(self.run.spark, f"{self._path}/{COMPLETE}")
+        return files.exists(self.spark, f"{self._path}/{COMPLETE}")
 
     def mark_complete(self) -> None:
-        files.write_text(self.run.spark, f"{self._path}/{COMPLETE}")
+        files.write_text(self.spark, f"{self._path}/{COMPLETE}")
 
     def read(self) -> DataFrame:
         """The rows of the parts that are saved so far."""
-        spark = self.run.spark
+        spark = self.spark
         parts = (self._part(int(name)) for name in files.list_names(spark, self._path) if name.isdigit())
         folders = [folder for part in parts if (folder := part.location())]
         return spark.read.schema(self._schema).parquet(*folders) if folders else empty_table(spark, self._schema)
@@ -55,7 +89,7 @@ class Outcomes:
         """For each saved chunk: its URLs, the records, relations and files that they gave, and the failures."""
         saved = self.read().withColumn("scope", F.lit(self.collector.scope))
         sizes = {name: f"size({name}s)" if f"{name}s" in saved.columns else "0" for name in ("relation", "file")}
-        return saved.groupBy("scope", "region_code", "chunk_no").agg(
+        return saved.groupBy("scope", *CHUNK).agg(
             F.expr("count(*) AS url_count"),
             F.expr("count_if(problem IS NULL) AS record_rows"),
             *(F.expr(f"sum(IF(problem IS NULL, {size}, 0)) AS {name}_rows") for name, size in sizes.items()),
@@ -64,32 +98,57 @@ class Outcomes:
 
     @property
     def _path(self) -> str:
-        return f"{self.run.path}/outcomes"
+        return f"{self.folder}/outcomes"
 
     @property
     def _schema(self) -> str:
         return f"region_code string, chunk_no int, {self.collector.schema}"
 
-    def _part(self, number: int) -> VersionedTable:
-        return VersionedTable(self.run.spark, f"{self._path}/{number}", self._schema)
+    @property
+    def _values_schema(self) -> str:
+        return f"region_code string, chunk_no int, {self.collector.values_schema}"
 
+    def _part(self, number: int) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self._path}/{number}", self._schema)
 
-def wanted_pages(work_list: DataFrame, pages: DataFrame, collector: Collector) -> DataFrame:
-    """The latest fetch of each page of the work list's URLs, with its `part`. No other page needs parsing."""
-    latest = latest_ids(pages, collector.page_key).withColumnRenamed(collector.page_key[0], "url")
-    # Stored first, the ids have a known size, so Spark doesn't shuffle a whole crawl for the few of an update.
-    ids = materialize(latest.join(work_list, "url").select("fetch_id", "part"))
-    return spread(pages.join(ids, "fetch_id"))
 
+def wanted_fetches(work_list: DataFrame, pages: DataFrame, collector: Collector) -> DataFrame:
+    """Each URL once for each of its pages, with the latest `fetch_id` and its `file_name`; or once with nulls."""
+    fetches = pages.select(*collector.page_key, "fetch_id", "_metadata.file_name")
+    latest = keep_last(fetches, [F.xxhash64(*collector.page_key), *collector.page_key], ["fetch_id"])
+    return work_list.join(latest.selectExpr(f"{collector.page_key[0]} AS url", "fetch_id", "file_name"), "url", "left")
 
-def outcomes_of(urls: DataFrame, pages: DataFrame, collector: Collector) -> DataFrame:
-    """Each of `urls` with the document that its `wanted_pages` give, or with a `problem`."""
-    attempted = urls.join(collector.documents(pages), "url", "left")
-    return attempted.withColumn("problem", F.expr("coalesce(problem, IF(fetch_id IS NULL, 'not_fetched', NULL))"))
 
+def read_wanted(wanted: DataFrame, pages: DataFrame, collector: Collector) -> DataFrame:
+    """Add to stored `wanted_fetches` what their pages say.
 
-def _filed_by_part(pages: DataFrame) -> DataFrame:
-    """A scratch copy in which each part finds its pages without another pass over the crawl."""
-    folder = scratch_folder(pages.sparkSession, "pages")
-    write_partitions(pages, folder, ["part"])
-    return pages.sparkSession.read.schema(pages.schema).parquet(folder)
+    Only the files that hold one are scanned. A Bloom filter picks the pages there, and the join of the parsed values
+    drops the few that it let through by chance.
+    """
+    fetched = wanted.where("fetch_id IS NOT NULL")
+    # These are some of the file names that Spark has listed here already.
+    names, is_likely = side_by_side(
+        pages.sparkSession, fetched.select("file_name").distinct().collect, partial(probably_among, fetched, "fetch_id")
+    )
+    holders = pages.where(F.col("_metadata.file_name").isin([name for (name,) in names]))
+    values = collector.read_pages(on_all_cores(holders).where(is_likely))
+    confirmed = values.join(fetched.drop("url"), "fetch_id")
+    return union_all([confirmed, wanted.where("fetch_id IS NULL")]).drop("file_name")
+
+
+def outcomes_of(values: DataFrame, collector: Collector) -> DataFrame:
+    """Each URL of `read_wanted` with its chunk and the document that its pages give, or with a `problem`."""
+    unfetched = values.where("fetch_id IS NULL").selectExpr("url", *CHUNK, "'not_fetched' AS problem")
+    return union_all([collector.documents(values.where("fetch_id IS NOT NULL"), keep=CHUNK), unfetched])
+
+
+def _in_steps(wanted: DataFrame, pages: DataFrame, pace: Pace) -> DataFrame:
+    """Add the `step` that reads each fetch and, as `part`, the last step that its chunk needs."""
+    names = sorted({path.rpartition("/")[2] for path in pages.inputFiles()})
+    group_ends = names[pace.files_per_step - 1 : -1 : pace.files_per_step]
+    passes = ceil(pace.min_steps / (len(group_ends) + 1))
+    if passes == 1 and not group_ends:
+        return wanted.selectExpr("*", "0 AS part", "0 AS step")
+    step = count_below(group_ends, F.col("file_name"), "string") * passes + F.pmod(F.hash(*CHUNK), F.lit(passes))
+    stepped = wanted.withColumn("step", step)
+    return skew_join(stepped, stepped.groupBy(*CHUNK).agg(F.max("step").alias("part")), CHUNK)

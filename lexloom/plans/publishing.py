@@ -4,16 +4,15 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.model import TABLES, Table
+from lexloom.model import ARRIVAL, TABLES, Table
 from lexloom.operators.joins import union_all
 from lexloom.operators.publication import combine_scopes
 from lexloom.session import concurrently
-from lexloom.sources.catalogue import ARRIVAL, Catalogue
-from lexloom.sources.damage import is_damaged, shows_damage
+from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.damage import READ_ERRORS, shows_damage
 from lexloom.sources.tables import empty_table
 from lexloom.sources.versioned import CsvTable
 
@@ -46,16 +45,18 @@ def publish_table(catalogue: Catalogue, output: str, table: Table, single_file:
     publication rather than let it drop a scope.
     """
     export = published_table(catalogue.spark, output, table, single_file)
-    snapshots = {scope: catalogue.snapshot(scope, table).read() for scope in table.scopes}
+    snapshots = {scope: catalogue.snapshot(scope, table) for scope in table.scopes}
     try:
-        return export_snapshots(snapshots, table, export)
-    except Py4JJavaError as error:
+        return export_snapshots({scope: snapshot.read() for scope, snapshot in snapshots.items()}, table, export)
+    except READ_ERRORS as error:
         if not shows_damage(error):
             raise
-    for scope in [scope for scope, rows in snapshots.items() if is_damaged(rows)]:
-        log.error("The snapshot of %s %s is damaged and counts as empty", scope, table.name)
-        snapshots[scope] = snapshots[scope].limit(0)
-    return export_snapshots(snapshots, table, export)
+    readable = {}
+    for scope, snapshot in snapshots.items():
+        if is_damaged := snapshot.is_damaged(thorough=True):
+            log.error("The snapshot of %s %s is damaged and counts as empty", scope, table.name)
+        readable[scope] = snapshot.no_rows() if is_damaged else snapshot.read()
+    return export_snapshots(readable, table, export)
 
 
 def export_snapshots(snapshots: Mapping[str, DataFrame], table: Table, export: CsvTable) -> Publication:
@@ -66,7 +67,7 @@ def export_snapshots(snapshots: Mapping[str, DataFrame], table: Table, export: C
     filled = {scope: rows for scope, rows in snapshots.items() if not rows.isEmpty()}
     rows = combine_scopes(filled or {table.scopes[0]: snapshots[table.scopes[0]]}, table)
     if filled:
-        place = [table.number_column] if table.number_column else ARRIVAL
+        place = [F.asc_nulls_last("match_key"), *ARRIVAL] if table.duplicates else ARRIVAL
         scope_place = F.array_position(F.lit(list(table.scopes)), F.col("scope"))
         export.write(rows.orderBy(scope_place, *place) if export.file_name else rows)
         log.info("Published %s in %s", table.name, export.path)

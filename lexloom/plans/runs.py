@@ -1,18 +1,23 @@
-"""The jobs that are scheduled: building the whole catalogue, extracting a crawl ahead of that, and updating."""
+"""The jobs that are scheduled: building the catalogue, extracting a crawl ahead of that, updating, refreshing."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexloom.model import TABLES
 from lexloom.operators.joins import union_all
 from lexloom.plans.chunks import PAGES_PER_CHUNK
-from lexloom.plans.collection import SAVES, RunReport, collect, extract, update
+from lexloom.plans.collection import collect, extract, update
 from lexloom.plans.collectors import COLLECTORS, Collector
 from lexloom.plans.frontier import RECENT_PAGES
+from lexloom.plans.outcomes import Pace
 from lexloom.plans.publishing import Publication, manifest, publish
+from lexloom.plans.refresh import refresh
+from lexloom.plans.scope_run import RunReport
+from lexloom.plans.snapshots import snapshot_rows
 from lexloom.session import concurrently
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.tables import Inputs
@@ -27,10 +32,8 @@ class CatalogueReport:
 
     def manifest(self) -> DataFrame:
         """Per table: `row_count` as read back, the `new_rows` among them from these runs, and `produced`."""
-        own_runs = [F.struct(F.lit(report.scope), F.lit(report.run.number)) for report in self.runs]
-        is_new = F.struct("scope", "run_no").isin(own_runs)
         new_rows = union_all(
-            publication.rows.where(is_new).select(
+            publication.rows.where(_comes_from(self.runs)).select(
                 F.lit(publication.table.name).alias("table_name"), F.count("*").alias("new_rows")
             )
             for publication in self.publications
@@ -45,22 +48,22 @@ def build_catalogue(
     output: str,
     collectors: Iterable[Collector] = COLLECTORS.values(),
     pages_per_chunk: int = PAGES_PER_CHUNK,
-    saves: int = SAVES,
+    pace: Pace = Pace(),
 ) -> CatalogueReport:
     """Collect every scope in full, then publish into `output`. After a stop, run it again."""
-    job = partial(collect, catalogue, crawl, pages_per_chunk=pages_per_chunk, saves=saves)
+    job = partial(collect, catalogue, crawl, pages_per_chunk=pages_per_chunk, pace=pace)
     return _run_and_publish(catalogue, job, collectors, output)
 
 
 def extract_crawl(
-    catalogue: Catalogue, crawl: Inputs, pages_per_chunk: int = PAGES_PER_CHUNK, saves: int = SAVES
+    catalogue: Catalogue, crawl: Inputs, pages_per_chunk: int = PAGES_PER_CHUNK, pace: Pace = Pace()
 ) -> DataFrame:
     """Extract every scope without compacting, and count what is saved for each chunk. After a stop, run it again.
 
     A later `build_catalogue` on the same crawl starts from what was saved.
     """
-    job = partial(extract, catalogue, crawl, pages_per_chunk=pages_per_chunk, saves=saves)
-    return union_all(outcomes.chunk_counts() for outcomes in concurrently(catalogue.spark, job, COLLECTORS.values()))
+    job = partial(extract, catalogue, crawl, pages_per_chunk=pages_per_chunk, pace=pace)
+    return union_all(run.outcomes.chunk_counts() for run in concurrently(catalogue.spark, job, COLLECTORS.values()))
 
 
 def update_catalogue(
@@ -75,6 +78,31 @@ def update_catalogue(
     return _run_and_publish(catalogue, job, collectors, output)
 
 
+def update_scopes(
+    catalogue: Catalogue, crawl: Inputs, collectors: Iterable[Collector] = COLLECTORS.values()
+) -> list[RunReport]:
+    """Update every scope from the latest crawl, without publishing."""
+    return concurrently(catalogue.spark, partial(update, catalogue, crawl), collectors)
+
+
+def refresh_scopes(
+    catalogue: Catalogue, crawl: Inputs, collectors: Iterable[Collector] = COLLECTORS.values(), pace: Pace = Pace()
+) -> list[RunReport]:
+    """Replace the records of every scope that the crawl's pages show to be out of date, without publishing."""
+    return concurrently(catalogue.spark, partial(refresh, catalogue, crawl, pace=pace), collectors)
+
+
+def catalogue_rows(catalogue: Catalogue, reports: Iterable[RunReport]) -> DataFrame:
+    """The rows of all snapshots with their `scope`, `table_name` and `id`, and whether each `is_new` in these runs."""
+    fields = dict.fromkeys(field for table in TABLES for field in table.fields)
+    return snapshot_rows(catalogue).select("scope", "table_name", "id", *fields, _comes_from(reports).alias("is_new"))
+
+
+def _comes_from(reports: Iterable[RunReport]) -> Column:
+    own_runs = [F.struct(F.lit(report.scope), F.lit(report.run.number)) for report in reports]
+    return F.struct("scope", "run_no").isin(own_runs)
+
+
 def _run_and_publish(
     catalogue: Catalogue, job: Callable[[Collector], RunReport], collectors: Iterable[Collector], output: str
 ) -> CatalogueReport:

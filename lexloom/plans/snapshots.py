@@ -1,95 +1,99 @@
-"""Keeping a catalogue's snapshots and failure ledgers up to date."""
+"""Keeping a catalogue's snapshots and failure ledgers up to date.
+
+A snapshot only restates the catalogue's saved rows. So one that is absent or damaged is compacted again from those.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexloom.model import TABLES, Table
-from lexloom.operators.compaction import arranged, compact, last_versions, survivors, winners
-from lexloom.operators.dedup import match_key
-from lexloom.operators.joins import skew_join
+from lexloom.model import ARRIVAL, TABLES, Table
+from lexloom.operators.compaction import compact
+from lexloom.operators.joins import union_all
 from lexloom.plans.frontier import LedgerMode, next_ledger
-from lexloom.session import checkpoint, concurrently, materialize
-from lexloom.sources.catalogue import ARRIVAL, Catalogue
-from lexloom.sources.versioned import VersionedTable
+from lexloom.session import concurrently
+from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.damage import READ_ERRORS, shows_damage
+from lexloom.sources.versioned import store
 
 log = logging.getLogger(__name__)
 
+# Told about a damaged snapshot's table before it is rebuilt.
+DamageListener = Callable[[Table], None]
+
 
 def rebuild_snapshots(catalogue: Catalogue, tables: Sequence[Table] = TABLES) -> None:
     """Compact all saved rows of `tables` again and replace their snapshots in every scope."""
 
     def rebuild(target: tuple[str, Table]) -> None:
-        scope, table = target
-        catalogue.snapshot(scope, table).write(compact(catalogue.saved_rows(scope, table), table, ARRIVAL))
+        catalogue.snapshot(*target).rebuild(catalogue.saved_rows(*target))
 
     concurrently(catalogue.spark, rebuild, [(scope, table) for table in tables for scope in table.scopes])
 
 
-def merge_into_snapshot(catalogue: Catalogue, scope: str, table: Table, new_rows: DataFrame) -> None:
-    """Replace a snapshot by one that takes `new_rows` into account. Merging the same rows again changes nothing.
+def restore_snapshot(
+    catalogue: Catalogue, scope: str, table: Table, on_damage: DamageListener | None = None, thorough: bool = False
+) -> None:
+    """See to it that a snapshot can be read and holds the saved rows. A sound one isn't touched."""
+    snapshot = catalogue.snapshot(scope, table)
+    if snapshot.exists():
+        if not snapshot.is_damaged(thorough):
+            return
+        _report_damage(scope, table, on_damage)
+    elif not catalogue.has_saved_rows(scope, table):
+        return
+    snapshot.rebuild(catalogue.saved_rows(scope, table))
+    snapshot.prepare()
+
+
+def merge_into_snapshot(
+    catalogue: Catalogue, scope: str, table: Table, new_rows: DataFrame, on_damage: DamageListener | None = None
+) -> None:
+    """Make a snapshot take `new_rows` into account. Merging the same rows again changes nothing.
 
-    The first merge compacts all saved rows. Later ones decide again only on the keys, and the groups of duplicates,
-    that the new rows touch; the other rows are just numbered again.
+    Only the parts that the rows concern are read and rewritten; see `lexloom.snapshots`.
     """
     snapshot = catalogue.snapshot(scope, table)
-    if not (catalogue.reserves(scope, table) if table.duplicates else snapshot).exists():
-        _start_snapshot(catalogue, scope, table, catalogue.saved_rows(scope, table).unionByName(new_rows))
-        return
-    kept = snapshot.read().select(*new_rows.columns)
-    keys = materialize(new_rows.select(*table.key).distinct())
-    if table.duplicates:
-        kept = _contest_again(kept, catalogue.reserves(scope, table), table, new_rows, keys)
-    else:
-        kept = _without(kept, keys).union(last_versions(_among(kept, keys).union(new_rows), table, ARRIVAL))
-    snapshot.write(arranged(kept, table, ARRIVAL))
-
-
-def _start_snapshot(catalogue: Catalogue, scope: str, table: Table, rows: DataFrame) -> None:
-    snapshot, last = catalogue.snapshot(scope, table), last_versions(rows, table, ARRIVAL)
-    if table.duplicates:
-        last = materialize(last)
-    snapshot.write(arranged(winners(last, table, ARRIVAL), table, ARRIVAL))
-    if table.duplicates:
-        catalogue.reserves(scope, table).write(_without(last, snapshot.read().select(*table.key)))
-
-
-def _contest_again(
-    kept: DataFrame, reserves: VersionedTable, table: Table, new_rows: DataFrame, keys: DataFrame
-) -> DataFrame:
-    """The winners after `new_rows` have joined or left their groups of duplicates. Losers join the `reserves`.
-
-    A record stays among the reserves when it wins again, so a stop before the snapshot is written loses none.
+    try:
+        if snapshot.is_compacted():
+            return snapshot.merge(new_rows)
+    except READ_ERRORS as error:
+        if not shows_damage(error):
+            raise
+        _report_damage(scope, table, on_damage)
+    is_first = not snapshot.exists()
+    snapshot.rebuild(catalogue.saved_rows(scope, table).unionByName(new_rows))
+    if not is_first:
+        snapshot.prepare()
+
+
+def write_sorted_copies(catalogue: Catalogue, table: Table, output: str) -> DataFrame:
+    """Replace `<output>/<scope>/<table>` with each scope's compacted rows, sorted and behind their number.
+
+    These are plain Parquet tables, for readers without this library. Returns them as stored, with their `scope`.
     """
-    kept, beaten, new = (
-        rows.select(*new_rows.columns, match_key(table.duplicates).alias("group"))
-        for rows in (kept, reserves.read(), new_rows)
-    )
-    versions = materialize(_among(kept.union(beaten), keys).union(new))
-    groups = materialize(versions.select("group").dropna().distinct())
-    rivals = materialize(last_versions(_among(kept.union(beaten), groups).union(versions), table, ARRIVAL))
-    won = materialize(winners(rivals, table, ARRIVAL))
-    lost = _without(rivals, won.select(*table.key))
-    reserves.write(_without(_without(beaten, keys), lost.select(*table.key)).union(lost).drop("group"))
-    return _without(_without(kept, keys), groups).union(won).drop("group")
 
+    def write(scope: str) -> DataFrame:
+        compacted = compact(catalogue.saved_rows(scope, table), table, ARRIVAL)
+        return store(compacted, f"{output}/{scope}/{table.folder}").withColumn("scope", F.lit(scope))
 
-def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return skew_join(rows, keys, keys.columns, "semi")
+    return union_all(concurrently(catalogue.spark, write, table.scopes))
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return skew_join(rows, keys, keys.columns, "anti")
+def snapshot_rows(catalogue: Catalogue, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """The rows of all snapshots of `tables`, behind their `scope` and `table_name`. Columns that one lacks are null."""
+    return union_all(
+        catalogue.snapshot(scope, table).read().selectExpr(f"'{scope}' AS scope", f"'{table.name}' AS table_name", "*")
+        for table in tables
+        for scope in table.scopes
+    )
 
 
 def known_urls(catalogue: Catalogue, scope: str, table: Table) -> DataFrame:
-    """`scope` and `url` of every record that compaction keeps, whether or not a snapshot has been written yet."""
-    snapshot, columns = catalogue.snapshot(scope, table), [F.lit(scope).alias("scope"), "url"]
-    if snapshot.exists():
-        return snapshot.read().select(*columns)
-    return checkpoint(survivors(catalogue.saved_rows(scope, table), table, ARRIVAL).select(*columns))
+    """`scope` and `url` of every record in a snapshot."""
+    return catalogue.snapshot(scope, table).read().select(F.lit(scope).alias("scope"), "url")
 
 
 def record_failures(catalogue: Catalogue, scope: str, failures: DataFrame, mode: LedgerMode) -> None:
@@ -98,3 +102,9 @@ def record_failures(catalogue: Catalogue, scope: str, failures: DataFrame, mode:
     if not failures.isEmpty():
         catalogue.ledger(scope).write(next_ledger(catalogue.failed_urls(scope), failures, mode))
         log.info("%s: URLs to try again are in %s", scope, catalogue.ledger(scope).path)
+
+
+def _report_damage(scope: str, table: Table, listener: DamageListener | None) -> None:
+    log.error("The snapshot of %s %s is damaged, and is rebuilt from the saved rows", scope, table.name)
+    if listener:
+        listener(table)

@@ -13,6 +13,7 @@ from lexloom.operators.joins import union_all
 from lexloom.plans import failures, frontier, runs
 from lexloom.plans.collection import collect, update
 from lexloom.plans.collectors import COLLECTORS, Collector, PortalCollector
+from lexloom.plans.outcomes import Pace
 from lexloom.plans.publishing import manifest
 from lexloom.session import checkpoint, concurrently, scratch_folder
 from lexloom.sources.catalogue import Catalogue
@@ -73,7 +74,7 @@ def collect_custom_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkpoint_crawl_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Extract a whole crawl, saving chunks as it goes, and count the URLs, rows and failures of each chunk."""
-    return runs.extract_crawl(_new_catalogue(spark), Inputs(spark, folder))
+    return runs.extract_crawl(_new_catalogue(spark), Inputs(spark, folder), pace=Pace(min_steps=3))
 
 
 def collection_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +104,13 @@ def update_directives(spark: SparkSession, folder: str) -> DataFrame:
     return _updated(spark, folder, COLLECTORS[DIRECTIVE])
 
 
+def refresh_stale_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Collect again the known documents whose pages have changed. Returns all snapshots, with the new rows marked."""
+    inputs = Inputs(spark, folder)
+    catalogue = _new_catalogue(spark).adopt(inputs)
+    return runs.catalogue_rows(catalogue, runs.refresh_scopes(catalogue, inputs))
+
+
 def build_update_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """The URLs that the next update must collect: recently listed but unknown, or failed before."""
     inputs = Inputs(spark, folder)

@@ -10,7 +10,7 @@ from lexloom.operators.joins import union_all
 from lexloom.plans import chunks
 from lexloom.plans.frontier import LEDGER_MODES
 from lexloom.plans.publishing import Publication, manifest, publish, publish_table
-from lexloom.plans.snapshots import rebuild_snapshots, record_failures
+from lexloom.plans.snapshots import rebuild_snapshots, record_failures, write_sorted_copies
 from lexloom.session import checkpoint, concurrently, scratch_folder
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.tables import SAVED_ROWS, Inputs
@@ -101,17 +101,19 @@ def update_failed_ledger(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _adopted(spark: SparkSession, folder: str) -> Catalogue:
+    return Catalogue(spark, scratch_folder(spark, "catalogue")).adopt(Inputs(spark, folder))
+
+
 def _compacted(spark: SparkSession, folder: str, *tables: Table) -> Catalogue:
-    catalogue = Catalogue(spark, scratch_folder(spark, "catalogue")).adopt(Inputs(spark, folder))
+    catalogue = _adopted(spark, folder)
     rebuild_snapshots(catalogue, tables)
     return catalogue
 
 
 def _snapshots(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    catalogue = _compacted(spark, folder, table)
-    return union_all(
-        catalogue.snapshot(scope, table).read().withColumn("scope", F.lit(scope)) for scope in table.scopes
-    )
+    catalogue = _adopted(spark, folder)
+    return write_sorted_copies(catalogue, table, f"{catalogue.root}/sorted")
 
 
 def _published(spark: SparkSession, folder: str, table: Table) -> Publication:

@@ -1,10 +1,12 @@
 """The streaming jobs, fed with a whole table in several batches. Each returns what it has stored at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION, Table
-from lexloom.operators.joins import union_all
-from lexloom.plans.publishing import published_rows
+from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION, SCOPES, Table
+from lexloom.plans.publishing import publish, published_rows
+from lexloom.plans.runs import update_scopes
+from lexloom.plans.snapshots import record_failures, snapshot_rows
 from lexloom.queries.collecting import known_urls
 from lexloom.session import concurrently, scratch_folder
 from lexloom.sources.catalogue import Catalogue
@@ -14,7 +16,7 @@ from lexloom.streaming.crawl import FetchHealth, NewUrlQueue, RetryQueue
 from lexloom.streaming.job import StreamJob
 from lexloom.streaming.laws import LawAssembly, StatusChanges
 from lexloom.streaming.publishing import publish_streams
-from lexloom.streaming.snapshots import PortalSnapshot, TableSnapshot
+from lexloom.streaming.snapshots import PortalSnapshot, TableSnapshot, merge_streams
 
 
 def stream_new_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,25 +26,20 @@ def stream_new_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upsert_law_info(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the compacted law snapshot current while saved records arrive."""
-    kept = _fed(TableSnapshot(spark, _home(spark), LAW_INFO), folder, "law_records")
+    kept = _fed(TableSnapshot(Catalogue(spark, _home(spark)), LAW_INFO), folder, "law_records")
     return kept.select("scope", "row_seq", *LAW_INFO.fields)
 
 
 def stream_upsert_law_children(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the relation and file snapshots free of repeats while their rows arrive, and return both together."""
-    shared_columns = {
-        LAW_RELATION: ["new_doc_code AS code", "relation_item_id AS target", "relation_type"],
-        LAW_FILE: ["doc_code AS code", "download_url AS target"],
-    }
-
-    def snapshot(table: Table) -> DataFrame:
-        job = TableSnapshot(spark, _home(spark), table)
-        _fed(job, folder, SAVED_ROWS[table])
-        rows = union_all(job.snapshots().values())
-        keys = ["scope", "id", "row_seq", "region_id", "item_id"]
-        return rows.selectExpr(f"'{table.name}' AS table_name", *keys, *shared_columns[table])
-
-    return union_all(concurrently(spark, snapshot, shared_columns))
+    catalogue, tables = Catalogue(spark, _home(spark)), (LAW_RELATION, LAW_FILE)
+    merge_streams(catalogue, _arrivals(Inputs(spark, folder), catalogue.root, *tables))
+    return snapshot_rows(catalogue, tables).selectExpr(
+        *("table_name", "scope", "id", "row_seq", "region_id", "item_id"),
+        "coalesce(new_doc_code, doc_code) AS code",
+        "coalesce(relation_item_id, download_url) AS target",
+        "relation_type",
+    )
 
 
 def stream_publish_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +56,28 @@ def stream_publish_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return published_rows(publish_streams(catalogue, streams, f"{home}/published"))
 
 
+def maintain_shared_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed one catalogue in turn: stream the full runs' rows, update in batch, stream all other rows, and publish."""
+    inputs, home = Inputs(spark, folder), _home(spark)
+    catalogue, arrivals = Catalogue(spark, f"{home}/catalogue"), _arrivals(inputs, home, *SAVED_ROWS)
+    full_runs, ledgers = inputs.read("crawl_runs").where("run_kind = 'full'"), inputs.read_optional("failed_urls")
+
+    def stream_in(name: str, how: str) -> None:
+        merge_streams(catalogue, {table: rows.join(full_runs, "run_id", how) for table, rows in arrivals.items()}, name)
+
+    def take_ledger(scope: str) -> None:
+        record_failures(catalogue, scope, ledgers.where(F.col("scope") == scope), "replace")
+
+    concurrently(spark, take_ledger, SCOPES)
+    stream_in("full-runs", "semi")
+    update_scopes(catalogue, inputs)
+    stream_in("other-runs", "anti")
+    return published_rows(publish(catalogue, f"{home}/published"))
+
+
 def stream_directive_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Extract directive pages as they arrive, and upsert them into the snapshot of the saved directives."""
-    job = PortalSnapshot(spark, _home(spark)).start_from(Inputs(spark, folder).read("directive_records"))
+    job = PortalSnapshot(Catalogue(spark, _home(spark)).adopt(Inputs(spark, folder)))
     return _fed(job, folder, "directive_pages")
 
 
@@ -89,5 +105,12 @@ def _home(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream")
 
 
+def _arrivals(inputs: Inputs, home: str, *tables: Table) -> dict[Table, DataFrame]:
+    def saved_rows(table: Table) -> DataFrame:
+        return replayed(inputs, SAVED_ROWS[table], f"{home}/arrivals/{table.name}")
+
+    return dict(zip(tables, concurrently(inputs.spark, saved_rows, tables)))
+
+
 def _fed(job: StreamJob, folder: str, table: str) -> DataFrame:
     return job.catch_up(replayed(Inputs(job.spark, folder), table, f"{job.folder}/arrivals"))

@@ -1,11 +1,9 @@
 """The folder that holds a catalogue.
 
-    <root>/<scope>/runs/<number>-<kind>-<stamp>-<fingerprint>/   what one run listed, extracted and saved
-    <root>/<scope>/snapshots/<table>/                            the compacted table, in Parquet
-    <root>/<scope>/reserves/<table>/                             the records that have lost to a duplicate
+    <root>/<scope>/runs/<number>-<kind>-<stamp>-<fingerprint>/   what one run or one batch of a stream saved
+    <root>/<scope>/snapshots/<table>/                            the compacted table; see `lexloom.snapshots`
     <root>/<scope>/failed_urls/                                  the ledger of URLs to try again, in CSV
-
-The last three are versioned tables; see `lexloom.sources.versioned`.
+    <root>/streams/<name>/                                       how far each stream has come
 """
 
 import re
@@ -14,23 +12,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.model import SCOPES, Table
+from lexloom.model import ARRIVAL, SCOPES, Table
 from lexloom.operators.joins import union_all
+from lexloom.snapshots.contested import ContestedSnapshot
+from lexloom.snapshots.keyed import Snapshot
+from lexloom.snapshots.numbered import NumberedSnapshot
 from lexloom.sources import files
+from lexloom.sources.parts import PART_ROWS
 from lexloom.sources.tables import SAVED_ROWS, Inputs, empty_table
 from lexloom.sources.versioned import CsvTable, VersionedTable
 
-# Which of two saved rows is later: by run, by document within the run, and by place on the document's page.
-ARRIVAL = ("run_no", "row_seq", "pos")
-
-
-def saved_schema(table: Table) -> str:
-    return f"{table.schema}, run_no int, row_seq bigint, pos int"
+# The kind of run that holds a batch of a stream.
+STREAM = "stream"
 
 
 @dataclass(frozen=True)
 class Run:
-    """One scope's collection, update or import. `stamp` is the minute of its input, as yyyyMMddHHmm in UTC."""
+    """One scope's collection, update, refresh or import, or one batch of a stream.
+
+    `stamp` is the minute of its input, as yyyyMMddHHmm in UTC, or the batch's id.
+    """
 
     spark: SparkSession
     path: str
@@ -41,18 +42,28 @@ class Run:
     def rows_path(self, table: Table) -> str:
         return f"{self.path}/rows/{table.folder}"
 
+    def saved(self, table: Table) -> VersionedTable:
+        return VersionedTable(self.spark, self.rows_path(table), table.saved_schema)
+
     def rows(self, table: Table) -> DataFrame:
         """The rows that this run saved."""
-        saved = VersionedTable(self.spark, self.rows_path(table), saved_schema(table))
-        return saved.read().select(*table.fields, *ARRIVAL)
+        return self.saved(table).read().select(*table.fields, *ARRIVAL)
 
-    def save(self, table: Table, rows: DataFrame, filed_by: str) -> None:
-        """Save all this run's rows of `table`, in one folder per value of the column `filed_by`."""
+    def save(self, table: Table, rows: DataFrame, filed_by: str | None = None) -> None:
+        """Save all this run's rows of `table`, in one folder per value of the column `filed_by` if there is one."""
         VersionedTable(self.spark, self.rows_path(table), rows.schema, filed_by).write(rows)
 
     def report_path(self, name: str) -> str:
         return f"{self.path}/reports/{name}"
 
+    def note_damage(self, table: Table) -> None:
+        """Put on record that this run found the table's snapshot unreadable."""
+        if table.name not in self.damaged_tables():
+            files.write_text(self.spark, f"{self.report_path('damaged_snapshots')}/{table.name}")
+
+    def damaged_tables(self) -> tuple[str, ...]:
+        return tuple(files.list_names(self.spark, self.report_path("damaged_snapshots")))
+
     def is_merged(self) -> bool:
         """Whether the snapshots and the ledger hold all that this run found."""
         return files.exists(self.spark, f"{self.path}/_MERGED")
@@ -63,10 +74,14 @@ class Run:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """A catalogue under `root`, which need not exist yet. Run one job per scope at a time."""
+    """A catalogue under `root`, which need not exist yet. Run one job per scope and table at a time.
+
+    `part_rows` is about the number of rows in each separately rewritten part of a snapshot.
+    """
 
     spark: SparkSession
     root: str
+    part_rows: int = PART_ROWS
 
     def adopt(self, saved: Inputs) -> "Catalogue":
         """Take the saved rows and the ledger in `saved` as what came before this catalogue's first run.
@@ -83,13 +98,9 @@ class Catalogue:
         files.write_text(self.spark, f"{self.root}/_ADOPTED", folder)
         return self
 
-    def snapshot(self, scope: str, table: Table) -> VersionedTable:
-        number = f"{table.number_column} bigint, " if table.number_column else ""
-        return VersionedTable(self.spark, f"{self.root}/{scope}/snapshots/{table.folder}", number + saved_schema(table))
-
-    def reserves(self, scope: str, table: Table) -> VersionedTable:
-        """The current records that have lost to a duplicate. One returns when its winner is replaced."""
-        return VersionedTable(self.spark, f"{self.root}/{scope}/reserves/{table.folder}", saved_schema(table))
+    def snapshot(self, scope: str, table: Table) -> Snapshot:
+        kind = ContestedSnapshot if table.duplicates else NumberedSnapshot if table.numbered else Snapshot
+        return kind(self.spark, f"{self.root}/{scope}/snapshots/{table.folder}", table, self.part_rows)
 
     def ledger(self, scope: str) -> CsvTable:
         return CsvTable(self.spark, f"{self.root}/{scope}/failed_urls", {"url": "url"})
@@ -102,14 +113,20 @@ class Catalogue:
         listed = adopted.read_optional("failed_urls").where(F.col("scope") == scope)
         return listed.select("url").where("url <> ''").distinct()
 
+    def has_saved_rows(self, scope: str, table: Table) -> bool:
+        """Whether anything was adopted or saved for a table. It may still be empty."""
+        return self._adopted() is not None or bool(self._saved_folders(scope, table))
+
     def saved_rows(self, scope: str, table: Table) -> DataFrame:
-        """Every row that was adopted or saved by a merged run, with its `ARRIVAL` columns."""
-        parts = [run.rows(table) for run in self.runs(scope) if run.is_merged()]
+        """Every row that was adopted, or saved by a merged run or batch, with its `ARRIVAL` columns."""
+        parts = []
+        if folders := self._saved_folders(scope, table):
+            parts.append(self.spark.read.schema(table.saved_schema).parquet(*folders, recursiveFileLookup=True))
         if (adopted := self._adopted()) and table in SAVED_ROWS:
             rows = adopted.read_optional(SAVED_ROWS[table])
             own = rows.where(F.col("scope") == scope) if len(table.scopes) > 1 else rows
             parts.append(own.selectExpr(*table.fields, "0 AS run_no", "row_seq", "0 AS pos"))
-        return union_all(parts) if parts else empty_table(self.spark, saved_schema(table))
+        return union_all(parts) if parts else empty_table(self.spark, table.saved_schema)
 
     def runs(self, scope: str) -> list[Run]:
         """The scope's runs, oldest first."""
@@ -118,12 +135,27 @@ class Catalogue:
         return [Run(self.spark, f"{folder}/{name[0]}", int(name[1]), name[2], name[3]) for name in names if name]
 
     def open_run(self, scope: str, kind: str, stamp: str, fingerprint: str) -> Run:
-        """The run that was started on this very input, so that it can be resumed, or else the next new one."""
+        """The run that was started on this very input, so that it can be resumed, or else the next new one.
+
+        Batches that follow each other share one number, so that their order of arrival decides nothing.
+        """
         runs, identity = self.runs(scope), f"-{kind}-{stamp}-{fingerprint}"
-        number = runs[-1].number + 1 if runs else 1
-        new = Run(self.spark, f"{self.root}/{scope}/runs/{number:06d}{identity}", number, kind, stamp)
+        continues = bool(runs) and kind == runs[-1].kind == STREAM and runs[-1].number > 0
+        new = self._run(scope, (runs[-1].number if runs else 0) + (not continues), kind, stamp, fingerprint)
         return next((run for run in runs if run.path.endswith(identity)), new)
 
+    def open_batch(self, scope: str, stream_id: str, batch_id: int, after_runs: bool) -> Run:
+        """The run for a stream's batch. Its rows come `after_runs` so far, or else rank with the adopted ones."""
+        identity = STREAM, f"{batch_id:09d}", stream_id
+        return self.open_run(scope, *identity) if after_runs else self._run(scope, 0, *identity)
+
+    def _run(self, scope: str, number: int, kind: str, stamp: str, fingerprint: str) -> Run:
+        path = f"{self.root}/{scope}/runs/{number:06d}-{kind}-{stamp}-{fingerprint}"
+        return Run(self.spark, path, number, kind, stamp)
+
+    def _saved_folders(self, scope: str, table: Table) -> list[str]:
+        return [folder for run in self.runs(scope) if run.is_merged() and (folder := run.saved(table).location())]
+
     def _adopted(self) -> Inputs | None:
         note = f"{self.root}/_ADOPTED"
         return Inputs(self.spark, files.read_text(self.spark, note)) if files.exists(self.spark, note) else None

@@ -17,7 +17,6 @@ from lexloom.model import TABLES, Table
 from lexloom.operators.joins import union_all
 from lexloom.operators.unnest import unnest
 from lexloom.session import materialize, scratch_folder
-from lexloom.sources.tables import spread
 from lexloom.sources.versioned import write_partitions
 
 # The names that an archive's special files go by.
@@ -67,7 +66,7 @@ class Archive(ABC):
 
     @abstractmethod
     def records(self) -> DataFrame:
-        """The `FILE_KEY`, `row_no` and `text` of each record; the header is 0. Text that isn't UTF-8 is null."""
+        """The `FILE_KEY`, `row_no` and `split_fields` of each record, `stored_by_folder`. The header is record 0."""
 
     def ledgers(self) -> Self | None:
         """The files that list failed URLs, if this kind of archive has them."""
@@ -83,13 +82,8 @@ class Archive(ABC):
         return replace(self, files=named.join(latest, "file_id", "semi"))
 
     def read(self) -> Contents:
-        """Split all files into fields, once, and judge them. The records are stored by folder."""
-        spark, text = self.files.sparkSession, F.col("text")
-        split = self.records().select(
-            *FILE_KEY, "row_no", csv_fields(text).alias("fields"), has_open_quote(text).alias("is_cut")
-        )
-        write_partitions(split, folder := scratch_folder(spark, "records"), ["scope", "folder"])
-        records = spark.read.schema(split.schema).parquet(folder)
+        """Split all files into fields, once, and judge them."""
+        records = self.records()
         return Contents(materialize(_verdicts(self.files, records)), records)
 
 
@@ -98,7 +92,21 @@ class StoredArchive(Archive):
 
     def records(self) -> DataFrame:
         texts = F.when(~F.is_valid_utf8("content"), F.array(F.lit(None))).otherwise(csv_records("content"))
-        return unnest(spread(self.files), texts, "text", keep=FILE_KEY).withColumn("row_no", F.col("pos") - 1)
+        tasks = int(self.files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = self.files.repartition(tasks, "file_id")
+        records = unnest(spread, texts, "text", keep=FILE_KEY).withColumn("row_no", F.col("pos") - 1)
+        return stored_by_folder(records.select(*FILE_KEY, "row_no", *split_fields(F.col("text"))))
+
+
+def split_fields(record: Column) -> list[Column]:
+    """A record's `fields`, and whether it `is_cut` inside quotes. Null stands for text that isn't UTF-8."""
+    return [csv_fields(record).alias("fields"), has_open_quote(record).alias("is_cut")]
+
+
+def stored_by_folder(records: DataFrame) -> DataFrame:
+    """A scratch copy from which each folder's records can be read alone."""
+    write_partitions(records, folder := scratch_folder(records.sparkSession, "records"), ["scope", "folder"])
+    return records.sparkSession.read.schema(records.schema).parquet(folder)
 
 
 def holds(table: Table) -> Column:

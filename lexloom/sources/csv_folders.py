@@ -1,4 +1,4 @@
-"""An archive in real folders, read line by line, so that many tasks can share a file of any size."""
+"""An archive in real folders, whose files may be of any size; see `lexloom.sources.csv_splits`."""
 
 import re
 from dataclasses import dataclass, replace
@@ -8,19 +8,27 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.functions.csv_text import has_open_quote
 from lexloom.model import CENTRAL, DIRECTIVE, LOCAL
-from lexloom.operators.joins import skew_join
-from lexloom.operators.ordering import OrderedGroups
 from lexloom.sources import files
-from lexloom.sources.csv_archive import FILE_KEY, FOLDER_TABLES, LEDGER_FILE, LEDGER_FOLDER, SNAPSHOT_FILE, Archive
-from lexloom.sources.tables import empty_table
+from lexloom.sources.csv_archive import (
+    FILE_KEY,
+    FOLDER_TABLES,
+    LEDGER_FILE,
+    LEDGER_FOLDER,
+    SNAPSHOT_FILE,
+    Archive,
+    split_fields,
+    stored_by_folder,
+)
+from lexloom.sources.csv_splits import split_records
+from lexloom.sources.tables import empty_table, small_table
 from lexloom.sources.versioned import VersionedFolder
 
 # The folder of each scope.
 SCOPE_FOLDERS = {CENTRAL: "central_law", LOCAL: "local_law", DIRECTIVE: "directive"}
 
 _FILES_SCHEMA = "file_id bigint, scope string, folder string, file_name string, path string"
+_RECORDS_SCHEMA = "file_id bigint, scope string, folder string, row_no int, fields array<string>, is_cut boolean"
 
 
 @dataclass(frozen=True)
@@ -45,26 +53,31 @@ class FolderArchive(Archive):
         )
         logical_files = enumerate(groupby(found, key=lambda entry: entry[2:5]), start=1)
         rows = [(file_id, *identity, part[-1]) for file_id, (identity, parts) in logical_files for part in parts]
-        return cls(spark.createDataFrame(rows, _FILES_SCHEMA), root)
+        return cls(small_table(spark, rows, _FILES_SCHEMA), root)
 
     def ledgers(self) -> Self:
         spark = self.files.sparkSession
         paths = {scope: f"{self.root}/{name}/{LEDGER_FOLDER}/{LEDGER_FILE}" for scope, name in SCOPE_FOLDERS.items()}
         rows = [(n, scope, LEDGER_FOLDER, LEDGER_FILE, path) for n, (scope, path) in enumerate(paths.items())]
         present = [row for row in rows if files.exists(spark, row[-1])]
-        return replace(self, files=spark.createDataFrame(present, _FILES_SCHEMA))
+        return replace(self, files=small_table(spark, present, _FILES_SCHEMA))
 
     def records(self) -> DataFrame:
-        spark = self.files.sparkSession
-        if not (paths := self.files.agg(F.collect_list("path")).first()[0]):
-            return empty_table(spark, "file_id bigint, scope string, folder string, row_no int, text string")
-        lines = spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_no",
-            "try_validate_utf8(value) AS line",
-        )
-        parts = self.files.withColumn("part", F.expr("rank() OVER (PARTITION BY file_id ORDER BY length(path), path)"))
-        return _join_lines(_number_records(lines.join(parts, "path")))
+        spark, record = self.files.sparkSession, [*FILE_KEY, "row_no"]
+        listed = sorted(self.files.select("file_id", "path").collect(), key=lambda row: (row[0], _name_order(row[1])))
+        if not listed:
+            return empty_table(spark, _RECORDS_SCHEMA)
+        parts = [[path for _, path in rows] for _, rows in groupby(listed, key=lambda row: row.file_id)]
+        found = split_records(spark, parts).join(self.files, "path")
+        text, is_whole = F.try_validate_utf8(F.col("text").cast("string")), F.isnull("piece")
+        whole, partial = split_fields(F.when(is_whole, text)), F.when(~is_whole, F.col("text")).alias("text")
+        stored = stored_by_folder(found.select(*record, *whole, "piece", partial))
+
+        # At most one record per split has to be put together.
+        in_order = "sort_array(collect_list(struct(piece, string(text) AS text))).text"
+        joined = stored.where(~is_whole).groupBy(*record).agg(F.expr(f"concat_ws('', {in_order}) AS text"))
+        crossing = joined.select(*record, *split_fields(text))
+        return stored.where(is_whole).select(*crossing.columns).union(crossing)
 
 
 def snapshot_path(root: str, scope: str, folder: str) -> str:
@@ -84,35 +97,3 @@ def _listing(spark: SparkSession, root: str, scope: str, folder: str) -> list[tu
 
 def _name_order(name: str) -> tuple[bool, str]:
     return name.startswith("updated_result"), re.sub("[0-9]+", lambda number: number[0].zfill(20), name)
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """The lines that belong to a record, each as a `piece` with its line end, its `row_no` and the records `ended`.
-
-    Whether a line ends inside quotes depends only on whether it began inside them. So it either `fixes` that state,
-    `flips` it or leaves it, and the state after any line is the last fixed one plus the flips since.
-    """
-    # A lone carriage return ends a line too.
-    cut = F.regexp_extract_all(F.concat("line", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
-    pieces = lines.select(*FILE_KEY, "part", "line_no", F.posexplode_outer(cut).alias("pos", "piece"))
-    opens, stays_open = (has_open_quote(F.concat_ws("", F.lit(start), "piece")).cast("int") for start in ("", '"'))
-    effects = {"fixes": F.when(opens == stays_open, opens), "flips": (opens > stays_open).cast("int")}
-    in_order = OrderedGroups.sort(pieces.withColumns(effects), ["file_id"], ["part", "line_no", "pos"])
-    flipped = in_order.with_previous("before", ["part"]).stored().with_running_total("flipped", F.col("flips"))
-    fixed = flipped.stored().with_latest("fixed", F.expr("fixes + flipped")).stored()
-
-    # Empty lines are no records, and every part of a file repeats its header.
-    is_open = F.expr("(coalesce(fixed, 0) + flipped) % 2 = 1")
-    ends_record = ~is_open & F.expr(r"(piece RLIKE '^[\r\n]' OR part <> before.part) IS NOT TRUE")
-    counted = fixed.with_running_total("ended", ends_record.cast("int")).stored().rows().where(is_open | ends_record)
-    return counted.withColumn("row_no", (F.col("ended") - ends_record.cast("int")).cast("int"))
-
-
-def _join_lines(pieces: DataFrame) -> DataFrame:
-    """The `text` of each record. One whose quote never closes may be most of a file, and is just that quote."""
-    totals = pieces.groupBy("file_id").agg(F.max("ended").alias("complete"))
-    judged = skew_join(pieces, totals, ["file_id"]).withColumn("is_complete", F.expr("row_no < complete"))
-    in_order = F.expr("sort_array(collect_list(struct(line_no, pos, piece)) FILTER (WHERE is_complete)).piece")
-    text = F.when(F.col("is_complete"), F.btrim(F.array_join(in_order, ""), F.lit("\r\n"))).otherwise('"')
-    records = judged.groupBy(*FILE_KEY, "row_no", "is_complete")
-    return records.agg(F.when(F.bool_and(F.isnotnull("piece")), text).alias("text"))

@@ -15,8 +15,18 @@ _DECODERS = (
 _PLATFORM = ("java.", "jdk.", "sun.")
 
 
-def shows_damage(error: Py4JJavaError) -> bool:
-    """Whether a job failed on a checksum, or on bytes that arrived but made no sense to a decoder."""
+class DamagedTable(Exception):
+    """What is stored doesn't agree with what was written."""
+
+
+# What reading a table can raise. Ask `shows_damage` whether trying again is of any use.
+READ_ERRORS = (DamagedTable, Py4JJavaError)
+
+
+def shows_damage(error: DamagedTable | Py4JJavaError) -> bool:
+    """Whether a job failed on a lost file, a checksum, or bytes that arrived but made no sense to a decoder."""
+    if isinstance(error, DamagedTable):
+        return True
     cause = error.java_exception
     while deeper := cause.getCause():
         cause = deeper

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 from lexloom.sources import files
+from lexloom.sources.parts import folders_in_use
 from lexloom.sources.upserts import folded_parts
 from lexloom.sources.versioned import VersionedFolder
 
@@ -13,8 +14,10 @@ def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
     """The folders under `folder` that newer versions have replaced, and that no job will read again."""
     table = VersionedFolder(spark, folder)
     if versions := table.versions():
-        current = table.location() or ""
-        yield from (path for version in versions if (path := f"{folder}/{version}") < current)
+        if current := table.location():
+            in_use = folders_in_use(spark, current)
+            for version in (version for version in versions if f"{folder}/{version}" < current):
+                yield from (f"{folder}/{name}" for name in _unused(spark, folder, version, in_use))
         return
     folded = folded_parts(spark, folder)
     yield from folded
@@ -22,3 +25,9 @@ def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
         # Chunks and deltas, in folders like 'chunk_no=1', are the catalogue's history and stay.
         if "=" not in name:
             yield from (path for path in superseded(spark, f"{folder}/{name}") if path.rpartition("/")[0] not in folded)
+
+
+def _unused(spark: SparkSession, folder: str, version: str, in_use: set[str]) -> list[str]:
+    """An old version as a whole or, if the current one still reads some of its parts, the others."""
+    parts = {f"{version}/{name}" for name in files.list_names(spark, f"{folder}/{version}") if "=" in name}
+    return sorted(parts - in_use) if parts & in_use else [version]

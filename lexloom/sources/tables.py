@@ -1,8 +1,13 @@
 """The Parquet tables that the crawler delivers, read with declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lexloom.model import DIRECTIVE_INFO, LAW_FILE, LAW_INFO, LAW_RELATION
@@ -45,6 +50,9 @@ SAVED_ROWS = {
     DIRECTIVE_INFO: "directive_records",
 }
 
+# Beyond this, reading a split once more costs as much as another parser saves.
+_MAX_READERS = 8
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -65,8 +73,8 @@ class Inputs:
         return read_if_present(self.spark, self.path(name), SCHEMAS[name])
 
     def read_for_parsing(self, name: str) -> DataFrame:
-        """A table whose every row will be parsed; see `spread`."""
-        return spread(self.read(name))
+        """A table whose every row will be parsed; see `on_all_cores`."""
+        return on_all_cores(self.read(name))
 
     def check_schema(self, name: str) -> None:
         """Raise ValueError if the stored table lacks a declared column or holds it in another type."""
@@ -80,13 +88,17 @@ class Inputs:
             raise ValueError(f"{self.path(name)} doesn't match its schema: {'; '.join(faults)}")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that are to be parsed evenly over the shuffle partitions, by their first column, a unique id.
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """The rows of a `scan` that are to be parsed in the tasks that read them, as that needs no shuffle.
 
-    Parsing costs many times what a shuffle does, and the pages of one kind or region lie in few of a table's files.
-    Filters are applied before the shuffle. The number of partitions is stated, or Spark would size them by bytes.
+    Parsing costs many times what reading does. So where cores would be left without a split of the files, several
+    tasks read the same split and each keeps a share of its rows, by their first column, a unique id.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.columns[0])
+    cores_per_split = scan.sparkSession.sparkContext.defaultParallelism // max(scan.rdd.getNumPartitions(), 1)
+    readers = min(max(cores_per_split, 1), _MAX_READERS)
+    # Numbers are compiled into the generated code and texts aren't, so this way all readers run the same class.
+    share = F.pmod(F.hash(scan.columns[0]), F.lit(readers)).cast("string")
+    return reduce(lambda rows, more: rows.union(more), (scan.where(share == str(reader)) for reader in range(readers)))
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -94,6 +106,12 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty_table(spark, schema)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows from this process. Sent as Arrow, their size is known to the optimizer and reading them takes no job."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows. The limit tells the optimizer so, and it drops out of any plan."""
     return spark.createDataFrame([], schema).limit(0)

@@ -7,30 +7,23 @@ visible entirely or not at all, and a batch that is replayed replaces itself.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexloom.operators.joins import skew_join
 from lexloom.sources import files
 from lexloom.sources.tables import empty_table
 from lexloom.sources.versioned import VersionedFolder, VersionedTable
 
-# The id under which a table gets its starting rows, before a stream's first batch.
-SEED_BATCH = -1
-
 
 class UpsertTable:
-    """A table with the rows of `schema`, a few at most per `key`.
-
-    A key has the rows of the latest batch that wrote it. If `precedence` names columns, it has the row that is
-    highest in those instead, however early it came.
-    """
+    """A table with the rows of `schema`. A `key` has the rows of the latest batch that wrote it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], precedence: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._stored_schema = f"{schema}, _batch bigint, _is_removal boolean"
-        self._order = [*precedence, "_batch"]
 
     def write(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Give the keys in `rows` these rows, and remove those keys of `cleared` that `rows` doesn't have."""
@@ -52,10 +45,6 @@ class UpsertTable:
         if len(committed) > 1:
             self._part("base", max(committed)).write(self._resolved(committed))
 
-    def is_blank(self) -> bool:
-        """Whether nothing was ever written."""
-        return not self._live_parts()
-
     def _live_parts(self) -> dict[int, str]:
         """By batch id: the folders of the latest base and of the changes after it."""
         folded = _last_folded(self.spark, self.path)
@@ -70,8 +59,8 @@ class UpsertTable:
         if not parts:
             return empty_table(self.spark, self._stored_schema)
         rows = self.spark.read.schema(self._stored_schema).parquet(*parts.values())
-        newest = F.rank().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, self._order)))
-        return rows.withColumn("_rank", newest).where("_rank = 1 AND NOT _is_removal").drop("_rank")
+        newest = rows.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
+        return skew_join(rows.where("NOT _is_removal"), newest, newest.columns, "semi")
 
 
 def folded_parts(spark: SparkSession, path: str) -> list[str]:
@@ -83,9 +72,9 @@ def folded_parts(spark: SparkSession, path: str) -> list[str]:
 
 def _last_folded(spark: SparkSession, path: str) -> int:
     bases = _batch_ids(spark, f"{path}/base")
-    return next((n for n in bases if VersionedFolder(spark, f"{path}/base/{n}").exists()), SEED_BATCH - 1)
+    return next((n for n in bases if VersionedFolder(spark, f"{path}/base/{n}").exists()), -1)
 
 
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     """Newest first."""
-    return sorted((int(name) for name in files.list_names(spark, folder) if name.lstrip("-").isdigit()), reverse=True)
+    return sorted((int(name) for name in files.list_names(spark, folder) if name.isdigit()), reverse=True)

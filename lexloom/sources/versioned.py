@@ -7,7 +7,7 @@ stop leaves the old version in force, and object stores need no rename.
 
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +51,15 @@ class VersionedFolder:
         """The names of all versions, complete or not, oldest first."""
         return [name for name in files.list_names(self.spark, self.path) if re.fullmatch(r"v\d{6}", name)]
 
+    def next_version(self) -> str:
+        """An unused folder for the next version, which becomes current once it holds the file `COMPLETE`."""
+        versions = self.versions()
+        return f"{self.path}/v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
+
     @contextmanager
     def new_version(self) -> Iterator[str]:
         """The folder to write the next version to. It becomes current when the block ends without an error."""
-        versions = self.versions()
-        folder = f"{self.path}/v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
+        folder = self.next_version()
         yield folder
         files.write_text(self.spark, f"{folder}/{COMPLETE}")
 
@@ -78,6 +82,12 @@ class VersionedTable(VersionedFolder):
         with self.new_version() as folder:
             write_partitions(rows, folder, [self.filed_by] if self.filed_by else [])
 
+    def computed_once(self, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The table, which is written first if it is absent."""
+        if not self.exists():
+            self.write(compute())
+        return self.read()
+
     def partitions(self) -> list[str]:
         """The values of `filed_by` in the current version, as its folder names spell them."""
         names = files.list_names(self.spark, location) if (location := self.location()) else []

@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from lexloom.sources import files
-from lexloom.sources.tables import SCHEMAS, Inputs, spread
+from lexloom.sources.tables import SCHEMAS, Inputs
 from lexloom.sources.versioned import VersionedTable
 
 # This bounds a batch, and with it the rows that any one key can bring to a task at a time.
@@ -14,8 +14,7 @@ FILES_PER_BATCH = 1000
 
 def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that appear in `path`, oldest first, as a stream with the schema of the input `table`."""
-    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return spread(stream) if "html" in stream.columns else stream
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def replayed(inputs: Inputs, table: str, staging: str, batches: int = 3) -> DataFrame:
@@ -28,8 +27,10 @@ def replayed(inputs: Inputs, table: str, staging: str, batches: int = 3) -> Data
         pieces = VersionedTable(spark, staging, SCHEMAS[table])
         if not pieces.exists():
             rows = inputs.read(table)
+            # Pages are parsed where they are read, so a batch of them needs a file for each core.
+            file_count = batches * (spark.sparkContext.defaultParallelism if "html" in rows.columns else 1)
             with pieces.new_version() as folder:
-                rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+                rows.write.option("maxRecordsPerFile", ceil(rows.count() / file_count)).parquet(folder)
         path = pieces.location()
     return arriving(spark, path, table, max(ceil(_data_files(spark, path) / batches), 1))
 

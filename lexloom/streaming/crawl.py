@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.analytics.attempts import failure_streaks, hourly_health
-from lexloom.extraction.listings import document_links, read_listings
+from lexloom.analytics.attempts import failure_streaks, hourly_health, period_streaks
+from lexloom.extraction.listings import read_listings
 from lexloom.operators.joins import union_all
+from lexloom.operators.unnest import unnest
 from lexloom.plans.collectors import COLLECTORS
 from lexloom.plans.frontier import RECENT_PAGES, recent_listings
-from lexloom.plans.snapshots import known_urls
-from lexloom.session import checkpoint
+from lexloom.plans.snapshots import known_urls, restore_snapshot
+from lexloom.session import materialize, scratch_scope
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.tables import read_if_present
 from lexloom.sources.upserts import UpsertTable
 from lexloom.sources.versioned import VersionedTable
 from lexloom.streaming.job import StreamJob
+from lexloom.streaming.periods import PERIOD_SECONDS, PeriodSummaries
 
 
 class NewUrlQueue(StreamJob):
@@ -22,12 +24,19 @@ class NewUrlQueue(StreamJob):
 
     Each batch adds one folder to the queue. The state store remembers every URL, as one may be listed again after
     any time; the known URLs enter it with the first batch.
+
+    With `forget_after`, an interval such as '30 days', the state holds only the URLs of about twice that span of
+    `fetched_at`. In exchange a URL that is still listed after it is queued again, a page that arrives later than that
+    is dropped, and each batch is joined with the known URLs. A queue must keep the choice that it began with.
     """
 
     _SCHEMA = "scope string, url string"
 
-    def __init__(self, spark: SparkSession, folder: str, recent_pages: int = RECENT_PAGES):
+    def __init__(
+        self, spark: SparkSession, folder: str, recent_pages: int = RECENT_PAGES, forget_after: str | None = None
+    ):
         super().__init__(spark, folder)
+        self.forget_after = forget_after
         self.recent_pages = recent_pages
         self.known = VersionedTable(spark, f"{folder}/known", self._SCHEMA)
         self.queue_path = f"{folder}/queue"
@@ -40,11 +49,21 @@ class NewUrlQueue(StreamJob):
 
     def continue_from(self, catalogue: Catalogue) -> None:
         tables = {scope: collector.tables[0] for scope, collector in COLLECTORS.items()}
+        for scope, table in tables.items():
+            restore_snapshot(catalogue, scope, table)
         self.knowing(union_all(known_urls(catalogue, scope, table) for scope, table in tables.items()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        listed = document_links(read_listings(recent_listings(stream, self.recent_pages)))
+        listings = read_listings(recent_listings(stream, self.recent_pages), also=["fetched_at"])
+        listed = unnest(listings, F.col("links"), "url", keep=["scope", "fetched_at"])
         self.knowing(self.known.read())
+        return self._new_of_late(listed) if self.forget_after else self._new_of_all_time(listed)
+
+    def _new_of_late(self, listed: DataFrame) -> DataFrame:
+        once = listed.withWatermark("fetched_at", self.forget_after).dropDuplicatesWithinWatermark(["scope", "url"])
+        return once.join(self.known.read(), ["scope", "url"], "anti").withColumn("is_new", F.lit(True))
+
+    def _new_of_all_time(self, listed: DataFrame) -> DataFrame:
         known = self.spark.readStream.schema(self._SCHEMA).parquet(self.known.location())
         # In a stream the current time is that of the batch, also when it is replayed.
         sightings = listed.selectExpr("scope", "url", "current_timestamp() AS batch", "false AS is_known")
@@ -87,12 +106,14 @@ class FetchHealth(StreamJob):
 class RetryQueue(StreamJob):
     """The URLs whose latest try failed, from the stream of logged tries.
 
-    A late success may split a series of failures anywhere, so the state store keeps the times of each URL's failed
-    tries and of its last success. A batch judges again the URLs that it mentions.
+    A late success may split a series of failures anywhere, so the times of failed tries are kept; see
+    `lexloom.streaming.periods`. A batch judges again the URLs that it mentions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period_seconds: int = PERIOD_SECONDS):
         super().__init__(spark, folder)
+        self.period_seconds = period_seconds
+        self.periods = PeriodSummaries(spark, f"{folder}/periods", ["url", "scope"])
         entry = (
             "scope string, url string, failures bigint, failing_since timestamp, last_tried_at timestamp,"
             " exhausted boolean, next_try_at timestamp"
@@ -100,11 +121,12 @@ class RetryQueue(StreamJob):
         self.queue = UpsertTable(spark, f"{folder}/queue", entry, ["url", "scope"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return failure_streaks(stream)
+        return period_streaks(stream, self.period_seconds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ever_failed = checkpoint(batch)
-        self.queue.write(batch_id, ever_failed.where("failures > 0"), cleared=ever_failed.where("failures = 0"))
+        with scratch_scope(self.spark):
+            urls = materialize(failure_streaks(self.periods.update(batch)))
+            self.queue.write(batch_id, urls.where("failures > 0"), cleared=urls.where("failures = 0"))
 
     def read(self) -> DataFrame:
         return self.queue.read()

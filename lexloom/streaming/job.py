@@ -13,13 +13,14 @@ class StreamJob(ABC):
     """A stream and the stored result that it keeps current, both in `folder`.
 
     Started again on the same folder, a job continues after its last committed batch. A batch that was cut
-    short is repeated with the same rows and replaces what it had written. No batch reads the stored result: what
-    it needs of the past comes from Spark's state store, key by key, so it costs what it holds.
+    short is repeated with the same rows and replaces what it had written. What a batch needs of the past comes from
+    Spark's state store, key by key, or from the hash buckets that its keys fall into; never from a whole table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint_path = f"{folder}/checkpoint"
 
     def continue_from(self, catalogue: Catalogue) -> None:
         """Take what a catalogue holds as this job's starting point."""
@@ -29,7 +30,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep going with a batch `every` interval, such as '5 minutes'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.apply)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived, and return the stored result."""

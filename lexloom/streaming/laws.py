@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.analytics.history import status_changes
+from lexloom.analytics.history import period_statuses, status_changes
 from lexloom.extraction.assembly import assemble_laws, file_rows, relation_rows
 from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION
-from lexloom.session import checkpoint, concurrently
+from lexloom.session import checkpoint, concurrently, scratch_scope
 from lexloom.sources.upserts import UpsertTable
 from lexloom.streaming.job import StreamJob
+from lexloom.streaming.periods import PERIOD_SECONDS, PeriodSummaries
 
 
 class LawAssembly(StreamJob):
@@ -52,21 +53,24 @@ class LawAssembly(StreamJob):
 class StatusChanges(StreamJob):
     """Every change of a law's validity status, from a stream of saved records.
 
-    A late row may fall between any two earlier ones, so the state store keeps each law's sightings. A batch replaces
-    the changes of the laws that it mentions. A law that has changed always keeps some change, so none is removed.
+    A late row may fall between any two earlier ones, so all sightings are kept; see `lexloom.streaming.periods`.
+    A batch replaces the changes of the laws that it mentions. A law that has changed always keeps some change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period_seconds: int = PERIOD_SECONDS):
         super().__init__(spark, folder)
+        self.period_seconds = period_seconds
+        self.periods = PeriodSummaries(spark, f"{folder}/periods", ["item_id", "scope"])
         row = "scope string, item_id string, row_seq bigint"
         change = f"{row}, changed_at timestamp, old_status string, new_status string"
         self.changes = UpsertTable(spark, f"{folder}/status_changes", change, ["item_id", "scope"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return status_changes(stream)
+        return period_statuses(stream, self.period_seconds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.changes.write(batch_id, batch.select("scope", "item_id", F.inline_outer("changes")))
+        with scratch_scope(self.spark):
+            self.changes.write(batch_id, status_changes(self.periods.update(batch)))
 
     def read(self) -> DataFrame:
         return self.changes.read()

@@ -5,23 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from lexloom.model import Table
-from lexloom.plans.publishing import Publication, export_snapshots, published_table
-from lexloom.session import concurrently
+from lexloom.plans.publishing import Publication, publish
 from lexloom.sources.catalogue import Catalogue
-from lexloom.streaming.snapshots import TableSnapshot
+from lexloom.streaming.snapshots import merge_streams
 
 
 def publish_streams(catalogue: Catalogue, streams: Mapping[Table, DataFrame], output: str) -> list[Publication]:
-    """Merge what each table's stream of saved rows has delivered, and publish the tables into `output`.
+    """Merge each batch of the tables' streams into the catalogue, and publish its snapshots into `output`.
 
-    The first call takes the catalogue as it is then for the starting point. Progress and merged rows are kept in the
-    catalogue's folder `streams`, so a later call, also after a stop, reads only what is new.
+    A later call, also after a stop, reads only what is new.
     """
-
-    def merge_and_publish(table: Table) -> Publication:
-        job = TableSnapshot(catalogue.spark, f"{catalogue.root}/streams/{table.name}", table)
-        job.continue_from(catalogue)
-        job.start(streams[table]).awaitTermination()
-        return export_snapshots(job.snapshots(), table, published_table(catalogue.spark, output, table))
-
-    return concurrently(catalogue.spark, merge_and_publish, streams)
+    merge_streams(catalogue, streams)
+    return publish(catalogue, output, list(streams))

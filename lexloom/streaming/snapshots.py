@@ -1,102 +1,116 @@
-"""Streams that keep the catalogue's snapshots current."""
+"""Streams that merge into a catalogue, where batch jobs and other streams find their rows at once."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lexloom.extraction.portals import DIRECTIVE_PORTAL, Portal, read_documents
 from lexloom.model import Table
-from lexloom.operators.compaction import arranged, winners
-from lexloom.operators.dedup import keep_last
-from lexloom.operators.joins import union_all
-from lexloom.session import checkpoint, concurrently
-from lexloom.sources.catalogue import ARRIVAL, Catalogue, saved_schema
-from lexloom.sources.upserts import SEED_BATCH, UpsertTable
+from lexloom.plans.snapshots import merge_into_snapshot, restore_snapshot, snapshot_rows
+from lexloom.session import concurrently, materialize, scratch_scope, side_by_side
+from lexloom.sources import files
+from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.upserts import UpsertTable
 from lexloom.streaming.job import StreamJob
 
 
-class TableSnapshot(StreamJob):
-    """One compacted table of the catalogue in all its scopes, from a stream of its saved rows.
+class CatalogueFeed(StreamJob):
+    """Commits each batch to a catalogue as a run of its own: the rows are saved, and merged into the snapshot.
 
-    The last version of every key is stored, also of a law that a duplicate beats, since that may have to return.
-    Duplicates are settled and ids given on reading, because one replaced row shifts all those after it.
+    So after every batch the snapshot is the compaction of all rows so far, and a rebuilt one is the same. The run is
+    named after the stream and the batch's id, which makes a replay harmless. Progress is kept in the catalogue's
+    folder `streams/<name>`. Streams of different tables may run together; other writers of a table take turns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table):
-        super().__init__(spark, folder)
+    def __init__(self, catalogue: Catalogue, table: Table, name: str):
+        super().__init__(catalogue.spark, f"{catalogue.root}/streams/{name}")
+        self.catalogue = catalogue
         self.table = table
-        schema = f"scope string, {saved_schema(table)}"
-        self.rows = UpsertTable(spark, f"{folder}/snapshot", schema, [*table.key, "scope"], precedence=ARRIVAL)
 
-    def continue_from(self, catalogue: Catalogue) -> None:
-        """Begin with the catalogue's rows, unless the snapshot has begun already.
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Begin by compacting the catalogue's rows, where its snapshots are absent or damaged."""
+        concurrently(self.spark, partial(restore_snapshot, self.catalogue, table=self.table), self.table.scopes)
+        if not files.exists(self.spark, self._id_path):
+            files.write_text(self.spark, self._id_path, uuid.uuid4().hex)
+        return super().start(stream, every)
 
-        Streamed rows carry on the adopted tables, so `row_seq` decides between those. The rows of the catalogue's own
-        runs keep their order and come before all streamed ones.
-        """
+    def read(self) -> DataFrame:
+        """The table's snapshots, each row with its `scope`."""
+        return snapshot_rows(self.catalogue, [self.table])
 
-        def saved(scope: str) -> DataFrame:
-            runs = catalogue.runs(scope)
-            run_no = F.col("run_no") - (runs[-1].number + 1 if runs else 0)
-            return catalogue.saved_rows(scope, self.table).withColumns({"scope": F.lit(scope), "run_no": run_no})
+    def _commit(self, scope: str, rows: DataFrame, batch_id: int, after_runs: bool) -> None:
+        run = self.catalogue.open_batch(scope, files.read_text(self.spark, self._id_path), batch_id, after_runs)
+        if not run.is_merged():
+            run.save(self.table, rows.selectExpr(*self.table.fields, f"{run.number} AS run_no", "row_seq", "0 AS pos"))
+            merge_into_snapshot(self.catalogue, scope, self.table, run.rows(self.table), run.note_damage)
+            run.mark_merged()
 
-        if self.rows.is_blank():
-            self.apply(union_all(map(saved, self.table.scopes)), SEED_BATCH)
+    @property
+    def _id_path(self) -> str:
+        """Batch ids start again when a checkpoint is lost. The stream's id goes with it, so no batch is skipped."""
+        return f"{self.checkpoint_path}/_STREAM_ID"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        scoped = stream if "scope" in stream.columns else stream.withColumn("scope", F.lit(self.table.scopes[0]))
-        return scoped.selectExpr("scope", *self.table.fields, "0 AS run_no", "row_seq", "0 AS pos")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.rows.write(batch_id, keep_last(batch, self.rows.key, ARRIVAL))
+class TableSnapshot(CatalogueFeed):
+    """One table of the catalogue in all its scopes, from a stream of the rows that a crawler has saved.
 
-    def read(self) -> DataFrame:
-        """The rows that compaction keeps, each with its `scope`."""
-        return winners(self.rows.read(), self.table, ARRIVAL, within=["scope"])
+    Like adopted rows, they rank among each other by `row_seq` alone, whichever stream or batch brings them, and
+    before the rows that the catalogue's own runs have collected.
+    """
 
-    def snapshots(self) -> dict[str, DataFrame]:
-        """Each scope's rows, sorted and numbered as in a catalogue."""
-        rows = self.read()
+    def __init__(self, catalogue: Catalogue, table: Table, name: str = "saved"):
+        super().__init__(catalogue, table, f"{name}-{table.name}")
 
-        def snapshot(scope: str) -> tuple[str, DataFrame]:
-            return scope, arranged(rows.where(F.col("scope") == scope), self.table, ARRIVAL)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream if "scope" in stream.columns else stream.withColumn("scope", F.lit(self.table.scopes[0]))
 
-        return dict(concurrently(self.spark, snapshot, self.table.scopes))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def commit(scope: str) -> None:
+            self._commit(scope, batch.where(F.col("scope") == scope), batch_id, after_runs=False)
 
+        concurrently(self.spark, commit, self.table.scopes)
 
-class PortalSnapshot(StreamJob):
+
+class PortalSnapshot(CatalogueFeed):
     """The latest record of each directive, or of another portal's documents, from a stream of fetched pages.
 
-    A fetch that gives no record or no id changes nothing and goes to `quarantine`.
+    Its records are later than all that the catalogue had when they arrived; until another run comes between them,
+    `fetch_id` decides. A fetch that gives no record or no id changes nothing and goes to `quarantine`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, portal: Portal = DIRECTIVE_PORTAL):
-        super().__init__(spark, folder)
+    def __init__(self, catalogue: Catalogue, portal: Portal = DIRECTIVE_PORTAL, name: str = "fetched"):
+        super().__init__(catalogue, portal.table, f"{name}-{portal.detail_pages}")
         self.portal = portal
-        schema = f"{portal.table.schema}, fetch_id bigint"
-        self.records = UpsertTable(spark, f"{folder}/snapshot", schema, portal.table.key, precedence=["fetch_id"])
         rejects = "fetch_id bigint, url string, problem string"
-        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", rejects, ["fetch_id"])
-
-    def start_from(self, saved_rows: DataFrame) -> "PortalSnapshot":
-        """Begin with the last of `saved_rows` per key, unless the snapshot has begun already."""
-        if self.records.is_blank():
-            kept = keep_last(saved_rows, self.records.key)
-            self.records.write(SEED_BATCH, kept.selectExpr(*self.portal.table.fields, "bigint(NULL) AS fetch_id"))
-        return self
-
-    def continue_from(self, catalogue: Catalogue) -> None:
-        self.start_from(catalogue.snapshot(self.portal.table.scopes[0], self.portal.table).read())
+        self.quarantine = UpsertTable(self.spark, f"{self.folder}/quarantine", rejects, ["fetch_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return read_documents(stream, self.portal)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fetches = checkpoint(batch)
-        rows = {
-            self.records: keep_last(fetches.where("problem IS NULL").drop("problem"), self.records.key, ["fetch_id"]),
-            self.quarantine: fetches.where("problem IS NOT NULL").select("fetch_id", "url", "problem").distinct(),
-        }
-        concurrently(self.spark, lambda table: table.write(batch_id, rows[table]), rows)
+        with scratch_scope(self.spark):
+            fetches = materialize(batch)
+            records = fetches.where("problem IS NULL").withColumnRenamed("fetch_id", "row_seq")
+            rejects = fetches.where("problem IS NOT NULL").select("fetch_id", "url", "problem").distinct()
+            side_by_side(
+                self.spark,
+                partial(self._commit, self.table.scopes[0], records, batch_id, after_runs=True),
+                partial(self.quarantine.write, batch_id, rejects),
+            )
 
     def read(self) -> DataFrame:
-        return self.records.read()
+        """The snapshot, with the `fetch_id` of each record that was extracted rather than adopted."""
+        return super().read().selectExpr(*self.table.fields, "IF(run_no > 0, row_seq, NULL) AS fetch_id")
+
+
+def merge_streams(catalogue: Catalogue, streams: Mapping[Table, DataFrame], name: str = "saved") -> None:
+    """Merge what each table's stream of saved rows has delivered since the last call under this `name`."""
+
+    def catch_up(table: Table) -> None:
+        TableSnapshot(catalogue, table, name).start(streams[table]).awaitTermination()
+
+    concurrently(catalogue.spark, catch_up, streams)

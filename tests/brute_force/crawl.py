@@ -24,6 +24,12 @@ from tests.support import read_rows
 LAW_SCOPES = ("central", "local")
 SCOPES = (*LAW_SCOPES, "directive")
 LISTING = ["scope", "region_code"]
+TABLE_FIELDS = {
+    "law_info": LAW_FIELDS,
+    "law_relation": [*RELATION_KEY, "new_doc_code"],
+    "law_file": [*FILE_KEY, "region_id", "doc_code"],
+    "directive_info": DIRECTIVE_FIELDS,
+}
 
 
 def _pages(documents, page_size):
@@ -51,9 +57,16 @@ def _listing(row):
     return row["scope"], row["region_code"]
 
 
+def _whole_row(name, number, row):
+    """A row of one table under the columns of all four."""
+    blank = {field: None for fields in TABLE_FIELDS.values() for field in fields}
+    row_id = number if name in ("law_relation", "law_file") else None
+    return blank | pick(row, TABLE_FIELDS[name]) | {"table_name": name, "id": row_id}
+
+
 class Crawl:
     def __init__(self, folder):
-        names = "law_records law_relations law_files directive_records failed_urls".split()
+        names = "law_records law_relations law_files directive_records failed_urls crawl_runs".split()
         self.saved = {name: read_rows(folder, name) for name in names}
         self.fetches = defaultdict(list)
         for name in ("listing_pages", "law_pages", "directive_pages"):
@@ -315,8 +328,11 @@ class Crawl:
         ]
 
     def build_update_frontier(self):
+        return self._frontier(self._known)
+
+    def _frontier(self, known):
         walked = [(scope, urls) for scope, code, urls in self._recent if scope != "local" or code in self._provinces]
-        new = {(scope, url) for scope, urls in walked for url in urls} - self._known
+        new = {(scope, url) for scope, urls in walked for url in urls} - known
         failed = {(row["scope"], row["url"]) for row in self.saved["failed_urls"] if row["url"]}
         return [{"scope": k[0], "url": k[1], "is_new": k in new, "was_failed": k in failed} for k in new | failed]
 
@@ -388,9 +404,10 @@ class Crawl:
                         stale.append(pair | {"field": field, "saved_value": old[field], "fresh_value": new[field]})
         return stale
 
-    def _snapshots(self, scope, updating):
+    def _snapshots(self, scope, updating, wanted=None):
         """Each of the scope's compacted tables. A row's `order` begins with whether it is new."""
-        frontier = {row["url"] for row in self.build_update_frontier() if row["scope"] == scope}
+        wanted = self.build_update_frontier() if wanted is None else wanted
+        frontier = {row["url"] for row in wanted if row["scope"] == scope}
         documents = self._collected(scope, frontier if updating else self._listed(scope))
         fetch_ids = {row["url"]: row["fetch_id"] for row in documents}
 
@@ -415,12 +432,41 @@ class Crawl:
         rows = self._snapshots(scope, updating)[name]
         return [pick(row, fields) | ({"is_new": row["order"][0]} if updating else {}) for row in rows]
 
-    def published(self, updating):
-        central, local = (self._snapshots(scope, updating) for scope in LAW_SCOPES)
+    def published(self, updating, wanted=None):
+        central, local = (self._snapshots(scope, updating, wanted) for scope in LAW_SCOPES)
         both = {name: central[name] + local[name] for name in central}
         for name, key in (("law_info", ["region_id", "item_id"]), ("law_file", ["region_id", *FILE_KEY])):
             both[name] = last_per([row | {"place": place} for place, row in enumerate(both[name])], key, "place")
-        return both | self._snapshots("directive", updating)
+        return both | self._snapshots("directive", updating, wanted)
+
+    def snapshots_after(self, wanted):
+        return [
+            _whole_row(name, number, row) | {"scope": scope, "is_new": row["order"][0]}
+            for scope in SCOPES
+            for name, rows in self._snapshots(scope, True, wanted).items()
+            for number, row in enumerate(sorted(rows, key=lambda row: row["order"]), start=1)
+        ]
+
+    def snapshots_after_forgetting(self, *scopes):
+        return self.snapshots_after(self._frontier({key for key in self._known if key[0] not in scopes}))
+
+    def refresh_stale_records(self):
+        return self.snapshots_after(self.stale_catalogue_fields())
+
+    def maintain_shared_catalogue(self):
+        full = {run["run_id"] for run in self.saved["crawl_runs"] if run["run_kind"] == "full"}
+
+        def first_stream(name, scope):
+            return [row for row in self._saved(name, scope) if row["run_id"] in full]
+
+        kept = {scope: compact_laws(first_stream("law_records", scope)) for scope in LAW_SCOPES}
+        kept["directive"] = last_per(first_stream("directive_records", "directive"), ["doc_id"])
+        frontier = self._frontier({(scope, row["url"]) for scope, rows in kept.items() for row in rows})
+        return [
+            {column: value or None for column, value in _whole_row(name, number, row).items()}
+            for name, rows in self.published(True, frontier).items()
+            for number, row in enumerate(sorted(rows, key=lambda row: (row.get("scope", ""), row["order"])), start=1)
+        ]
 
     def collect_central_laws(self):
         return self._records("central", updating=False)

@@ -2,6 +2,7 @@
 
 import random
 from itertools import count
+from pathlib import Path
 
 from tests.support import at
 
@@ -10,6 +11,7 @@ ERROR_PAGE = "<html><body><h1>503</h1></body></html>"
 TABS = '<div class="header"><ul><li><a href="props">Thuộc tính</a><li><a href="rel">VB liên quan</a></ul></div>'
 UNCLOSED_LISTS = "<div>" + "<ul><li><a>x</a>" * 5000
 STRAY_END_TAGS = "<b>" * 20_000 + "</i>" * 100_000
+NESTED_TABLES = '<table><tr><td class="label">x' * 2000
 
 
 def law_url(item_id, region="TW"):
@@ -214,6 +216,22 @@ def tangled_files(seed=0):
     return {"chunk_files": files}
 
 
+# Ways to corrupt a Parquet file on purpose.
+DAMAGE = {
+    "not parquet": lambda data: b"deliberately damaged for the test",
+    "footer": lambda data: data[: -8 - (size := int.from_bytes(data[-8:-4], "little"))] + b"\xff" * size + data[-8:],
+    "data page": lambda data: data[:4] + b"\xff" * 400 + data[404:],
+    "checksum": lambda data: data.replace(b".example", b".exampel"),
+}
+
+
+def damage_files(folder, damage):
+    for part in Path(folder).rglob("part-*"):
+        part.write_bytes(DAMAGE[damage](part.read_bytes()))
+        if damage != "checksum":
+            part.with_name(f".{part.name}.crc").unlink()
+
+
 def _spoiled(chance, text, substitute=ERROR_PAGE):
     """Mostly `text`; otherwise null, empty, the substitute or cut off."""
     return chance.choice([*[text] * 9, None, "", substitute, text[: chance.randrange(len(text))]])

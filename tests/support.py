@@ -60,6 +60,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_cases(request, test, spark, folder: str) -> dict[Callable, Future]:
     """The rows of the `query` of each selected case of `test`. They run together, as one leaves most cores idle."""
     queries = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.function is test)

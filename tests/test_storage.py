@@ -1,6 +1,5 @@
 import csv
 import random
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,20 +7,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from lexloom.model import DIRECTIVE_INFO, LAW_FILE, LAW_INFO
-from lexloom.plans import snapshots
 from lexloom.plans.chunks import write_page_chunks, write_run_deltas
 from lexloom.plans.publishing import manifest, publish, publish_table
-from lexloom.plans.snapshots import merge_into_snapshot, rebuild_snapshots, record_failures
-from lexloom.session import shared_folder
-from lexloom.sources.catalogue import Catalogue, saved_schema
+from lexloom.plans.snapshots import rebuild_snapshots, record_failures
+from lexloom.session import concurrently, materialize, only_result, scratch_scope, shared_folder
+from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.damage import is_damaged
 from lexloom.sources.retention import superseded
 from lexloom.sources.sinks import screen
 from lexloom.sources.tables import Inputs
 from lexloom.sources.upserts import UpsertTable
 from lexloom.sources.versioned import CsvTable, VersionedTable
-from tests.brute_force.values import compact_laws
-from tests.made_up import law
+from tests.made_up import DAMAGE, damage_files, law
 from tests.support import at, frame, tuples, write_tables
 
 
@@ -108,24 +105,12 @@ def test_the_ledger_accumulates_is_replaced_or_stays(spark, tmp_path):
         assert tuples(catalogue.failed_urls("local")) == [(url,) for url in expected]
 
 
-# Ways to corrupt a Parquet file on purpose.
-DAMAGE = {
-    "not parquet": lambda data: b"deliberately damaged for the test",
-    "footer": lambda data: data[: -8 - (size := int.from_bytes(data[-8:-4], "little"))] + b"\xff" * size + data[-8:],
-    "data page": lambda data: data[:4] + b"\xff" * 400 + data[404:],
-    "checksum": lambda data: data.replace(b"laws.example", b"laws.exampel"),
-}
-
-
 @pytest.mark.parametrize("damage", DAMAGE)
 def test_absent_empty_and_damaged_snapshots_publish_as_empty(spark, tmp_path, damage):
     saved = write_tables(tmp_path / "saved", law_records=[law(1, "1"), law(2, "2", scope="local")])
     catalogue = Catalogue(spark, f"{tmp_path}/catalogue").adopt(Inputs(spark, saved))
     rebuild_snapshots(catalogue, [LAW_INFO, DIRECTIVE_INFO])
-    for part in Path(catalogue.snapshot("central", LAW_INFO).location()).glob("part-*"):
-        part.write_bytes(DAMAGE[damage](part.read_bytes()))
-        if damage != "checksum":
-            part.with_name(f".{part.name}.crc").unlink()
+    damage_files(catalogue.snapshot("central", LAW_INFO).path, damage)
 
     assert tuples(manifest(publish(catalogue, f"{tmp_path}/out"))) == [
         ("directive_info", 0, False),
@@ -145,25 +130,6 @@ def test_a_file_that_cannot_be_fetched_is_not_taken_for_damaged(spark, tmp_path)
         is_damaged(table)
 
 
-def test_merging_delta_by_delta_equals_compacting_all_rows_despite_stops(spark, tmp_path, monkeypatch):
-    catalogue, pick, history = Catalogue(spark, str(tmp_path)), random.Random(1).choice, []
-    for run_no, size in enumerate([40, 12, 12, 12]):
-        delta = [
-            law(n, pick([None, *"123456789abcdefg"]), pick("AaBC-"), "T", issuer=pick(["-", "M"]))
-            | {"run_no": run_no, "pos": 0}
-            for n in range(len(history), len(history) + size)
-        ]
-        merge = partial(merge_into_snapshot, catalogue, "local", LAW_INFO, frame(spark, saved_schema(LAW_INFO), delta))
-        if run_no == 2:
-            with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-                broken.setattr(snapshots, "arranged", lambda *arguments: 1 / 0)
-                merge()
-        merge()
-        history += [dict.fromkeys(LAW_INFO.fields) | row for row in delta]
-        kept = tuples(catalogue.snapshot("local", LAW_INFO).read(), "row_seq")
-        assert kept == sorted((row["row_seq"],) for row in compact_laws(history))
-
-
 def test_a_single_file_has_its_export_name_headers_and_order(spark, scattered, tmp_path):
     files = [{"row_seq": n, "scope": ("local", "central")[n % 2], "item_id": f"0{n}"} for n in range(60)]
     catalogue = Catalogue(spark, f"{tmp_path}/catalogue").adopt(Inputs(spark, write_tables(tmp_path, law_files=files)))
@@ -189,6 +155,21 @@ def test_the_shared_folder_follows_the_session_setting(spark, tmp_path):
     assert shared_folder(session).startswith(f"file:{tmp_path}/")
 
 
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    def is_stored(rows):
+        return all(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+    def count_in_steps():
+        steps.extend(concurrently(spark, materialize, [earlier, earlier]))
+        return steps[0].union(steps[1])
+
+    earlier, steps = materialize(spark.range(1)), []
+    with scratch_scope(spark):
+        result = only_result(spark, count_in_steps)
+        assert (result.count(), list(map(is_stored, steps))) == (2, [False, False])
+    assert is_stored(earlier) and not is_stored(result)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
