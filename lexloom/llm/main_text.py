@@ -3,45 +3,44 @@
 After Wu, Li, Hu and Wu, "Web news extraction via path ratios" (CIKM 2013). The paragraphs of an article share a path
 of tags, and that path carries long, punctuated text; menus and teasers have paths of their own, with short text.
 
-1. Text length and punctuation are added up per path, and the totals and the amounts per block are fused in a ratio.
-2. The ratios are smoothed along the page, so that a heading or short line gains from the prose beside it.
-3. Paths above a share of the best are content. The box with the most of it is the article, and the headings, lists
-   and tables inside that box go with it.
-
-Named furniture is left out beforehand, since ratios can't tell reader comments from prose; see `text_blocks`.
+1. Aggregate: the text outside links and its punctuation are added up per path.
+2. Fuse: both amounts, per block and per parent element, and the weight of the path's markup give one ratio. Paths
+   outside the surroundings of the best one keep a fraction of theirs.
+3. Smooth: a path gains from the ratios before and after it, so headings, lists and tables go with their prose.
+4. Threshold: a block is in the text if, and only if, its path reaches a share of the best ratio.
 """
 
-import math
 import re
-from collections import Counter, defaultdict
-from statistics import fmean
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from lexloom.extraction.dom import Element, read_page
 from lexloom.llm.batches import vectorized, whole_text
-from lexloom.llm.text_blocks import HEADINGS, Block, Place, find_places, read_blocks
+from lexloom.llm.tag_paths import Outline, Place
+from lexloom.llm.text_blocks import Block, read_blocks
 from lexloom.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
-# What a thread of reader comments is headed with in English, French, German and Spanish, with or without their number.
-_THREAD_HEADING = re.compile(r"[\d\W]*(?:comments?|replies|commentaires?|kommentare?|comentarios?)[\d\W]*", re.I)
-# Gaussian weights of a block's neighbours by their distance, and what is left of one for a neighbour in another box.
-_KERNEL = {distance: math.exp(-(distance**2) / 2) for distance in range(-2, 3)}
-_ACROSS_BOXES = 0.05
-# The factor that a path gains for each landmark on it, and how many of them count.
-_LANDMARK_GAIN, _MAX_LANDMARKS = 8.0, 4
+PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
+# What is left of a ratio away from the best path, and with each further path that it is smoothed across.
+FAR, FADING = 0.2, 0.97
+# Unpunctuated text right inside a `div` gains this much less, so that it needs prose on both sides to pass.
+LOOSE = 0.4
+# The ratio of one short word. A page whose best path has less is judged as if its declared article had that.
+ONE_WORD = 2.0
 
 
 def main_text(html: Column | str, threshold: float = 0.25) -> Column:
     """The article of a whole page: its blocks in page order, parted by line feeds, with references decoded.
 
-    A path is content if its ratio is at least `threshold` times the best one. Null, and a page of only furniture or
-    links, give the empty text. Of two equally full boxes the first wins. A page is parsed where it is read, in time
-    linear in its size, and broken markup is read as a browser would.
+    A path is content if its smoothed ratio is at least `threshold` times the best. Null, and a page of only links,
+    give the empty text. Of equally good paths the first leads. Each row, also a repeated one, is parsed alone where
+    it is read, in time linear in its size, and broken markup is read as a browser would. No other column is touched.
     """
 
     def extract_all(pages: pa.Array) -> pa.Array:
@@ -54,139 +53,69 @@ def extract(html: str, threshold: float = 0.25) -> str:
     """`main_text` of one page."""
 
     def article(document: Element) -> str:
-        places = find_places(document.page)
-        blocks = list(read_blocks(document.page, places))
-        ratios = _smoothed(blocks, _path_ratios(blocks))
-        least = threshold * max(ratios.values(), default=0)
-        content = {path: ratio for path, ratio in ratios.items() if ratio >= least > 0}
-        return "\n".join(block.text for block in _article_blocks(blocks, content, places)) if content else ""
+        blocks = list(read_blocks(document.page))
+        outline = Outline(document.page, blocks)
+        ratios = path_ratios(blocks, outline) if blocks else {}
+        least = threshold * max([ONE_WORD, *ratios.values()])
+        return "\n".join(block.text for block, place in zip(blocks, outline.places) if ratios[place.path] >= least)
 
     return read_page(html, article)
 
 
-def _path_ratios(blocks: list[Block]) -> dict[int, float]:
-    """For each path, the geometric mean of its text and its punctuation, each in total and per block."""
-    counts, lengths, marks, gains = Counter(), Counter(), Counter(), {}
-    for _, plain, place in blocks:
-        counts[place.path] += 1
-        lengths[place.path] += len(plain)
-        marks[place.path] += len(_PUNCTUATION.findall(plain))
-        gains[place.path] = _LANDMARK_GAIN ** max(-_MAX_LANDMARKS, min(place.landmarks, _MAX_LANDMARKS))
-    return {
-        path: gains[path] * (lengths[path] * (lengths[path] / n) * (1 + marks[path]) * (1 + marks[path] / n)) ** 0.25
-        for path, n in counts.items()
-    }
-
-
-def _smoothed(blocks: list[Block], ratios: dict[int, float]) -> dict[int, float]:
-    """Each path's mean, over its blocks, of the weighted ratios around the block, if that raises its own."""
-    by_path = defaultdict(list)
-    for number, block in enumerate(blocks):
-        total = weights = 0.0
-        for distance, weight in _KERNEL.items():
-            if 0 <= number + distance < len(blocks):
-                neighbour = blocks[number + distance].place
-                weight *= 1 if neighbour.box is block.place.box else _ACROSS_BOXES
-                total, weights = total + weight * ratios[neighbour.path], weights + weight
-        by_path[block.place.path].append(total / weights)
-    return {path: max(ratios[path], fmean(values)) for path, values in by_path.items()}
-
-
-def _article_blocks(blocks: list[Block], content: dict[int, float], places: dict[Element, Place]) -> list[Block]:
-    """The stretch of blocks from the article's headline to the end of its last box, without inserts and link lists."""
-    holders = _holders(blocks, places)
-    boxes = _article_boxes(blocks, content, places, holders)
-    outline = {places[box].article or box for box in boxes}
-    start, end = min(box.starts[0] for box in outline), max(box.ends[0] for box in outline)
-    inside = [number for number, block in enumerate(blocks) if start <= block.place.block.starts[0] <= end]
-    stretch = _without_thread(blocks[inside[0] : inside[-1] + 1], boxes, holders)
-    if not any(block.place.block.tag == "h1" for block in stretch):
-        before = blocks[: inside[0]]
-        stretch = (_opening(before, end, places) or _title_above(before, stretch[0], end, places)) + stretch
-
-    def belongs(block: Block) -> bool:
-        tag, box = block.place.block.tag, block.place.box
-        if block.place.path in content or tag in HEADINGS:
-            return True
-        is_insert = tag in ("div", "p") and box.tag == "div" and box not in boxes and box.starts[0] > start
-        return not is_insert and 4 * len(block.plain) > len(block.text)
-
-    return _without_tail(list(filter(belongs, stretch)), boxes)
-
-
-def _holders(blocks: list[Block], places: dict[Element, Place]) -> dict[Element, Element]:
-    """The box that holds each element. A box around a single block is only a wrapper, unless it is a landmark."""
-    sizes, holders = Counter(block.place.block for block in blocks), {}
-    for element in reversed(places):
-        sizes[element.parent] += sizes[element]
-    for element, place in places.items():
-        outer = places.get(element.parent)
-        holds = element is place.box and (not outer or sizes[element] > 1 or place.landmarks > outer.landmarks)
-        holders[element] = element if holds else holders[element.parent]
-    return holders
-
-
-def _article_boxes(
-    blocks: list[Block], content: dict[int, float], places: dict[Element, Place], holders: dict[Element, Element]
-) -> set[Element]:
-    """The box with the most content, or a landmark around it with a fair part itself, and those that continue it."""
-    volumes = Counter()
-    for _, plain, place in blocks:
-        volumes[holders[place.box]] += len(plain) * content.get(place.path, 0)
-    fullest = max(volumes, key=volumes.get)
-    rivals = (box for box in volumes if places[box].landmarks > 0 and _LANDMARK_GAIN * volumes[box] >= volumes[fullest])
-    chosen = next((box for box in rivals if box.starts <= fullest.starts and box.ends >= fullest.ends), fullest)
-    own = places[chosen]
-    # Bare boxes outside any landmark are columns of the layout, not parts of one text.
-    if not (chosen.tag == "section" or chosen.attribute("class") or own.landmarks):
-        return {chosen}
-    return {chosen, *(box for box in +volumes if (places[box].path, places[box].article) == (own.path, own.article))}
-
-
-def _without_thread(stretch: list[Block], boxes: set[Element], holders: dict[Element, Element]) -> list[Block]:
-    """Like boxes in a box of their own after the article's last block are comments or teasers, whatever their name."""
-    last = max(number for number, block in enumerate(stretch) if holders[block.place.box] in boxes)
-    first_on_path = {}
-    for _, _, place in stretch[last + 1 :]:
-        first = first_on_path.setdefault(place.path, place.box)
-        if first is not place.box and first.tag in ("div", "article"):
-            if first.parent.starts > stretch[last].place.block.starts:
-                return [block for block in stretch if block.place.block.starts < first.parent.starts]
-    return stretch
-
-
-def _without_tail(article: list[Block], boxes: set[Element]) -> list[Block]:
-    """Cut comments that a heading announces and whose paths are their own, and last headings of emptied boxes."""
-    last_on_path = {place.path: number for number, (_, _, place) in enumerate(article)}
-    last_text, stop = None, len(article)
-    for number, (text, _, place) in enumerate(article):
-        if place.block.tag not in HEADINGS:
-            last_text = max(last_text or 0, last_on_path[place.path])
-        elif last_text is not None and last_text < number and _THREAD_HEADING.fullmatch(text):
-            stop = number
-            break
-    if last_text is None:
-        return article
-    return article[: last_text + 1] + [block for block in article[last_text + 1 : stop] if block.place.box in boxes]
-
-
-def _title_above(before: list[Block], first: Block, end: int, places: dict[Element, Place]) -> list[Block]:
-    """A heading right above an article that begins without one, if a box within the page holds both."""
-    if not before or first.place.block.tag in HEADINGS:
-        return []
-    place = before[-1].place
-    box = place.box if place.box.ends[0] >= end else places.get(place.box.parent, place).box
-    holds_both = box.ends[0] >= end and box.tag not in ("", "body")
-    return before[-1:] if place.block.tag in HEADINGS and place.landmarks >= 0 and holds_both else []
-
-
-def _opening(before: list[Block], end: int, places: dict[Element, Place]) -> list[Block]:
-    """The headline above the article's box, and what follows it in its own box, if they share an enclosing box."""
-    for number, (_, _, place) in reversed(list(enumerate(before))):
-        if place.block.tag == "h1":
-            around = places.get(place.box.parent, place)
-            introduces = place.box.ends[0] >= end or (around.box.ends[0] >= end and around.landmarks > 0)
-            if introduces and place.landmarks >= (place.box.tag in ("", "body")):
-                return [block for block in before[number:] if block.place.box is place.box]
-            break
-    return []
+@dataclass
+class _Totals:
+    """What the blocks of one path add up to."""
+
+    place: Place | None = None
+    blocks: int = 0
+    length: int = 0
+    marks: int = 0
+    parents: set[Element] = field(default_factory=set)
+
+    def add(self, block: Block, place: Place) -> None:
+        self.place = place
+        self.blocks += 1
+        self.length += len(block.plain)
+        self.marks += len(PUNCTUATION.findall(block.plain))
+        self.parents.add(place.block.parent)
+
+    def fused(self) -> float:
+        """The paragraphs of a text share a parent. Comments have one each, so their number gains them nothing."""
+        per_block, per_parent = (self.length / n * (1 + self.marks / n) for n in (self.blocks, len(self.parents)))
+        return self.place.weight * (per_block * per_parent) ** 0.25
+
+    def openness(self, usual_weight: float) -> float:
+        """How much of the ratios around it the path can gain."""
+        weight = self.place.weight / usual_weight if self.place.weight < usual_weight else 1
+        return weight * (LOOSE if self.place.block.tag == "div" and not self.marks else 1)
+
+
+def path_ratios(blocks: list[Block], outline: Outline) -> dict[int, float]:
+    """The fused and smoothed ratio of each path."""
+    totals = defaultdict(_Totals)
+    for block, place in zip(blocks, outline.places):
+        totals[place.path].add(block, place)
+    fused = {path: total.fused() for path, total in totals.items()}
+
+    best, paths = max(fused, key=fused.get), [place.path for place in outline.places]
+    if fused[best] >= ONE_WORD:
+        near, usual_weight = {paths[number] for number in outline.surroundings(best)}, totals[best].place.weight
+    else:
+        near, usual_weight = {path for path, total in totals.items() if total.place.is_declared}, 1
+    nearness = {path: 1 if path in near else FAR for path in totals}
+    ratios = {path: fused[path] * nearness[path] for path in totals}
+
+    smoothed = dict(ratios)
+    for path, before, after in zip(paths, _carried(paths, ratios), reversed([*_carried(reversed(paths), ratios)])):
+        gained = totals[path].openness(usual_weight) * nearness[path] * (before + after) / 2
+        smoothed[path] = max(smoothed[path], gained)
+    return smoothed
+
+
+def _carried(paths: Iterable[int], ratios: dict[int, float]) -> Iterator[float]:
+    """For each block, the highest faded ratio up to it. Only a new path fades it, so no list or table is too long."""
+    level, seen = 0.0, set()
+    for path in paths:
+        level = max(level if path in seen else level * FADING, ratios[path])
+        seen.add(path)
+        yield level

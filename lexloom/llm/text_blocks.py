@@ -1,8 +1,7 @@
-"""Reading a page as blocks of visible text, each with the path of tags that leads to it."""
+"""Reading a page as blocks of visible text."""
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from lexloom.extraction import dom
@@ -12,109 +11,51 @@ from lexloom.session import send_with_tasks
 
 send_with_tasks(__name__, dom.__name__)
 
-HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
-# Tags that lay out a page, as opposed to those that structure a text.
-_BOXES = frozenset({"body", "main", "article", "section", "div", "center", "form", "td"})
-# Tags whose contents are never article text: they are not shown, are controls, or are declared to be an aside.
-_NEVER_CONTENT = frozenset(
+# Tags whose contents HTML itself defines as not shown, as controls, or as apart from the text.
+_NO_TEXT = frozenset(
     "aside audio button canvas datalist dialog footer iframe label menu nav noscript object select svg template"
     " video".split()
 )
-# Words in a class, id or role that name the furniture around an article, and words that name the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline"
-    " comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr"
-    " header masthead menu meta modal nav navbar navigation newsletter notice pagination popup promo related replies"
-    " reply respond share sidebar signup social sponsor sponsored subscribe tags toolbar".split()
-)
-_ARTICLE_WORDS = frozenset({"article", "content", "entry", "main", "post", "story"})
-# Parts of a text, whose names describe their look: 'section-header', or 'comment' in highlighted code.
-_NAMED_FOR_STYLE = HEADINGS | {"html", "body", "main", "thead", "th", "pre", "code"}
-
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A name such as 'has-sidebar' or 'comments-open' describes an element's neighbours.
-_STATE_NAME = re.compile(r"\b(?:(?:has|no|with|without|category|tag)[-_]\S*|comments[-_](?:open|closed))")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNEVEN_SPACE = re.compile(f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))")
 
 
-class Place(NamedTuple):
-    """Where in a page an element is. Elements share a `path` if the tags and classes of the blocks above agree."""
-
-    path: int
-    block: Element
-    box: Element
-    article: Element | None = None
-    landmarks: int = 0
-    in_link: bool = False
-
-
 class Block(NamedTuple):
-    """A run of text between two block edges or line breaks. `plain` is the part of it outside links."""
+    """The `text` between two block edges or line breaks, its `plain` part outside links, and what encloses it all."""
 
     text: str
     plain: str
-    place: Place
-
+    element: Element
 
-def find_places(page: dom.Page) -> dict[Element, Place]:
-    """The place of every element that may hold article text. Hidden elements and named furniture have none.
 
-    `landmarks` counts the elements above that announce an article, less those that are named like furniture but
-    must stay because a headline or the main element is inside them. An `article` with the headline counts twice, and
-    one among others in a list, which is a comment or a teaser, not at all.
-    """
-    document, *elements = page.elements
-    headlined = {_enclosing_box(element) for element in elements if element.tag == "h1"}
-    titled = _ancestors(element for element in elements if element.tag in HEADINGS)
-    articles = [element for element in elements if element.tag == "article"]
-    anchors = [element for element in elements if element.tag in ("h1", "main")]
-    wrappers = _ancestors(anchors if anchors or len(articles) > 1 else articles)
-    listed = _listed(articles) - wrappers
-    places, paths = {document: Place(0, document, document)}, {}
-    for element in elements:
-        tag, outer = element.tag, places.get(element.parent)
-        if outer is None or tag in _NEVER_CONTENT or (element.source and _is_hidden(element)):
-            continue
-        words = _words(element, "class", "id", "role", "itemprop") if outer.block.tag != "pre" else set()
-        furniture = tag in ("header", "form") or (tag not in _NAMED_FOR_STYLE and bool(words & _FURNITURE_WORDS))
-        if furniture and element not in wrappers and not _is_page_form(element):
-            is_only_header = tag != "form" and words & _FURNITURE_WORDS <= {"header"}
-            if not (is_only_header and outer.landmarks > 0 and element in titled):
-                continue
-        if tag not in dom.BLOCKS and tag != "body":
-            places[element] = outer._replace(in_link=True) if tag == "a" and element.attribute("href") else outer
-            continue
-        if tag == "article":
-            announces = (element not in listed) + (element in wrappers)
-        else:
-            announces = tag == "main" or element in headlined or bool(words & _ARTICLE_WORDS)
-        step = outer.path, tag, announces, frozenset(_words(element, "class", "id")) if tag in _BOXES else None
-        places[element] = Place(
-            path=paths.setdefault(step, len(paths) + 1),
-            block=element,
-            box=element if tag in _BOXES else outer.box,
-            article=element if tag == "article" else outer.article,
-            landmarks=outer.landmarks + (-1 if furniture else announces),
-            in_link=outer.in_link,
-        )
-    return places
-
-
-def read_blocks(page: dom.Page, places: dict[Element, Place]) -> Iterator[Block]:
+def read_blocks(page: dom.Page) -> Iterator[Block]:
     """The blocks that have text, in page order, trimmed and with each run of white space as one space."""
-    pieces, plain, place = [], [], None
+    is_linked = _shown_elements(page)
+    pieces, plain, around = [], [], None
     for element, piece in _owned_pieces(page):
-        if element not in places and places.get(element.parent) is None:
-            continue
         if piece in (dom.EDGE, dom.BREAK):
-            if text := "".join(pieces).strip(WHITE_SPACE):
-                yield Block(_UNEVEN_SPACE.sub(" ", text), " ".join("".join(plain).split()), place)
-            pieces, plain = [], []
-        elif element in places:
-            place = places[element]
+            if element in is_linked or element.parent in is_linked:
+                if around:
+                    text = _UNEVEN_SPACE.sub(" ", "".join(pieces).strip(WHITE_SPACE))
+                    yield Block(text, " ".join("".join(plain).split()), around)
+                pieces, plain, around = [], [], None
+        elif element in is_linked:
             pieces.append(piece)
-            plain.append("" if place.in_link else piece)
+            plain.append("" if is_linked[element] else piece)
+            if piece.strip(WHITE_SPACE):
+                around = around or element
+                while not around.number <= element.number <= around.ends[0]:
+                    around = around.parent
+
+
+def _shown_elements(page: dom.Page) -> dict[Element, bool]:
+    """The elements whose text counts, and whether each is inside a link."""
+    document, *elements = page.elements
+    shown = {document: False}
+    for element in elements:
+        if element.parent in shown and element.tag not in _NO_TEXT and not (element.source and _is_hidden(element)):
+            shown[element] = shown[element.parent] or (element.tag == "a" and bool(element.attribute("href")))
+    return shown
 
 
 def _owned_pieces(page: dom.Page) -> Iterator[tuple[Element, str]]:
@@ -130,39 +71,7 @@ def _owned_pieces(page: dom.Page) -> Iterator[tuple[Element, str]]:
     yield document, dom.EDGE
 
 
-def _words(element: Element, *attributes: str) -> set[str]:
-    if not element.source:
-        return set()
-    names = _STATE_NAME.sub("", " ".join(element.attribute(name) or "" for name in attributes))
-    return {word.lower() for word in _NAME_WORD.findall(names)}
-
-
 def _is_hidden(element: Element) -> bool:
     if element.attribute("hidden") is not None or element.attribute("aria-hidden") == "true":
         return True
     return bool(_HIDING_STYLE.search(element.attribute("style") or ""))
-
-
-def _listed(articles: list[Element]) -> set[Element]:
-    """The articles that share their parent, or their list, with another."""
-    lists = {article: article.parent.parent if article.parent.tag == "li" else article.parent for article in articles}
-    sizes = Counter(lists.values())
-    return {article for article, holder in lists.items() if sizes[holder] > 1}
-
-
-def _is_page_form(element: Element) -> bool:
-    """Some frameworks wrap the whole body in one form."""
-    return element.tag == "form" and element.ends[0] - element.starts[0] > 0.8 * len(element.page.elements)
-
-
-def _enclosing_box(headline: Element) -> Element:
-    """The element that a headline introduces: its parent, or the parent of its header or first section."""
-    return headline.parent.parent if headline.parent.tag in ("header", "hgroup", "section") else headline.parent
-
-
-def _ancestors(elements: Iterable[Element]) -> set[Element]:
-    found = set()
-    for element in elements:
-        while (element := element.parent) and element not in found:
-            found.add(element)
-    return found

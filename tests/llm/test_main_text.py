@@ -1,12 +1,18 @@
 """The pages here, with their adverts and reader comments, are made up for the tests."""
 
 import time
+from collections import defaultdict
+from statistics import geometric_mean
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lexloom.extraction.dom import Page
+from lexloom.llm import main_text as ratios
+from lexloom.llm import tag_paths
 from lexloom.llm.main_text import extract, main_text
+from lexloom.llm.text_blocks import read_blocks
 from tests.llm.corpus import prose
 from tests.support import frame, tuples
 
@@ -85,6 +91,75 @@ def test_small_cases(html, blocks):
     assert extract(html) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    ("insert", "blocks"),
+    [
+        (f"<section id=related-work><h2>Others</h2><p>{THREE}</section>", ["Others", THREE]),
+        ("<section id=social-history><p>Brief</section><section id=cookies><p>Bake</section>", ["Brief", "Bake"]),
+        ("<table class=market-share><tr class=header><td>Firm<td class=share>9</table>", ["Firm", "9"]),
+        ("<p>See <a class=related href=x>this</a> too", ["See this too"]),
+        ("<div class=note>Mind the gap</div><div class=note><p>Twice</div>", ["Mind the gap", "Twice"]),
+        ("<table>" + "<tr><th>a<td>1" * 300 + "</table><h4>After</h4>", ["a", "1"] * 300 + ["After"]),
+        (f"<form><p>{TEASER}<select>{'<option>x' * 5}</select></form>", []),
+        (f"<form><p>{TEASER}<select>{'<option>x' * 200}</select></form>", []),
+        (f"<div class='col related-posts'><p>{TEASER}</div>", []),
+    ],
+    ids=range(9),
+)
+def test_a_word_in_a_name_costs_no_text_and_a_form_goes_at_any_size(insert, blocks):
+    page = f"<article><h1>T</h1><div class='article-body ads-enabled'><p>{ONE}</p>{insert}<p>{TWO}</div></article>"
+    assert extract(page).split("\n") == ["T", ONE, *blocks, TWO]
+
+
+def test_prose_outweighs_the_name_of_its_box():
+    assert extract(f"<div class=x><p>Home<p>Shop</div><div class=sidebar><p>{ONE}<p>{TWO}</div>") == f"{ONE}\n{TWO}"
+
+
+def plain_ratios(blocks, outline):
+    """Aggregation, fusion and smoothing as they are defined, with a loop over all pairs of blocks."""
+    on_path, paths = defaultdict(list), [place.path for place in outline.places]
+    for block, place in zip(blocks, outline.places):
+        on_path[place.path].append((block.plain, place))
+    fused, weights, loose = {}, {}, {}
+    for path, members in on_path.items():
+        text, place = "".join(plain for plain, _ in members), members[0][1]
+        marks, units = sum(map(text.count, ".,;:!?")), (len(members), len({own.block.parent for _, own in members}))
+        features = [*(len(text) / n for n in units), *(1 + marks / n for n in units)]
+        fused[path], weights[path] = place.weight * (geometric_mean(features) if text else 0), place.weight
+        loose[path] = 0.4 if place.block.tag == "div" and not marks else 1
+    best = max(fused, key=fused.get)
+    near = {path: 1 if any(paths[n] == path for n in outline.surroundings(best)) else 0.2 for path in fused}
+
+    def heard(order, at):
+        new = [path not in order[:n] for n, path in enumerate(order)]
+        return max(fused[order[n]] * near[order[n]] * 0.97 ** sum(new[n + 1 : at + 1]) for n in range(at + 1))
+
+    def gained(path):
+        own = (n for n in range(len(paths)) if paths[n] == path)
+        around = max(heard(paths, n) + heard(paths[::-1], len(paths) - 1 - n) for n in own)
+        return min(weights[path] / weights[best], 1) * loose[path] * around / 2
+
+    return {path: near[path] * max(fused[path], gained(path)) for path in fused}
+
+
+@pytest.mark.parametrize("body", LAYOUTS.values(), ids=LAYOUTS)
+def test_the_text_is_exactly_the_paths_whose_smoothed_ratio_reaches_the_threshold(body):
+    blocks = list(read_blocks(page := Page(body)))
+    expected = plain_ratios(blocks, outline := tag_paths.Outline(page, blocks))
+    assert ratios.path_ratios(blocks, outline) == pytest.approx(expected)
+    for threshold in (0.001, 0.25, 0.7, 0.999):
+        passing = {path for path, ratio in expected.items() if ratio >= threshold * max(expected.values())}
+        texts = [block.text for block, place in zip(blocks, outline.places) if place.path in passing]
+        assert extract(body, threshold).split("\n") == texts
+
+
+@pytest.mark.parametrize("body", LAYOUTS.values(), ids=LAYOUTS)
+def test_without_its_ratios_no_layout_is_read_right(monkeypatch, body):
+    monkeypatch.setattr(ratios._Totals, "fused", lambda totals: 1.0)
+    monkeypatch.setattr(ratios, "FAR", 1)
+    assert extract(body).split("\n") != BLOCKS
+
+
 @pytest.mark.parametrize("unit", ["<div>deep. ", "<p>wide. ", "<ul><li><a>x.</a>", "<b>y </i>", "<article><h1>z."])
 def test_huge_and_broken_pages_are_read_to_their_end_in_linear_time(unit):
     started = time.process_time()
