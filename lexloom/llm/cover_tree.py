@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from lexloom.llm.batches import offsets_of
 from lexloom.operators.components import merge_roots
@@ -72,6 +73,14 @@ class CoverTree(NamedTuple):
         return _ranges(self.first_child[nodes], self.fanout[nodes])
 
 
+def unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix, in double precision and scaled to length 1."""
+    rows = vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+    # Scaling first keeps the squares of huge and tiny components within range.
+    scaled = rows.astype(np.float64) / np.abs(rows).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def chord(cosine: float | np.ndarray) -> float | np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 

@@ -1,9 +1,8 @@
 """Finding near-duplicate embeddings exactly, by dual traversal of cover trees.
 
-Equal vectors are merged into one weighted point. Points are ordered so that neighbours tend to be adjacent and cut
-into blocks of a fixed size, each of which becomes a cover tree; no label, however large, meets in one task. The balls
-of consecutive blocks are nested into larger ones. Spark descends these upper levels pair by pair and prunes by their
-radii, and tasks continue the traversal inside the pairs of blocks that remain. A task takes a tile of neighbouring
+Equal vectors are merged into one weighted point. Spark builds and descends the upper levels of each label's tree, down
+to blocks that fit a task; see `cover_levels`. So no label, however large, meets in one task. Each block becomes a cover
+tree of its own, and tasks continue the traversal inside the pairs of blocks that remain. A task takes a tile of such
 pairs, so a tree is shuffled once per tile instead of once per partner.
 
 Radii prune well when vectors cluster or have few true dimensions. Among evenly scattered vectors of many dimensions
@@ -12,21 +11,18 @@ no ball excludes another, and the work, though spread over the cluster, grows wi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexloom.llm.batches import offsets_of, vectorized
-from lexloom.llm.cover_tree import MARGIN, CoverTree, chord, link_trees
+from lexloom.llm.cover_levels import cut_blocks
+from lexloom.llm.cover_tree import CoverTree, chord, link_trees, unit_rows
 from lexloom.operators.components import components_by_smallest
 from lexloom.operators.joins import skew_join, union_all
 from lexloom.operators.ordering import number_rows
-from lexloom.session import checkpoint, materialize, send_with_tasks
+from lexloom.session import checkpoint, materialize, only_result, send_with_tasks
 
 send_with_tasks(__name__)
 
-# How many balls one of the next level encloses.
-_FANOUT = 16
-_HYPERPLANES = 62
 # A side of a tile has so many blocks, or fewer if they would hold more than so many components of vectors.
 _TILE_BLOCKS, _TILE_COMPONENTS = 8, 1 << 22
 
@@ -37,8 +33,13 @@ def link_embeddings(embeddings: DataFrame, threshold: float, block_size: int = 1
     For each row, the result has its integer `vec_id`, the `n_links` to other rows, the `component_id`, which is the
     smallest id that links lead to, and whether it is that one and so is `kept`. A row links to nothing if its id or
     label is null, or its vector is null, zero or has a component that is null or not finite. Vectors of different
-    lengths don't link. Repeated rows link to each other, and rows of one id are in one component.
+    lengths don't link. Repeated rows link to each other, and rows of one id are in one component. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
+    return only_result(embeddings.sparkSession, lambda: _link(embeddings, threshold, block_size))
+
+
+def _link(embeddings: DataFrame, threshold: float, block_size: int) -> DataFrame:
     # Single precision is widened only inside tasks, which halves the shuffles.
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
@@ -50,73 +51,31 @@ def link_embeddings(embeddings: DataFrame, threshold: float, block_size: int = 1
         F.when(usable, vector).alias("vector"),
     )
     distinct = rows.dropna().groupBy("space", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
-    points = materialize(distinct.withColumn("sides", _sides("vector")))
-    numbered = number_rows(points, ["space", "sides", "id"], "point")
-    blocks = numbered.withColumn("node", F.expr(f"(point - 1) div {block_size}")).groupBy("space", "node")
-    space_type = rows.schema["space"].dataType.simpleString()
-    schema = f"space {space_type}, node bigint, centre array<double>, radius double, tree binary"
-    trees = checkpoint(blocks.applyInArrow(_plant, schema))
-
-    pairs = _close_blocks(materialize(trees.drop("tree")), float(chord(threshold)), points.count() // block_size)
-    tiles = _seats(pairs, block_size).join(trees.select("space", "node", "tree"), ["space", "node"])
+    points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()))
+    blocks = cut_blocks(points, float(chord(threshold)), block_size)
+    schema = f"space {rows.schema['space'].dataType.simpleString()}, node bigint, tree binary"
+    trees = checkpoint(blocks.points.groupBy("space", "node").applyInArrow(_plant, schema))
+
+    numbers = number_rows(materialize(trees.select("space", "node")), ["space", "node"], "number")
+    numbered_trees = trees.join(numbers, ["space", "node"]).selectExpr("space", "number AS node", "tree")
+    tiles = _seats(_numbered_pairs(blocks.pairs, numbers), block_size).join(numbered_trees, ["space", "node"])
     found = tiles.groupBy("space", "tile").applyInArrow(
         lambda tile: _traverse(tile, threshold), "point bigint, links bigint, root bigint"
     )
-    return _summarize(materialize(_members(rows, numbered)), materialize(found))
-
-
-def _sides(vector: str) -> Column:
-    """One bit for the side of each of some fixed hyperplanes. Sorting by it only makes blocks tighter."""
-
-    def sides(vectors: pa.Array) -> pa.Array:
-        lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-        keys = np.empty(len(vectors), np.int64)
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            points = _unit(values[offsets_of(lengths)[rows, None] + np.arange(length)])
-            above = points @ np.random.default_rng(0).normal(size=(length, _HYPERPLANES)) > 0
-            keys[rows] = above @ (1 << np.arange(_HYPERPLANES))
-        return pa.array(keys)
-
-    return vectorized(sides, "bigint")(vector)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    # Scaling first keeps the squares of huge and tiny components within range.
-    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    return _summarize(materialize(_members(rows, points)), materialize(found))
 
 
 def _plant(block: pa.Table) -> pa.Table:
-    points = _unit(block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1))
-    tree = CoverTree.build(points, block["point"].to_numpy(), block["weight"].to_numpy())
-    root = {"centre": [tree.points[0]], "radius": tree.radius[:1], "tree": [tree.to_bytes()]}
-    return pa.table({"space": block["space"][:1], "node": block["node"][:1], **root})
-
-
-def _close_blocks(balls: DataFrame, reach: float, last_node: int) -> DataFrame:
-    """The nodes `one` <= `other` of each space whose balls come within `reach`, found below such pairs of parents."""
-    if last_node == 0:
-        return balls.selectExpr("space", "node AS one", "node AS other")
-    siblings = F.sort_array(F.collect_list(F.struct("node", "centre", "radius"))).alias("children")
-    families = materialize(balls.groupBy("space", F.expr(f"node div {_FANOUT}").alias("parent")).agg(siblings))
-    centre = F.col("children")[0].centre
-    radius = F.array_max(F.transform("children", lambda child: _distance(centre, child.centre) + child.radius))
-    parents = families.select("space", F.col("parent").alias("node"), centre.alias("centre"), radius.alias("radius"))
-
-    pairs = _close_blocks(parents, reach, last_node // _FANOUT)
-    for side in ("one", "other"):
-        pairs = pairs.join(families.toDF("space", side, f"{side}_children"), ["space", side])
-    children = pairs.withColumn("one", F.explode("one_children")).withColumn("other", F.explode("other_children"))
-    one, other = F.col("one"), F.col("other")
-    gap = _distance(one.centre, other.centre) - one.radius - other.radius
-    close = children.where((one.node <= other.node) & (gap <= reach + MARGIN))
-    return close.select("space", one.node.alias("one"), other.node.alias("other"))
+    tree = CoverTree.build(unit_rows(block["vector"]), block["point"].to_numpy(), block["weight"].to_numpy())
+    return pa.table({"space": block["space"][:1], "node": block["node"][:1], "tree": [tree.to_bytes()]})
 
 
-def _distance(one: Column, other: Column) -> Column:
-    squares = F.zip_with(one, other, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+def _numbered_pairs(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The pairs of blocks, and each block with itself, by their consecutive numbers."""
+    for side in ("one", "other"):
+        pairs = pairs.join(numbers.toDF(f"{side}_number", "space", side), ["space", side])
+    both = pairs.select("space", "one_number", "other_number").union(numbers.select("space", "number", "number"))
+    return both.toDF("space", "one", "other")
 
 
 def _seats(pairs: DataFrame, block_size: int) -> DataFrame:

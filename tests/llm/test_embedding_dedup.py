@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 
 from lexloom.llm import cover_tree, embedding_dedup
+from lexloom.llm.cover_levels import cut_blocks
 from lexloom.llm.cover_tree import CoverTree, link_trees
-from tests.llm.corpus import smallest_connected
+from lexloom.llm.queries import deduplicate_embeddings
+from tests.llm.corpus import smallest_connected, write_corpus
 from tests.support import frame, tuples
 
 VECTORS = "vec_id bigint, embedding array<double>, label string"
@@ -48,12 +50,31 @@ def test_radii_spare_most_comparisons_when_there_are_few_true_dimensions(monkeyp
     assert sum(compared) < 0.05 * 2000**2
 
 
-def test_blocks_that_are_far_apart_never_meet(spark):
-    balls = [("a", node, [float(node), 0.0], 0.3) for node in range(40)] + [("b", 39, [39.0, 0.0], 0.3)]
-    pairs = embedding_dedup._close_blocks(
-        frame(spark, "space string, node bigint, centre array<double>, radius double", balls), 0.5, 39
-    )
-    assert tuples(pairs) == [("a", n, m) for n in range(40) for m in (n, n + 1) if m < 40] + [("b", 39, 39)]
+def test_blocks_follow_tight_clusters_and_those_far_apart_never_meet(spark):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(200, 64))[random.integers(200, size=8192)] + 0.15 * random.normal(size=(8192, 64))
+    table = frame(spark, "point bigint, vector array<double>", enumerate(points)).selectExpr("*", "'a' AS space")
+    blocks = cut_blocks(table, cover_tree.chord(0.93), block_size=256)
+
+    nodes, pairs = np.array(tuples(blocks.points, "point", "node"))[:, 1], tuples(blocks.pairs, "one", "other")
+    sizes = np.unique(nodes, return_counts=True)[1]
+    assert sizes.max() <= 1.5 * 256 and len(pairs) + len(sizes) < 0.2 * len(sizes) * (len(sizes) + 1) / 2
+    units = np.float32(points / np.linalg.norm(points, axis=1, keepdims=True))
+    assert {(one, other) for one, other in nodes[np.argwhere(units @ units.T >= 0.93)] if one < other} <= set(pairs)
+
+
+def test_the_query_finds_planted_links_in_a_label_of_several_blocks(spark, tmp_path):
+    random = np.random.default_rng(5)
+    scattered = random.normal(size=(1500, 64))
+    planted, parallel = scattered[:300] + 0.38 * random.normal(size=(300, 64)), np.outer(range(1, 1101), scattered[-1])
+    points = np.float32([*scattered, *planted, *parallel]).astype(float)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.93
+    assert 100 < linked[:300, 1500:1800].sum() < 300
+
+    folder = write_corpus(tmp_path, embeddings=[(n, point.tolist(), 7) for n, point in enumerate(points)])
+    expected = [(n, row.sum() - 1, row.argmax(), row.argmax() == n) for n, row in enumerate(linked)]
+    assert tuples(deduplicate_embeddings(spark, folder)) == expected
 
 
 @pytest.mark.parametrize(("dimensions", "side"), [(64, 8), (2048, 2), (10_000, 1)])
