@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.llm.batches import offsets_of
-from lexloom.llm.jaccard_meetings import likely_meetings, remaining_meetings
+from lexloom.llm.jaccard_meetings import likely_meetings, remaining_meetings, seats
 from lexloom.llm.jaccard_screening import digest, screen, shared_tokens, token_sets
 from lexloom.llm.rows import wrap
 from lexloom.llm.signature_tree import link_sets
 from lexloom.operators.components import components_by_smallest, connected_components
 from lexloom.operators.joins import skew_join
-from lexloom.session import materialize, send_with_tasks
+from lexloom.session import materialize, only_result, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -36,18 +36,23 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80, block
 
     Two documents link if the sets of `width`-word shingles of their whole `text` intersect in at least `percent` % of
     their union; see `shingle_set`. A document without words links to nothing. Rows without an id are ignored, and an
-    id with several texts stands for the one with the highest digest. A task holds about twice `block_tokens` tokens.
+    id with several texts stands for the one with the highest digest. Other columns are ignored, and an empty table
+    gives no rows. A task holds about twice `block_tokens` tokens.
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("The similarity must be from 1 to 100 percent, and a shingle needs a word.")
     rows = documents.select(F.col("doc_id").cast("bigint").alias("id"), "text").where("id IS NOT NULL")
+    return only_result(documents.sparkSession, lambda: _group(rows, width, percent, block_tokens))
+
+
+def _group(rows: DataFrame, width: int, percent: int, block_tokens: int) -> DataFrame:
     members = materialize(screen(rows, width, percent))
     unsettled = materialize(members.where("id = original AND isolated_size IS NULL").select("id"))
     candidates = materialize(token_sets(rows, unsettled, width))
     sets = materialize(shared_tokens(candidates, percent))
 
-    likely = materialize(connected_components(_link(likely_meetings(sets, block_tokens), sets, percent)))
-    remaining = _link(remaining_meetings(sets, likely, percent, block_tokens), sets, percent)
+    likely = materialize(connected_components(_link(likely_meetings(sets, block_tokens), sets, percent, block_tokens)))
+    remaining = _link(remaining_meetings(sets, likely, percent, block_tokens), sets, percent, block_tokens)
     components = components_by_smallest(remaining.union(likely.where("node != component")))
 
     sizes = candidates.selectExpr("id AS original", "size AS compared_size")
@@ -63,10 +68,14 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     """The one row with the smallest `doc_id` of each group of `group_similar`, with all its columns."""
     firsts = group_similar(documents, width, percent).where("doc_id = component_id")
     rows = wrap(documents, doc_id=F.col("doc_id")).join(firsts, "doc_id", "semi")
-    return rows.groupBy("doc_id").agg(F.max_by("row", digest("row.text")).alias("row")).select("row.*")
+    repeated = materialize(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        chosen = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(F.max_by("row", digest("row.text")))
+        rows = rows.join(repeated, "doc_id", "anti").select("doc_id", "row").union(chosen)
+    return rows.select("row.*")
 
 
-def _link(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _link(meetings: DataFrame, sets: DataFrame, percent: int, block_tokens: int) -> DataFrame:
     """Edges that connect the same sets as the links do, where each `id` in block `own` meets block `other`."""
 
     def link(meeting: pa.Table) -> pa.Table:
@@ -79,13 +88,5 @@ def _link(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         joined = np.flatnonzero(roots != np.arange(len(ids)))
         return pa.table({"source": ids[joined], "target": ids[roots[joined]]})
 
-    seated = skew_join(meetings, sets, ["id"]).selectExpr(
-        "least(own, other) AS lower",
-        "greatest(own, other) AS upper",
-        "own <= other AS left",
-        "own >= other AS right",
-        "id",
-        "size",
-        "tokens",
-    )
+    seated = skew_join(seats(meetings, block_tokens), sets, ["id"])
     return seated.groupBy("lower", "upper").applyInArrow(link, "source bigint, target bigint")

@@ -1,7 +1,7 @@
 """The second half of the Jaccard join: deciding which sets a task compares.
 
 Sets are dealt into blocks of bounded size. A row of a meeting says that the set `id`, as a member of block `own`, is
-compared with block `other`, which may be the same.
+compared with block `other`, which may be the same. Most meetings are of two or three sets; those share a block.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ def likely_meetings(sets: DataFrame, block_tokens: int) -> DataFrame:
     anchored = sets.selectExpr("id", _LOAD, f"explode({extremes}) AS anchor")
     dealt = skew_join(anchored, _block_counts(anchored, ["anchor"], block_tokens).where("sets > 1"), ["anchor"])
     block = _block("anchor", _own_part("anchor"))
-    return dealt.select("id", block.alias("own"), block.alias("other"))
+    return dealt.select("id", "load", block.alias("own"), block.alias("other"))
 
 
 def remaining_meetings(sets: DataFrame, components: DataFrame, percent: int, block_tokens: int) -> DataFrame:
@@ -40,7 +40,26 @@ def remaining_meetings(sets: DataFrame, components: DataFrame, percent: int, blo
     mutual = counts.join(counts.selectExpr("host AS family", "family AS host", "parts AS host_parts"), _FAMILIES)
     dealt = skew_join(visits, mutual, _FAMILIES).selectExpr("*", "explode(sequence(0L, host_parts - 1)) AS part")
     own, other = _block("family", _own_part("host")), _block("host", F.col("part"))
-    return dealt.select("id", own.alias("own"), other.alias("other"))
+    return dealt.select("id", "load", own.alias("own"), other.alias("other"))
+
+
+def seats(meetings: DataFrame, block_tokens: int) -> DataFrame:
+    """Each `id` in every traversal that it needs, on its `left` side, its `right` or both.
+
+    A traversal is named by the blocks `lower` and `upper`. Meetings of under a quarter of a block are dealt together
+    into full ones, whose trees then tell the sets that belong together from all the others.
+    """
+    ends = "least(own, other) AS lower", "greatest(own, other) AS upper"
+    sides = materialize(meetings.selectExpr("id", "load", *ends, "own <= other AS left", "own >= other AS right"))
+    totals = sides.groupBy("lower", "upper").agg(F.sum("load").alias("total"))
+    small = materialize(totals.where(4 * F.col("total") <= block_tokens))
+    blocks = (small.agg(F.sum("total")).first()[0] or 0) // block_tokens + 1
+
+    sized = skew_join(sides, small, ["lower", "upper"], "left")
+    shared = f"named_struct('group', pmod(xxhash64(lower, upper), {blocks}L), 'part', -1L)"
+    together = sized.where("total IS NOT NULL").selectExpr("id", f"{shared} AS block").distinct()
+    alone = sized.where("total IS NULL").select("id", "lower", "upper", "left", "right")
+    return alone.union(together.selectExpr("id", "block AS lower", "block AS upper", "true", "true"))
 
 
 def _postings(sets: DataFrame, components: DataFrame, percent: int, block_tokens: int) -> DataFrame:

@@ -93,7 +93,7 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near duplicates under its label, its group, and whether it is the one to keep."""
-    return link_embeddings(read_table(spark, folder, "embeddings"), MIN_COSINE)
+    return link_embeddings(read_table(tune(spark), folder, "embeddings"), MIN_COSINE)
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of five-word shingles, and its group by a Jaccard similarity of at least 0.8."""
-    return group_similar(read_table(spark, folder, "documents"))
+    return group_similar(read_table(tune(spark), folder, "documents"))
 
 
 def verify_copy(documents: DataFrame, copy: DataFrame) -> DataFrame:

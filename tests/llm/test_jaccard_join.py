@@ -7,6 +7,7 @@ import pytest
 
 from lexloom.llm import jaccard_join, signature_tree
 from lexloom.llm.batches import offsets_of
+from lexloom.llm.jaccard_meetings import seats
 from tests.llm.corpus import ODD_TEXTS, TEXTS, edited, prose, smallest_connected
 from tests.support import frame, tuples
 
@@ -86,6 +87,13 @@ def test_a_large_group_of_near_copies_is_split_up_and_seats_each_set_only_a_few_
     assert max(seats) < 100 and sum(seats) < 4 * 2000
 
 
+def test_small_meetings_share_full_blocks_and_stay_together(spark):
+    block = "named_struct('group', id div 2, 'part', 0L)"
+    meetings = spark.range(5000).selectExpr("id", "1024 AS load", f"{block} AS own", f"{block} AS other")
+    blocks = [block for _, block in tuples(seats(meetings, block_tokens=1 << 20), "id", "lower.group")]
+    assert len(blocks) == 5000 and len(set(blocks)) == 5 and blocks[::2] == blocks[1::2]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = " ".join(prose(0, 100))
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (7, None), (8, None), (9, "a"), (9, "b"), (None, "c")]
