@@ -50,8 +50,6 @@ def learn_decision_list(
     examples: DataFrame,
     features: Sequence[str],
     given: Sequence[Rule] = (),
-    max_rules: int = 12,
-    max_conditions: int = 3,
     min_support: int = 3,
     min_precision: float = 0.8,
 ) -> list[Rule]:
@@ -59,12 +57,13 @@ def learn_decision_list(
 
     `examples` has the numeric `features` and two flags: `good`, and `held_back` for the rows to prune on. It is read
     several times per rule. Learning ends at the first rule that covers fewer than `min_support` bad examples, is
-    right less often than `min_precision`, or is mostly wrong on the held-back rows.
+    right less often than `min_precision`, or is mostly wrong on the held-back rows. Nothing else limits the number or
+    the length of rules. Of equally good conditions, that in the widest gap wins, and then the first feature by name.
     """
     rules = list(given)
-    for _ in range(max_rules):
+    while True:
         uncovered = examples.where(first_match(rules).isNull())
-        if not (grown := _grow(uncovered.where("NOT held_back"), features, max_conditions)):
+        if not (grown := _grow(uncovered.where("NOT held_back"), features)):
             break
         prefixes = [Rule(grown[:length]) for length in range(1, len(grown) + 1)]
         coverage = uncovered.agg(*map(_coverage, prefixes)).first()
@@ -87,12 +86,10 @@ def _coverage(rule: Rule) -> Column:
     )
 
 
-def _grow(examples: DataFrame, features: Sequence[str], max_conditions: int) -> tuple[Condition, ...]:
+def _grow(examples: DataFrame, features: Sequence[str]) -> tuple[Condition, ...]:
+    """Add conditions until no good example is covered or none gains. Each one sheds examples, so this ends."""
     conditions = ()
-    while len(conditions) < max_conditions:
-        best = _ranked_splits(examples.where(Rule(conditions).covers()), features).first()
-        if best is None:
-            break
+    while best := _ranked_splits(examples.where(Rule(conditions).covers()), features).first():
         conditions += (Condition(best.feature, best.operator, _round_between(best.value, best.next_value)),)
         if best.bad == best.rows:
             break

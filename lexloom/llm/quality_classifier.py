@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexloom.functions.lookup import number_array
 from lexloom.llm import byte_cnn
 from lexloom.llm.batches import vectorized, whole_text
 from lexloom.llm.sampling import labelled_sample
@@ -44,17 +45,18 @@ def learn_classifier(
     """Fit a classifier on the `documents` that `labels` marks, by `doc_id`, as good (1) or bad.
 
     The fit runs in the calling process, on at most `max_examples` whole texts of together at most `max_bytes`. They
-    are drawn by a hash of their ids, so the model doesn't depend on partitioning. With examples of one class only,
-    every text scores as that class; with none, every text scores 0.5.
+    are drawn by a hash of their ids, so the model doesn't depend on partitioning; one that no longer fits is passed
+    over. With examples of one class only, every text scores as that class; with none, every text scores 0.5.
     """
     drawn = labelled_sample(documents, labels, label, max_examples)
     examples = materialize(
         drawn.select(F.xxhash64("doc_id").alias("draw"), "good", whole_text("text").cast("binary").alias("text"))
-    ).where(F.length("text") <= max_bytes)
-    room = max_bytes
+    )
+    room, passed_over = max_bytes, []
     for draw, size in sorted(examples.select("draw", F.length("text")).collect()):
-        if (room := room - size) < 0:
-            examples = examples.where(F.col("draw") < draw)
-            break
-    table = examples.toArrow().sort_by("draw")
+        if size <= room:
+            room -= size
+        else:
+            passed_over.append(draw)
+    table = examples.where(~F.array_contains(number_array(passed_over), F.col("draw"))).toArrow().sort_by("draw")
     return QualityClassifier(byte_cnn.train(table["text"].to_pylist(), table["good"].to_numpy(), steps, seed))

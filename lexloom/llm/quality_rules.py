@@ -31,17 +31,19 @@ def learn_rules(
     label: str = "quality",
     given: Sequence[Rule] = BASE_RULES,
     max_examples: int = 20_000,
+    min_support: int = 3,
+    min_precision: float = 0.8,
 ) -> list[Rule]:
     """The `given` rules, then rules for the remaining `documents` that `labels` marks, by `doc_id`, as other than 1.
 
     At most `max_examples` labelled documents are used, drawn by a hash of their ids. Without bad examples nothing
-    is added.
+    is added. `learn_decision_list` says how the last two arguments end the search, and how ties are broken.
     """
     sample = labelled_sample(documents, labels, label, max_examples)
     held_back = (F.pmod(F.hash("row.doc_id"), F.lit(3)) == 0).alias("held_back")
     features = ["n_words", *RATIOS]
     examples = materialize(_measured(sample, "text").select("row.good", held_back, *features))
-    return learn_decision_list(examples, features, given)
+    return learn_decision_list(examples, features, given, min_support, min_precision)
 
 
 def apply_rules(documents: DataFrame, rules: Sequence[Rule], text: str = "text") -> DataFrame:

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexloom.llm import byte_cnn
 from lexloom.llm.quality_classifier import learn_classifier
@@ -26,6 +27,23 @@ def test_every_window_of_a_text_lies_whole_in_some_chunk(length):
     assert all(any(data[at : at + byte_cnn.WIDTH] in chunk for chunk in own) for at in range(length))
 
 
+def test_probabilities_equal_a_forward_pass_in_plain_loops():
+    texts = [b"", *(text(n, 10 * n).encode() for n in range(1, 5))]
+    network, width = byte_cnn.train(texts, np.arange(5) % 3 > 0, steps=5, seed=0), byte_cnn.WIDTH
+
+    def described(chunk):
+        windows = [network.embedding[chunk[at : at + width]].ravel() for at in range(len(chunk) - width + 1)]
+        peaks = [max(weights @ window for window in windows) for weights in network.filters]
+        return np.tanh((peaks + network.filter_bias) @ network.hidden + network.hidden_bias)
+
+    def probability(data):
+        chunks = list(map(described, byte_cnn.Chunks.cut([data]).rows))
+        logit = np.r_[np.mean(chunks, axis=0), np.max(chunks, axis=0)] @ network.output + network.output_bias[0]
+        return 1 / (1 + np.exp(-logit))
+
+    assert network.probabilities(texts) == pytest.approx(list(map(probability, texts)), abs=1e-6)
+
+
 def test_gradients_equal_finite_differences():
     texts, good = [text(n, 40).encode() for n in range(6)] + [b""], np.arange(7) % 3 > 0
     network, random = byte_cnn.train(texts, good, steps=3, seed=0), np.random.default_rng(0)
@@ -65,6 +83,15 @@ def test_the_sample_keeps_to_both_bounds_with_whole_texts(spark, monkeypatch):
     assert seen == [[b"x" * 100] * 20, [b"x" * 100] * 7]
 
 
+def test_a_long_text_that_no_longer_fits_costs_the_sample_only_itself(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(byte_cnn, "train", lambda texts, *_: seen.extend(texts))
+    third = spark.range(500).orderBy(F.xxhash64("id")).take(3)[-1].id
+    documents = frame(spark, TEXTS, [(n, "x" * (99_900 if n == third else 100)) for n in range(500)])
+    learn_classifier(documents, frame(spark, LABELS, [(n, n % 2) for n in range(500)]), max_bytes=100_000)
+    assert seen == [b"x" * 100] * 499
+
+
 def test_one_class_or_none_gives_a_constant_verdict():
     texts = [text(n).encode() for n in range(4)]
     assert byte_cnn.train([], np.zeros(0, bool), 20, 0).probabilities(texts).tolist() == [0.5] * 4
