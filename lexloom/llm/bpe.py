@@ -33,7 +33,11 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """A vocabulary. It travels with the tasks, so only the submitting machine needs the file."""
+    """A vocabulary. It travels with the tasks, so only the submitting machine needs the file.
+
+    Its column functions treat each row alone, however long or often repeated, and touch no other column. An empty
+    table stays empty.
+    """
 
     spellings: pa.BinaryArray
     byte_ids: np.ndarray
@@ -134,8 +138,11 @@ class BytePairCodec:
             if (number := words.index(token.encode()).as_py()) >= 0:
                 lengths[number] = 0
                 yield np.array([number]), np.array([[special_id]])
-        for number in np.flatnonzero(lengths > _SHORT_WORD):
-            yield np.array([number]), np.array([self._merge_long(singles[offsets[number] : offsets[number + 1]])])
+        long_words = np.flatnonzero(lengths > _SHORT_WORD)
+        rank_of = dict(zip(self.pairs.tolist(), self.pair_ranks.tolist())) if len(long_words) else {}
+        for number in long_words:
+            word = singles[offsets[number] : offsets[number + 1]]
+            yield np.array([number]), np.array([self._merge_long(word, rank_of)])
         yield from self._merge_short(singles, offsets, lengths)
 
     def _merge_short(
@@ -165,7 +172,7 @@ class BytePairCodec:
                 at = boundary[rows]
                 ranks[rows, at] = self._ranks(parts[rows, at], parts[rows, at + 1])
 
-    def _merge_long(self, singles: np.ndarray) -> list[int]:
+    def _merge_long(self, singles: np.ndarray, rank_of: dict[int, int]) -> list[int]:
         """The same merges, lowest rank and then leftmost first, with the parts in a linked list."""
         parts, size = singles.tolist(), len(singles)
         ranks = [*self._ranks(singles[:-1], singles[1:]).tolist(), _NO_MERGE]
@@ -181,8 +188,9 @@ class BytePairCodec:
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < size:
-                    ranks[left] = int(self._ranks(np.int64(parts[left]), parts[after[left]]))
-                    heapq.heappush(waiting, (ranks[left], left))
+                    ranks[left] = rank_of.get(parts[left] << 32 | parts[after[left]], _NO_MERGE)
+                    if ranks[left] != _NO_MERGE:
+                        heapq.heappush(waiting, (ranks[left], left))
         return [part for part in parts if part is not None]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

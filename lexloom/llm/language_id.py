@@ -72,7 +72,7 @@ def learn_profiles(examples: DataFrame, text: str = "text", lang: str = "lang",
     """The `size` commonest n-grams of each language, counted over all `examples` that have a language and letters.
 
     Tasks add up their own counts first, so the shuffle carries no text and a dominant language is no hot key.
-    Repeated rows count again; equally common n-grams rank by their code points.
+    Repeated rows count again; equally common n-grams rank by their code points. Other columns are ignored.
     """
     labelled = examples.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
     partial = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")

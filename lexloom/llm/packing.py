@@ -35,7 +35,7 @@ def cut_pieces(documents: DataFrame, window: int, end_id: int) -> DataFrame:
     """Append `end_id` to the `ids` of each `doc_id`, and cut them into whole windows and one shorter rest.
 
     A row has `doc_id`, `start`, `length`, `doc_tokens` and its own `ids`. Null and empty ids leave a piece of just
-    `end_id`. A repeated row is cut again.
+    `end_id`. A repeated row is cut again, a document of any length keeps all its ids, and no rows give no pieces.
     """
     ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end_id.to_bytes(_ID_BYTES, "little")))
     counted = documents.withColumn("ids", ended).selectExpr("doc_id", "ids", f"length(ids) div {_ID_BYTES} AS total")

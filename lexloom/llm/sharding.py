@@ -47,6 +47,7 @@ def assign_shards(
     Rows of one `key` stay together until their shard is full. An arc's rows are dealt into `lanes` by `row_id`, so
     a hot key spreads over many tasks. Null is a key like any other, and repeated rows get a slot each. The result
     doesn't depend on partitioning. `rows` must be repeatable: its keys are counted, then it is shuffled once.
+    A text counts as one row however long it is, and an empty table stays empty.
     """
     if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MAX_RING_POINTS or slack < 0:
         raise ValueError(f"The ring needs 1 to {MAX_RING_POINTS} points, and the slack can't be negative.")

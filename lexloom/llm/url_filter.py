@@ -57,7 +57,8 @@ class RuleIndex:
 
         A rule fits its host and all subdomains, if the URL's path starts with its own. Of two equally long rules,
         the one with the longer host wins. No rule fits null or a URL without '://'. Older columns of the two names
-        are replaced. Each row is judged where it is read, so a hot host costs nothing.
+        are replaced. Each row is judged where it is read, so a hot host costs nothing, repeated rows all stay, and
+        an empty table stays empty.
         """
         name, found = self.name, F.col("found")
         parsed = wrap(rows, parts=computed_once(F.struct(url_host(url).alias("host"), url_path(url).alias("path"))))

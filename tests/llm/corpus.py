@@ -60,7 +60,3 @@ def smallest_connected(nodes, links) -> dict:
         if groups[one] is not groups[other]:
             groups.update(dict.fromkeys(merged := groups[one] | groups[other], merged))
     return {node: min(group) for node, group in groups.items()}
-
-
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -59,6 +59,12 @@ def test_columns_round_trip(spark, codec, library):
         assert ids == np.frombuffer(packed, "<u4").tolist() == library.encode(decoded, add_special_tokens=False).ids
 
 
+def test_repeated_rows_and_columns_with_the_results_names_stay_as_they_are(spark, codec):
+    rows = frame(spark, "text string, ids int, decoded int", [("ab", 1, 2)] * 2)
+    coded = rows.withColumn("coded", codec.round_trip("text"))
+    assert tuples(coded.selectExpr("ids", "decoded", "coded.decoded AS text")) == [(1, 2, "ab")] * 2
+
+
 def test_broken_text_and_ids_have_defined_results(spark, codec, library):
     half_a_character = library.encode("😀").ids[:1]
     lists = frame(spark, "n int, ids array<int>", enumerate([None, [64, -1, None, 99_999, 65], half_a_character]))

@@ -6,8 +6,8 @@ import pytest
 
 from lexloom.llm.manifest import Layout, Manifest
 from tests.llm import plain_merkle
-from tests.llm.corpus import ODD_TEXTS, physical_plan
-from tests.support import assert_same_rows, frame, tuples
+from tests.llm.corpus import ODD_TEXTS
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 SCHEMA = "doc_id bigint, source string, text string"
 FIELDS = ("doc_id", "source", "text")

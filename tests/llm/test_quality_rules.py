@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import regex
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from lexloom.llm import quality_rules
 from lexloom.llm.decision_lists import first_match, learn_decision_list
 from lexloom.llm.quality_rules import BASE_RULES
 from lexloom.llm.text_statistics import text_statistics
-from tests.llm.corpus import ODD_TEXTS, TEXTS, physical_plan, prose
-from tests.support import dicts, frame, tuples
+from tests.llm.corpus import ODD_TEXTS, TEXTS, prose
+from tests.support import dicts, frame, physical_plan, tuples
 
 EXAMPLES = "x double, y double, noise double, good boolean, held_back boolean"
 
@@ -80,3 +81,14 @@ def test_rules_learned_from_documents_reject_new_ones_of_the_same_kind(spark):
     rules = quality_rules.learn_rules(documents, frame(spark, "doc_id bigint, quality int", labels))
     assert re.fullmatch(r"capital_share > 0\.\d", str(rules[-1])) and tuple(rules[:-1]) == BASE_RULES
     assert tuples(quality_rules.keep_passing(documents, rules), "doc_id") == [(n,) for n in range(120) if n % 4]
+
+
+def test_only_the_examples_limit_the_number_and_the_length_of_rules(spark):
+    flags = [f"f{n:02d}" for n in range(17)]
+    together = [(*bits, *[0] * 13, not all(bits)) for bits in product([0, 1], repeat=4)]
+    alone = [(*[None] * 4, *(int(n == own) for n in range(4, 17)), False) for own in range(4, 17)]
+    schema = ", ".join([*(f"{flag} int" for flag in flags), "good boolean", "held_back boolean"])
+    examples = frame(spark, schema, [(*row, held_back) for row in together + alone for held_back in (False, True)])
+    rules = learn_decision_list(examples.coalesce(1), flags, min_support=2)
+    # All single flags are equally good, and so come by name.
+    assert list(map(str, rules)) == [*(f"{f} > 0.5" for f in flags[4:]), " AND ".join(f"{f} > 0.5" for f in flags[:4])]

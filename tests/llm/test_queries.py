@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lexloom.llm import queries, queries_sql
-from tests.llm.corpus import ODD_TEXTS, corpus_sql, edited, prose, write_corpus
-from tests.support import assert_same_rows, dicts, read_rows, run_cases, tuples
+from tests.llm.corpus import ODD_TEXTS, TEXTS, corpus_sql, edited, prose, write_corpus
+from tests.support import assert_same_rows, dicts, frame, read_rows, run_cases, tuples
 
 QUERIES = [
     queries.group_near_duplicates,
@@ -168,6 +168,14 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark, tmp_
     assert {doc_id for doc_id in left[0] if doc_id < 83} == {*range(60), 80, 81, 82}
     assert left[1] == sorted([*range(60), 2, 81, 82])
     assert left[2] == left[3] == list(range(60))
+    assert tuples(corpus_pipeline.run(spark, folder)) == tuples(docs)
+
+
+def test_the_packing_stage_keeps_every_id_of_very_long_and_repeated_texts(spark):
+    texts = ["again and " * 20_000, "漢字" * 5000]
+    pieces = corpus_pipeline.pack(spark, frame(spark, TEXTS, [*enumerate(texts)] * 2), "unused")
+    lengths = np.diff(queries.load_codec().encode_texts(texts)[1])
+    assert tuples(pieces.groupBy("doc_id").sum("length")) == list(enumerate(2 * (lengths + 1)))
 
 
 @pytest.fixture(scope="module")
