@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. The two filters
 learn from the labelled documents of that folder, so what they reject doesn't depend on the stages before them.
+
+Every stage reads texts whole, however long, and gives no rows for an empty table. The first three pass on all columns
+of the rows that they keep, whatever their names; packing reads only `doc_id` and `text`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from lexloom.llm import queries
 from lexloom.llm.jaccard_join import drop_near_duplicates
 from lexloom.llm.quality_rules import keep_passing
-from lexloom.session import materialize
+from lexloom.session import materialize, only_result, tune
 
 
 def keep_high_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. A null text is judged as the empty one."""
+    """The documents that the quality classifier accepts, each row alone. Null is judged as the empty text."""
     return docs.where(queries.fit_classifier(spark, sf_dir).score("text") >= queries.MIN_QUALITY)
 
 
 def keep_within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects. Null and empty texts have too few words, and go."""
+    """The documents that no quality rule rejects, each row alone. Null and empty texts are too short, and go."""
     return keep_passing(docs, queries.fit_rules(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of exact and near copies; a repeated row stays once."""
+    tune(spark)
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence. A null text is packed as empty."""
+    """One row per piece of a document, with its place in a training sequence.
+
+    A null text is packed as empty, and a repeated row each time.
+    """
     return queries.packing_manifest(docs)
 
 
@@ -41,8 +48,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result is stored as Parquet, and only the last one stays."""
+
+    def last_result() -> DataFrame:
+        docs = queries.read_table(spark, sf_dir, "documents")
+        for _, stage in STAGES[:-1]:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return STAGES[-1][1](spark, docs, sf_dir)
+
+    return only_result(tune(spark), last_result)
