@@ -65,6 +65,7 @@ def merge_into_snapshot(
         _report_damage(scope, table, on_damage)
     is_first = not snapshot.exists()
     snapshot.rebuild(catalogue.saved_rows(scope, table).unionByName(new_rows))
+    # A catalogue that has only just been built may never be merged into, so its index can wait.
     if not is_first:
         snapshot.prepare()
 
