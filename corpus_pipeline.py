@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lexloom.llm import queries
 from lexloom.llm.jaccard_join import drop_near_duplicates
 from lexloom.llm.quality_rules import keep_passing
-from lexloom.session import materialize, only_result, tune
+from lexloom.session import materialize, only_result, scratch_scope, tune
+from lexloom.sources import files
+from lexloom.sources.versioned import VersionedFolder
 
 
 def keep_high_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return only_result(tune(spark), last_result)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """As `run`, but each stage's result stays in `<work_folder>/<stage>`. After a stop, call it again.
+
+    A finished stage isn't repeated, and a half-written one never counts. The folder belongs to the tables that it was
+    begun on, which must not change meanwhile; another `sf_dir` raises ValueError.
+    """
+    source, note = files.absolute(tune(spark), sf_dir), f"{work_folder}/_SOURCE"
+    if not files.exists(spark, note):
+        files.write_text(spark, note, source)
+    if (begun_on := files.read_text(spark, note)) != source:
+        raise ValueError(f"{work_folder} holds the stages of {begun_on}, so it can't take those of {source}")
+
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = VersionedFolder(spark, f"{work_folder}/{name}")
+        if not result.exists():
+            with scratch_scope(spark), result.new_version() as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder, compression="zstd")
+        docs = spark.read.parquet(result.location())
+    return docs
