@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.llm.merkle_forest import Forest, fold_proof
-from lexloom.operators.joins import skew_join
+from lexloom.operators.joins import among, skew_join
 from lexloom.operators.ordering import number_rows
 from lexloom.session import materialize, scratch_scope
 from lexloom.sources import files
@@ -90,6 +90,16 @@ class Manifest:
         """Each `leaf` with its row's `id` and `group`, the `subroot`, and the `proof` that leads to the root."""
         return self._with_proofs(self._leaves())
 
+    def proofs_of(self, rows: DataFrame) -> DataFrame:
+        """`proofs` for the leaves that have the id of one of `rows`, such as those that a rights holder asks about.
+
+        Each costs one subtree per stored level, and the rest of the manifest is only scanned. Null is an id like any
+        other; repeated and unknown ids add nothing, and other columns are ignored.
+        """
+        leaves = self._leaves()
+        ids = rows.select(F.col(self.layout.row_id).cast(leaves.schema["id"].dataType).alias("id"))
+        return self._with_proofs(leaves, only=materialize(among(leaves, ids, ["id"]).select("tree", "place")))
+
     def verify(self, rows: DataFrame) -> DataFrame:
         """`proofs`, with the `folded_root` that the leaf's row gives as it is in `rows`, and whether it is `verified`.
 
@@ -112,9 +122,12 @@ class Manifest:
     def _leaves(self) -> DataFrame:
         return _forests(self.spark, self.folder, self.layout)[0].leaves()
 
-    def _with_proofs(self, leaves: DataFrame) -> DataFrame:
+    def _with_proofs(self, leaves: DataFrame, only: DataFrame | None = None) -> DataFrame:
         groups, whole = _forests(self.spark, self.folder, self.layout)
-        proved = groups.proofs(leaves, above=whole.proofs(whole.leaves()).selectExpr("id AS tree", "proof"))
+        subroots = whole.leaves()
+        their_subroots = None if only is None else among(subroots, only.selectExpr("tree AS id"), ["id"])
+        above = whole.proofs(subroots, only=their_subroots).selectExpr("id AS tree", "proof")
+        proved = groups.proofs(leaves, above, only)
         return proved.drop("place").withColumnsRenamed({"tree": "group", "digest": "leaf", "top": "subroot"})
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.operators.joins import skew_join
+from lexloom.operators.joins import among, skew_join
 from lexloom.sources import files
 
 # One step per level, from the leaf upwards: the joined digests of the siblings on either side of the node.
@@ -51,25 +51,33 @@ class Forest:
         """Each `tree` with its root's `digest`. The root of a low tree is repeated on the stored levels above it."""
         return self._read(self.stored_levels()[-1]).select("tree", "digest")
 
-    def proofs(self, leaves: DataFrame, above: DataFrame | None = None) -> DataFrame:
+    def proofs(self, leaves: DataFrame, above: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
         """The stored `leaves`, with any columns added, each with its `proof` and the `top` digest of its tree.
 
         `above` continues the proofs beyond each `tree` with a `proof` of its root. What is shuffled is one proof per
-        subtree; those of single leaves arise only in the last stage.
+        subtree; those of single leaves arise only in the last stage. With `only`, the `tree` and `place` of some
+        leaves, just these are proved, and no subtree is hashed that their paths don't pass through.
         """
         tops = self.roots().selectExpr("tree", "0L AS place", "digest AS top")
         paths = skew_join(tops, above, ["tree"]) if above else tops.withColumn("proof", F.array().cast(PROOF_TYPE))
         for level in reversed(self.stored_levels()[:-1]):
-            subtrees = self._subtrees(self._read(level) if level else leaves)
+            nodes = self._read(level) if level else leaves
+            subtrees = self._subtrees(nodes if only is None else self._around_paths(only, nodes, level))
             reached = skew_join(subtrees, paths.select("tree", "place", "top", "proof"), ["tree", "place"])
             members = self._with_interior(reached).select("*", F.posexplode("members").alias("at", "member"))
             paths = members.select("tree", "member.*", "top", F.concat(self._steps(), "proof").alias("proof"))
-        return paths
+        return paths if only is None else among(paths, only, ["tree", "place"])
 
     @property
     def _span(self) -> int:
         return self.fanout**self.stride
 
+    def _around_paths(self, leaves: DataFrame, nodes: DataFrame, level: int) -> DataFrame:
+        """The `nodes` of a level that share a subtree with one of the `leaves` or with its ancestor."""
+        passed = leaves.selectExpr("tree", f"place div {self.fanout**level * self._span} AS subtree")
+        placed = nodes.selectExpr("*", f"place div {self._span} AS subtree")
+        return among(placed, passed, ["tree", "subtree"]).drop("subtree")
+
     def _subtrees(self, nodes: DataFrame) -> DataFrame:
         """One row per aligned subtree, with the `place` of its top and its `members` from left to right."""
         member = F.struct("place", *nodes.drop("tree", "place", "width").columns)

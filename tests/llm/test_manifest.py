@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from lexloom.llm.manifest import Layout, Manifest
+from lexloom.llm.merkle_forest import Forest
 from tests.llm import plain_merkle
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import assert_same_rows, frame, physical_plan, tuples
@@ -45,6 +46,21 @@ def test_only_every_second_level_is_stored_and_no_leaf_s_proof_is_shuffled(spark
     assert tuples(manifest.proofs().selectExpr("size(proof)").distinct()) == [(4,)]
 
 
+def test_chosen_rows_are_proved_from_the_subtrees_on_their_paths_alone(spark, tmp_path, monkeypatch):
+    rows = rows_of({None: 1, "hot": 200} | {f"small {n}": 2 for n in range(20)})
+    rows += [rows[77], rows[5] | {"doc_id": None}]
+    manifest = Manifest.write(frame(spark, SCHEMA, rows), str(tmp_path), Layout(FIELDS, fanout=3))
+    ids = [rows[0]["doc_id"], rows[77]["doc_id"], rows[77]["doc_id"], None, 10**7]
+    asked = frame(spark, "doc_id int, place int", [(doc_id, 0) for doc_id in ids])
+
+    gather, gathered = Forest._subtrees, []
+    monkeypatch.setattr(Forest, "_subtrees", lambda forest, nodes: gathered.append(nodes) or gather(forest, nodes))
+    expected = [row for row in plain_merkle.manifest(rows, FIELDS, fanout=3)[1] if row["id"] in ids]
+    assert_same_rows(manifest.proofs_of(asked), expected)
+    assert len(expected) == 4 and gathered[-1].count() <= 1 + 3 * 9
+    assert tuples(manifest.proofs_of(asked.limit(0))) == []
+
+
 def test_changed_missing_and_added_rows_are_told_apart_from_the_rest(spark, tmp_path):
     before = [(1, "a", "Kept"), (2, "a", None), (3, "a", "Gone"), (4, "b", "Moved"), (5, "b", "ab")]
     after = frame(spark, SCHEMA, [before[0], (2, "a", ""), (4, "a", "Moved"), (5, "ba", "b"), (6, "b", "Added")])
