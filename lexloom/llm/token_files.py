@@ -9,7 +9,7 @@ the folder must be a shared mount, HDFS or an object store.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, count
 from typing import Self
@@ -90,31 +90,65 @@ class TokenDataset:
 
     def read(self) -> DataFrame:
         """Every document's `doc_id`, its `start` in the stream, and its `ids` as little-endian 32-bit integers."""
-        folder, tasks = self.folder, int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        folder = self.folder
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for file in (file for batch in batches for file in batch.to_pylist()):
                 yield from _read_documents(folder, file["name"], file["start"])
 
-        listed = self.files().select("name", "start").repartitionByRange(tasks, "start")
+        listed = self.files().select("name", "start").repartitionByRange(self._tasks, "start")
         return listed.mapInArrow(read_files, "doc_id bigint, start bigint, ids binary")
 
+    def sequences(self, length: int, stretch_ids: int = 1 << 22) -> DataFrame:
+        """The whole stream in training sequences of that `length`: `sequence_id` from 0, and `ids` as in `read`.
+
+        Sequences run across documents and files, and only the last may be shorter. A task fetches a stretch of about
+        `stretch_ids` at a time by random access, so only the names of files are shuffled.
+        """
+        if length < 1:
+            raise ValueError("A sequence needs room for at least one id.")
+        folder, span = self.folder, length * max(stretch_ids // length, 1)
+
+        def cut(holders: pa.Table) -> pa.Table:
+            start = holders["stretch"][0].as_py() * span
+            named = zip(holders["start"].to_pylist(), holders["name"].to_pylist())
+            ids = _gather(folder, named, lambda file, first: file.ids(start - first, start + span - first))
+            edges = np.r_[0 : len(ids) : length, len(ids)]
+            return pa.table({"sequence_id": (start + edges[:-1]) // length, "ids": _between(edges, ids)})
+
+        stretches = f"explode(sequence(start div {span}, (start + n_tokens - 1) div {span})) AS stretch"
+        overlaps = self.files().selectExpr("name", "start", stretches).repartition(self._tasks, "stretch")
+        return overlaps.groupBy("stretch").applyInArrow(cut, "sequence_id bigint, ids binary")
+
     def ids(self, start: int, stop: int) -> np.ndarray:
         """A stretch of the stream, such as one training sequence, read by the calling process."""
-        holders = self.files().where(f"start < {stop} AND start + n_tokens > {start}")
-        return self._gather(holders, lambda file, first: file.ids(start - first, stop - first))
+        holders = self.files().where(f"start < {stop} AND start + n_tokens > {start}").select("start", "name")
+        return _gather(self.folder, holders.collect(), lambda file, first: file.ids(start - first, stop - first))
 
     def document(self, doc_id: int) -> np.ndarray:
         """The ids of a document, read by the calling process; none if there is no such document."""
         holders = self.files().where(f"coalesce(first_doc_id <= {doc_id}, true) AND last_doc_id >= {doc_id}")
-        return self._gather(holders, lambda file, _: file.document(doc_id))
+        return _gather(self.folder, holders.select("start", "name").collect(), lambda file, _: file.document(doc_id))
+
+    @property
+    def _tasks(self) -> int:
+        """Names of files are so small that adaptive execution would hand them all to one task."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _gather(folder: str, named: Iterable[tuple[int, str]], take: Callable[[TokenFile, int], np.ndarray]) -> np.ndarray:
+    """What `take` reads from each of the files, which are given by start and name, in the order of the stream."""
+    pieces = [np.empty(0, "<u4")]
+    for start, name in sorted(named):
+        with _open(folder, name) as source:
+            pieces.append(take(TokenFile(source), start))
+    return np.concatenate(pieces)
+
 
-    def _gather(self, holders: DataFrame, take: Callable[[TokenFile, int], np.ndarray]) -> np.ndarray:
-        pieces = [np.empty(0, "<u4")]
-        for start, name in sorted(holders.select("start", "name").collect()):
-            with _open(self.folder, name) as source:
-                pieces.append(take(TokenFile(source), start))
-        return np.concatenate(pieces)
+def _between(edges: np.ndarray, ids: np.ndarray) -> pa.BinaryArray:
+    """The 32-bit `ids` between neighbouring edges, without a copy."""
+    buffers = [None, pa.array(4 * edges, pa.int32()).buffers()[1], pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
 
 
 def _tokenized(
@@ -149,8 +183,7 @@ def _write_files(
 def _read_documents(folder: str, name: str, file_start: int) -> Iterator[pa.RecordBatch]:
     with _open(folder, name) as source:
         for doc_ids, starts, ids in TokenFile(source).blocks():
-            buffers = [None, pa.array(4 * (starts - starts[0]), pa.int32()).buffers()[1], pa.py_buffer(ids)]
-            columns = [doc_ids, file_start + starts[:-1], pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers)]
+            columns = [doc_ids, file_start + starts[:-1], _between(starts - starts[0], ids)]
             yield pa.record_batch(columns, names=["doc_id", "start", "ids"])
 
 

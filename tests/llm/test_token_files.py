@@ -101,6 +101,17 @@ def test_a_corpus_of_odd_rows_comes_back_in_order_from_many_files(spark, scatter
     assert len(sizes) > 20 and 9 / 8 < sum(sizes) / len(stream) < 1.02 * 9 / 8
 
 
+def test_sequences_cover_the_stream_across_documents_blocks_and_files(spark, scattered, tmp_path):
+    texts = [None, "x" * 3000, *(" ".join(prose(n, n)) for n in range(40))]
+    dataset = write(frame(spark, TEXTS, enumerate(texts)), tmp_path, block_ids=100, file_bytes=300)
+    stream = [n for text in texts for n in (*(text or "").encode(), END)]
+    for length, stretch_ids in [(64, 200), (1000, 1), (len(stream), 1 << 22)]:
+        found = [(n, np.frombuffer(ids, "<u4").tolist()) for n, ids in tuples(dataset.sequences(length, stretch_ids))]
+        assert found == list(enumerate(stream[start : start + length] for start in range(0, len(stream), length)))
+    with pytest.raises(ValueError, match="at least one id"):
+        dataset.sequences(0)
+
+
 def test_leftovers_of_lost_tasks_are_not_read_and_an_empty_table_replaces_all(spark, tmp_path):
     documents = frame(spark, TEXTS, [(1, "a")])
     dataset = write(documents, tmp_path)
@@ -111,3 +122,4 @@ def test_leftovers_of_lost_tasks_are_not_read_and_an_empty_table_replaces_all(sp
     write(documents.limit(0), tmp_path)
     empty = TokenDataset.open(spark, str(tmp_path))
     assert (tuples(empty.read()), empty.ids(0, 9).tolist(), dataset.read().count()) == ([], [], 1)
+    assert tuples(empty.sequences(8)) == []
