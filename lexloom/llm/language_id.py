@@ -68,19 +68,28 @@ class LanguageProfiles:
         return self.languages[distances.argmin()], 1 - distances.min() / (self.size * len(profile))
 
 
-def learn_profiles(examples: DataFrame, text: str = "text", lang: str = "lang", size: int = 1000) -> LanguageProfiles:
+def learn_profiles(
+    examples: DataFrame, text: str = "text", lang: str = "lang", size: int = 1000, max_languages: int = 250
+) -> LanguageProfiles:
     """The `size` commonest n-grams of each language, counted over all `examples` that have a language and letters.
 
     Tasks add up their own counts first, so the shuffle carries no text and a dominant language is no hot key.
-    Repeated rows count again; equally common n-grams rank by their code points. Other columns are ignored.
+    Repeated rows count again; equally common n-grams rank by their code points. Other columns are ignored,
+    whatever their names.
+
+    The profiles travel with every task, and take up to `4 * size * languages²` bytes. So more than `max_languages`
+    raise ValueError before they are all collected; no language is ever left out.
     """
     labelled = examples.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
     partial = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")
     totals = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    top = totals.select("lang", "gram", place.alias("place")).where(F.col("place") <= size).toArrow()
+    ranked = totals.select("lang", "gram", place.alias("place")).where(F.col("place") <= size)
+    top = ranked.limit(max_languages * size + 1).toArrow()
 
     languages, columns = np.unique(top["lang"].to_numpy(), return_inverse=True)
+    if len(languages) > max_languages:
+        raise ValueError(f"The column {lang!r} names more than {max_languages} languages; raise max_languages.")
     grams, rows = np.unique(top["gram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(grams) + 1, len(languages)), size, np.int32)
     ranks[rows, columns] = top["place"].to_numpy() - 1

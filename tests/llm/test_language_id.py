@@ -58,3 +58,11 @@ def test_the_end_of_a_long_text_counts(spark):
 def test_a_tie_goes_to_the_first_language_and_no_language_gives_und(spark):
     assert identified(spark, [("b", "same"), ("a", "same"), ("a", "same")], ["same"]) == [("a", 1.0)]
     assert identified(spark, [], ["same"]) == [("und", 0.0)]
+
+
+def test_too_many_languages_are_refused_rather_than_cut(spark):
+    examples = frame(spark, "lang string, text string", EXAMPLES).selectExpr("*", "1 AS gram", "2 AS count")
+    profiles = learn_profiles(examples, size=20, max_languages=4)
+    assert profiles.languages == ["de", "en", "hi", "ru"] and (profiles.ranks < 20).sum() == 80
+    with pytest.raises(ValueError, match="more than 3 languages"):
+        learn_profiles(examples, size=20, max_languages=3)

@@ -33,6 +33,23 @@ def test_every_piece_has_exactly_one_place(counts):
     assert placed == Counter(dict(enumerate(counts, 1)))
 
 
+def fewest_sequences(lengths, capacity, loads=()):
+    """By trying every piece in every open sequence and in a new one."""
+    if not lengths:
+        return len(loads)
+    options = {tuple(sorted((*loads[:n], load + lengths[0], *loads[n + 1 :]))) for n, load in enumerate((*loads, 0))}
+    return min(fewest_sequences(lengths[1:], capacity, option) for option in options if option[-1] <= capacity)
+
+
+def test_plans_come_close_to_an_exhaustive_search():
+    surplus = Counter()
+    for lengths in np.random.default_rng(0).integers(1, 10, size=(100, 8)):
+        best, histogram = fewest_sequences(lengths.tolist(), 12), np.bincount(lengths, minlength=13)
+        surplus[plan_patterns(histogram).total() - best] += 1
+        assert plan_patterns(1000 * histogram).total() <= 1.1 * 1000 * best
+    assert surplus.keys() <= {0, 1} and surplus[0] >= 90
+
+
 def test_the_fit_finds_a_perfect_packing_that_best_fit_misses():
     histogram = np.bincount([4, 3, 3] * 600, minlength=11)
     assert plan_patterns(histogram) == {(4, 3, 3): 600}

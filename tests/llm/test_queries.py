@@ -171,6 +171,24 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark, tmp_
     assert tuples(corpus_pipeline.run(spark, folder)) == tuples(docs)
 
 
+def test_a_stopped_pipeline_continues_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, work, started = write_corpus(tmp_path / "tables", documents=enumerate("abc")), f"{tmp_path}/work", []
+
+    def keeping(condition):
+        return lambda spark, docs, folder: started.append(condition) or docs.where(condition)
+
+    stopping = "assert_true(doc_id < 2, 'stopped') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id > 0")), ("second", keeping(stopping))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, folder, work)
+    corpus_pipeline.STAGES[1] = "second", keeping("doc_id < 2")
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run_resumably(spark, folder, work), "doc_id", "text") == [(1, "b")]
+    assert started == ["doc_id > 0", stopping, "doc_id < 2"]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_resumably(spark, f"{tmp_path}/other", work)
+
+
 def test_the_packing_stage_keeps_every_id_of_very_long_and_repeated_texts(spark):
     texts = ["again and " * 20_000, "漢字" * 5000]
     pieces = corpus_pipeline.pack(spark, frame(spark, TEXTS, [*enumerate(texts)] * 2), "unused")
