@@ -35,7 +35,7 @@ def collect(
 ) -> RunReport:
     """`extract` whatever isn't saved yet, and merge it all into the scope's snapshots and ledger."""
     job = extract(catalogue, crawl, collector, pages_per_chunk, pace)
-    job.restore_snapshots()
+    job.restore_snapshots(collector.tables)
     return job.finish()
 
 
@@ -81,7 +81,19 @@ def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pag
     the saved rows. If it is that of the records, no URL is trusted to be known, and all listed ones are collected.
     """
     job, listing_pages, pages = _open(catalogue, crawl, collector, UPDATE, is_front_page(recent_pages))
-    listings, _ = side_by_side(catalogue.spark, partial(_stored_listings, job, listing_pages), job.restore_snapshots)
+    records, *children = collector.tables
+    # Only the records say which URLs are known, so extraction needn't wait for the other snapshots.
+    extraction = partial(_extract_unknown, job, listing_pages, pages, recent_pages)
+    side_by_side(catalogue.spark, extraction, partial(job.restore_snapshots, children))
+    if records.name in job.run.damaged_tables() and not job.run.is_merged():
+        # What has damaged one snapshot may have reached those beside it without leaving a trace.
+        job.restore_snapshots(children, thorough=True)
+    return job.finish()
+
+
+def _extract_unknown(job: ScopeRun, listing_pages: DataFrame, pages: DataFrame, recent_pages: int) -> None:
+    restore_records = partial(job.restore_snapshots, job.collector.tables[:1])
+    listings, _ = side_by_side(job.run.spark, partial(_stored_listings, job, listing_pages), restore_records)
     if not job.outcomes.is_complete():
         try:
             _attempt_frontier(job, listings, pages, recent_pages)
@@ -89,10 +101,9 @@ def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pag
             if not shows_damage(error):
                 raise
             # Bytes that decay on the disk leave a file's time unchanged, so the quick check has missed them.
-            job.restore_snapshots(thorough=True)
+            restore_records(thorough=True)
             _attempt_frontier(job, listings, pages, recent_pages)
         job.outcomes.mark_complete()
-    return job.finish()
 
 
 def _attempt_frontier(job: ScopeRun, listings: DataFrame, pages: DataFrame, recent_pages: int) -> None:

@@ -23,7 +23,7 @@ def refresh(catalogue: Catalogue, crawl: Inputs, collector: Collector, pace: Pac
     """
     pages = collector.own_pages(crawl)
     job = ScopeRun.open(catalogue, collector, REFRESH, pages)
-    job.restore_snapshots()
+    job.restore_snapshots(collector.tables)
     if not job.outcomes.is_complete():
         job.outcomes.save(_stale_documents(job, pages, pace))
         failed = job.outcomes.read().where("problem IS NOT NULL")

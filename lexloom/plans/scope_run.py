@@ -5,6 +5,7 @@ it continues after the last stored step, or changes nothing if it had finished.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -72,10 +73,10 @@ class ScopeRun:
     def outcomes(self) -> Outcomes:
         return Outcomes(self.run.spark, self.run.path, self.collector)
 
-    def restore_snapshots(self, thorough: bool = False) -> None:
+    def restore_snapshots(self, tables: Sequence[Table], thorough: bool = False) -> None:
         """Compact the snapshots that are absent or damaged. Damage is noted in the run first, to outlast a stop."""
         restore = partial(restore_snapshot, on_damage=self.run.note_damage, thorough=thorough)
-        concurrently(self.run.spark, partial(restore, self.catalogue, self.collector.scope), self.collector.tables)
+        concurrently(self.run.spark, partial(restore, self.catalogue, self.collector.scope), tables)
 
     def finish(self) -> RunReport:
         """Save the run's rows and apply them. Every step follows from the complete outcomes and can be repeated."""

@@ -2,6 +2,7 @@
 
 The index lies in the folder `<snapshot>.keys`, in hash buckets of the key. It only repeats columns of the snapshot.
 Both are written under one `edition`; if a stop comes between them, the index is made again from the snapshot.
+A snapshot that fits in one part needs none: its index would be a single bucket with the very same columns.
 """
 
 import uuid
@@ -27,25 +28,31 @@ class IndexedSnapshot(Snapshot, ABC):
 
     def rebuild(self, rows: DataFrame) -> None:
         with scratch_scope(self.spark):
-            self._fill(self._last_versions(rows), is_compacted=True, edition=uuid.uuid4().hex)
+            self._fill(self._last_versions(rows), **_new_edition())
 
     def prepare(self) -> None:
-        self._new_index(self._open())
+        if self._needs_index(stored := self._open()):
+            self._new_index(stored)
 
     def merge(self, rows: DataFrame) -> None:
         stored = self._open()
+        with scratch_scope(self.spark):
+            if self._needs_index(stored):
+                self._merge_with_index(stored, rows)
+            elif not rows.isEmpty():
+                self._apply(stored, self._changes(self._entries(stored), rows), **_new_edition())
+
+    def _merge_with_index(self, stored: PartedTable, rows: DataFrame) -> None:
         index = Buckets.touched_by(self._hashed(rows), self._index(stored), "key_hash", self.part_rows)
         if not index.numbers:
             return
-        with scratch_scope(self.spark):
-            entries = index.read()
-            changes = materialize(self._changes(among(entries, rows, self.table.key), self._last_versions(rows)))
-            notes = {"is_compacted": True, "edition": uuid.uuid4().hex}
-            side_by_side(
-                self.spark,
-                lambda: self._apply(stored, changes, **notes),
-                lambda: index.write(self._after(changes, entries), **notes),
-            )
+        entries, notes = index.read(), _new_edition()
+        changes = self._changes(among(entries, rows, self.table.key), rows)
+        side_by_side(
+            self.spark,
+            lambda: self._apply(stored, changes, **notes),
+            lambda: index.write(self._after(changes, entries), **notes),
+        )
 
     @abstractmethod
     def _fill(self, rows: DataFrame, **notes: Any) -> None:
@@ -58,16 +65,24 @@ class IndexedSnapshot(Snapshot, ABC):
     def _last_versions(self, rows: DataFrame) -> DataFrame:
         return self._hashed(last_versions(rows, self.table, ARRIVAL))
 
-    def _changes(self, entries: DataFrame, new: DataFrame) -> DataFrame:
-        """The `new` rows that are later than their key's entry, with `is_added`, and the entries that they replace."""
+    def _changes(self, entries: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the `rows` that are later than their key's entry, with `is_added`, and the entries they replace."""
+        new = self._last_versions(rows)
         both = union_all([new.withColumn("is_added", F.lit(True)), entries.withColumn("is_added", F.lit(False))])
         latest_first = Window.partitionBy("key_hash", *self.table.key).orderBy(*map(F.desc, ARRIVAL), "is_added")
-        return both.withColumn("wins", F.row_number().over(latest_first) == 1).where("wins = is_added").drop("wins")
+        judged = both.withColumn("wins", F.row_number().over(latest_first) == 1)
+        return materialize(judged.where("wins = is_added").drop("wins"))
 
     def _after(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         """Stored `rows` without the replaced ones, and with all added ones."""
         return without(rows, changes, self.table.key).unionByName(changes.where("is_added").select(*rows.columns))
 
+    def _needs_index(self, stored: PartedTable) -> bool:
+        return stored.row_count > self.part_rows
+
+    def _entries(self, stored: PartedTable) -> DataFrame:
+        return stored.read().select(*self.table.key, *ARRIVAL, *self.hashes)
+
     def _index(self, stored: PartedTable) -> PartedTable:
         index = PartedTable.open(self.spark, f"{self.path}.keys", self._index_schema)
         return index if index.notes.get("edition") == stored.notes["edition"] else self._new_index(stored)
@@ -75,10 +90,13 @@ class IndexedSnapshot(Snapshot, ABC):
     def _new_index(self, stored: PartedTable) -> PartedTable:
         blank = PartedTable.blank(self.spark, f"{self.path}.keys", self._index_schema)
         buckets = Buckets(blank, "key_hash", numbers=(), count=stored.row_count // self.part_rows + 1)
-        entries = stored.read().select(*self.table.key, *ARRIVAL, *self.hashes)
-        return buckets.write(entries, edition=stored.notes["edition"])
+        return buckets.write(self._entries(stored), edition=stored.notes["edition"])
 
     @property
     def _index_schema(self) -> str:
         keys, hashes = (f"{name} string" for name in self.table.key), (f"{name} bigint" for name in self.hashes)
         return ", ".join([*keys, ARRIVAL_SCHEMA, *hashes])
+
+
+def _new_edition() -> dict[str, Any]:
+    return {"is_compacted": True, "edition": uuid.uuid4().hex}

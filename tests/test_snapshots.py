@@ -100,6 +100,20 @@ def test_a_delta_neither_reads_nor_rewrites_the_parts_that_it_does_not_touch(spa
     assert set(superseded(spark, snapshot.path)) == replaced
 
 
+@pytest.mark.parametrize("table", [LAW_INFO, LAW_FILE], ids=lambda table: table.name)
+def test_a_snapshot_gets_an_index_when_it_outgrows_one_part(snapshot, rows):
+    snapshot.rebuild(rows(history := [saved(n, str(n), f"Code {n // 2}") for n in range(4)]))
+    snapshot.prepare()
+    snapshot.merge(rows([]))
+    assert snapshot._open().location.endswith("v000001")
+
+    growth = [saved(-1, "0", "Too old"), *(saved(n + 10, str(n), f"Code {n // 3}") for n in range(3, 30))]
+    for delta, is_indexed in [(growth, False), ([saved(50, "1", "Code 2"), saved(51, "29")], True)]:
+        snapshot.merge(rows(delta))
+        assert_compaction_of(history := history + delta, snapshot)
+        assert Path(f"{snapshot.path}.keys").exists() == is_indexed
+
+
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_gaps_close_without_a_sort_of_the_rows(spark, scattered, monkeypatch, limit):
     monkeypatch.setattr(renumbering, "_BROADCAST_STRETCHES", limit)
