@@ -26,7 +26,7 @@ from lexloom.sources.tables import SAVED_ROWS, Inputs
 from lexloom.sources.versioned import store
 from lexloom.streaming.arrivals import FILES_PER_BATCH, arriving
 from lexloom.streaming.crawl import FetchHealth, NewUrlQueue, RetryQueue
-from lexloom.streaming.job import StreamJob
+from lexloom.streaming.job import FOLD_EVERY, StreamJob
 from lexloom.streaming.laws import LawAssembly, StatusChanges
 from lexloom.streaming.publishing import publish_streams
 from lexloom.streaming.snapshots import PortalSnapshot, TableSnapshot
@@ -76,7 +76,7 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
     "--catalogue": {"help": "for new-urls: the catalogue whose URLs are known"},
     "--forget-after": {"metavar": "INTERVAL", "help": "for new-urls: bound the state to a span such as '30 days'"},
-    "--fold": {"action": "store_true", "help": "first gather the changes of past batches, to keep reading quick"},
+    "--fold-every": {"type": int, "default": FOLD_EVERY, "help": "gather the changes of so many batches into one"},
     "--save": {"metavar": "PATH", "help": "store the whole result as Parquet"},
 }
 
@@ -195,8 +195,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = make_job(spark, options.output, **({"forget_after": options.forget_after} if options.forget_after else {}))
     if options.catalogue:
         job.continue_from(Catalogue(spark, options.catalogue))
-    if options.fold:
-        job.fold()
     _follow(job, table, options)
 
 
@@ -206,7 +204,8 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(job: StreamJob, table: str, options: argparse.Namespace) -> None:
-    job.start(arriving(job.spark, options.inbox, table, options.files_per_batch), options.every).awaitTermination()
+    stream = arriving(job.spark, options.inbox, table, options.files_per_batch)
+    job.start(stream, options.every, options.fold_every).awaitTermination()
     _show(job.read(), limit=20)
 
 
@@ -239,8 +238,8 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     _merge_archive: "merge-archive archive output --ignore --by-name --single-file",
     _migrate_archive: "migrate-archive archive catalogue --by-name",
     _publish_archive: "publish-archive archive catalogue output --single-file",
-    _stream: "stream job inbox output --every --files-per-batch --catalogue --forget-after --fold",
-    _feed: "feed rows inbox catalogue --every --files-per-batch",
+    _stream: "stream job inbox output --every --files-per-batch --catalogue --forget-after --fold-every",
+    _feed: "feed rows inbox catalogue --every --files-per-batch --fold-every",
     _query: "query name tables --save",
     _superseded: "superseded folder",
 }

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.upserts import UpsertTable
 
+# A reader resolves the changes of at most so many batches, and the result is rewritten once in so many.
+FOLD_EVERY = 100
+
 
 class StreamJob(ABC):
     """A stream and the stored result that it keeps current, both in `folder`.
@@ -26,10 +29,19 @@ class StreamJob(ABC):
         """Take what a catalogue holds as this job's starting point."""
         raise ValueError(f"{type(self).__name__} builds its result from its stream alone")
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going with a batch `every` interval, such as '5 minutes'."""
+    def start(self, stream: DataFrame, every: str | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+        """Process what has arrived and stop, or keep going with a batch `every` interval, such as '5 minutes'.
+
+        The job calls `fold` after each `fold_every` batches, counted across restarts; with 0 it never does.
+        """
+
+        def step(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            if fold_every and (batch_id + 1) % fold_every == 0:
+                self.fold()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(step)
         return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -38,7 +50,7 @@ class StreamJob(ABC):
         return self.read()
 
     def fold(self) -> None:
-        """Gather the changes of past batches, to keep the result quick to read. Call it now and then."""
+        """Gather the changes of past batches, to keep the result quick to read."""
         for table in vars(self).values():
             if isinstance(table, UpsertTable):
                 table.fold()

@@ -15,7 +15,7 @@ from lexloom.session import concurrently, materialize, scratch_scope, side_by_si
 from lexloom.sources import files
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.upserts import UpsertTable
-from lexloom.streaming.job import StreamJob
+from lexloom.streaming.job import FOLD_EVERY, StreamJob
 
 
 class CatalogueFeed(StreamJob):
@@ -31,12 +31,12 @@ class CatalogueFeed(StreamJob):
         self.catalogue = catalogue
         self.table = table
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
         """Begin by compacting the catalogue's rows, where its snapshots are absent or damaged."""
         concurrently(self.spark, partial(restore_snapshot, self.catalogue, table=self.table), self.table.scopes)
         if not files.exists(self.spark, self._id_path):
             files.write_text(self.spark, self._id_path, uuid.uuid4().hex)
-        return super().start(stream, every)
+        return super().start(stream, every, fold_every)
 
     def read(self) -> DataFrame:
         """The table's snapshots, each row with its `scope`."""

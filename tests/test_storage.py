@@ -13,6 +13,7 @@ from lexloom.plans.snapshots import rebuild_snapshots, record_failures
 from lexloom.session import concurrently, materialize, only_result, scratch_scope, shared_folder
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.damage import is_damaged
+from lexloom.sources.files import list_names
 from lexloom.sources.retention import superseded
 from lexloom.sources.sinks import screen
 from lexloom.sources.tables import Inputs
@@ -35,6 +36,14 @@ def test_a_stopped_write_leaves_the_old_version_in_force(spark, tmp_path):
     assert list(superseded(spark, str(tmp_path))) == [f"{tmp_path}/v000001", f"{tmp_path}/v000002"]
 
 
+def test_a_listing_keeps_awkward_names_whole(spark, tmp_path):
+    assert list_names(spark, str(tmp_path)) == list_names(spark, f"{tmp_path}/absent") == []
+    names = sorted(["a, b", " [c] ", "d%2Fe=f", "line\nbreak", "표#?.csv", "𠮟"])
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert list_names(spark, str(tmp_path)) == names
+
+
 @pytest.mark.parametrize("columns", ["a", "abc"])
 def test_any_text_survives_a_csv_export(spark, tmp_path, columns):
     # Deliberately awkward text, made up for the test.
