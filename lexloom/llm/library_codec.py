@@ -1,0 +1,87 @@
+"""Byte-level BPE by the `tokenizers` library, which is asked about each distinct word only once.
+
+Given whole texts, the library spends most of its time on offsets for words that it has seen before. Merges never cross
+a word's edge, so a task remembers the ids of its words and passes on only the new ones.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+from pathlib import Path
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+from lexloom.llm.batches import offsets_of
+from lexloom.llm.bpe import BytePairCodec
+from lexloom.session import send_with_tasks
+
+send_with_tasks(__name__)
+
+# The library keeps some hundred bytes per token until a call returns.
+_WORDS_PER_CALL = 2_000
+
+
+class WordMemory:
+    """The library's ids for the words met lately. It starts afresh whenever it holds more than `max_bytes`."""
+
+    def __init__(self, definition: str, max_bytes: int):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.pre_tokenizer.use_regex = False
+        self.max_bytes = max_bytes
+        self._forget()
+
+    @property
+    def n_bytes(self) -> int:
+        return self.words.nbytes + self.ids.nbytes
+
+    def ids_of(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """The list of ids of each of these distinct words."""
+        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        places[is_new] = len(self.words) + np.arange(is_new.sum())
+        new = words.filter(is_new)
+        answers = (self._ask(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *answers])
+        found = self.ids.take(places)
+        if self.n_bytes > self.max_bytes:
+            self._forget()
+        return found
+
+    def _ask(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        spelled = words.cast(pa.large_string()).to_pylist()
+        encoding = self.tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(encoding.word_ids, minlength=len(words))
+        return pa.ListArray.from_arrays(offsets_of(counts), pa.array(encoding.ids, pa.int32()))
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+
+@dataclass(frozen=True)
+class LibraryCodec(BytePairCodec):
+    """A codec whose ids all come from the `tokenizers` library, without truncation, padding or added special tokens.
+
+    Null, empty, long and repeated texts are treated as `BytePairCodec` treats them.
+    """
+
+    definition: str
+    memory_bytes: int
+
+    @classmethod
+    def load(cls, path: str, memory_bytes: int = 32 << 20) -> Self:
+        """Read a byte-level BPE file. A task remembers up to `memory_bytes` of words and ids, which changes no id."""
+        definition = Path(path).read_text(encoding="utf-8")
+        return cls(**vars(BytePairCodec.load(path)), definition=definition, memory_bytes=memory_bytes)
+
+    @cached_property
+    def memory(self) -> WordMemory:
+        """Made where it is first used, so that every task has its own."""
+        return WordMemory(self.definition, self.memory_bytes)
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        return self.memory.ids_of(words)

@@ -11,6 +11,7 @@ from lexloom.llm.decision_lists import Rule
 from lexloom.llm.embedding_dedup import link_embeddings
 from lexloom.llm.jaccard_join import group_similar
 from lexloom.llm.language_id import learn_profiles
+from lexloom.llm.library_codec import LibraryCodec
 from lexloom.llm.main_text import main_text
 from lexloom.llm.manifest import Layout, Manifest
 from lexloom.llm.merkle_forest import proof_digest
@@ -146,8 +147,8 @@ def verify_copy(documents: DataFrame, copy: DataFrame) -> DataFrame:
 
 def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' ids as bit-packed files, and list each one's place and checksum as read back from them."""
-    codec, documents = load_codec(), read_table(tune(spark), folder, "documents")
-    path = scratch_folder(spark, "tokens")
+    codec = LibraryCodec.load(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    documents, path = read_table(tune(spark), folder, "documents"), scratch_folder(spark, "tokens")
     dataset = TokenDataset.write(documents, path, codec.encode_texts, len(codec.spellings), END_OF_DOCUMENT)
     return dataset.read().selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 

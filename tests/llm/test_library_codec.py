@@ -1,0 +1,65 @@
+import os
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from tokenizers import Tokenizer
+
+from lexloom.llm.batches import runs
+from lexloom.llm.library_codec import LibraryCodec, WordMemory
+from lexloom.llm.queries import VOCABULARY
+from tests.llm.corpus import ODD_TEXTS
+
+FRAGMENTS = ["a", "the", " ", "  ", "\n", "\t", " ", "'", "'s", "'ll", "7", "!", "é", "語", "😀", "<|endoftext|>"]
+
+
+@pytest.fixture(scope="module")
+def path():
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+@pytest.fixture(scope="module")
+def codec(path):
+    return LibraryCodec.load(path)
+
+
+@pytest.fixture(scope="module")
+def encoded_whole(path):
+    tokenizer = Tokenizer.from_file(path)
+    return lambda texts: [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def encoded(codec, texts):
+    return [ids.tolist() for ids in runs(*codec.encode_texts(texts))]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), max_size=4))
+def test_word_by_word_gives_the_ids_of_whole_texts(codec, encoded_whole, texts):
+    assert encoded(codec, texts) == encoded_whole(texts)
+
+
+@pytest.mark.parametrize("memory_bytes", [100, 1 << 20])
+def test_the_memory_stays_within_its_bound_and_changes_no_id(path, encoded_whole, memory_bytes):
+    codec = LibraryCodec.load(path, memory_bytes)
+    texts = [*(text or "" for text in ODD_TEXTS), " ".join(map(str, range(5_000))), "x" * 20_000]
+    for some in (texts[:3], texts, texts[::-1], [""], []):
+        assert encoded(codec, some) == encoded_whole(some)
+        assert codec.memory.n_bytes <= memory_bytes
+
+
+def test_the_library_sees_each_word_once(path, monkeypatch):
+    codec, ask, asked = LibraryCodec.load(path), WordMemory._ask, []
+    monkeypatch.setattr(WordMemory, "_ask", lambda memory, words: asked.extend(words.to_pylist()) or ask(memory, words))
+    codec.encode_texts(["one two two", "one"])
+    codec.encode_texts(["one three two"])
+    assert asked == [b"one", b" two", b" three"]
+
+
+def test_truncation_and_padding_in_the_file_are_not_used(path, encoded_whole, tmp_path):
+    limited = Tokenizer.from_file(path)
+    limited.enable_truncation(2)
+    limited.enable_padding(length=50)
+    limited.save(str(tmp_path / "limited.json"))
+    texts = ["More than two words here"]
+    assert encoded(LibraryCodec.load(str(tmp_path / "limited.json")), texts) == encoded_whole(texts)
