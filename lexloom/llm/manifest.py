@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.llm.merkle_forest import Forest, fold_proof
-from lexloom.operators.joins import among, skew_join
+from lexloom.operators.joins import among, skew_join, without
 from lexloom.operators.ordering import number_rows
 from lexloom.session import materialize, scratch_scope
 from lexloom.sources import files
@@ -44,6 +44,11 @@ class Layout:
         if self.fanout < 2 or self.stride < 1:
             raise ValueError("A node needs room for two children, and a stride at least one level.")
 
+    @property
+    def leaf_rule(self) -> tuple[str, ...]:
+        """All that decides a row's leaf, id and group."""
+        return self.row_id, self.group, *self.fields
+
     def digests(self, rows: DataFrame) -> DataFrame:
         """The `tree`, `id` and leaf `digest` of each row."""
         digest = F.sha2(F.concat(*map(_length_prefixed, self.fields)), 256)
@@ -66,10 +71,14 @@ class Manifest:
         Every row is a leaf, also a repeated one. A value of any length counts whole, and null differs from the empty
         text. An empty table has no leaves and no root.
         """
-        spark = rows.sparkSession
+        return cls._seal(layout.digests(rows), path, layout)
+
+    @classmethod
+    def _seal(cls, digests: DataFrame, path: str, layout: Layout) -> Self:
+        spark = digests.sparkSession
         with scratch_scope(spark), VersionedFolder(spark, path).new_version() as folder:
             groups, whole = _forests(spark, folder, layout)
-            groups.grow(_placed(layout.digests(rows)))
+            groups.grow(_placed(digests))
             whole.grow(_placed(groups.roots().selectExpr("'' AS tree", "tree AS id", "digest")))
             root = whole.roots().agg(F.max("digest")).first()[0]
             files.write_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps({"root": root, "layout": asdict(layout)}))
@@ -82,8 +91,42 @@ class Manifest:
         description = json.loads(files.read_text(spark, f"{folder}/{_DESCRIPTION}"))
         return cls(spark, folder, Layout(**description["layout"]), description["root"])
 
+    def revise(self, path: str, rows: DataFrame | None = None, withdrawn: DataFrame | None = None) -> Self:
+        """Write to `path`, which may be this manifest's, what `write` would give for the table's next release.
+
+        That has lost the rows with an id in `withdrawn`, and `rows` take the place of those with their ids. All other
+        leaves come from this manifest, so their texts needn't be read or even be at hand. Null is an id like any
+        other, unknown ids withdraw nothing, and an id that is in both tables ends up with its new rows.
+        """
+        leaves = self._leaves().select("tree", "id", "digest")
+        if withdrawn is not None:
+            leaves = without(leaves, self._ids(withdrawn, leaves), ["id"])
+        if rows is not None:
+            leaves = without(leaves, self._ids(rows, leaves), ["id"]).unionByName(self.layout.digests(rows))
+        return self._seal(leaves, path, self.layout)
+
+    def changes_since(self, earlier: Self) -> DataFrame:
+        """Each `group` and `id` whose rows differ, with its `change`: 'added', 'removed' or 'changed'.
+
+        It needs neither table, and compares only the leaves of groups whose subroots differ. A row that has moved is
+        removed from one group and added to the other, and one that is repeated more or less often has changed.
+        """
+        if self.layout.leaf_rule != earlier.layout.leaf_rule:
+            raise ValueError("Manifests can be compared only if their fields, id and group are the same.")
+        unchanged = self.subroots().intersect(earlier.subroots()).selectExpr("group AS tree")
+        now, before = (
+            manifest._leaves().select("tree", "id", "digest", F.lit(is_now).alias("is_now"))
+            for manifest, is_now in ((self, True), (earlier, False))
+        )
+        leaves = without(now.unionByName(before), unchanged, ["tree"]).groupBy("tree", "id", "digest")
+        copies = leaves.agg(F.expr("count_if(is_now) AS now"), F.expr("count_if(NOT is_now) AS before"))
+        change = """CASE WHEN sum(before) = 0 THEN 'added'
+                         WHEN sum(now) = 0 THEN 'removed'
+                         WHEN bool_or(now <> before) THEN 'changed' END"""
+        return copies.groupBy("tree", "id").agg(F.expr(change)).toDF("group", "id", "change").dropna(subset="change")
+
     def subroots(self) -> DataFrame:
-        """Each `group` with its `subroot`. Comparing those of two manifests shows which groups have changed."""
+        """Each `group` with its `subroot`."""
         return _forests(self.spark, self.folder, self.layout)[0].roots().toDF("group", "subroot")
 
     def proofs(self) -> DataFrame:
@@ -97,8 +140,8 @@ class Manifest:
         other; repeated and unknown ids add nothing, and other columns are ignored.
         """
         leaves = self._leaves()
-        ids = rows.select(F.col(self.layout.row_id).cast(leaves.schema["id"].dataType).alias("id"))
-        return self._with_proofs(leaves, only=materialize(among(leaves, ids, ["id"]).select("tree", "place")))
+        chosen = among(leaves, self._ids(rows, leaves), ["id"])
+        return self._with_proofs(leaves, only=materialize(chosen.select("tree", "place")))
 
     def verify(self, rows: DataFrame) -> DataFrame:
         """`proofs`, with the `folded_root` that the leaf's row gives as it is in `rows`, and whether it is `verified`.
@@ -122,6 +165,9 @@ class Manifest:
     def _leaves(self) -> DataFrame:
         return _forests(self.spark, self.folder, self.layout)[0].leaves()
 
+    def _ids(self, rows: DataFrame, leaves: DataFrame) -> DataFrame:
+        return rows.select(F.col(self.layout.row_id).cast(leaves.schema["id"].dataType).alias("id"))
+
     def _with_proofs(self, leaves: DataFrame, only: DataFrame | None = None) -> DataFrame:
         groups, whole = _forests(self.spark, self.folder, self.layout)
         subroots = whole.leaves()

@@ -1,5 +1,6 @@
 import random
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -82,3 +83,34 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark, tmp_path):
     Manifest.write(documents.limit(0), str(tmp_path), Layout(FIELDS))
     empty = Manifest.open(spark, str(tmp_path))
     assert (empty.root, tuples(empty.verify(documents)), empty.unlisted(documents).count()) == (None, [], 1)
+
+
+def test_a_revision_has_the_root_of_the_new_table_and_its_changes_can_be_listed(spark, tmp_path):
+    steady = [(n, "steady", "Text") for n in range(100, 140)]
+    before = [(1, "a", "Kept"), (2, "a", None), (3, "gone", "x"), (4, "a", "Moved"), (5, None, "Once"), (None, "a", "")]
+    new = [(2, "a", ""), (4, "b", "Moved"), (5, None, "Once"), (5, None, "Once"), (6, "b", "long " * 50_000), steady[0]]
+    first = Manifest.write(frame(spark, SCHEMA, steady + before), str(tmp_path), Layout(FIELDS))
+
+    withdrawn = frame(spark, "doc_id int, id string", [(doc_id, "Other") for doc_id in (3, 3, None, 6, 999)])
+    second = first.revise(str(tmp_path), frame(spark, SCHEMA, new).selectExpr("*", "0 AS tree"), withdrawn)
+    after = [dict(zip(FIELDS, row)) for row in [*steady[1:], before[0], *new]]
+    assert Manifest.open(spark, str(tmp_path)).root == second.root == plain_merkle.manifest(after, FIELDS, 16)[0]
+    assert tuples(Manifest.open(spark, str(tmp_path)).changes_since(first)) == [
+        (None, 5, "changed"),
+        ("a", None, "removed"),
+        ("a", 2, "changed"),
+        ("a", 4, "removed"),
+        ("b", 4, "added"),
+        ("b", 6, "added"),
+        ("gone", 3, "removed"),
+    ]
+    assert tuples(first.changes_since(first)) == []
+
+
+def test_withdrawing_every_row_leaves_no_root_and_other_layouts_are_not_compared(spark, tmp_path):
+    documents = frame(spark, SCHEMA, [(1, "a", "Text")])
+    manifest = Manifest.write(documents, str(tmp_path), Layout(FIELDS))
+    empty = manifest.revise(str(tmp_path), withdrawn=documents)
+    assert (empty.root, tuples(empty.changes_since(manifest))) == (None, [("a", 1, "removed")])
+    with pytest.raises(ValueError, match="compared"):
+        manifest.changes_since(replace(manifest, layout=Layout(FIELDS[:2])))
