@@ -1,13 +1,16 @@
 """The folder that holds a catalogue.
 
     <root>/<scope>/runs/<number>-<kind>-<stamp>-<fingerprint>/   what one run or one batch of a stream saved
+    <root>/<scope>/runs/<number>-stream-<last>-<stream>_<first>/ what several batches saved, gathered in one place
     <root>/<scope>/snapshots/<table>/                            the compacted table; see `lexloom.snapshots`
     <root>/<scope>/failed_urls/                                  the ledger of URLs to try again, in CSV
     <root>/streams/<name>/                                       how far each stream has come
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +29,22 @@ from lexloom.sources.versioned import CsvTable, VersionedTable
 STREAM = "stream"
 
 
+class Rank(Enum):
+    """With whose rows those of a run share their number, so that only `row_seq` says which are later."""
+
+    # Before all that the catalogue's own runs have collected.
+    WITH_ADOPTED = auto()
+    # After all runs so far, except the batches that directly precede it.
+    WITH_BATCHES = auto()
+    # After all runs so far.
+    ALONE = auto()
+
+
 @dataclass(frozen=True)
 class Run:
-    """One scope's collection, update, refresh or import, or one batch of a stream.
+    """One scope's collection, update, refresh or import, or some batches of a stream.
 
-    `stamp` is the minute of its input, as yyyyMMddHHmm in UTC, or the batch's id.
+    `stamp` is the minute of its input, as yyyyMMddHHmm in UTC, or the id of its last batch.
     """
 
     spark: SparkSession
@@ -39,6 +53,20 @@ class Run:
     kind: str
     stamp: str
 
+    @property
+    def stream_id(self) -> str | None:
+        return self.path.rpartition("-")[2].partition("_")[0] if self.kind == STREAM else None
+
+    @property
+    def batches(self) -> range:
+        """The ids of the batches that a stream's run holds."""
+        first = self.path.rpartition("-")[2].partition("_")[2]
+        return range(int(first or self.stamp), int(self.stamp) + 1)
+
+    def reaching_back_to(self, first: "Run") -> "Run":
+        """The run that gathers this stream's batches from those of `first` to its own."""
+        return replace(self, path=f"{self.path.rpartition('-')[0]}-{self.stream_id}_{first.batches.start}")
+
     def rows_path(self, table: Table) -> str:
         return f"{self.path}/rows/{table.folder}"
 
@@ -129,25 +157,28 @@ class Catalogue:
         return union_all(parts) if parts else empty_table(self.spark, table.saved_schema)
 
     def runs(self, scope: str) -> list[Run]:
-        """The scope's runs, oldest first."""
-        folder = f"{self.root}/{scope}/runs"
-        names = (re.fullmatch(r"(\d+)-(\w+)-(\d+)-\w+", name) for name in files.list_names(self.spark, folder))
-        return [Run(self.spark, f"{folder}/{name[0]}", int(name[1]), name[2], name[3]) for name in names if name]
-
-    def open_run(self, scope: str, kind: str, stamp: str, fingerprint: str) -> Run:
-        """The run that was started on this very input, so that it can be resumed, or else the next new one.
-
-        Batches that follow each other share one number, so that their order of arrival decides nothing.
-        """
+        """The scope's runs, oldest first, without those that a wider one has gathered."""
+        runs = runs_in(self.spark, f"{self.root}/{scope}/runs")
+        redundant = gathered_paths(runs)
+        return [run for run in runs if run.path not in redundant]
+
+    def open_run(self, scope: str, kind: str, stamp: str, fingerprint: str, rank: Rank = Rank.ALONE) -> Run:
+        """The run that was started on this very input, so that it can be resumed, or else the next new one."""
+        if rank is Rank.WITH_ADOPTED:
+            return self._run(scope, 0, kind, stamp, fingerprint)
         runs, identity = self.runs(scope), f"-{kind}-{stamp}-{fingerprint}"
-        continues = bool(runs) and kind == runs[-1].kind == STREAM and runs[-1].number > 0
+        continues = rank is Rank.WITH_BATCHES and bool(runs) and runs[-1].kind == STREAM and runs[-1].number > 0
         new = self._run(scope, (runs[-1].number if runs else 0) + (not continues), kind, stamp, fingerprint)
         return next((run for run in runs if run.path.endswith(identity)), new)
 
-    def open_batch(self, scope: str, stream_id: str, batch_id: int, after_runs: bool) -> Run:
-        """The run for a stream's batch. Its rows come `after_runs` so far, or else rank with the adopted ones."""
-        identity = STREAM, f"{batch_id:09d}", stream_id
-        return self.open_run(scope, *identity) if after_runs else self._run(scope, 0, *identity)
+    def open_batch(self, scope: str, stream_id: str, batch_id: int, rank: Rank) -> Run:
+        """The run for a stream's batch."""
+        return self.open_run(scope, STREAM, f"{batch_id:09d}", stream_id, rank)
+
+    def batch_runs(self, scope: str, stream_id: str) -> list[Run]:
+        """The merged runs of a stream, in the order of their batches."""
+        own = (run for run in self.runs(scope) if run.stream_id == stream_id and run.is_merged())
+        return sorted(own, key=lambda run: run.batches.start)
 
     def _run(self, scope: str, number: int, kind: str, stamp: str, fingerprint: str) -> Run:
         path = f"{self.root}/{scope}/runs/{number:06d}-{kind}-{stamp}-{fingerprint}"
@@ -159,3 +190,21 @@ class Catalogue:
     def _adopted(self) -> Inputs | None:
         note = f"{self.root}/_ADOPTED"
         return Inputs(self.spark, files.read_text(self.spark, note)) if files.exists(self.spark, note) else None
+
+
+def runs_in(spark: SparkSession, folder: str) -> list[Run]:
+    """All runs in a folder, oldest first."""
+    names = (re.fullmatch(r"(\d{6,})-(\w+)-(\d+)-\w+", name) for name in files.list_names(spark, folder))
+    runs = (Run(spark, f"{folder}/{name[0]}", int(name[1]), name[2], name[3]) for name in names if name)
+    return sorted(runs, key=lambda run: run.number)
+
+
+def gathered_paths(runs: Iterable[Run]) -> set[str]:
+    """The folders of those `runs` whose batches all lie in a wider, merged run of the same stream."""
+    redundant, covered_until = set(), {}
+    for run in sorted((run for run in runs if run.stream_id), key=lambda run: (run.batches.start, -run.batches.stop)):
+        if run.batches.stop <= covered_until.get(run.stream_id, 0):
+            redundant.add(run.path)
+        elif len(run.batches) > 1 and run.is_merged():
+            covered_until[run.stream_id] = run.batches.stop
+    return redundant

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 from lexloom.sources import files
+from lexloom.sources.catalogue import gathered_paths, runs_in
 from lexloom.sources.parts import folders_in_use
 from lexloom.sources.upserts import folded_parts
 from lexloom.sources.versioned import VersionedFolder
@@ -19,11 +20,11 @@ def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
             for version in (version for version in versions if f"{folder}/{version}" < current):
                 yield from (f"{folder}/{name}" for name in _unused(spark, folder, version, in_use))
         return
-    folded = folded_parts(spark, folder)
-    yield from folded
+    folded, gathered = folded_parts(spark, folder), gathered_paths(runs_in(spark, folder))
+    yield from (*folded, *sorted(gathered))
     for name in sorted(set(files.list_names(spark, folder)) - set(files.modification_times(spark, folder))):
         # Chunks and deltas, in folders like 'chunk_no=1', are the catalogue's history and stay.
-        if "=" not in name:
+        if "=" not in name and f"{folder}/{name}" not in gathered:
             yield from (path for path in superseded(spark, f"{folder}/{name}") if path.rpartition("/")[0] not in folded)
 
 

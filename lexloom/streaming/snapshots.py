@@ -1,8 +1,9 @@
 """Streams that merge into a catalogue, where batch jobs and other streams find their rows at once."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from lexloom.model import Table
 from lexloom.plans.snapshots import merge_into_snapshot, restore_snapshot, snapshot_rows
 from lexloom.session import concurrently, materialize, scratch_scope, side_by_side
 from lexloom.sources import files
-from lexloom.sources.catalogue import Catalogue
+from lexloom.sources.catalogue import Catalogue, Rank, Run
 from lexloom.sources.upserts import UpsertTable
+from lexloom.streaming.gathering import gather_batches
 from lexloom.streaming.job import FOLD_EVERY, StreamJob
 
 
@@ -26,14 +28,16 @@ class CatalogueFeed(StreamJob):
     folder `streams/<name>`. Streams of different tables may run together; other writers of a table take turns.
     """
 
-    def __init__(self, catalogue: Catalogue, table: Table, name: str):
+    def __init__(self, catalogue: Catalogue, table: Table, name: str, children: Sequence[Table] = ()):
         super().__init__(catalogue.spark, f"{catalogue.root}/streams/{name}")
         self.catalogue = catalogue
         self.table = table
+        self.tables = (table, *children)
 
     def start(self, stream: DataFrame, every: str | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
         """Begin by compacting the catalogue's rows, where its snapshots are absent or damaged."""
-        concurrently(self.spark, partial(restore_snapshot, self.catalogue, table=self.table), self.table.scopes)
+        snapshots = product(self.table.scopes, self.tables)
+        concurrently(self.spark, lambda snapshot: restore_snapshot(self.catalogue, *snapshot), snapshots)
         if not files.exists(self.spark, self._id_path):
             files.write_text(self.spark, self._id_path, uuid.uuid4().hex)
         return super().start(stream, every, fold_every)
@@ -42,13 +46,31 @@ class CatalogueFeed(StreamJob):
         """The table's snapshots, each row with its `scope`."""
         return snapshot_rows(self.catalogue, [self.table])
 
-    def _commit(self, scope: str, rows: DataFrame, batch_id: int, after_runs: bool) -> None:
-        run = self.catalogue.open_batch(scope, files.read_text(self.spark, self._id_path), batch_id, after_runs)
+    def fold(self) -> None:
+        """Also gather the runs of past batches, so that rebuilding a snapshot opens few folders."""
+        super().fold()
+        if files.exists(self.spark, self._id_path):
+            gather = partial(gather_batches, self.catalogue, stream_id=self._stream_id(), tables=self.tables)
+            concurrently(self.spark, gather, self.table.scopes)
+
+    def _open_batch(self, scope: str, batch_id: int, rank: Rank) -> Run:
+        return self.catalogue.open_batch(scope, self._stream_id(), batch_id, rank)
+
+    def _commit(self, scope: str, run: Run, rows: Mapping[Table, DataFrame]) -> None:
+        """Save and merge each table's rows. They have a `row_seq`, and those of children also a `pos`."""
+
+        def commit(table: Table) -> None:
+            pos = "pos" if table is not self.table else "0 AS pos"
+            run.save(table, rows[table].selectExpr(*table.fields, f"{run.number} AS run_no", "row_seq", pos))
+            merge_into_snapshot(self.catalogue, scope, table, run.rows(table), run.note_damage)
+
         if not run.is_merged():
-            run.save(self.table, rows.selectExpr(*self.table.fields, f"{run.number} AS run_no", "row_seq", "0 AS pos"))
-            merge_into_snapshot(self.catalogue, scope, self.table, run.rows(self.table), run.note_damage)
+            concurrently(self.spark, commit, rows)
             run.mark_merged()
 
+    def _stream_id(self) -> str:
+        return files.read_text(self.spark, self._id_path)
+
     @property
     def _id_path(self) -> str:
         """Batch ids start again when a checkpoint is lost. The stream's id goes with it, so no batch is skipped."""
@@ -70,7 +92,8 @@ class TableSnapshot(CatalogueFeed):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def commit(scope: str) -> None:
-            self._commit(scope, batch.where(F.col("scope") == scope), batch_id, after_runs=False)
+            run = self._open_batch(scope, batch_id, Rank.WITH_ADOPTED)
+            self._commit(scope, run, {self.table: batch.where(F.col("scope") == scope)})
 
         concurrently(self.spark, commit, self.table.scopes)
 
@@ -92,13 +115,15 @@ class PortalSnapshot(CatalogueFeed):
         return read_documents(stream, self.portal)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        (scope,) = self.table.scopes
+        run = self._open_batch(scope, batch_id, Rank.WITH_BATCHES)
         with scratch_scope(self.spark):
             fetches = materialize(batch)
             records = fetches.where("problem IS NULL").withColumnRenamed("fetch_id", "row_seq")
             rejects = fetches.where("problem IS NOT NULL").select("fetch_id", "url", "problem").distinct()
             side_by_side(
                 self.spark,
-                partial(self._commit, self.table.scopes[0], records, batch_id, after_runs=True),
+                partial(self._commit, scope, run, {self.table: records}),
                 partial(self.quarantine.write, batch_id, rejects),
             )
 
