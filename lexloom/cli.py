@@ -27,6 +27,7 @@ from lexloom.sources.versioned import store
 from lexloom.streaming.arrivals import FILES_PER_BATCH, arriving
 from lexloom.streaming.crawl import FetchHealth, NewUrlQueue, RetryQueue
 from lexloom.streaming.job import FOLD_EVERY, StreamJob
+from lexloom.streaming.law_feed import LawFeed
 from lexloom.streaming.laws import LawAssembly, StatusChanges
 from lexloom.streaming.publishing import publish_streams
 from lexloom.streaming.snapshots import PortalSnapshot, TableSnapshot
@@ -48,7 +49,7 @@ STREAMS = {
 }
 # For each input table that can be streamed into a catalogue, the job that does it.
 FEEDS = {name: partial(TableSnapshot, table=table) for table, name in SAVED_ROWS.items()}
-FEEDS["directive_pages"] = PortalSnapshot
+FEEDS |= {"directive_pages": PortalSnapshot, "law_pages": LawFeed}
 
 _TABLES = {table.name: table for table in TABLES}
 
@@ -203,6 +204,11 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
     _follow(FEEDS[options.rows](Catalogue(spark, options.catalogue)), options.rows, options)
 
 
+def _settle(spark: SparkSession, options: argparse.Namespace) -> None:
+    """After a crawl, merge the fed laws that still wait for a tab, and put the failed ones in the ledger."""
+    LawFeed(Catalogue(spark, options.catalogue)).settle()
+
+
 def _follow(job: StreamJob, table: str, options: argparse.Namespace) -> None:
     stream = arriving(job.spark, options.inbox, table, options.files_per_batch)
     job.start(stream, options.every, options.fold_every).awaitTermination()
@@ -240,6 +246,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     _publish_archive: "publish-archive archive catalogue output --single-file",
     _stream: "stream job inbox output --every --files-per-batch --catalogue --forget-after --fold-every",
     _feed: "feed rows inbox catalogue --every --files-per-batch --fold-every",
+    _settle: "settle catalogue",
     _query: "query name tables --save",
     _superseded: "superseded folder",
 }

@@ -39,16 +39,21 @@ def assemble_laws(pages: DataFrame) -> DataFrame:
     return join_tabs(read_tabs(pages))
 
 
-def join_tabs(values: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`assemble_laws` from what `read_tabs` found. The `keep` columns, which a law's tabs share, are passed on."""
+def join_tabs(values: DataFrame, keep: Sequence[str] = (), **summaries: Column) -> DataFrame:
+    """`assemble_laws` from what `read_tabs` found.
+
+    The `keep` columns, which a law's tabs share, are passed on. The `summaries` are aggregates over all its fetches.
+    """
     deciding, shown = ("fetch_id", "has_tabs", "has_properties"), ("details", "has_related", "files")
     latest = values.groupBy("doc_url", "scope", *keep).agg(
         *(_latest(FULLTEXT, column, f"text_{column}") for column in (*deciding, *shown)),
         *(_latest(PROPERTIES, column, f"sheet_{column}") for column in shown),
         _latest(RELATED, "relations", "relations"),
+        *(summary.alias(name) for name, summary in summaries.items()),
     )
     chosen = latest.selectExpr(
         *keep,
+        *summaries,
         "scope",
         "doc_url AS url",
         "text_fetch_id AS fetch_id",
@@ -61,6 +66,7 @@ def join_tabs(values: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
     return chosen.withColumn("best_priority", F.array_min("files.priority")).select(
         *keep,
+        *summaries,
         "scope",
         "fetch_id",
         "problem",
@@ -74,6 +80,11 @@ def join_tabs(values: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def require_id(laws: DataFrame) -> DataFrame:
+    """Give the laws without an id a `problem`: in a catalogue they would all share one key and replace each other."""
+    return laws.withColumn("problem", F.expr("coalesce(problem, IF(item_id = '', 'no_id', NULL))"))
+
+
 def relation_rows(laws: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of the relation table for the assembled laws that gave a record, with each link's `pos`."""
     code = F.when(F.col("doc_code") == "", ABSENT).otherwise(F.translate("doc_code", " ", "_"))

@@ -113,9 +113,7 @@ class LawCollector(Collector):
         return read_tabs(pages).withColumnRenamed("doc_url", "url")
 
     def documents(self, values: DataFrame, keep: Sequence[str]) -> DataFrame:
-        # Records without an id would all share one key and replace each other.
-        problem = F.expr("coalesce(problem, IF(item_id = '', 'no_id', NULL))")
-        return assembly.join_tabs(values.withColumnRenamed("url", "doc_url"), keep).withColumn("problem", problem)
+        return assembly.require_id(assembly.join_tabs(values.withColumnRenamed("url", "doc_url"), keep))
 
     def rows(self, documents: DataFrame, table: Table, keep: list[str]) -> DataFrame:
         if table is LAW_RELATION:

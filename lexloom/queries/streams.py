@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.model import LAW_FILE, LAW_INFO, LAW_RELATION, SCOPES, Table
+from lexloom.model import ARRIVAL, LAW_FILE, LAW_INFO, LAW_RELATION, LAW_TABLES, SCOPES, Table
 from lexloom.plans.publishing import publish, published_rows
 from lexloom.plans.runs import update_scopes
 from lexloom.plans.snapshots import record_failures, snapshot_rows
@@ -14,6 +14,7 @@ from lexloom.sources.tables import SAVED_ROWS, Inputs
 from lexloom.streaming.arrivals import replayed
 from lexloom.streaming.crawl import FetchHealth, NewUrlQueue, RetryQueue
 from lexloom.streaming.job import StreamJob
+from lexloom.streaming.law_feed import LawFeed
 from lexloom.streaming.laws import LawAssembly, StatusChanges
 from lexloom.streaming.publishing import publish_streams
 from lexloom.streaming.snapshots import PortalSnapshot, TableSnapshot, merge_streams
@@ -81,6 +82,18 @@ def stream_directive_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return _fed(job, folder, "directive_pages")
 
 
+def stream_law_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each law into the saved catalogue once its tabs have all arrived, and the rest when the crawl is over.
+
+    Returns the snapshots of records, relations and files together.
+    """
+    inputs = Inputs(spark, folder)
+    job = LawFeed(Catalogue(spark, _home(spark)).adopt(inputs))
+    job.start(replayed(inputs, "law_pages", f"{job.folder}/arrivals")).awaitTermination()
+    job.settle()
+    return snapshot_rows(job.catalogue, LAW_TABLES).drop(*ARRIVAL, "match_key")
+
+
 def stream_assemble_laws(spark: SparkSession, folder: str) -> DataFrame:
     """Assemble each law from its three tabs as they arrive separately, late or more than once."""
     return _fed(LawAssembly(spark, _home(spark)), folder, "law_pages")
