@@ -17,7 +17,7 @@ from lexloom.analytics.citations import with_counterparts
 from lexloom.analytics.corpus import current_laws, links
 from lexloom.functions.text import all_filled, fold, fold_filled, is_missing
 from lexloom.operators.dedup import top_rows
-from lexloom.operators.joins import skew_join, union_all
+from lexloom.operators.joins import shuffled_join, skew_join, union_all
 from lexloom.operators.ordering import OrderedGroups, number_rows
 from lexloom.operators.unnest import count_up_to
 from lexloom.session import checkpoint, materialize
@@ -51,18 +51,18 @@ def _suggest(slots: DataFrame, linked: DataFrame, records: DataFrame, places: in
     laws = number_rows(described, ["region", F.length("item_id"), "item_id"], "serial")
     sources = laws.select("item_id", "region", "serial")
     targets = sources.toDF("relation_item_id", "target_region", "target_serial")
-    with_source = skew_join(linked.distinct(), sources, ["item_id"], "left")
-    known = checkpoint(skew_join(with_source, targets, ["relation_item_id"], "left"))
-    open_slots = checkpoint(skew_join(_with_depth(slots, known, places), sources, ["item_id"], "left"))
+    with_source = shuffled_join(linked.distinct(), sources, ["item_id"], "left")
+    known = checkpoint(shuffled_join(with_source, targets, ["relation_item_id"], "left"))
+    open_slots = checkpoint(shuffled_join(_with_depth(slots, known, places), sources, ["item_id"], "left"))
 
     clues = materialize(_ranked_clues(known))
     listed = _popular_candidates(open_slots, clues).unionByName(_nearby_candidates(open_slots, clues, sources))
-    mirrored = skew_join(_mirrored_candidates(known), open_slots.select(*_SLOT), _SLOT, "semi")
+    mirrored = shuffled_join(_mirrored_candidates(known), open_slots.select(*_SLOT), _SLOT, "semi")
     candidates = listed.unionByName(mirrored).where("item_id <> relation_item_id")
-    unlinked = skew_join(candidates, known.select(*_LINK), _LINK, "anti")
+    unlinked = shuffled_join(candidates, known.select(*_LINK), _LINK, "anti")
     best = unlinked.groupBy(*_LINK).agg(F.expr("max(struct(score, clue)) AS best")).select(*_LINK, "best.*")
     names = laws.selectExpr("item_id AS relation_item_id", "serial", "doc_code", "title")
-    collected = skew_join(best, names, ["relation_item_id"])
+    collected = shuffled_join(best, names, ["relation_item_id"])
     ranked = top_rows(collected, _SLOT, [F.desc("score"), "serial"], places)
     return ranked.select(*_SLOT, "place", "relation_item_id", "score", "clue", "doc_code", "title")
 
@@ -95,7 +95,7 @@ def _ranked_clues(known: DataFrame) -> DataFrame:
 
 def _popular_candidates(open_slots: DataFrame, clues: DataFrame) -> DataFrame:
     ranks = count_up_to(open_slots, "depth", "rank").withColumn("clue", F.lit("popular"))
-    return skew_join(ranks, clues, [*_CONTEXT, "rank"]).select(*_LINK, "score", "clue")
+    return shuffled_join(ranks, clues, [*_CONTEXT, "rank"]).select(*_LINK, "score", "clue")
 
 
 def _nearby_candidates(open_slots: DataFrame, clues: DataFrame, laws: DataFrame) -> DataFrame:
@@ -115,14 +115,14 @@ def _nearby_candidates(open_slots: DataFrame, clues: DataFrame, laws: DataFrame)
         wanting = F.expr("reach < size AND count(*) = reach AND count_if(lands) < depth").alias("wanting")
         waiting = read.groupBy(*waiting.columns).agg(wanting).where("wanting").drop("wanting")
     targets = laws.selectExpr("item_id AS relation_item_id", "serial")
-    return skew_join(union_all(found), targets, ["serial"]).drop("serial")
+    return shuffled_join(union_all(found), targets, ["serial"]).drop("serial")
 
 
 def _steps_within_reach(slots: DataFrame, steps: DataFrame) -> DataFrame:
     by_rank = count_up_to(slots.where("reach < size"), "reach", "rank")
     by_law = count_up_to(slots.where("reach = size"), "size", "n").selectExpr("*", "first + n - 1 - serial AS step")
     lookups = {"rank": by_rank, "step": by_law}
-    return union_all(skew_join(rows, steps, ["relation_type", key]) for key, rows in lookups.items())
+    return union_all(shuffled_join(rows, steps, ["relation_type", key]) for key, rows in lookups.items())
 
 
 def _mirrored_candidates(known: DataFrame) -> DataFrame:

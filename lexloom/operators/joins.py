@@ -28,6 +28,15 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_hash", "_other_hash", *(f"_other_{key}" for key in keys))
 
 
+def shuffled_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`skew_join` for sides that may be far larger than they look, so that neither is ever broadcast.
+
+    Spark takes exploded rows to be as few as those they came from, and a stored table to be as small as its
+    compressed files. It would gather millions of such rows in the submitting process.
+    """
+    return skew_join(rows, other.hint("merge"), keys, how)
+
+
 def among(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose keys `other` has too. Either side may repeat a key at will."""
     return skew_join(rows, other.select(*keys).distinct(), keys, "semi")

@@ -9,7 +9,7 @@ from lexloom.learning import doc_types, link_suggestions, retries, topics
 from lexloom.learning.models import ModelStore
 from lexloom.session import concurrently
 from tests.made_up import attempt, law, relation
-from tests.support import dicts, frame, read_rows, tuples
+from tests.support import dicts, frame, physical_plan, read_rows, tuples
 
 
 def word(number):
@@ -135,6 +135,22 @@ def test_each_kind_of_clue_suggests_its_target(spark):
     ]
 
 
+def test_suggesting_broadcasts_no_table_that_grows_with_the_laws(spark, monkeypatch):
+    plans = []
+    for name in ("checkpoint", "materialize"):
+        step = getattr(link_suggestions, name)
+        monkeypatch.setattr(link_suggestions, name, lambda rows, run=step: plans.append(rows) or run(rows))
+    links = [*((n, n - 1) for n in range(1, 9)), (9, "-")]
+    relations = [relation(n, str(source), "Dẫn chiếu", str(target)) for n, (source, target) in enumerate(links)]
+    tables = frame(spark, "law_relations", relations), frame(spark, "law_records", [law(n, str(n)) for n in range(10)])
+    found = link_suggestions.suggest_targets(*tables)
+
+    assert tuples(found.where("place = 1"), "item_id", "relation_item_id") == [("9", "8")]
+    lines = [line for rows in [*plans, found] for line in physical_plan(rows).splitlines()]
+    joins = [line for line in lines if "BroadcastHashJoin" in line]
+    assert not [join for join in joins if any(f"{key}#" in join for key in ("item_id", "serial", "rank", "step"))]
+
+
 def test_hidden_links_are_often_among_five_suggestions(spark, sample):
     tables = (spark.read.parquet(f"{sample}/{name}.parquet") for name in ("law_relations", "law_records"))
     assert link_suggestions.held_out_hit_rate(*tables) > 0.3
