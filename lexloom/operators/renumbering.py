@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# So many rows of four numbers may be sent to every executor.
-_BROADCAST_STRETCHES = 500_000
+# A stretch has so many words of 64 places.
+_WORDS = 16
+_STRETCH = 64 * _WORDS
+# So many stretches may be sent to every executor: about 30 MB, for a hundred million places.
+_BROADCAST_STRETCHES = 100_000
 
 
 def close_gaps(rows: DataFrame, gaps: DataFrame, parts: int, longest: int, gap_count: int) -> DataFrame:
@@ -13,20 +16,31 @@ def close_gaps(rows: DataFrame, gaps: DataFrame, parts: int, longest: int, gap_c
     Both tables have those two columns. There are so many `parts`, with places from 1 up to at most `longest`, and
     `gap_count` distinct gaps.
 
-    From one gap to the next all rows move alike, so this is a join with those stretches. To make it an equi-join,
-    places are cut into bins as long as the mean stretch. However the gaps lie, that gives at most two rows per gap
-    and part to join with, and two comparisons per row.
+    Places are cut into stretches, each with a bitmap and running counts of its gaps, and a row looks up its own. That
+    table takes a few bits per place however many gaps there are, so the rows can usually stay where they are. If they
+    must be shuffled, those of a part are brought together again.
     """
-    bin_size = max(parts * longest // max(gap_count, 1), 1)
-    in_part = Window.partitionBy("part").orderBy("place")
-    stretches = gaps.select(
-        F.col("part").alias("_part"),
-        F.col("place").alias("_gap"),
-        F.lead("place", 1, longest + 1).over(in_part).alias("_next_gap"),
-        F.row_number().over(in_part).alias("_shift"),
-    ).selectExpr("*", f"explode(sequence(_gap div {bin_size}, (_next_gap - 1) div {bin_size})) AS _bin")
-    is_small = gap_count + parts * (longest // bin_size + 1) <= _BROADCAST_STRETCHES
-    within = F.expr(f"part = _part AND place div {bin_size} = _bin AND place >= _gap AND place < _next_gap")
+    if not gap_count:
+        return rows
+    word, per_part = f"int(place div 64 % {_WORDS})", longest // _STRETCH + 1
+    bits = (f"bit_or(IF({word} = {n}, shiftleft(1L, int(place % 64)), 0L))" for n in range(_WORDS))
+    later = (f"count_if({word} > {n})" for n in range(_WORDS))
+    mapped = gaps.groupBy(F.col("part").alias("_part"), F.expr(f"place div {_STRETCH} AS own")).agg(
+        F.expr(f"struct(array({', '.join(bits)}) AS bits, array({', '.join(later)}) AS later) AS words"),
+        F.count("*").alias("gaps"),
+    )
+    in_part = Window.partitionBy("_part").orderBy("own")
+    # The stretches without a gap take their count from the last one that has any.
+    stretches = (
+        mapped.withColumns({"next": F.lead("own", 1, per_part).over(in_part), "_so_far": F.sum("gaps").over(in_part)})
+        .selectExpr("*", "explode(sequence(own, next - 1)) AS _stretch")
+        .selectExpr("_part", "_stretch", "_so_far", "IF(_stretch = own, words, NULL) AS _words")
+    )
+    is_small = parts * per_part <= _BROADCAST_STRETCHES
+    within = F.expr(f"part = _part AND place div {_STRETCH} = _stretch")
     joined = rows.join(stretches.hint("broadcast" if is_small else "shuffle_hash"), within, "left")
-    moved = joined.where("NOT place <=> _gap").withColumn("place", F.col("place") - F.zeroifnull("_shift"))
-    return moved.select(*rows.columns)
+    from_here = f"zeroifnull(shiftrightunsigned(_words.bits[{word}], int(place % 64)))"
+    before = f"zeroifnull(_so_far) - zeroifnull(_words.later[{word}]) - bit_count({from_here})"
+    moved = joined.where(f"({from_here} & 1) = 0").withColumn("place", F.expr(f"place - ({before})"))
+    closed = moved.select(*rows.columns)
+    return closed if is_small else closed.hint("rebalance", "part")

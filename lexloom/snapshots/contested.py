@@ -3,6 +3,7 @@
 The last version of every key is stored, also one that a duplicate beats, since that returns when its winner is
 replaced. Duplicates share a hash bucket, and their match key and score are stored with them. So a new row's contest
 reads two buckets, the one that it joins and the one that its old version leaves, and folds no stored text again.
+Only the groups that gain or lose a row are decided again, and a row without a duplicate needs no contest.
 """
 
 from typing import Any
@@ -39,18 +40,25 @@ class ContestedSnapshot(IndexedSnapshot):
     def _shown(self, stored: PartedTable, condition: str = "is_kept") -> DataFrame:
         return stored.read().where(condition).select(*self.table.fields, *ARRIVAL, "match_key")
 
-    def _last_versions(self, rows: DataFrame) -> DataFrame:
-        scored = with_completeness(super()._last_versions(rows), self.table.duplicates)
-        return scored.withColumn("group_hash", F.expr("nvl2(match_key, xxhash64(match_key), key_hash)"))
+    def _described(self, hashed: DataFrame) -> DataFrame:
+        group = F.expr("nvl2(match_key, xxhash64(match_key), key_hash)")
+        # An entry of the index has no text to fold, and brings its group along.
+        known = F.coalesce("group_hash", group) if "group_hash" in hashed.columns else group
+        return with_completeness(hashed, self.table.duplicates).withColumn("group_hash", known)
 
     def _fill(self, rows: DataFrame, **notes: Any) -> None:
         rivals = materialize(rows)
-        Buckets.touched_by(rivals, self._blank(), "group_hash", self.part_rows).write(_decided(rivals), **notes)
+        buckets = Buckets.touched_by(rivals, self._blank(), "group_hash", self.part_rows)
+        buckets.write(self._decided(rivals, buckets.size), **notes)
 
     def _apply(self, stored: PartedTable, changes: DataFrame, **notes: Any) -> None:
         buckets = Buckets.touched_by(changes, stored, "group_hash", self.part_rows)
-        buckets.write(_decided(self._after(changes, buckets.read().drop("is_kept"))), **notes)
-
-
-def _decided(rivals: DataFrame) -> DataFrame:
-    return mark_most_complete(rivals, [*ARRIVAL, "key_hash"], "is_kept")
+        concerned = self._likely_in(changes, "group_hash", stored.row_count)
+        rivals = self._after(changes, buckets.read().where(concerned).drop("is_kept"))
+        buckets.write(self._decided(rivals, buckets.size - stored.row_count), keeping=~concerned, **notes)
+
+    def _decided(self, rivals: DataFrame, size: int) -> DataFrame:
+        """Add `is_kept` to about `size` rows, which are whole groups."""
+        contested = self._likely_in(rivals.groupBy("group_hash").count().where("count > 1"), "group_hash", size)
+        judged = mark_most_complete(rivals.where(contested), [*ARRIVAL, "key_hash"], "is_kept")
+        return judged.unionByName(rivals.where(~contested).withColumn("is_kept", F.lit(True)))

@@ -3,18 +3,22 @@
 The index lies in the folder `<snapshot>.keys`, in hash buckets of the key. It only repeats columns of the snapshot.
 Both are written under one `edition`; if a stop comes between them, the index is made again from the snapshot.
 A snapshot that fits in one part needs none: its index would be a single bucket with the very same columns.
+Nor does a delta with keys in every bucket, which would read and rewrite the whole index. It reads those columns from
+the snapshot, and leaves the index to be made again by the next delta that gains from one.
 """
 
 import uuid
 from abc import ABC, abstractmethod
+from math import ceil
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexloom.model import ARRIVAL, ARRIVAL_SCHEMA
 from lexloom.operators.compaction import last_versions
-from lexloom.operators.joins import among, union_all, without
+from lexloom.operators.dedup import top_rows
+from lexloom.operators.joins import union_all, without
 from lexloom.session import materialize, scratch_scope, side_by_side
 from lexloom.snapshots.keyed import Snapshot
 from lexloom.sources.parts import Buckets, PartedTable
@@ -28,57 +32,64 @@ class IndexedSnapshot(Snapshot, ABC):
 
     def rebuild(self, rows: DataFrame) -> None:
         with scratch_scope(self.spark):
-            self._fill(self._last_versions(rows), **_new_edition())
+            self._fill(self._described(self._hashed(last_versions(rows, self.table, ARRIVAL))), **_new_edition())
 
     def prepare(self) -> None:
-        if self._needs_index(stored := self._open()):
+        if self._index_buckets(stored := self._open()) > 1:
             self._new_index(stored)
 
     def merge(self, rows: DataFrame) -> None:
-        stored = self._open()
-        with scratch_scope(self.spark):
-            if self._needs_index(stored):
-                self._merge_with_index(stored, rows)
-            elif not rows.isEmpty():
-                self._apply(stored, self._changes(self._entries(stored), rows), **_new_edition())
-
-    def _merge_with_index(self, stored: PartedTable, rows: DataFrame) -> None:
-        index = Buckets.touched_by(self._hashed(rows), self._index(stored), "key_hash", self.part_rows)
-        if not index.numbers:
+        stored, hashed = self._open(), self._hashed(rows)
+        count = self._index_buckets(stored)
+        # One row per bucket, whatever the number of rows.
+        reached = len(hashed.select(F.pmod("key_hash", F.lit(count))).distinct().collect())
+        if not reached:
             return
-        entries, notes = index.read(), _new_edition()
-        changes = self._changes(among(entries, rows, self.table.key), rows)
+        concerned = self._likely_in(hashed, "key_hash", stored.row_count)
+        with scratch_scope(self.spark):
+            if reached < count:
+                self._merge_with_index(stored, hashed, concerned)
+            else:
+                self._apply(stored, self._changes(self._entries(stored).where(concerned), hashed), **_new_edition())
+
+    def _merge_with_index(self, stored: PartedTable, hashed: DataFrame, concerned: Column) -> None:
+        index = Buckets.touched_by(hashed, self._index(stored), "key_hash", self.part_rows)
+        entries, notes = index.read().where(concerned), _new_edition()
+        changes = self._changes(entries, hashed)
         side_by_side(
             self.spark,
             lambda: self._apply(stored, changes, **notes),
-            lambda: index.write(self._after(changes, entries), **notes),
+            lambda: index.write(self._after(changes, entries), keeping=~concerned, **notes),
         )
 
     @abstractmethod
     def _fill(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the stored table with these `_last_versions`."""
+        """Replace the stored table with these `_described` rows, one per key."""
 
     @abstractmethod
     def _apply(self, stored: PartedTable, changes: DataFrame, **notes: Any) -> None:
         """Rewrite the parts that `_changes` concern."""
 
-    def _last_versions(self, rows: DataFrame) -> DataFrame:
-        return self._hashed(last_versions(rows, self.table, ARRIVAL))
+    def _described(self, hashed: DataFrame) -> DataFrame:
+        """Add what is stored with each row besides the hash of its key."""
+        return hashed
 
-    def _changes(self, entries: DataFrame, rows: DataFrame) -> DataFrame:
-        """Store the `rows` that are later than their key's entry, with `is_added`, and the entries they replace."""
-        new = self._last_versions(rows)
-        both = union_all([new.withColumn("is_added", F.lit(True)), entries.withColumn("is_added", F.lit(False))])
-        latest_first = Window.partitionBy("key_hash", *self.table.key).orderBy(*map(F.desc, ARRIVAL), "is_added")
-        judged = both.withColumn("wins", F.row_number().over(latest_first) == 1)
-        return materialize(judged.where("wins = is_added").drop("wins"))
+    def _changes(self, entries: DataFrame, hashed: DataFrame) -> DataFrame:
+        """Store each key's last new row if it is later than its entry, with `is_added`, and the entries so replaced."""
+        key, latest_first = ["key_hash", *self.table.key], [F.desc(column) for column in ARRIVAL]
+        both = union_all([hashed.withColumn("is_added", F.lit(True)), entries.withColumn("is_added", F.lit(False))])
+        # A key has at most one entry, so that and its last new row are among these two.
+        pairs = top_rows(both, key, ["is_added", *latest_first], 2).drop("place")
+        wins = F.row_number().over(Window.partitionBy(*key).orderBy(*latest_first, "is_added")) == 1
+        return materialize(self._described(pairs.withColumn("wins", wins).where("wins = is_added").drop("wins")))
 
     def _after(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         """Stored `rows` without the replaced ones, and with all added ones."""
-        return without(rows, changes, self.table.key).unionByName(changes.where("is_added").select(*rows.columns))
+        remaining = without(rows, changes.where("NOT is_added"), self.table.key)
+        return remaining.unionByName(changes.where("is_added").select(*rows.columns))
 
-    def _needs_index(self, stored: PartedTable) -> bool:
-        return stored.row_count > self.part_rows
+    def _index_buckets(self, stored: PartedTable) -> int:
+        return max(ceil(stored.row_count / self.part_rows), 1)
 
     def _entries(self, stored: PartedTable) -> DataFrame:
         return stored.read().select(*self.table.key, *ARRIVAL, *self.hashes)
@@ -89,7 +100,7 @@ class IndexedSnapshot(Snapshot, ABC):
 
     def _new_index(self, stored: PartedTable) -> PartedTable:
         blank = PartedTable.blank(self.spark, f"{self.path}.keys", self._index_schema)
-        buckets = Buckets(blank, "key_hash", numbers=(), count=stored.row_count // self.part_rows + 1)
+        buckets = Buckets(blank, "key_hash", numbers=(), count=self._index_buckets(stored))
         return buckets.write(self._entries(stored), edition=stored.notes["edition"])
 
     @property

@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.model import ARRIVAL, Table
+from lexloom.operators.bloom import probably_among
 from lexloom.operators.compaction import last_versions
 from lexloom.sources.damage import READ_ERRORS, shows_damage
 from lexloom.sources.parts import PART_ROWS, Buckets, PartedTable
 from lexloom.sources.versioned import VersionedFolder
 
+# 8 MB for a Bloom filter, as all snapshots of a catalogue may be merging at once.
+_FILTER_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -78,8 +82,17 @@ class Snapshot:
     def _shown(self, stored: PartedTable) -> DataFrame:
         return stored.read().select(*self.table.fields, *ARRIVAL)
 
+    def _likely_in(self, rows: DataFrame, hashed: str, size: int) -> Column:
+        """A test that picks, from a table of `size` rows, at least those whose column `hashed` has a value of `rows`.
+
+        Only the picked rows need a shuffle for the exact comparison. A small table isn't worth a filter: all pass.
+        """
+        return probably_among(rows, hashed, _FILTER_WORDS) if size > self.part_rows // 5 else F.lit(True)
+
     def _upsert(self, stored: PartedTable, rows: DataFrame) -> None:
         hashed = self._hashed(rows)
         buckets = Buckets.touched_by(hashed, stored, "key_hash", self.part_rows)
         if buckets.numbers or not stored.notes:
-            buckets.write(last_versions(buckets.read().union(hashed), self.table, ARRIVAL), is_compacted=True)
+            concerned = self._likely_in(hashed, "key_hash", stored.row_count)
+            latest = last_versions(buckets.read().where(concerned).union(hashed), self.table, ARRIVAL)
+            buckets.write(latest, keeping=~concerned, is_compacted=True)

@@ -3,6 +3,7 @@
 A part is a range of that order. Its rows store their `place` in it, and reading adds the sizes of the parts before. So
 the ids of untouched parts shift without any rewriting. In a part that loses rows the others move up by prefix counts,
 and new rows are appended: only they are sorted. A row that arrives late is sorted together with its own part.
+Rows are written by the tasks that read or sorted them, as they lie in ranges already.
 """
 
 from collections import Counter
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.lookup import count_below, looked_up
 from lexloom.model import ARRIVAL
-from lexloom.operators.joins import among
+from lexloom.operators.joins import skew_join
 from lexloom.operators.ordering import number_rows
 from lexloom.operators.renumbering import close_gaps
 from lexloom.snapshots.indexed import IndexedSnapshot
@@ -48,11 +49,15 @@ class NumberedSnapshot(IndexedSnapshot):
     def _apply(self, stored: PartedTable, changes: DataFrame, **notes: Any) -> None:
         located, plan = _locate(changes, stored)
         thinned = plan.sizes.keys() - plan.entered
-        staying = stored.read(thinned)
+        removed = changes.where("NOT is_added")
+        concerned = self._likely_in(removed, "key_hash", stored.row_count)
         longest = max((stored.parts[number].rows for number in thinned & stored.parts.keys()), default=0)
-        gaps = among(staying, changes.where("NOT is_added"), self.table.key)
-        shifted = close_gaps(staying, gaps, len(thinned), longest, sum(plan.removed[number] for number in thinned))
-        fresh = number_rows(self._after(located, stored.read(plan.entered).drop("place")), _ORDER, "place")
+        gaps = skew_join(stored.read(thinned).where(concerned), removed.select(*self.table.key), self.table.key, "semi")
+        gap_count = sum(plan.removed[number] for number in thinned)
+        shifted = close_gaps(stored.carried_over(thinned), gaps, len(thinned), longest, gap_count)
+        entered = stored.read(plan.entered).drop("place")
+        unsorted = self._after(located, entered.where(concerned)).unionByName(entered.where(~concerned))
+        fresh = number_rows(unsorted, _ORDER, "place")
 
         # Both are placed on one line through all touched parts, which is then cut into parts again.
         lined_up = _moved(shifted, _rows_before(plan.sizes)).unionByName(_moved(fresh, plan.unsorted_up_to()))
@@ -61,7 +66,7 @@ class NumberedSnapshot(IndexedSnapshot):
         pieces = lined_up.withColumn("part", count_below(ends, F.col("place")))
         cut = _moved(pieces, {piece: -end for piece, end in enumerate([0, *ends])})
         numbers = looked_up(dict(enumerate(islice(free_numbers, len(ends)))), "part").cast("int")
-        stored.rewrite(plan.sizes, cut.withColumn("part", numbers).hint("rebalance", "part"), _order_key(), **notes)
+        stored.rewrite(plan.sizes, cut.withColumn("part", numbers), _order_key(), **notes)
 
 
 @dataclass(frozen=True)

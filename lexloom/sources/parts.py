@@ -22,6 +22,8 @@ from lexloom.sources.versioned import COMPLETE, VersionedFolder, write_partition
 
 # About how many rows a part holds. Changing one row costs the rewriting of so many.
 PART_ROWS = 250_000
+# New rows give a part another file. Beyond so many, the next rewrite brings its rows together again.
+MAX_FILES = 8
 
 
 class Part(NamedTuple):
@@ -77,6 +79,12 @@ class PartedTable:
                 raise DamagedTable(f"{self.folder.path} has lost a file") from error
             raise
 
+    def carried_over(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of these parts, to be written again by the tasks that read them. Only splintered parts move."""
+        splintered = {number for number in self.parts.keys() & numbers if len(self.parts[number].files) > MAX_FILES}
+        whole = self.read(set(numbers) - splintered)
+        return whole.union(self.read(splintered).hint("rebalance", "part")) if splintered else whole
+
     def rewrite(self, numbers: Collection[int], rows: DataFrame, key: Column | None = None, **notes: Any) -> Self:
         """Drop these parts and add those that `rows` have. With a `key`, each part's highest value of it is noted.
 
@@ -106,12 +114,16 @@ class PartedTable:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Some parts of a table whose rows are dealt into `count` parts by their column `hashed`."""
+    """Some parts of a table whose rows are dealt into `count` parts by their column `hashed`.
+
+    `size` counts the table's rows together with those that are arriving.
+    """
 
     table: PartedTable
     hashed: str
     numbers: Collection[int]
     count: int
+    size: int = 0
 
     @classmethod
     def touched_by(cls, rows: DataFrame, table: PartedTable, hashed: str, part_rows: int = PART_ROWS) -> Self:
@@ -119,17 +131,30 @@ class Buckets:
         count = table.notes.get("buckets", 1)
         # One row per bucket, whatever the number of rows.
         arriving = dict(rows.groupBy(F.pmod(hashed, F.lit(count))).count().collect())
-        needed = ceil((table.row_count + sum(arriving.values())) / part_rows)
-        return cls(table, hashed, range(count), needed) if needed > 2 * count else cls(table, hashed, arriving, count)
+        size = table.row_count + sum(arriving.values())
+        if (needed := ceil(size / part_rows)) > 2 * count:
+            return cls(table, hashed, range(count), needed, size)
+        return cls(table, hashed, arriving, count, size)
 
     def read(self) -> DataFrame:
         return self.table.read(self.numbers).drop("part")
 
-    def write(self, rows: DataFrame, **notes: Any) -> PartedTable:
-        """Replace these buckets with `rows`, which must all belong in them. A large bucket gets several files."""
-        dealt = rows.withColumn("part", F.pmod(self.hashed, F.lit(self.count)).cast("int")).hint("rebalance", "part")
+    def write(self, rows: DataFrame, keeping: Column | None = None, **notes: Any) -> PartedTable:
+        """Replace these buckets with `rows`, which must all belong in them. A large bucket gets several files.
+
+        Stored rows that meet `keeping` stay as well, and aren't shuffled unless the table is dealt anew.
+        """
+        if keeping is None:
+            dealt = self._dealt(rows)
+        elif self.count == self.table.notes.get("buckets"):
+            dealt = self._dealt(rows).unionByName(self.table.carried_over(self.numbers).where(keeping))
+        else:
+            dealt = self._dealt(rows.unionByName(self.read().where(keeping)))
         return self.table.rewrite(self.numbers, dealt, buckets=self.count, **notes)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.pmod(self.hashed, F.lit(self.count)).cast("int")).hint("rebalance", "part")
+
 
 def folders_in_use(spark: SparkSession, location: str) -> set[str]:
     """The folders of parts, as '<version>/<part>', that a complete version reads. A plain version lists none."""

@@ -8,12 +8,13 @@ import pytest
 from lexloom.model import DIRECTIVE_INFO, LAW_FILE, LAW_INFO
 from lexloom.operators import renumbering
 from lexloom.snapshots import numbered
+from lexloom.sources import parts
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.parts import PartedTable
 from lexloom.sources.retention import superseded
 from tests.brute_force.values import compact_laws, last_per
 from tests.made_up import DAMAGE, damage_files, law
-from tests.support import frame, physical_plan, tuples
+from tests.support import frame, physical_plan, shuffled_rows, tuples
 
 TABLES = pytest.mark.parametrize("table", [LAW_INFO, LAW_FILE, DIRECTIVE_INFO], ids=lambda table: table.name)
 
@@ -114,6 +115,43 @@ def test_a_snapshot_gets_an_index_when_it_outgrows_one_part(snapshot, rows):
         assert Path(f"{snapshot.path}.keys").exists() == is_indexed
 
 
+@TABLES
+def test_a_delta_that_touches_every_part_shuffles_only_the_rows_that_it_concerns(spark, tmp_path, table, rows):
+    snapshot = Catalogue(spark, str(tmp_path), part_rows=1500).snapshot("local", table)
+    snapshot.rebuild(rows(history := [saved(n, str(n), f"Code {n // 2}") for n in range(6000)]))
+    snapshot.prepare()
+    delta = [saved(6000 + n, str(n), f"Code {n // 3}") for n in range(0, 7000, 140)]
+    assert 0 < shuffled_rows(spark, lambda: snapshot.merge(rows(delta))) < len(history) / 4
+    assert not Path(f"{snapshot.path}.keys/v000002").exists()
+    assert_compaction_of(history := history + delta, snapshot)
+
+    snapshot.merge(rows(delta := [saved(20_000, "140", "Code 7"), saved(5, "6860")]))
+    assert_compaction_of(history + delta, snapshot)
+
+
+@pytest.mark.parametrize("table", [LAW_FILE, DIRECTIVE_INFO], ids=lambda table: table.name)
+def test_a_splintered_part_is_brought_together_again(snapshot, rows, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_FILES", 1)
+    snapshot.rebuild(rows(history := [saved(n, str(n)) for n in range(3)]))
+    for n in range(3, 6):
+        snapshot.merge(rows(delta := [saved(n, str(n))]))
+        history += delta
+    assert [len(part.files) for part in snapshot._open().parts.values()] in ([1], [2])
+    assert_compaction_of(history, snapshot)
+
+
+def test_dense_gaps_in_long_parts_close_without_moving_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(renumbering, "_BROADCAST_STRETCHES", 100)
+    places = [(part, place, place) for part in range(2) for place in range(1, 6001)]
+    gaps = {*random.Random(0).sample(places[:2000], 900), *places[4094:4097], places[5999], *places[8046:8200]}
+    tables = (frame(spark, "part int, place bigint, old int", own) for own in (places, gaps))
+    closed = renumbering.close_gaps(*tables, parts=2, longest=6000, gap_count=len(gaps))
+
+    staying = [[row[2] for row in places if row[0] == part and row not in gaps] for part in range(2)]
+    assert tuples(closed) == [(part, *row) for part, own in enumerate(staying) for row in enumerate(own, start=1)]
+    assert "ShuffledHashJoin" not in physical_plan(closed)
+
+
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_gaps_close_without_a_sort_of_the_rows(spark, scattered, monkeypatch, limit):
     monkeypatch.setattr(renumbering, "_BROADCAST_STRETCHES", limit)
