@@ -13,8 +13,14 @@ FILES_PER_BATCH = 1000
 
 
 def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that appear in `path`, oldest first, as a stream with the schema of the input `table`."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """The Parquet files that appear in `path`, oldest first, as a stream with the schema of the input `table`.
+
+    A file may be readable by one task only, and parsing a page costs many times what moving it does. So if a batch of
+    pages can't have a file for each core, its rows are dealt out to all of them.
+    """
+    rows = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, "fetch_id") if "html" in rows.columns and files_per_batch < cores else rows
 
 
 def replayed(inputs: Inputs, table: str, staging: str, batches: int = 3) -> DataFrame:
