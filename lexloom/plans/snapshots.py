@@ -45,7 +45,6 @@ def restore_snapshot(
     elif not catalogue.has_saved_rows(scope, table):
         return
     snapshot.rebuild(catalogue.saved_rows(scope, table))
-    snapshot.prepare()
 
 
 def merge_into_snapshot(
@@ -63,11 +62,7 @@ def merge_into_snapshot(
         if not shows_damage(error):
             raise
         _report_damage(scope, table, on_damage)
-    is_first = not snapshot.exists()
     snapshot.rebuild(catalogue.saved_rows(scope, table).unionByName(new_rows))
-    # A catalogue that has only just been built may never be merged into, so its index can wait.
-    if not is_first:
-        snapshot.prepare()
 
 
 def write_sorted_copies(catalogue: Catalogue, table: Table, output: str) -> DataFrame:

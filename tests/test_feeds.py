@@ -90,6 +90,15 @@ def test_settling_falls_back_on_full_texts_lists_failures_and_happens_once(catal
     assert set(Path(catalogue.root).rglob("*")) == written
 
 
+def test_a_feed_of_wide_batches_makes_no_index_for_the_catalogue_that_it_starts_from(spark, inbox, tmp_path):
+    rows = [{"row_seq": n, "scope": "local", "item_id": str(n % 50)} for n in range(60)]
+    saved = Inputs(spark, write_tables(tmp_path / "saved", law_files=rows[:20]))
+    catalogue = Catalogue(spark, f"{tmp_path}/catalogue", part_rows=8).adopt(saved)
+    merged = TableSnapshot(catalogue, LAW_FILE).catch_up(inbox("law_files", rows[20:]))
+    assert tuples(merged, "id", "row_seq") == list(enumerate(range(10, 60), start=1))
+    assert not list(Path(catalogue.root).rglob("*.keys"))
+
+
 def test_a_running_feed_gathers_its_runs_and_keeps_every_saved_row(spark, catalogue, inbox):
     for n in range(4):
         stream = inbox("directive_records", [{"row_seq": n, "doc_id": str(n % 2)}])
