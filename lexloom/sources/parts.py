@@ -91,7 +91,7 @@ class PartedTable:
         Raises RuntimeError if another job has changed the table since it was opened.
         """
         spark, version = self.folder.spark, self.folder.next_version()
-        write_partitions(rows.withColumn("of", F.col("part")), version, ["of"])
+        write_partitions(rows.withColumn("of", F.col("part")), version, ["of"], compression="zstd")
         parts = {number: part for number, part in self.parts.items() if number not in numbers}
         parts |= _describe(spark.read.schema(self.schema).parquet(version), key)
         if self.folder.location() != self.location:

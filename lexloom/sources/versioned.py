@@ -128,12 +128,13 @@ class CsvTable(VersionedTable):
         return reader.schema(schema).csv(folder).toDF(*self.headers)
 
 
-def write_partitions(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
+def write_partitions(rows: DataFrame, folder: str, columns: Sequence[str], compression: str | None = None) -> None:
     """Fill a new `folder`, which nobody reads yet, with one Parquet subfolder per value of `columns`.
 
     Each task puts its own files in place. By default one process would move them all, folder by folder.
     """
-    rows.write.partitionBy(*columns).option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(folder)
+    writer = rows.write.partitionBy(*columns).option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.parquet(folder, compression=compression)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -183,3 +184,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_rebuilt_snapshot_is_stored_with_zstd(spark, tmp_path):
+    saved = Inputs(spark, write_tables(tmp_path / "saved", directive_records=[{"row_seq": 1, "doc_id": "1"}]))
+    catalogue = Catalogue(spark, f"{tmp_path}/catalogue").adopt(saved)
+    rebuild_snapshots(catalogue, [DIRECTIVE_INFO])
+    (file,) = Path(catalogue.root).rglob("part-*")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
