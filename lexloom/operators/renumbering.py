@@ -1,15 +1,28 @@
 """Keeping rows numbered without gaps as some of them leave, without sorting those that stay."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A stretch has so many words of 64 places.
 _WORDS = 16
 _STRETCH = 64 * _WORDS
+_WORD = f"int(place div 64 % {_WORDS})"
 # So many stretches may be sent to every executor: about 30 MB, for a hundred million places.
 _BROADCAST_STRETCHES = 100_000
 
 
+def gaps_fit_broadcast(parts: int, longest: int) -> bool:
+    """Whether every executor may get the bitmaps for so many `parts` of at most `longest` places."""
+    return parts * (longest // _STRETCH + 1) <= _BROADCAST_STRETCHES
+
+
+def drop_gaps(rows: DataFrame, gaps: DataFrame) -> DataFrame:
+    """`rows` without those at `gaps`. The others keep their `part` and `place`. Only where `gaps_fit_broadcast`."""
+    stretches = _bitmaps(gaps).selectExpr("_part", "own AS _stretch", "words.bits AS _bits")
+    joined = rows.join(stretches.hint("broadcast"), _in_stretch(), "left")
+    return joined.where(f"zeroifnull(bit_get(_bits[{_WORD}], int(place % 64))) = 0").select(*rows.columns)
+
+
 def close_gaps(rows: DataFrame, gaps: DataFrame, parts: int, longest: int, gap_count: int) -> DataFrame:
     """`rows` without those at `gaps`, each with its `place` lowered by the number of gaps before it in its `part`.
 
@@ -22,13 +35,7 @@ def close_gaps(rows: DataFrame, gaps: DataFrame, parts: int, longest: int, gap_c
     """
     if not gap_count:
         return rows
-    word, per_part = f"int(place div 64 % {_WORDS})", longest // _STRETCH + 1
-    bits = (f"bit_or(IF({word} = {n}, shiftleft(1L, int(place % 64)), 0L))" for n in range(_WORDS))
-    later = (f"count_if({word} > {n})" for n in range(_WORDS))
-    mapped = gaps.groupBy(F.col("part").alias("_part"), F.expr(f"place div {_STRETCH} AS own")).agg(
-        F.expr(f"struct(array({', '.join(bits)}) AS bits, array({', '.join(later)}) AS later) AS words"),
-        F.count("*").alias("gaps"),
-    )
+    mapped, per_part = _bitmaps(gaps), longest // _STRETCH + 1
     in_part = Window.partitionBy("_part").orderBy("own")
     # The stretches without a gap take their count from the last one that has any.
     stretches = (
@@ -36,11 +43,24 @@ def close_gaps(rows: DataFrame, gaps: DataFrame, parts: int, longest: int, gap_c
         .selectExpr("*", "explode(sequence(own, next - 1)) AS _stretch")
         .selectExpr("_part", "_stretch", "_so_far", "IF(_stretch = own, words, NULL) AS _words")
     )
-    is_small = parts * per_part <= _BROADCAST_STRETCHES
-    within = F.expr(f"part = _part AND place div {_STRETCH} = _stretch")
-    joined = rows.join(stretches.hint("broadcast" if is_small else "shuffle_hash"), within, "left")
-    from_here = f"zeroifnull(shiftrightunsigned(_words.bits[{word}], int(place % 64)))"
-    before = f"zeroifnull(_so_far) - zeroifnull(_words.later[{word}]) - bit_count({from_here})"
+    is_small = gaps_fit_broadcast(parts, longest)
+    joined = rows.join(stretches.hint("broadcast" if is_small else "shuffle_hash"), _in_stretch(), "left")
+    from_here = f"zeroifnull(shiftrightunsigned(_words.bits[{_WORD}], int(place % 64)))"
+    before = f"zeroifnull(_so_far) - zeroifnull(_words.later[{_WORD}]) - bit_count({from_here})"
     moved = joined.where(f"({from_here} & 1) = 0").withColumn("place", F.expr(f"place - ({before})"))
     closed = moved.select(*rows.columns)
     return closed if is_small else closed.hint("rebalance", "part")
+
+
+def _bitmaps(gaps: DataFrame) -> DataFrame:
+    """One row for each stretch that has gaps."""
+    bits = (f"bit_or(IF({_WORD} = {n}, shiftleft(1L, int(place % 64)), 0L))" for n in range(_WORDS))
+    later = (f"count_if({_WORD} > {n})" for n in range(_WORDS))
+    return gaps.groupBy(F.col("part").alias("_part"), F.expr(f"place div {_STRETCH} AS own")).agg(
+        F.expr(f"struct(array({', '.join(bits)}) AS bits, array({', '.join(later)}) AS later) AS words"),
+        F.count("*").alias("gaps"),
+    )
+
+
+def _in_stretch() -> Column:
+    return F.expr(f"part = _part AND place div {_STRETCH} = _stretch")

@@ -84,10 +84,12 @@ def update(catalogue: Catalogue, crawl: Inputs, collector: Collector, recent_pag
     records, *children = collector.tables
     # Only the records say which URLs are known, so extraction needn't wait for the other snapshots.
     extraction = partial(_extract_unknown, job, listing_pages, pages, recent_pages)
-    side_by_side(catalogue.spark, extraction, partial(job.restore_snapshots, children))
-    if records.name in job.run.damaged_tables() and not job.run.is_merged():
-        # What has damaged one snapshot may have reached those beside it without leaving a trace.
-        job.restore_snapshots(children, thorough=True)
+    absent = [table for table in children if not catalogue.snapshot(collector.scope, table).exists()]
+    side_by_side(catalogue.spark, extraction, partial(job.restore_snapshots, absent))
+    # What has damaged one snapshot may have reached those beside it without leaving a trace. So they are checked
+    # once it is known how thoroughly.
+    thorough = records.name in job.run.damaged_tables() and not job.run.is_merged()
+    job.restore_snapshots([table for table in children if table not in absent], thorough)
     return job.finish()
 
 

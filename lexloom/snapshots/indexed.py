@@ -29,6 +29,8 @@ class IndexedSnapshot(Snapshot, ABC):
 
     # The stored hashes that the index repeats.
     hashes: tuple[str, ...] = ("key_hash",)
+    # Expressions for where a row lies. That shifts as others come and go, so the index can't repeat it.
+    address: tuple[str, ...] = ()
 
     def rebuild(self, rows: DataFrame) -> None:
         with scratch_scope(self.spark):
@@ -41,8 +43,7 @@ class IndexedSnapshot(Snapshot, ABC):
     def merge(self, rows: DataFrame) -> None:
         stored, hashed = self._open(), self._hashed(rows)
         count = self._index_buckets(stored)
-        # One row per bucket, whatever the number of rows.
-        reached = len(hashed.select(F.pmod("key_hash", F.lit(count))).distinct().collect())
+        reached = _buckets_reached(hashed, count)
         if not reached:
             return
         concerned = self._likely_in(hashed, "key_hash", stored.row_count)
@@ -50,7 +51,8 @@ class IndexedSnapshot(Snapshot, ABC):
             if reached < count:
                 self._merge_with_index(stored, hashed, concerned)
             else:
-                self._apply(stored, self._changes(self._entries(stored).where(concerned), hashed), **_new_edition())
+                entries = self._entries(stored, *self.address).where(concerned)
+                self._apply(stored, self._changes(entries, hashed), **_new_edition())
 
     def _merge_with_index(self, stored: PartedTable, hashed: DataFrame, concerned: Column) -> None:
         index = Buckets.touched_by(hashed, self._index(stored), "key_hash", self.part_rows)
@@ -91,8 +93,8 @@ class IndexedSnapshot(Snapshot, ABC):
     def _index_buckets(self, stored: PartedTable) -> int:
         return max(ceil(stored.row_count / self.part_rows), 1)
 
-    def _entries(self, stored: PartedTable) -> DataFrame:
-        return stored.read().select(*self.table.key, *ARRIVAL, *self.hashes)
+    def _entries(self, stored: PartedTable, *more: str) -> DataFrame:
+        return stored.read().select(*self.table.key, *ARRIVAL, *self.hashes, *map(F.expr, more))
 
     def _index(self, stored: PartedTable) -> PartedTable:
         index = PartedTable.open(self.spark, f"{self.path}.keys", self._index_schema)
@@ -109,5 +111,16 @@ class IndexedSnapshot(Snapshot, ABC):
         return ", ".join([*keys, ARRIVAL_SCHEMA, *hashes])
 
 
+def _buckets_reached(hashed: DataFrame, count: int) -> int:
+    """How many of `count` buckets the keys of all rows fall into."""
+    buckets, enough = hashed.select(F.pmod("key_hash", F.lit(count))), 16 * count
+    # Unless keys repeat a lot, the first rows settle it: there are no more, or they reach every bucket already.
+    first = buckets.take(enough)
+    if len(first) < enough or len(set(first)) == count:
+        return len(set(first))
+    # One row per bucket, whatever the number of rows.
+    return len(buckets.distinct().collect())
+
+
 def _new_edition() -> dict[str, Any]:
     return {"is_compacted": True, "edition": uuid.uuid4().hex}

@@ -8,7 +8,8 @@ Rows are written by the tasks that read or sorted them, as they lie in ranges al
 
 from collections import Counter
 from dataclasses import dataclass
-from itertools import accumulate, count, islice
+from functools import cache
+from itertools import accumulate, count, islice, pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.lookup import count_below, looked_up
 from lexloom.model import ARRIVAL
-from lexloom.operators.joins import skew_join
+from lexloom.operators.joins import skew_join, without
 from lexloom.operators.ordering import number_rows
-from lexloom.operators.renumbering import close_gaps
+from lexloom.operators.renumbering import close_gaps, drop_gaps, gaps_fit_broadcast
 from lexloom.snapshots.indexed import IndexedSnapshot
 from lexloom.sources.parts import PartedTable
 
@@ -29,6 +30,8 @@ _ORDER = (*ARRIVAL, "key_hash")
 class NumberedSnapshot(IndexedSnapshot):
     """`read` begins with each row's `id`."""
 
+    address = ("part AS old_part", "place AS old_place")
+
     def take_over(self, rows: DataFrame) -> None:
         self._fill(self._hashed(rows))
 
@@ -48,15 +51,8 @@ class NumberedSnapshot(IndexedSnapshot):
 
     def _apply(self, stored: PartedTable, changes: DataFrame, **notes: Any) -> None:
         located, plan = _locate(changes, stored)
-        thinned = plan.sizes.keys() - plan.entered
-        removed = changes.where("NOT is_added")
-        concerned = self._likely_in(removed, "key_hash", stored.row_count)
-        longest = max((stored.parts[number].rows for number in thinned & stored.parts.keys()), default=0)
-        gaps = skew_join(stored.read(thinned).where(concerned), removed.select(*self.table.key), self.table.key, "semi")
-        gap_count = sum(plan.removed[number] for number in thinned)
-        shifted = close_gaps(stored.carried_over(thinned), gaps, len(thinned), longest, gap_count)
-        entered = stored.read(plan.entered).drop("place")
-        unsorted = self._after(located, entered.where(concerned)).unionByName(entered.where(~concerned))
+        shifted, entered = self._staying(stored, changes.where("NOT is_added"), plan)
+        unsorted = entered.unionByName(located.where("is_added").select(*entered.columns))
         fresh = number_rows(unsorted, _ORDER, "place")
 
         # Both are placed on one line through all touched parts, which is then cut into parts again.
@@ -65,18 +61,48 @@ class NumberedSnapshot(IndexedSnapshot):
         free_numbers = (number for number in count() if number in plan.sizes or number not in stored.parts)
         pieces = lined_up.withColumn("part", count_below(ends, F.col("place")))
         cut = _moved(pieces, {piece: -end for piece, end in enumerate([0, *ends])})
-        numbers = looked_up(dict(enumerate(islice(free_numbers, len(ends)))), "part").cast("int")
-        stored.rewrite(plan.sizes, cut.withColumn("part", numbers), _order_key(), **notes)
+        numbers = dict(enumerate(islice(free_numbers, len(ends))))
+        known = {numbers[piece]: facts for piece, facts in plan.undivided(ends).items()}
+        filed = cut.withColumn("part", looked_up(numbers, "part").cast("int"))
+        stored.rewrite(plan.sizes, filed, _order_key(), known, **notes)
+
+    def _staying(self, stored: PartedTable, removed: DataFrame, plan: "_Plan") -> tuple[DataFrame, DataFrame]:
+        """What stays of the touched parts: the rows that only move up, and those that are sorted with late ones."""
+        key, thinned = self.table.key, plan.sizes.keys() - plan.entered
+        concerned = cache(lambda: self._likely_in(removed, "key_hash", stored.row_count))
+
+        def longest(numbers: set[int]) -> int:
+            return max((stored.parts[number].rows for number in numbers & stored.parts.keys()), default=0)
+
+        def gaps(numbers: set[int]) -> DataFrame:
+            if "old_place" not in removed.columns:
+                return skew_join(stored.read(numbers).where(concerned()), removed.select(*key), key, "semi")
+            return removed.selectExpr("old_part AS part", "old_place AS place").where(F.col("part").isin(numbers))
+
+        shifted, entered = stored.carried_over(thinned), stored.read(plan.entered)
+        if gap_count := sum(plan.removed[number] for number in thinned):
+            shifted = close_gaps(shifted, gaps(thinned), len(thinned), longest(thinned), gap_count)
+        if any(plan.removed[number] for number in plan.entered):
+            if gaps_fit_broadcast(len(plan.entered), longest(plan.entered)):
+                entered = drop_gaps(entered, gaps(plan.entered))
+            else:
+                # Scanning so many rows twice costs less than shuffling them all.
+                entered = without(entered.where(concerned()), removed, key).unionByName(entered.where(~concerned()))
+        return shifted, entered.drop("place")
 
 
 @dataclass(frozen=True)
 class _Plan:
-    """The touched parts, in order, with their new `sizes`; the rows `added` and `removed`; and those `entered` late."""
+    """The touched parts, in order, with their new `sizes`; the rows `added` and `removed`; and those `entered` late.
+
+    No row of a part comes after its `last` key, and every row of the next part does.
+    """
 
     sizes: dict[int, int]
     added: Counter
     removed: Counter
     entered: set[int]
+    last: dict[int, list]
 
     def unsorted_up_to(self) -> dict[int, int]:
         """For each part: how many rows of it and of the touched parts before it keep their order unsorted."""
@@ -91,23 +117,36 @@ class _Plan:
             ends += [ends[-1] + size * piece // pieces for piece in range(1, pieces + 1)]
         return ends[1:]
 
+    def undivided(self, ends: list[int]) -> dict[int, tuple[int, list]]:
+        """The size and last key of each piece, counted from 0, that the `cuts` leave as a whole part."""
+        spans = dict(zip(pairwise(accumulate(self.sizes.values(), initial=0)), self.sizes))
+        whole = {piece: spans[span] for piece, span in enumerate(pairwise([0, *ends])) if span in spans}
+        return {piece: (self.sizes[number], self.last[number]) for piece, number in whole.items()}
+
 
 def _locate(changes: DataFrame, stored: PartedTable) -> tuple[DataFrame, _Plan]:
     """Add the `part` that each change concerns. A row after all stored ones goes to the last part."""
     in_order = _in_order(stored)
     parts_before = count_below([stored.parts[number].last for number in in_order], _order_key(), "array<bigint>")
     targets = [*in_order, *in_order[-1:]] or [0]
-    located = changes.withColumn("at", parts_before).withColumn("part", looked_up(dict(enumerate(targets)), "at"))
+    by_order = looked_up(dict(enumerate(targets)), "at")
+    part = F.coalesce("old_part", by_order) if "old_part" in changes.columns else by_order
+    located = changes.withColumn("at", parts_before).withColumn("part", part)
 
     added, removed, entered = Counter(), Counter(), set()
-    # At most two rows per part, whatever the number of changes.
-    for at, is_added, rows in located.groupBy("at", "is_added").count().collect():
-        (added if is_added else removed)[targets[at]] += rows
+    last = {number: part.last for number, part in stored.parts.items()}
+    summaries = located.groupBy("part", "at", "is_added").agg(F.count("*"), *map(F.max, _ORDER))
+    # A few rows per part, whatever the number of changes.
+    for number, at, is_added, rows, *highest in summaries.collect():
+        (added if is_added else removed)[number] += rows
         if is_added and at < len(in_order):
-            entered.add(targets[at])
+            entered.add(number)
+        elif is_added:
+            # The columns' maxima may lie beyond the very last row, which is harmless as no part follows.
+            last[number] = highest
     old_sizes = Counter({number: part.rows for number, part in stored.parts.items()})
     sizes = {n: old_sizes[n] - removed[n] + added[n] for n in targets if added[n] or removed[n]}
-    return located, _Plan(sizes, added, removed, entered)
+    return located, _Plan(sizes, added, removed, entered, last)
 
 
 def _in_order(stored: PartedTable) -> list[int]:

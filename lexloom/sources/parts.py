@@ -27,7 +27,7 @@ MAX_FILES = 8
 
 
 class Part(NamedTuple):
-    """A part's `files` within the table, its `rows`, when it was `written`, and its `last` key if it is a range."""
+    """A part's `files` within the table, its `rows`, when it was `written`, and the `last` key of its range, if any."""
 
     files: list[str]
     rows: int
@@ -85,15 +85,29 @@ class PartedTable:
         whole = self.read(set(numbers) - splintered)
         return whole.union(self.read(splintered).hint("rebalance", "part")) if splintered else whole
 
-    def rewrite(self, numbers: Collection[int], rows: DataFrame, key: Column | None = None, **notes: Any) -> Self:
+    def rewrite(
+        self,
+        numbers: Collection[int],
+        rows: DataFrame,
+        key: Column | None = None,
+        known: Mapping[int, tuple[int, Any]] | None = None,
+        **notes: Any,
+    ) -> Self:
         """Drop these parts and add those that `rows` have. With a `key`, each part's highest value of it is noted.
 
+        New parts are read back, except those whose number of rows and last key are `known`.
         Raises RuntimeError if another job has changed the table since it was opened.
         """
         spark, version = self.folder.spark, self.folder.next_version()
         write_partitions(rows.withColumn("of", F.col("part")), version, ["of"], compression="zstd")
         parts = {number: part for number, part in self.parts.items() if number not in numbers}
-        parts |= _describe(spark.read.schema(self.schema).parquet(version), key)
+        unknown = [version]
+        if known:
+            parts |= {number: _listed(spark, f"{version}/of={number}", *facts) for number, facts in known.items()}
+            written = {int(name[3:]) for name in files.list_names(spark, version) if name.startswith("of=")}
+            unknown = [f"{version}/of={number}" for number in written - known.keys()]
+        if unknown:
+            parts |= _describe(spark.read.schema(self.schema).parquet(*unknown), key)
         if self.folder.location() != self.location:
             raise RuntimeError(f"Another job has written {self.folder.path} meanwhile; run this one again")
         files.write_text(spark, f"{version}/{COMPLETE}", json.dumps({"parts": parts, "notes": notes}))
@@ -104,11 +118,13 @@ class PartedTable:
 
         Values are read only from parts with a file that is newer than it should be, or from all if `thorough`.
         """
-        found = _describe(self.read()) if self.parts else {}
+        stored = self.read()
+        # Hashing makes the scan that counts the rows decode all their values too.
+        found = _describe(stored, F.xxhash64(*stored.columns) if thorough else None) if self.parts else {}
         if {number: part.rows for number, part in found.items()} != {n: part.rows for n, part in self.parts.items()}:
             raise DamagedTable(f"{self.folder.path} has lost rows")
-        suspect = {number for number, part in found.items() if thorough or part.written != self.parts[number].written}
-        if suspect and is_damaged(self.read(suspect)):
+        suspect = {number for number, part in found.items() if part.written != self.parts[number].written}
+        if suspect and not thorough and is_damaged(self.read(suspect)):
             raise DamagedTable(f"{self.folder.path} holds values that can't be read")
 
 
@@ -170,6 +186,13 @@ def _listing(spark: SparkSession, location: str) -> dict[str, Mapping]:
         raise DamagedTable(f"The list of files in {location} can't be read") from error
 
 
+def _listed(spark: SparkSession, folder: str, rows: int, last: Any) -> Part:
+    """The part in `folder`, without opening its files."""
+    times, own = files.modification_times(spark, folder), "/".join(folder.split("/")[-2:])
+    names = [name for name in times if not name.startswith(("_", "."))]
+    return Part([f"{own}/{name}" for name in names], rows, max(times[name] for name in names), last)
+
+
 def _describe(stored: DataFrame, key: Column | None = None) -> dict[int, Part]:
     """What is on disk, one row per part."""
     summaries = stored.groupBy("part").agg(

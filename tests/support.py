@@ -67,6 +67,16 @@ def physical_plan(rows: DataFrame) -> str:
 
 def shuffled_rows(spark, action: Callable[[], object]) -> int:
     """How many rows the jobs of `action` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def scanned_rows(spark, action: Callable[[], object]) -> int:
+    """How many rows the jobs of `action` read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action: Callable[[], object]) -> list:
+    """The metrics of each stage of the jobs of `action`."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -76,7 +86,7 @@ def shuffled_rows(spark, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def run_cases(request, test, spark, folder: str) -> dict[Callable, Future]:

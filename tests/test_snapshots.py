@@ -1,20 +1,22 @@
 """Snapshots of many small parts take in deltas, and are compared with compacting all rows at once."""
 
+import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lexloom.model import DIRECTIVE_INFO, LAW_FILE, LAW_INFO
 from lexloom.operators import renumbering
-from lexloom.snapshots import numbered
+from lexloom.snapshots import indexed, numbered
 from lexloom.sources import parts
 from lexloom.sources.catalogue import Catalogue
 from lexloom.sources.parts import PartedTable
 from lexloom.sources.retention import superseded
 from tests.brute_force.values import compact_laws, last_per
 from tests.made_up import DAMAGE, damage_files, law
-from tests.support import frame, physical_plan, shuffled_rows, tuples
+from tests.support import frame, physical_plan, scanned_rows, shuffled_rows, tuples
 
 TABLES = pytest.mark.parametrize("table", [LAW_INFO, LAW_FILE, DIRECTIVE_INFO], ids=lambda table: table.name)
 
@@ -129,6 +131,30 @@ def test_a_delta_that_touches_every_part_shuffles_only_the_rows_that_it_concerns
     assert_compaction_of(history + delta, snapshot)
 
 
+@pytest.mark.parametrize("table, moment, passes", [(LAW_FILE, 9000, 3), (LAW_FILE, 501, 4)])
+def test_replaced_rows_are_not_searched_for_again(spark, tmp_path, table, rows, moment, passes):
+    snapshot = Catalogue(spark, str(tmp_path), part_rows=2000).snapshot("local", table)
+    snapshot.rebuild(rows(history := [saved(2 * n, str(n)) for n in range(1000)]))
+    delta = [saved(moment, "7")]
+    assert scanned_rows(spark, lambda: snapshot.merge(rows(delta))) < (passes + 0.5) * len(history)
+    assert_compaction_of(history + delta, snapshot)
+
+
+@pytest.mark.parametrize("table, limit", [(LAW_FILE, 0), (LAW_FILE, 10**6)])
+def test_late_rows_with_null_empty_and_repeated_keys_replace_their_own(snapshot, rows, monkeypatch, limit):
+    monkeypatch.setattr(renumbering, "_BROADCAST_STRETCHES", limit)
+    keys = [None, "", *map(str, range(18))]
+    snapshot.rebuild(rows(history := [saved(100 * n, key, f"Code {n // 2}") for n, key in enumerate(keys)]))
+    delta = [saved(901 + n, key, None) for n, key in enumerate([*keys[:12], None, "new"])]
+    snapshot.merge(rows(delta * 2))
+    assert_compaction_of(history + delta, snapshot)
+
+
+@pytest.mark.parametrize("hashes, reached", [([], 0), ([1, 4], 1), (range(200), 3), ([1] * 999 + [2], 2)])
+def test_the_buckets_of_a_delta_are_all_counted_also_behind_a_hot_key(spark, hashes, reached):
+    assert indexed._buckets_reached(frame(spark, "key_hash bigint", zip(hashes)), 3) == reached
+
+
 @pytest.mark.parametrize("table", [LAW_FILE, DIRECTIVE_INFO], ids=lambda table: table.name)
 def test_a_splintered_part_is_brought_together_again(snapshot, rows, monkeypatch):
     monkeypatch.setattr(parts, "MAX_FILES", 1)
@@ -152,6 +178,13 @@ def test_dense_gaps_in_long_parts_close_without_moving_the_rows(spark, monkeypat
     assert "ShuffledHashJoin" not in physical_plan(closed)
 
 
+def test_dropping_gaps_leaves_the_other_rows_in_their_places(spark):
+    places = [(part, place) for part in range(2) for place in range(1, 3001)]
+    gaps = {*random.Random(0).sample(places[:2000], 900), (1, 63), (1, 64), (1, 1023), (1, 1024)}
+    left = renumbering.drop_gaps(*(frame(spark, "part int, place bigint", own) for own in (places, gaps)))
+    assert tuples(left) == [row for row in places if row not in gaps]
+
+
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_gaps_close_without_a_sort_of_the_rows(spark, scattered, monkeypatch, limit):
     monkeypatch.setattr(renumbering, "_BROADCAST_STRETCHES", limit)
@@ -182,6 +215,47 @@ def test_every_kind_of_damage_is_found_and_a_rebuild_ends_it(snapshot, rows, dam
     assert not snapshot.is_damaged()
 
 
+@TABLES
+def test_a_thorough_check_reads_once_and_finds_decay_that_left_no_trace(spark, snapshot, rows):
+    snapshot.rebuild(rows(history := [saved(n, key, None) for n, key in enumerate([None, "", *"abcdef"])]))
+    assert scanned_rows(spark, lambda: snapshot._open().check(thorough=True)) == len(history)
+
+    (file,) = Path(snapshot.path).rglob("part-*")
+    before, data, group = file.stat(), bytearray(file.read_bytes()), pq.read_metadata(file).row_group(0)
+    # The first text column is deliberately damaged for the test.
+    column = next(c for c in map(group.column, range(group.num_columns)) if c.physical_type == "BYTE_ARRAY")
+    data[column.data_page_offset : column.data_page_offset + 8] = b"\xff" * 8
+    file.write_bytes(data)
+    file.with_name(f".{file.name}.crc").unlink()
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert not snapshot.is_damaged() and snapshot.is_damaged(thorough=True)
+
+
+@pytest.mark.parametrize("table", [LAW_FILE])
+def test_merged_ranges_are_listed_rightly_without_being_read_back(snapshot, rows, monkeypatch):
+    keys = [None, "", *map(str, range(2, 20))]
+    snapshot.rebuild(rows(history := [saved(10 * n, key) for n, key in enumerate(keys)]))
+    ends_replaced, at_the_old_end = [saved(200, "7"), saved(201, "19")], [saved(65, None), saved(75, "")]
+    part_emptied, last_again = [saved(151 + n, keys[n]) for n in (0, 2, 3, 4, 5, 6)], [saved(300, "19")] * 2
+    describe = parts._describe
+
+    def only_buckets(written, key):
+        assert key is None, "A range was read back"
+        return describe(written)
+
+    for delta in (ends_replaced, at_the_old_end, part_emptied, last_again):
+        with monkeypatch.context() as watched:
+            watched.setattr(parts, "_describe", only_buckets)
+            snapshot.merge(rows(delta))
+        assert_compaction_of(history := history + delta, snapshot)
+        stored = snapshot._open()
+        on_disk = describe(stored.read(), numbered._order_key())
+        assert on_disk.keys() == stored.parts.keys()
+        for number, (names, size, written, last) in stored.parts.items():
+            found = on_disk[number]
+            assert (set(found.files), found.rows, found.written) == (set(names), size, written) and found.last <= last
+
+
 def test_a_writer_that_was_overtaken_does_not_commit(spark, tmp_path):
     first, second = (PartedTable.open(spark, str(tmp_path), "id bigint") for _ in range(2))
     first.rewrite([], spark.range(1).selectExpr("id", "0 AS part"))
